@@ -13,6 +13,8 @@ from snaplens.functions.text import found
 AMD_WORD = r"\bamd\b"
 AMD_TEXT = r"\b(amd|epyc|opteron|athlon|zen-\d|mi\d{3})\b"
 AMD_GPU_TEXT = r"\b(instinct|mi\d{2,4}\w*)\b"
+# Every match of that pattern contains 'nct', or 'mi' and a digit. Looking for those is far cheaper than word bounds.
+_GPU_HINT = r"[nNmM][cCiIıİ][tT\p{Nd}]"
 
 # The cells in which a GPU may be mentioned, most telling first.
 GPU_COLUMNS = ("accelerator", "processor", "processor_generation", "computer", "system_name", "system_id")
@@ -34,6 +36,11 @@ def has_amd_technology() -> Column:
     return F.when(F.col("has_processor_technology"), by_technology).otherwise(has_amd_generation())
 
 
+def mentions_amd() -> Column:
+    """Whether any descriptive cell, or the manufacturer, names AMD or one of its products."""
+    return found(F.concat_ws(" ", *GPU_COLUMNS, "manufacturer"), AMD_TEXT)
+
+
 def amd_gpu_column() -> Column:
     """The name of the first of `GPU_COLUMNS` that mentions an AMD GPU, else null."""
     return F.coalesce(*[F.when(found(column, AMD_GPU_TEXT), column) for column in GPU_COLUMNS])
@@ -41,4 +48,5 @@ def amd_gpu_column() -> Column:
 
 def mentions_amd_gpu() -> Column:
     """Whether any of `GPU_COLUMNS` mentions an AMD GPU. The pattern cannot span the space that joins them."""
-    return found(F.concat_ws(" ", *GPU_COLUMNS), AMD_GPU_TEXT)
+    cells = F.concat_ws(" ", *GPU_COLUMNS)
+    return F.rlike(cells, F.lit(_GPU_HINT)) & found(cells, AMD_GPU_TEXT)

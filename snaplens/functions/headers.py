@@ -52,6 +52,14 @@ ROLES = {
     "rmax": [HeaderTest("rmax"), HeaderTest("r max")],
 }
 
+# The other cell columns of a listing. The phases do not need them, but the analyses of size and power do.
+OPTIONAL_ROLES = {
+    "market_segment": [HeaderTest("segment")],
+    "accelerator_cores": [HeaderTest("accelerator core")],
+    "total_cores": [HeaderTest("total core"), HeaderTest("cores", exact=True)],
+    "power_kw": [HeaderTest("power", without="source efficiency")],
+}
+
 # Header tokens of the columns that are searched for a mention of AMD GPUs, and for any mention of AMD.
 GPU_SEARCH_TOKENS = ("accelerator", "co processor", "processor", "processor generation", "computer", "name", "system")
 BROAD_SEARCH_TOKENS = (*GPU_SEARCH_TOKENS, "processor family", "manufacturer", "vendor")

@@ -1,6 +1,7 @@
 """Reading numbers out of text cells. Junk gives null and never fails a job."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,26 +18,26 @@ _NUMBER = rf"\A{_PADDING}([+-]?{_decimal('[0-9]++')}){_PADDING}\z"
 _BARE_COUNT = rf"(?i)\A{_PADDING}[+-]?(?:{_decimal('[0-9]++(?:_[0-9]++)*+')}|inf|infinity|nan){_PADDING}\z"
 
 
-def _spelled(cell: Column | str) -> Column:
-    return F.get(F.regexp_extract_all(cell, F.lit(_NUMBER)), 0).cast("double")
+def _read(cell: Column | str, plain: str, accept: Callable[[Column], Column]) -> Column:
+    """The cell's number if `accept` holds for it. Most cells are `plain` enough to be cast without further checks."""
+    text = F.col(cell) if isinstance(cell, str) else cell
+    value = F.get(F.regexp_extract_all(text, F.lit(_NUMBER)), 0).cast("double")
+    return F.when(F.rlike(text, F.lit(rf"\A{plain}\z")), text.cast("double")).when(accept(value), value)
 
 
 def number(cell: Column | str) -> Column:
     """The finite double that the trimmed cell spells with ASCII digits, else null."""
-    value = _spelled(cell)
-    return F.when(F.abs(value) < math.inf, value)
+    return _read(cell, r"[0-9]{1,18}+(?:\.[0-9]*+)?", lambda value: F.abs(value) < math.inf)
 
 
 def positive_number(cell: Column | str) -> Column:
     """The cell's number if it is above zero, else null."""
-    value = _spelled(cell)
-    return F.when((value > 0) & (value < math.inf), value)
+    return _read(cell, r"[1-9][0-9]{0,17}+(?:\.[0-9]*+)?", lambda value: (value > 0) & (value < math.inf))
 
 
 def whole_number(cell: Column | str) -> Column:
     """The cell's number if it is whole and fits an int, so '2024.0' counts and '2024.5' does not."""
-    value = _spelled(cell)
-    return F.when(F.rint(value) == value, value.try_cast("int"))
+    return _read(cell, r"[0-9]++(?:\.0)?", lambda value: F.rint(value) == value).try_cast("int")
 
 
 def is_bare_count(cell: Column | str) -> Column:

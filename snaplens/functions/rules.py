@@ -1,6 +1,7 @@
 """Ordered regex rules that label free text, compiled into native expressions."""
 
 import logging
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cache
@@ -20,15 +21,19 @@ RULE_TARGETS = frozenset({*CELL_COLUMNS, "cpu_text"})
 # Rules are configuration: each becomes part of the query plan, so a pack has to stay small.
 MAX_RULES = 5_000
 
+# A pattern made only of these parts can neither match white space nor tell where a cell starts or ends.
+_PLAIN_PARTS = re.compile(r"(?:[A-Za-z0-9|()?*+{},/\[\]-]|\\[bdw])+")
+
 
 @cache
-def _compiles(pattern: str) -> bool:
+def _matches_empty_text(pattern: str) -> bool | None:
+    """Asks the JVM, whose dialect of regular expressions is the one that counts. None for an invalid pattern."""
     try:
-        SparkSession.active()._jvm.java.util.regex.Pattern.compile(SEARCH_FLAGS + pattern)
+        compiled = getattr(SparkSession.active()._jvm, "java.util.regex.Pattern").compile(SEARCH_FLAGS + pattern)
     except IllegalArgumentException:
         logger.warning("The rule pattern %r is not a valid regular expression and matches nothing", pattern)
-        return False
-    return True
+        return None
+    return compiled.matcher("").find()
 
 
 @dataclass(frozen=True)
@@ -44,7 +49,13 @@ class Rule:
     @property
     def can_match(self) -> bool:
         """False for an unknown target or an invalid pattern. Such a rule matches nothing instead of failing a run."""
-        return self.target in RULE_TARGETS and _compiles(self.pattern)
+        return self.target in RULE_TARGETS and _matches_empty_text(self.pattern) is not None
+
+    def matches(self) -> Column:
+        """Whether a rule that `can_match` does; false or null for a blank cell. Trims only if that could matter."""
+        ignores_padding = _PLAIN_PARTS.fullmatch(self.pattern) and not _matches_empty_text(self.pattern)
+        text = self.target if ignores_padding else trimmed_or_null(self.target)
+        return F.rlike(text, F.lit(SEARCH_FLAGS + self.pattern))
 
 
 class RulePack:
@@ -83,20 +94,15 @@ class RulePack:
         """The distinct labels of a set, in rule order."""
         return list(dict.fromkeys(rule.label for rule in self.rules if rule.rule_set == rule_set))
 
+    def usable(self, *rule_sets: str) -> list[Rule]:
+        """The rules of these sets that can match, in order."""
+        return [rule for rule in self.rules if rule.rule_set in rule_sets and rule.can_match]
+
     def targets(self, *rule_sets: str) -> frozenset[str]:
         """The columns that these sets read."""
-        return frozenset(rule.target for rule in self.rules if rule.rule_set in rule_sets and rule.can_match)
-
-    def tests(self, rule_set: str) -> list[tuple[Rule, Column]]:
-        """The rules of a set that can match, in order, each with its condition, which is null on a blank cell."""
-        texts = {target: trimmed_or_null(target) for target in self.targets(rule_set)}
-        return [
-            (rule, F.rlike(texts[rule.target], F.lit(SEARCH_FLAGS + rule.pattern)))
-            for rule in self.rules
-            if rule.rule_set == rule_set and rule.can_match
-        ]
+        return frozenset(rule.target for rule in self.usable(*rule_sets))
 
     def label(self, rule_set: str) -> Column:
         """The label of the first matching rule of a set, or null if none matches."""
-        candidates = [F.when(matches, rule.label) for rule, matches in self.tests(rule_set)]
+        candidates = [F.when(rule.matches(), rule.label) for rule in self.usable(rule_set)]
         return F.coalesce(*candidates, F.expr("string(NULL)"))

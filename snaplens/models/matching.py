@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from snaplens.functions.keys import clean_id
 from snaplens.functions.numbers import number
-from snaplens.functions.text import trimmed_or_null
 from snaplens.models.common import Scored, fit_probability
 from snaplens.panel import Panel
 from snaplens.sources.scratch import as_table, materialize
@@ -33,7 +32,7 @@ MATCH_THRESHOLD = 0.5
 
 def _comparable() -> dict[str, Column]:
     return {
-        **{text: F.lower(trimmed_or_null(text)) for text in _TEXTS},
+        **{text: F.lower(F.trim(text)) for text in _TEXTS},
         "site_id": clean_id("site_id"),
         "total_cores": number("total_cores"),
         "rmax": number("rmax"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from snaplens.functions import labels
 from snaplens.functions.percent import growth_label, share_label
 from snaplens.functions.rules import RulePack
-from snaplens.operators.counting import count_by, fill_categories, fill_editions, with_previous
+from snaplens.operators.counting import count_systems, fill_categories, fill_editions, with_previous
 from snaplens.operators.ordered import number_rows
 from snaplens.panel import Panel
 
@@ -20,32 +20,32 @@ BREAKDOWN_VENDORS = ("NVIDIA", "AMD", "Intel", "other", "none")
 BREAKDOWN_DETAILS = ("A100 variants", "Tesla V100", "Volta GV100", "Tesla P100", "Tesla GP100", "A40")
 
 
-def _by_vendor(systems: Panel, rules: RulePack) -> DataFrame:
-    return count_by(systems.having("accelerator"), labels.accelerator_vendor(rules))
+def _by_vendor(panel: Panel, rules: RulePack) -> DataFrame:
+    return count_systems(panel.having("accelerator"), labels.accelerator_vendor(rules))
 
 
-def _vendor_columns(systems: Panel, rules: RulePack) -> DataFrame:
-    accelerated = _by_vendor(systems, rules).where(F.col("accelerator_vendor").isin(*STACKED_VENDORS))
+def _vendor_columns(panel: Panel, rules: RulePack) -> DataFrame:
+    accelerated = _by_vendor(panel, rules).where(F.col("accelerator_vendor").isin(*STACKED_VENDORS))
     sums = [
         F.expr(f"sum(if(accelerator_vendor = '{vendor}', server_count, 0)) AS {column}")
         for vendor, column in STACKED_VENDORS.items()
     ]
-    return accelerated.groupBy(*systems.edition).agg(*sums, F.expr("sum(server_count) AS accelerated_count"))
+    return accelerated.groupBy(*panel.edition).agg(*sums, F.expr("sum(server_count) AS accelerated_count"))
 
 
-def vendor_counts(systems: Panel, rules: RulePack) -> DataFrame:
+def vendor_counts(panel: Panel, rules: RulePack) -> DataFrame:
     """Systems per edition and accelerator vendor. All are 0, even 'none', where the file has no accelerator column."""
-    return fill_categories(systems, _by_vendor(systems, rules), "accelerator_vendor", labels.ACCELERATOR_VENDORS)
+    return fill_categories(panel, _by_vendor(panel, rules), "accelerator_vendor", labels.ACCELERATOR_VENDORS)
 
 
-def vendor_matrix(systems: Panel, rules: RulePack) -> DataFrame:
+def vendor_matrix(panel: Panel, rules: RulePack) -> DataFrame:
     """One row per edition, with a column of accelerated systems for each vendor and one for their sum."""
-    return fill_editions(systems, _vendor_columns(systems, rules)).select(
-        *systems.scope, "source_csv", "list_edition", *STACKED_VENDORS.values(), "accelerated_count"
+    return fill_editions(panel, _vendor_columns(panel, rules)).select(
+        *panel.scope, "source_csv", "list_edition", *STACKED_VENDORS.values(), "accelerated_count"
     )
 
 
-def share_growth(systems: Panel, rules: RulePack) -> DataFrame:
+def share_growth(panel: Panel, rules: RulePack) -> DataFrame:
     """Each vendor's segment of an edition's stacked bar: its size, where it starts, its share and its growth."""
     columns = list(STACKED_VENDORS.values())
     segments = [
@@ -58,8 +58,8 @@ def share_growth(systems: Panel, rules: RulePack) -> DataFrame:
         )
         for below, (vendor, column) in enumerate(STACKED_VENDORS.items())
     ]
-    bars = with_previous(systems, _vendor_columns(systems, rules))
-    return bars.select(*systems.scope, "source_csv", "list_edition", F.inline(F.array(*segments)))
+    bars = with_previous(panel, _vendor_columns(panel, rules))
+    return bars.select(*panel.scope, "source_csv", "list_edition", F.inline(F.array(*segments)))
 
 
 def _place_in(items: Sequence[str], column: str) -> Column:
@@ -83,14 +83,14 @@ def _outline_places(rules: RulePack, show_remainders: bool) -> dict[str, Column]
     }
 
 
-def model_breakdown(systems: Panel, rules: RulePack, show_remainders: bool = False) -> DataFrame:
+def model_breakdown(panel: Panel, rules: RulePack, show_remainders: bool = False) -> DataFrame:
     """An outline of the latest edition: the total, then vendors, their model families and NVIDIA's older models.
 
     Accelerators of other vendors are listed as written, commonest first. Models that no rule knows count towards
     their parent but get a line of their own only with `show_remainders`.
     """
     model = labels.accelerator_vendor(rules), labels.model_family(rules), labels.model_detail(rules)
-    leaves = count_by(systems.latest().having("accelerator"), "accelerator", *model)
+    leaves = count_systems(panel.latest().having("accelerator"), "accelerator", *model)
     line = ["depth", "accelerator_vendor", "item", "vendor_place", "family_place", "detail_place"]
     ancestors = f"""stack(4,
         0, NULL, 'Total systems', 0L, 0L, 0L,
@@ -99,12 +99,12 @@ def model_breakdown(systems: Panel, rules: RulePack, show_remainders: bool = Fal
         3, accelerator_vendor, model_detail, vendor_place, family_place, detail_place) AS ({", ".join(line)})"""
     lines = (
         leaves.withColumns(_outline_places(rules, show_remainders))
-        .selectExpr(*systems.edition, "server_count", ancestors)
+        .selectExpr(*panel.edition, "server_count", ancestors)
         .where("vendor_place IS NOT NULL AND family_place IS NOT NULL AND detail_place IS NOT NULL")
-        .groupBy(*systems.edition, *line)
+        .groupBy(*panel.edition, *line)
         .agg(F.expr("sum(server_count) AS server_count"))
     )
     order = ["vendor_place", "family_place", "detail_place", F.desc("server_count"), "item"]
-    return number_rows(lines, systems.edition, order).selectExpr(
-        *systems.scope, "int(place) AS place", "depth", "accelerator_vendor", "item", "server_count"
+    return number_rows(lines, panel.edition, order).selectExpr(
+        *panel.scope, "int(place) AS place", "depth", "accelerator_vendor", "item", "server_count"
     )

@@ -24,6 +24,7 @@ SUMMARY_COLUMNS = (
     "source_file",
     "source_list",
 )
+_DERIVED_COLUMNS = ("row_id", "key_kind", "server_key", "build_year", "cpu_text")
 
 
 def cohort_listings(panel: Panel, pattern: str = AMD_WORD) -> Panel:
@@ -32,11 +33,11 @@ def cohort_listings(panel: Panel, pattern: str = AMD_WORD) -> Panel:
 
 
 def cohort(panel: Panel, pattern: str = AMD_WORD) -> Panel:
-    """The first of each system's `cohort_listings` in each edition.
+    """The first of each system's `cohort_listings` in each edition, with all its cells.
 
     The filter comes first, so a system that is listed once with another CPU and once with AMD's is in the cohort.
     """
-    return cohort_listings(panel, pattern).systems()
+    return cohort_listings(panel, pattern).systems(*_DERIVED_COLUMNS, *CELL_COLUMNS)
 
 
 def gpu_listings(panel: Panel) -> Panel:
@@ -53,15 +54,17 @@ def gpu_evidence(panel: Panel) -> DataFrame:
     )
 
 
-def with_provenance(rows: DataFrame) -> DataFrame:
-    """Stamp rows with the file and the list year they came from."""
-    return rows.withColumns({"source_file": F.col("source_csv"), "source_list": list_label("source_csv")})
+def with_provenance(panel: Panel) -> DataFrame:
+    """The rows, stamped with the file and the list year they came from, as source_file and source_list."""
+    stamps = panel.editions.selectExpr(*panel.edition, "source_csv", "list_edition", "source_csv AS source_file")
+    stamps = stamps.withColumn("source_list", list_label("source_csv"))
+    return panel.rows.drop("source_csv", "list_edition", "source_file", "source_list").join(stamps, panel.edition)
 
 
 def summary_first(members: Panel) -> DataFrame:
     """All cells, provenance and keys of the rows, with the `SUMMARY_COLUMNS` in front."""
-    keys = (*members.scope, "source_csv", "list_edition", "row_id", "server_key", "build_year", "cpu_text")
-    return with_provenance(members.rows).selectExpr(*dict.fromkeys([*SUMMARY_COLUMNS, *CELL_COLUMNS, *keys]))
+    columns = [*SUMMARY_COLUMNS, *CELL_COLUMNS, *members.scope, "source_csv", "list_edition", *_DERIVED_COLUMNS]
+    return with_provenance(members).selectExpr(*dict.fromkeys(columns))
 
 
 def rekey_by_position(members: Panel) -> Panel:

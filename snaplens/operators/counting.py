@@ -6,32 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaplens.functions.labels import Label
+from snaplens.operators.labelling import cells_read, with_labels
 from snaplens.panel import Panel
 
 
-def with_labels(rows: DataFrame, *labels: Label) -> DataFrame:
-    """Add labels one after the other, so that each may read those before it."""
-    for label in labels:
-        rows = rows.withColumn(label.name, label.value)
-    return rows
-
-
 def count_by(panel: Panel, *dimensions: Label | str, sums: Sequence[str] = ()) -> DataFrame:
     """Count the rows of each edition by columns and labels, as server_count, and add up the columns in `sums`.
 
-    Labels are worked out on the distinct cells that they read, of which there are far fewer than rows.
+    Labels are worked out on the distinct cells that they read, of which there are far fewer than rows. Rows that
+    have a server_count already are counted that many times, so the result can be counted again more coarsely.
     """
     labels = [dimension for dimension in dimensions if isinstance(dimension, Label)]
     plain = [dimension for dimension in dimensions if isinstance(dimension, str)]
-    cells = sorted(set(plain).union(*[label.reads for label in labels]))
     totals = [F.expr(f"sum({column}) AS {column}") for column in sums]
-    counts = panel.rows.groupBy(*panel.edition, *cells).agg(F.expr("count(*) AS server_count"), *totals)
+    size = "sum(server_count)" if "server_count" in panel.rows.columns else "count(*)"
+    counts = panel.rows.groupBy(*panel.edition, *cells_read(*dimensions)).agg(F.expr(f"{size} AS server_count"), *totals)
     if not labels:
         return counts
     groups = with_labels(counts, *labels).groupBy(*panel.edition, *plain, *[label.name for label in labels])
     return groups.agg(F.expr("sum(server_count) AS server_count"), *totals)
 
 
+def count_systems(panel: Panel, *dimensions: Label | str, sums: Sequence[str] = ()) -> DataFrame:
+    """`count_by` over the first listing of each system."""
+    return count_by(panel.systems(*cells_read(*dimensions), *sums), *dimensions, sums=sums)
+
+
 def fill_editions(panel: Panel, counts: DataFrame) -> DataFrame:
     """The catalog with per-edition counts beside it, which are 0 where an edition has none."""
     measures = [column for column in counts.columns if column not in panel.edition]

@@ -7,16 +7,15 @@ from snaplens.functions import labels
 from snaplens.functions.labels import Label
 from snaplens.functions.numbers import positive_number
 from snaplens.functions.rules import RulePack
-from snaplens.operators.counting import count_by
+from snaplens.operators.counting import count_systems
 from snaplens.operators.ordered import number_rows
 from snaplens.panel import Panel
 
 
 def performance_by(panel: Panel, *dimensions: Label) -> DataFrame:
     """Systems and the sum of their valid Rmax, per edition and labels. total_rmax is 0 if none has one."""
-    cells = sorted(frozenset().union(*[label.reads for label in dimensions]))
-    systems = panel.with_columns(total_rmax=positive_number("rmax")).systems("total_rmax", *cells)
-    return count_by(systems, *dimensions, sums=["total_rmax"]).fillna(0, ["total_rmax"])
+    measured = panel.with_columns(total_rmax=positive_number("rmax"))
+    return count_systems(measured, *dimensions, sums=["total_rmax"]).fillna(0, ["total_rmax"])
 
 
 def vendor_shares(panel: Panel, rules: RulePack) -> DataFrame:

@@ -37,8 +37,8 @@ def first_rows(df: DataFrame, keys: Sequence[str], order: str = "row_id") -> Dat
     values = [column for column in df.columns if column not in keys]
     if all_fixed_width(df, values):
         return df.groupBy(*keys).agg(*[F.expr(f"min_by(`{column}`, {order}) AS `{column}`") for column in values])
-    copies = Window.partitionBy(sort_accelerator(keys), *keys).orderBy(order)
-    return df.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
+    row = ", ".join(f"`{column}`" for column in dict.fromkeys([order, *values]))
+    return df.groupBy(sort_accelerator(keys), *keys).agg(F.expr(f"min(struct({row})) AS _row")).select(*keys, "_row.*")
 
 
 def top_rows(df: DataFrame, group: Sequence[str], order: Order, count: int) -> DataFrame:
@@ -75,24 +75,22 @@ def _join_slices(sliced: DataFrame, per_slice: DataFrame, group: Sequence[str])
     return sliced.join(local_copy(per_slice) or per_slice, [*group, "_slice"])
 
 
+def number_slices(sliced: DataFrame, group: Sequence[str]) -> DataFrame:
+    """`number_rows` without a shuffle, for stored rows that are in order by `_slice` and the gapless `_serial` in it."""
+    slices = sliced.groupBy(*group, "_slice").agg(F.expr("count(*) AS _rows"), F.expr("max(_serial) AS _last"))
+    whole = Window.partitionBy(*group)
+    shift = F.sum("_rows").over(whole.orderBy("_slice")) - F.col("_last")
+    shifts = slices.select(*group, "_slice", shift.alias("place"), F.sum("_rows").over(whole).alias("group_size"))
+    return _join_slices(sliced, shifts, group).withColumn("place", F.expr("place + _serial")).drop("_slice", "_serial")
+
+
 def number_rows(df: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     """Add `place`, which counts each group's rows from 1 in the given order, and `group_size`. Both are bigint."""
     ordinary, sliced = _split_crowded(df, group, order)
-    whole = Window.partitionBy(*group).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = ordinary.withColumns(
-        {
-            "place": F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint"),
-            "group_size": F.count("*").over(whole.orderBy(*order)),
-        }
-    )
-    if sliced is None:
-        return numbered
-
-    slices = sliced.groupBy(*group, "_slice").agg(F.expr("count(*) AS _rows"), F.expr("max(_serial) AS _last"))
-    rows_so_far = F.sum("_rows").over(Window.partitionBy(*group).orderBy("_slice"))
-    shifts = slices.withColumns({"_shift": rows_so_far - F.col("_last"), "group_size": F.sum("_rows").over(whole)})
-    placed = _join_slices(sliced, shifts, group).withColumn("place", F.expr("_serial + _shift"))
-    return numbered.unionByName(placed.select(*numbered.columns))
+    in_order = Window.partitionBy(*group).orderBy(*order)
+    size = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    numbered = ordinary.withColumns({"place": F.row_number().over(in_order).cast("bigint"), "group_size": size})
+    return numbered if sliced is None else numbered.unionByName(number_slices(sliced, group))
 
 
 def fill_forward(df: DataFrame, group: Sequence[str], order: Order, column: str) -> DataFrame:

@@ -38,20 +38,20 @@ def _rule_table(rules: RulePack) -> Column:
     return F.array(*entries).cast("array<struct<rule_id: bigint, rule_set: string, rule_label: string>>")
 
 
-def label_counts(systems: Panel, rules: RulePack) -> DataFrame:
+def label_counts(panel: Panel, rules: RulePack) -> DataFrame:
     """Systems per edition and label of every rule set, zeros included. Unlabelled systems are not counted."""
     reads = {name: rules.targets(name) for name in rules.set_names}
-    cells, belongs = _distinct_cells(systems.rows, systems.edition, reads)
+    cells, belongs = _distinct_cells(panel.systems(*sorted(rules.targets(*reads))).rows, panel.edition, reads)
     verdicts = [part for name in reads for part in (F.lit(name), F.when(belongs[name], rules.label(name)))]
     by_set = F.explode_outer(F.create_map(*verdicts).cast("map<string, string>")).alias("rule_set", "rule_label")
-    labelled = cells.select(*systems.edition, by_set, "listings").where("rule_label IS NOT NULL")
-    zeros = systems.editions.select(*systems.edition, F.inline(_rule_table(rules)), F.expr("0L AS listings"))
+    labelled = cells.select(*panel.edition, by_set, "listings").where("rule_label IS NOT NULL")
+    zeros = panel.editions.select(*panel.edition, F.inline(_rule_table(rules)), F.expr("0L AS listings"))
     counts = (
         labelled.unionByName(zeros.drop("rule_id"))
-        .groupBy(*systems.edition, "rule_set", "rule_label")
+        .groupBy(*panel.edition, "rule_set", "rule_label")
         .agg(F.expr("sum(listings) AS server_count"))
     )
-    return systems.by_edition(counts, "rule_set", "rule_label", "server_count")
+    return panel.by_edition(counts, "rule_set", "rule_label", "server_count")
 
 
 def coverage(panel: Panel, rules: RulePack) -> DataFrame:
@@ -59,7 +59,7 @@ def coverage(panel: Panel, rules: RulePack) -> DataFrame:
     cells, belongs = _distinct_cells(panel.rows, [], {name: rules.targets(name) for name in rules.set_names})
     per_set = []
     for name in rules.set_names:
-        hits = [F.when(matches, F.struct(F.lit(rule.rule_id), trimmed(rule.target))) for rule, matches in rules.tests(name)]
+        hits = [F.when(rule.matches(), F.struct(F.lit(rule.rule_id), trimmed(rule.target))) for rule in rules.usable(name)]
         typed = [hit.cast("struct<rule_id: bigint, text: string>") for hit in hits]
         per_set.append(F.when(belongs[name], F.array_compact(F.array(*typed))))
     all_sets = F.array(*per_set).cast("array<array<struct<rule_id: bigint, text: string>>>")

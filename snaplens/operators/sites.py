@@ -10,6 +10,7 @@ from snaplens.functions.numbers import number, positive_number
 from snaplens.functions.rules import RulePack
 from snaplens.operators.churn import consecutive
 from snaplens.operators.counting import count_by
+from snaplens.operators.labelling import label_rows
 from snaplens.operators.ordered import fill_forward, first_rows, number_rows, sort_accelerator
 from snaplens.panel import Panel
 from snaplens.sources.scratch import as_table, materialize
@@ -24,8 +25,8 @@ def portfolios(panel: Panel, rules: RulePack) -> DataFrame:
     facts = panel.with_columns(site_key=clean_id("site_id"), is_amd=has_amd_generation(), speed=positive_number("rmax"))
     systems = facts.systems("site_key", "is_amd", "speed", *sorted(maker.reads)).rows.where("site_key IS NOT NULL")
     site = [*panel.edition, "site_key"]
-    described = systems.select(
-        *site, "server_key", "row_id", "is_amd", "speed", F.expr("speed IS NOT NULL AS is_measured"), maker.column
+    described = label_rows(systems, maker, vocabulary=panel.rows).selectExpr(
+        *site, "server_key", "row_id", "is_amd", "speed", "speed IS NOT NULL AS is_measured", maker.name
     )
     ranked = number_rows(described, [*site, "is_measured"], [F.desc("speed"), "row_id"])
     summary = ranked.groupBy(*site).agg(
@@ -43,15 +44,17 @@ def vendor_switches(panel: Panel, rules: RulePack) -> DataFrame:
     """Count the sites of two consecutive editions by their leading CPU vendor in each; ties go to the smaller name."""
     vendor = labels.cpu_vendor(rules)
     systems = panel.with_columns(site_key=clean_id("site_id")).systems("site_key", *sorted(vendor.reads))
-    labelled = systems.where("site_key IS NOT NULL").with_columns(vendor=vendor.value)
-    fleets = count_by(labelled, "last_seq", "site_key", "vendor").selectExpr("*", "(-server_count, vendor) AS standing")
+    labelled = label_rows(systems.rows.where("site_key IS NOT NULL"), vendor, vocabulary=panel.rows)
+    fleets = count_by(panel.with_rows(labelled), "last_seq", "site_key", "cpu_vendor")
+    standings = panel.with_rows(fleets.selectExpr("*", "(-server_count, cpu_vendor) AS standing"))
     switches = (
-        consecutive(panel.with_rows(fleets), "vendor", key=["site_key"], order="standing")
+        consecutive(standings, "cpu_vendor", key=["site_key"], order="standing")
         .where("in_previous AND in_current")
-        .groupBy(*panel.edition, "previous_vendor", "current_vendor")
+        .selectExpr(*panel.edition, "previous_cpu_vendor AS from_vendor", "current_cpu_vendor AS to_vendor")
+        .groupBy(*panel.edition, "from_vendor", "to_vendor")
         .agg(F.expr("count(*) AS site_count"))
     )
-    return panel.by_pair(switches, "previous_vendor AS from_vendor", "current_vendor AS to_vendor", "site_count")
+    return panel.by_pair(switches, "from_vendor", "to_vendor", "site_count")
 
 
 def replacements(panel: Panel) -> DataFrame:

@@ -8,6 +8,7 @@ from snaplens.functions.keys import clean_id
 from snaplens.functions.labels import Label
 from snaplens.functions.numbers import positive_number
 from snaplens.functions.text import trimmed
+from snaplens.operators.labelling import label_rows
 from snaplens.panel import Panel
 from snaplens.sources.scratch import materialize
 
@@ -44,8 +45,8 @@ def rmax_quantiles(panel: Panel, label: Label, percentiles: tuple[int, ...] = (1
     systems = panel.with_columns(speed=positive_number("rmax")).systems("speed", *sorted(label.reads))
     values = F.percentile_approx("speed", [percentile / 100 for percentile in percentiles], QUANTILE_ACCURACY)
     spread = (
-        systems.rows.where("speed IS NOT NULL")
-        .groupBy(*panel.edition, label.column)
+        label_rows(systems.rows.where("speed IS NOT NULL"), label, vocabulary=panel.rows)
+        .groupBy(*panel.edition, label.name)
         .agg(F.expr("count(*) AS server_count"), F.map_from_arrays(F.lit(list(percentiles)), values).alias("quantiles"))
         .selectExpr("*", "explode(quantiles) AS (percentile, rmax_value)")
     )

@@ -1,7 +1,4 @@
-"""Series of counts across editions.
-
-The functions count the rows that they are given, so pass `panel.systems()` or a cohort to count each system once.
-"""
+"""Series of counts across editions. A system counts once per edition, by its first listing among those given."""
 
 from collections.abc import Callable, Collection, Mapping
 from functools import reduce
@@ -14,7 +11,7 @@ from snaplens.functions import labels
 from snaplens.functions.detection import has_amd_generation
 from snaplens.functions.percent import growth_label
 from snaplens.functions.rules import RulePack
-from snaplens.operators.counting import count_by, fill_categories, fill_series, with_previous
+from snaplens.operators.counting import count_by, count_systems, fill_categories, fill_series, with_previous
 from snaplens.operators.ordered import first_rows, number_rows, top_rows
 from snaplens.operators.years import YearWindow, built_in
 from snaplens.panel import Panel
@@ -33,11 +30,11 @@ def by_population(dataset: Callable[[Population], DataFrame], populations: Mappi
     return stack("population", {name: dataset(population) for name, population in populations.items()})
 
 
-def growth(systems: Panel, count_name: str = "server_count") -> DataFrame:
+def growth(panel: Panel, count_name: str = "server_count") -> DataFrame:
     """The number of systems in every edition, with that of the edition before and the change as a label."""
-    sizes = with_previous(systems, count_by(systems))
+    sizes = with_previous(panel, count_systems(panel))
     return sizes.withColumn("growth_label", growth_label("server_count", "previous_server_count")).selectExpr(
-        *systems.scope,
+        *panel.scope,
         "source_csv",
         "list_edition",
         f"server_count AS {count_name}",
@@ -46,14 +43,14 @@ def growth(systems: Panel, count_name: str = "server_count") -> DataFrame:
     )
 
 
-def year_counts(systems: Panel, window: YearWindow) -> DataFrame:
+def year_counts(panel: Panel, window: YearWindow) -> DataFrame:
     """Systems per edition and recent build year, without zeros, keyed by edition_seq."""
-    return count_by(systems.where(window.holds()), "build_year")
+    return count_systems(panel, "build_year").where(window.holds())
 
 
 def year_counts_within(listings: Panel, years: DataFrame) -> DataFrame:
-    """`year_counts` of listings that may repeat, within the `years_with_data` of another cohort."""
-    return count_by(built_in(listings, years).systems("build_year"), "build_year")
+    """`year_counts` within the `years_with_data` of another cohort, which are selected before repeats are removed."""
+    return count_systems(built_in(listings, years), "build_year")
 
 
 def newest_year_counts(panel: Panel, counts: DataFrame) -> DataFrame:
@@ -83,33 +80,37 @@ def _leading_series(panel: Panel, counts: DataFrame, tie_break: str, limit: int
 
 
 def country_counts(panel: Panel, window: YearWindow, allowed: Collection[str] | None = None) -> DataFrame:
-    """Recently built systems per edition and country, from listings that may repeat.
+    """Recently built systems per edition and country.
 
     The years are selected before repeats are removed. `allowed` restricts the countries; if empty, it allows none.
     """
-    counts = count_by(panel.having("country").where(window.holds()).systems("country"), labels.country())
+    counts = count_systems(panel.having("country").where(window.holds()), labels.country())
     if allowed is not None:
         counts = counts.where(F.col("country").isin(*allowed))
     return panel.by_edition(counts, "country", "server_count")
 
 
-def top_countries(systems: Panel, window: YearWindow, limit: int = 10) -> DataFrame:
+def _recent_by_country(panel: Panel, window: YearWindow) -> DataFrame:
+    return count_by(panel.having("country").systems("country", "build_year").where(window.holds()), labels.country())
+
+
+def top_countries(panel: Panel, window: YearWindow, limit: int = 10) -> DataFrame:
     """The countries with the most recently built systems in the latest edition."""
-    counts = count_by(systems.latest().having("country").where(window.holds()), labels.country())
-    leaders = systems.with_names(_leaders(systems, counts, "country", limit), source_csv="edition_seq")
-    return leaders.select(*systems.scope, "place", "country", "server_count", "source_csv")
+    counts = _recent_by_country(panel.latest(), window)
+    leaders = panel.with_names(_leaders(panel, counts, "country", limit), source_csv="edition_seq")
+    return leaders.select(*panel.scope, "place", "country", "server_count", "source_csv")
 
 
-def country_trend(systems: Panel, window: YearWindow, limit: int = 10) -> DataFrame:
+def country_trend(panel: Panel, window: YearWindow, limit: int = 10) -> DataFrame:
     """The `top_countries`, followed through every edition in which any of them has a recently built system."""
-    counts = materialize(count_by(systems.having("country").where(window.holds()), labels.country()))
-    leaders = _leading_series(systems, counts, "country", limit)
-    axis = counts.join(leaders, [*systems.scope, "country"], "left_semi")
-    return systems.by_edition(fill_series(systems, counts, leaders, axis), "country", "place", "server_count")
+    counts = materialize(_recent_by_country(panel, window))
+    leaders = _leading_series(panel, counts, "country", limit)
+    axis = counts.join(leaders, [*panel.scope, "country"], "left_semi")
+    return panel.by_edition(fill_series(panel, counts, leaders, axis), "country", "place", "server_count")
 
 
 def interconnect_counts(panel: Panel, window: YearWindow) -> DataFrame:
-    """Systems per edition and network family, from listings that may repeat: all, AMD's, and AMD's recent ones.
+    """Systems per edition and network family: all, AMD's, and AMD's recent ones.
 
     Repeats are removed before the CPU is looked at, so only a system's first listing decides.
     """
@@ -118,51 +119,55 @@ def interconnect_counts(panel: Panel, window: YearWindow) -> DataFrame:
         amd_count=is_amd.cast("int"), recent_amd_count=F.when(is_amd & window.holds(), 1).otherwise(0)
     )
     measures = ["amd_count", "recent_amd_count"]
-    counts = count_by(flagged.systems("interconnect_family", *measures), labels.interconnect_family(), sums=measures)
+    counts = count_systems(flagged, labels.interconnect_family(), sums=measures)
     return panel.by_edition(counts, "interconnect_family", "server_count", *measures)
 
 
-def interconnect_trend(systems: Panel) -> DataFrame:
+def interconnect_trend(panel: Panel) -> DataFrame:
     """All network families of the latest edition by size, followed through the editions that have any system."""
-    counts = materialize(count_by(systems.having("interconnect_family"), labels.interconnect_family()))
-    families = _leading_series(systems, counts, "interconnect_family", limit=None)
-    dense = fill_series(systems, counts, families, axis=counts)
-    return systems.by_edition(dense, "interconnect_family", "place", "server_count")
+    counts = materialize(count_systems(panel.having("interconnect_family"), labels.interconnect_family()))
+    families = _leading_series(panel, counts, "interconnect_family", limit=None)
+    dense = fill_series(panel, counts, families, axis=counts)
+    return panel.by_edition(dense, "interconnect_family", "place", "server_count")
+
+
+def year_interconnect_counts(panel: Panel, window: YearWindow) -> DataFrame:
+    """Systems per edition, recent build year and network family, without zeros, keyed by edition_seq."""
+    counts = count_systems(panel.having("interconnect_family"), "build_year", labels.interconnect_family())
+    return counts.where(window.holds()).selectExpr("*", "build_year || ' | ' || interconnect_family AS combo_label")
 
 
-def year_interconnect_trend(systems: Panel, window: YearWindow, limit: int = 20) -> DataFrame:
-    """The latest edition's largest combinations of recent build year and network family, followed over time."""
-    recent = systems.having("interconnect_family").where(window.holds())
-    combos = count_by(recent, "build_year", labels.interconnect_family())
-    counts = materialize(combos.selectExpr("*", "build_year || ' | ' || interconnect_family AS combo_label"))
-    dense = fill_series(systems, counts, _leading_series(systems, counts, "combo_label", limit), axis=counts)
-    return systems.by_edition(dense, "combo_label", "build_year", "interconnect_family", "place", "server_count")
+def year_interconnect_trend(panel: Panel, window: YearWindow, limit: int = 20) -> DataFrame:
+    """The latest edition's largest `year_interconnect_counts`, followed through the editions that have any."""
+    counts = materialize(year_interconnect_counts(panel, window))
+    dense = fill_series(panel, counts, _leading_series(panel, counts, "combo_label", limit), axis=counts)
+    return panel.by_edition(dense, "combo_label", "build_year", "interconnect_family", "place", "server_count")
 
 
-def cpu_vendor_trend(systems: Panel, rules: RulePack) -> DataFrame:
+def cpu_vendor_trend(panel: Panel, rules: RulePack) -> DataFrame:
     """Systems per edition and CPU vendor, zeros included."""
-    dense = fill_categories(systems, count_by(systems, labels.cpu_vendor(rules)), "cpu_vendor", labels.CPU_VENDORS)
+    dense = fill_categories(panel, count_systems(panel, labels.cpu_vendor(rules)), "cpu_vendor", labels.CPU_VENDORS)
     return dense.withColumnRenamed("cpu_vendor", "processor_technology_vendor")
 
 
-def gpu_vendor_trend(systems: Panel, rules: RulePack) -> DataFrame:
+def gpu_vendor_trend(panel: Panel, rules: RulePack) -> DataFrame:
     """Accelerated systems per edition and GPU market vendor, zeros included."""
-    counts = count_by(systems.having("accelerator"), labels.accelerator_vendor(rules), labels.gpu_vendor())
-    return fill_categories(systems, counts, "gpu_vendor", labels.GPU_VENDORS)
+    counts = count_systems(panel.having("accelerator"), labels.accelerator_vendor(rules), labels.gpu_vendor())
+    return fill_categories(panel, counts, "gpu_vendor", labels.GPU_VENDORS)
 
 
-def manufacturer_trend(systems: Panel, rules: RulePack, limit: int = 10) -> DataFrame:
+def manufacturer_trend(panel: Panel, rules: RulePack, limit: int = 10) -> DataFrame:
     """The latest edition's largest manufacturer groups, followed through all editions."""
-    counts = materialize(count_by(systems, labels.manufacturer_group(rules)))
-    leaders = _leading_series(systems, counts, "manufacturer_group", limit)
-    dense = fill_series(systems, counts, leaders, axis=systems.editions)
-    return systems.by_edition(dense, "manufacturer_group", "place", "server_count")
+    counts = materialize(count_systems(panel, labels.manufacturer_group(rules)))
+    leaders = _leading_series(panel, counts, "manufacturer_group", limit)
+    dense = fill_series(panel, counts, leaders, axis=panel.editions)
+    return panel.by_edition(dense, "manufacturer_group", "place", "server_count")
 
 
 def custom_cohort_counts(
     panel: Panel, cohorts: RulePack | Mapping[str, Callable[[DataFrame], DataFrame]], window: YearWindow
 ) -> DataFrame:
-    """Systems per cohort, edition and recent build year, from listings that may repeat.
+    """Systems per cohort, edition and recent build year.
 
     Cohorts are either filters (see `RulePack.from_filters`), which share one scan, or named functions that select
     rows. Such a function sees the listings of all editions at once.

@@ -43,12 +43,14 @@ class Panel:
 
     `scope` names the columns, if any, that tell independent series apart, such as ("feed_id",). Every operator then
     works on all series at once. `in_memory` says that the catalog was checked to be small and is held locally.
+    `unique` says that no edition lists a system twice, which saves operators the shuffle that removes repeats.
     """
 
     editions: DataFrame
     rows: DataFrame
     scope: tuple[str, ...] = ()
     in_memory: bool = False
+    unique: bool = False
 
     @classmethod
     def of(cls, files: DataFrame, listings: DataFrame, scope: Sequence[str] = ()) -> "Panel":
@@ -114,13 +116,12 @@ class Panel:
         return self.only(F.array_contains("present_columns", column))
 
     def systems(self, *columns: str) -> "Panel":
-        """Keep the first listing of each system in each edition.
-
-        Naming the columns that are needed drops the others, which is markedly faster if none of them is text.
-        """
+        """Keep the first listing of each system in each edition, with its keys and the columns that are named."""
+        if self.unique:
+            return self
         keys = [*self.edition, "server_key"]
-        rows = self.rows.select(*dict.fromkeys([*keys, "last_seq", "row_id", *columns])) if columns else self.rows
-        return self.with_rows(first_rows(rows, keys))
+        rows = self.rows.selectExpr(*dict.fromkeys([*keys, "last_seq", "row_id", *columns]))
+        return replace(self, rows=first_rows(rows, keys), unique=True)
 
     def by_edition(self, df: DataFrame, *columns: str) -> DataFrame:
         """Present results that are keyed by `edition`: source_csv, list_edition, then the given SQL expressions."""

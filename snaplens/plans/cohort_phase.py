@@ -1,5 +1,7 @@
 """The cohort phase: store every edition's AMD processor systems, with a manifest of their numbers."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from snaplens.errors import MissingInputError
@@ -13,6 +15,11 @@ from snaplens.plans.workspace import Workspace
 from snaplens.sources.releases import Release
 
 
+def stored_cohort(release: Release) -> Panel:
+    """The cohort in a release of `build_cohort`."""
+    return replace(stored_panel(release), unique=True)
+
+
 def build_cohort(
     panel: Panel, workspace: Workspace, pattern: str = AMD_WORD, force: bool = False, renumber: bool = False
 ) -> Release:
@@ -28,15 +35,15 @@ def build_cohort(
         return summary_first(rekey_by_position(selected) if renumber else selected)
 
     def add_manifest(release: Release) -> None:
-        release.write("manifest", manifest(stored_panel(release)).hint("rebalance"), file_format="csv")
+        release.write("manifest", manifest(stored_cohort(release)).hint("rebalance"), file_format="csv")
 
     return sync_editions(panel, workspace["cohort"], members, force, add_manifest, pattern=pattern, renumber=renumber)
 
 
 def change_rule(panel: Panel, workspace: Workspace, pattern: str) -> Release:
     """Rebuild the stored cohort under another pattern, and publish its `effect` on every edition as rule_change."""
-    before = stored_panel(workspace["cohort"].require("cohort"))
-    after = stored_panel(build_cohort(panel, workspace, pattern, force=True))
+    before = stored_cohort(workspace["cohort"].require("cohort"))
+    after = stored_cohort(build_cohort(panel, workspace, pattern, force=True))
     effect = fill_editions(after, cohort_differences(after.holding(before.rows), after))
     columns = [*after.scope, "source_csv", "list_edition", "old_count", "new_count", "gained", "row_swapped"]
     with workspace["rule_change"].publish(pattern=pattern) as release:

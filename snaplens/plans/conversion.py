@@ -36,7 +36,7 @@ def _file_log(blocks: DataFrame, release: Release) -> DataFrame:
         "source_csv",
         _OUTCOME,
         "header",
-        "if(header IS NULL, NULL, row_count) AS row_count",
+        "row_count",
         "array_size(header) AS column_count",
         "if(header IS NULL, NULL, filled_cells) AS filled_cells",
         f"{release.number} AS stored_in",

@@ -89,20 +89,26 @@ def export_cohort_files(raw_files: DataFrame, workspace: Workspace) -> Release:
 
 
 def export_editions(panel: Panel, workspace: Workspace) -> Release:
-    """Write each edition as CSV with the columns that its file has, in row order, under csv/source_csv=..."""
-    layouts = panel.editions.select("source_csv", F.array_intersect(F.lit(list(CELL_COLUMNS)), "present_columns").alias("header"))
-    headers = layouts.withColumn("header_line", csv_files.csv_line("header"))
-    shown = headers.selectExpr(
-        "source_csv", "header_line", *[f"array_contains(header, '{column}') AS shows_{column}" for column in CELL_COLUMNS]
+    """Write each edition as CSV with the columns that its file has, in row order, under csv/source_csv=...
+
+    The table `editions` gives each one's folder and header.
+    """
+    layouts = panel.editions.select(
+        "source_csv",
+        csv_files.path_name("source_csv").alias("folder"),
+        F.array_intersect("present_columns", F.lit(list(CELL_COLUMNS))).alias("header"),
     )
-    fields = ", ".join(f"if(shows_{column}, {csv_files.csv_field(column)}, NULL)" for column in CELL_COLUMNS)
-    lines = panel.rows.join(shown, "source_csv").selectExpr(
-        "source_csv", "header_line", "row_id", f"{csv_files.csv_record(fields)} AS line"
+    places = F.transform("header", lambda column: F.array_position(F.lit(list(CELL_COLUMNS)), column) - 1)
+    headers = layouts.withColumns({"header_line": csv_files.csv_line("header"), "places": places})
+    rows = (
+        panel.rows.selectExpr("source_csv", "row_id", f"array({', '.join(CELL_COLUMNS)}) AS all_cells")
+        .join(headers, "source_csv")
+        .selectExpr("folder AS source_csv", "header_line", "row_id", "transform(places, i -> all_cells[i]) AS cells")
+        .unionByName(headers.selectExpr("folder AS source_csv", "header_line"), allowMissingColumns=True)
     )
-    lines = lines.unionByName(headers.drop("header"), allowMissingColumns=True)
     with workspace["editions_csv"].publish() as release:
         writes = [
-            partial(csv_files.write_split_files, lines, release.path("csv"), "source_csv"),
+            partial(csv_files.write_split_files, rows, release.path("csv"), "source_csv"),
             partial(release.write, "editions", layouts.hint("rebalance")),
         ]
         concurrently(workspace.spark, writes)
@@ -123,5 +129,4 @@ def measure_export(release: Release) -> DataFrame:
             F.expr(f"sum(length(concat_ws('', {', '.join(fields)}))) AS char_count"),
         )
     )
-    editions = release.read("editions").select("source_csv", csv_files.folder_name("source_csv").alias("folder"))
-    return editions.join(measured, "folder", "left").fillna(0).drop("folder")
+    return release.read("editions").join(measured, "folder", "left").fillna(0).drop("folder", "header")

@@ -9,7 +9,7 @@ from snaplens.operators.churn import FLOW_COUNTS, year_transitions
 from snaplens.operators.ordered import top_rows
 from snaplens.operators.years import YearWindow
 from snaplens.panel import Panel
-from snaplens.plans.cohort_phase import build_cohort
+from snaplens.plans.cohort_phase import build_cohort, stored_cohort
 from snaplens.plans.edition_store import stored_panel, sync_editions
 from snaplens.plans.workspace import Workspace
 from snaplens.session import concurrently
@@ -100,7 +100,7 @@ def refresh_transitions(workspace: Workspace, window: YearWindow) -> Release:
     if current := target.built_from(**facts):
         return current
 
-    members = stored_panel(cohort)
+    members = stored_cohort(cohort)
     pairs, previous = _versioned_pairs(members), target.current()
     if previous and previous.facts["window"] == facts["window"] and previous.is_intact():
         transitions = _updated_transitions(members, pairs, previous, window)

@@ -12,11 +12,12 @@ from snaplens.functions.labels import MODEL_FAMILIES
 from snaplens.functions.rules import RulePack
 from snaplens.operators import accelerators, trends
 from snaplens.operators.cohort import gpu_listings
+from snaplens.operators.counting import count_by
 from snaplens.operators.leaderboards import amd_leaderboards
 from snaplens.operators.trends import by_population, stack
 from snaplens.operators.years import YearWindow
 from snaplens.panel import Panel
-from snaplens.plans.edition_store import stored_panel
+from snaplens.plans.cohort_phase import stored_cohort
 from snaplens.plans.workspace import Workspace
 from snaplens.session import concurrently
 from snaplens.sources.releases import Release
@@ -56,7 +57,8 @@ def _datasets(panel: Panel, members: Panel, year_tables: Release, rules: RulePac
 
     def all_systems() -> Panel:
         cells = sorted(rules.targets(*_RULE_SETS) | {"accelerator", "manufacturer"})
-        return panel.with_rows(as_table(panel.systems(*cells).rows.select(*panel.edition, *cells)))
+        systems = panel.systems(*cells)
+        return systems.with_rows(as_table(count_by(systems, *cells)))
 
     def with_gpus() -> tuple[Panel, DataFrame]:
         keys = gpu_listings(panel).rows.select(*panel.edition, "last_seq", "server_key", "row_id", "build_year")
@@ -78,7 +80,7 @@ def _datasets(panel: Panel, members: Panel, year_tables: Release, rules: RulePac
         "build_year_trends": lambda: by_population(partial(trends.year_trend, panel), by_year),
         "latest_build_year_counts": lambda: by_population(partial(trends.newest_year_counts, panel), by_year),
         "cohort_growth": lambda: trends.growth(members),
-        "gpu_system_growth": lambda: trends.growth(gpu.systems(), "amd_gpu_count"),
+        "gpu_system_growth": lambda: trends.growth(gpu, "amd_gpu_count"),
         "top_countries": lambda: trends.top_countries(members, window),
         "latest_leaderboards": lambda: amd_leaderboards(panel, rules),
         "cpu_vendor_trend": lambda: trends.cpu_vendor_trend(systems, rules),
@@ -114,7 +116,7 @@ def build_report(panel: Panel, rules: RulePack, workspace: Workspace, force: boo
     year_tables = workspace["year_tables"].require("set of year tables")
     if year_tables.facts["cohort"] != cohort.token:
         raise StaleInputError("The cohort has changed since the year tables were built; run the build-year phase first")
-    members = stored_panel(cohort)
+    members = stored_cohort(cohort)
     _check_same_state(panel, members)
 
     facts = {"year_tables": year_tables.token, "rules": hashlib.sha256(repr(rules.rules).encode()).hexdigest()}

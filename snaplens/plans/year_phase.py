@@ -12,7 +12,7 @@ from snaplens.operators.cohort import summary_first
 from snaplens.operators.trends import year_counts
 from snaplens.operators.years import YearWindow, years_with_data
 from snaplens.panel import Panel
-from snaplens.plans.edition_store import stored_panel
+from snaplens.plans.cohort_phase import stored_cohort
 from snaplens.plans.workspace import Workspace
 from snaplens.session import concurrently
 from snaplens.sources.releases import Release
@@ -44,7 +44,7 @@ def build_year_tables(workspace: Workspace, window: YearWindow, force: bool = Fa
     if not force and (current := workspace["year_tables"].built_from(**facts)):
         return current
 
-    members = stored_panel(source)
+    members = stored_cohort(source)
     lacking = _editions_without_year(members, strict)
     counts = materialize(year_counts(members, window))
     years = materialize(years_with_data(members.with_rows(counts), window))

@@ -8,13 +8,16 @@ from snaplens.functions import labels
 from snaplens.models.common import Scored
 from snaplens.models.exit_risk import predict_exits
 from snaplens.models.forecast import forecast_performance
-from snaplens.models.matching import match_systems
+from snaplens.models.matching import match_systems, with_resolved_keys
 from snaplens.models.power import estimate_power
 from snaplens.models.profiles import cluster_profiles
 from snaplens.models.vendor_suggestion import suggest_vendors
 from snaplens.operators import sketches
+from snaplens.operators.churn import year_transitions
+from snaplens.operators.cohort import cohort_listings
+from snaplens.operators.years import YearWindow
 from snaplens.plans.workspace import Workspace
-from snaplens.queries.inputs import SPEED_LIST, load_panel, load_rules
+from snaplens.queries.inputs import ANCHOR_YEAR, SPEED_LIST, load_panel, load_rules
 from snaplens.sources.releases import Releases
 
 logger = logging.getLogger(__name__)
@@ -79,3 +82,10 @@ def forecast_vendor_performance(spark: SparkSession, data_dir: str) -> DataFrame
 def match_systems_without_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The likeliest system id for each listing of an edition that prints none. Publishes precision and recall."""
     return _reported(match_systems(load_panel(spark, data_dir)), Workspace(spark, output_dir)["match_model"])
+
+
+def transitions_after_matching(spark: SparkSession, data_dir: str, anchor_year: int = ANCHOR_YEAR) -> DataFrame:
+    """The cohort's transitions with matched ids as keys, and so without the false churn around editions that lack ids."""
+    panel = load_panel(spark, data_dir)
+    members = with_resolved_keys(cohort_listings(panel), match_systems(panel).predictions)
+    return year_transitions(members, YearWindow(anchor_year))

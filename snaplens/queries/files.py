@@ -28,12 +28,12 @@ def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bind_headers(spark: SparkSession, data_dir: str, overrides: Overrides = None) -> DataFrame:
     """Which header of each file fills each logical role. `overrides` maps roles to headers of the caller's choice."""
-    return layouts.header_bindings(usable_blocks(read_table(spark, data_dir, "raw_files")), overrides)
+    return layouts.header_bindings(usable_blocks(read_table(spark, data_dir, "raw_files"), header_only=True), overrides)
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that appear or disappear from one file of a feed to the next."""
-    return layouts.header_drift(usable_blocks(read_table(spark, data_dir, "raw_files")))
+    return layouts.header_drift(usable_blocks(read_table(spark, data_dir, "raw_files"), header_only=True))
 
 
 def filter_amd_any_column(spark: SparkSession, data_dir: str) -> DataFrame:

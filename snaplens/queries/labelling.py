@@ -5,27 +5,27 @@ from pyspark.sql import DataFrame, SparkSession
 from snaplens.functions import labels
 from snaplens.functions.rules import RulePack
 from snaplens.operators import rule_audit, trends
-from snaplens.operators.counting import with_labels
+from snaplens.operators.labelling import label_rows
 from snaplens.operators.years import YearWindow
 from snaplens.queries.inputs import ANCHOR_YEAR, load_panel, load_rules
 from snaplens.sources.tables import read_table
 
 
-def _labelled(spark: SparkSession, data_dir: str, *wanted: labels.Label) -> DataFrame:
-    return with_labels(load_panel(spark, data_dir).rows, *wanted).select("row_id", *[label.name for label in wanted])
-
-
 def label_accelerators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's accelerator vendor, GPU market vendor, model family and model."""
     rules = load_rules(spark, data_dir)
     vendors = labels.bare_count(), labels.accelerator_vendor(rules), labels.gpu_vendor()
-    return _labelled(spark, data_dir, *vendors, labels.model_family(rules), labels.model_detail(rules))
+    wanted = *vendors, labels.model_family(rules), labels.model_detail(rules)
+    return label_rows(load_panel(spark, data_dir).rows, *wanted).select("row_id", *[label.name for label in wanted])
 
 
 def label_cpu_maker_interconnect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's CPU vendor, manufacturer group and interconnect family."""
     rules = load_rules(spark, data_dir)
-    return _labelled(spark, data_dir, labels.cpu_vendor(rules), labels.manufacturer_group(rules), labels.interconnect_family())
+    labelled = listings = load_panel(spark, data_dir).rows
+    for label in (labels.cpu_vendor(rules), labels.manufacturer_group(rules), labels.interconnect_family()):
+        labelled = label_rows(labelled, label, vocabulary=listings)
+    return labelled.select("row_id", "cpu_vendor", "manufacturer_group", "interconnect_family")
 
 
 def custom_cohort_counts(spark: SparkSession, data_dir: str, anchor_year: int = ANCHOR_YEAR) -> DataFrame:
@@ -36,7 +36,7 @@ def custom_cohort_counts(spark: SparkSession, data_dir: str, anchor_year: int =
 
 def custom_classifier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Systems per edition and label for every rule set, built in or user-made, zeros included."""
-    return rule_audit.label_counts(load_panel(spark, data_dir).systems(), load_rules(spark, data_dir))
+    return rule_audit.label_counts(load_panel(spark, data_dir), load_rules(spark, data_dir))
 
 
 def rule_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:

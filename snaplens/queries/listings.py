@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snaplens.functions.detection import has_amd_generation, mentions_amd
 from snaplens.functions.file_names import list_label, stem
 from snaplens.functions.numbers import number
 from snaplens.operators import quality
-from snaplens.operators.cohort import cohort, gpu_evidence, with_provenance
+from snaplens.operators.cohort import cohort_listings, gpu_evidence, with_provenance
 from snaplens.operators.counting import fill_editions
+from snaplens.operators.years import YearWindow
 from snaplens.plans.exports import export_editions, measure_export
 from snaplens.plans.intake import quarantine_listings
 from snaplens.plans.workspace import Workspace
-from snaplens.queries.inputs import load_panel, load_rules
+from snaplens.queries.inputs import ANCHOR_YEAR, load_panel, load_rules
 
 
 def edition_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +52,22 @@ def dedupe_systems(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The AMD processor cohort: one listing per system and edition, with where it came from."""
-    members = with_provenance(cohort(load_panel(spark, data_dir)).rows)
+    members = with_provenance(cohort_listings(load_panel(spark, data_dir)).systems("build_year", "processor_generation"))
     return members.select("row_id", "source_file", "source_list", "server_key", "build_year", "processor_generation")
 
 
+def filter_amd_listings(spark: SparkSession, data_dir: str, anchor_year: int = ANCHOR_YEAR) -> DataFrame:
+    """All listings that mention AMD in any descriptive cell, marked if they are recent or would join the cohort."""
+    return load_panel(spark, data_dir).rows.where(mentions_amd()).select(
+        "row_id",
+        "source_csv",
+        "server_key",
+        "build_year",
+        F.coalesce(YearWindow(anchor_year).holds(), F.lit(False)).alias("is_recent"),
+        has_amd_generation().alias("by_generation"),
+    )
+
+
 def filter_amd_gpu_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All listings that mention an AMD GPU, whatever their CPU, with the cell that does."""
     return gpu_evidence(load_panel(spark, data_dir))

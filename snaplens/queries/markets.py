@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from snaplens.functions import labels
 from snaplens.functions.rules import RulePack
 from snaplens.operators import accelerators, leaderboards, market
-from snaplens.operators.cohort import cohort
+from snaplens.operators.cohort import cohort_listings
 from snaplens.operators.trends import by_population
 from snaplens.panel import Panel
 from snaplens.queries.inputs import load_panel, load_rules
@@ -15,7 +15,7 @@ from snaplens.queries.inputs import load_panel, load_rules
 
 def _cohort_and_all(spark: SparkSession, data_dir: str, dataset: Callable[[Panel, RulePack], DataFrame]) -> DataFrame:
     panel, rules = load_panel(spark, data_dir), load_rules(spark, data_dir)
-    return by_population(lambda systems: dataset(systems, rules), {"cohort": cohort(panel), "all": panel.systems()})
+    return by_population(lambda listings: dataset(listings, rules), {"cohort": cohort_listings(panel), "all": panel})
 
 
 def accelerator_vendor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def accelerator_share_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accelerator_model_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest edition's systems as an outline of accelerator vendors, model families and models."""
-    return accelerators.model_breakdown(load_panel(spark, data_dir).latest().systems(), load_rules(spark, data_dir))
+    return accelerators.model_breakdown(load_panel(spark, data_dir), load_rules(spark, data_dir))
 
 
 def vendor_performance_share(spark: SparkSession, data_dir: str) -> DataFrame:

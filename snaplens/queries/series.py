@@ -5,44 +5,40 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from snaplens.operators import trends
-from snaplens.operators.cohort import cohort, cohort_listings, gpu_listings
+from snaplens.operators.cohort import cohort_listings, gpu_listings
 from snaplens.operators.years import YearWindow, years_with_data
 from snaplens.panel import Panel
 from snaplens.queries.inputs import ANCHOR_YEAR, load_panel, load_rules
 from snaplens.sources.scratch import materialize
 
 
-def _dated_cohort(panel: Panel) -> Panel:
-    return cohort_listings(panel).systems("build_year")
-
-
 def _year_counts(panel: Panel, window: YearWindow) -> dict[str, DataFrame]:
-    members = materialize(trends.year_counts(_dated_cohort(panel), window))
+    members = materialize(trends.year_counts(cohort_listings(panel), window))
     years = years_with_data(panel.with_rows(members), window)
     return {"cohort": members, "gpu": materialize(trends.year_counts_within(gpu_listings(panel), years))}
 
 
 def build_year_window(spark: SparkSession, data_dir: str, anchor_years: tuple[int, ...] = (2024, 2026, 2030, 2040)) -> DataFrame:
     """For several anchor years, the recent build years that have cohort systems, or all of them if none has."""
-    windows = years_with_data(_dated_cohort(load_panel(spark, data_dir)), *map(YearWindow, anchor_years))
+    windows = years_with_data(cohort_listings(load_panel(spark, data_dir)).systems("build_year"), *map(YearWindow, anchor_years))
     years = windows.selectExpr("*", "posexplode(years) AS (newer_years, build_year)")
     return years.selectExpr("anchor_year", "build_year", "newer_years + 1 AS place", "is_fallback")
 
 
 def edition_build_year_counts(spark: SparkSession, data_dir: str, anchor_year: int = ANCHOR_YEAR) -> DataFrame:
     """Each edition's cohort systems by recent build year."""
-    members = _dated_cohort(load_panel(spark, data_dir))
+    members = cohort_listings(load_panel(spark, data_dir))
     return members.by_edition(trends.year_counts(members, YearWindow(anchor_year)), "build_year", "server_count")
 
 
 def cohort_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the AMD processor cohort in each edition, and its growth over the edition before."""
-    return trends.growth(cohort_listings(load_panel(spark, data_dir)).systems("row_id"))
+    return trends.growth(cohort_listings(load_panel(spark, data_dir)))
 
 
 def gpu_system_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of systems with AMD GPUs in each edition, and its growth over the edition before."""
-    return trends.growth(gpu_listings(load_panel(spark, data_dir)).systems("row_id"), "amd_gpu_count")
+    return trends.growth(gpu_listings(load_panel(spark, data_dir)), "amd_gpu_count")
 
 
 def latest_build_year_counts(spark: SparkSession, data_dir: str, anchor_year: int = ANCHOR_YEAR) -> DataFrame:
@@ -59,12 +55,12 @@ def build_year_trends(spark: SparkSession, data_dir: str, anchor_year: int = ANC
 
 def top_countries(spark: SparkSession, data_dir: str, anchor_year: int = ANCHOR_YEAR) -> DataFrame:
     """The ten countries with the most recently built cohort systems in the latest edition."""
-    return trends.top_countries(cohort(load_panel(spark, data_dir).latest()), YearWindow(anchor_year))
+    return trends.top_countries(cohort_listings(load_panel(spark, data_dir)), YearWindow(anchor_year))
 
 
 def country_trend(spark: SparkSession, data_dir: str, anchor_year: int = ANCHOR_YEAR) -> DataFrame:
     """The `top_countries`, followed across the editions."""
-    return trends.country_trend(cohort(load_panel(spark, data_dir)), YearWindow(anchor_year))
+    return trends.country_trend(cohort_listings(load_panel(spark, data_dir)), YearWindow(anchor_year))
 
 
 def edition_country_counts(
@@ -81,24 +77,31 @@ def edition_interconnect_counts(spark: SparkSession, data_dir: str, anchor_year:
 
 def interconnect_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest cohort's interconnect families by size, each followed across the editions."""
-    return trends.interconnect_trend(cohort(load_panel(spark, data_dir)))
+    return trends.interconnect_trend(cohort_listings(load_panel(spark, data_dir)))
+
+
+def edition_year_interconnect_counts(spark: SparkSession, data_dir: str, anchor_year: int = ANCHOR_YEAR) -> DataFrame:
+    """Each edition's cohort systems for every combination of recent build year and interconnect family."""
+    members = cohort_listings(load_panel(spark, data_dir))
+    counts = trends.year_interconnect_counts(members, YearWindow(anchor_year))
+    return members.by_edition(counts, "build_year", "interconnect_family", "combo_label", "server_count")
 
 
 def year_interconnect_trend(spark: SparkSession, data_dir: str, anchor_year: int = ANCHOR_YEAR) -> DataFrame:
     """The latest cohort's twenty largest combinations of build year and interconnect family, across the editions."""
-    return trends.year_interconnect_trend(cohort(load_panel(spark, data_dir)), YearWindow(anchor_year))
+    return trends.year_interconnect_trend(cohort_listings(load_panel(spark, data_dir)), YearWindow(anchor_year))
 
 
 def cpu_vendor_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """All systems of every edition by CPU vendor."""
-    return trends.cpu_vendor_trend(load_panel(spark, data_dir).systems(), load_rules(spark, data_dir))
+    return trends.cpu_vendor_trend(load_panel(spark, data_dir), load_rules(spark, data_dir))
 
 
 def gpu_vendor_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accelerated systems of every edition by GPU market vendor."""
-    return trends.gpu_vendor_trend(load_panel(spark, data_dir).systems(), load_rules(spark, data_dir))
+    return trends.gpu_vendor_trend(load_panel(spark, data_dir), load_rules(spark, data_dir))
 
 
 def manufacturer_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest edition's ten largest manufacturer groups, followed across all editions."""
-    return trends.manufacturer_trend(load_panel(spark, data_dir).systems(), load_rules(spark, data_dir))
+    return trends.manufacturer_trend(load_panel(spark, data_dir), load_rules(spark, data_dir))

@@ -1,68 +1,86 @@
-"""CSV that other tools can read and that loses nothing: a header, doubled quotes, and cells exactly as they are.
+"""CSV that other tools can read and that loses nothing: a header, quoted cells, and their text exactly as it is.
 
 Spark's CSV writer gives all the files of a job the same columns. Editions each have their own, so their records are
 put together by expressions and written as lines of text, which lets one job export any number of layouts.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snaplens.sources.file_system import FileSystem
+
 # By default Spark escapes with backslashes, trims cells when writing, and ends a record at any line break.
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 CSV_WRITE_OPTIONS = {**_DIALECT, "quoteAll": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 CSV_READ_OPTIONS = {**_DIALECT, "multiLine": True}
 
-# File systems allow 255 bytes in a name, and Spark writes some characters of a partition value as three.
-_MAX_NAME_BYTES = 75
-
-
-def csv_field(cell: str) -> str:
-    """SQL for a cell as a CSV field: quoted if it has to be, and empty if it is null."""
-    special = " OR ".join(f"contains({cell}, '{character}')" for character in ('"', ",", r"\n", r"\r"))
-    return f"""if({special}, '"' || replace({cell}, '"', '""') || '"', coalesce({cell}, ''))"""
-
-
-def csv_record(fields: str) -> str:
-    """SQL that joins `csv_field`s, skipping null ones. A lone empty field is quoted, as readers skip empty lines."""
-    return f"""regexp_replace(concat_ws(',', {fields}), r'\\A\\z', '""')"""
+# What cannot stand in a path as it is, and how much of the 255 bytes that file systems allow a name may take.
+_UNSAFE_CHARACTER = r"""[\p{Cntrl}"#%'*/:=?\\{\[\]^]"""
+_MAX_NAME_BYTES = 200
 
 
 def csv_line(cells: str) -> Column:
-    """An array of cells, given as SQL, as one CSV record."""
-    return F.expr(csv_record(f"transform({cells}, cell -> {csv_field('cell')})"))
+    """An array of cells, given as SQL, as one CSV record. Nulls are written as empty cells."""
+    return F.expr(f"""'"' || array_join(transform({cells}, cell -> replace(cell, '"', '""')), '","', '') || '"'""")
 
 
-def folder_name(name: str) -> Column:
-    """A file name as the value of a partition folder: itself, or its start and its hash if it might be too long."""
-    return F.expr(f"if(octet_length({name}) BETWEEN 1 AND {_MAX_NAME_BYTES}, {name}, left({name}, 40) || '~' || md5({name}))")
+def path_name(column: str) -> Column:
+    """A CSV file's name as part of a path: itself, or a harmless version with its hash if it is unsafe or too long."""
+    harmless = F.regexp_replace(column, _UNSAFE_CHARACTER, "_")
+    is_usable = (harmless == F.col(column)) & F.octet_length(column).between(1, _MAX_NAME_BYTES)
+    return F.when(is_usable, harmless).otherwise(F.format_string("%s~%s.csv", F.substring(harmless, 1, 45), F.md5(column)))
 
 
 def write_whole_files(headers: DataFrame, rows: DataFrame, path: str, file: Sequence[str]) -> None:
-    """Write one CSV file per value of the `file` columns, the last of which is its name, in folders named after them.
+    """Write one CSV file per value of the `file` columns, the last of which is its name, as path/column=value/...
 
-    `headers` has a `header` for each file, and `rows` has `cells` and a row_no.
+    `headers` has a `header` for each file, and `rows` has `cells` and a row_no. On a mounted file system each is a
+    plain file. On other storage Spark's writer makes it a folder that holds one file.
     """
     lines = headers.select(*file, F.expr("-1L AS row_no"), csv_line("header").alias("line")).union(
         rows.select(*file, "row_no", csv_line("cells"))
     )
-    named = lines.withColumn(file[-1], folder_name(file[-1]))
     # The number of tasks is given, so that Spark does not merge them by size: the cost is per file, not per byte.
     tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = named.repartition(tasks, *file).sortWithinPartitions(*file, "row_no")
-    ordered.drop("row_no").write.partitionBy(*file).text(path)
+    ordered = lines.withColumn(file[-1], path_name(file[-1])).repartition(tasks, *file).sortWithinPartitions(*file, "row_no")
+    if mounted := FileSystem(lines.sparkSession, path).mounted_path(path):
+        place = " || '/' || ".join(f"'{column}=' || {column}" for column in file)
+        _write_plain_files(ordered.selectExpr(f"{place} AS file", "line"), mounted)
+    else:
+        ordered.drop("row_no").write.partitionBy(*file).text(path)
 
 
-def write_split_files(lines: DataFrame, path: str, name: str) -> None:
-    """Write each CSV table as a folder of files that each start with the header and, in name order, keep its order.
+def _write_plain_files(lines: DataFrame, folder: str) -> None:
+    """A file gets its name only once it is complete, so a task that is retried or runs twice does no harm."""
 
-    `lines` has the table's `name`, its `header_line`, and a `line` with its row_id. Each table also needs one row in
-    which those two are null; it stands for the header and gives a table without rows its file.
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = (record for batch in batches for record in zip(*batch.to_pydict().values(), strict=True))
+        for file, own_records in groupby(records, key=lambda record: record[0]):
+            target = Path(folder, file)
+            target.parent.mkdir(parents=True, exist_ok=True)
+            draft = target.with_name(f".{uuid.uuid4().hex}")
+            with draft.open("w", encoding="utf-8", newline="") as stream:
+                stream.writelines(f"{line}\n" for _, line in own_records)
+            draft.replace(target)
+        return iter(())
+
+    lines.mapInArrow(write, lines.schema).write.format("noop").mode("append").save()
+
+
+def write_split_files(rows: DataFrame, path: str, name: str) -> None:
+    """Write large CSV tables, each as a folder of files that start with the header and, by name, keep its order.
+
+    `rows` has each table's `name` (see `path_name`) and header_line, and `cells` with their row_id. A table also needs
+    one row in which those two are null: it stands for the header, and gives a table without rows its file.
     """
-    ordered = (
-        lines.withColumn(name, folder_name(name)).repartitionByRange(name, "row_id").sortWithinPartitions(name, "row_id")
-    )
+    ordered = rows.repartitionByRange(name, "row_id").sortWithinPartitions(name, "row_id")
     opens_task = "monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33) AS opens_task"
-    text = r"CASE WHEN line IS NULL THEN header_line WHEN opens_task THEN header_line || '\n' || line ELSE line END"
-    ordered.selectExpr("*", opens_task).selectExpr(name, f"{text} AS text").write.partitionBy(name).text(path)
+    header = F.expr("if(opens_task OR row_id IS NULL, header_line, NULL)")
+    lines = ordered.selectExpr("*", opens_task).select(name, F.concat_ws("\n", header, csv_line("cells")))
+    lines.write.partitionBy(name).text(path)

@@ -9,8 +9,8 @@ import posixpath
 import zipfile
 import zlib
 from collections.abc import Iterator
-from functools import cache
 from itertools import islice
+from typing import IO
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -21,10 +21,14 @@ MISSING_MARKS = frozenset(
     | {"NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"}
 )
 
+SEPARATORS = {"csv": ",", "tsv": "\t"}
+
 # Rows travel in blocks, so that no Spark row grows with the size of a file.
 BLOCK_ROWS = 500
 BLOCK_SCHEMA = "header array<string>, row_count bigint, first_row_no bigint, rows array<array<string>>"
-_BATCH_ROWS = 20_000
+_BATCH_ROWS = 5_000
+_XML_PIECE_BYTES = 1 << 16
+_SHEET_COLUMNS = 16_384
 _ROWS_TYPE = pa.list_(pa.list_(pa.string()))
 
 # What the standard library raises for bytes that are not the text, archive or XML that their name promises.
@@ -47,75 +51,93 @@ def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return related
 
 
-def _text(item: ElementTree.Element) -> str:
-    """The text of a string item: its own, or that of its rich-text runs, but not its phonetic hints."""
-    return "".join(
-        _text(part) if part.tag.endswith("}r") else part.text or "" for part in item if part.tag.endswith(("}t", "}r"))
-    )
-
-
-@cache
 def _column_no(letters: str) -> int:
-    return sum((ord(letter) - ord("A") + 1) * 26**power for power, letter in enumerate(reversed(letters.upper()))) - 1
-
-
-def _workbook_rows(content: bytes) -> Iterator[list[str]]:
+    """A is 0, Z is 25 and AA is 26; -1 for no letters."""
+    number = 0
+    for letter in letters:
+        number = number * 26 + ord(letter) - 64
+    return number - 1
+
+
+def _row_elements(sheet: IO[bytes], ns: str) -> Iterator[ElementTree.Element]:
+    """The rows of a sheet, parsed piece by piece so that its whole tree is never in memory."""
+    builder = ElementTree.TreeBuilder()
+    document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
+    while piece := sheet.read(_XML_PIECE_BYTES):
+        parser.feed(piece)
+        for data in document.iterfind(f"*/{ns}sheetData"):
+            yield from data[:-1]
+            del data[:-1]
+    parser.close()
+    yield from document.iterfind(f"*/{ns}sheetData/*")
+
+
+def _workbook_rows(content: bytes, header_only: bool) -> Iterator[list[str]]:
     archive = zipfile.ZipFile(io.BytesIO(content))
     members = archive.namelist()
-    main = _related_parts(archive, "")["officeDocument"] if "_rels/.rels" in members else "xl/workbook.xml"
+    main = "xl/workbook.xml" if "xl/workbook.xml" in members else _related_parts(archive, "")["officeDocument"]
     workbook, parts = ElementTree.fromstring(archive.read(main)), _related_parts(archive, main)
     ns = workbook.tag.removesuffix("workbook")
+    cell_tag, value_tag, inline_tag, run_tag, text_tag = (ns + tag for tag in ("c", "v", "is", "r", "t"))
+
+    def text(item: ElementTree.Element) -> str:
+        return item.findtext(text_tag) or "".join(run.findtext(text_tag, "") for run in item.findall(run_tag))
+
     first_sheet = {name.rpartition("}")[2]: value for name, value in workbook.findall(f"*/{ns}sheet")[0].items()}
     strings = parts.get("sharedStrings", "xl/sharedStrings.xml")
-    shared = [_text(item) for item in ElementTree.fromstring(archive.read(strings))] if strings in members else []
-
-    row_tag, cell_tag, value_tag, inline_tag = (ns + tag for tag in ("row", "c", "v", "is"))
-    width = None
-    for _, row in ElementTree.iterparse(archive.open(parts[first_sheet["id"]])):
-        if row.tag != row_tag:
+    shared = list(map(text, ElementTree.fromstring(archive.read(strings)))) if strings in members else []
+    for row_no, row in enumerate(_row_elements(archive.open(parts[first_sheet["id"]]), ns)):
+        if header_only and row_no:
             continue
-        cells, column_no = {}, -1
+        cells = []
         for cell in row.findall(cell_tag):
-            address, kind, value = cell.get("r"), cell.get("t"), cell.findtext(value_tag, "")
-            column_no = _column_no(address.rstrip("0123456789")) if address else column_no + 1
-            if kind == "inlineStr":
-                value = "".join(map(_text, cell.findall(inline_tag)))
-            cells[column_no] = shared[int(value)] if kind == "s" and value else value
-        if width is None:
-            width = max(cells, default=-1) + 1
-        yield [cells.get(column_no, "") for column_no in range(width)]
-        row.clear()
-
-
-def decode_file(content: bytes, file_format: str) -> tuple[list[str] | None, list[pa.Array]]:
+            kind, value = cell.get("t"), cell.findtext(value_tag, "")
+            if kind == "s" and value:
+                value = shared[int(value)]
+            elif kind == "inlineStr" and (item := cell.find(inline_tag)) is not None:
+                value = text(item)
+            if (skipped := _column_no(cell.get("r", "").rstrip("0123456789")) - len(cells)) > 0:
+                cells += [""] * min(skipped, _SHEET_COLUMNS)
+            cells.append(value)
+        yield cells
+
+
+def decode_file(content: bytes, file_format: str, header_only: bool = False) -> tuple[list[str] | None, list[pa.Array]]:
     """The header of a csv, tsv or xlsx file and its rows in blocks, or no header and no blocks if it is damaged.
 
-    Rows are cut or padded to the width of the header, and missing values become null.
+    Rows are cut or padded to the width of the header, and missing values become null. With `header_only` the rest
+    of the file is only checked for damage.
     """
+    blocks = []
     try:
-        lines = _workbook_rows(content) if file_format == "xlsx" else _delimited_rows(content, "\t" if file_format == "tsv" else ",")
+        if file_format == "xlsx":
+            lines = _workbook_rows(content, header_only)
+        else:
+            lines = _delimited_rows(content, SEPARATORS[file_format])
         header = next(lines, None)
         if not header:
             return None, []
-        width, blocks = len(header), []
-        rows = (
-            [None if cell in MISSING_MARKS else cell for cell in line[:width]] + [None] * (width - len(line)) for line in lines
-        )
-        while block := list(islice(rows, BLOCK_ROWS)):
-            blocks.append(pa.array([block], _ROWS_TYPE))
+        while block := list(islice(lines, BLOCK_ROWS)):
+            if not header_only:
+                blocks.append(pa.array([[_cells(line, len(header)) for line in block]], _ROWS_TYPE))
     except _DAMAGE:
         return None, []
     return header, blocks
 
 
-def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cells(line: list[str], width: int) -> list[str | None]:
+    return [None if cell in MISSING_MARKS else cell for cell in line[:width]] + [None] * (width - len(line))
+
+
+def decode_batches(batches: Iterator[pa.RecordBatch], header_only: bool) -> Iterator[pa.RecordBatch]:
     """Replace the file_bytes of each file by the columns of `BLOCK_SCHEMA`. Every file gives at least one block."""
+    no_rows = [pa.array([[]], _ROWS_TYPE)]
     for batch in batches:
         files, pending, pending_rows = batch.drop_columns("file_bytes"), [], 0
         for index, (content, file_format) in enumerate(zip(batch["file_bytes"], batch["file_format"], strict=True)):
-            header, blocks = decode_file(content.as_py() or b"", file_format.as_py())
-            row_count = sum(len(block.values) for block in blocks)
-            for block_no, block in enumerate(blocks or [pa.array([[]], _ROWS_TYPE)]):
+            header, blocks = decode_file(content.as_py() or b"", file_format.as_py(), header_only)
+            row_count = None if header is None or header_only else sum(len(block.values) for block in blocks)
+            for block_no, block in enumerate(blocks or no_rows):
                 pending.append((index, header, row_count, block_no * BLOCK_ROWS, block))
                 pending_rows += len(block.values)
                 if pending_rows >= _BATCH_ROWS:

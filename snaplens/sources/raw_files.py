@@ -2,7 +2,8 @@
 
 Decoded files are *blocks*: each has its file's columns, the `header`, the file's `row_count`, and up to a few
 hundred `rows` from `first_row_no` on. Anything that follows from the header is thus worked out once per block, next
-to the rows, and no join is needed to bring the two together. A file that cannot be read has a null header.
+to the rows, and no join is needed to bring the two together. A file that cannot be read has a null header
+and row_count.
 """
 
 from pyspark import cloudpickle
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 from snaplens.functions.file_names import edition_key, list_label, stem, suffix
 from snaplens.operators.ordered import number_rows
 from snaplens.sources import decoding
+from snaplens.sources.decoding import BLOCK_SCHEMA, decode_batches
 
 cloudpickle.register_pickle_by_value(decoding)
 
@@ -65,10 +67,11 @@ def catalog(raw_files: DataFrame) -> DataFrame:
     )
 
 
-def decode(raw_files: DataFrame, files: DataFrame, only_if: Column | None = None) -> DataFrame:
+def decode(raw_files: DataFrame, files: DataFrame, only_if: Column | None = None, header_only: bool = False) -> DataFrame:
     """Decode the chosen `files`, which need a file_id and a file_format, into blocks.
 
-    Files in an unreadable format, and those that fail `only_if`, are not opened and get a null header.
+    Files in an unreadable format, and those that fail `only_if`, are not opened and get a null header. With
+    `header_only` each file gives one block, without rows and with a null row_count.
     """
     contents = raw_files.select("file_id", "file_bytes")
     # Decoding costs far more per byte than scanning, so all cores get a share even if the table has few splits.
@@ -79,14 +82,14 @@ def decode(raw_files: DataFrame, files: DataFrame, only_if: Column | None = None
         .join(files.hint("shuffle_hash"), "file_id")
         .withColumn("file_bytes", F.when(opened if only_if is None else opened & only_if, F.col("file_bytes")))
     )
-    schema = StructType([*wanted.drop("file_bytes").schema, *StructType.fromDDL(decoding.BLOCK_SCHEMA)])
-    return wanted.mapInArrow(decoding.decode_batches, schema)
+    schema = StructType([*wanted.drop("file_bytes").schema, *StructType.fromDDL(BLOCK_SCHEMA)])
+    return wanted.mapInArrow(lambda batches: decode_batches(batches, header_only), schema)
 
 
-def usable_blocks(raw_files: DataFrame) -> DataFrame:
+def usable_blocks(raw_files: DataFrame, header_only: bool = False) -> DataFrame:
     """The blocks of the source files that can be read and have their stem, and so their source_csv, to themselves."""
     files = source_files(raw_files).where("NOT shares_stem").select("file_id", "feed_id", "source_csv", "file_format")
-    return decode(raw_files, files).where("header IS NOT NULL")
+    return decode(raw_files, files, header_only=header_only).where("header IS NOT NULL")
 
 
 def file_heads(blocks: DataFrame) -> DataFrame:

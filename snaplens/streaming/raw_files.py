@@ -31,7 +31,7 @@ def _statuses(blocks: DataFrame) -> DataFrame:
             f"""CASE WHEN file_format NOT IN {READABLE_FORMATS} THEN 'unsupported'
                      WHEN header IS NULL THEN 'damaged'
                      ELSE 'loaded' END AS outcome""",
-            "if(header IS NULL, NULL, row_count) AS row_count",
+            "row_count",
             "if(header IS NULL, NULL, coalesce(members, 0)) AS amd_server_count",
         )
     )
