@@ -46,10 +46,10 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="snaplens", description="Analytics over the editions of a ranked list.")
     commands = parser.add_subparsers(required=True)
 
-    command = commands.add_parser("run-all", parents=[phases], help="go from raw files to cohorts, year tables and report")
+    command = commands.add_parser("run-all", parents=[phases], help="run every phase on folders of raw files")
     command.add_argument("raw_dirs", nargs="+", help="one folder of csv, tsv and xlsx files per feed, numbered from 1")
     command.add_argument("--skip-conversion", action="store_true", help="use the files converted by an earlier run")
-    command.add_argument("--csv-copies", action="store_true", help="also write each converted file as CSV")
+    command.add_argument("--no-csv", action="store_true", help="keep the converted files as Parquet only")
     command.set_defaults(run=_run_all)
 
     command = commands.add_parser("analyse", parents=[phases], help="the same for one folder of large CSV editions")
@@ -83,13 +83,14 @@ def _show_summary(workspace: Workspace) -> None:
 def _run_all(options: argparse.Namespace) -> None:
     spark, rules, workspace, window = _setup(options)
     raw_files = read_raw_folders(spark, dict(enumerate(options.raw_dirs, start=1)))
-    run_all(raw_files, rules, workspace, window, options.force, options.skip_conversion, options.csv_copies)
+    run_all(raw_files, rules, workspace, window, options.force, options.skip_conversion, csv_copies=not options.no_csv)
     _show_summary(workspace)
 
 
 def _analyse(options: argparse.Namespace) -> None:
     spark, rules, workspace, window = _setup(options)
-    run_analysis(read_csv_editions(spark, options.csv_dir, multiline=not options.single_line), rules, workspace, window, options.force)
+    panel = read_csv_editions(spark, options.csv_dir, multiline=not options.single_line)
+    run_analysis(panel, rules, workspace, window, options.force)
     _show_summary(workspace)
 
 

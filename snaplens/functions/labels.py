@@ -64,7 +64,8 @@ def accelerator_vendor(rules: RulePack) -> Label:
 def gpu_vendor() -> Label:
     """The GPU market's view of the accelerator_vendor label: null without an accelerator, small vendors as 'Other'."""
     vendor = F.col("accelerator_vendor")
-    return Label("gpu_vendor", F.when(vendor.isin(*MODEL_FAMILIES), vendor).when(vendor != "none", "Other"), frozenset())
+    value = F.when(vendor.isin(*MODEL_FAMILIES), vendor).when(vendor != "none", "Other")
+    return Label("gpu_vendor", value, frozenset())
 
 
 def model_family(rules: RulePack) -> Label:

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 # Scheme, authority, path, query and fragment, each with its delimiter, so that an absent part is empty text.
 _PARTS = r"(?s)\A([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?"
+# The usual link, which only lacks the host: a path from the root in which no segment is empty or starts with a dot.
+_PLAIN_PATH = r"\A(?:/[^/.][^/]*+)++\z"
 
 
 def _parts(url: Column | str, count: int) -> list[Column]:
@@ -15,7 +17,9 @@ def _without_dot_segments(path: Column) -> Column:
     def follow(walked: Column, segment: Column) -> Column:
         parent = F.regexp_replace(walked, r"/?[^/]*\z", "")
         return (
-            F.when(segment == "/..", parent).when(segment.isin("/.", ".", ".."), walked).otherwise(F.concat(walked, segment))
+            F.when(segment == "/..", parent)
+            .when(segment.isin("/.", ".", ".."), walked)
+            .otherwise(F.concat(walked, segment))
         )
 
     # A final '.' or '..' names a folder, so it is given its slash. Each segment keeps the slash before it.
@@ -39,4 +43,5 @@ def resolve_url(base: Column | str, link: Column | str) -> Column:
     full_path = F.when(has_origin | path.startswith("/"), path).otherwise(F.concat(base_folder, path))
     same_page = F.concat(base_path, F.when(query != "", query).otherwise(base_query))
     target = F.when(has_origin | has_path, F.concat(_without_dot_segments(full_path), query)).otherwise(same_page)
-    return F.concat(origin, target, fragment)
+    on_same_host = F.concat(base_scheme, base_authority, link)
+    return F.when(F.rlike(link, F.lit(_PLAIN_PATH)), on_same_host).otherwise(F.concat(origin, target, fragment))

@@ -25,7 +25,10 @@ def features(expressions: Sequence[str]) -> Column:
 
 def data_split(target: str, unknown: str) -> Column:
     """'test' for a fifth of the system keys and 'train' for the rest, but `unknown` where the target is null."""
-    return F.expr(f"CASE WHEN {target} IS NULL THEN '{unknown}' WHEN right(server_key, 1) IN ('0', '1') THEN 'test' ELSE 'train' END")
+    return F.expr(f"""CASE
+        WHEN {target} IS NULL THEN '{unknown}'
+        WHEN right(server_key, 1) IN ('0', '1') THEN 'test'
+        ELSE 'train' END""")
 
 
 def linear_formula(expressions: Sequence[str], coefficients: Sequence[float], intercept: float) -> str:
@@ -41,7 +44,7 @@ def fit_probability(examples: DataFrame, expressions: Sequence[str], outcome: st
     With only one outcome to learn from, the probability is its smoothed frequency.
     """
     names = [f"x{place}" for place in range(len(expressions))]
-    merged = examples.selectExpr(f"double({outcome}) AS label", *map("{} AS {}".format, expressions, names))
+    merged = examples.selectExpr(f"double({outcome})", *expressions).toDF("label", *names)
     training = materialize(merged.groupBy("label", *names).count().select("label", "count", features(names)))
     outcomes = dict(training.groupBy("label").sum("count").collect())
     if len(outcomes) < 2:

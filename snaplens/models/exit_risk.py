@@ -7,7 +7,7 @@ from snaplens.functions.numbers import positive_number
 from snaplens.models.common import Scored, fit_probability
 from snaplens.operators.churn import consecutive
 from snaplens.panel import Panel
-from snaplens.sources.scratch import local_copy, materialize
+from snaplens.sources.scratch import as_table, local_copy
 
 # What is known of a system within its edition, rounded so that many systems share their features.
 _STANDING = {
@@ -27,13 +27,13 @@ def _examples(panel: Panel) -> DataFrame:
         speed=F.log(positive_number("rmax")),
         rank=positive_number("list_rank"),
     )
-    outcomes = materialize(
-        consecutive(described, "age", "speed", "rank", key=["last_seq", "server_key"])
-        .where("in_previous")
-        .selectExpr(*panel.edition, "last_seq", "server_key", "previous_age", "previous_speed", "previous_rank", "NOT in_current AS exited")
-    )
+    listed = consecutive(described, "age", "speed", "rank", key=["last_seq", "server_key"]).where("in_previous")
+    figures = ("previous_age", "previous_speed", "previous_rank", "NOT in_current AS exited")
+    outcomes = as_table(listed.selectExpr(*panel.edition, "last_seq", "server_key", *figures))
     norms = outcomes.groupBy(*panel.edition).agg(
-        F.expr("count(*) AS systems"), F.expr("avg(previous_age) AS mean_age"), F.expr("avg(previous_speed) AS mean_speed")
+        F.expr("count(*) AS systems"),
+        F.expr("avg(previous_age) AS mean_age"),
+        F.expr("avg(previous_speed) AS mean_speed"),
     )
     return outcomes.join(local_copy(norms) or norms, panel.edition).withColumns(
         {name: F.expr(value) for name, value in _STANDING.items()}
@@ -68,7 +68,7 @@ def predict_exits(panel: Panel) -> Scored:
         terms += [value, f"abs({value})", f"{name} IS NULL"]
     probability = fit_probability(examples.where("edition_seq < last_seq"), terms, "exited")
     scored = examples.where("edition_seq = last_seq AND last_seq >= 3").withColumn("exit_probability", probability)
-    predictions = panel.by_pair(scored, "server_key", "exited", "exit_probability").selectExpr(
+    predictions = scored.join(panel.pairs(), panel.edition).selectExpr(
         *panel.scope, "server_key", "previous_source_csv AS source_csv", "exited", "exit_probability"
     )
-    return Scored(predictions, _area_under_roc(predictions))
+    return Scored(predictions, _area_under_roc(scored))

@@ -11,7 +11,7 @@ MIN_DATES = 3
 
 
 def forecast_performance(panel: Panel, label: Label) -> DataFrame:
-    """Fit exponential growth to each group's total Rmax over the dated editions, and project it one year past the last."""
+    """Fit exponential growth to each group's total Rmax over the dated editions, and project it one year on."""
     totals = performance_by(panel, label).where("total_rmax > 0")
     points = panel.by_edition(
         totals, label.name, "(list_edition div 100 * 12 + list_edition % 100) / 12 AS x", "ln(total_rmax) AS y"
@@ -28,5 +28,9 @@ def forecast_performance(panel: Panel, label: Label) -> DataFrame:
         )
     )
     return fits.where(f"dates >= {MIN_DATES}").selectExpr(
-        *panel.scope, label.name, "point_count", "exp(slope) AS yearly_factor", "exp(level + slope * years_ahead) AS forecast_rmax"
+        *panel.scope,
+        label.name,
+        "point_count",
+        "exp(slope) AS yearly_factor",
+        "exp(level + slope * years_ahead) AS forecast_rmax",
     )

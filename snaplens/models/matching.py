@@ -6,17 +6,19 @@ other editions. Editions with ids show which proposals are right, and a logistic
 the agreement of each field says.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaplens.functions.keys import clean_id
-from snaplens.functions.numbers import number
 from snaplens.models.common import Scored, fit_probability
 from snaplens.panel import Panel
-from snaplens.sources.scratch import as_table, materialize
+from snaplens.sources.scratch import as_table
 
 _TEXTS = ("system_name", "site", "country", "manufacturer", "computer", "processor", "accelerator")
-FIELDS = (*_TEXTS, "site_id", "build_year", "total_cores", "rmax")
+_FIGURES = ("total_cores", "rmax")
+FIELDS = (*_TEXTS, *_FIGURES, "site_id", "build_year")
 
 # Each survives a different change: an upgrade, a renumbered site, a move, a new name. The last is the whole
 # description, which still tells apart systems that share all the others.
@@ -29,59 +31,92 @@ SIGNATURES = (
 )
 MATCH_THRESHOLD = 0.5
 
+# A field that is missing on either side neither agrees nor differs.
+_EVIDENCE = {
+    f"{field}_{verdict}": f"({field} {test} other.{field}) IS TRUE"
+    for field in FIELDS
+    for verdict, test in (("agrees", "="), ("differs", "<>"))
+}
 
-def _comparable() -> dict[str, Column]:
-    return {
-        **{text: F.lower(F.trim(text)) for text in _TEXTS},
-        "site_id": clean_id("site_id"),
-        "total_cores": number("total_cores"),
-        "rmax": number("rmax"),
-        "system_id": F.when(F.col("has_system_id"), clean_id("system_id")),
-    }
 
+def match_systems(panel: Panel) -> Scored:
+    """For each listing of an edition without ids: the likeliest system id, its probability, and the key to use.
 
-def _described(panel: Panel) -> DataFrame:
-    """The listings that take part, with every field as a hash, or null, and the number of their record."""
-    cleaned = panel.rows.where("NOT has_system_id OR system_id IS NOT NULL").withColumns(_comparable())
-    return cleaned.selectExpr(
-        *panel.edition,
+    resolved_key is the id if the probability reaches `MATCH_THRESHOLD`, else the listing's own key. The newest
+    edition with ids is kept out of training, and the report says how well its ids are recovered.
+    """
+    listings = as_table(_described(panel))
+    pairs = as_table(_compared(panel, listings))
+    held_out = panel.having("system_id").editions.agg(F.max("edition_seq")).first()[0] or 0
+    training = pairs.where(f"system_id IS NOT NULL AND newer_seq < {held_out}")
+    probability = fit_probability(training, list(_EVIDENCE), outcome="system_id = candidate_id")
+
+    matched = _with_best_match(listings, pairs.where(f"system_id IS NULL OR newer_seq = {held_out}"), probability)
+    predictions = panel.by_edition(
+        matched.where("system_id IS NULL"),
         "row_id",
         "server_key",
-        "system_id",
-        *[f"if({field} IS NULL, NULL, xxhash64('{field}', {field})) AS {field}" for field in FIELDS],
-    ).selectExpr("*", f"xxhash64({', '.join([*panel.edition, 'system_id', *FIELDS])}) AS record")
+        "matched_system_id",
+        "match_probability",
+        "coalesce(matched_system_id, server_key) AS resolved_key",
+    )
+    return Scored(predictions.drop("list_edition"), _scores(panel, matched, listings, held_out))
+
+
+def with_resolved_keys(panel: Panel, matches: DataFrame) -> Panel:
+    """The panel with the ids from `match_systems` as the keys of the matched listings."""
+    listing = [*panel.scope, "source_csv", "row_id"]
+    rows = panel.rows.join(matches.select(*listing, "matched_system_id"), listing, "left")
+    rekeyed = rows.withColumn("server_key", F.coalesce("matched_system_id", "server_key"))
+    return replace(panel, rows=rekeyed.drop("matched_system_id"), unique=False)
+
+
+def _described(panel: Panel) -> DataFrame:
+    """The listings that take part, with every field as a hash, or null, and the number of their record."""
+    cleaned = panel.rows.where("NOT has_system_id OR system_id IS NOT NULL").withColumns(
+        {
+            **{text: F.lower(F.trim(text)) for text in _TEXTS},
+            **{figure: F.trim(figure) for figure in _FIGURES},
+            "site_id": clean_id("site_id"),
+            "system_id": F.when(F.col("has_system_id"), clean_id("system_id")),
+        }
+    )
+    # Hashing a null leaves just the hash of the field's name.
+    hashes = [f"nullif(xxhash64('{field}', {field}), xxhash64('{field}')) AS {field}" for field in FIELDS]
+    hashed = cleaned.selectExpr(*panel.edition, "row_id", "server_key", "system_id", *hashes)
+    return hashed.withColumn("record", F.xxhash64(*panel.edition, "system_id", *FIELDS))
 
 
 def _proposals(panel: Panel, listings: DataFrame) -> DataFrame:
-    """Pairs of a record and a `candidate`: at most one from before and one from after it for each signature."""
+    """Pairs of a record and a `candidate`: for each signature, the nearest identified record before it and after it."""
     signatures = ", ".join(f"xxhash64({number}, {', '.join(fields)})" for number, fields in enumerate(SIGNATURES))
-    system = "if(system_id IS NULL, record, xxhash64(system_id))"
+    system = "if(system_id IS NULL, record, xxhash64(system_id)) AS system"
     singled_out = (
-        listings.selectExpr("*", f"explode(array({signatures})) AS signature")
+        listings.selectExpr("*", system)
+        .selectExpr("*", f"explode(array({signatures})) AS signature")
         .groupBy("signature", *panel.edition)
         .agg(
             F.expr("min_by(record, row_id) AS record"),
-            F.expr("count(system_id) > 0 AS is_identified"),
-            F.expr(f"min({system}) = max({system}) AS is_single"),
+            F.expr("any(system_id IS NOT NULL) AS is_identified"),
+            F.expr("min(system) = max(system) AS is_single"),
         )
         .where("is_single")
     )
     sightings = Window.partitionBy("signature", *panel.scope).orderBy("edition_seq")
-    nearest = [F.expr(f"{side}(if(is_identified, record, NULL)) IGNORE NULLS").over(sightings) for side in ("lag", "lead")]
-    proposed = singled_out.withColumn("nearest", F.array(*nearest)).selectExpr("record", "explode(nearest) AS candidate")
-    return proposed.where("candidate IS NOT NULL").distinct()
-
+    before = F.expr("lag(if(is_identified, record, NULL)) IGNORE NULLS").over(sightings)
+    after = F.expr("lead(if(is_identified, record, NULL)) IGNORE NULLS").over(sightings)
+    return (
+        singled_out.withColumn("nearest", F.array(before, after))
+        .selectExpr("record", "explode(nearest) AS candidate")
+        .where("candidate IS NOT NULL")
+        .distinct()
+    )
 
-def match_systems(panel: Panel) -> Scored:
-    """For each listing of an edition without ids: the likeliest system id, its probability, and the key to use.
 
-    resolved_key is the id if the probability reaches `MATCH_THRESHOLD`, else the listing's own key. The newest
-    edition with ids is kept out of training, and the report says how well its ids are recovered.
-    """
-    listings = as_table(_described(panel))
-    records = materialize(listings.select("record", *panel.edition, "system_id", *FIELDS).distinct())
-    agreement = [f"({field} = other.{field}) IS {truth}" for field in FIELDS for truth in ("TRUE", "FALSE")]
-    pairs = materialize(
+def _compared(panel: Panel, listings: DataFrame) -> DataFrame:
+    """The `_proposals` with both ids, the place of the newer edition, and the `_EVIDENCE`."""
+    records = as_table(listings.select("record", "edition_seq", "system_id", *FIELDS).distinct())
+    return (
         _proposals(panel, listings)
         .join(records.selectExpr("record AS candidate", "struct(*) AS other"), "candidate")
         .join(records, "record")
@@ -90,41 +125,32 @@ def match_systems(panel: Panel) -> Scored:
             "system_id",
             "other.system_id AS candidate_id",
             "greatest(edition_seq, other.edition_seq) AS newer_seq",
-            *[f"{test} AS agreement_{place}" for place, test in enumerate(agreement)],
+            *[f"{test} AS {name}" for name, test in _EVIDENCE.items()],
         )
     )
-    held_out = panel.having("system_id").editions.agg(F.max("edition_seq")).first()[0] or 0
-    training = pairs.where(f"system_id IS NOT NULL AND newer_seq < {held_out}")
-    probability = fit_probability(training, [f"agreement_{place}" for place in range(len(agreement))], "system_id = candidate_id")
 
-    wanted = f"system_id IS NULL OR newer_seq = {held_out}"
-    best = pairs.where(wanted).groupBy("record").agg(F.max(F.struct(probability.alias("p"), "candidate_id")).alias("best"))
-    matched = listings.join(materialize(best), "record", "left").selectExpr(
-        "*", f"if(best.p >= {MATCH_THRESHOLD}, best.candidate_id, NULL) AS matched_system_id"
-    )
-    predictions = panel.by_edition(
-        matched.where("system_id IS NULL"),
-        "row_id",
-        "server_key",
-        "matched_system_id",
-        "best.p AS match_probability",
-        "coalesce(matched_system_id, server_key) AS resolved_key",
-    )
-    known = records.where(f"edition_seq < {held_out}").selectExpr(*panel.scope, "system_id", "true AS is_known").distinct()
-    report = (
-        matched.where(f"edition_seq = {held_out}")
-        .join(known, [*panel.scope, "system_id"], "left")
+
+def _with_best_match(listings: DataFrame, pairs: DataFrame, probability: Column) -> DataFrame:
+    best = (
+        pairs.withColumn("probability", probability)
+        .groupBy("record")
+        .agg(F.expr("max((probability, candidate_id)) AS best"))
         .selectExpr(
-            "count(*) AS test_rows",
-            "try_divide(count_if(matched_system_id = system_id), count(matched_system_id)) AS precision",
-            "try_divide(count_if(matched_system_id = system_id), count(is_known)) AS recall",
+            "record",
+            "best.probability AS match_probability",
+            f"if(best.probability >= {MATCH_THRESHOLD}, best.candidate_id, NULL) AS matched_system_id",
         )
     )
-    return Scored(predictions.drop("list_edition"), report)
-
-
-def with_resolved_keys(panel: Panel, matches: DataFrame) -> Panel:
-    """The panel with the ids from `match_systems` as the keys of the matched listings."""
-    listing = [*panel.scope, "source_csv", "row_id"]
-    rows = panel.rows.join(matches.select(*listing, "matched_system_id"), listing, "left")
-    return panel.with_rows(rows.withColumn("server_key", F.coalesce("matched_system_id", "server_key")).drop("matched_system_id"))
+    return listings.join(as_table(best), "record", "left")
+
+
+def _scores(panel: Panel, matched: DataFrame, listings: DataFrame, held_out: int) -> DataFrame:
+    """Precision over the matches made in the held-out edition, and recall over its ids that were listed before."""
+    system = [*panel.scope, "system_id"]
+    known = listings.where(f"edition_seq < {held_out}").selectExpr(*system, "true AS is_known").distinct()
+    tested = matched.where(f"edition_seq = {held_out}").join(known, system, "left")
+    return tested.selectExpr(
+        "count(*) AS test_rows",
+        "try_divide(count_if(matched_system_id = system_id), count(matched_system_id)) AS precision",
+        "try_divide(count_if(matched_system_id = system_id), count(is_known)) AS recall",
+    )

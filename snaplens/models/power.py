@@ -17,12 +17,14 @@ _HARDWARE = ("processor_generation", "accelerator")
 _HARDWARE_SLOTS = 128
 # Estimates stay within this many natural-log units of the range seen in training, whatever the inputs.
 _MARGIN = 5
+_LARGEST_LOG = 709
 
 
 def _with_features(systems: DataFrame) -> DataFrame:
-    described = systems.withColumns({cell: normal_form(cell) for cell in _HARDWARE}).withColumn("numeric", features(_NUMERIC))
-    hashed = FeatureHasher(inputCols=list(_HARDWARE), outputCol="hardware", numFeatures=_HARDWARE_SLOTS).transform(described)
-    return VectorAssembler(inputCols=["numeric", "hardware"], outputCol="features").transform(hashed)
+    described = systems.withColumns({"numeric": features(_NUMERIC), **{cell: normal_form(cell) for cell in _HARDWARE}})
+    hasher = FeatureHasher(inputCols=list(_HARDWARE), outputCol="hardware", numFeatures=_HARDWARE_SLOTS)
+    assembler = VectorAssembler(inputCols=["numeric", "hardware"], outputCol="features")
+    return assembler.transform(hasher.transform(described))
 
 
 def estimate_power(panel: Panel) -> Scored:
@@ -46,7 +48,7 @@ def estimate_power(panel: Panel) -> Scored:
     else:
         examples = _with_features(systems)
         model = LinearRegression(solver="normal", regParam=0.01).fit(examples.where(is_train))
-        bounded = F.least(F.greatest("prediction", F.lit(low - _MARGIN)), F.lit(min(high + _MARGIN, 709)))
+        bounded = F.least(F.greatest("prediction", F.lit(low - _MARGIN)), F.lit(min(high + _MARGIN, _LARGEST_LOG)))
         estimated = model.transform(examples).withColumn("prediction", bounded)
 
     report = estimated.where("data_split = 'test'").selectExpr(

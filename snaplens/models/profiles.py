@@ -1,14 +1,19 @@
 """Classes of systems by size, speed and power."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaplens.functions.numbers import positive_number
 from snaplens.models.common import Scored, features
 from snaplens.panel import Panel
-from snaplens.sources.scratch import materialize
+from snaplens.sources.scratch import as_table, materialize
 
 PROFILE_COLUMNS = ("total_cores", "rmax", "power_kw")
+
+_AXES = tuple(f"{column}_axis" for column in PROFILE_COLUMNS)
 _SEED = 7
 
 
@@ -17,26 +22,36 @@ def cluster_profiles(panel: Panel, clusters: int = 8) -> Scored:
 
     The report has each cluster's size and its centre, as geometric means in the columns' own units.
     """
-    logarithms = panel.with_columns(**{cell: F.log(positive_number(cell)) for cell in PROFILE_COLUMNS})
-    systems = materialize(logarithms.systems(*PROFILE_COLUMNS).rows.dropna(subset=list(PROFILE_COLUMNS)))
-    moments = systems.selectExpr(*[f"(avg({cell}), stddev_pop({cell}))" for cell in PROFILE_COLUMNS]).first()
-    point = [
-        f"({cell} - {mean!r}D) / {spread!r}D" if spread else "0D" for cell, (mean, spread) in zip(PROFILE_COLUMNS, moments, strict=True)
-    ]
-    nearest = "0"
-    if any(spread for _, spread in moments):
-        # A system mostly keeps its figures from one edition to the next, so there are far fewer points than rows.
-        weighted = systems.groupBy(*PROFILE_COLUMNS).count().select(features(point), "count")
-        model = KMeans(k=clusters, seed=_SEED, weightCol="count", maxIter=30, tol=0.01).fit(materialize(weighted))
-        distances = [
-            " + ".join(f"pow({axis} - {float(value)!r}D, 2)" for axis, value in zip(point, centre, strict=True))
-            for centre in model.clusterCenters()
-        ]
-        candidates = ", ".join(f"struct({distance} AS distance, {number} AS id)" for number, distance in enumerate(distances))
-        nearest = f"array_min(array({candidates})).id"
-
-    assigned = systems.selectExpr("*", f"{nearest} AS cluster_id")
-    centres = assigned.groupBy("cluster_id").agg(
-        F.expr("count(*) AS server_count"), *[F.expr(f"exp(avg({cell})) AS {cell}") for cell in PROFILE_COLUMNS]
+    logarithms = panel.with_columns(**{column: F.log(positive_number(column)) for column in PROFILE_COLUMNS})
+    systems = as_table(logarithms.systems(*PROFILE_COLUMNS).rows.dropna(subset=PROFILE_COLUMNS))
+    points = _standardised(systems)
+
+    # A system mostly keeps its figures from one edition to the next, so there are far fewer points than rows.
+    weighted = materialize(points.groupBy(*_AXES).count().select(features(_AXES), "count"))
+    centres = [[0.0] * len(_AXES)]
+    if not weighted.isEmpty():
+        centres = KMeans(k=clusters, seed=_SEED, weightCol="count", maxIter=30, tol=0.02).fit(weighted).clusterCenters()
+
+    assigned = points.withColumn("cluster_id", _nearest(centres))
+    report = assigned.groupBy("cluster_id").agg(
+        F.expr("count(*) AS server_count"), *[F.expr(f"exp(avg({column})) AS {column}") for column in PROFILE_COLUMNS]
     )
-    return Scored(panel.by_edition(assigned, "server_key", "cluster_id").drop("list_edition"), centres)
+    return Scored(panel.by_edition(assigned, "server_key", "cluster_id").drop("list_edition"), report)
+
+
+def _standardised(systems: DataFrame) -> DataFrame:
+    """Add the `_AXES`: each column scaled to mean 0 and variance 1, or 0 throughout if it is constant."""
+    moments = systems.selectExpr(*[f"(avg({column}), stddev_pop({column}))" for column in PROFILE_COLUMNS]).first()
+    axes = {
+        axis: (F.col(column) - mean) / spread if spread else F.lit(0.0)
+        for axis, column, (mean, spread) in zip(_AXES, PROFILE_COLUMNS, moments, strict=True)
+    }
+    return systems.withColumns(axes)
+
+
+def _nearest(centres: Sequence[Sequence[float]]) -> Column:
+    candidates = []
+    for number, centre in enumerate(centres):
+        squares = [f"pow({axis} - {float(value)!r}D, 2)" for axis, value in zip(_AXES, centre, strict=True)]
+        candidates.append(f"struct({' + '.join(squares)} AS distance, {number} AS number)")
+    return F.expr(f"array_min(array({', '.join(candidates)})).number")

@@ -26,7 +26,7 @@ def _with_features(systems: DataFrame) -> DataFrame:
 
 
 def suggest_vendors(panel: Panel, rules: RulePack) -> Scored:
-    """Learn the rules' CPU vendors from the latest edition's descriptive texts by naive Bayes, and label every system."""
+    """Learn the rules' CPU vendors from the latest edition's texts by naive Bayes, and label all its systems."""
     cells = sorted(rules.targets("cpu_vendor").union(TEXT_COLUMNS))
     labelled = panel.latest().systems(*cells).rows.withColumn("rule_vendor", rules.label("cpu_vendor"))
     systems = materialize(labelled.withColumn("data_split", data_split("rule_vendor", "unlabelled")))
@@ -49,4 +49,5 @@ def suggest_vendors(panel: Panel, rules: RulePack) -> Scored:
     report = suggested.where("data_split = 'test'").selectExpr(
         "count(*) AS test_rows", "avg(int(suggested_vendor <=> rule_vendor)) AS accuracy"
     )
-    return Scored(suggested.select(*panel.scope, "server_key", "data_split", "rule_vendor", "suggested_vendor", "confidence"), report)
+    columns = ("server_key", "data_split", "rule_vendor", "suggested_vendor", "confidence")
+    return Scored(suggested.select(*panel.scope, *columns), report)

@@ -63,14 +63,15 @@ def _addresses() -> dict[str, Column]:
 
 def check_feeds(feeds: DataFrame) -> DataFrame:
     """Feeds with their defaults filled in and a `rejection`, which is null for a valid feed and else says why not."""
-    options = feeds.withColumn("list_type", F.lower("list_type")).fillna({"span_years": DEFAULT_SPAN_YEARS, "forced": False})
+    defaults = {"span_years": DEFAULT_SPAN_YEARS, "forced": False}
+    options = feeds.fillna(defaults).withColumn("list_type", F.lower("list_type"))
     span_problem = F.expr("if(span_years < 1, 'span_below_one', NULL)")
     rejection = F.when(F.col("list_type").isin(*LIST_TYPES), span_problem).otherwise("unknown_list_type")
     return options.withColumn("rejection", rejection)
 
 
 def calendar(feeds: DataFrame) -> DataFrame:
-    """Every edition that a valid feed wants: those of its last span_years calendar years that were due on as_of_date."""
+    """The editions that valid feeds want: those of the last span_years calendar years that were due on as_of_date."""
     years = "sequence(greatest(year(as_of_date) - span_years + 1, 1), year(as_of_date))"
     return (
         check_feeds(feeds)
@@ -109,7 +110,7 @@ def _download_url() -> Column:
 
 
 def download_links(list_pages: DataFrame) -> DataFrame:
-    """For each successful fetch of an edition page, its workbook's absolute URL, or the default one if it links none."""
+    """For each successful fetch of an edition page, the absolute URL of the workbook it links, else the default."""
     address = {
         "site_base": F.regexp_replace("page_url", _PAGE_ENDING, ""),
         "year": F.regexp_extract("page_url", _PAGE_ENDING, 2).cast("int"),

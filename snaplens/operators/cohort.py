@@ -8,7 +8,7 @@ from snaplens.functions.file_names import cohort_file_name, list_label
 from snaplens.functions.text import found
 from snaplens.operators.counting import count_by, fill_editions
 from snaplens.panel import Panel
-from snaplens.sources.scratch import materialize
+from snaplens.sources.scratch import as_table
 from snaplens.sources.tables import CELL_COLUMNS
 
 # The columns that a stored or exported cohort shows first.
@@ -50,7 +50,12 @@ def gpu_evidence(panel: Panel) -> DataFrame:
     cases = " ".join(f"WHEN '{column}' THEN {column}" for column in GPU_COLUMNS)
     matched = gpu_listings(panel).rows.withColumn("matched_column", amd_gpu_column())
     return matched.selectExpr(
-        *panel.scope, "row_id", "source_csv", "server_key", "matched_column", f"CASE matched_column {cases} END AS matched_cell"
+        *panel.scope,
+        "row_id",
+        "source_csv",
+        "server_key",
+        "matched_column",
+        f"CASE matched_column {cases} END AS matched_cell",
     )
 
 
@@ -80,9 +85,12 @@ def rekey_by_position(members: Panel) -> Panel:
 
 def manifest(members: Panel) -> DataFrame:
     """The size of a cohort in every edition, zeros included, and its sum over the series."""
-    sizes = materialize(fill_editions(members, count_by(members)))
-    totals = sizes.groupBy(*members.scope).agg(F.expr("sum(server_count) AS total_count"))
-    totalled = sizes.join(totals, list(members.scope)) if members.scope else sizes.withColumn("total_count", totals.scalar())
+    sizes, scope = fill_editions(members, count_by(members)), list(members.scope)
+    if scope:
+        totalled = sizes.join(as_table(sizes.groupBy(*scope).agg(F.expr("sum(server_count) AS total_count"))), scope)
+    else:
+        # One row per edition of a single list.
+        totalled = sizes.selectExpr("*", "sum(server_count) OVER (PARTITION BY last_seq) AS total_count")
     return totalled.withColumn("amd_csv", cohort_file_name("source_csv")).selectExpr(
         *members.scope, "source_csv", "amd_csv", "server_count AS amd_server_count", "total_count"
     )

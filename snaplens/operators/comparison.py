@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from snaplens.functions.numbers import number
 from snaplens.operators.churn import side_by_side
-from snaplens.panel import LAYOUT_FLAGS, Panel, with_keys
+from snaplens.panel import Panel, layout_flags, with_keys
+from snaplens.sources.scratch import local_copy
 
 # The cells in which a re-delivered file is compared with the loaded one.
 REISSUE_COLUMNS = ("system_name", "country", "year_built", "processor_generation", "accelerator", "rmax")
@@ -23,7 +24,9 @@ def crossover(panel: Panel) -> DataFrame:
     pair = [*panel.scope, "list_edition", "perf_seq", "eco_seq"]
     pairs = editions_of("perf").join(editions_of("eco"), [*panel.scope, "list_edition"])
     sides = pairs.selectExpr(*pair, "stack(2, perf_seq, false, eco_seq, true) AS (edition_seq, is_current)")
-    rows = panel.rows.drop("list_edition").join(sides, panel.edition).withColumn("rank", number("list_rank"))
+    sides = local_copy(sides) or sides
+    paired = panel.restricted_to(panel.editions.join(sides, panel.edition, "left_semi"))
+    rows = paired.rows.drop("list_edition").join(sides, panel.edition).withColumn("rank", number("list_rank"))
     lined_up = side_by_side(rows, [*pair, "server_key"], ["rank"])
     return panel.with_names(lined_up, perf_csv="perf_seq", eco_csv="eco_seq").selectExpr(
         *panel.scope,
@@ -37,22 +40,32 @@ def crossover(panel: Panel) -> DataFrame:
     )
 
 
+def _as_sides(previous: DataFrame, current: DataFrame, *columns: str) -> DataFrame:
+    return previous.selectExpr(*columns, "false AS is_current").union(current.selectExpr(*columns, "true"))
+
+
 def reissue_differences(loaded: Panel, reissues: DataFrame, reissued_listings: DataFrame) -> DataFrame:
-    """The systems that each reissue of a loaded file would add, remove or change. Each side is keyed by its own layout."""
-    targets = reissues.join(loaded.editions.select("source_csv"), "source_csv", "left_semi")
-    columns = ["reissue_id", "source_csv", "server_key", "row_id", f"({', '.join(REISSUE_COLUMNS)}) AS cells"]
+    """The systems that each reissue of a loaded file would add, remove or change.
+
+    Each side is keyed by the columns that its own file has.
+    """
+    targets = reissues.join(loaded.editions, "source_csv", "left_semi")
+    layouts = targets.selectExpr("reissue_id", "source_csv", *layout_flags())
     before = loaded.rows.join(targets.select("source_csv", "reissue_id"), "source_csv")
-    after = with_keys(reissued_listings.join(targets.selectExpr("reissue_id", "source_csv", *LAYOUT_FLAGS), "reissue_id"))
-    rows = before.selectExpr(*columns, "false AS is_current").union(after.selectExpr(*columns, "true AS is_current"))
+    after = with_keys(reissued_listings.join(layouts, "reissue_id"))
+
+    keys = ["reissue_id", "server_key"]
+    rows = _as_sides(before, after, *keys, "row_id", f"({', '.join(REISSUE_COLUMNS)}) AS cells")
     changed = ", ".join(f"if(previous_cells.{c} <=> current_cells.{c}, NULL, '{c}')" for c in REISSUE_COLUMNS)
+    difference = "CASE WHEN NOT in_previous THEN 'added' WHEN NOT in_current THEN 'removed' ELSE 'changed' END"
     return (
-        side_by_side(rows, ["reissue_id", "source_csv", "server_key"], ["cells"])
+        side_by_side(rows, keys, ["cells"])
         .where("NOT previous_cells <=> current_cells")
+        .join(reissues, "reissue_id")
         .selectExpr(
-            "reissue_id",
-            "server_key",
+            *keys,
             "source_csv",
-            "CASE WHEN NOT in_previous THEN 'added' WHEN NOT in_current THEN 'removed' ELSE 'changed' END AS difference",
+            f"{difference} AS difference",
             f"if(in_previous AND in_current, concat_ws(',', {changed}), NULL) AS changed_columns",
         )
     )
@@ -61,14 +74,10 @@ def reissue_differences(loaded: Panel, reissues: DataFrame, reissued_listings: D
 def cohort_differences(old: Panel, new: Panel) -> DataFrame:
     """Per edition, two cohorts' sizes, the systems only the new one has, and those it takes from another listing."""
     keys = [*new.edition, "server_key"]
-    rows = old.rows.selectExpr(*keys, "row_id", "false AS is_current").union(new.rows.selectExpr(*keys, "row_id", "true"))
-    return (
-        side_by_side(rows, keys, ["row_id"])
-        .groupBy(*new.edition)
-        .agg(
-            F.expr("count_if(in_previous) AS old_count"),
-            F.expr("count_if(in_current) AS new_count"),
-            F.expr("count_if(NOT in_previous) AS gained"),
-            F.expr("count_if(previous_row_id <> current_row_id) AS row_swapped"),
-        )
+    systems = side_by_side(_as_sides(old.rows, new.rows, *keys, "row_id"), keys, ["row_id"])
+    return systems.groupBy(*new.edition).agg(
+        F.expr("count_if(in_previous) AS old_count"),
+        F.expr("count_if(in_current) AS new_count"),
+        F.expr("count_if(NOT in_previous) AS gained"),
+        F.expr("count_if(previous_row_id <> current_row_id) AS row_swapped"),
     )

@@ -20,7 +20,8 @@ def count_by(panel: Panel, *dimensions: Label | str, sums: Sequence[str] = ()) -
     plain = [dimension for dimension in dimensions if isinstance(dimension, str)]
     totals = [F.expr(f"sum({column}) AS {column}") for column in sums]
     size = "sum(server_count)" if "server_count" in panel.rows.columns else "count(*)"
-    counts = panel.rows.groupBy(*panel.edition, *cells_read(*dimensions)).agg(F.expr(f"{size} AS server_count"), *totals)
+    by_cells = panel.rows.groupBy(*panel.edition, *cells_read(*dimensions))
+    counts = by_cells.agg(F.expr(f"{size} AS server_count"), *totals)
     if not labels:
         return counts
     groups = with_labels(counts, *labels).groupBy(*panel.edition, *plain, *[label.name for label in labels])

@@ -27,7 +27,8 @@ def order_editions(files: DataFrame, scope: Sequence[str], try_in_memory: bool)
         head = dated.orderBy(*scope, *EDITION_ORDER).limit(scratch.LOCAL_ROWS + 1).toArrow()
         if head.num_rows <= scratch.LOCAL_ROWS:
             added = StructType.fromDDL("edition_seq int, last_seq int, previous_source_csv string")
-            return files.sparkSession.createDataFrame(_with_positions(head, scope), StructType([*dated.schema, *added])), True
+            schema = StructType([*dated.schema, *added])
+            return files.sparkSession.createDataFrame(_with_positions(head, scope), schema), True
 
     numbered = (
         number_rows(dated.selectExpr("*", "true AS _series"), scope or ["_series"], EDITION_ORDER)

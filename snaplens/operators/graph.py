@@ -36,8 +36,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower = edges.selectExpr("explode(array(a, b)) AS node", f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS end")
-    return lower.groupBy("node").agg(F.expr(f"min_by(end, (xxhash64({seed}, end), end)) AS component"))
+    lower_end = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
+    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS offer")
+    return offers.groupBy("node").agg(F.expr(f"min_by(offer, (xxhash64({seed}, offer), offer)) AS component"))
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
@@ -61,6 +62,7 @@ def _finish(edges: DataFrame) -> DataFrame:
                 low, high = sorted((root(a), root(b)))
                 parent[high] = low
         nodes = list(parent)
-        yield pa.record_batch({"node": pa.array(nodes, pa.string()), "component": pa.array(map(root, nodes), pa.string())})
+        roots = [root(node) for node in nodes]
+        yield pa.record_batch({"node": pa.array(nodes, pa.string()), "component": pa.array(roots, pa.string())})
 
     return edges.coalesce(1).mapInArrow(union_find, "node string, component string")

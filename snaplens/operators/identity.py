@@ -27,7 +27,9 @@ def _linked_ids(panel: Panel) -> DataFrame:
         .groupBy("name", "site_id", *panel.edition)
         .agg(F.expr("min(id) AS id"), F.expr("min(id) <> max(id) AS is_shared"))
     )
-    tags = sightings.groupBy("name", "site_id").agg(F.expr("collect_set(id) AS ids"), F.expr("any(is_shared) AS is_stock"))
+    tags = sightings.groupBy("name", "site_id").agg(
+        F.expr("collect_set(id) AS ids"), F.expr("any(is_shared) AS is_stock")
+    )
     return connected_components(tags.where("NOT is_stock").selectExpr("array_min(ids) AS a", "explode(ids) AS b"))
 
 
@@ -94,7 +96,10 @@ def similar_site_names(panel: Panel) -> DataFrame:
     Only true pairs share a join key, however many names share a long start or end.
     """
     names = materialize(
-        _site_names(panel).groupBy("site").agg(F.expr("count(*) AS listings")).withColumn("id", F.monotonically_increasing_id())
+        _site_names(panel)
+        .groupBy("site")
+        .agg(F.expr("count(*) AS listings"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
     shortened = names.selectExpr("*", "explode(sequence(1, length(site))) AS place").selectExpr(
         "id", "place", "xxhash64(overlay(site, '', place, 1)) AS hash"

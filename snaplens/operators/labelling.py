@@ -1,5 +1,7 @@
 """Putting labels on rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,16 +28,29 @@ def label_rows(rows: DataFrame, *labels: Label, vocabulary: DataFrame | None = N
     """`with_labels` for large tables, where a few texts fill nearly all rows.
 
     The commonest texts are labelled once and broadcast, and the regular expressions run on a row only if its text
-    is not among them. They are counted in `vocabulary` if that is cheaper to scan than the rows; the result is the same.
+    is not among them. Texts are counted in `vocabulary` if that is cheaper to scan; this never changes the result.
     """
     cells = cells_read(*labels)
     if not cells:
         return with_labels(rows, *labels)
-    texts = (vocabulary or rows).groupBy(*cells).count().where(f"length(concat_ws('', {', '.join(cells)})) <= {MEMO_CHARACTERS}")
-    common = texts.orderBy(F.desc("count")).limit(MEMO_ROWS).selectExpr("*", *[f"{cell} AS _memo_{cell}" for cell in cells])
-    keys = [f"_memo_{cell}" for cell in cells]
-    memo = with_labels(common, *labels).selectExpr(*keys, f"struct({', '.join(label.name for label in labels)}) AS _memo")
-    joined = rows.join(F.broadcast(memo), F.expr(" AND ".join(f"{cell} <=> _memo_{cell}" for cell in cells)), "left")
+    memo = _memo(rows if vocabulary is None else vocabulary, cells, labels)
+    same_text = " AND ".join(f"{cell} <=> _texts.{cell}" for cell in cells)
+    labelled = rows.join(F.broadcast(memo), F.expr(same_text), "left")
     for label in labels:
-        joined = joined.withColumn(label.name, F.when(F.isnull("_memo"), label.value).otherwise(F.expr(f"_memo.{label.name}")))
-    return joined.drop("_memo", *keys)
+        value = F.when(F.isnull("_labels"), label.value).otherwise(F.expr(f"_labels.{label.name}"))
+        labelled = labelled.withColumn(label.name, value)
+    return labelled.drop("_texts", "_labels")
+
+
+def _memo(rows: DataFrame, cells: Sequence[str], labels: Sequence[Label]) -> DataFrame:
+    """The commonest short texts with their labels, as the structs `_texts` and `_labels`."""
+    commonest = (
+        rows.groupBy(*cells)
+        .count()
+        .where(F.length(F.concat_ws("", *cells)) <= MEMO_CHARACTERS)
+        .orderBy(F.desc("count"))
+        .limit(MEMO_ROWS)
+        .withColumn("_texts", F.struct(*cells))
+    )
+    names = [label.name for label in labels]
+    return with_labels(commonest, *labels).select("_texts", F.struct(*names).alias("_labels"))

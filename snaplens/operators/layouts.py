@@ -40,7 +40,8 @@ def bound_roles() -> Column:
 def header_bindings(blocks: DataFrame, overrides: Overrides = None) -> DataFrame:
     """For each file and role, the header that fills it and its place; both null if none does."""
     pairs = ", ".join(f"'{role}', {role}_at" for role in ROLES)
-    roles = bind_roles(file_heads(blocks), overrides).selectExpr("*", f"explode(map({pairs})) AS (role_name, column_no)")
+    bound = bind_roles(file_heads(blocks), overrides)
+    roles = bound.selectExpr("*", f"explode(map({pairs})) AS (role_name, column_no)")
     return roles.selectExpr("file_id", "role_name", "get(header, column_no) AS header", "column_no")
 
 
@@ -67,7 +68,7 @@ def harmonize(blocks: DataFrame, overrides: Overrides = None) -> DataFrame:
 
 
 def unbound_cells() -> Column:
-    """The cells of a harmonized row that fill no role, as (column_no, header, cell). Headers may repeat, so it is no map."""
+    """The cells of a harmonized row that fill no role, as an array of (column_no, header, cell)."""
     return F.expr("transform(unbound, i -> struct(i AS column_no, header[i] AS header, cells[i] AS cell))")
 
 
@@ -89,10 +90,18 @@ def header_drift(blocks: DataFrame) -> DataFrame:
         "feed_id", "source_csv", edition_key("source_csv").alias("list_edition"), header_forms("header").alias("forms")
     )
     files = number_rows(heads, ["feed_id"], EDITION_ORDER)
-    previous = files.selectExpr("feed_id", "place + 1 AS place", "source_csv AS previous_source_csv", "forms AS previous_forms")
+    previous = files.selectExpr(
+        "feed_id", "place + 1 AS place", "source_csv AS previous_source_csv", "forms AS previous_forms"
+    )
     changes = "map('added', array_except(forms, previous_forms), 'removed', array_except(previous_forms, forms))"
     return (
         files.join(previous, ["feed_id", "place"])
         .selectExpr("*", f"explode({changes}) AS (drift, changed)")
-        .selectExpr("feed_id", "previous_source_csv", "source_csv AS current_source_csv", "explode(changed) AS header_form", "drift")
+        .selectExpr(
+            "feed_id",
+            "previous_source_csv",
+            "source_csv AS current_source_csv",
+            "explode(changed) AS header_form",
+            "drift",
+        )
     )

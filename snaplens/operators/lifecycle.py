@@ -48,7 +48,8 @@ def spells(panel: Panel) -> DataFrame:
 
 def version_history(panel: Panel) -> DataFrame:
     """Each system's hardware versions, valid from one edition up to but not including another, or still valid."""
-    hardware = panel.systems(*HARDWARE_COLUMNS).with_columns(**{cell: trimmed_or_null(cell) for cell in HARDWARE_COLUMNS})
+    cleaned = {column: trimmed_or_null(column) for column in HARDWARE_COLUMNS}
+    hardware = panel.systems(*HARDWARE_COLUMNS).with_columns(**cleaned)
     versions = _runs(hardware, HARDWARE_COLUMNS).selectExpr("*", "to_seq + 1 AS next_seq")
     return panel.with_names(versions, valid_from_csv="from_seq", valid_to_csv="next_seq").selectExpr(
         *panel.scope, "server_key", "run_no AS version_no", "valid_from_csv", "valid_to_csv", *HARDWARE_COLUMNS

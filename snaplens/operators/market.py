@@ -1,6 +1,6 @@
 """How systems and measured performance are spread over vendors, countries and the top of the list."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaplens.functions import labels
@@ -52,14 +52,16 @@ def cube(panel: Panel, *dimensions: Label) -> DataFrame:
 
 def concentration(panel: Panel, percents: tuple[int, ...] = (1, 10, 50)) -> DataFrame:
     """The exact share of each edition's performance that its fastest systems hold, and the Rmax it takes to be one."""
-    measured = panel.with_columns(rmax=positive_number("rmax")).systems("rmax").where("rmax IS NOT NULL")
-    ranked = number_rows(measured.rows.select(*panel.edition, "rmax", "row_id"), panel.edition, [F.desc("rmax"), "row_id"])
+    systems = panel.with_columns(rmax=positive_number("rmax")).systems("rmax").rows
+    measured = systems.where("rmax IS NOT NULL").select(*panel.edition, "rmax", "row_id")
     tops = (
-        ranked.withColumn("top_percent", F.explode(F.lit(list(percents))))
-        .groupBy(*panel.edition, "top_percent", F.expr("(group_size * top_percent + 99) div 100 AS server_count"))
+        number_rows(measured, panel.edition, [F.desc("rmax"), "row_id"])
+        .withColumn("top_percent", F.explode(F.lit(list(percents))))
+        .withColumn("server_count", F.expr("(group_size * top_percent + 99) div 100"))
+        .groupBy(*panel.edition, "top_percent", "server_count")
         .agg(
-            F.expr("min(rmax) FILTER (WHERE (place - 1) * 100 < group_size * top_percent) AS cutoff_rmax"),
-            F.expr("sum(rmax) FILTER (WHERE (place - 1) * 100 < group_size * top_percent) / sum(rmax) AS rmax_share"),
+            F.expr("min(rmax) FILTER (WHERE place <= server_count) AS cutoff_rmax"),
+            F.expr("sum(rmax) FILTER (WHERE place <= server_count) / sum(rmax) AS rmax_share"),
         )
     )
     return panel.by_edition(tops, "top_percent", "server_count", "cutoff_rmax", "rmax_share").drop("list_edition")

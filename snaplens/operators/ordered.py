@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from snaplens.sources.scratch import local_copy, materialize
+from snaplens.sources.scratch import as_table, local_copy, materialize
 
 Order = Sequence[Column | str]
 
@@ -57,7 +57,7 @@ def _split_crowded(df: DataFrame, group: Sequence[str], order: Order) -> tuple[D
     The latter come back in sorted ranges, with the range's number in `_slice` and a counter within it in `_serial`.
     They are stored, so that a retried task cannot see other range bounds.
     """
-    rows = materialize(df)
+    rows = as_table(df)
     crowded = rows.groupBy(*group).count().where(f"count > {CROWDED_GROUP}").drop("count")
     crowded = local_copy(crowded) or materialize(crowded)
     if crowded.isEmpty():
@@ -76,7 +76,7 @@ def _join_slices(sliced: DataFrame, per_slice: DataFrame, group: Sequence[str])
 
 
 def number_slices(sliced: DataFrame, group: Sequence[str]) -> DataFrame:
-    """`number_rows` without a shuffle, for stored rows that are in order by `_slice` and the gapless `_serial` in it."""
+    """`number_rows` without a shuffle, for stored rows ordered by `_slice` and a gapless `_serial` within it."""
     slices = sliced.groupBy(*group, "_slice").agg(F.expr("count(*) AS _rows"), F.expr("max(_serial) AS _last"))
     whole = Window.partitionBy(*group)
     shift = F.sum("_rows").over(whole.orderBy("_slice")) - F.col("_last")
@@ -106,5 +106,6 @@ def fill_forward(df: DataFrame, group: Sequence[str], order: Order, column: str)
     earlier_slices = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = sliced.groupBy(*group, "_slice").agg(closing).withColumn("_carried", latest.over(earlier_slices))
     within_slice = latest.over(so_far.partitionBy(*group, "_slice").orderBy("_serial"))
-    completed = _join_slices(sliced, carried.drop(column), group).withColumn(column, F.coalesce(within_slice, "_carried"))
+    joined = _join_slices(sliced, carried.drop(column), group)
+    completed = joined.withColumn(column, F.coalesce(within_slice, "_carried"))
     return filled.unionByName(completed.select(*filled.columns))

@@ -49,10 +49,10 @@ def with_problems(panel: Panel) -> DataFrame:
     Repeats are found and joined back by row_id, which is unique, so a key with many copies is no hot spot.
     """
     listing = [*panel.edition, "row_id"]
-    firsts = panel.systems().rows
-    repeated = as_table(panel.rows.select(*listing).join(firsts, listing, "left_anti").selectExpr("*", "true AS is_repeat"))
+    repeated = panel.rows.join(panel.systems().rows, listing, "left_anti")
+    marks = as_table(repeated.selectExpr(*listing, "true AS is_repeat"))
     failed = F.array_remove(F.array(*[F.when(fails, name).otherwise("") for name, fails in _checks().items()]), "")
-    return panel.rows.join(repeated, listing, "left").withColumn("problems", failed)
+    return panel.rows.join(marks, listing, "left").withColumn("problems", failed)
 
 
 def column_profile(panel: Panel) -> DataFrame:

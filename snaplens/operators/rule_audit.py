@@ -14,22 +14,26 @@ from snaplens.panel import Panel
 # The text that each vendor rule set is meant to recognise.
 VENDOR_TEXTS = {"cpu_vendor": "cpu_text", "accelerator_vendor": "accelerator", "manufacturer_group": "manufacturer"}
 
+_HIT = "struct<rule_id: bigint, text: string>"
+
 
 def _distinct_cells(
     rows: DataFrame, by: Sequence[str], reads: Mapping[str, frozenset[str]]
 ) -> tuple[DataFrame, dict[str, Column]]:
     """Count the `listings` with each distinct value of the cells that each rule set reads, in one scan.
 
-    The rules then run once per value. Also returns, per rule set, the condition that picks its rows.
+    The rules then run once per value. Each row is copied once for every *shape*, which is a set of cells that some
+    rule set reads, with all other cells blanked. Also returns, per rule set, the condition that picks its shape.
     """
-    shapes = list(dict.fromkeys(reads.values()))
+    shapes = {cells: number for number, cells in enumerate(dict.fromkeys(reads.values()))}
+    shape = F.col("_shape")
     masked = [
-        F.expr(f"if(_shape IN ({', '.join(str(i) for i, shape in enumerate(shapes) if cell in shape)}), {cell}, NULL) AS {cell}")
+        F.when(shape.isin([number for cells, number in shapes.items() if cell in cells]), F.col(cell)).alias(cell)
         for cell in sorted(frozenset().union(*shapes))
     ]
-    copies = rows.selectExpr("*", f"explode(array({', '.join(map(str, range(len(shapes))))})) AS _shape")
-    counts = copies.groupBy(*by, "_shape", *masked).agg(F.expr("count(*) AS listings"))
-    return counts, {rule_set: F.expr(f"_shape = {shapes.index(cells)}") for rule_set, cells in reads.items()}
+    copies = rows.withColumn("_shape", F.explode(F.lit(list(shapes.values()))))
+    counts = copies.groupBy(*by, shape, *masked).agg(F.expr("count(*) AS listings"))
+    return counts, {rule_set: shape == shapes[cells] for rule_set, cells in reads.items()}
 
 
 def _rule_table(rules: RulePack) -> Column:
@@ -54,17 +58,21 @@ def label_counts(panel: Panel, rules: RulePack) -> DataFrame:
     return panel.by_edition(counts, "rule_set", "rule_label", "server_count")
 
 
+def _hits(rules: RulePack, rule_set: str) -> Column:
+    """The matching rules of a set in order, as an array of (rule_id, the text that it matched)."""
+    hits = [
+        F.when(rule.matches(), F.struct(F.lit(rule.rule_id), trimmed(rule.target)).cast(_HIT))
+        for rule in rules.usable(rule_set)
+    ]
+    return F.array_compact(F.array(*hits))
+
+
 def coverage(panel: Panel, rules: RulePack) -> DataFrame:
     """For every rule, the listings it matches, those for which it is the first match, and the texts it matches."""
     cells, belongs = _distinct_cells(panel.rows, [], {name: rules.targets(name) for name in rules.set_names})
-    per_set = []
-    for name in rules.set_names:
-        hits = [F.when(rule.matches(), F.struct(F.lit(rule.rule_id), trimmed(rule.target))) for rule in rules.usable(name)]
-        typed = [hit.cast("struct<rule_id: bigint, text: string>") for hit in hits]
-        per_set.append(F.when(belongs[name], F.array_compact(F.array(*typed))))
-    all_sets = F.array(*per_set).cast("array<array<struct<rule_id: bigint, text: string>>>")
+    per_set = F.array(*[F.when(belongs[name], _hits(rules, name)) for name in rules.set_names])
     usage = (
-        cells.select("listings", F.explode_outer(all_sets).alias("hits"))
+        cells.select("listings", F.explode_outer(per_set.cast(f"array<array<{_HIT}>>")).alias("hits"))
         .selectExpr("listings", "posexplode(hits) AS (place, hit)")
         .groupBy("hit.rule_id")
         .agg(

@@ -88,7 +88,11 @@ def replacements(panel: Panel) -> DataFrame:
     order = [F.desc("speed"), "is_leaver", F.desc("row_id")]
     matched = fill_forward(sequence, [*panel.edition, "is_comparable", "site"], order, "offer").where("is_leaver")
     return panel.by_pair(
-        matched, "server_key", "speed AS leaver_rmax", "offer.server_key AS replacement_key", "offer.speed AS replacement_rmax"
+        matched,
+        "server_key",
+        "speed AS leaver_rmax",
+        "offer.server_key AS replacement_key",
+        "offer.speed AS replacement_rmax",
     )
 
 
@@ -104,7 +108,9 @@ def _careers(panel: Panel) -> DataFrame:
             F.expr("bool_or(edition_seq = last_seq) AS still_listed"),
         )
     )
-    return ends.selectExpr(*system, "debut", "still_listed", "farewell.edition_seq + 1 AS next_seq", "farewell.site AS next_site")
+    return ends.selectExpr(
+        *system, "debut", "still_listed", "farewell.edition_seq + 1 AS next_seq", "farewell.site AS next_site"
+    )
 
 
 def _follow(paths: DataFrame, heirs: DataFrame, scope: tuple[str, ...]) -> DataFrame:

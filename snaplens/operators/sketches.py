@@ -21,7 +21,7 @@ CONFIGURATION_COLUMNS = ("processor_generation", "accelerator", "interconnect_fa
 
 
 def system_sketches(panel: Panel) -> DataFrame:
-    """A HyperLogLog sketch of the system ids of each edition and country. Ids are hashed so that an empty one counts."""
+    """A HyperLogLog sketch of the system ids of each edition and country. Hashing makes an empty id count."""
     sketch = F.hll_sketch_agg(F.xxhash64(clean_id("system_id")), SKETCH_BITS)
     groups = panel.rows.where("system_id IS NOT NULL").groupBy(*panel.scope, "source_csv", labels.country().column)
     return groups.agg(F.expr("count(*) AS listing_count"), sketch.alias("sketch"))

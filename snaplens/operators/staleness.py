@@ -6,49 +6,48 @@ from pyspark.sql import functions as F
 from snaplens.sources.scratch import materialize
 
 
-def _reason(output_time: str, input_time: str, input_rebuilt: str) -> str:
-    return f"""CASE
+def _assess(df: DataFrame, working_files: DataFrame, output: str, path: str, made_from: str) -> DataFrame:
+    """Add an output's path (from SQL), time and reason, given the time and reason of the one it is made from."""
+    times = working_files.selectExpr("feed_id", f"output_path AS {output}_path", f"modified_at AS {output}_time")
+    reason = f"""CASE
         WHEN forced THEN 'forced'
-        WHEN {output_time} IS NULL THEN 'missing'
-        WHEN {input_rebuilt} THEN 'input_rebuilt'
-        WHEN {input_time} > {output_time} THEN 'older'
+        WHEN {output}_time IS NULL THEN 'missing'
+        WHEN {made_from}_reason <> 'fresh' THEN 'input_rebuilt'
+        WHEN {made_from}_time > {output}_time THEN 'older'
         ELSE 'fresh' END"""
+    return (
+        df.selectExpr("*", f"{path} AS {output}_path")
+        .join(times, ["feed_id", f"{output}_path"], "left")
+        .selectExpr("*", f"{reason} AS {output}_reason")
+    )
 
 
-def _with_output_time(df: DataFrame, working_files: DataFrame, output: str, path: str) -> DataFrame:
-    """Add <output>_path from a SQL expression, and <output>_time, which is null if that file is missing."""
-    times = working_files.selectExpr("feed_id", f"output_path AS {output}_path", f"modified_at AS {output}_time")
-    return df.selectExpr("*", f"{path} AS {output}_path").join(times, ["feed_id", f"{output}_path"], "left")
+def _as_rows(df: DataFrame, *outputs: str) -> DataFrame:
+    pairs = ", ".join(f"{output}_path, {output}_reason" for output in outputs)
+    return df.selectExpr("feed_id", f"stack({len(outputs)}, {pairs}) AS (output_path, reason)")
 
 
 def stale_outputs(sources: DataFrame, working_files: DataFrame, feeds: DataFrame) -> DataFrame:
     """Whether and why each expected output of each feed has to be rebuilt.
 
     Every stem of the `source_files` has a converted table and a cohort. The feed's year tables depend on all its
-    cohorts and its report on everything else, so one stale input is passed down to them.
+    cohorts and its report on everything else. A fresh output is no older than anything before it, so each one only
+    has to be compared with the phase just before its own.
     """
-    forced = feeds.where("forced").select("feed_id", "forced")
-    stems = sources.groupBy("feed_id", "stem").agg(F.expr("max(modified_at) AS source_time")).join(forced, "feed_id", "left")
-    stems = _with_output_time(stems, working_files, "csv", "'csv/' || stem || '.csv'")
-    stems = _with_output_time(stems, working_files, "cohort", "'cohort/' || stem || '_amd.csv'")
-    stems = materialize(
-        stems.withColumn("csv_reason", F.expr(_reason("csv_time", "source_time", "false"))).withColumn(
-            "cohort_reason", F.expr(_reason("cohort_time", "csv_time", "csv_reason <> 'fresh'"))
-        )
+    stems = (
+        sources.groupBy("feed_id", "stem")
+        .agg(F.expr("max(modified_at) AS source_time"), F.expr("'fresh' AS source_reason"))
+        .join(feeds.where("forced").select("feed_id", "forced"), "feed_id", "left")
     )
+    stems = _assess(stems, working_files, "csv", "'csv/' || stem || '.csv'", made_from="source")
+    stems = materialize(_assess(stems, working_files, "cohort", "'cohort/' || stem || '_amd.csv'", made_from="csv"))
 
-    # A fresh output is no older than anything before it, so each phase only has to look at the one just before.
-    totals = stems.groupBy("feed_id", "forced").agg(
-        F.expr("max(cohort_time) AS cohort_time"), F.expr("any(cohort_reason <> 'fresh') AS cohort_rebuilt")
+    per_feed = stems.groupBy("feed_id", "forced").agg(
+        F.expr("max(cohort_time) AS cohort_time"),
+        F.expr("if(every(cohort_reason = 'fresh'), 'fresh', 'stale') AS cohort_reason"),
     )
-    totals = _with_output_time(totals, working_files, "years", "'year_tables'")
-    totals = _with_output_time(totals, working_files, "report", "'report'")
-    totals = totals.withColumn("years_reason", F.expr(_reason("years_time", "cohort_time", "cohort_rebuilt"))).withColumn(
-        "report_reason", F.expr(_reason("report_time", "years_time", "years_reason <> 'fresh'"))
-    )
-
-    def unpivoted(df: DataFrame, one: str, two: str) -> DataFrame:
-        return df.selectExpr("feed_id", f"stack(2, {one}_path, {one}_reason, {two}_path, {two}_reason) AS (output_path, reason)")
+    per_feed = _assess(per_feed, working_files, "years", "'year_tables'", made_from="cohort")
+    per_feed = _assess(per_feed, working_files, "report", "'report'", made_from="years")
 
-    outputs = unpivoted(stems, "csv", "cohort").union(unpivoted(totals, "years", "report"))
+    outputs = _as_rows(stems, "csv", "cohort").union(_as_rows(per_feed, "years", "report"))
     return outputs.selectExpr("*", "reason <> 'fresh' AS rebuild")

@@ -157,8 +157,12 @@ def gpu_vendor_trend(panel: Panel, rules: RulePack) -> DataFrame:
 
 
 def manufacturer_trend(panel: Panel, rules: RulePack, limit: int = 10) -> DataFrame:
-    """The latest edition's largest manufacturer groups, followed through all editions."""
-    counts = materialize(count_systems(panel, labels.manufacturer_group(rules)))
+    """The latest edition's largest manufacturer groups, followed through all editions.
+
+    Where the file has no manufacturer column, every system is 'Unknown'.
+    """
+    makers = panel.with_columns(manufacturer=F.expr("if(has_manufacturer, manufacturer, NULL)"))
+    counts = materialize(count_systems(makers, labels.manufacturer_group(rules)))
     leaders = _leading_series(panel, counts, "manufacturer_group", limit)
     dense = fill_series(panel, counts, leaders, axis=panel.editions)
     return panel.by_edition(dense, "manufacturer_group", "place", "server_count")

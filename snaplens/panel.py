@@ -10,25 +10,37 @@ from snaplens.functions.keys import derived_columns
 from snaplens.operators.editions import POSITION_COLUMNS, order_editions
 from snaplens.operators.ordered import first_rows
 
-# The columns for which rows carry a `has_<column>` flag, because a missing column is not the same as a null cell.
-_FLAGGED = (
-    "list_rank",
-    "system_id",
-    "system_name",
-    "site_id",
-    "processor",
-    "processor_generation",
-    "processor_technology",
-    "accelerator",
-)
-LAYOUT_FLAGS = (
-    *[f"array_contains(present_columns, '{column}') IS TRUE AS has_{column}" for column in _FLAGGED],
-    "arrays_overlap(present_columns, array('system_name', 'computer')) IS TRUE AS has_key_name",
-)
+# A missing column is not the same as a null cell, so rows carry flags. Each says that their file has one of these.
+_FLAGS = {
+    "has_list_rank": ["list_rank"],
+    "has_system_id": ["system_id"],
+    "has_system_name": ["system_name"],
+    "has_key_name": ["system_name", "computer"],
+    "has_site_id": ["site_id"],
+    "has_manufacturer": ["manufacturer"],
+    "has_processor": ["processor"],
+    "has_processor_generation": ["processor_generation"],
+    "has_processor_technology": ["processor_technology"],
+    "has_accelerator": ["accelerator"],
+}
+
+
+def layout_flags(layouts: Sequence[Sequence[str]] = ()) -> list[str]:
+    """SQL for the `has_` flags of a catalog row.
+
+    A flag on which all the given present_columns agree becomes a constant. Spark can then tell, for instance, that
+    every key is an id, and never reads the long texts that keys would otherwise fall back to.
+    """
+    flags = []
+    for flag, columns in _FLAGS.items():
+        verdicts = {any(column in layout for column in columns) for layout in layouts}
+        test = " OR ".join(f"array_contains(present_columns, '{column}') IS TRUE" for column in columns)
+        flags.append(f"{verdicts.pop() if len(verdicts) == 1 else test} AS {flag}")
+    return flags
 
 
 def with_keys(listings: DataFrame) -> DataFrame:
-    """Add key_kind, server_key, build_year and cpu_text to listings that carry their `LAYOUT_FLAGS`."""
+    """Add key_kind, server_key, build_year and cpu_text to listings that carry their `layout_flags`."""
     named = listings.selectExpr("*", "if(has_system_name, system_name, computer) AS key_name")
     return named.withColumns(derived_columns())
 
@@ -64,11 +76,14 @@ class Panel:
         return self.with_rows(placed if "server_key" in rows.columns else with_keys(placed))
 
     def place(self, rows: DataFrame) -> DataFrame:
-        """Give rows the list_edition, edition_seq, last_seq and `LAYOUT_FLAGS` of the edition in their source_csv."""
+        """Give rows the list_edition, edition_seq, last_seq and `layout_flags` of the edition in their source_csv."""
         file = [*self.scope, "source_csv"]
-        facts = self.editions.selectExpr(*file, "list_edition", "edition_seq", "last_seq", *LAYOUT_FLAGS)
+        layouts = []
         if self.in_memory:
-            rows = rows.where(self._is_listed("source_csv"))
+            catalog = self.editions.select("source_csv", "present_columns").collect()
+            rows = rows.where(F.col("source_csv").isin([edition.source_csv for edition in catalog]))
+            layouts = [edition.present_columns for edition in catalog]
+        facts = self.editions.selectExpr(*file, "list_edition", "edition_seq", "last_seq", *layout_flags(layouts))
         outdated = set(facts.columns).intersection(rows.columns).difference(file)
         return (rows.drop(*outdated) if outdated else rows).join(facts, file)
 
@@ -95,10 +110,13 @@ class Panel:
 
     def restricted_to(self, editions: DataFrame) -> "Panel":
         """Keep the given part of the catalog and its rows."""
-        kept = replace(self, editions=editions)
-        if self.in_memory:
-            return kept.where(kept._is_listed("source_csv" if "source_csv" in self.rows.columns else "edition_seq"))
-        return kept.with_rows(self.rows.join(editions.select(*self.edition), self.edition, "left_semi"))
+        if self.in_memory and not self.scope:
+            # A literal list reaches the scan, which then skips the files and row groups of other editions.
+            column = "source_csv" if "source_csv" in self.rows.columns else "edition_seq"
+            rows = self.rows.where(F.col(column).isin([edition[0] for edition in editions.select(column).collect()]))
+        else:
+            rows = self.rows.join(editions.select(*self.edition), self.edition, "left_semi")
+        return replace(self, editions=editions, rows=rows)
 
     def split_by(self, column: str) -> "Panel":
         """Make a series of its own out of the editions that share a value of a catalog column, such as list_name."""
@@ -144,7 +162,3 @@ class Panel:
             names = self.editions.selectExpr(*self.scope, f"edition_seq AS {place}", f"source_csv AS {name}")
             df = df.join(names, [*self.scope, place], "left")
         return df
-
-    def _is_listed(self, column: str) -> Column:
-        # A literal list reaches the scan, which then skips the files and row groups of other editions.
-        return F.col(column).isin([row[0] for row in self.editions.select(column).collect()])

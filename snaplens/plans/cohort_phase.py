@@ -10,7 +10,7 @@ from snaplens.operators.cohort import cohort, manifest, rekey_by_position, summa
 from snaplens.operators.comparison import cohort_differences
 from snaplens.operators.counting import fill_editions
 from snaplens.panel import Panel
-from snaplens.plans.edition_store import stored_panel, sync_editions
+from snaplens.plans.edition_store import partition_column, stored_panel, sync_editions
 from snaplens.plans.workspace import Workspace
 from snaplens.sources.releases import Release
 
@@ -25,14 +25,17 @@ def build_cohort(
 ) -> Release:
     """Publish the `cohort` of new and changed editions, and a CSV manifest of all. A new pattern rebuilds them all.
 
-    `renumber` applies `rekey_by_position`, as is wanted for editions that come straight from raw files.
+    `renumber` applies `rekey_by_position`, as is wanted for editions that come straight from raw files. A single
+    list must have an edition, whereas feeds may all have had their files set aside.
     """
-    if panel.editions.isEmpty():
+    if not panel.scope and panel.editions.isEmpty():
         raise MissingInputError("There is no edition to build a cohort from")
 
     def members(changed: Panel) -> DataFrame:
         selected = cohort(changed, pattern)
-        return summary_first(rekey_by_position(selected) if renumber else selected)
+        rows = summary_first(rekey_by_position(selected) if renumber else selected)
+        # Deduplication scatters each edition over all tasks, every one of which would write a small file for it.
+        return rows.hint("rebalance", partition_column(panel))
 
     def add_manifest(release: Release) -> None:
         release.write("manifest", manifest(stored_cohort(release)).hint("rebalance"), file_format="csv")

@@ -19,6 +19,11 @@ from snaplens.sources.releases import Release, Releases
 from snaplens.sources.scratch import local_copy, materialize
 
 
+def partition_column(panel: Panel) -> str:
+    """What the stored rows are split by. With many series, a folder per file would mean a great many tiny files."""
+    return "list_edition" if panel.scope else "source_csv"
+
+
 def stored_panel(release: Release) -> Panel:
     """The current rows of all editions in a release written by `sync_editions`."""
     scope = tuple(release.facts["scope"])
@@ -29,7 +34,8 @@ def stored_panel(release: Release) -> Panel:
         copy = [*scope, "stored_in", "source_csv"]
         if small_log:
             # Within each part this folds to a filter on the partition column, so superseded files are not opened.
-            rows = rows.where(F.concat_ws("/", *copy).isin([f"{part}/{name}" for part, name in small_log.select(*copy).collect()]))
+            current = [f"{part}/{name}" for part, name in small_log.select(*copy).collect()]
+            rows = rows.where(F.concat_ws("/", *copy).isin(current))
         else:
             rows = rows.join(log, copy, "left_semi")
     return Panel(small_log or log, rows, scope, small_log is not None).holding(rows.drop("stored_in"))
@@ -63,12 +69,10 @@ def sync_editions(
         kept = sorted(number for number in editions_in if number is not None)
         panel = panel.restricted_to(log.where("stored_in IS NULL"))
 
-    # With many series, a folder per file would mean a great many tiny files.
-    partition_by = ["list_edition" if panel.scope else "source_csv"]
     with target.publish(**facts) as release:
         log = log.fillna(release.number, ["stored_in"])
         writes = [
-            partial(release.write, "rows", select(panel), partition_by, keep=kept),
+            partial(release.write, "rows", select(panel), [partition_column(panel)], keep=kept),
             partial(release.write, "editions", log.coalesce(1) if panel.in_memory else log),
         ]
         concurrently(target.spark, writes)

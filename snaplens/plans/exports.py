@@ -25,9 +25,9 @@ HARMONIZED_COLUMNS = (
 )
 
 # The places of the columns that an exported cohort shows before its two provenance columns.
-_SUMMARY_PLACES = (
-    "list_rank_at, system_name_at, site_at, country_at, year_built_at, any_processor_at, processor_generation_at, rmax_at"
-)
+_SUMMARY_PLACES = """array(
+    list_rank_at, system_name_at, site_at, country_at, year_built_at, any_processor_at, processor_generation_at, rmax_at
+)"""
 
 
 def publish_harmonized(raw_files: DataFrame, workspace: Workspace, overrides: Overrides = None) -> Release:
@@ -57,7 +57,7 @@ def _with_export_order(bound: DataFrame) -> DataFrame:
     everything = "filter(sequence(0, size(header) - 1), i -> header[i] NOT IN ('source_file', 'source_list'))"
     return (
         bound.withColumn("any_processor_at", position(HeaderTest("processor")))
-        .selectExpr("*", f"array_distinct(array_compact(array({_SUMMARY_PLACES}))) AS front")
+        .selectExpr("*", f"array_distinct(array_compact({_SUMMARY_PLACES})) AS front")
         .selectExpr("*", f"array_except({everything}, front) AS back")
     )
 

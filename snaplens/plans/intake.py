@@ -10,9 +10,12 @@ from snaplens.sources.releases import Release
 from snaplens.sources.tables import CELL_COLUMNS
 
 
-def publish_download_plan(feeds: DataFrame, raw_files: DataFrame, list_pages: DataFrame, workspace: Workspace) -> Release:
+def publish_download_plan(
+    feeds: DataFrame, raw_files: DataFrame, list_pages: DataFrame, workspace: Workspace
+) -> Release:
     """Publish the `plan` for every wanted edition, the `files_to_fetch`, and the `rejected_feeds` with the reason."""
-    rejected = check_feeds(feeds).where("rejection IS NOT NULL").select("feed_id", "list_type", "span_years", "rejection")
+    invalid = check_feeds(feeds).where("rejection IS NOT NULL")
+    rejected = invalid.select("feed_id", "list_type", "span_years", "rejection")
     with workspace["downloads"].publish() as release:
         release.write_all({"plan": download_plan(feeds, raw_files, list_pages), "rejected_feeds": rejected})
         release.write("files_to_fetch", release.read("plan").where("action = 'fetch'").drop("action"))

@@ -53,7 +53,9 @@ def load_editions(panel: Panel, workspace: Workspace, force: bool = False) -> Re
     return concurrently(workspace.spark, steps)[0]
 
 
-def merge_reissues(reissues: DataFrame, reissued_listings: DataFrame, workspace: Workspace, force: bool = False) -> Release:
+def merge_reissues(
+    reissues: DataFrame, reissued_listings: DataFrame, workspace: Workspace, force: bool = False
+) -> Release:
     """Merge reissues into what `load_editions` stored. Merging them again changes nothing; `force` rewrites all."""
     loaded = stored_panel(workspace["listings"].require("set of listings"))
     return load_editions(with_reissues(loaded, reissues, reissued_listings), workspace, force)
@@ -64,7 +66,11 @@ def _versioned_pairs(members: Panel) -> DataFrame:
     copy = "(stored_in, modified_at)"
     earlier = members.editions.selectExpr(*members.scope, "edition_seq + 1 AS edition_seq", f"{copy} AS previous_copy")
     return members.editions.join(earlier, members.edition).selectExpr(
-        *members.edition, "previous_source_csv", "source_csv AS current_source_csv", "previous_copy", f"{copy} AS current_copy"
+        *members.edition,
+        "previous_source_csv",
+        "source_csv AS current_source_csv",
+        "previous_copy",
+        f"{copy} AS current_copy",
     )
 
 

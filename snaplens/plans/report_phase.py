@@ -4,8 +4,8 @@ import hashlib
 from collections.abc import Callable
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from snaplens.errors import StaleInputError
 from snaplens.functions.labels import MODEL_FAMILIES
@@ -14,7 +14,7 @@ from snaplens.operators import accelerators, trends
 from snaplens.operators.cohort import gpu_listings
 from snaplens.operators.counting import count_by
 from snaplens.operators.leaderboards import amd_leaderboards
-from snaplens.operators.trends import by_population, stack
+from snaplens.operators.trends import by_population
 from snaplens.operators.years import YearWindow
 from snaplens.panel import Panel
 from snaplens.plans.cohort_phase import stored_cohort
@@ -51,12 +51,14 @@ _RULE_SETS = (
 )
 
 
-def _datasets(panel: Panel, members: Panel, year_tables: Release, rules: RulePack) -> dict[str, Callable[[], DataFrame]]:
+def _datasets(
+    panel: Panel, members: Panel, year_tables: Release, rules: RulePack
+) -> dict[str, Callable[[], DataFrame]]:
     """How to compute each dataset. The full listings are reduced once to two narrow tables that the pages share."""
     window = YearWindow(**year_tables.facts["window"])
 
     def all_systems() -> Panel:
-        cells = sorted(rules.targets(*_RULE_SETS) | {"accelerator", "manufacturer"})
+        cells = sorted(rules.targets(*_RULE_SETS) | {"accelerator", "manufacturer", "has_manufacturer"})
         systems = panel.systems(*cells)
         return systems.with_rows(as_table(count_by(systems, *cells)))
 
@@ -76,7 +78,9 @@ def _datasets(panel: Panel, members: Panel, year_tables: Release, rules: RulePac
         "year_interconnect_trend": lambda: trends.year_interconnect_trend(members, window),
         "manufacturer_trend": lambda: trends.manufacturer_trend(systems, rules),
         "accelerator_share_growth": lambda: by_population(partial(accelerators.share_growth, rules=rules), populations),
-        "accelerator_vendor_matrix": lambda: by_population(partial(accelerators.vendor_matrix, rules=rules), populations),
+        "accelerator_vendor_matrix": lambda: by_population(
+            partial(accelerators.vendor_matrix, rules=rules), populations
+        ),
         "build_year_trends": lambda: by_population(partial(trends.year_trend, panel), by_year),
         "latest_build_year_counts": lambda: by_population(partial(trends.newest_year_counts, panel), by_year),
         "cohort_growth": lambda: trends.growth(members),
@@ -95,15 +99,15 @@ def _check_same_state(panel: Panel, members: Panel) -> None:
         raise StaleInputError("The editions have changed since the cohort was built; run the cohort phase first")
 
 
-def _index(release: Release) -> DataFrame:
-    written = stack("dataset", {name: release.read(name).selectExpr("1L AS row_count") for name in REPORT_PAGES})
-    pages = ", ".join(f"'{name}', {page}" for name, page in REPORT_PAGES.items())
-    contents = release.series.spark.sql(f"SELECT explode(map({pages})) AS (dataset, report_page), 0L AS row_count")
-    return (
-        contents.unionByName(written, allowMissingColumns=True)
-        .groupBy("dataset")
-        .agg(F.expr("max(report_page) AS report_page"), F.expr("sum(row_count) AS row_count"))
-    )
+def _write_dataset(release: Release, name: str, dataset: Callable[[], DataFrame]) -> tuple[str, int, int]:
+    release.write(name, dataset())
+    return name, REPORT_PAGES[name], release.read(name).count()
+
+
+def _write_index(release: Release, entries: list[tuple[str, int, int]]) -> None:
+    table = pa.table(list(zip(*entries, strict=True)), names=["dataset", "report_page", "row_count"])
+    index = release.series.spark.createDataFrame(table, "dataset string, report_page int, row_count bigint")
+    release.write("index", index.coalesce(1))
 
 
 def build_report(panel: Panel, rules: RulePack, workspace: Workspace, force: bool = False) -> Release:
@@ -125,10 +129,6 @@ def build_report(panel: Panel, rules: RulePack, workspace: Workspace, force: boo
 
     datasets = _datasets(panel, members, year_tables, rules)
     with workspace["report"].publish(**facts) as release:
-
-        def write(name: str) -> None:
-            release.write(name, datasets[name]())
-
-        concurrently(workspace.spark, [partial(write, name) for name in datasets])
-        release.write("index", _index(release))
+        writes = [partial(_write_dataset, release, name, dataset) for name, dataset in datasets.items()]
+        _write_index(release, concurrently(workspace.spark, writes))
     return release

@@ -3,6 +3,8 @@
 Each phase skips itself when it is up to date, so a run that was stopped continues with the first unfinished phase.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ def run_all(
     window: YearWindow,
     force: bool = False,
     skip_conversion: bool = False,
-    csv_copies: bool = False,
+    csv_copies: bool = True,
 ) -> Release:
     """Convert the raw files, then `run_analysis` for all feeds at once. Every table has a feed_id column."""
     if not skip_conversion:
@@ -46,13 +48,14 @@ def run_summary(workspace: Workspace) -> DataFrame:
     scope = workspace["cohort"].require("cohort").facts["scope"]
     year_tables, report = workspace["year_tables"].require("set of year tables"), workspace["report"].require("report")
     file = [*scope, "source_csv"]
-    figures = report.read("cohort_growth").selectExpr(*file, "list_edition", "server_count AS cohort", "previous_count")
-    for more in (
-        report.read("gpu_system_growth").selectExpr(*file, "amd_gpu_count"),
+    transitions = year_tables.read("edition_transitions").withColumnRenamed("current_source_csv", "source_csv")
+    parts = [
+        report.read("cohort_growth").selectExpr(*file, "list_edition", "server_count AS cohort", "previous_count"),
+        report.read("gpu_system_growth").select(*file, "amd_gpu_count"),
         year_tables.read("edition_build_year_counts").selectExpr(*file, "server_count AS recent"),
-        year_tables.read("edition_transitions").selectExpr(*scope, "current_source_csv AS source_csv", "added", "dropped"),
-    ):
-        figures = figures.unionByName(more, allowMissingColumns=True)
+        transitions.select(*file, "added", "dropped"),
+    ]
+    figures = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
     return figures.groupBy(*file).agg(
         F.expr("max(list_edition) AS list_edition"),
         F.expr("sum(cohort) AS cohort_count"),

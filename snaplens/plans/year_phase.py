@@ -24,7 +24,8 @@ _NAMES_IN_MESSAGE = 50
 
 
 def _editions_without_year(members: Panel, strict: bool) -> DataFrame:
-    lacking = members.editions.where("NOT array_contains(present_columns, 'year_built')").select(*members.scope, "source_csv")
+    undated = members.editions.where("NOT array_contains(present_columns, 'year_built')")
+    lacking = undated.select(*members.scope, "source_csv")
     if names := [row.source_csv for row in lacking.take(_NAMES_IN_MESSAGE)]:
         message = f"Editions without a year_built column: {', '.join(names)}"
         if strict:
@@ -48,23 +49,26 @@ def build_year_tables(workspace: Workspace, window: YearWindow, force: bool = Fa
     lacking = _editions_without_year(members, strict)
     counts = materialize(year_counts(members, window))
     years = materialize(years_with_data(members.with_rows(counts), window))
-    labels = years.selectExpr(*members.scope, "array_join(years, '_') AS window_label")
-    latest = summary_first(members.latest().where(window.holds()))
-    if members.scope:
-        latest = latest.join(labels, list(members.scope))
-        named_copy = {"name": "latest_systems_by_window", "partition_by": ["window_label"]}
-    else:
-        label = labels.first().window_label
-        latest = latest.withColumn("window_label", F.lit(label))
-        named_copy = {"name": f"latest_systems_{label}"}
-
     tables = {
         "edition_transitions": year_transitions(members, window),
-        "latest_systems": latest,
         "edition_build_year_counts": members.by_edition(counts, "build_year", "server_count"),
         "year_window": years,
         "editions_without_year": lacking,
     }
     with workspace["year_tables"].publish(**facts) as release:
-        concurrently(workspace.spark, [partial(release.write_all, tables), partial(release.write, df=latest, **named_copy)])
+        write_latest = partial(_write_latest_systems, release, members.latest().where(window.holds()), years)
+        concurrently(workspace.spark, [partial(release.write_all, tables), write_latest])
     return release
+
+
+def _write_latest_systems(release: Release, recent: Panel, years: DataFrame) -> None:
+    systems = summary_first(recent)
+    labels = years.selectExpr(*recent.scope, "array_join(years, '_') AS window_label")
+    if recent.scope:
+        # Each series has its own years, so the label becomes the name of a partition folder.
+        release.write("latest_systems", systems.join(labels, list(recent.scope)))
+        release.write("latest_systems_by_window", release.read("latest_systems"), partition_by=["window_label"])
+    else:
+        label = labels.first().window_label
+        labelled = systems.withColumn("window_label", F.lit(label))
+        release.write_all({"latest_systems": labelled, f"latest_systems_{label}": labelled})

@@ -33,7 +33,8 @@ def cohort_change_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_by_manufacturer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Additions, drops and churn rate of every manufacturer group between consecutive speed lists."""
-    return churn.label_churn(load_panel(spark, data_dir, SPEED_LIST), labels.manufacturer_group(load_rules(spark, data_dir)))
+    maker = labels.manufacturer_group(load_rules(spark, data_dir))
+    return churn.label_churn(load_panel(spark, data_dir, SPEED_LIST), maker)
 
 
 def rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:

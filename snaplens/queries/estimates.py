@@ -85,7 +85,7 @@ def match_systems_without_ids(spark: SparkSession, data_dir: str, output_dir: st
 
 
 def transitions_after_matching(spark: SparkSession, data_dir: str, anchor_year: int = ANCHOR_YEAR) -> DataFrame:
-    """The cohort's transitions with matched ids as keys, and so without the false churn around editions that lack ids."""
+    """The cohort's transitions with matched ids as keys, free of the false churn around editions that lack ids."""
     panel = load_panel(spark, data_dir)
     members = with_resolved_keys(cohort_listings(panel), match_systems(panel).predictions)
     return year_transitions(members, YearWindow(anchor_year))

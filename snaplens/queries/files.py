@@ -41,7 +41,9 @@ def filter_amd_any_column(spark: SparkSession, data_dir: str) -> DataFrame:
     return layouts.amd_mentions(usable_blocks(read_table(spark, data_dir, "raw_files")))
 
 
-def convert_raw_files(spark: SparkSession, data_dir: str, output_dir: str | None = None, force: bool = False) -> DataFrame:
+def convert_raw_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, force: bool = False
+) -> DataFrame:
     """Convert new and changed files to CSV, set aside those that cannot be, and return each file's outcome."""
     release = convert(read_table(spark, data_dir, "raw_files"), Workspace(spark, output_dir), force)
     return release.read("files").select(

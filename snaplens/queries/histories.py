@@ -31,7 +31,9 @@ def system_version_history(spark: SparkSession, data_dir: str, output_dir: str |
     return release.read("history")
 
 
-def upsert_system_registry(spark: SparkSession, data_dir: str, output_dir: str | None = None, start_year: int = 2023) -> DataFrame:
+def upsert_system_registry(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, start_year: int = 2023
+) -> DataFrame:
     """Start a registry from the editions delivered before `start_year`, merge the later ones into it, and return it."""
     panel, workspace = load_panel(spark, data_dir, SPEED_LIST), Workspace(spark, output_dir)
     merge_into_registry(panel.only(f"year(modified_at) < {start_year:d}"), workspace)

@@ -30,8 +30,9 @@ def edition_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_and_type_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's system key, the kind of that key, its build year, and its rank and Rmax as numbers."""
+    listings = load_panel(spark, data_dir).rows
     figures = number("list_rank").alias("rank_number"), number("rmax").alias("rmax_number")
-    return load_panel(spark, data_dir).rows.select("row_id", "source_csv", "key_kind", "server_key", "build_year", *figures)
+    return listings.select("row_id", "source_csv", "key_kind", "server_key", "build_year", *figures)
 
 
 def validate_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,13 +53,15 @@ def dedupe_systems(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The AMD processor cohort: one listing per system and edition, with where it came from."""
-    members = with_provenance(cohort_listings(load_panel(spark, data_dir)).systems("build_year", "processor_generation"))
-    return members.select("row_id", "source_file", "source_list", "server_key", "build_year", "processor_generation")
+    cells = ("build_year", "processor_generation")
+    members = cohort_listings(load_panel(spark, data_dir)).systems(*cells)
+    return with_provenance(members).select("row_id", "source_file", "source_list", "server_key", *cells)
 
 
 def filter_amd_listings(spark: SparkSession, data_dir: str, anchor_year: int = ANCHOR_YEAR) -> DataFrame:
     """All listings that mention AMD in any descriptive cell, marked if they are recent or would join the cohort."""
-    return load_panel(spark, data_dir).rows.where(mentions_amd()).select(
+    listings = load_panel(spark, data_dir).rows.where(mentions_amd())
+    return listings.select(
         "row_id",
         "source_csv",
         "server_key",

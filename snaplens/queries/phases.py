@@ -16,13 +16,20 @@ def _reissues(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
     return read_table(spark, data_dir, "edition_reissues"), read_table(spark, data_dir, "reissued_listings")
 
 
-def build_cohort_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None, force: bool = False) -> DataFrame:
+def build_cohort_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, force: bool = False
+) -> DataFrame:
     """Store every edition's AMD processor systems, and return the manifest of their numbers."""
-    return cohort_phase.build_cohort(load_panel(spark, data_dir), Workspace(spark, output_dir), force=force).read("manifest")
+    release = cohort_phase.build_cohort(load_panel(spark, data_dir), Workspace(spark, output_dir), force=force)
+    return release.read("manifest")
 
 
 def build_year_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, anchor_year: int = ANCHOR_YEAR, force: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    anchor_year: int = ANCHOR_YEAR,
+    force: bool = False,
 ) -> DataFrame:
     """Write the year tables of the cohort stored in output_dir, and return the latest edition's recent systems.
 
@@ -36,7 +43,9 @@ def build_year_tables(
     return latest.select("server_key", "row_id", *cells, "source_file", "source_list", "window_label")
 
 
-def build_report_datasets(spark: SparkSession, data_dir: str, output_dir: str | None = None, force: bool = False) -> DataFrame:
+def build_report_datasets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, force: bool = False
+) -> DataFrame:
     """Publish the data behind the nine report pages from the phases stored in output_dir, and return its index.
 
     Without an output_dir there is no earlier run to build on, so the cohort and build-year phases are run first.
@@ -51,8 +60,8 @@ def run_analysis_phases(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, anchor_year: int = 2024, force: bool = False
 ) -> DataFrame:
     """Run the cohort, build-year and report phases for one anchor year, and return a summary per edition."""
-    workspace = Workspace(spark, output_dir)
-    runs.run_analysis(load_panel(spark, data_dir), load_rules(spark, data_dir), workspace, YearWindow(anchor_year), force)
+    panel, rules, workspace = load_panel(spark, data_dir), load_rules(spark, data_dir), Workspace(spark, output_dir)
+    runs.run_analysis(panel, rules, workspace, YearWindow(anchor_year), force)
     return runs.run_summary(workspace)
 
 
@@ -70,22 +79,28 @@ def run_all_from_raw_files(
     return workspace["year_tables"].require("set of year tables").read("edition_transitions")
 
 
-def refresh_changed_editions(spark: SparkSession, data_dir: str, output_dir: str | None = None, force: bool = False) -> DataFrame:
+def refresh_changed_editions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, force: bool = False
+) -> DataFrame:
     """Merge re-delivered files into the stored listings and cohort, and return what became of every edition.
 
-    The editions are loaded first if nothing is stored yet.
+    The editions are loaded first if nothing is stored yet, or if forced.
     """
     loaded, workspace = load_panel(spark, data_dir), Workspace(spark, output_dir)
-    if workspace["listings"].current() is None:
-        refresh.load_editions(loaded, workspace)
+    if force or workspace["listings"].current() is None:
+        refresh.load_editions(loaded, workspace, force)
     reissues, rows = _reissues(spark, data_dir)
-    merged = stored_panel(refresh.merge_reissues(reissues, rows, workspace, force))
+    merged = stored_panel(refresh.merge_reissues(reissues, rows, workspace))
     return (
         fill_editions(merged, count_by(merged))
         .join(workspace["cohort"].require("cohort").read("manifest"), "source_csv")
         .join(refresh.winning_reissues(loaded.editions, reissues).select("source_csv", "action"), "source_csv", "left")
         .selectExpr(
-            "source_csv", "list_edition", "coalesce(action, 'kept') AS action", "server_count AS row_count", "amd_server_count"
+            "source_csv",
+            "list_edition",
+            "coalesce(action, 'kept') AS action",
+            "server_count AS row_count",
+            "amd_server_count",
         )
     )
 
@@ -105,7 +120,9 @@ def refresh_transitions_after_backfill(
     return refresh.refresh_transitions(workspace, window).read("transitions")
 
 
-def rebuild_after_rule_change(spark: SparkSession, data_dir: str, output_dir: str | None = None, pattern: str = AMD_TEXT) -> DataFrame:
+def rebuild_after_rule_change(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pattern: str = AMD_TEXT
+) -> DataFrame:
     """Rebuild the stored cohort under another detection pattern, and return the effect on every edition.
 
     The cohort is stored under the usual pattern beforehand if there is none yet.

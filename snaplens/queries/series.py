@@ -18,9 +18,12 @@ def _year_counts(panel: Panel, window: YearWindow) -> dict[str, DataFrame]:
     return {"cohort": members, "gpu": materialize(trends.year_counts_within(gpu_listings(panel), years))}
 
 
-def build_year_window(spark: SparkSession, data_dir: str, anchor_years: tuple[int, ...] = (2024, 2026, 2030, 2040)) -> DataFrame:
+def build_year_window(
+    spark: SparkSession, data_dir: str, anchor_years: tuple[int, ...] = (2024, 2026, 2030, 2040)
+) -> DataFrame:
     """For several anchor years, the recent build years that have cohort systems, or all of them if none has."""
-    windows = years_with_data(cohort_listings(load_panel(spark, data_dir)).systems("build_year"), *map(YearWindow, anchor_years))
+    members = cohort_listings(load_panel(spark, data_dir)).systems("build_year")
+    windows = years_with_data(members, *map(YearWindow, anchor_years))
     years = windows.selectExpr("*", "posexplode(years) AS (newer_years, build_year)")
     return years.selectExpr("anchor_year", "build_year", "newer_years + 1 AS place", "is_fallback")
 

@@ -9,6 +9,10 @@ from importlib.resources import files
 
 def statements() -> dict[str, str]:
     """The complete statement of each query that has one. The input tables are expected as views under their names."""
-    texts = {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in files(__name__).iterdir() if file.name.endswith(".sql")}
+    texts = {
+        file.name.removesuffix(".sql"): file.read_text("utf-8")
+        for file in files(__name__).iterdir()
+        if file.name.endswith(".sql")
+    }
     terms = texts.pop("_terms")
     return {name: f"{terms}SELECT * FROM (\n{texts[name]})" for name in sorted(texts)}

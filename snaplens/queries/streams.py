@@ -11,7 +11,7 @@ from snaplens.plans.workspace import Workspace
 from snaplens.queries.inputs import ANCHOR_YEAR
 from snaplens.sources.tables import read_table, stream_table
 from snaplens.streaming import listings
-from snaplens.streaming.raw_files import keep_loaded_files
+from snaplens.streaming.raw_files import file_states, keep_loaded_files
 
 
 def _arriving(spark: SparkSession, data_dir: str) -> Panel:
@@ -22,8 +22,7 @@ def stream_raw_file_loads(spark: SparkSession, data_dir: str, output_dir: str |
     """Load list files as they arrive, each new version replacing the old, and return the state of every file."""
     target = Workspace(spark, output_dir)["loaded_files"]
     keep_loaded_files(stream_table(spark, data_dir, "raw_files"), target).awaitTermination()
-    files = target.require("batch").read("files")
-    return files.select("feed_id", "file_name", "file_id", "version_count", "outcome", "row_count", "amd_server_count")
+    return file_states(target.require("batch"))
 
 
 def stream_cohort_counts(

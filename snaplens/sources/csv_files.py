@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from snaplens.sources.file_system import FileSystem
 
 # By default Spark escapes with backslashes, trims cells when writing, and ends a record at any line break.
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+_DIALECT = {**CSV_QUOTING, "header": True, "lineSep": "\n"}
 CSV_WRITE_OPTIONS = {**_DIALECT, "quoteAll": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 CSV_READ_OPTIONS = {**_DIALECT, "multiLine": True}
 
@@ -34,7 +35,8 @@ def path_name(column: str) -> Column:
     """A CSV file's name as part of a path: itself, or a harmless version with its hash if it is unsafe or too long."""
     harmless = F.regexp_replace(column, _UNSAFE_CHARACTER, "_")
     is_usable = (harmless == F.col(column)) & F.octet_length(column).between(1, _MAX_NAME_BYTES)
-    return F.when(is_usable, harmless).otherwise(F.format_string("%s~%s.csv", F.substring(harmless, 1, 45), F.md5(column)))
+    substitute = F.format_string("%s~%s.csv", F.substring(harmless, 1, 45), F.md5(column))
+    return F.when(is_usable, harmless).otherwise(substitute)
 
 
 def write_whole_files(headers: DataFrame, rows: DataFrame, path: str, file: Sequence[str]) -> None:
@@ -48,7 +50,8 @@ def write_whole_files(headers: DataFrame, rows: DataFrame, path: str, file: Sequ
     )
     # The number of tasks is given, so that Spark does not merge them by size: the cost is per file, not per byte.
     tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = lines.withColumn(file[-1], path_name(file[-1])).repartition(tasks, *file).sortWithinPartitions(*file, "row_no")
+    named = lines.withColumn(file[-1], path_name(file[-1]))
+    ordered = named.repartition(tasks, *file).sortWithinPartitions(*file, "row_no")
     if mounted := FileSystem(lines.sparkSession, path).mounted_path(path):
         place = " || '/' || ".join(f"'{column}=' || {column}" for column in file)
         _write_plain_files(ordered.selectExpr(f"{place} AS file", "line"), mounted)

@@ -32,7 +32,17 @@ _SHEET_COLUMNS = 16_384
 _ROWS_TYPE = pa.list_(pa.list_(pa.string()))
 
 # What the standard library raises for bytes that are not the text, archive or XML that their name promises.
-_DAMAGE = (ValueError, LookupError, EOFError, OSError, RuntimeError, SyntaxError, csv.Error, zipfile.BadZipFile, zlib.error)
+_DAMAGE = (
+    ValueError,
+    LookupError,
+    EOFError,
+    OSError,
+    RuntimeError,
+    SyntaxError,
+    csv.Error,
+    zipfile.BadZipFile,
+    zlib.error,
+)
 
 
 def _delimited_rows(content: bytes, separator: str) -> Iterator[list[str]]:

@@ -25,13 +25,13 @@ class FileSystem:
             return []
         return [entry.getPath().getName() for entry in self._store.listStatus(self._path(folder))]
 
-    def read_text(self, path: str) -> str | None:
-        """The content of a small text file, or None if it does not exist."""
+    def read_bytes(self, path: str, limit: int = 2**31 - 1) -> bytes:
+        """The content of a small file, or the start of a large one. Empty if the file does not exist."""
         if not self.exists(path):
-            return None
+            return b""
         stream = self._store.open(self._path(path))
         try:
-            return stream.readAllBytes().decode()
+            return stream.readNBytes(limit)
         finally:
             stream.close()
 

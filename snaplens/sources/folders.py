@@ -1,7 +1,7 @@
 """Reading list files straight from folders. Spark skips names that start with a dot or an underscore."""
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +12,15 @@ from snaplens.functions.headers import OPTIONAL_ROLES, ROLES, header_forms, posi
 from snaplens.functions.keys import KEY_SOURCES, derived_columns
 from snaplens.operators.ordered import number_slices
 from snaplens.panel import Panel
-from snaplens.session import concurrently
-from snaplens.sources.decoding import MISSING_MARKS, SEPARATORS
+from snaplens.sources.csv_files import CSV_QUOTING
+from snaplens.sources.decoding import MISSING_MARKS, SEPARATORS, decode_file
 from snaplens.sources.file_system import FileSystem
 from snaplens.sources.raw_files import with_source_csv
 from snaplens.sources.scratch import LOCAL_ROWS, as_table, local_copy
 from snaplens.sources.tables import SCHEMAS, literal_path
 
 _ALL_ROLES = ROLES | OPTIONAL_ROLES
+_MAX_HEADER_BYTES = 1 << 18
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,13 +34,15 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_raw_folders(spark: SparkSession, folders: Mapping[int, str]) -> DataFrame:
     """The files in each feed's folder as a raw_files table. A folder that does not exist has none."""
-    columns = ("xxhash64(path, modified_at) AS file_id", "bigint({}) AS feed_id", "file_name", "modified_at", "file_bytes")
     feeds = [
-        _files(spark, folder).selectExpr(*[column.format(feed_id) for column in columns])
+        _files(spark, folder).withColumn("feed_id", F.lit(feed_id).cast("bigint"))
         for feed_id, folder in folders.items()
         if FileSystem(spark, folder).exists(folder)
     ]
-    return reduce(DataFrame.union, feeds) if feeds else spark.createDataFrame([], SCHEMAS["raw_files"])
+    if not feeds:
+        return spark.createDataFrame([], SCHEMAS["raw_files"])
+    files = reduce(DataFrame.union, feeds).withColumn("file_id", F.xxhash64("feed_id", "file_name", "modified_at"))
+    return files.select("file_id", "feed_id", "file_name", "modified_at", "file_bytes")
 
 
 def read_csv_editions(spark: SparkSession, folder: str, list_name: str = "perf", multiline: bool = True) -> Panel:
@@ -48,7 +51,29 @@ def read_csv_editions(spark: SparkSession, folder: str, list_name: str = "perf",
     Spark binds the columns of a scan by position, so there is one scan per distinct header. If no cell holds a line
     break, turn `multiline` off, which lets many tasks share a file.
     """
-    if not FileSystem(spark, folder).exists(folder):
+    files = _with_role_places(_delimited_files(spark, folder))
+    layouts = files.groupBy("file_format", "header").agg(
+        F.expr("collect_list(path) AS paths"), F.expr("first(places) AS places")
+    )
+    scanned = reduce(DataFrame.union, [_scan(spark, layout, multiline) for layout in layouts.collect()])
+    listings = number_slices(as_table(scanned), ["source_csv"]).withColumn("row_id", F.expr("place - 1"))
+    editions = files.withColumn("list_name", F.lit(list_name)).selectExpr(
+        "source_csv", "list_name", "modified_at", "map_keys(places) AS present_columns"
+    )
+    return Panel.of(editions, listings.withColumns(derived_columns()).drop("place", "group_size"))
+
+
+def _with_role_places(files: DataFrame) -> DataFrame:
+    """Add `places`, a map from each role that a file has to the place of its column."""
+    places = F.map_from_arrays(F.lit(list(_ALL_ROLES)), F.array(*[position(*tests) for tests in _ALL_ROLES.values()]))
+    bound = F.map_filter(places, lambda _, place: place.isNotNull())
+    return files.withColumn("header_forms", header_forms("header")).withColumn("places", bound)
+
+
+def _delimited_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's CSV and TSV files with their headers. Only the start of each is read."""
+    store = FileSystem(spark, folder)
+    if not store.exists(folder):
         raise MissingInputError(f"There is no folder {folder}")
     listed = with_source_csv(_files(spark, folder).drop("file_bytes")).withColumn("file_format", suffix("file_name"))
     catalog = local_copy(listed.where(F.col("file_format").isin(*SEPARATORS)))
@@ -60,31 +85,22 @@ def read_csv_editions(spark: SparkSession, folder: str, list_name: str = "perf",
     if len({file.source_csv for file in files}) < len(files):
         raise ValueError(f"Two files in {folder} differ only in their suffix")
 
-    headers = concurrently(spark, [partial(_header, spark, file) for file in files])
-    bound = (
-        catalog.join(spark.createDataFrame(headers, "path string, header array<string>"), "path")
-        .withColumn("header_forms", header_forms("header"))
-        .withColumn("places", F.create_map(*[part for role, tests in _ALL_ROLES.items() for part in (F.lit(role), position(*tests))]))
-        .withColumn("places", F.map_filter("places", lambda _, place: place.isNotNull()))
-    )
-    layouts = bound.groupBy("file_format", "header").agg(F.collect_list("path").alias("paths"), F.first("places").alias("places"))
-    scanned = reduce(DataFrame.union, [_scan(spark, layout, multiline) for layout in layouts.collect()])
-    listings = number_slices(as_table(scanned), ["source_csv"]).withColumn("row_id", F.expr("place - 1"))
-    editions = bound.select("source_csv", F.lit(list_name).alias("list_name"), "modified_at", F.map_keys("places").alias("present_columns"))
-    return Panel.of(editions, listings.withColumns(derived_columns()).drop("place", "group_size"))
+    headers = [(file.path, _header(store, file)) for file in files]
+    return catalog.join(spark.createDataFrame(headers, "path string, header array<string>"), "path")
 
 
-def _header(spark: SparkSession, file: Row) -> tuple[str, list[str]]:
-    first = spark.read.csv(literal_path(file.path), sep=SEPARATORS[file.file_format], escape='"', multiLine=True).first()
-    if first is None:
+def _header(store: FileSystem, file: Row) -> list[str]:
+    start = store.read_bytes(file.path, _MAX_HEADER_BYTES).decode("utf-8", "ignore").encode()
+    header, _ = decode_file(start, file.file_format, header_only=True)
+    if header is None:
         raise ValueError(f"{file.path} has no header")
-    return file.path, [cell or "" for cell in first]
+    return header
 
 
 def _scan(spark: SparkSession, layout: Row, multiline: bool) -> DataFrame:
     """The role cells of the files with one header, with the split and the place in it at which each row was read."""
     schema = ", ".join(f"_c{place} string" for place in range(len(layout.header)))
-    options = {"sep": SEPARATORS[layout.file_format], "header": True, "escape": '"', "multiLine": multiline}
+    options = {"sep": SEPARATORS[layout.file_format], "header": True, "multiLine": multiline, **CSV_QUOTING}
     rows = spark.read.csv([literal_path(path) for path in layout.paths], schema, **options)
     cells = {role: F.col(f"_c{layout.places[role]}") if role in layout.places else F.lit("") for role in _ALL_ROLES}
     located = rows.select(

@@ -67,7 +67,9 @@ def catalog(raw_files: DataFrame) -> DataFrame:
     )
 
 
-def decode(raw_files: DataFrame, files: DataFrame, only_if: Column | None = None, header_only: bool = False) -> DataFrame:
+def decode(
+    raw_files: DataFrame, files: DataFrame, only_if: Column | None = None, header_only: bool = False
+) -> DataFrame:
     """Decode the chosen `files`, which need a file_id and a file_format, into blocks.
 
     Files in an unreadable format, and those that fail `only_if`, are not opened and get a null header. With
@@ -105,6 +107,7 @@ def file_rows(blocks: DataFrame) -> DataFrame:
 
 def scan_cells(raw_files: DataFrame, *formats: str) -> DataFrame:
     """Every cell of the newest version of every undamaged file in the given formats, with its place and header."""
-    files = newest_versions(raw_files).where(F.col("file_format").isin(*formats)).select("file_id", "file_format")
-    cells = file_rows(decode(raw_files, files)).selectExpr("*", "posexplode(cells) AS (column_no, cell)")
+    wanted = raw_files.where(suffix("file_name").isin(*formats))
+    blocks = decode(wanted, newest_versions(wanted).select("file_id", "file_format"))
+    cells = file_rows(blocks).selectExpr("*", "posexplode(cells) AS (column_no, cell)")
     return cells.selectExpr("file_id", "row_no", "column_no", "header[column_no] AS header", "cell")

@@ -44,7 +44,12 @@ class Release:
         return f"{self.series.path(self.number)}/{name}"
 
     def write(
-        self, name: str, df: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet", keep: Sequence[int] = ()
+        self,
+        name: str,
+        df: DataFrame,
+        partition_by: Sequence[str] = (),
+        file_format: str = "parquet",
+        keep: Sequence[int] = (),
     ) -> None:
         """Write a table. `keep` names earlier releases whose part of the same table still belongs to it."""
         writer = df.write.format(file_format).options(**(CSV_WRITE_OPTIONS if file_format == "csv" else {}))
@@ -96,7 +101,7 @@ class Releases:
         """The newest complete release, if there is one."""
         for number in sorted(self._numbers(), reverse=True):
             try:
-                return Release(self, number, **json.loads(self.files.read_text(f"{self.path(number)}/{_RECEIPT}") or ""))
+                return Release(self, number, **json.loads(self.files.read_bytes(f"{self.path(number)}/{_RECEIPT}")))
             except json.JSONDecodeError:
                 continue
         return None

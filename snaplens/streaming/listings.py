@@ -17,77 +17,94 @@ from snaplens.streaming import sink
 _KEY_SHARES = 1_024
 
 
-def keep_cohort_counts(panel: Panel, target: Releases, window: YearWindow, interval: str | None = None) -> StreamingQuery:
+def _newly_kept(arrived: DataFrame, previous: Release | None, system: list[str]) -> DataFrame:
+    """The arrivals that are a system's first listing so far, with held_year, the build year of the one they replace."""
+    if previous is None:
+        return arrived.selectExpr("*", "int(NULL) AS held_year")
+    members = previous.read("members")
+    # Rows mostly arrive edition by edition, so naming the batch's editions spares reading most of the log.
+    if touched := local_copy(arrived.select("source_csv").distinct()):
+        members = members.where(F.col("source_csv").isin([row.source_csv for row in touched.collect()]))
+    held = first_rows(members.join(arrived, system, "left_semi"), system)
+    held = held.selectExpr(*system, "row_id AS held_id", "build_year AS held_year")
+    return arrived.join(held, system, "left").where("held_id IS NULL OR row_id < held_id")
+
+
+def keep_cohort_counts(
+    panel: Panel, target: Releases, window: YearWindow, interval: str | None = None
+) -> StreamingQuery:
     """Maintain `counts`, the cohort's systems per edition and recent build year.
 
     A listing that comes earlier in its file can arrive later and displace a system's kept one. `members` logs each
-    listing that was kept, so that a batch adds one to the year that it brings and takes one from the year it displaces.
+    listing that was kept, so a batch can add one to the year that it brings and take one from the year it displaces.
     """
-    file = [*panel.scope, "source_csv"]
-    system, group = [*file, "server_key"], [*file, "list_edition", "build_year"]
-
-    def displacing(arrived: DataFrame, members: DataFrame) -> DataFrame:
-        held = first_rows(members.join(arrived, system, "left_semi"), system)
-        compared = arrived.join(held.selectExpr(*system, "row_id AS held_id", "build_year AS held_year"), system, "left")
-        return compared.where("held_id IS NULL OR row_id < held_id")
+    system = [*panel.scope, "source_csv", "server_key"]
+    edition = [*panel.scope, "source_csv", "list_edition"]
+    moves = "stack(2, build_year, 1L, held_year, -1L) AS (build_year, server_count)"
 
     def step(batch: DataFrame, previous: Release | None, release: Release) -> None:
-        arrived = first_rows(batch, system)
-        kept = displacing(arrived, previous.read("members")) if previous else arrived.selectExpr("*", "int(NULL) AS held_year")
-        with sink.cached(kept):
+        with (
+            sink.cached(first_rows(batch, system)) as arrived,
+            sink.cached(_newly_kept(arrived, previous, system)) as kept,
+        ):
             entries = kept.select(*system, "row_id", "build_year")
-            sink.append(release, previous, "members", entries, lambda log: first_rows(log, system))
-            changes = kept.selectExpr(*file, "list_edition", "stack(2, build_year, 1L, held_year, -1L) AS (build_year, server_count)")
-            changes = changes.where(window.holds())
-            counts = (changes.unionByName(previous.read("counts")) if previous else changes).groupBy(*group)
-            release.write("counts", counts.agg(F.expr("sum(server_count) AS server_count")).where("server_count > 0"))
-
-    return sink.start(cohort_listings(panel).rows.select(*group, "server_key", "row_id"), target, step, interval)
+            sink.append(release, previous, "members", entries, compact=lambda log: first_rows(log, system))
+            changes = kept.selectExpr(*edition, moves).where(window.holds())
+            if previous:
+                changes = changes.unionByName(previous.read("counts"))
+            counts = changes.groupBy(*edition, "build_year").agg(F.expr("sum(server_count) AS server_count"))
+            release.write("counts", counts.where("server_count > 0"))
+
+    arriving = cohort_listings(panel).rows.select(*edition, "server_key", "row_id", "build_year")
+    return sink.start(arriving, target, step, interval)
+
+
+def _churn_from_sizes(panel: Panel, sizes: DataFrame) -> DataFrame:
+    """A cohort is the later side of its own pair and the earlier side of the next."""
+    uses = sizes.selectExpr("*", "explode(array(0, 1)) AS step")
+    per_pair = uses.groupBy(*panel.scope, F.expr("edition_seq + step AS edition_seq")).agg(
+        F.expr("sum(count) FILTER (WHERE step = 1 AND NOT is_union) AS earlier"),
+        F.expr("sum(count) FILTER (WHERE step = 0 AND NOT is_union) AS later"),
+        F.expr("sum(count) FILTER (WHERE step = 0 AND is_union) AS either"),
+    )
+    pairs = panel.pairs().join(per_pair, panel.edition, "left").fillna(0)
+    return pairs.selectExpr(
+        *panel.scope,
+        "previous_source_csv",
+        "current_source_csv",
+        "earlier + later - either AS retained",
+        "either - earlier AS added",
+        "either - later AS dropped",
+    )
 
 
 def keep_edition_churn(panel: Panel, target: Releases, interval: str | None = None) -> StreamingQuery:
     """Maintain `churn`, the cohort systems retained, added and dropped between consecutive editions.
 
-    These counts can fall as rows arrive, but they follow from the sizes of sets that only grow: each cohort, and
-    the union of each two neighbours. So Spark's own deduplication and counting keep all the state. The sets are
-    numbered so that 2n is the cohort of edition n and 2n - 1 its union with the one before.
+    These counts can fall as rows arrive, but they follow from the sizes of sets that only grow: each edition's cohort,
+    and its union with the one before. So Spark's own deduplication and counting keep all the state.
     """
-    scope = panel.scope
+    sets = "stack(3, edition_seq, false, edition_seq, true, edition_seq + 1, true) AS (edition_seq, is_union)"
     sizes = (
         cohort_listings(panel)
         .rows.selectExpr(*panel.edition, "server_key", f"pmod(xxhash64(row_id), {_KEY_SHARES}) AS share")
         .dropDuplicates()
-        .selectExpr(*scope, "server_key", "explode(sequence(2 * edition_seq - 1, 2 * edition_seq + 1)) AS set_no")
+        .selectExpr(*panel.scope, "server_key", sets)
         .dropDuplicates()
-        .groupBy(*scope, "set_no")
+        .groupBy(*panel.edition, "is_union")
         .count()
     )
 
     def step(batch: DataFrame, _: Release | None, release: Release) -> None:
-        uses = batch.selectExpr("*", "explode(sequence(int((set_no + 1) div 2), int(set_no div 2) + 1)) AS edition_seq")
-        per_pair = uses.groupBy(*panel.edition).agg(
-            *[
-                F.expr(f"sum(count) FILTER (WHERE set_no = 2 * edition_seq - {back}) AS {name}")
-                for back, name in enumerate(("later", "either", "earlier"))
-            ]
-        )
-        churn = panel.pairs().join(per_pair, panel.edition, "full").fillna(0).where("current_source_csv IS NOT NULL")
-        release.write(
-            "churn",
-            churn.selectExpr(
-                *scope,
-                "previous_source_csv",
-                "current_source_csv",
-                "earlier + later - either AS retained",
-                "either - earlier AS added",
-                "either - later AS dropped",
-            ),
-        )
+        release.write("set_sizes", batch)
+        release.write("churn", _churn_from_sizes(panel, release.read("set_sizes")))
 
     return sink.start(sizes, target, step, interval, output_mode="complete")
 
 
-def keep_country_leaderboards(panel: Panel, target: Releases, limit: int = 3, interval: str | None = None) -> StreamingQuery:
+def keep_country_leaderboards(
+    panel: Panel, target: Releases, limit: int = 3, interval: str | None = None
+) -> StreamingQuery:
     """Maintain `leaderboards`, the best-ranked AMD processor listings of each edition and country.
 
     A listing that has dropped off a board can never return to it, so the boards are all the state there is.

@@ -1,4 +1,8 @@
-"""Loading list files as they arrive, each new version taking the place of the old one."""
+"""Loading list files as they arrive, each new version taking the place of the old one.
+
+A batch only appends: to `log`, how many versions of each name it brought and how the newest fared, and to `blocks`,
+the decoded rows. `file_states` and `loaded_rows` show the outcome, with nothing of the superseded versions.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,55 +15,57 @@ from snaplens.sources.releases import Release, Releases
 from snaplens.streaming import sink
 
 _NAME = ["feed_id", "file_name"]
-_STATUS = ["modified_at", "file_id", "outcome", "row_count", "amd_server_count"]
 
+_OUTCOME = f"""CASE
+    WHEN file_format NOT IN {READABLE_FORMATS} THEN 'unsupported'
+    WHEN header IS NULL THEN 'damaged'
+    ELSE 'loaded' END"""
 
-def _newer(arrived: DataFrame, known: DataFrame) -> DataFrame:
-    loaded = known.selectExpr(*_NAME, "(modified_at, file_id) AS loaded")
-    return arrived.join(loaded, _NAME, "left").where("loaded IS NULL OR (modified_at, file_id) > loaded").drop("loaded")
 
+def keep_loaded_files(raw_files: DataFrame, target: Releases, interval: str | None = None) -> StreamingQuery:
+    """Load a stream of raw_files. A version is decoded only if it is the newest so far, even if it proves damaged."""
+    return sink.start(raw_files, target, _load_batch, interval)
 
-def _statuses(blocks: DataFrame) -> DataFrame:
-    cohorts = harmonize(blocks).where(has_amd_generation()).groupBy("file_id").agg(F.expr("count(DISTINCT server_key) AS members"))
-    return (
-        file_heads(blocks)
-        .join(cohorts, "file_id", "left")
-        .selectExpr(
-            *_NAME,
-            "modified_at",
-            "file_id",
-            f"""CASE WHEN file_format NOT IN {READABLE_FORMATS} THEN 'unsupported'
-                     WHEN header IS NULL THEN 'damaged'
-                     ELSE 'loaded' END AS outcome""",
-            "row_count",
-            "if(header IS NULL, NULL, coalesce(members, 0)) AS amd_server_count",
-        )
+
+def file_states(release: Release) -> DataFrame:
+    """For every source file: its newest version, its number of versions, and the outcome and sizes of its load."""
+    return _condensed(release.read("log")).select(
+        *_NAME, "status.file_id", "version_count", "status.outcome", "status.row_count", "status.amd_server_count"
     )
 
 
+def loaded_rows(release: Release) -> DataFrame:
+    """The harmonized rows of the newest version of every loaded file."""
+    return harmonize(_of_newest_versions(release.read("blocks"), release))
+
+
 def _load_batch(batch: DataFrame, previous: Release | None, release: Release) -> None:
     arrived = with_source_csv(newest_versions(batch))
-    winners = _newer(arrived, previous.read("files")) if previous else arrived
+    winners = _unless_outdated(arrived, previous.read("log")) if previous else arrived
     with sink.cached(decode(batch, winners.drop("version_count", "stem"))) as blocks:
-        news = _statuses(blocks).unionByName(arrived.select(*_NAME, "version_count"), allowMissingColumns=True)
-        files = (news.unionByName(previous.read("files")) if previous else news).groupBy(*_NAME)
-        newest = files.agg(F.expr("sum(version_count) AS version_count"), F.max(F.struct(*_STATUS)).alias("status"))
-        release.write("files", newest.select(*_NAME, "version_count", "status.*"))
-        sink.append(release, previous, "blocks", blocks, lambda stored: _current(stored, release))
+        entries = arrived.select(*_NAME, "version_count").join(_statuses(blocks), _NAME, "left")
+        sink.append(release, previous, "log", entries, compact=_condensed)
+        sink.append(release, previous, "blocks", blocks, compact=lambda stored: _of_newest_versions(stored, release))
 
 
-def _current(blocks: DataFrame, release: Release) -> DataFrame:
-    return blocks.join(release.read("files"), "file_id", "left_semi")
+def _unless_outdated(arrived: DataFrame, log: DataFrame) -> DataFrame:
+    loaded = log.selectExpr("feed_id AS loaded_feed", "file_name AS loaded_name", "status")
+    is_newer = """loaded_feed = feed_id AND loaded_name = file_name
+        AND (status.modified_at, status.file_id) >= (modified_at, file_id)"""
+    return arrived.join(loaded, F.expr(is_newer), "left_anti")
 
 
-def keep_loaded_files(raw_files: DataFrame, target: Releases, interval: str | None = None) -> StreamingQuery:
-    """Maintain `files`, the state of the newest version of every source file, and the rows behind `loaded_rows`.
+def _statuses(blocks: DataFrame) -> DataFrame:
+    members = harmonize(blocks).where(has_amd_generation())
+    sizes = members.groupBy("file_id").agg(F.expr("count(DISTINCT server_key) AS members"))
+    cohort_size = "if(header IS NULL, NULL, coalesce(members, 0))"
+    status = f"struct(modified_at, file_id, {_OUTCOME} AS outcome, row_count, {cohort_size} AS amd_server_count)"
+    return file_heads(blocks).join(sizes, "file_id", "left").selectExpr(*_NAME, f"{status} AS status")
 
-    A version is decoded only if it is newer than the one loaded. A damaged version hides a sound older one.
-    """
-    return sink.start(raw_files, target, _load_batch, interval)
 
+def _condensed(log: DataFrame) -> DataFrame:
+    return log.groupBy(*_NAME).agg(F.expr("sum(version_count) AS version_count"), F.expr("max(status) AS status"))
 
-def loaded_rows(release: Release) -> DataFrame:
-    """The harmonized rows of the newest version of every loaded file."""
-    return harmonize(_current(release.read("blocks"), release))
+
+def _of_newest_versions(blocks: DataFrame, release: Release) -> DataFrame:
+    return blocks.join(file_states(release), "file_id", "left_semi")

@@ -76,7 +76,13 @@ def panel_of(spark: SparkSession, listings: Mapping[str, Sequence[Mapping]], *ed
 
 
 def raw_file(file_id: int, file_name: str, content: bytes, modified: float = 0, feed_id: int = 1) -> dict:
-    return {"file_id": file_id, "feed_id": feed_id, "file_name": file_name, "modified_at": day(modified), "file_bytes": content}
+    return {
+        "file_id": file_id,
+        "feed_id": feed_id,
+        "file_name": file_name,
+        "modified_at": day(modified),
+        "file_bytes": content,
+    }
 
 
 def delimited(rows: Iterable[Sequence], separator: str = ",", **dialect: object) -> bytes:
@@ -93,11 +99,12 @@ def read_csv_file(path: Path) -> list[list[str]]:
 def workbook_from_xml(rows_xml: str, strings_xml: str | None = None) -> bytes:
     """A workbook whose first sheet is not the first member by name."""
     links = [("first", "worksheet", "worksheets/sheet2.xml"), ("second", "worksheet", "/xl/worksheets/sheet1.xml")]
+    sheets = '<sheet name="List" sheetId="7" r:id="first"/><sheet name="Notes" sheetId="1" r:id="second"/>'
+    sheet = f'<worksheet xmlns="{_SHEET_NS}"><sheetData>%s</sheetData></worksheet>'
     members = {
-        "xl/workbook.xml": f'<workbook xmlns="{_SHEET_NS}" xmlns:r="{_LINK_NS}"><sheets>'
-        '<sheet name="List" sheetId="7" r:id="first"/><sheet name="Notes" sheetId="1" r:id="second"/></sheets></workbook>',
-        "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{_SHEET_NS}"><sheetData><row><c><v>0</v></c></row></sheetData></worksheet>',
-        "xl/worksheets/sheet2.xml": f'<worksheet xmlns="{_SHEET_NS}"><sheetData>{rows_xml}</sheetData></worksheet>',
+        "xl/workbook.xml": f'<workbook xmlns="{_SHEET_NS}" xmlns:r="{_LINK_NS}"><sheets>{sheets}</sheets></workbook>',
+        "xl/worksheets/sheet1.xml": sheet % "<row><c><v>0</v></c></row>",
+        "xl/worksheets/sheet2.xml": sheet % rows_xml,
     }
     if strings_xml is not None:
         links.append(("strings", "sharedStrings", "/xl/words.xml"))

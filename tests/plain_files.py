@@ -13,7 +13,9 @@ from xml.dom import minidom
 
 from tests.builders import rows_of
 
-MISSING = "|N/A|n/a|NA|<NA>|#N/A|#NA|#N/A N/A|None|NULL|null|NaN|nan|-NaN|-nan|1.#IND|-1.#IND|1.#QNAN|-1.#QNAN".split("|")
+MISSING = "|N/A|n/a|NA|<NA>|#N/A|#NA|#N/A N/A|None|NULL|null|NaN|nan|-NaN|-nan|1.#IND|-1.#IND|1.#QNAN|-1.#QNAN".split(
+    "|"
+)
 
 # For each role, the patterns to try in turn on the normal form of a header.
 ROLE_PATTERNS = {
@@ -60,7 +62,10 @@ def _sheet_rows(content: bytes) -> list[list[str]]:
     def text(element: minidom.Element, tag: str) -> str:
         return "".join(node.data for part in element.getElementsByTagName(tag) for node in part.childNodes)
 
-    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in elements("_rels/workbook.xml.rels", "Relationship")}
+    targets = {
+        link.getAttribute("Id"): link.getAttribute("Target")
+        for link in elements("_rels/workbook.xml.rels", "Relationship")
+    }
     has_strings = "xl/sharedStrings.xml" in archive.namelist()
     shared = [text(item, "t") for item in elements("sharedStrings.xml", "si")] if has_strings else []
     rows = []
@@ -104,7 +109,9 @@ class PlainFile:
 
     @property
     def list_edition(self) -> int:
-        return int([*re.findall(r"20\d{4}", self.stem), *[f"{year}00" for year in re.findall(r"20\d\d", self.stem)], 0][0])
+        return int(
+            [*re.findall(r"20\d{4}", self.stem), *[f"{year}00" for year in re.findall(r"20\d\d", self.stem)], 0][0]
+        )
 
     @cached_property
     def lines(self) -> list[list[str]]:
@@ -137,7 +144,9 @@ class PlainFile:
         return [" ".join(re.findall("[a-z0-9]+", header.lower())) for header in self.header]
 
     def find(self, *patterns: str) -> int | None:
-        return next((place for pattern in patterns for place, form in enumerate(self.forms) if re.search(pattern, form)), None)
+        return next(
+            (place for pattern in patterns for place, form in enumerate(self.forms) if re.search(pattern, form)), None
+        )
 
     @cached_property
     def roles(self) -> dict[str, int]:
@@ -165,7 +174,9 @@ class PlainFile:
     @cached_property
     def cohort(self) -> dict[str, list]:
         members = {}
-        for row_no, row in enumerate(row for row in self.rows if has(r"\bamd\b", self.cell(row, "processor_generation"))):
+        for row_no, row in enumerate(
+            row for row in self.rows if has(r"\bamd\b", self.cell(row, "processor_generation"))
+        ):
             members.setdefault(self.key(row, row_no), row)
         return members
 
@@ -175,7 +186,11 @@ def source_files(data_dir: str) -> list[PlainFile]:
     """All source files, in edition order within each feed."""
     saved = sorted(rows_of(data_dir, "raw_files"), key=lambda file: (file["modified_at"], file["file_id"]))
     versions = Counter((file["feed_id"], file["file_name"]) for file in saved)
-    newest = {(file["feed_id"], file["file_name"]): file for file in saved if has(r"^[^.].*\.(csv|tsv|xlsx?)$", file["file_name"])}
+    newest = {
+        (file["feed_id"], file["file_name"]): file
+        for file in saved
+        if has(r"^[^.].*\.(csv|tsv|xlsx?)$", file["file_name"])
+    }
     files = [PlainFile(file["file_id"], *key, file["file_bytes"], versions[key]) for key, file in newest.items()]
     stems = Counter((file.feed_id, file.stem) for file in files)
     for file in files:

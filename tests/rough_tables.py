@@ -8,29 +8,135 @@ from random import Random
 from snaplens.functions.default_rules import DEFAULT_RULES
 from tests.builders import add_part, day, delimited, edition, raw_file, workbook
 
-NUMBERS = ["1", "2", "2.0", "3", "9", "10", "7.5", "0.25", "1e2", "+4", ".5", "6.", "0", "-3", "1,204.5", "1d", "inf", "1e999", "tbd"]
-CPUS = ["AMD Korvin", "amd Sarnet", "AMD Zen-4", "x (AMD)", "EPYC 7763", "AMD64", "éAMD", "Xeon Orrel", "Grace", "ARMv8.2", "Zorvex 9"]
+NUMBERS = [
+    "1",
+    "2",
+    "2.0",
+    "3",
+    "9",
+    "10",
+    "7.5",
+    "0.25",
+    "1e2",
+    "+4",
+    ".5",
+    "6.",
+    "0",
+    "-3",
+    "1,204.5",
+    "1d",
+    "inf",
+    "1e999",
+    "tbd",
+]
+CPUS = [
+    "AMD Korvin",
+    "amd Sarnet",
+    "AMD Zen-4",
+    "x (AMD)",
+    "EPYC 7763",
+    "AMD64",
+    "éAMD",
+    "Xeon Orrel",
+    "Grace",
+    "ARMv8.2",
+    "Zorvex 9",
+]
 VALUES = {
     "list_rank": NUMBERS,
     "system_id": [*map(str, range(45)), "7.0", "8.0", "9.0.0", "nan", "MI250"],
     "system_name": [*[f"Node {number}" for number in range(150)], "Cluster A", "nan", "Instinct", "星"],
-    "site": ["Alba Lab", "Alba Lob", "Alba  Lab", "Alb Lab", "Abla Lab", "a", "b", "ab", "ba", "🚀 Cloud", "🛰 Cloud", "Cloud"],
+    "site": [
+        "Alba Lab",
+        "Alba Lob",
+        "Alba  Lab",
+        "Alb Lab",
+        "Abla Lab",
+        "a",
+        "b",
+        "ab",
+        "ba",
+        "🚀 Cloud",
+        "🛰 Cloud",
+        "Cloud",
+    ],
     "site_id": ["70001"] * 6 + ["70001.0", "2", "2.0", "3", "4", "5"],
     "country": ["Unknown", "*", "ardessa", "Ébrin", *[f"Land {letter}" for letter in "ABCDEFGHIJKL"]],
     "market_segment": ["Academic", '"', '""', "\\", 'a\\"b', "N/A", "#note", "null"],
-    "manufacturer": ["Asus", "Cray Inc.", "IBM/Lenovo", "Hewlett-Packard", "hp\xa0enterprise", "Unknown", *[f"Maker {n}" for n in range(25)]],
-    "year_built": ["2019", "2021", "2022", "2024", "2024", "2024.0", "2025", "2.026e3", "2031", "2024.5", "3e10", "tbd", "-5"],
-    "computer": ["Rack, liquid", 'The "big"\none', "two\r\nlines", "lone\rreturn", "air MI210 nodes", "H100 pod", "water  cooled"],
+    "manufacturer": [
+        "Asus",
+        "Cray Inc.",
+        "IBM/Lenovo",
+        "Hewlett-Packard",
+        "hp\xa0enterprise",
+        "Unknown",
+        *[f"Maker {n}" for n in range(25)],
+    ],
+    "year_built": [
+        "2019",
+        "2021",
+        "2022",
+        "2024",
+        "2024",
+        "2024.0",
+        "2025",
+        "2.026e3",
+        "2031",
+        "2024.5",
+        "3e10",
+        "tbd",
+        "-5",
+    ],
+    "computer": [
+        "Rack, liquid",
+        'The "big"\none',
+        "two\r\nlines",
+        "lone\rreturn",
+        "air MI210 nodes",
+        "H100 pod",
+        "water  cooled",
+    ],
     "processor": [*CPUS, "MI300A"],
     "processor_generation": CPUS[:4] * 2 + CPUS,
     "processor_technology": CPUS,
     "accelerator": [
-        *[f"NVIDIA {model}" for model in ("GB200", "H100/H200", "H100", "A100", "GV100", "V100", "GP100", "P100", "A40", "L4")],
-        *["Instinct MI355X", "mi300a", "AMD MI210", "Instinct MI100", "AMD Radeon", "Tesla V100", "Lumex card", "Quorix"],
-        *["Intel GPU Max 1550", "Intel GPU Max 1100", "Intel Ponte Vecchio", "Intel Max 1550", "12,288", "1_0", "1__0", "-INF", "1d"],
+        *[
+            f"NVIDIA {model}"
+            for model in ("GB200", "H100/H200", "H100", "A100", "GV100", "V100", "GP100", "P100", "A40", "L4")
+        ],
+        *[
+            "Instinct MI355X",
+            "mi300a",
+            "AMD MI210",
+            "Instinct MI100",
+            "AMD Radeon",
+            "Tesla V100",
+            "Lumex card",
+            "Quorix",
+        ],
+        *[
+            "Intel GPU Max 1550",
+            "Intel GPU Max 1100",
+            "Intel Ponte Vecchio",
+            "Intel Max 1550",
+            "12,288",
+            "1_0",
+            "1__0",
+            "-INF",
+            "1d",
+        ],
     ],
     "accelerator_cores": NUMBERS,
-    "interconnect_family": ["Infiniband", "infiniband", "Gigabit-Ethernet", "ETHERNET", "10G Ethernet", "Unknown", "Torus", "Mesh"],
+    "interconnect_family": [
+        "Infiniband",
+        "infiniband",
+        "Gigabit-Ethernet",
+        "ETHERNET",
+        "10G Ethernet",
+        "Unknown",
+        "Torus",
+        "Mesh",
+    ],
     "total_cores": NUMBERS,
     "rmax": NUMBERS,
     "power_kw": NUMBERS,
@@ -38,7 +144,12 @@ VALUES = {
 
 # Cells are filled even in the columns that an edition lacks, so that the two cannot be confused unnoticed.
 EDITIONS = [
-    edition("PERF_199911.csv", ["system_id", "system_name", "computer", "processor_technology", "processor_generation"], 1, "archive"),
+    edition(
+        "PERF_199911.csv",
+        ["system_id", "system_name", "computer", "processor_technology", "processor_generation"],
+        1,
+        "archive",
+    ),
     edition("_no suffix", ["system_id", "system_name", "site_id", "list_rank", "year_built"], 2, "archive"),
     edition("révisé 100%: a=b [2020].v2.csv", ["system_id", "manufacturer"], 3, "Perf"),
     edition("PERF_202106.csv", ["accelerator", "processor_technology"], 500),
@@ -77,18 +188,40 @@ HEADERS = [
     {"Rank": "list_rank", "System ID": "system_id", "Name": "system_name", "Country": "country", "Year": "year_built"}
     | {"Accelerator/Co-Processor Cores": "accelerator_cores", "Accelerator/Co-Processor": "accelerator"}
     | {"Processor Generation": "processor_generation", "Interconnect Family": "interconnect_family", "R_Max": "rmax"},
-    {"Previous Rank": "total_cores", "Rank": "list_rank", "First Appearance Year": "power_kw", "BUILD_YEAR": "year_built"}
-    | {"Site ID": "site_id", "Site": "site", " Processor ": "processor", "processor  generation": "processor_generation"}
+    {
+        "Previous Rank": "total_cores",
+        "Rank": "list_rank",
+        "First Appearance Year": "power_kw",
+        "BUILD_YEAR": "year_built",
+    }
+    | {
+        "Site ID": "site_id",
+        "Site": "site",
+        " Processor ": "processor",
+        "processor  generation": "processor_generation",
+    }
     | {"Computer": "computer", 'Größe, "misc"': "market_segment", "Manufacturer": "manufacturer"},
     {"Year": "year_built", "Processor Generation": "processor_generation", "Vendor": "processor"},
-    {"System": "system_name", "Year of first appearance": "year_built", "Generation of Processor": "processor_generation"},
+    {
+        "System": "system_name",
+        "Year of first appearance": "year_built",
+        "Generation of Processor": "processor_generation",
+    },
     {"Name": "system_name", "Processor Technology": "processor_technology"},
     {"Year": "year_built"},
 ]
 LINKS = [
-    *[f'href="{link}"' for link in ("./download/a.xlsx", "../../download/./b c.xlsx", "//mirror.example/x/../download/%41.xlsx")],
+    *[
+        f'href="{link}"'
+        for link in ("./download/a.xlsx", "../../download/./b c.xlsx", "//mirror.example/x/../download/%41.xlsx")
+    ],
     *[f'href="{link}"' for link in ("/files/eco/e.xlsx", "../../../../../../files/eco/f.xlsx", "?to=/download/g.xlsx")],
-    *['HREF="HTTP://B.EXAMPLE/DOWNLOAD/FILES/ECO/H.XLSX"', "href='/x/download/i.xlsx'", 'href="/download/j.xlsx?v=1"', "none"],
+    *[
+        'HREF="HTTP://B.EXAMPLE/DOWNLOAD/FILES/ECO/H.XLSX"',
+        "href='/x/download/i.xlsx'",
+        'href="/download/j.xlsx?v=1"',
+        "none",
+    ],
 ]
 
 
@@ -112,28 +245,49 @@ def _raw_files(random: Random) -> list[dict]:
     files = []
     for file_id in random.sample(range(1000), 70):
         header = random.choice(HEADERS[:3] * 2 + HEADERS)
-        rows = [list(header), *[[_cell(random, column) for column in header.values()] for _ in range(random.choice([0, 5, 14]))]]
+        rows = [
+            list(header),
+            *[[_cell(random, column) for column in header.values()] for _ in range(random.choice([0, 5, 14]))],
+        ]
         kind = random.choice(["csv", "CSV", "tsv", "xlsx", "xlsx"])
         quoting = random.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
         content = workbook(rows) if kind == "xlsx" else delimited(rows, "\t" if kind == "tsv" else ",", quoting=quoting)
         if kind != "xlsx":
-            content = random.choice([b"", b"\xef\xbb\xbf"]) + content + random.choice([b"", b"\n\r\n2024\n", b",\t" * 30])
+            content = (
+                random.choice([b"", b"\xef\xbb\xbf"]) + content + random.choice([b"", b"\n\r\n2024\n", b",\t" * 30])
+            )
         # Deliberately corrupted copies: cut short, not UTF-8, and without any bytes.
         content = random.choices([content, content[:-40] if kind == "xlsx" else content + b"\xff", b""], [16, 1, 1])[0]
-        stem = random.choice([*[f"PERF_20{year}{month}" for year in range(22, 27) for month in ("06", "11")], "list 2021", "../a/b%é"])
-        name = random.choices([f"{stem}.{kind}", f".{stem}.{kind}", f"{stem}.{kind}.bak", f"{stem}.xls", kind], [20, 1, 1, 1, 1])[0]
+        stem = random.choice(
+            [*[f"PERF_20{year}{month}" for year in range(22, 27) for month in ("06", "11")], "list 2021", "../a/b%é"]
+        )
+        name = random.choices(
+            [f"{stem}.{kind}", f".{stem}.{kind}", f"{stem}.{kind}.bak", f"{stem}.xls", kind], [20, 1, 1, 1, 1]
+        )[0]
         files.append(raw_file(file_id, name, content, random.randrange(3), feed_id=random.randrange(6)))
-    return files + [{**file, "file_id": 1000 + file["file_id"], "modified_at": day(1), "file_bytes": b"Year"} for file in files[:9]]
+    return (
+        files
+        + [
+            {**file, "file_id": 1000 + file["file_id"], "modified_at": day(1), "file_bytes": b"Year"}
+            for file in files[:9]
+        ]
+    )
 
 
 def _fetches(random: Random, feeds: list[dict]) -> list[dict]:
     fetches = []
     for fetch_id in range(160):
         feed = random.choice(feeds)
-        ending = f"/lists/{(feed['list_type'] or '').lower()}/{random.randrange(2023, 2027)}/{random.choice(['06/', '11/', '11/x', '6/'])}"
+        year, month = random.randrange(2023, 2027), random.choice(["06/", "11/", "11/x", "6/"])
+        ending = f"/lists/{(feed['list_type'] or '').lower()}/{year}/{month}"
         html = random.choice([None, *[" ".join(random.sample(LINKS, 2))] * 8])
         status = random.choice([200, 200, 200, 299, 300, 404, None])
-        page = {"page_url": feed["site_base"] + ending, "fetched_at": day(random.randrange(2)), "http_status": status, "html": html}
+        page = {
+            "page_url": feed["site_base"] + ending,
+            "fetched_at": day(random.randrange(2)),
+            "http_status": status,
+            "html": html,
+        }
         fetches.append({"fetch_id": fetch_id, "feed_id": feed["feed_id"], **page})
     return fetches + fetches[:20]
 
@@ -143,7 +297,12 @@ def write_rough_tables(folder: Path, seed: int = 1) -> str:
     random = Random(seed)
     names = [file["source_csv"] for file in EDITIONS if file["source_csv"] not in EMPTY_EDITIONS] + ["unknown.csv"]
     listings = [
-        {"row_id": row_id, "source_csv": random.choice(names), "received_at": day(random.uniform(399, 403)), **_listing(random)}
+        {
+            "row_id": row_id,
+            "source_csv": random.choice(names),
+            "received_at": day(random.uniform(399, 403)),
+            **_listing(random),
+        }
         for row_id in random.sample(range(-50, 5000), 900)
     ]
     for start in range(3):
@@ -151,7 +310,11 @@ def write_rough_tables(folder: Path, seed: int = 1) -> str:
 
     default_rules = [(*rule_set, *rule) for rule_set, rules in DEFAULT_RULES.items() for rule in rules]
     rules = [
-        dict(zip(("rule_set", "target_column", "rule_regex", "rule_label"), rule, strict=True), rule_id=place, rule_order=place // 2)
+        dict(
+            zip(("rule_set", "target_column", "rule_regex", "rule_label"), rule, strict=True),
+            rule_id=place,
+            rule_order=place // 2,
+        )
         for place, rule in enumerate(default_rules + EXTRA_RULES)
     ]
     options = [("perf", None), ("ECO", 3), ("Perf", 1), ("eco", 4), (" perf", 4), (None, 4), ("perf", 0), ("PERF", 2)]
@@ -171,13 +334,20 @@ def write_rough_tables(folder: Path, seed: int = 1) -> str:
     tables = {
         "editions": EDITIONS[::-1],
         "edition_reissues": [{"reissue_id": number, **file} for number, file in enumerate(REISSUES)],
-        "reissued_listings": [{"row_id": n, "reissue_id": random.choice([0, 1, 2, 3, 4, 99]), **_listing(random)} for n in range(6000, 6300)],
+        "reissued_listings": [
+            {"row_id": n, "reissue_id": random.choice([0, 1, 2, 3, 4, 99]), **_listing(random)}
+            for n in range(6000, 6300)
+        ],
         "label_rules": rules[::-1],
-        "cohort_filters": [{**rule, "filter_id": rule["rule_id"], "cohort_name": rule["rule_set"]} for rule in rules[-9:]],
+        "cohort_filters": [
+            {**rule, "filter_id": rule["rule_id"], "cohort_name": rule["rule_set"]} for rule in rules[-9:]
+        ],
         "feeds": feeds,
         "list_pages": _fetches(random, feeds),
         "raw_files": files,
-        "working_files": [{"feed_id": key[0], "output_path": key[1], "modified_at": time} for key, time in outputs.items()],
+        "working_files": [
+            {"feed_id": key[0], "output_path": key[1], "modified_at": time} for key, time in outputs.items()
+        ],
     }
     for name, rows in tables.items():
         add_part(folder, name, rows)

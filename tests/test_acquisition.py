@@ -78,7 +78,9 @@ def test_download_links(spark, data_dir):
         page = re.fullmatch(r"(.*)/lists/(perf|eco)/(\d{4})/(\d\d)/", fetch["page_url"])
         if page and fetch["http_status"] in range(200, 300):
             base, kind, year, month = page.groups()
-            expected.add((fetch["fetch_id"], kind, int(year + month), *workbook_of(kind, base, year, month, fetch["html"])[1:]))
+            expected.add(
+                (fetch["fetch_id"], kind, int(year + month), *workbook_of(kind, base, year, month, fetch["html"])[1:])
+            )
     assert_rows(queries.extract_download_links(spark, data_dir), expected)
 
 
@@ -104,7 +106,9 @@ def test_download_plan(spark, data_dir, workspace):
             rejected.append((feed["feed_id"], "span_below_one" if kind in LINK_PATTERNS else "unknown_list_type"))
             continue
         due = [f"{today.year - age}{month}" for age in range(span or 4) for month in ("06", "11")]
-        plan += [(feed["feed_id"], int(key), *decide(feed, kind, key[:4], key[4:])) for key in due if key <= f"{today:%Y%m}"]
+        plan += [
+            (feed["feed_id"], int(key), *decide(feed, kind, key[:4], key[4:])) for key in due if key <= f"{today:%Y%m}"
+        ]
 
     assert_rows(queries.plan_downloads(spark, data_dir, workspace.folder), plan)
     release = workspace["downloads"].current()

@@ -9,7 +9,11 @@ from tests.builders import delimited, read_csv_file, workbook
 from tests.comparing import assert_rows
 
 EARLIER = [["Name", "Year", "Processor Generation"], ["Alba", "2024", "AMD Korvin"], ['The "big",\none', "2024", "AMD"]]
-LATER = [["PROCESSOR_GENERATION", "Power (kW)", "Year", "Name"], ["AMD Korvin", "N/A", "2024.0", "Alba"], ["AMD", "7", "2025", "Cora"]]
+LATER = [
+    ["PROCESSOR_GENERATION", "Power (kW)", "Year", "Name"],
+    ["AMD Korvin", "N/A", "2024.0", "Alba"],
+    ["AMD", "7", "2025", "Cora"],
+]
 TRANSITIONS = [(2024, 2, 1, 0, 1, -1), (2025, 0, 1, 1, 0, 1)]
 
 
@@ -49,7 +53,10 @@ def test_a_split_file_keeps_its_row_order(spark, tmp_path):
         rows = read_csv_editions(spark, str(tmp_path), multiline=False).rows
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert_rows(rows.select("row_id", "server_key", "list_rank"), [(number, str(number), str(number)) for number in range(3_000)])
+    assert_rows(
+        rows.select("row_id", "server_key", "list_rank"),
+        [(number, str(number), str(number)) for number in range(3_000)],
+    )
 
 
 def test_unusable_folders(spark, folder, workspace):
@@ -64,7 +71,19 @@ def test_unusable_folders(spark, folder, workspace):
 
 
 def test_query_and_list(sample_dir, workspace, tmp_path, capsys):
-    main(["query", "top_countries", sample_dir, "--anchor-year", "2024", "--output-dir", workspace.folder, "--format", "csv"])
+    main(
+        [
+            "query",
+            "top_countries",
+            sample_dir,
+            "--anchor-year",
+            "2024",
+            "--output-dir",
+            workspace.folder,
+            "--format",
+            "csv",
+        ]
+    )
     (result,) = tmp_path.rglob("part-*.csv")
     header, *rows = read_csv_file(result)
     assert (header, len(rows)) == (["place", "country", "server_count", "source_csv"], 10)

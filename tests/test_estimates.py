@@ -38,7 +38,11 @@ def report(workspace, model):
 
 def test_distinct_systems(spark, data_dir):
     listings = load_panel(spark, data_dir).rows.where("system_id IS NOT NULL").fillna("Unknown", ["country"]).collect()
-    scopes = [(*scope, row.system_id.removesuffix(".0")) for row in listings for scope in [("country", row.country), ("world", "*")]]
+    scopes = [
+        (*scope, row.system_id.removesuffix(".0"))
+        for row in listings
+        for scope in [("country", row.country), ("world", "*")]
+    ]
     truth, result = grouped(scopes), estimates.approx_distinct_systems(spark, data_dir).collect()
     assert_rows([row[:3] for row in result], [(*key, len(ids)) for key, ids in truth.items()])
     for row in result:
@@ -48,9 +52,13 @@ def test_distinct_systems(spark, data_dir):
 def test_quantiles(spark, data_dir):
     vendor = labels.cpu_vendor(load_rules(spark, data_dir))
     systems = load_panel(spark, data_dir).systems("source_csv", "rmax", *vendor.reads).rows
-    truth = grouped(sorted(systems.select("source_csv", vendor.value, positive_number("rmax").alias("speed")).dropna().collect()))
+    truth = grouped(
+        sorted(systems.select("source_csv", vendor.value, positive_number("rmax").alias("speed")).dropna().collect())
+    )
     result = estimates.approx_rmax_quantiles(spark, data_dir).collect()
-    assert_rows([row[:4] for row in result], [(*key, p, len(values)) for key, values in truth.items() for p in (10, 50, 90, 99)])
+    assert_rows(
+        [row[:4] for row in result], [(*key, p, len(values)) for key, values in truth.items() for p in (10, 50, 90, 99)]
+    )
     for row in result:
         values, slack = truth[row[:2]], 0.01 * row.server_count + 1
         assert row.rmax_value in values
@@ -66,11 +74,15 @@ def test_edition_overlap(spark, data_dir):
 
 
 def test_sketches_beyond_their_exact_range(spark):
-    rows = spark.range(400_000).selectExpr("id AS row_id", "string(id % 2) AS source_csv", "string(id div 2 + id % 2 * 100000) AS system_id")
+    rows = spark.range(400_000).selectExpr(
+        "id AS row_id", "string(id % 2) AS source_csv", "string(id div 2 + id % 2 * 100000) AS system_id"
+    )
     listings = table(spark, "listings", []).unionByName(rows, allowMissingColumns=True)
     panel = Panel.of(table(spark, "editions", [edition("0"), edition("1")]), listings)
     assert sketches.edition_overlap(panel).first().jaccard == pytest.approx(1 / 3, abs=0.02)
-    assert sketches.distinct_systems(sketches.system_sketches(panel)).first().distinct_systems == pytest.approx(300_000, rel=0.03)
+    assert sketches.distinct_systems(sketches.system_sketches(panel)).first().distinct_systems == pytest.approx(
+        300_000, rel=0.03
+    )
 
 
 def test_exit_prediction(spark, sample_dir, workspace):
@@ -81,7 +93,6 @@ def test_exit_prediction(spark, sample_dir, workspace):
 
     chances = grouped((row.exited, row.exit_probability) for row in scored)
     area = (np.sign(np.subtract.outer(chances[True,], chances[False,])).mean() + 1) / 2
-    print("area", area)
     assert area >= 0.62
     assert report(workspace, "exit_model").first().area_under_roc == pytest.approx(area, abs=0.005)
 
@@ -91,10 +102,11 @@ def test_exit_prediction(spark, sample_dir, workspace):
 
 def test_power_estimates(spark, sample_dir, workspace):
     rows = estimates.estimate_missing_power(spark, sample_dir, workspace.folder).collect()
-    assert all(0 < row.estimated_kw < math.inf and (row.power_kw is None) == (row.data_split == "missing") for row in rows)
+    assert all(
+        0 < row.estimated_kw < math.inf and (row.power_kw is None) == (row.data_split == "missing") for row in rows
+    )
     train, test = (np.log([row[2:] for row in rows if row.data_split == split]) for split in ("train", "test"))
     error, baseline = (np.sqrt(np.mean((test[:, 0] - guess) ** 2)) for guess in (test[:, 1], train[:, 0].mean()))
-    print("power", error / baseline)
     assert error <= 0.6 * baseline
     assert_rows(report(workspace, "power_model"), [(len(test), error, baseline)])
 
@@ -108,7 +120,6 @@ def test_vendor_suggestions(spark, sample_dir, workspace):
     seen = {row.rule_vendor for row in rows if row.data_split == "train"}
     assert all(row.suggested_vendor in seen and 0 <= row.confidence <= 1 for row in rows)
     hits = [row.suggested_vendor == row.rule_vendor for row in rows if row.data_split == "test"]
-    print("vendor", np.mean(hits))
     assert np.mean(hits) >= 0.8
     assert_rows(report(workspace, "vendor_model"), [(len(hits), np.mean(hits))])
 
@@ -125,7 +136,6 @@ def test_profile_clusters(spark, sample_dir, workspace):
     assert set(cluster) == set(range(8))
     centres = np.array([points[cluster == number].mean(axis=0) for number in range(8)])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
-    print("clusters", np.mean(distances.argmin(axis=1) == cluster), ((points - centres[cluster]) ** 2).sum() / (points**2).sum())
     assert np.mean(distances.argmin(axis=1) == cluster) >= 0.9
     assert ((points - centres[cluster]) ** 2).sum() <= 0.25 * (points**2).sum()
     sizes = report(workspace, "profile_clusters").select("cluster_id", "server_count")
@@ -135,23 +145,27 @@ def test_profile_clusters(spark, sample_dir, workspace):
 def test_hidden_ids_are_recovered(spark, sample_dir):
     panel = load_panel(spark, sample_dir, SPEED_LIST)
     hidden = panel.editions.where("edition_seq = 7").first().source_csv
-    columns = F.when(F.col("source_csv") == hidden, F.array_remove("present_columns", "system_id")).otherwise(F.col("present_columns"))
+    columns = F.when(F.col("source_csv") == hidden, F.array_remove("present_columns", "system_id")).otherwise(
+        F.col("present_columns")
+    )
     editions = read_table(spark, sample_dir, "editions").withColumn("present_columns", columns)
     matches = match_systems(Panel.of(editions, read_table(spark, sample_dir, "listings"))).predictions
-    truth = panel.rows.where("edition_seq = 7 AND system_id IS NOT NULL").select("row_id", F.col("server_key").alias("true_id"))
+    truth = panel.rows.where("edition_seq = 7 AND system_id IS NOT NULL").select(
+        "row_id", F.col("server_key").alias("true_id")
+    )
     rows = matches.join(truth, "row_id").collect()
     assert len(rows) == truth.count()
     right = sum(row.matched_system_id == row.true_id for row in rows)
-    print("hidden", right / len(rows), right / sum(row.matched_system_id is not None for row in rows))
     assert right >= 0.9 * sum(row.matched_system_id is not None for row in rows)
     assert right >= 0.85 * len(rows)
 
 
 def test_matching_removes_false_churn(spark, sample_dir, workspace):
     matches = estimates.match_systems_without_ids(spark, sample_dir, workspace.folder)
-    assert_rows(matches.select("row_id"), load_panel(spark, sample_dir).rows.where("NOT has_system_id").select("row_id"))
+    assert_rows(
+        matches.select("row_id"), load_panel(spark, sample_dir).rows.where("NOT has_system_id").select("row_id")
+    )
     scores = report(workspace, "match_model").first()
-    print(scores)
     assert scores.precision >= 0.9
     assert scores.recall >= 0.9
 
@@ -159,16 +173,19 @@ def test_matching_removes_false_churn(spark, sample_dir, workspace):
         query(spark, sample_dir).where("current_source_csv = 'eco_top_202311.csv'").agg(F.sum("added")).first()[0]
         for query in (changes.edition_transitions, estimates.transitions_after_matching)
     )
-    print(before, after)
     assert after < before / 5
 
 
-@pytest.mark.parametrize("rows", [[], [amd(2, total_cores="8", rmax="5", power_kw="3", processor_technology="AMD"), intel(3)]])
+@pytest.mark.parametrize(
+    "rows", [[], [amd(2, total_cores="8", rmax="5", power_kw="3", processor_technology="AMD"), intel(3)]]
+)
 def test_models_with_next_to_nothing_to_learn_from(spark, rules, rows):
     panel, some = panel_of(spark, dict.fromkeys("abc", rows)), min(len(rows), 1)
     assert_rows(estimate_power(panel).predictions, [("2", "train", 3.0, 3.0)] * some)
     assert_rows(cluster_profiles(panel).predictions.select("cluster_id"), [(0,)] * 3 * some)
-    assert_rows(suggest_vendors(panel, rules).predictions.select("suggested_vendor", "confidence"), [("AMD", 1.0)] * 2 * some)
+    assert_rows(
+        suggest_vendors(panel, rules).predictions.select("suggested_vendor", "confidence"), [("AMD", 1.0)] * 2 * some
+    )
     assert_rows(predict_exits(panel).predictions.select("exited", "exit_probability"), [(False, 0.25)] * 2 * some)
     assert_rows(match_systems(panel).predictions, [])
 
@@ -177,4 +194,6 @@ def test_models_drop_no_row_for_dirty_cells(spark, rough_dir):
     assert all(0 <= row.exit_probability <= 1 for row in estimates.predict_list_exit(spark, rough_dir).collect())
     assert all(0 < row.estimated_kw < math.inf for row in estimates.estimate_missing_power(spark, rough_dir).collect())
     suggested = estimates.suggest_cpu_vendor(spark, rough_dir).dropna(subset=["suggested_vendor", "confidence"])
-    assert_rows(suggested.select("server_key"), load_panel(spark, rough_dir).latest().systems().rows.select("server_key"))
+    assert_rows(
+        suggested.select("server_key"), load_panel(spark, rough_dir).latest().systems().rows.select("server_key")
+    )

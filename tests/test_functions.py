@@ -27,14 +27,22 @@ def check(spark):
 
 def test_trimming_covers_unicode_white_space(check):
     check(trimmed("cell"), {"\t a b\xa0\N{IDEOGRAPHIC SPACE}\n": "a b", "\x85": "", "é": "é", None: None})
-    check(normal_form("cell"), {" Accelerator/Co-Processor ": "accelerator co processor", "R_MAX [TF]": "r max tf", "--": ""})
+    check(
+        normal_form("cell"),
+        {" Accelerator/Co-Processor ": "accelerator co processor", "R_MAX [TF]": "r max tf", "--": ""},
+    )
 
 
 def test_numbers(check):
-    junk = dict.fromkeys([None, "", ".", "1,204.5", "1d", "0x1p3", "1_0", "inf", "NaN", "1e999", "9" * 400, "٣", "1 2", "\x011"])
+    junk = dict.fromkeys(
+        [None, "", ".", "1,204.5", "1d", "0x1p3", "1_0", "inf", "NaN", "1e999", "9" * 400, "٣", "1 2", "\x011"]
+    )
     check(number("cell"), {"12": 12, " 3.0\xa0": 3, "-.5": -0.5, "+6.": 6, "2E3": 2000, "0": 0, "7\n": 7, **junk})
     check(positive_number("cell"), {"12": 12, "0.25": 0.25, "0": None, "0.0": None, "-3": None, **junk})
-    check(whole_number("cell"), {"2024": 2024, "2024.0": 2024, " 2.024e3 ": 2024, "2024.5": None, "2147483648": None, **junk})
+    check(
+        whole_number("cell"),
+        {"2024": 2024, "2024.0": 2024, " 2.024e3 ": 2024, "2024.5": None, "2147483648": None, **junk},
+    )
 
 
 def test_bare_counts(check):
@@ -44,7 +52,9 @@ def test_bare_counts(check):
 
 def test_file_names(check):
     check(edition_key("cell"), {"PERF_202411.csv": 202411, "2019 and 202306": 202306, "list 2024": 202400, "199911": 0})
-    check(list_label("cell"), {"PERF_202411.csv": "2024", "old.v2.csv": "old.v2", "plain": "plain", "list.2024": "list"})
+    check(
+        list_label("cell"), {"PERF_202411.csv": "2024", "old.v2.csv": "old.v2", "plain": "plain", "list.2024": "list"}
+    )
 
 
 def test_the_three_amd_patterns(check):
@@ -82,16 +92,36 @@ def test_accelerator_labels(spark, rules):
         *[(text, "other", "Other", None, None) for text in ("Intel Max 1550", "Tesla V100", "AMD Radeon", "1d")],
     ]
     cells = spark.createDataFrame([row[:1] for row in expected], "accelerator string")
-    chain = labels.accelerator_vendor(rules), labels.gpu_vendor(), labels.model_family(rules), labels.model_detail(rules)
+    chain = (
+        labels.accelerator_vendor(rules), labels.gpu_vendor(), labels.model_family(rules), labels.model_detail(rules)
+    )
     assert_rows(with_labels(cells, *chain), expected)
 
 
 def test_cpu_maker_and_network_labels(check, rules):
-    cpus = {"Zen-4": "AMD", "Sapphire Rapids": "Intel", "ARMv8.2": "ARM", "A64FX": "ARM", "Grace Neoverse": "NVIDIA", "": "Other"}
+    cpus = {
+        "Zen-4": "AMD",
+        "Sapphire Rapids": "Intel",
+        "ARMv8.2": "ARM",
+        "A64FX": "ARM",
+        "Grace Neoverse": "NVIDIA",
+        "": "Other",
+    }
     check(labels.cpu_vendor(rules).value, cpus, "cpu_text")
-    makers = {"Asus": "ASUSTeK", "IBM/Lenovo": "Lenovo", "HewlettPackard": "HPE", " Hewlett-Packard": "Hewlett-Packard", "\t": "Unknown"}
+    makers = {
+        "Asus": "ASUSTeK",
+        "IBM/Lenovo": "Lenovo",
+        "HewlettPackard": "HPE",
+        " Hewlett-Packard": "Hewlett-Packard",
+        "\t": "Unknown",
+    }
     check(labels.manufacturer_group(rules).value, makers, "manufacturer")
-    networks = {"GIGABIT-Ethernet": "Ethernet", "10G Ethernet": "10G Ethernet", " infiniband ": "infiniband", None: "Unknown"}
+    networks = {
+        "GIGABIT-Ethernet": "Ethernet",
+        "10G Ethernet": "10G Ethernet",
+        " infiniband ": "infiniband",
+        None: "Unknown",
+    }
     check(labels.interconnect_family().value, networks, "interconnect_family")
 
 
@@ -113,12 +143,17 @@ def test_the_built_in_rules_agree_with_the_sample_rule_table(spark, sample_dir,
 
 
 def test_percentages_round_half_to_even(spark):
-    pairs = [(current, previous) for current in range(60) for previous in range(60)] + [(1001, 1000), (999, 1000), (5, None)]
+    pairs = (
+        [(current, previous) for current in range(60) for previous in range(60)]
+        + [(1001, 1000), (999, 1000), (5, None)]
+    )
 
     def growth(current, previous):
         if not previous:
             return "new" if current and previous == 0 else None
         return "0%" if current == previous else f"{(current - previous) / previous * 100:+.0f}%"
 
-    labelled = spark.createDataFrame(pairs, "a bigint, b bigint").select("*", growth_label("a", "b"), share_label("a", "b"))
+    labelled = spark.createDataFrame(pairs, "a bigint, b bigint").select(
+        "*", growth_label("a", "b"), share_label("a", "b")
+    )
     assert_rows(labelled, [(a, b, growth(a, b), f"{a / b * 100 if b else 0:.0f}%") for a, b in pairs])

@@ -20,15 +20,30 @@ def two_editions(spark):
     def named(rows):
         return [{**row, "system_name": f"System {row['system_id']}"} for row in rows]
 
-    earlier = [amd(1, 2024, accelerator="Instinct MI300A"), amd(2, 2022, accelerator="Instinct MI250X"), intel(3, 2020), intel(4, 2023)]
+    earlier = [
+        amd(1, 2024, accelerator="Instinct MI300A"),
+        amd(2, 2022, accelerator="Instinct MI250X"),
+        intel(3, 2020),
+        intel(4, 2023),
+    ]
     later = [amd(5, 2026), amd(6, 2025), amd(7, 2024), amd(8, 2021), intel(9, 2025)]
-    layouts = edition("2024.csv", ["system_id", "site_id"]), edition("2026.csv", ["system_id", "site_id", "accelerator"])
+    layouts = (
+        edition("2024.csv", ["system_id", "site_id"]), edition("2026.csv", ["system_id", "site_id", "accelerator"])
+    )
     return panel_of(spark, {"2024.csv": named(earlier), "2026.csv": named(later)}, *layouts)
 
 
 def test_transitions_between_two_editions(two_editions):
-    transitions = churn.year_transitions(cohort_listings(two_editions), WINDOW).drop("previous_source_csv", "current_source_csv")
-    expected = [(2021, 0, 1, 1, 0, 1), (2022, 1, 0, 0, 1, -1), (2024, 1, 1, 1, 1, 0), (2025, 0, 1, 1, 0, 1), (2026, 0, 1, 1, 0, 1)]
+    transitions = churn.year_transitions(cohort_listings(two_editions), WINDOW).drop(
+        "previous_source_csv", "current_source_csv"
+    )
+    expected = [
+        (2021, 0, 1, 1, 0, 1),
+        (2022, 1, 0, 0, 1, -1),
+        (2024, 1, 1, 1, 1, 0),
+        (2025, 0, 1, 1, 0, 1),
+        (2026, 0, 1, 1, 0, 1),
+    ]
     assert_rows(transitions, expected)
 
 
@@ -53,7 +68,12 @@ def test_a_missing_accelerator_column_is_not_an_empty_cell(two_editions, rules):
 
 def test_the_key_is_chosen_per_edition(spark):
     rows = [{"system_id": "7.0", "system_name": " Alba", "computer": "Rack", "site_id": "3.0"}, {}]
-    lacks = {"a": [], "b": ["system_id"], "c": ["system_id", "system_name", "site_id"], "d": ["system_id", "system_name", "computer"]}
+    lacks = {
+        "a": [],
+        "b": ["system_id"],
+        "c": ["system_id", "system_name", "site_id"],
+        "d": ["system_id", "system_name", "computer"],
+    }
     panel = panel_of(spark, dict.fromkeys(lacks, rows), *[edition(name, columns) for name, columns in lacks.items()])
     keys = [row.server_key for row in panel.rows.orderBy("row_id").collect()]
     assert keys == ["7", "nan", " Alba::3", "nan::nan", "Rack", "nan", "6", "7"]
@@ -98,7 +118,14 @@ def test_the_breakdown_hides_remainders_unless_asked(spark, rules):
         lines = accelerators.model_breakdown(panel, rules, show_remainders).orderBy("place").collect()
         return [f"{' ' * line.depth}{line.item} {line.server_count}" for line in lines]
 
-    full = ["Total systems 7", " NVIDIA 3", "  H100 1", f"  {OLDER_NVIDIA} 2", "   A100 variants 1", "   Other Ampere and older 1"]
+    full = [
+        "Total systems 7",
+        " NVIDIA 3",
+        "  H100 1",
+        f"  {OLDER_NVIDIA} 2",
+        "   A100 variants 1",
+        "   Other Ampere and older 1",
+    ]
     full += [" AMD 1", "  Other AMD 1", " other 1", "  Lumex 1", " none 2"]
     assert outline(True) == full
     assert outline(False) == [line for line in full if "Other" not in line]

@@ -106,7 +106,7 @@ def test_a_stopped_run_continues_with_the_first_unfinished_phase(spark, rules, w
 
     panel = panel_of(spark, {"a": [amd(1)], "b": []})
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(report_phase, "_index", stop)
+        patch.setattr(report_phase, "_write_index", stop)
         run_analysis(panel, rules, workspace, WINDOW)
     assert workspace["report"].current() is None
 
@@ -141,14 +141,21 @@ def feed_transitions(editions):
 
 def as_tables(editions, data_dir: str, folder: Path) -> str:
     """One feed's files as the editions and listings tables."""
-    add_part(folder, "editions", [{**edition(file.source_csv), "present_columns": [*file.roles, "system_id"]} for file in editions])
+    add_part(
+        folder,
+        "editions",
+        [{**edition(file.source_csv), "present_columns": [*file.roles, "system_id"]} for file in editions],
+    )
     listings = [
-        {role: file.cell(row, role) for role in file.roles} | {"source_csv": file.source_csv, "system_id": f"_{file.key(row, row_no).encode().hex()}"}
+        {role: file.cell(row, role) for role in file.roles}
+        | {"source_csv": file.source_csv, "system_id": f"_{file.key(row, row_no).encode().hex()}"}
         for file in editions
         for row_no, row in enumerate(file.rows)
     ]
     add_part(folder, "listings", [{"row_id": row_id, **row} for row_id, row in enumerate(listings)])
     add_part(folder, "label_rules", rows_of(data_dir, "label_rules"))
+    add_part(folder, "edition_reissues", [])
+    add_part(folder, "reissued_listings", [])
     return str(folder)
 
 
@@ -162,13 +169,19 @@ def test_every_feed_is_analysed_as_a_series_of_its_own(spark, data_dir, workspac
     assert_rows(set_aside, [(file.file_id,) for file in source_files(data_dir) if file not in editions])
     assert_rows(
         workspace["cohort"].current().read("manifest").drop("amd_csv"),
-        [(file.feed_id, file.source_csv, len(file.cohort), sum(len(other.cohort) for other in files)) for files in feeds for file in files],
+        [
+            (file.feed_id, file.source_csv, len(file.cohort), sum(len(other.cohort) for other in files))
+            for files in feeds
+            for file in files
+        ],
     )
 
     report, longest = workspace["report"].current(), max(feeds, key=lambda files: len(files) * len(files[-1].cohort))
     alone = as_tables(longest, data_dir, tmp_path / "one_feed")
     for name in REPORT_PAGES:
-        assert_matches_sql(report.read(name).where(f"feed_id = {longest[0].feed_id}").drop("feed_id"), alone, STATEMENTS[name])
+        assert_matches_sql(
+            report.read(name).where(f"feed_id = {longest[0].feed_id}").drop("feed_id"), alone, STATEMENTS[name]
+        )
 
     queries.run_all_from_raw_files(spark, data_dir, workspace.folder, skip_conversion=True)
     assert workspace["report"].current().token == report.token

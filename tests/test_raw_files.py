@@ -45,10 +45,14 @@ def test_the_same_content_decodes_alike_in_every_format(rows):
 def test_workbook_cells_of_every_kind():
     strings = "<si><t>Name</t></si><si><r><t>Fast </t></r><r><t>&amp; large</t></r><rPh><t>hint</t></rPh></si>"
     rows = (
-        '<row><c t="s"><v>0</v></c><c t="inlineStr"><is><t>Rank</t></is></c><c r="D1" t="str"><f>X</f><v>Sum</v></c></row>'
+        '<row><c t="s"><v>0</v></c><c t="inlineStr"><is><t>Rank</t></is></c>'
+        '<c r="D1" t="str"><f>X</f><v>Sum</v></c></row>'
         '<row><c r="A2" t="s"><v>1</v></c><c r="B2" s="3"/><c r="D2"><v>1.50</v></c><c r="AB2"><v>9</v></c></row>'
     )
-    assert decoded(workbook_from_xml(rows, strings), "xlsx") == [["Name", "Rank", "", "Sum"], ["Fast & large", None, None, "1.50"]]
+    assert decoded(workbook_from_xml(rows, strings), "xlsx") == [
+        ["Name", "Rank", "", "Sum"],
+        ["Fast & large", None, None, "1.50"],
+    ]
 
 
 # All of these are corrupted on purpose.
@@ -69,7 +73,9 @@ def test_damaged_files_give_nothing(content, kind):
     assert decoded(content, kind) is None
 
 
-@pytest.mark.parametrize(("query", "kinds"), [(queries.scan_delimited_files, ("csv", "tsv")), (queries.scan_workbooks, ("xlsx",))])
+@pytest.mark.parametrize(
+    ("query", "kinds"), [(queries.scan_delimited_files, ("csv", "tsv")), (queries.scan_workbooks, ("xlsx",))]
+)
 def test_scans(spark, data_dir, query, kinds):
     expected = [
         (file.file_id, row_no, column_no, file.header[column_no], cell)
@@ -83,7 +89,9 @@ def test_scans(spark, data_dir, query, kinds):
 
 def test_header_bindings(spark, data_dir):
     expected = [
-        (file.file_id, role, file.cell(file.header, role), file.roles.get(role)) for file in usable_files(data_dir) for role in ROLE_PATTERNS
+        (file.file_id, role, file.cell(file.header, role), file.roles.get(role))
+        for file in usable_files(data_dir)
+        for role in ROLE_PATTERNS
     ]
     assert_rows(queries.bind_headers(spark, data_dir), expected)
 
@@ -108,11 +116,21 @@ def test_header_drift(spark, data_dir):
 
 
 def test_search_in_any_column(spark, data_dir):
-    gpu_headers = ["accelerator", "(?=.*co)(?=.*processor)", "processor", "(?=.*processor)(?=.*generation)", "computer", "name", "system"]
+    gpu_headers = [
+        "accelerator",
+        "(?=.*co)(?=.*processor)",
+        "processor",
+        "(?=.*processor)(?=.*generation)",
+        "computer",
+        "name",
+        "system",
+    ]
     broad_headers = [*gpu_headers, "(?=.*processor)(?=.*family)", "manufacturer", "vendor"]
     expected = []
     for file in usable_files(data_dir):
-        gpu_places, broad_places = ({file.find(header) for header in headers} - {None} for headers in (gpu_headers, broad_headers))
+        gpu_places, broad_places = (
+            {file.find(header) for header in headers} - {None} for headers in (gpu_headers, broad_headers)
+        )
         for row_no, row in enumerate(file.rows):
             text = any(has(r"\b(amd|epyc|opteron|athlon|zen-\d|mi\d{3})\b", row[place]) for place in broad_places)
             gpu = any(has(r"\b(instinct|mi\d{2,4}\w*)\b", row[place]) for place in gpu_places)
@@ -127,7 +145,15 @@ def test_harmonized_table(spark, data_dir, workspace):
     assert_rows(
         result,
         [
-            (file.feed_id, file.source_csv, row_no, file.list_edition, file.source_list, file.key(row, row_no), file.build_year(row))
+            (
+                file.feed_id,
+                file.source_csv,
+                row_no,
+                file.list_edition,
+                file.source_list,
+                file.key(row, row_no),
+                file.build_year(row),
+            )
             + tuple(file.cell(row, role) for role in result.columns[7:])
             for file in files
             for row_no, row in enumerate(file.rows)
@@ -153,7 +179,10 @@ def test_conversion(spark, data_dir, workspace):
             return None, None, None
         return len(file.rows), len(file.header), sum(cell is not None for row in file.rows for cell in row)
 
-    expected = [(file.file_id, file.feed_id, file.name, file.source_csv, file.outcome, *sizes(file)) for file in source_files(data_dir)]
+    expected = [
+        (file.file_id, file.feed_id, file.name, file.source_csv, file.outcome, *sizes(file))
+        for file in source_files(data_dir)
+    ]
     assert_rows(queries.convert_raw_files(spark, data_dir, workspace.folder), expected)
 
     release = workspace["converted"].current()
@@ -203,7 +232,10 @@ def test_cohort_export(spark, data_dir, workspace):
         summary = [file.roles.get(role) for role in ("list_rank", "system_name", "site", "country", "year_built")]
         summary += [file.find("processor"), file.roles.get("processor_generation"), file.roles.get("rmax")]
         order = [place for place in dict.fromkeys([*summary, -2, -1, *range(len(file.header))]) if place is not None]
-        stamped = [[*file.header, "source_file", "source_list"], *[[*row, file.source_csv, file.source_list] for row in file.cohort.values()]]
+        stamped = [
+            [*file.header, "source_file", "source_list"],
+            *[[*row, file.source_csv, file.source_list] for row in file.cohort.values()],
+        ]
         lines = as_text([[row[place] for place in order] for row in stamped])
         manifest.append((file.file_id, file.feed_id, f"{file.stem}_amd.csv", len(file.cohort), "|".join(lines[0])))
         contents.append((f"feed_id={file.feed_id}", lines))

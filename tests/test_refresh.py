@@ -43,7 +43,11 @@ def test_a_merge_survives_a_stop_and_can_be_repeated(workspace, loaded, reissues
     assert_rows(log, [("2021", loaded.number), ("2022", 1), ("2023", 2), ("2024", 1), ("2025", 2)])
 
     expected = [("2021", "1"), ("2022", "1"), ("2022", "2"), ("2023", "2"), ("2024", "2")]
-    for release in (merged, workspace["cohort"].current(), forced := refresh.merge_reissues(*reissues, workspace, force=True)):
+    for release in (
+        merged,
+        workspace["cohort"].current(),
+        forced := refresh.merge_reissues(*reissues, workspace, force=True),
+    ):
         assert_rows(stored_panel(release).rows.select("source_csv", "server_key"), expected)
     assert forced.parts("rows") == [3]
 

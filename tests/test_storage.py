@@ -12,7 +12,9 @@ from snaplens.sources.tables import CELL_COLUMNS
 from tests.builders import edition, panel_of, read_csv_file
 from tests.comparing import assert_rows
 
-AWKWARD_CELLS = ["".join(parts) for parts in product(["", '"', "\\", ",", "\n", "\r", " ", "#", "\x00", "é"], repeat=3) if any(parts)]
+AWKWARD_CELLS = [
+    "".join(parts) for parts in product(["", '"', "\\", ",", "\n", "\r", " ", "#", "\x00", "é"], repeat=3) if any(parts)
+]
 
 
 def publish(releases: Releases, rows: int, keep=()):
@@ -71,8 +73,18 @@ def test_exported_editions_keep_their_columns_order_and_cells(spark, workspace):
         return [column for column in CELL_COLUMNS if column not in columns]
 
     export_editions(panel_of(spark, {"old.csv": [{}]}), workspace)
-    rows = {"a.csv": [{"site": cell, "computer": cell[::-1], "rmax": "hidden"} for cell in AWKWARD_CELLS], "b.csv": [{}], "c.csv": []}
-    panel = panel_of(spark, rows, edition("a.csv", only("site", "computer")), edition("b.csv", only("rmax")), edition("c.csv", only("site")))
+    rows = {
+        "a.csv": [{"site": cell, "computer": cell[::-1], "rmax": "hidden"} for cell in AWKWARD_CELLS],
+        "b.csv": [{}],
+        "c.csv": [],
+    }
+    panel = panel_of(
+        spark,
+        rows,
+        edition("a.csv", only("site", "computer")),
+        edition("b.csv", only("rmax")),
+        edition("c.csv", only("site")),
+    )
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     try:
         release = export_editions(panel, workspace)

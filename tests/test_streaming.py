@@ -51,7 +51,13 @@ def feed_in_parts(spark, rough_dir, workspace, tmp_path, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    "query", [streams.stream_cohort_counts, streams.stream_edition_churn, streams.stream_country_leaderboards, streams.stream_arrival_monitor]
+    "query",
+    [
+        streams.stream_cohort_counts,
+        streams.stream_edition_churn,
+        streams.stream_country_leaderboards,
+        streams.stream_arrival_monitor,
+    ],
 )
 def test_listing_streams(rough_dir, feed_in_parts, query):
     assert_matches_sql(feed_in_parts(query, "listings"), rough_dir, statements()[query.__name__])
@@ -67,7 +73,9 @@ def load_states(data_dir):
 def test_file_versions_replace_each_other_in_any_order(rough_dir, workspace, feed_in_parts):
     assert_rows(feed_in_parts(streams.stream_raw_file_loads, "raw_files"), load_states(rough_dir))
     stored = loaded_rows(workspace["loaded_files"].current()).select("file_id", "row_no", "cells")
-    assert_rows(stored, [(file.file_id, *numbered) for file in source_files(rough_dir) for numbered in enumerate(file.rows)])
+    assert_rows(
+        stored, [(file.file_id, *numbered) for file in source_files(rough_dir) for numbered in enumerate(file.rows)]
+    )
 
 
 def test_files_loaded_in_one_batch(spark, sample_dir):
