@@ -72,7 +72,7 @@ def with_resolved_keys(panel: Panel, matches: DataFrame) -> Panel:
 
 
 def _described(panel: Panel) -> DataFrame:
-    """The listings that take part, with every field as a hash, or null, and the number of their record."""
+    """The listings that take part, with each field as a hash or null, and numbers for the `listing` and its record."""
     cleaned = panel.rows.where("NOT has_system_id OR system_id IS NOT NULL").withColumns(
         {
             **{text: F.lower(F.trim(text)) for text in _TEXTS},
@@ -84,11 +84,13 @@ def _described(panel: Panel) -> DataFrame:
     # Hashing a null leaves just the hash of the field's name.
     hashes = [f"nullif(xxhash64('{field}', {field}), xxhash64('{field}')) AS {field}" for field in FIELDS]
     hashed = cleaned.selectExpr(*panel.edition, "row_id", "server_key", "system_id", *hashes)
-    return hashed.withColumn("record", F.xxhash64(*panel.edition, "system_id", *FIELDS))
+    return hashed.withColumns(
+        {"listing": F.xxhash64(*panel.edition, "row_id"), "record": F.xxhash64(*panel.edition, "system_id", *FIELDS)}
+    )
 
 
 def _proposals(panel: Panel, listings: DataFrame) -> DataFrame:
-    """Pairs of a record and a `candidate`: for each signature, the nearest identified record before it and after it."""
+    """Pairs of a listing and a `candidate`: for each signature, the nearest identified listing before and after it."""
     signatures = ", ".join(f"xxhash64({number}, {', '.join(fields)})" for number, fields in enumerate(SIGNATURES))
     system = "if(system_id IS NULL, record, xxhash64(system_id)) AS system"
     singled_out = (
@@ -96,18 +98,18 @@ def _proposals(panel: Panel, listings: DataFrame) -> DataFrame:
         .selectExpr("*", f"explode(array({signatures})) AS signature")
         .groupBy("signature", *panel.edition)
         .agg(
-            F.expr("min_by(record, row_id) AS record"),
+            F.expr("min_by(listing, row_id) AS listing"),
             F.expr("any(system_id IS NOT NULL) AS is_identified"),
             F.expr("min(system) = max(system) AS is_single"),
         )
         .where("is_single")
     )
     sightings = Window.partitionBy("signature", *panel.scope).orderBy("edition_seq")
-    before = F.expr("lag(if(is_identified, record, NULL)) IGNORE NULLS").over(sightings)
-    after = F.expr("lead(if(is_identified, record, NULL)) IGNORE NULLS").over(sightings)
+    before = F.expr("lag(if(is_identified, listing, NULL)) IGNORE NULLS").over(sightings)
+    after = F.expr("lead(if(is_identified, listing, NULL)) IGNORE NULLS").over(sightings)
     return (
         singled_out.withColumn("nearest", F.array(before, after))
-        .selectExpr("record", "explode(nearest) AS candidate")
+        .selectExpr("listing", "explode(nearest) AS candidate")
         .where("candidate IS NOT NULL")
         .distinct()
     )
@@ -115,11 +117,11 @@ def _proposals(panel: Panel, listings: DataFrame) -> DataFrame:
 
 def _compared(panel: Panel, listings: DataFrame) -> DataFrame:
     """The `_proposals` with both ids, the place of the newer edition, and the `_EVIDENCE`."""
-    records = as_table(listings.select("record", "edition_seq", "system_id", *FIELDS).distinct())
+    other = f"struct(edition_seq, system_id, {', '.join(FIELDS)}) AS other"
     return (
         _proposals(panel, listings)
-        .join(records.selectExpr("record AS candidate", "struct(*) AS other"), "candidate")
-        .join(records, "record")
+        .join(listings.selectExpr("listing AS candidate", other), "candidate")
+        .join(listings, "listing")
         .selectExpr(
             "record",
             "system_id",

@@ -29,7 +29,7 @@ def cluster_profiles(panel: Panel, clusters: int = 8) -> Scored:
     # A system mostly keeps its figures from one edition to the next, so there are far fewer points than rows.
     weighted = materialize(points.groupBy(*_AXES).count().select(features(_AXES), "count"))
     centres = [[0.0] * len(_AXES)]
-    if not weighted.isEmpty():
+    if len(weighted.take(2)) == 2:
         centres = KMeans(k=clusters, seed=_SEED, weightCol="count", maxIter=30, tol=0.02).fit(weighted).clusterCenters()
 
     assigned = points.withColumn("cluster_id", _nearest(centres))

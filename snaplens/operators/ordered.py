@@ -16,7 +16,7 @@ from snaplens.sources.scratch import as_table, local_copy, materialize
 Order = Sequence[Column | str]
 
 # A group with more rows than this is never sorted by a single task.
-CROWDED_GROUP = 250_000
+CROWDED_GROUP = 50_000
 
 
 def all_fixed_width(df: DataFrame, columns: Sequence[str]) -> bool:

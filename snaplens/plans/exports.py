@@ -99,16 +99,12 @@ def export_editions(panel: Panel, workspace: Workspace) -> Release:
         F.array_intersect("present_columns", F.lit(list(CELL_COLUMNS))).alias("header"),
     )
     places = F.transform("header", lambda column: F.array_position(F.lit(list(CELL_COLUMNS)), column) - 1)
-    headers = layouts.withColumns({"header_line": csv_files.csv_line("header"), "places": places})
-    rows = (
-        panel.rows.selectExpr("source_csv", "row_id", f"array({', '.join(CELL_COLUMNS)}) AS all_cells")
-        .join(headers, "source_csv")
-        .selectExpr("folder AS source_csv", "header_line", "row_id", "transform(places, i -> all_cells[i]) AS cells")
-        .unionByName(headers.selectExpr("folder AS source_csv", "header_line"), allowMissingColumns=True)
-    )
+    headers = layouts.withColumn("places", places)
+    rows = panel.rows.select("source_csv", "row_id", F.array(*CELL_COLUMNS).alias("all_cells"))
+    own_cells = "transform(places, place -> all_cells[place])"
     with workspace["editions_csv"].publish() as release:
         writes = [
-            partial(csv_files.write_split_files, rows, release.path("csv"), "source_csv"),
+            partial(csv_files.write_split_files, headers, rows, own_cells, release.path("csv"), "source_csv"),
             partial(release.write, "editions", layouts.hint("rebalance")),
         ]
         concurrently(workspace.spark, writes)

@@ -76,14 +76,18 @@ def _write_plain_files(lines: DataFrame, folder: str) -> None:
     lines.mapInArrow(write, lines.schema).write.format("noop").mode("append").save()
 
 
-def write_split_files(rows: DataFrame, path: str, name: str) -> None:
+def write_split_files(headers: DataFrame, rows: DataFrame, cells: str, path: str, name: str) -> None:
     """Write large CSV tables, each as a folder of files that start with the header and, by name, keep its order.
 
-    `rows` has each table's `name` (see `path_name`) and header_line, and `cells` with their row_id. A table also needs
-    one row in which those two are null: it stands for the header, and gives a table without rows its file.
+    `headers` has each table's `name` and `header`, and `rows` has that name and a row_id. `cells` is SQL over the
+    columns of both for a row's array of cells. A table without rows gets a file with only its header.
     """
-    ordered = rows.repartitionByRange(name, "row_id").sortWithinPartitions(name, "row_id")
+    tables = headers.withColumns({"folder": path_name(name), "header": csv_line("header")})
+    # A table's own row has no row_id, so it sorts first and stands for the header.
+    with_heads = rows.join(tables, name).unionByName(tables.coalesce(1), allowMissingColumns=True)
+    ordered = with_heads.repartitionByRange("folder", "row_id").sortWithinPartitions("folder", "row_id")
     opens_task = "monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33) AS opens_task"
-    header = F.expr("if(opens_task OR row_id IS NULL, header_line, NULL)")
-    lines = ordered.selectExpr("*", opens_task).select(name, F.concat_ws("\n", header, csv_line("cells")))
+    header = F.expr("if(opens_task OR row_id IS NULL, header, NULL)")
+    record = F.when(F.isnotnull("row_id"), csv_line(cells))
+    lines = ordered.selectExpr("*", opens_task).select(F.col("folder").alias(name), F.concat_ws("\n", header, record))
     lines.write.partitionBy(name).text(path)

@@ -1,6 +1,6 @@
 """Streams end with the batch result, however the rows are cut into batches and wherever a run is stopped."""
 
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager, nullcontext
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -39,10 +39,11 @@ def feed_in_parts(spark, rough_dir, workspace, tmp_path, monkeypatch):
         monkeypatch.setattr(sink, "MAX_PARTS", 2)
         arriving, rows = tmp_path / "arriving", rows_of(rough_dir, name)
         add_part(arriving, "editions", rows_of(rough_dir, "editions"))
-        for part, publish in enumerate([PUBLISH, stop_before_publishing, PUBLISH, stop_after_publishing]):
+        for part, stop in enumerate([None, stop_before_publishing, None, stop_after_publishing]):
             add_part(arriving, name, rows[part::5])
-            with monkeypatch.context() as patch, suppress(*([] if publish is PUBLISH else [StreamingQueryException])):
-                patch.setattr(Releases, "publish", publish)
+            outcome = pytest.raises(StreamingQueryException, match="InterruptedError") if stop else nullcontext()
+            with monkeypatch.context() as patch, outcome:
+                patch.setattr(Releases, "publish", stop or PUBLISH)
                 query(spark, str(arriving), workspace.folder)
         add_part(arriving, name, rows[4::5])
         return query(spark, str(arriving), workspace.folder)
