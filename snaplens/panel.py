@@ -25,18 +25,21 @@ _FLAGS = {
 }
 
 
-def layout_flags(layouts: Sequence[Sequence[str]] = ()) -> list[str]:
-    """SQL for the `has_` flags of a catalog row.
+def layout_flags() -> list[str]:
+    """SQL for the `has_` flags of a catalog row."""
+    return [
+        " OR ".join(f"array_contains(present_columns, '{column}') IS TRUE" for column in columns) + f" AS {flag}"
+        for flag, columns in _FLAGS.items()
+    ]
 
-    A flag on which all the given present_columns agree becomes a constant. Spark can then tell, for instance, that
-    every key is an id, and never reads the long texts that keys would otherwise fall back to.
+
+def _constant_flags(layouts: Sequence[Sequence[str]]) -> dict[str, Column]:
+    """The flags on which all these present_columns agree, as literals.
+
+    With them Spark can tell, for instance, that every key is an id, and never reads the long texts behind other keys.
     """
-    flags = []
-    for flag, columns in _FLAGS.items():
-        verdicts = {any(column in layout for column in columns) for layout in layouts}
-        test = " OR ".join(f"array_contains(present_columns, '{column}') IS TRUE" for column in columns)
-        flags.append(f"{verdicts.pop() if len(verdicts) == 1 else test} AS {flag}")
-    return flags
+    verdicts = {flag: {not set(columns).isdisjoint(layout) for layout in layouts} for flag, columns in _FLAGS.items()}
+    return {flag: F.lit(values.pop()) for flag, values in verdicts.items() if len(values) == 1}
 
 
 def with_keys(listings: DataFrame) -> DataFrame:
@@ -78,14 +81,13 @@ class Panel:
     def place(self, rows: DataFrame) -> DataFrame:
         """Give rows the list_edition, edition_seq, last_seq and `layout_flags` of the edition in their source_csv."""
         file = [*self.scope, "source_csv"]
-        layouts = []
-        if self.in_memory:
-            catalog = self.editions.select("source_csv", "present_columns").collect()
-            rows = rows.where(F.col("source_csv").isin([edition.source_csv for edition in catalog]))
-            layouts = [edition.present_columns for edition in catalog]
-        facts = self.editions.selectExpr(*file, "list_edition", "edition_seq", "last_seq", *layout_flags(layouts))
+        facts = self.editions.selectExpr(*file, "list_edition", "edition_seq", "last_seq", *layout_flags())
         outdated = set(facts.columns).intersection(rows.columns).difference(file)
-        return (rows.drop(*outdated) if outdated else rows).join(facts, file)
+        placed = (rows.drop(*outdated) if outdated else rows).join(facts, file)
+        if self.scope or not self.in_memory:
+            return placed
+        catalog = dict(self.editions.select("source_csv", "present_columns").collect())
+        return placed.where(F.col("source_csv").isin(*catalog)).withColumns(_constant_flags(list(catalog.values())))
 
     @property
     def edition(self) -> list[str]:

@@ -9,6 +9,7 @@ One job at a time may write to a folder.
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -26,6 +27,8 @@ from snaplens.sources.csv_files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 from snaplens.sources.file_system import FileSystem
 from snaplens.sources.tables import literal_path
 
+logger = logging.getLogger(__name__)
+
 _RECEIPT = "_receipt.json"
 
 
@@ -126,6 +129,7 @@ class Releases:
         yield release
         receipt = {"token": release.token, "facts": release.facts, "tables": release.tables}
         self.files.write_text(release.path(_RECEIPT), json.dumps(receipt))
+        logger.info("Published %s", self.path(release.number))
 
     def unused(self) -> list[int]:
         """The releases that the current one does not read, and that a retention policy may therefore remove."""

@@ -51,3 +51,8 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
         types = [SQL_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types, strict=True))
         assert_rows(result, expected.fetchall())
+
+
+def physical_plan(result: DataFrame, mode: str = "simple") -> str:
+    """What `explain` would print."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), mode)

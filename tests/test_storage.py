@@ -1,4 +1,4 @@
-"""Publishing releases, and exporting editions as CSV."""
+"""Publishing releases, exporting editions as CSV, and the quarantine."""
 
 from itertools import product
 from pathlib import Path
@@ -6,10 +6,11 @@ from pathlib import Path
 import pytest
 
 from snaplens.plans.exports import export_editions, measure_export
+from snaplens.plans.intake import quarantine_listings
 from snaplens.sources.releases import Releases
 from snaplens.sources.scratch import as_table
 from snaplens.sources.tables import CELL_COLUMNS
-from tests.builders import edition, panel_of, read_csv_file
+from tests.builders import amd, edition, panel_of, read_csv_file
 from tests.comparing import assert_rows
 
 AWKWARD_CELLS = [
@@ -101,3 +102,16 @@ def test_exported_editions_keep_their_columns_order_and_cells(spark, workspace):
     count, characters = len(AWKWARD_CELLS), sum(map(len, AWKWARD_CELLS))
     expected = [("a.csv", count, 2 * count, 2 * characters), ("b.csv", 1, 0, 0), ("c.csv", 0, 0, 0)]
     assert_rows(measure_export(workspace["editions_csv"].current()), expected)
+
+
+def test_every_listing_is_either_sound_or_quarantined(spark, workspace):
+    rows = [amd(1), amd(1, "tbd"), amd(" ", 2030, list_rank="2.5", rmax="0"), amd(2, " ", list_rank="3.0")]
+    release = quarantine_listings(panel_of(spark, {"202411.csv": rows}), workspace)
+    expected = [
+        (0, "sound", []),
+        (1, "quarantine", ["bad_year", "repeated_key"]),
+        (2, "quarantine", ["no_id", "future_year", "bad_rank", "bad_rmax"]),
+        (3, "sound", []),
+    ]
+    assert_rows(release.read("listings").select("row_id", "verdict", "problems"), expected)
+    assert spark.read.parquet(release.path("listings/verdict=sound")).count() == 2
