@@ -1,8 +1,6 @@
 """The ways of telling that a listing has AMD hardware."""
 
-from collections.abc import Iterable
-from functools import reduce
-from operator import or_
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,11 +18,6 @@ _GPU_HINT = r"[nNmM][cCiIıİ][tT\p{Nd}]"
 GPU_COLUMNS = ("accelerator", "processor", "processor_generation", "computer", "system_name", "system_id")
 
 
-def found_in_any(cells: Iterable[Column | str], pattern: str) -> Column:
-    """Whether the pattern occurs within one of the cells."""
-    return reduce(or_, (found(cell, pattern) for cell in cells))
-
-
 def has_amd_generation() -> Column:
     """The test for the cohort: the processor generation has the word AMD."""
     return found("processor_generation", AMD_WORD)
@@ -36,17 +29,17 @@ def has_amd_technology() -> Column:
     return F.when(F.col("has_processor_technology"), by_technology).otherwise(has_amd_generation())
 
 
-def mentions_amd() -> Column:
-    """Whether any descriptive cell, or the manufacturer, names AMD or one of its products."""
-    return found(F.concat_ws(" ", *GPU_COLUMNS, "manufacturer"), AMD_TEXT)
-
-
 def amd_gpu_column() -> Column:
     """The name of the first of `GPU_COLUMNS` that mentions an AMD GPU, else null."""
     return F.coalesce(*[F.when(found(column, AMD_GPU_TEXT), column) for column in GPU_COLUMNS])
 
 
-def mentions_amd_gpu() -> Column:
-    """Whether any of `GPU_COLUMNS` mentions an AMD GPU. The pattern cannot span the space that joins them."""
-    cells = F.concat_ws(" ", *GPU_COLUMNS)
-    return F.rlike(cells, F.lit(_GPU_HINT)) & found(cells, AMD_GPU_TEXT)
+def mentions_amd(cells: Sequence[Column | str] = (*GPU_COLUMNS, "manufacturer")) -> Column:
+    """Whether any of the cells names AMD or one of its products. No match can span the space that joins them."""
+    return found(F.concat_ws(" ", *cells), AMD_TEXT)
+
+
+def mentions_amd_gpu(cells: Sequence[Column | str] = GPU_COLUMNS) -> Column:
+    """Whether any of the cells names an AMD GPU."""
+    text = F.concat_ws(" ", *cells)
+    return F.rlike(text, F.lit(_GPU_HINT)) & found(text, AMD_GPU_TEXT)

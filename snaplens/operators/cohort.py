@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snaplens.functions.detection import AMD_WORD, GPU_COLUMNS, amd_gpu_column, mentions_amd_gpu
+from snaplens.functions.detection import AMD_WORD, GPU_COLUMNS, amd_gpu_column, has_amd_generation, mentions_amd_gpu
 from snaplens.functions.file_names import cohort_file_name, list_label
 from snaplens.functions.text import found
 from snaplens.operators.counting import count_by, fill_editions
@@ -40,6 +40,13 @@ def cohort(panel: Panel, pattern: str = AMD_WORD) -> Panel:
     return cohort_listings(panel, pattern).systems(*_DERIVED_COLUMNS, *CELL_COLUMNS)
 
 
+def cohort_and_all(panel: Panel) -> Panel:
+    """The `cohort_listings` and all listings as the populations 'cohort' and 'all', from a single scan."""
+    names = "if(is_member, array('cohort', 'all'), array('all'))"
+    rows = panel.rows.withColumn("is_member", has_amd_generation()).selectExpr("*", f"explode({names}) AS population")
+    return panel.per_population(rows, ["cohort", "all"])
+
+
 def gpu_listings(panel: Panel) -> Panel:
     """The listings that mention an AMD GPU in any descriptive cell, whatever their CPU."""
     return panel.where(mentions_amd_gpu())

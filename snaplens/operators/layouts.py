@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaplens.functions.detection import AMD_GPU_TEXT, AMD_TEXT, found_in_any
+from snaplens.functions.detection import mentions_amd, mentions_amd_gpu
 from snaplens.functions.file_names import edition_key, list_label
 from snaplens.functions.headers import BROAD_SEARCH_TOKENS, GPU_SEARCH_TOKENS, ROLES, HeaderTest, header_forms, position
 from snaplens.functions.keys import KEY_SOURCES, derived_columns
@@ -79,8 +79,8 @@ def amd_mentions(blocks: DataFrame) -> DataFrame:
         {slot: position(HeaderTest(tokens)) for tokens, slot in slots.items()}
     )
     cells = {tokens: F.expr(f"get(cells, {slot})") for tokens, slot in slots.items()}
-    amd_text = found_in_any(cells.values(), AMD_TEXT).alias("amd_text")
-    amd_gpu = found_in_any([cells[tokens] for tokens in GPU_SEARCH_TOKENS], AMD_GPU_TEXT).alias("amd_gpu")
+    amd_text = mentions_amd(list(cells.values())).alias("amd_text")
+    amd_gpu = mentions_amd_gpu([cells[tokens] for tokens in GPU_SEARCH_TOKENS]).alias("amd_gpu")
     return file_rows(located).select("file_id", "row_no", amd_text, amd_gpu).where("amd_text OR amd_gpu")
 
 

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Collection, Mapping
 from functools import reduce
-from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,17 +16,15 @@ from snaplens.operators.years import YearWindow, built_in
 from snaplens.panel import Panel
 from snaplens.sources.scratch import materialize
 
-Population = TypeVar("Population", Panel, DataFrame)
-
 
 def stack(column: str, results: Mapping[str, DataFrame]) -> DataFrame:
     """Append results of the same shape, with the name of each in a new first column."""
     return reduce(DataFrame.unionByName, [df.select(F.lit(name).alias(column), "*") for name, df in results.items()])
 
 
-def by_population(dataset: Callable[[Population], DataFrame], populations: Mapping[str, Population]) -> DataFrame:
-    """Compute the same dataset for several populations and `stack` the results."""
-    return stack("population", {name: dataset(population) for name, population in populations.items()})
+def as_populations(panel: Panel, populations: Mapping[str, DataFrame]) -> Panel:
+    """Named sets of rows or counts as one panel, so that a dataset is computed for all of them in one go."""
+    return panel.per_population(stack("population", populations), populations)
 
 
 def growth(panel: Panel, count_name: str = "server_count") -> DataFrame:
@@ -53,17 +50,17 @@ def year_counts_within(listings: Panel, years: DataFrame) -> DataFrame:
     return count_systems(built_in(listings, years), "build_year")
 
 
-def newest_year_counts(panel: Panel, counts: DataFrame) -> DataFrame:
-    """The `year_counts` of the newest list date that has any, so that an empty latest edition hides nothing."""
-    dated = panel.by_edition(counts, "build_year", "server_count")
-    newest = dated.groupBy(*panel.scope).agg(F.expr("max(list_edition) AS list_edition"))
-    return dated.join(newest, [*panel.scope, "list_edition"], "left_semi").select(*dated.columns)
+def newest_year_counts(counts: Panel) -> DataFrame:
+    """Of a panel of `year_counts`, those of the newest list date that has any, even if a later edition exists."""
+    dated = counts.by_edition(counts.rows, "build_year", "server_count")
+    newest = dated.groupBy(*counts.scope).agg(F.expr("max(list_edition) AS list_edition"))
+    return dated.join(newest, [*counts.scope, "list_edition"], "left_semi").select(*dated.columns)
 
 
-def year_trend(panel: Panel, counts: DataFrame) -> DataFrame:
-    """`year_counts` with zeros in the gaps, over the editions and years that occur in them."""
-    years = counts.select(*panel.scope, "build_year").distinct()
-    return panel.by_edition(fill_series(panel, counts, years, axis=counts), "build_year", "server_count")
+def year_trend(counts: Panel) -> DataFrame:
+    """A panel of `year_counts` with zeros in the gaps, over the editions and years that occur in it."""
+    years = counts.rows.select(*counts.scope, "build_year").distinct()
+    return counts.by_edition(fill_series(counts, counts.rows, years, axis=counts.rows), "build_year", "server_count")
 
 
 def _leaders(panel: Panel, counts: DataFrame, tie_break: str, limit: int | None) -> DataFrame:

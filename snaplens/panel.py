@@ -1,6 +1,6 @@
 """The library's one data structure: the rows of many editions, with the ordered catalog of those editions."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -127,6 +127,11 @@ class Panel:
         rows = self.rows.join(editions.select(*file, column), file)
         return Panel(editions, rows, scope, in_memory).holding(rows)
 
+    def per_population(self, rows: DataFrame, names: Iterable[str]) -> "Panel":
+        """Rows that each name their `population`, with every population a series of its own over these editions."""
+        editions = self.editions.withColumn("population", F.explode(F.lit(list(names))))
+        return replace(self, editions=editions, rows=rows, scope=("population", *self.scope))
+
     def latest(self) -> "Panel":
         """The last edition of each series, even if it has no rows."""
         return self.only("edition_seq = last_seq")

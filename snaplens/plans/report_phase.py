@@ -14,7 +14,6 @@ from snaplens.operators import accelerators, trends
 from snaplens.operators.cohort import gpu_listings
 from snaplens.operators.counting import count_by
 from snaplens.operators.leaderboards import amd_leaderboards
-from snaplens.operators.trends import by_population
 from snaplens.operators.years import YearWindow
 from snaplens.panel import Panel
 from snaplens.plans.cohort_phase import stored_cohort
@@ -23,6 +22,8 @@ from snaplens.session import concurrently
 from snaplens.sources.releases import Release
 from snaplens.sources.scratch import as_table, materialize
 
+Dataset = Callable[[], DataFrame]
+
 # Each dataset with the page that shows it.
 REPORT_PAGES = {
     "cohort_growth": 1,
@@ -51,44 +52,44 @@ _RULE_SETS = (
 )
 
 
-def _datasets(
-    panel: Panel, members: Panel, year_tables: Release, rules: RulePack
-) -> dict[str, Callable[[], DataFrame]]:
-    """How to compute each dataset. The full listings are reduced once to two narrow tables that the pages share."""
-    window = YearWindow(**year_tables.facts["window"])
+def _tallied(panel: Panel, rules: RulePack) -> Panel:
+    """All systems, counted by the cells that the market pages label."""
+    cells = sorted(rules.targets(*_RULE_SETS) | {"accelerator", "manufacturer", "has_manufacturer"})
+    systems = panel.systems(*cells)
+    return systems.with_rows(as_table(count_by(systems, *cells)))
+
 
-    def all_systems() -> Panel:
-        cells = sorted(rules.targets(*_RULE_SETS) | {"accelerator", "manufacturer", "has_manufacturer"})
-        systems = panel.systems(*cells)
-        return systems.with_rows(as_table(count_by(systems, *cells)))
+def _gpu_keys(panel: Panel) -> Panel:
+    keys = gpu_listings(panel).rows.select(*panel.edition, "last_seq", "server_key", "row_id", "build_year")
+    return panel.with_rows(materialize(keys))
 
-    def with_gpus() -> tuple[Panel, DataFrame]:
-        keys = gpu_listings(panel).rows.select(*panel.edition, "last_seq", "server_key", "row_id", "build_year")
-        listings = panel.with_rows(materialize(keys))
-        return listings, materialize(trends.year_counts_within(listings, year_tables.read("year_window")))
 
-    systems, (gpu, gpu_years) = concurrently(panel.rows.sparkSession, [all_systems, with_gpus])
+def _datasets(panel: Panel, members: Panel, year_tables: Release, rules: RulePack) -> dict[str, Dataset]:
+    """How to compute each dataset, slowest first. The listings are reduced once to narrow tables that they share."""
+    window = YearWindow(**year_tables.facts["window"])
+    reductions = [partial(_tallied, panel, rules), partial(_tallied, members, rules), partial(_gpu_keys, panel)]
+    systems, cohort_systems, gpu = concurrently(panel.rows.sparkSession, reductions)
+    populations = trends.as_populations(systems, {"cohort": cohort_systems.rows, "all": systems.rows})
+
+    gpu_years = materialize(trends.year_counts_within(gpu, year_tables.read("year_window")))
     cohort_years = panel.place(year_tables.read("edition_build_year_counts")).select(*gpu_years.columns)
-    by_year = {"cohort": cohort_years, "gpu": gpu_years}
-    populations = {"cohort": members, "all": systems}
+    year_counts = trends.as_populations(panel, {"cohort": cohort_years, "gpu": gpu_years})
     return {
-        "interconnect_trend": lambda: trends.interconnect_trend(members),
-        "accelerator_model_breakdown": lambda: accelerators.model_breakdown(systems, rules),
-        "country_trend": lambda: trends.country_trend(members, window),
-        "year_interconnect_trend": lambda: trends.year_interconnect_trend(members, window),
-        "manufacturer_trend": lambda: trends.manufacturer_trend(systems, rules),
-        "accelerator_share_growth": lambda: by_population(partial(accelerators.share_growth, rules=rules), populations),
-        "accelerator_vendor_matrix": lambda: by_population(
-            partial(accelerators.vendor_matrix, rules=rules), populations
-        ),
-        "build_year_trends": lambda: by_population(partial(trends.year_trend, panel), by_year),
-        "latest_build_year_counts": lambda: by_population(partial(trends.newest_year_counts, panel), by_year),
-        "cohort_growth": lambda: trends.growth(members),
-        "gpu_system_growth": lambda: trends.growth(gpu, "amd_gpu_count"),
-        "top_countries": lambda: trends.top_countries(members, window),
-        "latest_leaderboards": lambda: amd_leaderboards(panel, rules),
-        "cpu_vendor_trend": lambda: trends.cpu_vendor_trend(systems, rules),
-        "gpu_vendor_trend": lambda: trends.gpu_vendor_trend(systems, rules),
+        "interconnect_trend": partial(trends.interconnect_trend, members),
+        "accelerator_model_breakdown": partial(accelerators.model_breakdown, systems, rules),
+        "country_trend": partial(trends.country_trend, members, window),
+        "year_interconnect_trend": partial(trends.year_interconnect_trend, members, window),
+        "manufacturer_trend": partial(trends.manufacturer_trend, systems, rules),
+        "latest_leaderboards": partial(amd_leaderboards, panel, rules),
+        "accelerator_share_growth": partial(accelerators.share_growth, populations, rules),
+        "accelerator_vendor_matrix": partial(accelerators.vendor_matrix, populations, rules),
+        "build_year_trends": partial(trends.year_trend, year_counts),
+        "latest_build_year_counts": partial(trends.newest_year_counts, year_counts),
+        "cohort_growth": partial(trends.growth, cohort_systems),
+        "gpu_system_growth": partial(trends.growth, gpu, "amd_gpu_count"),
+        "top_countries": partial(trends.top_countries, members, window),
+        "cpu_vendor_trend": partial(trends.cpu_vendor_trend, systems, rules),
+        "gpu_vendor_trend": partial(trends.gpu_vendor_trend, systems, rules),
     }
 
 
@@ -99,7 +100,7 @@ def _check_same_state(panel: Panel, members: Panel) -> None:
         raise StaleInputError("The editions have changed since the cohort was built; run the cohort phase first")
 
 
-def _write_dataset(release: Release, name: str, dataset: Callable[[], DataFrame]) -> tuple[str, int, int]:
+def _write_dataset(release: Release, name: str, dataset: Dataset) -> tuple[str, int, int]:
     release.write(name, dataset())
     return name, REPORT_PAGES[name], release.read(name).count()
 

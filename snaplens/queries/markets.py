@@ -1,36 +1,26 @@
 """Queries about vendors' shares and the top of the list."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from snaplens.functions import labels
-from snaplens.functions.rules import RulePack
 from snaplens.operators import accelerators, leaderboards, market
-from snaplens.operators.cohort import cohort_listings
-from snaplens.operators.trends import by_population
-from snaplens.panel import Panel
+from snaplens.operators.cohort import cohort_and_all
 from snaplens.queries.inputs import load_panel, load_rules
 
 
-def _cohort_and_all(spark: SparkSession, data_dir: str, dataset: Callable[[Panel, RulePack], DataFrame]) -> DataFrame:
-    panel, rules = load_panel(spark, data_dir), load_rules(spark, data_dir)
-    return by_population(lambda listings: dataset(listings, rules), {"cohort": cohort_listings(panel), "all": panel})
-
-
 def accelerator_vendor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each edition's systems by accelerator vendor, for the cohort and for the whole list."""
-    return _cohort_and_all(spark, data_dir, accelerators.vendor_counts)
+    return accelerators.vendor_counts(cohort_and_all(load_panel(spark, data_dir)), load_rules(spark, data_dir))
 
 
 def accelerator_vendor_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per edition with its accelerated systems by vendor, for the cohort and for the whole list."""
-    return _cohort_and_all(spark, data_dir, accelerators.vendor_matrix)
+    return accelerators.vendor_matrix(cohort_and_all(load_panel(spark, data_dir)), load_rules(spark, data_dir))
 
 
 def accelerator_share_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accelerator vendor's share, growth and offset in a stacked bar, for the cohort and for the whole list."""
-    return _cohort_and_all(spark, data_dir, accelerators.share_growth)
+    return accelerators.share_growth(cohort_and_all(load_panel(spark, data_dir)), load_rules(spark, data_dir))
 
 
 def accelerator_model_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

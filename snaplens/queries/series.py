@@ -1,7 +1,5 @@
 """Queries that follow counts of systems across the editions."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from snaplens.operators import trends
@@ -12,10 +10,11 @@ from snaplens.queries.inputs import ANCHOR_YEAR, load_panel, load_rules
 from snaplens.sources.scratch import materialize
 
 
-def _year_counts(panel: Panel, window: YearWindow) -> dict[str, DataFrame]:
+def _year_counts(panel: Panel, window: YearWindow) -> Panel:
     members = materialize(trends.year_counts(cohort_listings(panel), window))
     years = years_with_data(panel.with_rows(members), window)
-    return {"cohort": members, "gpu": materialize(trends.year_counts_within(gpu_listings(panel), years))}
+    gpu_systems = materialize(trends.year_counts_within(gpu_listings(panel), years))
+    return trends.as_populations(panel, {"cohort": members, "gpu": gpu_systems})
 
 
 def build_year_window(
@@ -46,14 +45,12 @@ def gpu_system_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_build_year_counts(spark: SparkSession, data_dir: str, anchor_year: int = ANCHOR_YEAR) -> DataFrame:
     """AMD processor and AMD GPU systems by build year, in the newest edition that has any."""
-    panel = load_panel(spark, data_dir)
-    return trends.by_population(partial(trends.newest_year_counts, panel), _year_counts(panel, YearWindow(anchor_year)))
+    return trends.newest_year_counts(_year_counts(load_panel(spark, data_dir), YearWindow(anchor_year)))
 
 
 def build_year_trends(spark: SparkSession, data_dir: str, anchor_year: int = ANCHOR_YEAR) -> DataFrame:
     """Gap-free series of AMD processor and AMD GPU systems by build year."""
-    panel = load_panel(spark, data_dir)
-    return trends.by_population(partial(trends.year_trend, panel), _year_counts(panel, YearWindow(anchor_year)))
+    return trends.year_trend(_year_counts(load_panel(spark, data_dir), YearWindow(anchor_year)))
 
 
 def top_countries(spark: SparkSession, data_dir: str, anchor_year: int = ANCHOR_YEAR) -> DataFrame:

@@ -15,6 +15,7 @@ from snaplens.functions.file_names import edition_key, list_label, stem, suffix
 from snaplens.operators.ordered import number_rows
 from snaplens.sources import decoding
 from snaplens.sources.decoding import BLOCK_SCHEMA, decode_batches
+from snaplens.sources.scratch import as_table
 
 cloudpickle.register_pickle_by_value(decoding)
 
@@ -22,6 +23,9 @@ READABLE_FORMATS = ("csv", "tsv", "xlsx")
 # Legacy workbooks are recognised as list files, so that they can be reported, but they are not read.
 SOURCE_FORMATS = (*READABLE_FORMATS, "xls")
 
+# With more splits than this, the scan by itself keeps the cluster evenly busy.
+_SPLITS_PER_CORE = 2
+
 
 def newest_versions(raw_files: DataFrame) -> DataFrame:
     """The newest version of each list file of each feed, with its version_count. Hidden and other files are skipped."""
@@ -67,6 +71,16 @@ def catalog(raw_files: DataFrame) -> DataFrame:
     )
 
 
+def _with_contents(files: DataFrame, raw_files: DataFrame) -> DataFrame:
+    contents = raw_files.select("file_id", "file_bytes")
+    cores = raw_files.sparkSession.sparkContext.defaultParallelism
+    if contents.rdd.getNumPartitions() > _SPLITS_PER_CORE * cores:
+        # Once stored, the list has a known size. If that lets Spark broadcast it, the bytes are never shuffled.
+        return contents.join(as_table(files), "file_id")
+    # Decoding costs far more per byte than shuffling, so a small table is dealt out evenly first.
+    return contents.repartition(cores, "file_id").join(files.hint("shuffle_hash"), "file_id")
+
+
 def decode(
     raw_files: DataFrame, files: DataFrame, only_if: Column | None = None, header_only: bool = False
 ) -> DataFrame:
@@ -75,15 +89,10 @@ def decode(
     Files in an unreadable format, and those that fail `only_if`, are not opened and get a null header. With
     `header_only` each file gives one block, without rows and with a null row_count.
     """
-    contents = raw_files.select("file_id", "file_bytes")
-    # Decoding costs far more per byte than scanning, so all cores get a share even if the table has few splits.
-    tasks = max(contents.rdd.getNumPartitions(), raw_files.sparkSession.sparkContext.defaultParallelism)
     opened = F.expr(f"file_format IN {READABLE_FORMATS}")
-    wanted = (
-        contents.repartition(tasks, "file_id")
-        .join(files.hint("shuffle_hash"), "file_id")
-        .withColumn("file_bytes", F.when(opened if only_if is None else opened & only_if, F.col("file_bytes")))
-    )
+    if only_if is not None:
+        opened &= only_if
+    wanted = _with_contents(files, raw_files).withColumn("file_bytes", F.when(opened, F.col("file_bytes")))
     schema = StructType([*wanted.drop("file_bytes").schema, *StructType.fromDDL(BLOCK_SCHEMA)])
     return wanted.mapInArrow(lambda batches: decode_batches(batches, header_only), schema)
 

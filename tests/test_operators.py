@@ -93,7 +93,8 @@ def test_empty_editions_still_take_part(spark):
     assert_rows(moves, [("2022", "dropped"), ("2023", "added"), ("2024", "dropped")])
     assert_rows(trends.top_countries(members, WINDOW), [])
     assert_rows(trends.interconnect_trend(members), [])
-    assert_rows(trends.newest_year_counts(members, trends.year_counts(members, WINDOW)), [("2023", 202300, 2024, 1)])
+    counts = members.with_rows(trends.year_counts(members, WINDOW))
+    assert_rows(trends.newest_year_counts(counts), [("2023", 202300, 2024, 1)])
 
 
 def test_countries_can_be_restricted_and_ties_go_to_the_smaller_name(spark):

@@ -11,11 +11,12 @@ from snaplens.errors import MissingInputError
 from snaplens.operators.layouts import header_bindings
 from snaplens.plans.conversion import convert, converted_blocks
 from snaplens.queries import files as queries
+from snaplens.sources import raw_files
 from snaplens.sources.decoding import BLOCK_ROWS, decode_file
 from snaplens.sources.file_system import FileSystem
 from snaplens.sources.raw_files import file_rows, usable_blocks
 from tests.builders import delimited, raw_file, read_csv_file, table, workbook, workbook_from_xml
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, physical_plan
 from tests.plain_files import MISSING, ROLE_PATTERNS, has, source_files, usable_files
 
 
@@ -87,6 +88,14 @@ def test_scans(spark, data_dir, query, kinds):
     assert_rows(query(spark, data_dir), expected)
 
 
+def test_a_table_with_many_splits_is_decoded_where_it_lies(spark, rough_dir, monkeypatch):
+    dealt_out = queries.scan_workbooks(spark, rough_dir)
+    monkeypatch.setattr(raw_files, "_SPLITS_PER_CORE", 0)
+    in_place = queries.scan_workbooks(spark, rough_dir)
+    assert "hashpartitioning" not in physical_plan(in_place)
+    assert_rows(in_place, dealt_out)
+
+
 def test_header_bindings(spark, data_dir):
     expected = [
         (file.file_id, role, file.cell(file.header, role), file.roles.get(role))
