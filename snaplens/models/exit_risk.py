@@ -15,6 +15,7 @@ _STANDING = {
     "speed": "round(4 * (previous_speed - mean_speed)) / 4",
     "depth": "round(10 * previous_rank / systems) / 10",
 }
+# Features are cut off at these bounds, so that one absurd cell cannot sway the model.
 _LIMITS = {"age": 10, "speed": 6, "depth": 1.5}
 _AUC_STEPS = 10_000
 
@@ -62,6 +63,7 @@ def predict_exits(panel: Panel) -> Scored:
     The latest edition only supplies the true outcome. Series of under three editions have nothing to learn from.
     """
     examples = _examples(panel)
+    # The absolute value lets each feature have one slope above the average and another below it.
     terms = []
     for name, limit in _LIMITS.items():
         value = f"least(greatest(coalesce({name}, 0), -{limit}), {limit})"

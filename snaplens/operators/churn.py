@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from snaplens.functions.detection import has_amd_generation
 from snaplens.functions.labels import Label
 from snaplens.functions.numbers import number, positive_number
-from snaplens.operators.ordered import all_fixed_width, sort_accelerator
+from snaplens.operators.ordered import all_fixed_width, key_hash
 from snaplens.operators.years import YearWindow
 from snaplens.panel import Panel
 
@@ -25,7 +25,7 @@ def side_by_side(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], o
     for side, belongs in (("previous", "NOT is_current"), ("current", "is_current")):
         picks.append(f"bool_or({belongs}) AS in_{side}")
         picks += [f"min_by({column}, {order}) FILTER (WHERE {belongs}) AS {side}_{column}" for column in columns]
-    leading = [] if all_fixed_width(rows, [order, *columns]) else [sort_accelerator(keys)]
+    leading = [] if all_fixed_width(rows, [order, *columns]) else [key_hash(keys)]
     return rows.groupBy(*leading, *keys).agg(*map(F.expr, picks)).drop("_key_hash")
 
 

@@ -24,7 +24,7 @@ def all_fixed_width(df: DataFrame, columns: Sequence[str]) -> bool:
     return all(isinstance(df.schema[column].dataType, NumericType | BooleanType) for column in columns)
 
 
-def sort_accelerator(keys: Sequence[str]) -> Column:
+def key_hash(keys: Sequence[str]) -> Column:
     """A hash to put before the keys of a sort that only has to bring equal keys together.
 
     Spark compares the first eight bytes of the first key very cheaply, and a hash makes those decide.
@@ -38,7 +38,7 @@ def first_rows(df: DataFrame, keys: Sequence[str], order: str = "row_id") -> Dat
     if all_fixed_width(df, values):
         return df.groupBy(*keys).agg(*[F.expr(f"min_by(`{column}`, {order}) AS `{column}`") for column in values])
     row = ", ".join(f"`{column}`" for column in dict.fromkeys([order, *values]))
-    return df.groupBy(sort_accelerator(keys), *keys).agg(F.expr(f"min(struct({row})) AS _row")).select(*keys, "_row.*")
+    return df.groupBy(key_hash(keys), *keys).agg(F.expr(f"min(struct({row})) AS _row")).select(*keys, "_row.*")
 
 
 def top_rows(df: DataFrame, group: Sequence[str], order: Order, count: int) -> DataFrame:

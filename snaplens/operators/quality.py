@@ -10,7 +10,7 @@ from snaplens.functions.numbers import positive_number
 from snaplens.functions.rules import RulePack
 from snaplens.functions.text import is_blank
 from snaplens.operators.counting import count_by
-from snaplens.operators.ordered import sort_accelerator
+from snaplens.operators.ordered import key_hash
 from snaplens.panel import Panel
 from snaplens.sources.scratch import as_table
 from snaplens.sources.tables import CELL_COLUMNS
@@ -23,7 +23,7 @@ def repeats(panel: Panel) -> DataFrame:
     """The first listing of each system in each edition, with its number of copies and whether they conflict."""
     keys = [*panel.edition, "server_key"]
     compared = f"({', '.join(CONFLICT_COLUMNS)})"
-    systems = panel.rows.groupBy(sort_accelerator(keys), *keys).agg(
+    systems = panel.rows.groupBy(key_hash(keys), *keys).agg(
         F.expr("min((row_id, system_name, year_built, processor_generation)) AS kept"),
         F.expr("count(*) AS copies"),
         F.expr(f"min({compared}) <> max({compared}) AS conflicting"),

@@ -1,4 +1,4 @@
-"""What each site runs, and which of its machines follow one another. A site is a cleaned site_id."""
+"""What each site runs, and what replaces the machines that it retires. A site is a cleaned site_id."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +11,8 @@ from snaplens.functions.rules import RulePack
 from snaplens.operators.churn import consecutive
 from snaplens.operators.counting import count_by
 from snaplens.operators.labelling import label_rows
-from snaplens.operators.ordered import fill_forward, first_rows, number_rows, sort_accelerator
+from snaplens.operators.ordered import fill_forward, number_rows
 from snaplens.panel import Panel
-from snaplens.sources.scratch import as_table, materialize
 
 
 def portfolios(panel: Panel, rules: RulePack) -> DataFrame:
@@ -94,79 +93,3 @@ def replacements(panel: Panel) -> DataFrame:
         "offer.server_key AS replacement_key",
         "offer.speed AS replacement_rmax",
     )
-
-
-def _careers(panel: Panel) -> DataFrame:
-    """Each system's first listing (`debut`), and the slot that follows its last one: (next edition, site)."""
-    system = [*panel.scope, "server_key"]
-    ends = (
-        panel.rows.withColumn("site", clean_id("site_id"))
-        .groupBy(sort_accelerator(system), *system)
-        .agg(
-            F.expr("min((edition_seq, row_id, site)) AS debut"),
-            F.expr("max(struct(edition_seq, ~row_id AS precedence, site)) AS farewell"),
-            F.expr("bool_or(edition_seq = last_seq) AS still_listed"),
-        )
-    )
-    return ends.selectExpr(
-        *system, "debut", "still_listed", "farewell.edition_seq + 1 AS next_seq", "farewell.site AS next_site"
-    )
-
-
-def _follow(paths: DataFrame, heirs: DataFrame, scope: tuple[str, ...]) -> DataFrame:
-    """Join each path with the path of the heir to its next slot, if there is one, as the struct `onward`.
-
-    Paths that cannot go on are spread over the join by a salt, as a null site would send them all to one task.
-    """
-    salted = paths.withColumn("_salt", F.expr("if(next_site IS NULL OR still_listed, xxhash64(server_key), 0)"))
-    slots = heirs.selectExpr(*scope, "slot_seq AS next_seq", "slot_site AS next_site", "_salt", "struct(*) AS onward")
-    return salted.join(slots, [*scope, "next_seq", "next_site", "_salt"], "left")
-
-
-def successor_chains(panel: Panel) -> DataFrame:
-    """Each system's successor, and the system that ends its line of successors.
-
-    The successor, or heir, is the first system to debut at its site in the edition after its last. There is one heir
-    per edition and site, so the lines are traced among heirs only, doubling their length with every join.
-    """
-    scope = panel.scope
-    careers = materialize(_careers(panel))
-    debuts = careers.where("debut.site IS NOT NULL AND debut.edition_seq > 1").selectExpr(
-        *scope,
-        "debut.edition_seq AS slot_seq",
-        "debut.site AS slot_site",
-        "debut.row_id",
-        "server_key",
-        "server_key AS final_key",
-        "1 AS hops",
-        "still_listed",
-        "next_seq",
-        "next_site",
-    )
-    heirs = as_table(first_rows(debuts, [*scope, "slot_seq", "slot_site"]).withColumn("_salt", F.expr("0L")))
-    # Each hop lands in a later edition, which bounds the length of a line.
-    longest = (panel.editions.agg(F.max("last_seq")).first()[0] or 1) - 1
-    reach = 1
-    while reach < longest:
-        ends = [f"if(onward IS NULL, {c}, onward.{c}) AS {c}" for c in ("final_key", "still_listed", "next_seq")]
-        heirs = as_table(
-            _follow(heirs, heirs, scope).selectExpr(
-                *scope,
-                "slot_seq",
-                "slot_site",
-                "server_key",
-                "hops + coalesce(onward.hops, 0) AS hops",
-                "onward.next_site",
-                "0L AS _salt",
-                *ends,
-            )
-        )
-        reach *= 2
-    return _follow(careers, heirs, scope).selectExpr(
-        *scope,
-        "server_key",
-        "onward.server_key AS successor_key",
-        "coalesce(onward.final_key, server_key) AS final_key",
-        "coalesce(onward.hops, 0) AS hops",
-        "coalesce(onward.still_listed, still_listed) AS still_listed",
-    )

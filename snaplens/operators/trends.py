@@ -11,7 +11,7 @@ from snaplens.functions.detection import has_amd_generation
 from snaplens.functions.percent import growth_label
 from snaplens.functions.rules import RulePack
 from snaplens.operators.counting import count_by, count_systems, fill_categories, fill_series, with_previous
-from snaplens.operators.ordered import first_rows, number_rows, top_rows
+from snaplens.operators.ordered import number_rows, top_rows
 from snaplens.operators.years import YearWindow, built_in
 from snaplens.panel import Panel
 from snaplens.sources.scratch import materialize
@@ -175,12 +175,9 @@ def custom_cohort_counts(
     """
     if isinstance(cohorts, RulePack):
         names = F.array(*[cohorts.label(name) for name in cohorts.set_names]).cast("array<string>")
-        members = panel.rows.withColumn("cohort_name", F.explode_outer(names)).where("cohort_name IS NOT NULL")
+        matching = panel.rows.withColumn("population", F.explode_outer(names)).where("population IS NOT NULL")
+        members = panel.per_population(matching, cohorts.set_names)
     else:
-        members = stack("cohort_name", {name: select(panel.rows) for name, select in cohorts.items()})
-    keys = ["cohort_name", *panel.edition, "server_key"]
-    systems = first_rows(members.where(window.holds()).select(*keys, "row_id", "build_year"), keys)
-    counts = panel.by_edition(
-        count_by(panel.with_rows(systems), "cohort_name", "build_year"), "cohort_name", "build_year", "server_count"
-    )
-    return counts.select("cohort_name", *counts.drop("cohort_name").columns)
+        members = as_populations(panel, {name: select(panel.rows) for name, select in cohorts.items()})
+    counts = count_systems(members.where(window.holds()), "build_year")
+    return members.by_edition(counts, "build_year", "server_count").withColumnRenamed("population", "cohort_name")

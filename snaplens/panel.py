@@ -129,7 +129,7 @@ class Panel:
 
     def per_population(self, rows: DataFrame, names: Iterable[str]) -> "Panel":
         """Rows that each name their `population`, with every population a series of its own over these editions."""
-        editions = self.editions.withColumn("population", F.explode(F.lit(list(names))))
+        editions = self.editions.withColumn("population", F.explode(F.lit(list(names)).cast("array<string>")))
         return replace(self, editions=editions, rows=rows, scope=("population", *self.scope))
 
     def latest(self) -> "Panel":

@@ -7,7 +7,7 @@ therefore loses against newer values, and no edition is ever read twice.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snaplens.operators.ordered import sort_accelerator
+from snaplens.operators.ordered import key_hash
 from snaplens.panel import Panel
 from snaplens.plans.workspace import Workspace
 from snaplens.sources.releases import Release
@@ -35,7 +35,7 @@ def _renumbered(records: DataFrame, new_places: dict[int, int]) -> DataFrame:
 
 
 def _combined(records: DataFrame) -> DataFrame:
-    combined = records.groupBy(sort_accelerator(["server_key"]), "server_key").agg(
+    combined = records.groupBy(key_hash(["server_key"]), "server_key").agg(
         F.expr("sum(edition_count) AS edition_count"),
         F.expr("min(first_place) AS first_place"),
         *[F.expr(f"max({column}) AS {column}") for column in _PLACES[1:]],

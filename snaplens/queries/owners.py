@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snaplens.operators import identity, sites
+from snaplens.operators import identity, sites, succession
 from snaplens.queries.inputs import SPEED_LIST, load_panel, load_rules
 
 
@@ -23,7 +23,7 @@ def site_replacements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trace_successor_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each system of the speed list, followed through its site's successive machines to the one that ends the line."""
-    return sites.successor_chains(load_panel(spark, data_dir, SPEED_LIST))
+    return succession.successor_chains(load_panel(spark, data_dir, SPEED_LIST))
 
 
 def similar_site_names(spark: SparkSession, data_dir: str) -> DataFrame:

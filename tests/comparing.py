@@ -1,7 +1,7 @@
 """Comparing results as bags of rows."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
@@ -56,3 +56,11 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
 def physical_plan(result: DataFrame, mode: str = "simple") -> str:
     """What `explain` would print."""
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), mode)
+
+
+def year_flows(before: Mapping[str, int | None], after: Mapping[str, int | None]) -> Iterator[tuple]:
+    """The transitions for 2021 to 2026 between two mappings from system key to build year, by plain set arithmetic."""
+    for year in range(2021, 2027):
+        old, new = ({key for key, built in side.items() if built == year} for side in (before, after))
+        if old or new:
+            yield year, len(old), len(new), len(new - old), len(old - new), len(new) - len(old)

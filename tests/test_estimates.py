@@ -18,11 +18,12 @@ from snaplens.models.power import estimate_power
 from snaplens.models.profiles import PROFILE_COLUMNS, cluster_profiles
 from snaplens.models.vendor_suggestion import suggest_vendors
 from snaplens.operators import sketches
+from snaplens.operators.cohort import cohort_listings
 from snaplens.queries import changes, estimates
 from snaplens.queries.inputs import SPEED_LIST, load_panel, load_rules
 from snaplens.sources.tables import read_table
 from tests.builders import amd, edition, intel, panel_of, table
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, year_flows
 
 
 def grouped(pairs):
@@ -169,11 +170,22 @@ def test_matching_removes_false_churn(spark, sample_dir, workspace):
     assert scores.precision >= 0.9
     assert scores.recall >= 0.9
 
-    before, after = (
-        query(spark, sample_dir).where("current_source_csv = 'eco_top_202311.csv'").agg(F.sum("added")).first()[0]
-        for query in (changes.edition_transitions, estimates.transitions_after_matching)
-    )
-    assert after < before / 5
+    resolved = dict(matches.select("row_id", "resolved_key").collect())
+    panel, years = load_panel(spark, sample_dir), defaultdict(dict)
+    for row in cohort_listings(panel).rows.orderBy("row_id").collect():
+        years[row.source_csv].setdefault(resolved.get(row.row_id, row.server_key), row.build_year)
+    expected = [
+        (earlier, later, *counts)
+        for _, earlier, later in panel.pairs().collect()
+        for counts in year_flows(years[earlier], years[later])
+    ]
+    after = estimates.transitions_after_matching(spark, sample_dir).collect()
+    assert_rows(after, expected)
+
+    def added_without_ids(transitions):
+        return sum(row.added for row in transitions if row.current_source_csv == "eco_top_202311.csv")
+
+    assert added_without_ids(after) < added_without_ids(changes.edition_transitions(spark, sample_dir).collect()) / 5
 
 
 @pytest.mark.parametrize(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from snaplens import YearWindow
 from snaplens.functions.labels import OLDER_NVIDIA, Label
-from snaplens.operators import accelerators, churn, leaderboards, sites, trends
+from snaplens.operators import accelerators, churn, leaderboards, succession, trends
 from snaplens.operators.cohort import cohort, cohort_listings, gpu_listings
 from snaplens.operators.counting import count_systems, fill_categories
 from snaplens.operators.years import years_with_data
@@ -144,4 +144,4 @@ def test_callers_can_bring_their_own_cohorts_and_labels(two_editions):
 def test_a_line_of_successors_can_run_through_every_edition(spark):
     panel = panel_of(spark, {str(2001 + step): [amd(step, site_id="1")] for step in range(18)})
     expected = [(str(step), str(step + 1) if step < 17 else None, "17", 17 - step, True) for step in range(18)]
-    assert_rows(sites.successor_chains(panel), expected)
+    assert_rows(succession.successor_chains(panel), expected)

@@ -18,7 +18,7 @@ from snaplens.queries.sql import statements
 from snaplens.sources.releases import Release
 from snaplens.sources.tables import CELL_COLUMNS
 from tests.builders import add_part, amd, edition, intel, panel_of, read_csv_file, rows_of
-from tests.comparing import assert_matches_sql, assert_rows
+from tests.comparing import assert_matches_sql, assert_rows, year_flows
 from tests.plain_files import source_files, usable_files
 
 WINDOW = YearWindow(2026)
@@ -131,12 +131,9 @@ def test_published_tables_hold_what_the_queries_return(spark, data_dir, workspac
 
 def feed_transitions(editions):
     for earlier, later in pairwise(editions):
-        before, after = ({(file.build_year(row), key) for key, row in file.cohort.items()} for file in (earlier, later))
-        for year in range(2021, 2027):
-            old, new = ({key for built, key in side if built == year} for side in (before, after))
-            if old or new:
-                counts = len(old), len(new), len(new - old), len(old - new), len(new) - len(old)
-                yield later.feed_id, earlier.source_csv, later.source_csv, year, *counts
+        sides = [{key: file.build_year(row) for key, row in file.cohort.items()} for file in (earlier, later)]
+        for counts in year_flows(*sides):
+            yield later.feed_id, earlier.source_csv, later.source_csv, *counts
 
 
 def as_tables(editions, data_dir: str, folder: Path) -> str:
