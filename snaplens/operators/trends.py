@@ -16,6 +16,8 @@ from snaplens.operators.years import YearWindow, built_in
 from snaplens.panel import Panel
 from snaplens.sources.scratch import materialize
 
+Selections = Mapping[str, Callable[[DataFrame], DataFrame]]
+
 
 def stack(column: str, results: Mapping[str, DataFrame]) -> DataFrame:
     """Append results of the same shape, with the name of each in a new first column."""
@@ -165,9 +167,7 @@ def manufacturer_trend(panel: Panel, rules: RulePack, limit: int = 10) -> DataFr
     return panel.by_edition(dense, "manufacturer_group", "place", "server_count")
 
 
-def custom_cohort_counts(
-    panel: Panel, cohorts: RulePack | Mapping[str, Callable[[DataFrame], DataFrame]], window: YearWindow
-) -> DataFrame:
+def custom_cohort_counts(panel: Panel, cohorts: RulePack | Selections, window: YearWindow) -> DataFrame:
     """Systems per cohort, edition and recent build year.
 
     Cohorts are either filters (see `RulePack.from_filters`), which share one scan, or named functions that select

@@ -28,10 +28,15 @@ def label_cpu_maker_interconnect(spark: SparkSession, data_dir: str) -> DataFram
     return labelled.select("row_id", "cpu_vendor", "manufacturer_group", "interconnect_family")
 
 
-def custom_cohort_counts(spark: SparkSession, data_dir: str, anchor_year: int = ANCHOR_YEAR) -> DataFrame:
-    """Systems per edition and recent build year for every cohort that users define in cohort_filters."""
-    filters = RulePack.from_filters(read_table(spark, data_dir, "cohort_filters"))
-    return trends.custom_cohort_counts(load_panel(spark, data_dir), filters, YearWindow(anchor_year))
+def custom_cohort_counts(
+    spark: SparkSession, data_dir: str, anchor_year: int = ANCHOR_YEAR, selections: trends.Selections | None = None
+) -> DataFrame:
+    """Systems per edition and recent build year for every cohort that users define in cohort_filters.
+
+    `selections` takes the place of that table: it maps each cohort's name to a function that picks its listings.
+    """
+    cohorts = selections or RulePack.from_filters(read_table(spark, data_dir, "cohort_filters"))
+    return trends.custom_cohort_counts(load_panel(spark, data_dir), cohorts, YearWindow(anchor_year))
 
 
 def custom_classifier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
