@@ -14,7 +14,7 @@ from snaplens import queries
 from snaplens.errors import MissingInputError, StaleInputError
 from snaplens.functions.rules import RulePack
 from snaplens.operators.years import YearWindow
-from snaplens.plans.runs import run_all, run_analysis, run_summary
+from snaplens.plans.runs import export_results, run_all, run_analysis, run_summary
 from snaplens.plans.workspace import Workspace
 from snaplens.session import build_session
 from snaplens.sources.folders import read_csv_editions, read_raw_folders
@@ -57,6 +57,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--single-line", action="store_true", help="no cell has a line break, so files may be split")
     command.set_defaults(run=_analyse)
 
+    command = commands.add_parser("export", help="write the results of run-all or analyse as CSV")
+    command.add_argument("output_dir")
+    command.set_defaults(run=_export)
+
     command = commands.add_parser("query", help="run one query over a folder of input tables")
     command.add_argument("name", choices=sorted(named_queries()), metavar="name")
     command.add_argument("data_dir")
@@ -94,6 +98,10 @@ def _analyse(options: argparse.Namespace) -> None:
     _show_summary(workspace)
 
 
+def _export(options: argparse.Namespace) -> None:
+    export_results(Workspace(build_session(), options.output_dir))
+
+
 def _query(options: argparse.Namespace) -> None:
     query = named_queries()[options.name]
     accepted = inspect.signature(query).parameters

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaplens.functions.rules import RulePack
+from snaplens.operators.cohort import summary_first
 from snaplens.operators.years import YearWindow
 from snaplens.panel import Panel
-from snaplens.plans.cohort_phase import build_cohort
+from snaplens.plans.cohort_phase import build_cohort, stored_cohort
 from snaplens.plans.conversion import convert, feed_panel
 from snaplens.plans.report_phase import build_report
 from snaplens.plans.workspace import Workspace
@@ -64,3 +65,14 @@ def run_summary(workspace: Workspace) -> DataFrame:
         F.expr("if(count(previous_count) > 0, coalesce(sum(added), 0), NULL) AS added"),
         F.expr("if(count(previous_count) > 0, coalesce(sum(dropped), 0), NULL) AS dropped"),
     )
+
+
+def export_results(workspace: Workspace) -> Release:
+    """Publish the current cohort, year tables and report datasets as CSV, under results_csv, for use outside Spark."""
+    tables = {"cohort": summary_first(stored_cohort(workspace["cohort"].require("cohort")))}
+    for phase in (workspace["year_tables"].require("set of year tables"), workspace["report"].require("report")):
+        # The years of year_window are an array, which CSV cannot hold. They are also in every window_label.
+        tables |= {name: phase.read(name) for name in phase.tables if name != "year_window"}
+    with workspace["results_csv"].publish() as release:
+        release.write_all(tables, file_format="csv")
+    return release

@@ -47,12 +47,14 @@ all_rows AS (
           UNION ALL BY NAME
           SELECT e.*, l.* EXCLUDE (reissue_id) FROM all_editions e JOIN reissued_listings l USING (reissue_id))
 ),
--- One row per cell that is not blank. DuckDB's \b, \w and \s know only ASCII, so `searchable` has stand-ins for the rest.
+-- One row per cell that is not blank.
+-- DuckDB's \b, \w and \s know only ASCII, so `searchable` has stand-ins for the rest.
 cells AS (
     SELECT state, row_id, target, cell,
         regexp_replace(cell, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS text,
         regexp_replace(regexp_replace(text, '[^\PL[:ascii:]]', '_', 'g'), '[^\PZ ]', chr(9), 'g') AS searchable,
-        CASE WHEN regexp_full_match(text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite(try_cast(text AS DOUBLE))
+        CASE WHEN regexp_full_match(text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+              AND isfinite(try_cast(text AS DOUBLE))
              THEN try_cast(text AS DOUBLE) END AS number
     FROM all_rows UNPIVOT (cell FOR target IN (
         list_rank, system_id, system_name, site, site_id, country, market_segment, manufacturer, year_built, computer,
@@ -65,7 +67,8 @@ readings AS (
         map(list(target), list(text)) AS texts,
         map(list(target), list(number)) AS numbers,
         list(target) FILTER (regexp_matches(searchable, '(?i)\bamd\b')) AS with_amd_word,
-        list(target) FILTER (regexp_matches(searchable, '(?i)\b(amd|epyc|opteron|athlon|zen-\d|mi\d{3})\b')) AS with_amd_text,
+        list(target) FILTER (regexp_matches(searchable, '(?i)\b(amd|epyc|opteron|athlon|zen-\d|mi\d{3})\b'))
+            AS with_amd_text,
         list(target) FILTER (regexp_matches(searchable, '(?i)\b(instinct|mi\d{2,4}\w*)\b')) AS with_gpu_text
     FROM cells GROUP BY ALL
 ),
@@ -77,15 +80,18 @@ typed_rows AS (
         CASE WHEN numbers['year_built'] % 1 = 0 THEN try_cast(numbers['year_built'] AS INT) END AS build_year,
         coalesce(build_year BETWEEN 2021 AND 2026, false) AS is_recent,
         coalesce('processor_generation' IN with_amd_word, false) AS is_amd,
-        CASE WHEN 'processor_technology' IN present_columns THEN coalesce('processor_technology' IN with_amd_text, false)
+        CASE WHEN 'processor_technology' IN present_columns
+             THEN coalesce('processor_technology' IN with_amd_text, false)
              ELSE is_amd END AS by_technology,
         [c FOR c IN ['accelerator', 'processor', 'processor_generation', 'computer', 'system_name', 'system_id']
            IF list_contains(with_gpu_text, c)][1] AS gpu_column,
         coalesce(country, 'Unknown') AS country_label,
-        CASE WHEN trim(regexp_replace(lower(interconnect_family), '[^a-z0-9]+', ' ', 'g')) IN ('ethernet', 'gigabit ethernet')
+        CASE WHEN trim(regexp_replace(lower(interconnect_family), '[^a-z0-9]+', ' ', 'g'))
+                  IN ('ethernet', 'gigabit ethernet')
              THEN 'Ethernet' ELSE coalesce(texts['interconnect_family'], 'Unknown') END AS family,
         coalesce(regexp_full_match(replace(accelerator, ',', ''),
-            '(?i)[\pZ\t-\r\x85]*[+-]?((\d(_?\d)*(\.(\d(_?\d)*)?)?|\.\d(_?\d)*)(e[+-]?\d(_?\d)*)?|inf|infinity|nan)[\pZ\t-\r\x85]*'
+            '(?i)[\pZ\t-\r\x85]*[+-]?((\d(_?\d)*(\.(\d(_?\d)*)?)?|\.\d(_?\d)*)(e[+-]?\d(_?\d)*)?'
+            || '|inf|infinity|nan)[\pZ\t-\r\x85]*'
         ), false) AS bare_count
     FROM all_rows LEFT JOIN readings USING (state, row_id)
 ),
@@ -128,7 +134,8 @@ accelerator_counts AS (
     SELECT population, source_csv, g.list_edition, g.seq, accelerator_vendor, count(s.row_id) AS server_count
     FROM (SELECT *, unnest(['NVIDIA', 'AMD', 'Intel', 'none', 'other']) AS accelerator_vendor
           FROM (SELECT *, unnest(['all', 'cohort']) AS population FROM ordered_editions)) g
-    LEFT JOIN (FROM populations WHERE 'accelerator' IN present_columns) s USING (population, source_csv, accelerator_vendor)
+    LEFT JOIN (FROM populations WHERE 'accelerator' IN present_columns) s
+        USING (population, source_csv, accelerator_vendor)
     GROUP BY ALL
 ),
 year_counts AS (
@@ -177,7 +184,8 @@ tags AS (
     WHERE tag_name IS NOT NULL AND clean_site_id IS NOT NULL AND id IS NOT NULL
 ),
 sound_tags AS (
-    FROM tags ANTI JOIN (SELECT tag_name, clean_site_id FROM tags GROUP BY tag_name, clean_site_id, source_csv HAVING count(*) > 1)
+    FROM tags ANTI JOIN (SELECT tag_name, clean_site_id FROM tags
+                         GROUP BY tag_name, clean_site_id, source_csv HAVING count(*) > 1)
     USING (tag_name, clean_site_id)
 ),
 id_links AS (SELECT DISTINCT a.id, b.id AS other FROM sound_tags a JOIN sound_tags b USING (tag_name, clean_site_id)),

@@ -1,5 +1,6 @@
 WITH RECURSIVE stems AS (
-    SELECT DISTINCT feed_id, 'csv/' || stem || '.csv' AS csv, 'cohort/' || stem || '_amd.csv' AS cohort FROM source_files
+    SELECT DISTINCT feed_id, 'csv/' || stem || '.csv' AS csv, 'cohort/' || stem || '_amd.csv' AS cohort
+    FROM source_files
 ), needs(feed_id, output_path, input_path) AS (
     SELECT feed_id, cohort, csv FROM stems
     UNION SELECT feed_id, 'year_tables', cohort FROM stems
@@ -17,7 +18,8 @@ WITH RECURSIVE stems AS (
 ), rebuilt AS (
     SELECT feed_id, output_path, false AS by_input FROM outputs WHERE forced OR missing OR older
     UNION
-    SELECT n.feed_id, n.output_path, true FROM rebuilt r JOIN needs n ON n.feed_id = r.feed_id AND n.input_path = r.output_path
+    SELECT n.feed_id, n.output_path, true
+    FROM rebuilt r JOIN needs n ON n.feed_id = r.feed_id AND n.input_path = r.output_path
 )
 SELECT feed_id, output_path,
     CASE WHEN forced THEN 'forced' WHEN missing THEN 'missing' WHEN by_input THEN 'input_rebuilt'

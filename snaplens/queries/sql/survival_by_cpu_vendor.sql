@@ -1,7 +1,8 @@
 WITH stays AS (
     SELECT arg_min(cpu_vendor, step) AS cpu_vendor, count(*)::INT AS duration, bool_or(step = last_step) AS is_censored
     FROM (FROM perf_systems
-          QUALIFY step - min(step) OVER (PARTITION BY server_key) + 1 = rank() OVER (PARTITION BY server_key ORDER BY step))
+          QUALIFY step - min(step) OVER (PARTITION BY server_key) + 1
+              = rank() OVER (PARTITION BY server_key ORDER BY step))
     GROUP BY server_key HAVING min(step) > 1
 ), life_table AS (
     SELECT cpu_vendor, duration,

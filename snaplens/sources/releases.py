@@ -59,9 +59,10 @@ class Release:
         writer.partitionBy(*partition_by).save(self.path(name))
         self.tables[name] = {"format": file_format, "schema": df.schema.jsonValue(), "parts": [*keep, self.number]}
 
-    def write_all(self, tables: Mapping[str, DataFrame]) -> None:
+    def write_all(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> None:
         """Write several independent tables at the same time."""
-        concurrently(self.series.spark, [partial(self.write, name, df) for name, df in tables.items()])
+        writes = [partial(self.write, name, df, file_format=file_format) for name, df in tables.items()]
+        concurrently(self.series.spark, writes)
 
     def parts(self, name: str) -> list[int]:
         """The releases that hold a part of a table."""

@@ -43,13 +43,16 @@ def keep_cohort_counts(
     edition = [*panel.scope, "source_csv", "list_edition"]
     moves = "stack(2, build_year, 1L, held_year, -1L) AS (build_year, server_count)"
 
+    def compact(log: DataFrame) -> DataFrame:
+        return first_rows(log, system).sortWithinPartitions("source_csv")
+
     def step(batch: DataFrame, previous: Release | None, release: Release) -> None:
         with (
             sink.cached(first_rows(batch, system)) as arrived,
             sink.cached(_newly_kept(arrived, previous, system)) as kept,
         ):
             entries = kept.select(*system, "row_id", "build_year")
-            sink.append(release, previous, "members", entries, compact=lambda log: first_rows(log, system))
+            sink.append(release, previous, "members", entries, compact)
             changes = kept.selectExpr(*edition, moves).where(window.holds())
             if previous:
                 changes = changes.unionByName(previous.read("counts"))

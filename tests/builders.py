@@ -44,10 +44,11 @@ def table(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
 
 
 def add_part(folder: Path, name: str, rows: Iterable[Mapping]) -> None:
-    """Add one more Parquet file to a table in a data folder."""
+    """Add one more Parquet file to a table in a data folder. It appears whole, as a running stream needs it to."""
     parts = folder / f"{name}.parquet"
     parts.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), parts / f"part-{len(list(parts.iterdir()))}.parquet")
+    pq.write_table(arrow_table(name, rows), parts / ".draft")
+    (parts / ".draft").rename(parts / f"part-{len(list(parts.iterdir()))}.parquet")
 
 
 def rows_of(data_dir: str, name: str) -> list[dict]:

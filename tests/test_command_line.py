@@ -45,6 +45,11 @@ def test_analyse(folder, workspace):
     stored = workspace["cohort"].current().read("rows").select("system_name", "power_kw")
     assert_rows(stored, [("Alba", None), ('The "big",\none', None), ("Alba", None), ("Cora", "7")])
 
+    main(["export", workspace.folder])
+    export = workspace["results_csv"].current()
+    assert_rows(export.read("cohort").select("system_name", "power_kw"), stored)
+    assert_rows(export.read("cohort_growth"), workspace["report"].current().read("cohort_growth"))
+
 
 def test_a_split_file_keeps_its_row_order(spark, tmp_path):
     (tmp_path / "long.csv").write_bytes(delimited([["Rank"], *[[number] for number in range(3_000)]]))

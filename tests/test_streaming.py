@@ -5,12 +5,15 @@ from contextlib import contextmanager, nullcontext
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from snaplens import Panel, YearWindow
 from snaplens.queries import streams
 from snaplens.queries.sql import statements
 from snaplens.sources.releases import Releases
+from snaplens.sources.tables import stream_table
 from snaplens.streaming import sink
+from snaplens.streaming.listings import keep_cohort_counts, keep_country_leaderboards
 from snaplens.streaming.raw_files import loaded_rows
-from tests.builders import add_part, rows_of
+from tests.builders import add_part, amd, edition, rows_of, table
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.plain_files import source_files
 
@@ -64,6 +67,26 @@ def test_listing_streams(rough_dir, feed_in_parts, query):
     assert_matches_sql(feed_in_parts(query, "listings"), rough_dir, statements()[query.__name__])
 
 
+def test_a_running_stream_corrects_its_counts_and_drops_its_old_releases(spark, workspace, tmp_path):
+    add_part(tmp_path, "listings", [])
+    panel = Panel.of(table(spark, "editions", [edition("a")]), stream_table(spark, str(tmp_path), "listings"))
+    counts, boards = workspace["counts"], workspace["boards"]
+    running = [
+        keep_cohort_counts(panel, counts, YearWindow(2026), interval="100 milliseconds"),
+        keep_country_leaderboards(panel, boards, interval="100 milliseconds"),
+    ]
+    try:
+        for row_id, year, counted in [(5, 2024, [2024]), (9, 2021, [2024]), (3, 2025, [2025]), (1, "tbd", [])]:
+            add_part(tmp_path, "listings", [{"row_id": row_id, "source_csv": "a", **amd(1, year)}])
+            for stream in running:
+                stream.processAllAvailable()
+            assert_rows(counts.current().read("counts"), [("a", 0, built, 1) for built in counted])
+    finally:
+        for stream in running:
+            stream.stop()
+    assert len(boards.unused()) == 1
+
+
 def load_states(data_dir):
     for file in source_files(data_dir):
         failure = "unsupported" if file.kind == "xls" else "damaged"
