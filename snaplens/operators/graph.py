@@ -1,68 +1,54 @@
 """Connected components of a graph of any size."""
 
-import itertools
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snaplens.sources.scratch import as_table, materialize
-
-# A graph is contracted on the cluster until it has at most this many edges, which one task then finishes.
-FINISHING_EDGES = 250_000
+from snaplens.operators.lookup import Lookup
+from snaplens.sources.scratch import Scratch, as_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each node that has an edge to another (string columns a and b) a `component`: the name of one member.
+    """Give each `node` that has an edge to another (columns a and b, of one type) a `component`: one of its members.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour with the
-    lowest hash, which removes a constant fraction of the nodes in each pass, however long the chains are. No step
-    gathers the neighbours of a node, and the hashes are seeded, so a retried task repeats its choices.
+    Uses randomised contraction (Bögeholz, Brand and Todor, 2020) until no edge is left: every node merges into the
+    neighbour with the lowest hash, which removes a constant fraction of the nodes in each pass, however long the
+    chains are. No step gathers the neighbours of a node, and the hashes are seeded, so a retried task repeats its
+    choices.
     """
-    edges = materialize(edges.where("a <> b").select("a", "b"))
-    merges = []
-    for seed in itertools.count():
-        if edges.count() <= FINISHING_EDGES:
-            break
-        merges.append(as_table(_lowest_neighbours(edges, seed)))
-        edges = as_table(_contract(edges, merges[-1]))
-
-    components = _finish(edges)
-    for merge in reversed(merges):
-        later = components.selectExpr("node AS component", "component AS root")
-        components = merge.join(later, "component", "left").selectExpr("node", "coalesce(root, component) AS component")
-    return materialize(components)
-
-
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS offer")
-    return offers.groupBy("node").agg(F.expr(f"min_by(offer, (xxhash64({seed}, offer), offer)) AS component"))
+    with Scratch() as scratch:
+        edges = as_table(edges.where("a <> b").select("a", "b"))
+        merges: list[Lookup] = []
+        while not merges or not edges.isEmpty():
+            merges.append(Lookup.of(_merge_targets(edges, seed=len(merges))))
+            contracted = as_table(_contract(edges, merges[-1]))
+            scratch.drop(edges)
+            edges = contracted
+
+        later = merges.pop()
+        components = later.table
+        while merges:
+            roots = later.select("node AS component", "component AS root")
+            components = roots.attach(merges.pop().table, ["component"], "left").selectExpr(
+                "node", "coalesce(root, component) AS component"
+            )
+            if merges:
+                later = Lookup.of(components)
+        return scratch.keep(components)
+
+
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """The node, itself or a neighbour, into which each node merges.
+
+    In every other pass a node with a single neighbour joins it whatever the hashes say, so a star takes two passes.
+    """
+    lower_end = "least({}, {})".format(*[f"struct(xxhash64({seed}, {end}) AS hash, {end} AS node)" for end in "ab"])
+    ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", f"{lower_end} AS offer")
+    target = "min(offer).node" if seed % 2 else "if(min(neighbour) = max(neighbour), min(neighbour), min(offer).node)"
+    return ends.groupBy("node").agg(F.expr(f"{target} AS component"))
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, merge: Lookup) -> DataFrame:
     for end in ("a", "b"):
-        edges = edges.join(merge.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("component", end)
+        merged = merge.select(f"node AS {end}", "component").attach(edges, [end])
+        edges = merged.drop(end).withColumnRenamed("component", end)
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-                low, high = sorted((root(a), root(b)))
-                parent[high] = low
-        nodes = list(parent)
-        roots = [root(node) for node in nodes]
-        yield pa.record_batch({"node": pa.array(nodes, pa.string()), "component": pa.array(roots, pa.string())})
-
-    return edges.coalesce(1).mapInArrow(union_find, "node string, component string")

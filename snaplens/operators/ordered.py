@@ -1,23 +1,21 @@
 """Work that depends on the order of rows within a group, for groups of any size.
 
 A plain window sends a whole group to one task, and here one edition, site or feed can hold a large part of all rows.
-`first_rows` and `top_rows` therefore shrink every group before the shuffle, and `number_rows` and `fill_forward`
-cut large groups into ranges that many tasks share. Group columns must not be null, and the order must have no ties.
+`first_rows` and `top_rows` therefore shrink every group before the shuffle, and the other functions cut the rows
+into ranges that many tasks share. Group columns must not be null, and the order must have no ties.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from snaplens.sources.scratch import as_table, local_copy, materialize
+from snaplens.sources.scratch import local_copy, materialize
 
 Order = Sequence[Column | str]
 
-# A group with more rows than this is never sorted by a single task.
-CROWDED_GROUP = 50_000
-
 
 def all_fixed_width(df: DataFrame, columns: Sequence[str]) -> bool:
     """Whether Spark can aggregate these columns in a hash table; for text and nested values it has to sort."""
@@ -51,24 +49,14 @@ def top_rows(df: DataFrame, group: Sequence[str], order: Order, count: int) -> D
     return placed.withColumn("place", F.expr("int(place)")).drop("group_size")
 
 
-def _split_crowded(df: DataFrame, group: Sequence[str], order: Order) -> tuple[DataFrame, DataFrame | None]:
-    """Separate the rows of ordinary groups from those of crowded ones, if there are any.
+def _sliced(df: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+    """The rows in sorted ranges of even size, with the range's number in `_slice` and a counter within it in `_serial`.
 
-    The latter come back in sorted ranges, with the range's number in `_slice` and a counter within it in `_serial`.
     They are stored, so that a retried task cannot see other range bounds.
     """
-    rows = as_table(df)
-    crowded = rows.groupBy(*group).count().where(f"count > {CROWDED_GROUP}").drop("count")
-    crowded = local_copy(crowded) or materialize(crowded)
-    if crowded.isEmpty():
-        return rows, None
-    sliced = (
-        rows.join(crowded, list(group), "left_semi")
-        .repartitionByRange(*group, *order)
-        .sortWithinPartitions(*group, *order)
-        .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _serial")
-    )
-    return rows.join(crowded, list(group), "left_anti"), materialize(sliced)
+    ranges = df.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    counters = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    return materialize(ranges.withColumns(counters))
 
 
 def _join_slices(sliced: DataFrame, per_slice: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -86,26 +74,29 @@ def number_slices(sliced: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def number_rows(df: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     """Add `place`, which counts each group's rows from 1 in the given order, and `group_size`. Both are bigint."""
-    ordinary, sliced = _split_crowded(df, group, order)
-    in_order = Window.partitionBy(*group).orderBy(*order)
-    size = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    numbered = ordinary.withColumns({"place": F.row_number().over(in_order).cast("bigint"), "group_size": size})
-    return numbered if sliced is None else numbered.unionByName(number_slices(sliced, group))
+    return number_slices(_sliced(df, group, order), group).select(*df.columns, "place", "group_size")
+
+
+def _scan(
+    df: DataFrame, group: Sequence[str], order: Order, column: str, per_slice: Column, fold: Callable[[str], Column]
+) -> tuple[DataFrame, Column]:
+    """The sliced rows with `_carried`, the fold of their group's earlier slices, and the fold within their own."""
+    sliced = _sliced(df, group, order)
+    earlier_slices = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = sliced.groupBy(*group, "_slice").agg(per_slice.alias("_carried"))
+    so_far = Window.partitionBy(*group, "_slice").orderBy("_serial").rowsBetween(Window.unboundedPreceding, 0)
+    carried = totals.withColumn("_carried", fold("_carried").over(earlier_slices))
+    return _join_slices(sliced, carried, group), fold(column).over(so_far)
+
+
+def running_sum(df: DataFrame, group: Sequence[str], order: Order, column: str, name: str) -> DataFrame:
+    """Add, under `name`, the sum of a column without nulls over the rows of the group up to and including each."""
+    rows, within_slice = _scan(df, group, order, column, F.sum(column), F.sum)
+    return rows.select(*df.columns, (within_slice + F.coalesce("_carried", F.lit(0))).alias(name))
 
 
 def fill_forward(df: DataFrame, group: Sequence[str], order: Order, column: str) -> DataFrame:
     """Replace each null in `column` by the nearest value before it in its group, if there is one."""
-    ordinary, sliced = _split_crowded(df, group, order)
-    so_far = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    latest = F.last(column, ignorenulls=True)
-    filled = ordinary.withColumn(column, latest.over(so_far.partitionBy(*group).orderBy(*order)))
-    if sliced is None:
-        return filled
-
-    closing = F.expr(f"max_by({column}, _serial) FILTER (WHERE {column} IS NOT NULL) AS {column}")
-    earlier_slices = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = sliced.groupBy(*group, "_slice").agg(closing).withColumn("_carried", latest.over(earlier_slices))
-    within_slice = latest.over(so_far.partitionBy(*group, "_slice").orderBy("_serial"))
-    joined = _join_slices(sliced, carried.drop(column), group)
-    completed = joined.withColumn(column, F.coalesce(within_slice, "_carried"))
-    return filled.unionByName(completed.select(*filled.columns))
+    closing = F.expr(f"max_by({column}, _serial) FILTER (WHERE {column} IS NOT NULL)")
+    rows, within_slice = _scan(df, group, order, column, closing, partial(F.last, ignorenulls=True))
+    return rows.withColumn(column, F.coalesce(within_slice, "_carried")).select(*df.columns)

@@ -14,11 +14,19 @@ class FileSystem:
         """Whether there is a file or folder at the path."""
         return self._store.exists(self._path(path))
 
+    def full_address(self, path: str) -> str:
+        """The path as a URI, with the scheme of its storage."""
+        return self._store.makeQualified(self._path(path)).toUri().toString()
+
     def mounted_path(self, path: str) -> str | None:
         """The path as the operating system knows it, or None if it is on other storage, such as an object store."""
         address = self._store.makeQualified(self._path(path)).toUri()
         return address.getPath() if address.getScheme() == "file" else None
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._store.getContentSummary(self._path(path)).getLength()
+
     def list_names(self, folder: str) -> list[str]:
         """The names in a folder; none if it does not exist."""
         if not self.exists(folder):

@@ -3,14 +3,23 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snaplens.sources.file_system import FileSystem
 from snaplens.sources.tables import literal_path
 
 # The most rows that `local_copy` brings to the application.
 LOCAL_ROWS = 10_000
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_open_scratch: ContextVar["Scratch | None"] = ContextVar("scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by spark.checkpoint.dir. Only a single-machine session gets a temporary one if it is unset."""
@@ -36,12 +45,67 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def as_table(df: DataFrame) -> DataFrame:
-    """Like `materialize`, but as Parquet, so that readers skip columns and join planning sees the true size."""
+def store(df: DataFrame, options: dict[str, str]) -> tuple[DataFrame, str]:
+    """Write a DataFrame to a new folder with these Parquet options. Returns the stored table and its folder."""
     spark = df.sparkSession
-    path = new_folder(spark, "table")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(literal_path(path))
+    folder = new_folder(spark, "table")
+    df.write.options(**options).parquet(folder)
+    table = spark.read.schema(df.schema).parquet(literal_path(folder))
+    if scratch := _open_scratch.get():
+        scratch.folders[table] = folder
+    return table, folder
+
+
+def as_table(df: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet, so that readers skip columns and join planning sees the true size.
+
+    The table lasts until the innermost open `Scratch` ends. Without one it stays, as a lazy result may still need it.
+    """
+    return store(df, {})[0]
+
+
+class Scratch:
+    """A block of work that removes, when it ends, the tables that were stored inside it."""
+
+    def __init__(self) -> None:
+        self.folders: dict[DataFrame, str] = {}
+        self._outer = _open_scratch.get()
+
+    def __enter__(self) -> Self:
+        _open_scratch.set(self)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        _open_scratch.set(self._outer)
+        self.drop(*self.folders)
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Remove tables of this block early."""
+        for table in tables:
+            folder = self.folders.pop(table)
+            FileSystem(table.sparkSession, folder).remove_tree(folder)
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Store the result of the block, so that it outlasts the tables from which it was computed."""
+        table = as_table(df)
+        folder = self.folders.pop(table)
+        if self._outer:
+            self._outer.folders[table] = folder
+        return table
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark release the shuffle files of each action as it ends, not at some later garbage collection.
+
+    For a chain of large steps that each store their result, this bounds the disk in use by the largest step.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def local_copy(df: DataFrame) -> DataFrame | None:

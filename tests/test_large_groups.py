@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snaplens.cli import named_queries
-from snaplens.operators import graph, ordered
+from snaplens.operators import graph, lookup, ordered
 from snaplens.queries.sql import statements
 from snaplens.sources import scratch
 from tests.comparing import assert_matches_sql, assert_rows
@@ -15,10 +15,12 @@ from tests.comparing import assert_matches_sql, assert_rows
 
 @pytest.fixture(autouse=True)
 def low_thresholds(spark, monkeypatch):
-    monkeypatch.setattr(ordered, "CROWDED_GROUP", 4)
-    monkeypatch.setattr(graph, "FINISHING_EDGES", 10)
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookup, "ROWS_PER_PART", 20)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
@@ -53,6 +55,21 @@ def test_numbering_spans_slices(frame, groups):
     assert numbered.where("team = 0").select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_running_sums_span_slices(frame, groups):
+    sums = ordered.running_sum(frame, ["team"], [F.desc("score"), "id"], "id", "total")
+    totals = [zip(members, accumulate(row[2] for row in members), strict=True) for members in groups]
+    assert_rows(sums, [(*row, total) for pairs in totals for row, total in pairs])
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_shares_a_hot_key_among_tasks(spark, frame, how):
+    names = spark.createDataFrame([(0, "a"), (0, "b"), (7, "c"), (None, "d")], "team int, name string")
+    rows = frame.withColumn("team", F.nullif("team", F.lit(1)))
+    joined = lookup.Lookup.of(names).attach(rows, ["team"], how)
+    assert_rows(joined, rows.join(names, ["team"], how))
+    assert joined.where("team = 0 OR team IS NULL").select(F.spark_partition_id()).distinct().count() > 2
+
+
 def test_filling_forward_spans_slices(frame, groups):
     expected = []
     for members in groups:
