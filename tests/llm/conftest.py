@@ -1,21 +1,21 @@
-\u0022\u0022\u0022\u0046\u0069\u0078\u0074\u0075\u0072\u0065\u0073\u0020\u006f\u0066\u0020\u0074\u0068\u0065\u0020\u0063\u006f\u0072\u0070\u0075\u0073\u0020\u0074\u0065\u0073\u0074\u0073\u002e\u0022\u0022\u0022
+"""Fixtures of the corpus tests."""
 
-\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u006f\u0073
+import os
 
-\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0070\u0079\u0074\u0065\u0073\u0074
+import pytest
 
-\u0066\u0072\u006f\u006d\u0020\u0073\u006e\u0061\u0070\u006c\u0065\u006e\u0073\u002e\u006f\u0070\u0065\u0072\u0061\u0074\u006f\u0072\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u006c\u006f\u006f\u006b\u0075\u0070
+from snaplens.operators import lookup
 
 
-\u0040\u0070\u0079\u0074\u0065\u0073\u0074\u002e\u0066\u0069\u0078\u0074\u0075\u0072\u0065\u0028\u0073\u0063\u006f\u0070\u0065\u003d\u0022\u0073\u0065\u0073\u0073\u0069\u006f\u006e\u0022\u0029
-\u0064\u0065\u0066\u0020\u0074\u006f\u006b\u0065\u006e\u0069\u007a\u0065\u0072\u005f\u0064\u0069\u0072\u0028\u0029\u0020\u002d\u003e\u0020\u0073\u0074\u0072\u003a
-\u0020\u0020\u0020\u0020\u0069\u0066\u0020\u0022\u0054\u004f\u004b\u0045\u004e\u0049\u005a\u0045\u0052\u005f\u0044\u0049\u0052\u0022\u0020\u006e\u006f\u0074\u0020\u0069\u006e\u0020\u006f\u0073\u002e\u0065\u006e\u0076\u0069\u0072\u006f\u006e\u003a
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0070\u0079\u0074\u0065\u0073\u0074\u002e\u0073\u006b\u0069\u0070\u0028\u0022\u0054\u004f\u004b\u0045\u004e\u0049\u005a\u0045\u0052\u005f\u0044\u0049\u0052\u0020\u0064\u006f\u0065\u0073\u0020\u006e\u006f\u0074\u0020\u006e\u0061\u006d\u0065\u0020\u0074\u0068\u0065\u0020\u0066\u006f\u006c\u0064\u0065\u0072\u0020\u006f\u0066\u0020\u0074\u0068\u0065\u0020\u0076\u006f\u0063\u0061\u0062\u0075\u006c\u0061\u0072\u0079\u0020\u0066\u0069\u006c\u0065\u0073\u0022\u0029
-\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u006f\u0073\u002e\u0065\u006e\u0076\u0069\u0072\u006f\u006e\u005b\u0022\u0054\u004f\u004b\u0045\u004e\u0049\u005a\u0045\u0052\u005f\u0044\u0049\u0052\u0022\u005d
+@pytest.fixture(scope="session")
+def tokenizer_dir() -> str:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name the folder of the vocabulary files")
+    return os.environ["TOKENIZER_DIR"]
 
 
-\u0040\u0070\u0079\u0074\u0065\u0073\u0074\u002e\u0066\u0069\u0078\u0074\u0075\u0072\u0065
-\u0064\u0065\u0066\u0020\u0073\u0061\u006c\u0074\u0065\u0064\u005f\u006a\u006f\u0069\u006e\u0073\u0028\u006d\u006f\u006e\u006b\u0065\u0079\u0070\u0061\u0074\u0063\u0068\u003a\u0020\u0070\u0079\u0074\u0065\u0073\u0074\u002e\u004d\u006f\u006e\u006b\u0065\u0079\u0050\u0061\u0074\u0063\u0068\u0029\u0020\u002d\u003e\u0020\u004e\u006f\u006e\u0065\u003a
-\u0020\u0020\u0020\u0020\u0022\u0022\u0022\u004a\u006f\u0069\u006e\u0020\u0061\u0073\u0020\u0061\u0074\u0020\u0061\u0020\u0073\u0063\u0061\u006c\u0065\u0020\u0077\u0068\u0065\u0072\u0065\u0020\u006e\u006f\u0020\u0074\u0061\u0062\u006c\u0065\u0020\u0063\u0061\u006e\u0020\u0062\u0065\u0020\u0062\u0072\u006f\u0061\u0064\u0063\u0061\u0073\u0074\u0020\u0061\u006e\u0064\u0020\u006d\u0061\u006e\u0079\u0020\u006b\u0065\u0079\u0073\u0020\u0061\u0072\u0065\u0020\u0068\u006f\u0074\u002e\u0022\u0022\u0022
-\u0020\u0020\u0020\u0020\u006d\u006f\u006e\u006b\u0065\u0079\u0070\u0061\u0074\u0063\u0068\u002e\u0073\u0065\u0074\u0061\u0074\u0074\u0072\u0028\u006c\u006f\u006f\u006b\u0075\u0070\u002c\u0020\u0022\u0042\u0052\u004f\u0041\u0044\u0043\u0041\u0053\u0054\u005f\u0042\u0059\u0054\u0045\u0053\u0022\u002c\u0020\u0030\u0029
-\u0020\u0020\u0020\u0020\u006d\u006f\u006e\u006b\u0065\u0079\u0070\u0061\u0074\u0063\u0068\u002e\u0073\u0065\u0074\u0061\u0074\u0074\u0072\u0028\u006c\u006f\u006f\u006b\u0075\u0070\u002c\u0020\u0022\u0052\u004f\u0057\u0053\u005f\u0050\u0045\u0052\u005f\u0050\u0041\u0052\u0054\u0022\u002c\u0020\u0032\u0030\u0029
+@pytest.fixture
+def salted_joins(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Join as at a scale where no table can be broadcast and many keys are hot."""
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookup, "ROWS_PER_PART", 20)

@@ -1,13 +1,13 @@
-\u0022\u0022\u0022\u0052\u0075\u006e\u006e\u0069\u006e\u0067\u0020\u0074\u0068\u0065\u0020\u0053\u0051\u004c\u0020\u0073\u0074\u0061\u0074\u0065\u006d\u0065\u006e\u0074\u0073\u0020\u006f\u0066\u0020\u0074\u0068\u0065\u0020\u0063\u006f\u0072\u0070\u0075\u0073\u0020\u0071\u0075\u0065\u0072\u0069\u0065\u0073\u002e\u0022\u0022\u0022
+"""Running the SQL statements of the corpus queries."""
 
-\u0066\u0072\u006f\u006d\u0020\u0070\u0061\u0074\u0068\u006c\u0069\u0062\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0050\u0061\u0074\u0068
+from pathlib import Path
 
-\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0064\u0075\u0063\u006b\u0064\u0062
+import duckdb
 
 
-\u0064\u0065\u0066\u0020\u0073\u0074\u0061\u0074\u0065\u0064\u005f\u0072\u006f\u0077\u0073\u0028\u0064\u0061\u0074\u0061\u005f\u0064\u0069\u0072\u003a\u0020\u0073\u0074\u0072\u002c\u0020\u0073\u0074\u0061\u0074\u0065\u006d\u0065\u006e\u0074\u003a\u0020\u0073\u0074\u0072\u0029\u0020\u002d\u003e\u0020\u006c\u0069\u0073\u0074\u005b\u0074\u0075\u0070\u006c\u0065\u005d\u003a
-\u0020\u0020\u0020\u0020\u0022\u0022\u0022\u0057\u0068\u0061\u0074\u0020\u0044\u0075\u0063\u006b\u0044\u0042\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0073\u0020\u006f\u0076\u0065\u0072\u0020\u0074\u0068\u0065\u0020\u0064\u006f\u0063\u0075\u006d\u0065\u006e\u0074\u0073\u0020\u0061\u006e\u0064\u0020\u0070\u0061\u0067\u0065\u0073\u0020\u006f\u0066\u0020\u0061\u0020\u0066\u006f\u006c\u0064\u0065\u0072\u002e\u0022\u0022\u0022
-\u0020\u0020\u0020\u0020\u0077\u0069\u0074\u0068\u0020\u0064\u0075\u0063\u006b\u0064\u0062\u002e\u0063\u006f\u006e\u006e\u0065\u0063\u0074\u0028\u0029\u0020\u0061\u0073\u0020\u0064\u0061\u0074\u0061\u0062\u0061\u0073\u0065\u003a
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0066\u006f\u0072\u0020\u006e\u0061\u006d\u0065\u0020\u0069\u006e\u0020\u0028\u0022\u0064\u006f\u0063\u0075\u006d\u0065\u006e\u0074\u0073\u0022\u002c\u0020\u0022\u0070\u0061\u0067\u0065\u0073\u0022\u0029\u003a
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0064\u0061\u0074\u0061\u0062\u0061\u0073\u0065\u002e\u0065\u0078\u0065\u0063\u0075\u0074\u0065\u0028\u0066\u0022\u0043\u0052\u0045\u0041\u0054\u0045\u0020\u0056\u0049\u0045\u0057\u0020\u007b\u006e\u0061\u006d\u0065\u007d\u0020\u0041\u0053\u0020\u0046\u0052\u004f\u004d\u0020\u0027\u007b\u0050\u0061\u0074\u0068\u0028\u0064\u0061\u0074\u0061\u005f\u0064\u0069\u0072\u002c\u0020\u006e\u0061\u006d\u0065\u0029\u007d\u002e\u0070\u0061\u0072\u0071\u0075\u0065\u0074\u0027\u0022\u0029
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u0064\u0061\u0074\u0061\u0062\u0061\u0073\u0065\u002e\u0073\u0071\u006c\u0028\u0073\u0074\u0061\u0074\u0065\u006d\u0065\u006e\u0074\u0029\u002e\u0066\u0065\u0074\u0063\u0068\u0061\u006c\u006c\u0028\u0029
+def stated_rows(data_dir: str, statement: str) -> list[tuple]:
+    """What DuckDB returns over the documents and pages of a folder."""
+    with duckdb.connect() as database:
+        for name in ("documents", "pages"):
+            database.execute(f"CREATE VIEW {name} AS FROM '{Path(data_dir, name)}.parquet'")
+        return database.sql(statement).fetchall()

@@ -1,66 +1,66 @@
-\u0022\u0022\u0022\u0050\u0072\u0065\u0066\u0069\u0078\u0020\u0068\u0061\u0073\u0068\u0065\u0073\u0020\u0061\u0067\u0061\u0069\u006e\u0073\u0074\u0020\u0063\u006f\u006d\u0070\u0061\u0072\u0069\u0073\u006f\u006e\u0073\u0020\u006f\u0066\u0020\u0074\u0068\u0065\u0020\u0074\u0065\u0078\u0074\u0073\u0020\u0074\u0068\u0065\u006d\u0073\u0065\u006c\u0076\u0065\u0073\u002e\u0022\u0022\u0022
+"""Prefix hashes against comparisons of the texts themselves."""
 
-\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0069\u0074\u0065\u0072\u0074\u006f\u006f\u006c\u0073
-\u0066\u0072\u006f\u006d\u0020\u006f\u0073\u002e\u0070\u0061\u0074\u0068\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0063\u006f\u006d\u006d\u006f\u006e\u0070\u0072\u0065\u0066\u0069\u0078
+import itertools
+from os.path import commonprefix
 
-\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u006e\u0075\u006d\u0070\u0079\u0020\u0061\u0073\u0020\u006e\u0070
-\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0070\u0079\u0061\u0072\u0072\u006f\u0077\u0020\u0061\u0073\u0020\u0070\u0061
-\u0066\u0072\u006f\u006d\u0020\u0068\u0079\u0070\u006f\u0074\u0068\u0065\u0073\u0069\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0067\u0069\u0076\u0065\u006e\u002c\u0020\u0073\u0065\u0074\u0074\u0069\u006e\u0067\u0073
-\u0066\u0072\u006f\u006d\u0020\u0068\u0079\u0070\u006f\u0074\u0068\u0065\u0073\u0069\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0073\u0074\u0072\u0061\u0074\u0065\u0067\u0069\u0065\u0073\u0020\u0061\u0073\u0020\u0073\u0074
-\u0066\u0072\u006f\u006d\u0020\u0070\u0079\u0073\u0070\u0061\u0072\u006b\u002e\u0073\u0071\u006c\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0066\u0075\u006e\u0063\u0074\u0069\u006f\u006e\u0073\u0020\u0061\u0073\u0020\u0046
+import numpy as np
+import pyarrow as pa
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-\u0066\u0072\u006f\u006d\u0020\u0073\u006e\u0061\u0070\u006c\u0065\u006e\u0073\u002e\u006c\u006c\u006d\u002e\u0066\u0069\u006e\u0067\u0065\u0072\u0070\u0072\u0069\u006e\u0074\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0028
-\u0020\u0020\u0020\u0020\u0042\u0041\u0053\u0045\u0053\u002c
-\u0020\u0020\u0020\u0020\u0050\u0052\u0049\u004d\u0045\u002c
-\u0020\u0020\u0020\u0020\u0050\u006f\u0077\u0065\u0072\u0073\u002c
-\u0020\u0020\u0020\u0020\u0050\u0072\u0065\u0066\u0069\u0078\u0048\u0061\u0073\u0068\u0065\u0073\u002c
-\u0020\u0020\u0020\u0020\u0063\u006f\u006d\u006d\u006f\u006e\u005f\u0065\u0078\u0074\u0065\u006e\u0073\u0069\u006f\u006e\u0073\u002c
-\u0020\u0020\u0020\u0020\u0066\u0069\u006e\u0067\u0065\u0072\u0070\u0072\u0069\u006e\u0074\u005f\u0074\u0065\u0078\u0074\u0073\u002c
-\u0020\u0020\u0020\u0020\u0073\u0070\u0061\u006e\u0073\u005f\u0065\u0071\u0075\u0061\u006c\u002c
-\u0029
-\u0066\u0072\u006f\u006d\u0020\u0074\u0065\u0073\u0074\u0073\u002e\u006c\u006c\u006d\u002e\u0063\u006f\u0072\u0070\u0075\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u004f\u0044\u0044\u005f\u0054\u0045\u0058\u0054\u0053\u002c\u0020\u0062\u0079\u005f\u0069\u0064\u002c\u0020\u0064\u006f\u0063\u0075\u006d\u0065\u006e\u0074\u0073
+from snaplens.llm.fingerprints import (
+    BASES,
+    PRIME,
+    Powers,
+    PrefixHashes,
+    common_extensions,
+    fingerprint_texts,
+    spans_equal,
+)
+from tests.llm.corpus import ODD_TEXTS, by_id, documents
 
-\u0054\u0045\u0058\u0054\u0020\u003d\u0020\u0073\u0074\u002e\u0074\u0065\u0078\u0074\u0028\u0022\u0061\u0062\u005c\u0078\u0030\u0030😀\u0022\u002c\u0020\u006d\u0061\u0078\u005f\u0073\u0069\u007a\u0065\u003d\u0031\u0032\u0029
+TEXT = st.text("ab\x00😀", max_size=12)
 
 
-\u0040\u0067\u0069\u0076\u0065\u006e\u0028\u0073\u0074\u002e\u006c\u0069\u0073\u0074\u0073\u0028\u0073\u0074\u002e\u0074\u0075\u0070\u006c\u0065\u0073\u0028\u0054\u0045\u0058\u0054\u002c\u0020\u0054\u0045\u0058\u0054\u002c\u0020\u0054\u0045\u0058\u0054\u002c\u0020\u0054\u0045\u0058\u0054\u0029\u002c\u0020\u006d\u0069\u006e\u005f\u0073\u0069\u007a\u0065\u003d\u0031\u002c\u0020\u006d\u0061\u0078\u005f\u0073\u0069\u007a\u0065\u003d\u0035\u0029\u0029
-\u0040\u0073\u0065\u0074\u0074\u0069\u006e\u0067\u0073\u0028\u0064\u0065\u0061\u0064\u006c\u0069\u006e\u0065\u003d\u004e\u006f\u006e\u0065\u0029
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0065\u0078\u0074\u0065\u006e\u0073\u0069\u006f\u006e\u0073\u005f\u0065\u0071\u0075\u0061\u006c\u005f\u0074\u0068\u0065\u005f\u0063\u006f\u006d\u006d\u006f\u006e\u005f\u0070\u0072\u0065\u0066\u0069\u0078\u005f\u0061\u006e\u0064\u005f\u0073\u0075\u0066\u0066\u0069\u0078\u0028\u0070\u0061\u0072\u0074\u0073\u0029\u003a
-\u0020\u0020\u0020\u0020\u0070\u0061\u0069\u0072\u0073\u0020\u003d\u0020\u005b\u0028\u0068\u0065\u0061\u0064\u0020\u002b\u0020\u006f\u006e\u0065\u0020\u002b\u0020\u0074\u0061\u0069\u006c\u002c\u0020\u0068\u0065\u0061\u0064\u0020\u002b\u0020\u0074\u0077\u006f\u0020\u002b\u0020\u0074\u0061\u0069\u006c\u0029\u0020\u0066\u006f\u0072\u0020\u0068\u0065\u0061\u0064\u002c\u0020\u006f\u006e\u0065\u002c\u0020\u0074\u0077\u006f\u002c\u0020\u0074\u0061\u0069\u006c\u0020\u0069\u006e\u0020\u0070\u0061\u0072\u0074\u0073\u005d
-\u0020\u0020\u0020\u0020\u006c\u0065\u0066\u0074\u002c\u0020\u0072\u0069\u0067\u0068\u0074\u0020\u003d\u0020\u0028\u0050\u0072\u0065\u0066\u0069\u0078\u0048\u0061\u0073\u0068\u0065\u0073\u002e\u006f\u0066\u0028\u0070\u0061\u002e\u0061\u0072\u0072\u0061\u0079\u0028\u0073\u0069\u0064\u0065\u0029\u002c\u0020\u0050\u006f\u0077\u0065\u0072\u0073\u0028\u0029\u0029\u0020\u0066\u006f\u0072\u0020\u0073\u0069\u0064\u0065\u0020\u0069\u006e\u0020\u007a\u0069\u0070\u0028\u002a\u0070\u0061\u0069\u0072\u0073\u002c\u0020\u0073\u0074\u0072\u0069\u0063\u0074\u003d\u0054\u0072\u0075\u0065\u0029\u0029
-\u0020\u0020\u0020\u0020\u0066\u006f\u0072\u0020\u0028\u006f\u006e\u0065\u002c\u0020\u0074\u0077\u006f\u0029\u002c\u0020\u0066\u006f\u0075\u006e\u0064\u002c\u0020\u0064\u0069\u0067\u0065\u0073\u0074\u0020\u0069\u006e\u0020\u007a\u0069\u0070\u0028\u0070\u0061\u0069\u0072\u0073\u002c\u0020\u006c\u0065\u0066\u0074\u002e\u0063\u006f\u006d\u0070\u0061\u0072\u0065\u0064\u005f\u0077\u0069\u0074\u0068\u0028\u0072\u0069\u0067\u0068\u0074\u0029\u002e\u0074\u006f\u005f\u0070\u0079\u006c\u0069\u0073\u0074\u0028\u0029\u002c\u0020\u006c\u0065\u0066\u0074\u002e\u0064\u0069\u0067\u0065\u0073\u0074\u0073\u0028\u0029\u002c\u0020\u0073\u0074\u0072\u0069\u0063\u0074\u003d\u0054\u0072\u0075\u0065\u0029\u003a
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0066\u006f\u0075\u006e\u0064\u005b\u0022\u0063\u006f\u006d\u006d\u006f\u006e\u005f\u0070\u0072\u0065\u0066\u0069\u0078\u0022\u005d\u0020\u003d\u003d\u0020\u006c\u0065\u006e\u0028\u0063\u006f\u006d\u006d\u006f\u006e\u0070\u0072\u0065\u0066\u0069\u0078\u0028\u005b\u006f\u006e\u0065\u002c\u0020\u0074\u0077\u006f\u005d\u0029\u0029
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0066\u006f\u0075\u006e\u0064\u005b\u0022\u0063\u006f\u006d\u006d\u006f\u006e\u005f\u0073\u0075\u0066\u0066\u0069\u0078\u0022\u005d\u0020\u003d\u003d\u0020\u006c\u0065\u006e\u0028\u0063\u006f\u006d\u006d\u006f\u006e\u0070\u0072\u0065\u0066\u0069\u0078\u0028\u005b\u006f\u006e\u0065\u005b\u003a\u003a\u002d\u0031\u005d\u002c\u0020\u0074\u0077\u006f\u005b\u003a\u003a\u002d\u0031\u005d\u005d\u0029\u0029
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0028\u0066\u006f\u0075\u006e\u0064\u005b\u0022\u006c\u0069\u006b\u0065\u006e\u0065\u0073\u0073\u0022\u005d\u0020\u003d\u003d\u0020\u0031\u0029\u0020\u003d\u003d\u0020\u0028\u0066\u006f\u0075\u006e\u0064\u005b\u0022\u0066\u0069\u006e\u0067\u0065\u0072\u0070\u0072\u0069\u006e\u0074\u0022\u005d\u0020\u003d\u003d\u0020\u0064\u0069\u0067\u0065\u0073\u0074\u002e\u0061\u0073\u005f\u0070\u0079\u0028\u0029\u0029\u0020\u003d\u003d\u0020\u0028\u006f\u006e\u0065\u0020\u003d\u003d\u0020\u0074\u0077\u006f\u0029
+@given(st.lists(st.tuples(TEXT, TEXT, TEXT, TEXT), min_size=1, max_size=5))
+@settings(deadline=None)
+def test_extensions_equal_the_common_prefix_and_suffix(parts):
+    pairs = [(head + one + tail, head + two + tail) for head, one, two, tail in parts]
+    left, right = (PrefixHashes.of(pa.array(side), Powers()) for side in zip(*pairs, strict=True))
+    for (one, two), found, digest in zip(pairs, left.compared_with(right).to_pylist(), left.digests(), strict=True):
+        assert found["common_prefix"] == len(commonprefix([one, two]))
+        assert found["common_suffix"] == len(commonprefix([one[::-1], two[::-1]]))
+        assert (found["likeness"] == 1) == (found["fingerprint"] == digest.as_py()) == (one == two)
 
 
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0061\u005f\u0068\u0061\u0073\u0068\u005f\u0069\u0073\u005f\u0074\u0068\u0065\u005f\u0070\u006f\u006c\u0079\u006e\u006f\u006d\u0069\u0061\u006c\u005f\u006f\u0066\u005f\u0074\u0068\u0065\u005f\u0063\u006f\u0064\u0065\u005f\u0070\u006f\u0069\u006e\u0074\u0073\u0028\u0029\u003a
-\u0020\u0020\u0020\u0020\u0074\u0065\u0078\u0074\u0020\u003d\u0020\u0022\u005c\u0055\u0030\u0030\u0031\u0030\u0066\u0066\u0066\u0066\u0022\u0020\u002a\u0020\u0033\u005f\u0030\u0030\u0030\u0020\u002b\u0020\u0022\u0065\u006e\u0064\u0022
-\u0020\u0020\u0020\u0020\u0068\u0069\u0067\u0068\u002c\u0020\u006c\u006f\u0077\u0020\u003d\u0020\u0028\u0073\u0075\u006d\u0028\u0028\u006f\u0072\u0064\u0028\u0063\u0029\u0020\u002b\u0020\u0031\u0029\u0020\u002a\u0020\u0070\u006f\u0077\u0028\u0062\u0061\u0073\u0065\u002c\u0020\u006e\u002c\u0020\u0050\u0052\u0049\u004d\u0045\u0029\u0020\u0066\u006f\u0072\u0020\u006e\u002c\u0020\u0063\u0020\u0069\u006e\u0020\u0065\u006e\u0075\u006d\u0065\u0072\u0061\u0074\u0065\u0028\u0074\u0065\u0078\u0074\u0029\u0029\u0020\u0025\u0020\u0050\u0052\u0049\u004d\u0045\u0020\u0066\u006f\u0072\u0020\u0062\u0061\u0073\u0065\u0020\u0069\u006e\u0020\u0042\u0041\u0053\u0045\u0053\u0029
-\u0020\u0020\u0020\u0020\u0068\u0061\u0073\u0068\u0065\u0073\u0020\u003d\u0020\u0050\u0072\u0065\u0066\u0069\u0078\u0048\u0061\u0073\u0068\u0065\u0073\u002e\u006f\u0066\u0028\u0070\u0061\u002e\u0061\u0072\u0072\u0061\u0079\u0028\u005b\u0022\u0073\u006f\u006d\u0065\u0074\u0068\u0069\u006e\u0067\u0020\u0065\u006c\u0073\u0065\u0022\u002c\u0020\u0074\u0065\u0078\u0074\u005d\u0029\u002c\u0020\u0050\u006f\u0077\u0065\u0072\u0073\u0028\u0029\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0068\u0061\u0073\u0068\u0065\u0073\u002e\u0074\u0061\u006b\u0065\u0028\u006e\u0070\u002e\u0061\u0072\u0072\u0061\u0079\u0028\u005b\u0031\u005d\u0029\u0029\u002e\u0073\u0070\u0061\u006e\u0028\u0030\u002c\u0020\u006e\u0070\u002e\u0061\u0072\u0072\u0061\u0079\u0028\u005b\u006c\u0065\u006e\u0028\u0074\u0065\u0078\u0074\u0029\u005d\u0029\u0029\u0020\u003d\u003d\u0020\u0068\u0069\u0067\u0068\u0020\u003c\u003c\u0020\u0033\u0032\u0020\u007c\u0020\u006c\u006f\u0077
+def test_a_hash_is_the_polynomial_of_the_code_points():
+    text = "\U0010ffff" * 3_000 + "end"
+    high, low = (sum((ord(c) + 1) * pow(base, n, PRIME) for n, c in enumerate(text)) % PRIME for base in BASES)
+    hashes = PrefixHashes.of(pa.array(["something else", text]), Powers())
+    assert hashes.take(np.array([1])).span(0, np.array([len(text)])) == high << 32 | low
 
 
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0065\u0076\u0065\u0072\u0079\u005f\u0073\u0070\u0061\u006e\u005f\u0061\u006e\u0064\u005f\u0065\u0078\u0074\u0065\u006e\u0073\u0069\u006f\u006e\u005f\u006f\u0066\u005f\u0074\u0077\u006f\u005f\u0074\u0065\u0078\u0074\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u0029\u003a
-\u0020\u0020\u0020\u0020\u006f\u006e\u0065\u002c\u0020\u0074\u0077\u006f\u0020\u003d\u0020\u0022\u0061\u0062\u0061\u0061\u0062😀\u0061\u0062\u0022\u002c\u0020\u0022\u0062\u0061\u0061\u0062😀\u0061\u0062\u0061\u0022
-\u0020\u0020\u0020\u0020\u0073\u0070\u0061\u006e\u0073\u0020\u003d\u0020\u005b\u002a\u0069\u0074\u0065\u0072\u0074\u006f\u006f\u006c\u0073\u002e\u0070\u0072\u006f\u0064\u0075\u0063\u0074\u0028\u0072\u0061\u006e\u0067\u0065\u0028\u002d\u0031\u002c\u0020\u0031\u0030\u0029\u002c\u0020\u0072\u0065\u0070\u0065\u0061\u0074\u003d\u0033\u0029\u002c\u0020\u0028\u004e\u006f\u006e\u0065\u002c\u0020\u0030\u002c\u0020\u0031\u0029\u005d
-\u0020\u0020\u0020\u0020\u0073\u0063\u0068\u0065\u006d\u0061\u0020\u003d\u0020\u0022\u006f\u006e\u0065\u0020\u0073\u0074\u0072\u0069\u006e\u0067\u002c\u0020\u0074\u0077\u006f\u0020\u0073\u0074\u0072\u0069\u006e\u0067\u002c\u0020\u0073\u0070\u0061\u006e\u0073\u0020\u0061\u0072\u0072\u0061\u0079\u003c\u0073\u0074\u0072\u0075\u0063\u0074\u003c\u0061\u003a\u0020\u0069\u006e\u0074\u002c\u0020\u0062\u003a\u0020\u0069\u006e\u0074\u002c\u0020\u006e\u003a\u0020\u0069\u006e\u0074\u003e\u003e\u0022
-\u0020\u0020\u0020\u0020\u0072\u006f\u0077\u0073\u0020\u003d\u0020\u0073\u0070\u0061\u0072\u006b\u002e\u0063\u0072\u0065\u0061\u0074\u0065\u0044\u0061\u0074\u0061\u0046\u0072\u0061\u006d\u0065\u0028\u005b\u0028\u006f\u006e\u0065\u002c\u0020\u0074\u0077\u006f\u002c\u0020\u0073\u0070\u0061\u006e\u0073\u0029\u002c\u0020\u0028\u004e\u006f\u006e\u0065\u002c\u0020\u0074\u0077\u006f\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u005d\u002c\u0020\u0073\u0063\u0068\u0065\u006d\u0061\u0029\u002e\u0063\u006f\u0061\u006c\u0065\u0073\u0063\u0065\u0028\u0031\u0029
-\u0020\u0020\u0020\u0020\u0070\u006c\u0061\u0063\u0065\u0073\u0020\u003d\u0020\u0046\u002e\u0061\u0072\u0072\u0061\u0079\u0073\u005f\u007a\u0069\u0070\u0028\u0022\u0073\u0070\u0061\u006e\u0073\u002e\u0061\u0022\u002c\u0020\u0022\u0073\u0070\u0061\u006e\u0073\u002e\u0062\u0022\u0029
-\u0020\u0020\u0020\u0020\u0061\u006e\u0073\u0077\u0065\u0072\u0073\u0020\u003d\u0020\u0072\u006f\u0077\u0073\u002e\u0073\u0065\u006c\u0065\u0063\u0074\u0028\u0073\u0070\u0061\u006e\u0073\u005f\u0065\u0071\u0075\u0061\u006c\u0028\u0022\u006f\u006e\u0065\u0022\u002c\u0020\u0022\u0074\u0077\u006f\u0022\u002c\u0020\u0046\u002e\u0063\u006f\u006c\u0028\u0022\u0073\u0070\u0061\u006e\u0073\u0022\u0029\u0029\u002c\u0020\u0063\u006f\u006d\u006d\u006f\u006e\u005f\u0065\u0078\u0074\u0065\u006e\u0073\u0069\u006f\u006e\u0073\u0028\u0022\u006f\u006e\u0065\u0022\u002c\u0020\u0022\u0074\u0077\u006f\u0022\u002c\u0020\u0070\u006c\u0061\u0063\u0065\u0073\u0029\u0029
-\u0020\u0020\u0020\u0020\u0028\u0065\u0071\u0075\u0061\u006c\u002c\u0020\u006c\u0065\u006e\u0067\u0074\u0068\u0073\u0029\u002c\u0020\u006f\u0066\u005f\u006e\u0075\u006c\u006c\u0073\u0020\u003d\u0020\u0061\u006e\u0073\u0077\u0065\u0072\u0073\u002e\u0063\u006f\u006c\u006c\u0065\u0063\u0074\u0028\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u006f\u0066\u005f\u006e\u0075\u006c\u006c\u0073\u0020\u003d\u003d\u0020\u0028\u005b\u005d\u002c\u0020\u005b\u005d\u0029\u0020\u0061\u006e\u0064\u0020\u0028\u0065\u0071\u0075\u0061\u006c\u005b\u002d\u0031\u005d\u002c\u0020\u006c\u0065\u006e\u0067\u0074\u0068\u0073\u005b\u002d\u0031\u005d\u0029\u0020\u003d\u003d\u0020\u0028\u0046\u0061\u006c\u0073\u0065\u002c\u0020\u0030\u0029
-\u0020\u0020\u0020\u0020\u0066\u006f\u0072\u0020\u0028\u0061\u002c\u0020\u0062\u002c\u0020\u006e\u0029\u002c\u0020\u0069\u0073\u005f\u0065\u0071\u0075\u0061\u006c\u002c\u0020\u006c\u0065\u006e\u0067\u0074\u0068\u0020\u0069\u006e\u0020\u007a\u0069\u0070\u0028\u0073\u0070\u0061\u006e\u0073\u005b\u003a\u002d\u0031\u005d\u002c\u0020\u0065\u0071\u0075\u0061\u006c\u002c\u0020\u006c\u0065\u006e\u0067\u0074\u0068\u0073\u002c\u0020\u0073\u0074\u0072\u0069\u0063\u0074\u003d\u0046\u0061\u006c\u0073\u0065\u0029\u003a
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0069\u0073\u005f\u0065\u0071\u0075\u0061\u006c\u0020\u003d\u003d\u0020\u0028\u006d\u0069\u006e\u0028\u0061\u002c\u0020\u0062\u002c\u0020\u006e\u0029\u0020\u003e\u003d\u0020\u0030\u0020\u0061\u006e\u0064\u0020\u006d\u0061\u0078\u0028\u0061\u002c\u0020\u0062\u0029\u0020\u002b\u0020\u006e\u0020\u003c\u003d\u0020\u0038\u0020\u0061\u006e\u0064\u0020\u006f\u006e\u0065\u005b\u0061\u0020\u003a\u0020\u0061\u0020\u002b\u0020\u006e\u005d\u0020\u003d\u003d\u0020\u0074\u0077\u006f\u005b\u0062\u0020\u003a\u0020\u0062\u0020\u002b\u0020\u006e\u005d\u0029
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u006c\u0065\u006e\u0067\u0074\u0068\u0020\u003d\u003d\u0020\u0028\u006c\u0065\u006e\u0028\u0063\u006f\u006d\u006d\u006f\u006e\u0070\u0072\u0065\u0066\u0069\u0078\u0028\u005b\u006f\u006e\u0065\u005b\u0061\u003a\u005d\u002c\u0020\u0074\u0077\u006f\u005b\u0062\u003a\u005d\u005d\u0029\u0029\u0020\u0069\u0066\u0020\u006d\u0069\u006e\u0028\u0061\u002c\u0020\u0062\u0029\u0020\u003e\u003d\u0020\u0030\u0020\u0065\u006c\u0073\u0065\u0020\u0030\u0029
+def test_every_span_and_extension_of_two_texts(spark):
+    one, two = "abaab😀ab", "baab😀aba"
+    spans = [*itertools.product(range(-1, 10), repeat=3), (None, 0, 1)]
+    schema = "one string, two string, spans array<struct<a: int, b: int, n: int>>"
+    rows = spark.createDataFrame([(one, two, spans), (None, two, None)], schema).coalesce(1)
+    places = F.arrays_zip("spans.a", "spans.b")
+    answers = rows.select(spans_equal("one", "two", F.col("spans")), common_extensions("one", "two", places))
+    (equal, lengths), of_nulls = answers.collect()
+    assert of_nulls == ([], []) and (equal[-1], lengths[-1]) == (False, 0)
+    for (a, b, n), is_equal, length in zip(spans[:-1], equal, lengths, strict=False):
+        assert is_equal == (min(a, b, n) >= 0 and max(a, b) + n <= 8 and one[a : a + n] == two[b : b + n])
+        assert length == (len(commonprefix([one[a:], two[b:]])) if min(a, b) >= 0 else 0)
 
 
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u006f\u0064\u0064\u005f\u0072\u006f\u0077\u0073\u005f\u006c\u006f\u006e\u0067\u005f\u0074\u0065\u0078\u0074\u0073\u005f\u0061\u006e\u0064\u005f\u0063\u006c\u0061\u0073\u0068\u0069\u006e\u0067\u005f\u0063\u006f\u006c\u0075\u006d\u006e\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u0029\u003a
-\u0020\u0020\u0020\u0020\u0064\u006f\u0063\u0073\u0020\u003d\u0020\u0064\u006f\u0063\u0075\u006d\u0065\u006e\u0074\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u005b\u002a\u004f\u0044\u0044\u005f\u0054\u0045\u0058\u0054\u0053\u002c\u0020\u0022\u0061\u0062\u0022\u0020\u002a\u0020\u0031\u005f\u0030\u0030\u0030\u005f\u0030\u0030\u0030\u005d\u0029\u002e\u0077\u0069\u0074\u0068\u0043\u006f\u006c\u0075\u006d\u006e\u0028\u0022\u0066\u0069\u006e\u0067\u0065\u0072\u0070\u0072\u0069\u006e\u0074\u0022\u002c\u0020\u0046\u002e\u006c\u0069\u0074\u0028\u0030\u0029\u0029
-\u0020\u0020\u0020\u0020\u0064\u006f\u0063\u0073\u0020\u003d\u0020\u0064\u006f\u0063\u0073\u002e\u0077\u0069\u0074\u0068\u0043\u006f\u006c\u0075\u006d\u006e\u0028\u0022\u0063\u0068\u0061\u006e\u0067\u0065\u0064\u0022\u002c\u0020\u0046\u002e\u0065\u0078\u0070\u0072\u0028\u0022\u006f\u0076\u0065\u0072\u006c\u0061\u0079\u0028\u0074\u0065\u0078\u0074\u002c\u0020\u0027\u0023\u0027\u002c\u0020\u0031\u0035\u0030\u0030\u0030\u0030\u0031\u0029\u0022\u0029\u0029
-\u0020\u0020\u0020\u0020\u0063\u006f\u006d\u0070\u0061\u0072\u0065\u0064\u0020\u003d\u0020\u0066\u0069\u006e\u0067\u0065\u0072\u0070\u0072\u0069\u006e\u0074\u005f\u0074\u0065\u0078\u0074\u0073\u0028\u0064\u006f\u0063\u0073\u002c\u0020\u0063\u0068\u0061\u006e\u0067\u0065\u0064\u003d\u0022\u0063\u0068\u0061\u006e\u0067\u0065\u0064\u0022\u002c\u0020\u0073\u0061\u006d\u0065\u003d\u0022\u0074\u0065\u0078\u0074\u0022\u0029\u002e\u0063\u0061\u0063\u0068\u0065\u0028\u0029
-\u0020\u0020\u0020\u0020\u0064\u0069\u0067\u0065\u0073\u0074\u0073\u0020\u003d\u0020\u0062\u0079\u005f\u0069\u0064\u0028\u0063\u006f\u006d\u0070\u0061\u0072\u0065\u0064\u002c\u0020\u0022\u0066\u0069\u006e\u0067\u0065\u0072\u0070\u0072\u0069\u006e\u0074\u0022\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0064\u0069\u0067\u0065\u0073\u0074\u0073\u005b\u0030\u005d\u0020\u003d\u003d\u0020\u0064\u0069\u0067\u0065\u0073\u0074\u0073\u005b\u0031\u005d\u0020\u0061\u006e\u0064\u0020\u006c\u0065\u006e\u0028\u0073\u0065\u0074\u0028\u0064\u0069\u0067\u0065\u0073\u0074\u0073\u0029\u0029\u0020\u003d\u003d\u0020\u006c\u0065\u006e\u0028\u0064\u0069\u0067\u0065\u0073\u0074\u0073\u0029\u0020\u002d\u0020\u0031
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0073\u0065\u0074\u0028\u0062\u0079\u005f\u0069\u0064\u0028\u0063\u006f\u006d\u0070\u0061\u0072\u0065\u0064\u002c\u0020\u0022\u0073\u0061\u006d\u0065\u002e\u006c\u0069\u006b\u0065\u006e\u0065\u0073\u0073\u0022\u0029\u0029\u0020\u003d\u003d\u0020\u007b\u0031\u002e\u0030\u007d
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0062\u0079\u005f\u0069\u0064\u0028\u0063\u006f\u006d\u0070\u0061\u0072\u0065\u0064\u002c\u0020\u0022\u0063\u0068\u0061\u006e\u0067\u0065\u0064\u0022\u0029\u005b\u002d\u0031\u005d\u005b\u0031\u003a\u005d\u0020\u003d\u003d\u0020\u0028\u0031\u005f\u0035\u0030\u0030\u005f\u0030\u0030\u0030\u002c\u0020\u0034\u0039\u0039\u005f\u0039\u0039\u0039\u002c\u0020\u0031\u0020\u002d\u0020\u0031\u0020\u002f\u0020\u0032\u005f\u0030\u0030\u0030\u005f\u0030\u0030\u0030\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0066\u0069\u006e\u0067\u0065\u0072\u0070\u0072\u0069\u006e\u0074\u005f\u0074\u0065\u0078\u0074\u0073\u0028\u0064\u006f\u0063\u0075\u006d\u0065\u006e\u0074\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u005b\u005d\u0029\u0029\u002e\u0069\u0073\u0045\u006d\u0070\u0074\u0079\u0028\u0029
+def test_odd_rows_long_texts_and_clashing_columns(spark):
+    docs = documents(spark, [*ODD_TEXTS, "ab" * 1_000_000]).withColumn("fingerprint", F.lit(0))
+    docs = docs.withColumn("changed", F.expr("overlay(text, '#', 1500001)"))
+    compared = fingerprint_texts(docs, changed="changed", same="text").cache()
+    digests = by_id(compared, "fingerprint")
+    assert digests[0] == digests[1] and len(set(digests)) == len(digests) - 1
+    assert set(by_id(compared, "same.likeness")) == {1.0}
+    assert by_id(compared, "changed")[-1][1:] == (1_500_000, 499_999, 1 - 1 / 2_000_000)
+    assert fingerprint_texts(documents(spark, [])).isEmpty()

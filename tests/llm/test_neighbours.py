@@ -1,74 +1,74 @@
-\u0022\u0022\u0022\u004d\u0075\u006c\u0074\u0069\u0070\u0072\u006f\u0062\u0065\u0020\u0073\u0065\u0061\u0072\u0063\u0068\u0020\u0061\u0067\u0061\u0069\u006e\u0073\u0074\u0020\u0062\u0072\u0075\u0074\u0065\u0020\u0066\u006f\u0072\u0063\u0065\u002e\u0022\u0022\u0022
-
-\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u006e\u0075\u006d\u0070\u0079\u0020\u0061\u0073\u0020\u006e\u0070
-\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0070\u0079\u0074\u0065\u0073\u0074
-\u0066\u0072\u006f\u006d\u0020\u0070\u0079\u0073\u0070\u0061\u0072\u006b\u002e\u0073\u0071\u006c\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0066\u0075\u006e\u0063\u0074\u0069\u006f\u006e\u0073\u0020\u0061\u0073\u0020\u0046
-
-\u0066\u0072\u006f\u006d\u0020\u0073\u006e\u0061\u0070\u006c\u0065\u006e\u0073\u002e\u006c\u006c\u006d\u002e\u006d\u0075\u006c\u0074\u0069\u0070\u0072\u006f\u0062\u0065\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0048\u0061\u0073\u0068\u0054\u0061\u0062\u006c\u0065\u0073\u002c\u0020\u0070\u0065\u0072\u0074\u0075\u0072\u0062\u0061\u0074\u0069\u006f\u006e\u005f\u0073\u0065\u0074\u0073
-\u0066\u0072\u006f\u006d\u0020\u0073\u006e\u0061\u0070\u006c\u0065\u006e\u0073\u002e\u006c\u006c\u006d\u002e\u006e\u0065\u0069\u0067\u0068\u0062\u006f\u0075\u0072\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0053\u0065\u0061\u0072\u0063\u0068\u0053\u0065\u0074\u0074\u0069\u006e\u0067\u0073\u002c\u0020\u006e\u0065\u0061\u0072\u0065\u0073\u0074\u005f\u006e\u0065\u0069\u0067\u0068\u0062\u006f\u0075\u0072\u0073
-\u0066\u0072\u006f\u006d\u0020\u0073\u006e\u0061\u0070\u006c\u0065\u006e\u0073\u002e\u006c\u006c\u006d\u002e\u0071\u0075\u0065\u0072\u0069\u0065\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0065\u006d\u0062\u0065\u0064\u0064\u0069\u006e\u0067\u005f\u006e\u0065\u0069\u0067\u0068\u0062\u006f\u0075\u0072\u0073
-\u0066\u0072\u006f\u006d\u0020\u0073\u006e\u0061\u0070\u006c\u0065\u006e\u0073\u002e\u006c\u006c\u006d\u002e\u0074\u0061\u0062\u006c\u0065\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0072\u0065\u0061\u0064\u005f\u0074\u0061\u0062\u006c\u0065
-\u0066\u0072\u006f\u006d\u0020\u0074\u0065\u0073\u0074\u0073\u002e\u0063\u006f\u006d\u0070\u0061\u0072\u0069\u006e\u0067\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u005f\u0072\u006f\u0077\u0073
-
-\u0053\u0043\u0048\u0045\u004d\u0041\u0020\u003d\u0020\u0022\u0076\u0065\u0063\u005f\u0069\u0064\u0020\u0062\u0069\u0067\u0069\u006e\u0074\u002c\u0020\u0065\u006d\u0062\u0065\u0064\u0064\u0069\u006e\u0067\u0020\u0061\u0072\u0072\u0061\u0079\u003c\u0066\u006c\u006f\u0061\u0074\u003e\u0022
-
-
-\u0064\u0065\u0066\u0020\u0072\u0065\u0063\u0061\u006c\u006c\u0028\u0066\u006f\u0075\u006e\u0064\u002c\u0020\u0076\u0065\u0063\u0074\u006f\u0072\u0073\u002c\u0020\u006b\u0029\u003a
-\u0020\u0020\u0020\u0020\u0022\u0022\u0022\u0054\u0068\u0065\u0020\u0073\u0068\u0061\u0072\u0065\u0020\u006f\u0066\u0020\u0074\u0068\u0065\u0020\u0074\u0072\u0075\u0065\u0020\u006e\u0065\u0069\u0067\u0068\u0062\u006f\u0075\u0072\u0073\u0020\u0069\u006e\u0020\u0074\u0068\u0065\u0020\u0072\u006f\u0077\u0073\u002c\u0020\u0061\u0066\u0074\u0065\u0072\u0020\u0063\u0068\u0065\u0063\u006b\u0069\u006e\u0067\u0020\u0074\u0068\u0061\u0074\u0020\u0074\u0068\u0065\u0073\u0065\u0020\u0061\u0072\u0065\u0020\u0063\u006f\u006d\u0070\u006c\u0065\u0074\u0065\u002c\u0020\u0065\u0078\u0061\u0063\u0074\u0020\u0061\u006e\u0064\u0020\u0069\u006e\u0020\u006f\u0072\u0064\u0065\u0072\u002e\u0022\u0022\u0022
-\u0020\u0020\u0020\u0020\u0076\u0065\u0063\u0074\u006f\u0072\u0073\u002c\u0020\u0072\u006f\u0077\u0073\u002c\u0020\u0068\u0069\u0074\u0073\u0020\u003d\u0020\u0076\u0065\u0063\u0074\u006f\u0072\u0073\u002e\u0061\u0073\u0074\u0079\u0070\u0065\u0028\u006e\u0070\u002e\u0066\u006c\u006f\u0061\u0074\u0036\u0034\u0029\u002c\u0020\u0073\u006f\u0072\u0074\u0065\u0064\u0028\u0066\u006f\u0075\u006e\u0064\u002e\u0063\u006f\u006c\u006c\u0065\u0063\u0074\u0028\u0029\u0029\u002c\u0020\u005b\u005d
-\u0020\u0020\u0020\u0020\u0066\u006f\u0072\u0020\u0071\u0075\u0065\u0072\u0079\u0020\u0069\u006e\u0020\u0072\u0061\u006e\u0067\u0065\u0028\u0030\u002c\u0020\u006c\u0065\u006e\u0028\u0076\u0065\u0063\u0074\u006f\u0072\u0073\u0029\u002c\u0020\u0032\u0030\u0029\u003a
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0073\u0063\u006f\u0072\u0065\u0073\u002c\u0020\u006f\u0077\u006e\u0020\u003d\u0020\u0028\u0076\u0065\u0063\u0074\u006f\u0072\u0073\u0020\u002a\u0020\u0076\u0065\u0063\u0074\u006f\u0072\u0073\u005b\u0071\u0075\u0065\u0072\u0079\u005d\u0029\u002e\u0073\u0075\u006d\u0028\u0061\u0078\u0069\u0073\u003d\u0031\u0029\u002c\u0020\u005b\u0072\u006f\u0077\u0020\u0066\u006f\u0072\u0020\u0072\u006f\u0077\u0020\u0069\u006e\u0020\u0072\u006f\u0077\u0073\u0020\u0069\u0066\u0020\u0072\u006f\u0077\u002e\u0071\u0075\u0065\u0072\u0079\u005f\u0069\u0064\u0020\u003d\u003d\u0020\u0071\u0075\u0065\u0072\u0079\u005d
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u005b\u0072\u006f\u0077\u002e\u0072\u0061\u006e\u006b\u0020\u0066\u006f\u0072\u0020\u0072\u006f\u0077\u0020\u0069\u006e\u0020\u006f\u0077\u006e\u005d\u0020\u003d\u003d\u0020\u006c\u0069\u0073\u0074\u0028\u0072\u0061\u006e\u0067\u0065\u0028\u0031\u002c\u0020\u006b\u0020\u002b\u0020\u0031\u0029\u0029
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u006f\u0077\u006e\u0020\u003d\u003d\u0020\u0073\u006f\u0072\u0074\u0065\u0064\u0028\u006f\u0077\u006e\u002c\u0020\u006b\u0065\u0079\u003d\u006c\u0061\u006d\u0062\u0064\u0061\u0020\u0072\u006f\u0077\u003a\u0020\u0028\u002d\u0072\u006f\u0077\u002e\u0073\u0063\u006f\u0072\u0065\u002c\u0020\u0072\u006f\u0077\u002e\u0076\u0065\u0063\u005f\u0069\u0064\u0029\u0029
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u005b\u0072\u006f\u0077\u002e\u0073\u0063\u006f\u0072\u0065\u0020\u0066\u006f\u0072\u0020\u0072\u006f\u0077\u0020\u0069\u006e\u0020\u006f\u0077\u006e\u005d\u0020\u003d\u003d\u0020\u0070\u0079\u0074\u0065\u0073\u0074\u002e\u0061\u0070\u0070\u0072\u006f\u0078\u0028\u005b\u0073\u0063\u006f\u0072\u0065\u0073\u005b\u0072\u006f\u0077\u002e\u0076\u0065\u0063\u005f\u0069\u0064\u005d\u0020\u0066\u006f\u0072\u0020\u0072\u006f\u0077\u0020\u0069\u006e\u0020\u006f\u0077\u006e\u005d\u002c\u0020\u0061\u0062\u0073\u003d\u0031\u0065\u002d\u0031\u0032\u0029
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0074\u0072\u0075\u0065\u0020\u003d\u0020\u005b\u006f\u0074\u0068\u0065\u0072\u0020\u0066\u006f\u0072\u0020\u006f\u0074\u0068\u0065\u0072\u0020\u0069\u006e\u0020\u006e\u0070\u002e\u0061\u0072\u0067\u0073\u006f\u0072\u0074\u0028\u002d\u0073\u0063\u006f\u0072\u0065\u0073\u002c\u0020\u006b\u0069\u006e\u0064\u003d\u0022\u0073\u0074\u0061\u0062\u006c\u0065\u0022\u0029\u0020\u0069\u0066\u0020\u006f\u0074\u0068\u0065\u0072\u0020\u0021\u003d\u0020\u0071\u0075\u0065\u0072\u0079\u005d\u005b\u003a\u006b\u005d
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0068\u0069\u0074\u0073\u0020\u002b\u003d\u0020\u005b\u0072\u006f\u0077\u002e\u0076\u0065\u0063\u005f\u0069\u0064\u0020\u0069\u006e\u0020\u0074\u0072\u0075\u0065\u0020\u0066\u006f\u0072\u0020\u0072\u006f\u0077\u0020\u0069\u006e\u0020\u006f\u0077\u006e\u005d
-\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u006e\u0070\u002e\u006d\u0065\u0061\u006e\u0028\u0068\u0069\u0074\u0073\u0029
-
-
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0070\u0065\u0072\u0074\u0075\u0072\u0062\u0061\u0074\u0069\u006f\u006e\u0073\u005f\u0073\u0074\u0061\u0072\u0074\u005f\u0077\u0069\u0074\u0068\u005f\u0074\u0068\u0065\u005f\u006e\u0065\u0061\u0072\u0065\u0073\u0074\u005f\u0062\u006f\u0075\u006e\u0064\u0061\u0072\u0069\u0065\u0073\u0028\u0029\u003a
-\u0020\u0020\u0020\u0020\u0073\u0065\u0074\u0073\u0020\u003d\u0020\u005b\u006e\u0070\u002e\u0066\u006c\u0061\u0074\u006e\u006f\u006e\u007a\u0065\u0072\u006f\u0028\u0072\u006f\u0077\u0029\u002e\u0074\u006f\u006c\u0069\u0073\u0074\u0028\u0029\u0020\u0066\u006f\u0072\u0020\u0072\u006f\u0077\u0020\u0069\u006e\u0020\u0070\u0065\u0072\u0074\u0075\u0072\u0062\u0061\u0074\u0069\u006f\u006e\u005f\u0073\u0065\u0074\u0073\u0028\u0032\u002c\u0020\u0031\u0030\u0030\u0029\u005d
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0073\u0065\u0074\u0073\u0020\u003d\u003d\u0020\u005b\u005b\u005d\u002c\u0020\u005b\u0030\u005d\u002c\u0020\u005b\u0031\u005d\u002c\u0020\u005b\u0030\u002c\u0020\u0031\u005d\u002c\u0020\u005b\u0032\u005d\u002c\u0020\u005b\u0030\u002c\u0020\u0032\u005d\u002c\u0020\u005b\u0033\u005d\u002c\u0020\u005b\u0031\u002c\u0020\u0033\u005d\u002c\u0020\u005b\u0032\u002c\u0020\u0033\u005d\u005d
-
-
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0065\u0061\u0072\u006c\u0069\u0065\u0072\u005f\u0070\u0072\u006f\u0062\u0065\u0073\u005f\u0073\u0075\u0063\u0063\u0065\u0065\u0064\u005f\u006d\u006f\u0072\u0065\u005f\u006f\u0066\u0074\u0065\u006e\u0028\u0029\u003a
-\u0020\u0020\u0020\u0020\u0072\u0061\u006e\u0064\u006f\u006d\u0020\u003d\u0020\u006e\u0070\u002e\u0072\u0061\u006e\u0064\u006f\u006d\u002e\u0064\u0065\u0066\u0061\u0075\u006c\u0074\u005f\u0072\u006e\u0067\u0028\u0030\u0029
-\u0020\u0020\u0020\u0020\u0071\u0075\u0065\u0072\u0069\u0065\u0073\u0020\u003d\u0020\u0072\u0061\u006e\u0064\u006f\u006d\u002e\u006e\u006f\u0072\u006d\u0061\u006c\u0028\u0073\u0069\u007a\u0065\u003d\u0028\u0033\u0030\u0030\u002c\u0020\u0031\u0036\u0029\u0029
-\u0020\u0020\u0020\u0020\u006e\u0065\u0061\u0072\u0020\u003d\u0020\u0071\u0075\u0065\u0072\u0069\u0065\u0073\u0020\u002b\u0020\u0030\u002e\u0035\u0020\u002a\u0020\u0072\u0061\u006e\u0064\u006f\u006d\u002e\u006e\u006f\u0072\u006d\u0061\u006c\u0028\u0073\u0069\u007a\u0065\u003d\u0071\u0075\u0065\u0072\u0069\u0065\u0073\u002e\u0073\u0068\u0061\u0070\u0065\u0029
-\u0020\u0020\u0020\u0020\u0074\u0061\u0062\u006c\u0065\u0073\u0020\u003d\u0020\u0048\u0061\u0073\u0068\u0054\u0061\u0062\u006c\u0065\u0073\u002e\u0064\u0072\u0061\u0077\u0028\u0031\u0036\u002c\u0020\u0031\u002e\u0030\u002c\u0020\u0074\u0061\u0062\u006c\u0065\u0073\u003d\u0034\u002c\u0020\u0070\u0072\u006f\u006a\u0065\u0063\u0074\u0069\u006f\u006e\u0073\u003d\u0031\u0030\u002c\u0020\u0073\u0065\u0065\u0064\u003d\u0030\u0029
-\u0020\u0020\u0020\u0020\u0062\u0075\u0063\u006b\u0065\u0074\u0073\u0020\u003d\u0020\u0074\u0061\u0062\u006c\u0065\u0073\u002e\u0062\u0075\u0063\u006b\u0065\u0074\u0073\u0028\u006e\u0065\u0061\u0072\u0020\u002f\u0020\u006e\u0070\u002e\u006c\u0069\u006e\u0061\u006c\u0067\u002e\u006e\u006f\u0072\u006d\u0028\u006e\u0065\u0061\u0072\u002c\u0020\u0061\u0078\u0069\u0073\u003d\u0031\u002c\u0020\u006b\u0065\u0065\u0070\u0064\u0069\u006d\u0073\u003d\u0054\u0072\u0075\u0065\u0029\u0029
-\u0020\u0020\u0020\u0020\u0073\u0075\u0063\u0063\u0065\u0073\u0073\u0020\u003d\u0020\u0028\u0074\u0061\u0062\u006c\u0065\u0073\u002e\u0070\u0072\u006f\u0062\u0065\u0073\u0028\u0071\u0075\u0065\u0072\u0069\u0065\u0073\u0029\u005b\u003a\u002c\u0020\u003a\u002c\u0020\u004e\u006f\u006e\u0065\u005d\u0020\u003d\u003d\u0020\u0062\u0075\u0063\u006b\u0065\u0074\u0073\u005b\u003a\u002c\u0020\u004e\u006f\u006e\u0065\u005d\u0029\u002e\u0061\u006e\u0079\u0028\u0061\u0078\u0069\u0073\u003d\u0032\u0029\u002e\u006d\u0065\u0061\u006e\u0028\u0061\u0078\u0069\u0073\u003d\u0030\u0029
-\u0020\u0020\u0020\u0020\u0072\u0061\u0074\u0065\u0073\u0020\u003d\u0020\u005b\u0070\u0061\u0072\u0074\u002e\u006d\u0065\u0061\u006e\u0028\u0029\u0020\u0066\u006f\u0072\u0020\u0070\u0061\u0072\u0074\u0020\u0069\u006e\u0020\u006e\u0070\u002e\u0073\u0070\u006c\u0069\u0074\u0028\u0073\u0075\u0063\u0063\u0065\u0073\u0073\u002c\u0020\u005b\u0034\u002c\u0020\u0031\u0036\u002c\u0020\u0036\u0034\u002c\u0020\u0032\u0035\u0036\u005d\u0029\u005d
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0072\u0061\u0074\u0065\u0073\u0020\u003d\u003d\u0020\u0073\u006f\u0072\u0074\u0065\u0064\u0028\u0072\u0061\u0074\u0065\u0073\u002c\u0020\u0072\u0065\u0076\u0065\u0072\u0073\u0065\u003d\u0054\u0072\u0075\u0065\u0029\u0020\u0061\u006e\u0064\u0020\u0072\u0061\u0074\u0065\u0073\u005b\u0030\u005d\u0020\u003e\u0020\u0032\u0030\u0020\u002a\u0020\u0072\u0061\u0074\u0065\u0073\u005b\u002d\u0031\u005d
-
-
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0072\u0065\u0063\u0061\u006c\u006c\u005f\u0077\u0069\u0074\u0068\u005f\u0075\u006e\u0065\u0076\u0065\u006e\u005f\u006e\u006f\u0072\u006d\u0073\u005f\u0061\u006e\u0064\u005f\u0061\u005f\u0068\u006f\u0074\u005f\u0062\u0075\u0063\u006b\u0065\u0074\u005f\u0073\u0070\u006c\u0069\u0074\u005f\u0061\u006d\u006f\u006e\u0067\u005f\u0074\u0061\u0073\u006b\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u0029\u003a
-\u0020\u0020\u0020\u0020\u0072\u0061\u006e\u0064\u006f\u006d\u0020\u003d\u0020\u006e\u0070\u002e\u0072\u0061\u006e\u0064\u006f\u006d\u002e\u0064\u0065\u0066\u0061\u0075\u006c\u0074\u005f\u0072\u006e\u0067\u0028\u0031\u0029
-\u0020\u0020\u0020\u0020\u0076\u0065\u0063\u0074\u006f\u0072\u0073\u0020\u003d\u0020\u0028\u0072\u0061\u006e\u0064\u006f\u006d\u002e\u006e\u006f\u0072\u006d\u0061\u006c\u0028\u0073\u0069\u007a\u0065\u003d\u0028\u0033\u005f\u0030\u0030\u0030\u002c\u0020\u0031\u0032\u0029\u0029\u0020\u002a\u0020\u0072\u0061\u006e\u0064\u006f\u006d\u002e\u0075\u006e\u0069\u0066\u006f\u0072\u006d\u0028\u0030\u002e\u0033\u002c\u0020\u0032\u002c\u0020\u0028\u0033\u005f\u0030\u0030\u0030\u002c\u0020\u0031\u0029\u0029\u0029\u002e\u0061\u0073\u0074\u0079\u0070\u0065\u0028\u006e\u0070\u002e\u0066\u006c\u006f\u0061\u0074\u0033\u0032\u0029
-\u0020\u0020\u0020\u0020\u0076\u0065\u0063\u0074\u006f\u0072\u0073\u005b\u003a\u003a\u0033\u005d\u0020\u003d\u0020\u0076\u0065\u0063\u0074\u006f\u0072\u0073\u005b\u0030\u005d\u0020\u002b\u0020\u0030\u002e\u0030\u0031\u0020\u002a\u0020\u0072\u0061\u006e\u0064\u006f\u006d\u002e\u006e\u006f\u0072\u006d\u0061\u006c\u0028\u0073\u0069\u007a\u0065\u003d\u0028\u0031\u005f\u0030\u0030\u0030\u002c\u0020\u0031\u0032\u0029\u0029
-\u0020\u0020\u0020\u0020\u0076\u0065\u0063\u0074\u006f\u0072\u0073\u005b\u0031\u003a\u003a\u0039\u005d\u0020\u003d\u0020\u0076\u0065\u0063\u0074\u006f\u0072\u0073\u005b\u0031\u005d
-\u0020\u0020\u0020\u0020\u0074\u0061\u0062\u006c\u0065\u0020\u003d\u0020\u0073\u0070\u0061\u0072\u006b\u002e\u0063\u0072\u0065\u0061\u0074\u0065\u0044\u0061\u0074\u0061\u0046\u0072\u0061\u006d\u0065\u0028\u006c\u0069\u0073\u0074\u0028\u0065\u006e\u0075\u006d\u0065\u0072\u0061\u0074\u0065\u0028\u0076\u0065\u0063\u0074\u006f\u0072\u0073\u002e\u0074\u006f\u006c\u0069\u0073\u0074\u0028\u0029\u0029\u0029\u002c\u0020\u0053\u0043\u0048\u0045\u004d\u0041\u0029
-\u0020\u0020\u0020\u0020\u0073\u0065\u0074\u0074\u0069\u006e\u0067\u0073\u0020\u003d\u0020\u0053\u0065\u0061\u0072\u0063\u0068\u0053\u0065\u0074\u0074\u0069\u006e\u0067\u0073\u0028\u0074\u0061\u0062\u006c\u0065\u0073\u003d\u0034\u002c\u0020\u0074\u0075\u006e\u0069\u006e\u0067\u005f\u0071\u0075\u0065\u0072\u0069\u0065\u0073\u003d\u0035\u0030\u002c\u0020\u0074\u0061\u0073\u006b\u005f\u0062\u0079\u0074\u0065\u0073\u003d\u0034\u0030\u005f\u0030\u0030\u0030\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0072\u0065\u0063\u0061\u006c\u006c\u0028\u006e\u0065\u0061\u0072\u0065\u0073\u0074\u005f\u006e\u0065\u0069\u0067\u0068\u0062\u006f\u0075\u0072\u0073\u0028\u0074\u0061\u0062\u006c\u0065\u002c\u0020\u0074\u0061\u0062\u006c\u0065\u002e\u0077\u0068\u0065\u0072\u0065\u0028\u0022\u0076\u0065\u0063\u005f\u0069\u0064\u0020\u0025\u0020\u0032\u0030\u0020\u003d\u0020\u0030\u0022\u0029\u002c\u0020\u0031\u0030\u002c\u0020\u0073\u0065\u0074\u0074\u0069\u006e\u0067\u0073\u0029\u002c\u0020\u0076\u0065\u0063\u0074\u006f\u0072\u0073\u002c\u0020\u0031\u0030\u0029\u0020\u003e\u003d\u0020\u0030\u002e\u0039
-
-
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0072\u0065\u0063\u0061\u006c\u006c\u005f\u006f\u0066\u005f\u0074\u0068\u0065\u005f\u0071\u0075\u0065\u0072\u0079\u005f\u006f\u006e\u005f\u0074\u0068\u0065\u005f\u0073\u0061\u006d\u0070\u006c\u0065\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0073\u0061\u006d\u0070\u006c\u0065\u005f\u0064\u0069\u0072\u0029\u003a
-\u0020\u0020\u0020\u0020\u0076\u0065\u0063\u0074\u006f\u0072\u0073\u0020\u003d\u0020\u006e\u0070\u002e\u0061\u0072\u0072\u0061\u0079\u0028\u005b\u0072\u006f\u0077\u002e\u0065\u006d\u0062\u0065\u0064\u0064\u0069\u006e\u0067\u0020\u0066\u006f\u0072\u0020\u0072\u006f\u0077\u0020\u0069\u006e\u0020\u0073\u006f\u0072\u0074\u0065\u0064\u0028\u0072\u0065\u0061\u0064\u005f\u0074\u0061\u0062\u006c\u0065\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0073\u0061\u006d\u0070\u006c\u0065\u005f\u0064\u0069\u0072\u002c\u0020\u0022\u0065\u006d\u0062\u0065\u0064\u0064\u0069\u006e\u0067\u0073\u0022\u0029\u002e\u0063\u006f\u006c\u006c\u0065\u0063\u0074\u0028\u0029\u0029\u005d\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0072\u0065\u0063\u0061\u006c\u006c\u0028\u0065\u006d\u0062\u0065\u0064\u0064\u0069\u006e\u0067\u005f\u006e\u0065\u0069\u0067\u0068\u0062\u006f\u0075\u0072\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0073\u0061\u006d\u0070\u006c\u0065\u005f\u0064\u0069\u0072\u0029\u002c\u0020\u0076\u0065\u0063\u0074\u006f\u0072\u0073\u002c\u0020\u0032\u0030\u0029\u0020\u003e\u003d\u0020\u0030\u002e\u0039
-
-
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0066\u0065\u0077\u005f\u0072\u006f\u0077\u0073\u005f\u0061\u0072\u0065\u005f\u0061\u006c\u006c\u005f\u0072\u0065\u0074\u0075\u0072\u006e\u0065\u0064\u005f\u0061\u006e\u0064\u005f\u006f\u0064\u0064\u005f\u006f\u006e\u0065\u0073\u005f\u0074\u0061\u006b\u0065\u005f\u006e\u006f\u005f\u0070\u0061\u0072\u0074\u0028\u0073\u0070\u0061\u0072\u006b\u0029\u003a
-\u0020\u0020\u0020\u0020\u0075\u006e\u0075\u0073\u0061\u0062\u006c\u0065\u0020\u003d\u0020\u005b\u004e\u006f\u006e\u0065\u002c\u0020\u005b\u005d\u002c\u0020\u005b\u0030\u002e\u0030\u002c\u0020\u0030\u002e\u0030\u005d\u002c\u0020\u005b\u0031\u002e\u0030\u002c\u0020\u004e\u006f\u006e\u0065\u005d\u002c\u0020\u005b\u0066\u006c\u006f\u0061\u0074\u0028\u0022\u006e\u0061\u006e\u0022\u0029\u002c\u0020\u0031\u002e\u0030\u005d\u002c\u0020\u005b\u0066\u006c\u006f\u0061\u0074\u0028\u0022\u002d\u0069\u006e\u0066\u0022\u0029\u002c\u0020\u0031\u002e\u0030\u005d\u005d
-\u0020\u0020\u0020\u0020\u0075\u0073\u0061\u0062\u006c\u0065\u0020\u003d\u0020\u005b\u0028\u0030\u002c\u0020\u005b\u0031\u002e\u0030\u002c\u0020\u0032\u002e\u0030\u005d\u0029\u002c\u0020\u0028\u0037\u002c\u0020\u005b\u0033\u002e\u0030\u002c\u0020\u0030\u002e\u0030\u005d\u0029\u002c\u0020\u0028\u0035\u002c\u0020\u005b\u0031\u002e\u0030\u002c\u0020\u0031\u002e\u0030\u005d\u0029\u002c\u0020\u0028\u0035\u002c\u0020\u005b\u0031\u002e\u0030\u002c\u0020\u0031\u002e\u0030\u005d\u0029\u002c\u0020\u0028\u0032\u002c\u0020\u005b\u002d\u0031\u002e\u0030\u002c\u0020\u002d\u0032\u002e\u0030\u005d\u0029\u002c\u0020\u0028\u0033\u002c\u0020\u005b\u0030\u002e\u0035\u005d\u0029\u005d
-\u0020\u0020\u0020\u0020\u0074\u0061\u0062\u006c\u0065\u0020\u003d\u0020\u0073\u0070\u0061\u0072\u006b\u002e\u0063\u0072\u0065\u0061\u0074\u0065\u0044\u0061\u0074\u0061\u0046\u0072\u0061\u006d\u0065\u0028\u005b\u002a\u0075\u0073\u0061\u0062\u006c\u0065\u002c\u0020\u0028\u004e\u006f\u006e\u0065\u002c\u0020\u005b\u0039\u002e\u0030\u002c\u0020\u0039\u002e\u0030\u005d\u0029\u002c\u0020\u002a\u0065\u006e\u0075\u006d\u0065\u0072\u0061\u0074\u0065\u0028\u0075\u006e\u0075\u0073\u0061\u0062\u006c\u0065\u002c\u0020\u0073\u0074\u0061\u0072\u0074\u003d\u0032\u0030\u0029\u005d\u002c\u0020\u0053\u0043\u0048\u0045\u004d\u0041\u0029
-\u0020\u0020\u0020\u0020\u0074\u0061\u0062\u006c\u0065\u0020\u003d\u0020\u0074\u0061\u0062\u006c\u0065\u002e\u0077\u0069\u0074\u0068\u0043\u006f\u006c\u0075\u006d\u006e\u0073\u0028\u007b\u0022\u0073\u0063\u006f\u0072\u0065\u0022\u003a\u0020\u0046\u002e\u006c\u0069\u0074\u0028\u0022\u0078\u0022\u0029\u002c\u0020\u0022\u0063\u0065\u006c\u006c\u0022\u003a\u0020\u0046\u002e\u006c\u0069\u0074\u0028\u0022\u0079\u0022\u0029\u007d\u0029
-\u0020\u0020\u0020\u0020\u0066\u006f\u0075\u006e\u0064\u0020\u003d\u0020\u006e\u0065\u0061\u0072\u0065\u0073\u0074\u005f\u006e\u0065\u0069\u0067\u0068\u0062\u006f\u0075\u0072\u0073\u0028\u0074\u0061\u0062\u006c\u0065\u002c\u0020\u0074\u0061\u0062\u006c\u0065\u002e\u0077\u0068\u0065\u0072\u0065\u0028\u0022\u0076\u0065\u0063\u005f\u0069\u0064\u0020\u003d\u0020\u0030\u0020\u004f\u0052\u0020\u0076\u0065\u0063\u005f\u0069\u0064\u0020\u003e\u003d\u0020\u0032\u0030\u0022\u0029\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u005f\u0072\u006f\u0077\u0073\u0028\u0066\u006f\u0075\u006e\u0064\u002c\u0020\u005b\u0028\u0030\u002c\u0020\u0031\u002c\u0020\u0035\u002c\u0020\u0033\u002e\u0030\u0029\u002c\u0020\u0028\u0030\u002c\u0020\u0032\u002c\u0020\u0037\u002c\u0020\u0033\u002e\u0030\u0029\u002c\u0020\u0028\u0030\u002c\u0020\u0033\u002c\u0020\u0033\u002c\u0020\u0030\u002e\u0035\u0029\u002c\u0020\u0028\u0030\u002c\u0020\u0034\u002c\u0020\u0032\u002c\u0020\u002d\u0035\u002e\u0030\u0029\u005d\u0029
-
-
-\u0040\u0070\u0079\u0074\u0065\u0073\u0074\u002e\u006d\u0061\u0072\u006b\u002e\u0070\u0061\u0072\u0061\u006d\u0065\u0074\u0072\u0069\u007a\u0065\u0028\u0022\u0072\u006f\u0077\u0073\u0022\u002c\u0020\u005b\u005b\u005d\u002c\u0020\u005b\u0028\u0030\u002c\u0020\u005b\u0031\u002e\u0030\u005d\u0029\u005d\u005d\u0029
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u006e\u006f\u005f\u0063\u0061\u006e\u0064\u0069\u0064\u0061\u0074\u0065\u0073\u005f\u0067\u0069\u0076\u0065\u005f\u006e\u006f\u005f\u0072\u006f\u0077\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0072\u006f\u0077\u0073\u0029\u003a
-\u0020\u0020\u0020\u0020\u0074\u0061\u0062\u006c\u0065\u0020\u003d\u0020\u0073\u0070\u0061\u0072\u006b\u002e\u0063\u0072\u0065\u0061\u0074\u0065\u0044\u0061\u0074\u0061\u0046\u0072\u0061\u006d\u0065\u0028\u0072\u006f\u0077\u0073\u002c\u0020\u0053\u0043\u0048\u0045\u004d\u0041\u0029
-\u0020\u0020\u0020\u0020\u0066\u006f\u0075\u006e\u0064\u0020\u003d\u0020\u006e\u0065\u0061\u0072\u0065\u0073\u0074\u005f\u006e\u0065\u0069\u0067\u0068\u0062\u006f\u0075\u0072\u0073\u0028\u0074\u0061\u0062\u006c\u0065\u002c\u0020\u0074\u0061\u0062\u006c\u0065\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0066\u006f\u0075\u006e\u0064\u002e\u0064\u0074\u0079\u0070\u0065\u0073\u0020\u003d\u003d\u0020\u005b\u0028\u0022\u0071\u0075\u0065\u0072\u0079\u005f\u0069\u0064\u0022\u002c\u0020\u0022\u0062\u0069\u0067\u0069\u006e\u0074\u0022\u0029\u002c\u0020\u0028\u0022\u0072\u0061\u006e\u006b\u0022\u002c\u0020\u0022\u0069\u006e\u0074\u0022\u0029\u002c\u0020\u0028\u0022\u0076\u0065\u0063\u005f\u0069\u0064\u0022\u002c\u0020\u0022\u0062\u0069\u0067\u0069\u006e\u0074\u0022\u0029\u002c\u0020\u0028\u0022\u0073\u0063\u006f\u0072\u0065\u0022\u002c\u0020\u0022\u0064\u006f\u0075\u0062\u006c\u0065\u0022\u0029\u005d
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0066\u006f\u0075\u006e\u0064\u002e\u0069\u0073\u0045\u006d\u0070\u0074\u0079\u0028\u0029
+"""Multiprobe search against brute force."""
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from snaplens.llm.multiprobe import HashTables, perturbation_sets
+from snaplens.llm.neighbours import SearchSettings, nearest_neighbours
+from snaplens.llm.queries import embedding_neighbours
+from snaplens.llm.tables import read_table
+from tests.comparing import assert_rows
+
+SCHEMA = "vec_id bigint, embedding array<float>"
+
+
+def recall(found, vectors, k):
+    """The share of the true neighbours in the rows, after checking that these are complete, exact and in order."""
+    vectors, rows, hits = vectors.astype(np.float64), sorted(found.collect()), []
+    for query in range(0, len(vectors), 20):
+        scores, own = (vectors * vectors[query]).sum(axis=1), [row for row in rows if row.query_id == query]
+        assert [row.rank for row in own] == list(range(1, k + 1))
+        assert own == sorted(own, key=lambda row: (-row.score, row.vec_id))
+        assert [row.score for row in own] == pytest.approx([scores[row.vec_id] for row in own], abs=1e-12)
+        true = [other for other in np.argsort(-scores, kind="stable") if other != query][:k]
+        hits += [row.vec_id in true for row in own]
+    return np.mean(hits)
+
+
+def test_perturbations_start_with_the_nearest_boundaries():
+    sets = [np.flatnonzero(row).tolist() for row in perturbation_sets(2, 100)]
+    assert sets == [[], [0], [1], [0, 1], [2], [0, 2], [3], [1, 3], [2, 3]]
+
+
+def test_earlier_probes_succeed_more_often():
+    random = np.random.default_rng(0)
+    queries = random.normal(size=(300, 16))
+    near = queries + 0.5 * random.normal(size=queries.shape)
+    tables = HashTables.draw(16, 1.0, tables=4, projections=10, seed=0)
+    buckets = tables.buckets(near / np.linalg.norm(near, axis=1, keepdims=True))
+    success = (tables.probes(queries)[:, :, None] == buckets[:, None]).any(axis=2).mean(axis=0)
+    rates = [part.mean() for part in np.split(success, [4, 16, 64, 256])]
+    assert rates == sorted(rates, reverse=True) and rates[0] > 20 * rates[-1]
+
+
+def test_recall_with_uneven_norms_and_a_hot_bucket_split_among_tasks(spark):
+    random = np.random.default_rng(1)
+    vectors = (random.normal(size=(3_000, 12)) * random.uniform(0.3, 2, (3_000, 1))).astype(np.float32)
+    vectors[::3] = vectors[0] + 0.01 * random.normal(size=(1_000, 12))
+    vectors[1::9] = vectors[1]
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
+    settings = SearchSettings(tables=4, tuning_queries=50, task_bytes=40_000)
+    assert recall(nearest_neighbours(table, table.where("vec_id % 20 = 0"), 10, settings), vectors, 10) >= 0.9
+
+
+def test_recall_of_the_query_on_the_sample(spark, sample_dir):
+    vectors = np.array([row.embedding for row in sorted(read_table(spark, sample_dir, "embeddings").collect())])
+    assert recall(embedding_neighbours(spark, sample_dir), vectors, 20) >= 0.9
+
+
+def test_few_rows_are_all_returned_and_odd_ones_take_no_part(spark):
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
+    usable = [(0, [1.0, 2.0]), (7, [3.0, 0.0]), (5, [1.0, 1.0]), (5, [1.0, 1.0]), (2, [-1.0, -2.0]), (3, [0.5])]
+    table = spark.createDataFrame([*usable, (None, [9.0, 9.0]), *enumerate(unusable, start=20)], SCHEMA)
+    table = table.withColumns({"score": F.lit("x"), "cell": F.lit("y")})
+    found = nearest_neighbours(table, table.where("vec_id = 0 OR vec_id >= 20"))
+    assert_rows(found, [(0, 1, 5, 3.0), (0, 2, 7, 3.0), (0, 3, 3, 0.5), (0, 4, 2, -5.0)])
+
+
+@pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
+def test_no_candidates_give_no_rows(spark, rows):
+    table = spark.createDataFrame(rows, SCHEMA)
+    found = nearest_neighbours(table, table)
+    assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
+    assert found.isEmpty()

@@ -1,139 +1,139 @@
-\u0022\u0022\u0022\u0050\u0061\u0074\u0074\u0065\u0072\u006e\u0073\u002c\u0020\u0074\u0068\u0065\u0020\u0074\u0061\u0067\u0067\u0065\u0072\u0020\u0061\u006e\u0064\u0020\u0072\u0065\u0064\u0061\u0063\u0074\u0069\u006f\u006e\u002e\u0020\u0041\u006c\u006c\u0020\u0061\u0064\u0064\u0072\u0065\u0073\u0073\u0065\u0073\u0020\u0061\u006e\u0064\u0020\u006e\u0075\u006d\u0062\u0065\u0072\u0073\u0020\u0061\u0072\u0065\u0020\u006d\u0061\u0064\u0065\u0020\u0075\u0070\u0020\u0066\u006f\u0072\u0020\u0074\u0068\u0065\u0020\u0074\u0065\u0073\u0074\u002e\u0022\u0022\u0022
-
-\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0068\u0061\u0073\u0068\u006c\u0069\u0062
-\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0069\u0074\u0065\u0072\u0074\u006f\u006f\u006c\u0073
-\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0072\u0065
-\u0066\u0072\u006f\u006d\u0020\u0064\u0061\u0074\u0061\u0063\u006c\u0061\u0073\u0073\u0065\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0061\u0073\u0074\u0075\u0070\u006c\u0065
-\u0066\u0072\u006f\u006d\u0020\u0072\u0061\u006e\u0064\u006f\u006d\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0052\u0061\u006e\u0064\u006f\u006d
-
-\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u006e\u0075\u006d\u0070\u0079\u0020\u0061\u0073\u0020\u006e\u0070
-\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0070\u0079\u0074\u0065\u0073\u0074
-\u0066\u0072\u006f\u006d\u0020\u0068\u0079\u0070\u006f\u0074\u0068\u0065\u0073\u0069\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0067\u0069\u0076\u0065\u006e\u002c\u0020\u0073\u0065\u0074\u0074\u0069\u006e\u0067\u0073
-\u0066\u0072\u006f\u006d\u0020\u0068\u0079\u0070\u006f\u0074\u0068\u0065\u0073\u0069\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0073\u0074\u0072\u0061\u0074\u0065\u0067\u0069\u0065\u0073\u0020\u0061\u0073\u0020\u0073\u0074
-\u0066\u0072\u006f\u006d\u0020\u0070\u0079\u0073\u0070\u0061\u0072\u006b\u002e\u0073\u0071\u006c\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0066\u0075\u006e\u0063\u0074\u0069\u006f\u006e\u0073\u0020\u0061\u0073\u0020\u0046
-
-\u0066\u0072\u006f\u006d\u0020\u0073\u006e\u0061\u0070\u006c\u0065\u006e\u0073\u002e\u006c\u006c\u006d\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0074\u0061\u0067\u0067\u0065\u0072\u0020\u0061\u0073\u0020\u0074\u0061\u0067\u0067\u0069\u006e\u0067
-\u0066\u0072\u006f\u006d\u0020\u0073\u006e\u0061\u0070\u006c\u0065\u006e\u0073\u002e\u006c\u006c\u006d\u002e\u0070\u0069\u0069\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0066\u0069\u006e\u0064\u005f\u0070\u0069\u0069\u002c\u0020\u0066\u0069\u0074\u005f\u0070\u0069\u0069\u005f\u0074\u0061\u0067\u0067\u0065\u0072\u002c\u0020\u006c\u0061\u0062\u0065\u006c\u005f\u0062\u0079\u005f\u0070\u0061\u0074\u0074\u0065\u0072\u006e\u0073\u002c\u0020\u0072\u0065\u0064\u0061\u0063\u0074\u005f\u0070\u0069\u0069
-\u0066\u0072\u006f\u006d\u0020\u0073\u006e\u0061\u0070\u006c\u0065\u006e\u0073\u002e\u006c\u006c\u006d\u002e\u0070\u0069\u0069\u005f\u0070\u0061\u0074\u0074\u0065\u0072\u006e\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u004b\u0049\u004e\u0044\u0053\u002c\u0020\u0070\u0061\u0074\u0074\u0065\u0072\u006e\u005f\u0073\u0070\u0061\u006e\u0073
-\u0066\u0072\u006f\u006d\u0020\u0073\u006e\u0061\u0070\u006c\u0065\u006e\u0073\u002e\u006c\u006c\u006d\u002e\u0071\u0075\u0065\u0072\u0069\u0065\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0070\u0065\u0072\u0073\u006f\u006e\u0061\u006c\u005f\u0064\u0061\u0074\u0061\u005f\u0073\u0070\u0061\u006e\u0073
-\u0066\u0072\u006f\u006d\u0020\u0073\u006e\u0061\u0070\u006c\u0065\u006e\u0073\u002e\u006c\u006c\u006d\u002e\u0074\u0061\u0062\u006c\u0065\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0072\u0065\u0061\u0064\u005f\u0074\u0061\u0062\u006c\u0065
-\u0066\u0072\u006f\u006d\u0020\u0073\u006e\u0061\u0070\u006c\u0065\u006e\u0073\u002e\u006c\u006c\u006d\u002e\u0074\u0061\u0067\u0067\u0065\u0072\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0043\u004f\u0052\u0045\u002c\u0020\u0053\u0070\u0061\u006e\u002c\u0020\u0054\u0061\u0067\u0067\u0065\u0072\u002c\u0020\u0076\u0069\u0074\u0065\u0072\u0062\u0069
-\u0066\u0072\u006f\u006d\u0020\u0073\u006e\u0061\u0070\u006c\u0065\u006e\u0073\u002e\u006c\u006c\u006d\u002e\u0074\u0061\u0067\u0067\u0065\u0072\u005f\u0074\u0072\u0061\u0069\u006e\u0069\u006e\u0067\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0045\u0078\u0061\u006d\u0070\u006c\u0065\u002c\u0020\u0054\u0072\u0061\u0069\u006e\u0069\u006e\u0067\u002c\u0020\u0061\u0073\u005f\u0061\u0072\u0072\u0061\u0079\u0073\u002c\u0020\u0069\u006e\u0069\u0074\u0069\u0061\u006c\u005f\u0074\u0061\u0067\u0067\u0065\u0072\u002c\u0020\u006c\u006f\u0073\u0073\u005f\u0061\u006e\u0064\u005f\u0067\u0072\u0061\u0064\u0069\u0065\u006e\u0074
-\u0066\u0072\u006f\u006d\u0020\u0074\u0065\u0073\u0074\u0073\u002e\u006c\u006c\u006d\u002e\u0063\u006f\u0072\u0070\u0075\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u004f\u0044\u0044\u005f\u0054\u0045\u0058\u0054\u0053\u002c\u0020\u0062\u0079\u005f\u0069\u0064\u002c\u0020\u0064\u006f\u0063\u0075\u006d\u0065\u006e\u0074\u0073\u002c\u0020\u0070\u0072\u006f\u0073\u0065\u002c\u0020\u0077\u0069\u0074\u0068\u005f\u0077\u006f\u0072\u0064\u0073
-
-
-\u0064\u0065\u0066\u0020\u0070\u006c\u0061\u0069\u006e\u005f\u0073\u0070\u0061\u006e\u0073\u0028\u0074\u0065\u0078\u0074\u0029\u003a
-\u0020\u0020\u0020\u0020\u0064\u0065\u0066\u0020\u0064\u0069\u0067\u0069\u0074\u0073\u0028\u0066\u006f\u0075\u006e\u0064\u0029\u003a
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u005b\u0069\u006e\u0074\u0028\u0064\u0069\u0067\u0069\u0074\u0029\u0020\u0066\u006f\u0072\u0020\u0064\u0069\u0067\u0069\u0074\u0020\u0069\u006e\u0020\u0072\u0065\u002e\u0066\u0069\u006e\u0064\u0061\u006c\u006c\u0028\u0022\u005b\u0030\u002d\u0039\u005d\u0022\u002c\u0020\u0066\u006f\u0075\u006e\u0064\u0029\u005d
-
-\u0020\u0020\u0020\u0020\u0064\u0065\u0066\u0020\u006c\u0075\u0068\u006e\u0028\u0066\u006f\u0075\u006e\u0064\u0029\u003a
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u0073\u0075\u006d\u0028\u0028\u0064\u002c\u0020\u0032\u0020\u002a\u0020\u0064\u0020\u002d\u0020\u0039\u0020\u002a\u0020\u0028\u0064\u0020\u003e\u0020\u0034\u0029\u0029\u005b\u0070\u006c\u0061\u0063\u0065\u0020\u0025\u0020\u0032\u005d\u0020\u0066\u006f\u0072\u0020\u0070\u006c\u0061\u0063\u0065\u002c\u0020\u0064\u0020\u0069\u006e\u0020\u0065\u006e\u0075\u006d\u0065\u0072\u0061\u0074\u0065\u0028\u0064\u0069\u0067\u0069\u0074\u0073\u0028\u0066\u006f\u0075\u006e\u0064\u0029\u005b\u003a\u003a\u002d\u0031\u005d\u0029\u0029\u0020\u0025\u0020\u0031\u0030\u0020\u003d\u003d\u0020\u0030
-
-\u0020\u0020\u0020\u0020\u0072\u0075\u006c\u0065\u0073\u0020\u003d\u0020\u005b
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0072\u0022\u005b\u0041\u002d\u005a\u0061\u002d\u007a\u0030\u002d\u0039\u002e\u005f\u0025\u002b\u002d\u005d\u002b\u0040\u005b\u0041\u002d\u005a\u0061\u002d\u007a\u0030\u002d\u0039\u002d\u005d\u002b\u0028\u005c\u002e\u005b\u0041\u002d\u005a\u0061\u002d\u007a\u0030\u002d\u0039\u002d\u005d\u002b\u0029\u002b\u0022\u002c\u0020\u0062\u006f\u006f\u006c\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0072\u0022\u005b\u0030\u002d\u0039\u005d\u002b\u0028\u005c\u002e\u005b\u0030\u002d\u0039\u005d\u002b\u0029\u0028\u005c\u002e\u005b\u0030\u002d\u0039\u005d\u002b\u0029\u0028\u005c\u002e\u005b\u0030\u002d\u0039\u005d\u002b\u0029\u0022\u002c\u0020\u006c\u0061\u006d\u0062\u0064\u0061\u0020\u0066\u006f\u0075\u006e\u0064\u003a\u0020\u006d\u0061\u0078\u0028\u006d\u0061\u0070\u0028\u0069\u006e\u0074\u002c\u0020\u0066\u006f\u0075\u006e\u0064\u002e\u0073\u0070\u006c\u0069\u0074\u0028\u0022\u002e\u0022\u0029\u0029\u0029\u0020\u003c\u003d\u0020\u0032\u0035\u0035\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0072\u0022\u005b\u0030\u002d\u0039\u005d\u0028\u005b\u0020\u002d\u005d\u003f\u005b\u0030\u002d\u0039\u005d\u0029\u002b\u0022\u002c\u0020\u006c\u0061\u006d\u0062\u0064\u0061\u0020\u0066\u006f\u0075\u006e\u0064\u003a\u0020\u0031\u0036\u0020\u003c\u003d\u0020\u006c\u0065\u006e\u0028\u0064\u0069\u0067\u0069\u0074\u0073\u0028\u0066\u006f\u0075\u006e\u0064\u0029\u0029\u0020\u003c\u003d\u0020\u0031\u0039\u0020\u0061\u006e\u0064\u0020\u006c\u0075\u0068\u006e\u0028\u0066\u006f\u0075\u006e\u0064\u0029\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0072\u0022\u005c\u002b\u005b\u0030\u002d\u0039\u005d\u005b\u0020\u0028\u0029\u002e\u0030\u002d\u0039\u002d\u005d\u002b\u005b\u0030\u002d\u0039\u005d\u0022\u002c\u0020\u006c\u0061\u006d\u0062\u0064\u0061\u0020\u0066\u006f\u0075\u006e\u0064\u003a\u0020\u0038\u0020\u003c\u003d\u0020\u006c\u0065\u006e\u0028\u0064\u0069\u0067\u0069\u0074\u0073\u0028\u0066\u006f\u0075\u006e\u0064\u0029\u0029\u0020\u003c\u003d\u0020\u0031\u0035\u0029\u002c
-\u0020\u0020\u0020\u0020\u005d
-\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u005b
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u006b\u0069\u006e\u0064\u002c\u0020\u002a\u006d\u0061\u0074\u0063\u0068\u002e\u0073\u0070\u0061\u006e\u0028\u0029\u0029
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0066\u006f\u0072\u0020\u006b\u0069\u006e\u0064\u002c\u0020\u0028\u0070\u0061\u0074\u0074\u0065\u0072\u006e\u002c\u0020\u0069\u0073\u005f\u0076\u0061\u006c\u0069\u0064\u0029\u0020\u0069\u006e\u0020\u0065\u006e\u0075\u006d\u0065\u0072\u0061\u0074\u0065\u0028\u0072\u0075\u006c\u0065\u0073\u0029
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0066\u006f\u0072\u0020\u006d\u0061\u0074\u0063\u0068\u0020\u0069\u006e\u0020\u0072\u0065\u002e\u0066\u0069\u006e\u0064\u0069\u0074\u0065\u0072\u0028\u0070\u0061\u0074\u0074\u0065\u0072\u006e\u002c\u0020\u0074\u0065\u0078\u0074\u0029
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0069\u0066\u0020\u0069\u0073\u005f\u0076\u0061\u006c\u0069\u0064\u0028\u006d\u0061\u0074\u0063\u0068\u005b\u0030\u005d\u0029
-\u0020\u0020\u0020\u0020\u005d
-
-
-\u0040\u0070\u0079\u0074\u0065\u0073\u0074\u002e\u0066\u0069\u0078\u0074\u0075\u0072\u0065\u0028\u0073\u0063\u006f\u0070\u0065\u003d\u0022\u006d\u006f\u0064\u0075\u006c\u0065\u0022\u0029
-\u0064\u0065\u0066\u0020\u0074\u0061\u0067\u0067\u0065\u0072\u0028\u0073\u0070\u0061\u0072\u006b\u0029\u003a
-\u0020\u0020\u0020\u0020\u0072\u0061\u006e\u0064\u006f\u006d\u0020\u003d\u0020\u0052\u0061\u006e\u0064\u006f\u006d\u0028\u0034\u0029
-
-\u0020\u0020\u0020\u0020\u0064\u0065\u0066\u0020\u0076\u0061\u006c\u0075\u0065\u0028\u0029\u003a
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0061\u002c\u0020\u0062\u002c\u0020\u0063\u0020\u003d\u0020\u0028\u0072\u0061\u006e\u0064\u006f\u006d\u002e\u0072\u0061\u006e\u0064\u0072\u0061\u006e\u0067\u0065\u0028\u0031\u0030\u0030\u002c\u0020\u0032\u0035\u0036\u0029\u0020\u0066\u006f\u0072\u0020\u005f\u0020\u0069\u006e\u0020\u0072\u0061\u006e\u0067\u0065\u0028\u0033\u0029\u0029
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u0072\u0061\u006e\u0064\u006f\u006d\u002e\u0063\u0068\u006f\u0069\u0063\u0065\u0028\u005b\u0066\u0022\u0061\u006e\u006e\u002e\u007b\u0061\u007d\u0040\u0065\u0078\u0061\u006d\u0070\u006c\u0065\u002e\u0063\u006f\u006d\u0022\u002c\u0020\u0066\u0022\u0031\u0030\u002e\u007b\u0061\u007d\u002e\u007b\u0062\u007d\u002e\u007b\u0063\u007d\u0022\u002c\u0020\u0066\u0022\u0034\u007b\u0061\u007d\u007b\u0062\u007d\u007b\u0063\u007d\u007b\u0061\u007d\u007b\u0063\u007d\u0022\u002c\u0020\u0066\u0022\u002b\u0031\u0020\u0028\u007b\u0061\u007d\u0029\u0020\u0035\u0035\u0035\u002d\u0030\u007b\u0062\u007d\u0022\u005d\u0029
-
-\u0020\u0020\u0020\u0020\u0074\u0065\u0078\u0074\u0073\u0020\u003d\u0020\u005b\u0077\u0069\u0074\u0068\u005f\u0077\u006f\u0072\u0064\u0073\u0028\u0072\u0061\u006e\u0064\u006f\u006d\u002c\u0020\u0070\u0072\u006f\u0073\u0065\u0028\u0072\u0061\u006e\u0064\u006f\u006d\u002c\u0020\u0036\u0030\u0029\u002c\u0020\u005b\u0076\u0061\u006c\u0075\u0065\u0028\u0029\u0020\u0066\u006f\u0072\u0020\u005f\u0020\u0069\u006e\u0020\u0072\u0061\u006e\u0067\u0065\u0028\u006e\u0020\u0025\u0020\u0033\u0029\u005d\u0029\u0020\u0066\u006f\u0072\u0020\u006e\u0020\u0069\u006e\u0020\u0072\u0061\u006e\u0067\u0065\u0028\u0036\u0030\u0030\u0029\u005d
-\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u0066\u0069\u0074\u005f\u0070\u0069\u0069\u005f\u0074\u0061\u0067\u0067\u0065\u0072\u0028\u006c\u0061\u0062\u0065\u006c\u005f\u0062\u0079\u005f\u0070\u0061\u0074\u0074\u0065\u0072\u006e\u0073\u0028\u0064\u006f\u0063\u0075\u006d\u0065\u006e\u0074\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u005b\u002a\u0074\u0065\u0078\u0074\u0073\u002c\u0020\u002a\u004f\u0044\u0044\u005f\u0054\u0045\u0058\u0054\u0053\u005d\u0029\u0029\u0029
-
-
-\u0040\u0067\u0069\u0076\u0065\u006e\u0028\u0073\u0074\u002e\u006c\u0069\u0073\u0074\u0073\u0028\u0073\u0074\u002e\u0073\u0061\u006d\u0070\u006c\u0065\u0064\u005f\u0066\u0072\u006f\u006d\u0028\u005b\u002a\u0022\u0061\u005f\u0040\u002e\u002b\u002d\u0020\u0028\u0031\u00e9\u0022\u002c\u0020\u0022\u0061\u0040\u0062\u002e\u0063\u0022\u002c\u0020\u0022\u0032\u0035\u0035\u0022\u002c\u0020\u0022\u0032\u0035\u0036\u0022\u002c\u0020\u0022\u0030\u0030\u0030\u0037\u002e\u0022\u002c\u0020\u0022\u0031\u002e\u0032\u002e\u0033\u0022\u002c\u0020\u0022\u0034\u0031\u0031\u0031\u0031\u0031\u0031\u0031\u0031\u0031\u0031\u0031\u0031\u0031\u0031\u0031\u0022\u005d\u0029\u0029\u0029
-\u0040\u0073\u0065\u0074\u0074\u0069\u006e\u0067\u0073\u0028\u006d\u0061\u0078\u005f\u0065\u0078\u0061\u006d\u0070\u006c\u0065\u0073\u003d\u0035\u0030\u0030\u002c\u0020\u0064\u0065\u0061\u0064\u006c\u0069\u006e\u0065\u003d\u004e\u006f\u006e\u0065\u0029
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0070\u0061\u0074\u0074\u0065\u0072\u006e\u0073\u005f\u006d\u0061\u0074\u0063\u0068\u005f\u0061\u0073\u005f\u0070\u006c\u0061\u0069\u006e\u005f\u0072\u0065\u0067\u0075\u006c\u0061\u0072\u005f\u0065\u0078\u0070\u0072\u0065\u0073\u0073\u0069\u006f\u006e\u0073\u005f\u0064\u006f\u0028\u0070\u0061\u0072\u0074\u0073\u0029\u003a
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0070\u0061\u0074\u0074\u0065\u0072\u006e\u005f\u0073\u0070\u0061\u006e\u0073\u0028\u0022\u0022\u002e\u006a\u006f\u0069\u006e\u0028\u0070\u0061\u0072\u0074\u0073\u0029\u0029\u0020\u003d\u003d\u0020\u0070\u006c\u0061\u0069\u006e\u005f\u0073\u0070\u0061\u006e\u0073\u0028\u0022\u0022\u002e\u006a\u006f\u0069\u006e\u0028\u0070\u0061\u0072\u0074\u0073\u0029\u0029
-
-
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0070\u0061\u0074\u0074\u0065\u0072\u006e\u0073\u005f\u0074\u0061\u006b\u0065\u005f\u006c\u0069\u006e\u0065\u0061\u0072\u005f\u0074\u0069\u006d\u0065\u005f\u006f\u006e\u005f\u006c\u006f\u006e\u0067\u005f\u0072\u0075\u006e\u0073\u0028\u0029\u003a
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0070\u0061\u0074\u0074\u0065\u0072\u006e\u005f\u0073\u0070\u0061\u006e\u0073\u0028\u0022\u0061\u0022\u0020\u002a\u0020\u0035\u0030\u0030\u005f\u0030\u0030\u0030\u0020\u002b\u0020\u0022\u0020\u0040\u0020\u0022\u0020\u002b\u0020\u0022\u0037\u0022\u0020\u002a\u0020\u0035\u0030\u0030\u005f\u0030\u0030\u0030\u0020\u002b\u0020\u0022\u0020\u0022\u0020\u002b\u0020\u0022\u0030\u0022\u0020\u002a\u0020\u0039\u005f\u0030\u0030\u0030\u0020\u002b\u0020\u0022\u002e\u0031\u002e\u0031\u002e\u0031\u0022\u0029\u0020\u003d\u003d\u0020\u005b
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0031\u002c\u0020\u0031\u005f\u0030\u0030\u0030\u005f\u0030\u0030\u0034\u002c\u0020\u0031\u005f\u0030\u0030\u0039\u005f\u0030\u0031\u0030\u0029
-\u0020\u0020\u0020\u0020\u005d
-
-
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0067\u0072\u0061\u0064\u0069\u0065\u006e\u0074\u0073\u005f\u0065\u0071\u0075\u0061\u006c\u005f\u0066\u0069\u006e\u0069\u0074\u0065\u005f\u0064\u0069\u0066\u0066\u0065\u0072\u0065\u006e\u0063\u0065\u0073\u0028\u0029\u003a
-\u0020\u0020\u0020\u0020\u0072\u0061\u006e\u0064\u006f\u006d\u0020\u003d\u0020\u006e\u0070\u002e\u0072\u0061\u006e\u0064\u006f\u006d\u002e\u0064\u0065\u0066\u0061\u0075\u006c\u0074\u005f\u0072\u006e\u0067\u0028\u0030\u0029
-\u0020\u0020\u0020\u0020\u0073\u0074\u0061\u0072\u0074\u0020\u003d\u0020\u0061\u0073\u0074\u0075\u0070\u006c\u0065\u0028\u0069\u006e\u0069\u0074\u0069\u0061\u006c\u005f\u0074\u0061\u0067\u0067\u0065\u0072\u0028\u0032\u002c\u0020\u0054\u0072\u0061\u0069\u006e\u0069\u006e\u0067\u0028\u0065\u006d\u0062\u0065\u0064\u0064\u0069\u006e\u0067\u005f\u0073\u0069\u007a\u0065\u003d\u0033\u002c\u0020\u0068\u0069\u0064\u0064\u0065\u006e\u005f\u0073\u0069\u007a\u0065\u003d\u0034\u0029\u0029\u0029
-\u0020\u0020\u0020\u0020\u0070\u0061\u0072\u0061\u006d\u0065\u0074\u0065\u0072\u0073\u0020\u003d\u0020\u005b\u0076\u0061\u006c\u0075\u0065\u0073\u0020\u002b\u0020\u0072\u0061\u006e\u0064\u006f\u006d\u002e\u006e\u006f\u0072\u006d\u0061\u006c\u0028\u0030\u002c\u0020\u0030\u002e\u0032\u002c\u0020\u0076\u0061\u006c\u0075\u0065\u0073\u002e\u0073\u0068\u0061\u0070\u0065\u0029\u0020\u0066\u006f\u0072\u0020\u0076\u0061\u006c\u0075\u0065\u0073\u0020\u0069\u006e\u0020\u0073\u0074\u0061\u0072\u0074\u005d
-\u0020\u0020\u0020\u0020\u0062\u0061\u0074\u0063\u0068\u0020\u003d\u0020\u0061\u0073\u005f\u0061\u0072\u0072\u0061\u0079\u0073\u0028\u005b\u0045\u0078\u0061\u006d\u0070\u006c\u0065\u0028\u0022\u0061\u0062\u0020\u0031\u0032\u0020\u0063\u0022\u002c\u0020\u005b\u0053\u0070\u0061\u006e\u0028\u0031\u002c\u0020\u0033\u002c\u0020\u0035\u0029\u005d\u0029\u002c\u0020\u0045\u0078\u0061\u006d\u0070\u006c\u0065\u0028\u0022\u0031\u0040\u0062\u0022\u002c\u0020\u005b\u0053\u0070\u0061\u006e\u0028\u0030\u002c\u0020\u0030\u002c\u0020\u0033\u0029\u005d\u0029\u002c\u0020\u0045\u0078\u0061\u006d\u0070\u006c\u0065\u0028\u0022\u0022\u002c\u0020\u005b\u005d\u0029\u005d\u0029
-\u0020\u0020\u0020\u0020\u005f\u002c\u0020\u0067\u0072\u0061\u0064\u0069\u0065\u006e\u0074\u0020\u003d\u0020\u006c\u006f\u0073\u0073\u005f\u0061\u006e\u0064\u005f\u0067\u0072\u0061\u0064\u0069\u0065\u006e\u0074\u0028\u0054\u0061\u0067\u0067\u0065\u0072\u0028\u002a\u0070\u0061\u0072\u0061\u006d\u0065\u0074\u0065\u0072\u0073\u0029\u002c\u0020\u002a\u0062\u0061\u0074\u0063\u0068\u0029
-\u0020\u0020\u0020\u0020\u0066\u006f\u0072\u0020\u0070\u006c\u0061\u0063\u0065\u002c\u0020\u0073\u006c\u006f\u0070\u0065\u0020\u0069\u006e\u0020\u0065\u006e\u0075\u006d\u0065\u0072\u0061\u0074\u0065\u0028\u0061\u0073\u0074\u0075\u0070\u006c\u0065\u0028\u0067\u0072\u0061\u0064\u0069\u0065\u006e\u0074\u0029\u0029\u003a
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0073\u0074\u0065\u0070\u0020\u003d\u0020\u0031\u0065\u002d\u0036\u0020\u002a\u0020\u0072\u0061\u006e\u0064\u006f\u006d\u002e\u006e\u006f\u0072\u006d\u0061\u006c\u0028\u0073\u0069\u007a\u0065\u003d\u0073\u006c\u006f\u0070\u0065\u002e\u0073\u0068\u0061\u0070\u0065\u0029
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u006d\u006f\u0076\u0065\u0064\u0020\u003d\u0020\u005b\u005b\u002a\u0070\u0061\u0072\u0061\u006d\u0065\u0074\u0065\u0072\u0073\u005b\u003a\u0070\u006c\u0061\u0063\u0065\u005d\u002c\u0020\u0070\u0061\u0072\u0061\u006d\u0065\u0074\u0065\u0072\u0073\u005b\u0070\u006c\u0061\u0063\u0065\u005d\u0020\u002b\u0020\u0073\u0069\u0067\u006e\u0020\u002a\u0020\u0073\u0074\u0065\u0070\u002c\u0020\u002a\u0070\u0061\u0072\u0061\u006d\u0065\u0074\u0065\u0072\u0073\u005b\u0070\u006c\u0061\u0063\u0065\u0020\u002b\u0020\u0031\u0020\u003a\u005d\u005d\u0020\u0066\u006f\u0072\u0020\u0073\u0069\u0067\u006e\u0020\u0069\u006e\u0020\u0028\u0031\u002c\u0020\u002d\u0031\u0029\u005d
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0068\u0069\u0067\u0068\u0065\u0072\u002c\u0020\u006c\u006f\u0077\u0065\u0072\u0020\u003d\u0020\u0028\u006c\u006f\u0073\u0073\u005f\u0061\u006e\u0064\u005f\u0067\u0072\u0061\u0064\u0069\u0065\u006e\u0074\u0028\u0054\u0061\u0067\u0067\u0065\u0072\u0028\u002a\u0076\u0061\u006c\u0075\u0065\u0073\u0029\u002c\u0020\u002a\u0062\u0061\u0074\u0063\u0068\u0029\u005b\u0030\u005d\u0020\u0066\u006f\u0072\u0020\u0076\u0061\u006c\u0075\u0065\u0073\u0020\u0069\u006e\u0020\u006d\u006f\u0076\u0065\u0064\u0029
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0028\u0068\u0069\u0067\u0068\u0065\u0072\u0020\u002d\u0020\u006c\u006f\u0077\u0065\u0072\u0029\u0020\u002f\u0020\u0032\u0020\u003d\u003d\u0020\u0070\u0079\u0074\u0065\u0073\u0074\u002e\u0061\u0070\u0070\u0072\u006f\u0078\u0028\u0028\u0073\u006c\u006f\u0070\u0065\u0020\u002a\u0020\u0073\u0074\u0065\u0070\u0029\u002e\u0073\u0075\u006d\u0028\u0029\u002c\u0020\u0072\u0065\u006c\u003d\u0031\u0065\u002d\u0034\u0029
-
-
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0076\u0069\u0074\u0065\u0072\u0062\u0069\u005f\u0066\u0069\u006e\u0064\u0073\u005f\u0074\u0068\u0065\u005f\u0062\u0065\u0073\u0074\u005f\u006f\u0066\u005f\u0061\u006c\u006c\u005f\u0070\u0061\u0074\u0068\u0073\u0028\u0029\u003a
-\u0020\u0020\u0020\u0020\u0072\u0061\u006e\u0064\u006f\u006d\u0020\u003d\u0020\u006e\u0070\u002e\u0072\u0061\u006e\u0064\u006f\u006d\u002e\u0064\u0065\u0066\u0061\u0075\u006c\u0074\u005f\u0072\u006e\u0067\u0028\u0031\u0029
-\u0020\u0020\u0020\u0020\u0065\u006d\u0069\u0073\u0073\u0069\u006f\u006e\u0073\u002c\u0020\u0074\u0072\u0061\u006e\u0073\u0069\u0074\u0069\u006f\u006e\u0073\u002c\u0020\u006f\u0066\u0066\u0073\u0065\u0074\u0073\u0020\u003d\u0020\u0072\u0061\u006e\u0064\u006f\u006d\u002e\u006e\u006f\u0072\u006d\u0061\u006c\u0028\u0073\u0069\u007a\u0065\u003d\u0028\u0031\u0031\u002c\u0020\u0033\u0029\u0029\u002c\u0020\u0072\u0061\u006e\u0064\u006f\u006d\u002e\u006e\u006f\u0072\u006d\u0061\u006c\u0028\u0073\u0069\u007a\u0065\u003d\u0028\u0033\u002c\u0020\u0033\u0029\u0029\u002c\u0020\u006e\u0070\u002e\u0061\u0072\u0072\u0061\u0079\u0028\u005b\u0030\u002c\u0020\u0036\u002c\u0020\u0037\u002c\u0020\u0031\u0031\u005d\u0029
-\u0020\u0020\u0020\u0020\u0074\u0061\u0067\u0073\u0020\u003d\u0020\u0076\u0069\u0074\u0065\u0072\u0062\u0069\u0028\u0065\u006d\u0069\u0073\u0073\u0069\u006f\u006e\u0073\u002c\u0020\u006f\u0066\u0066\u0073\u0065\u0074\u0073\u002c\u0020\u0074\u0072\u0061\u006e\u0073\u0069\u0074\u0069\u006f\u006e\u0073\u0029
-\u0020\u0020\u0020\u0020\u0066\u006f\u0072\u0020\u0073\u0074\u0061\u0072\u0074\u002c\u0020\u0073\u0074\u006f\u0070\u0020\u0069\u006e\u0020\u0069\u0074\u0065\u0072\u0074\u006f\u006f\u006c\u0073\u002e\u0070\u0061\u0069\u0072\u0077\u0069\u0073\u0065\u0028\u006f\u0066\u0066\u0073\u0065\u0074\u0073\u0029\u003a
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0070\u0061\u0074\u0068\u0073\u0020\u003d\u0020\u006e\u0070\u002e\u0061\u0072\u0072\u0061\u0079\u0028\u006c\u0069\u0073\u0074\u0028\u0069\u0074\u0065\u0072\u0074\u006f\u006f\u006c\u0073\u002e\u0070\u0072\u006f\u0064\u0075\u0063\u0074\u0028\u0072\u0061\u006e\u0067\u0065\u0028\u0033\u0029\u002c\u0020\u0072\u0065\u0070\u0065\u0061\u0074\u003d\u0073\u0074\u006f\u0070\u0020\u002d\u0020\u0073\u0074\u0061\u0072\u0074\u0029\u0029\u0029
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0063\u006c\u006f\u0073\u0065\u0064\u0020\u003d\u0020\u006e\u0070\u002e\u0070\u0061\u0064\u0028\u0070\u0061\u0074\u0068\u0073\u002c\u0020\u0028\u0028\u0030\u002c\u0020\u0030\u0029\u002c\u0020\u0028\u0031\u002c\u0020\u0031\u0029\u0029\u0029
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0073\u0063\u006f\u0072\u0065\u0073\u0020\u003d\u0020\u0065\u006d\u0069\u0073\u0073\u0069\u006f\u006e\u0073\u005b\u006e\u0070\u002e\u0061\u0072\u0061\u006e\u0067\u0065\u0028\u0073\u0074\u0061\u0072\u0074\u002c\u0020\u0073\u0074\u006f\u0070\u0029\u002c\u0020\u0070\u0061\u0074\u0068\u0073\u005d\u002e\u0073\u0075\u006d\u0028\u0031\u0029\u0020\u002b\u0020\u0074\u0072\u0061\u006e\u0073\u0069\u0074\u0069\u006f\u006e\u0073\u005b\u0063\u006c\u006f\u0073\u0065\u0064\u005b\u003a\u002c\u0020\u003a\u002d\u0031\u005d\u002c\u0020\u0063\u006c\u006f\u0073\u0065\u0064\u005b\u003a\u002c\u0020\u0031\u003a\u005d\u005d\u002e\u0073\u0075\u006d\u0028\u0031\u0029
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0074\u0061\u0067\u0073\u005b\u0073\u0074\u0061\u0072\u0074\u003a\u0073\u0074\u006f\u0070\u005d\u002e\u0074\u006f\u006c\u0069\u0073\u0074\u0028\u0029\u0020\u003d\u003d\u0020\u0070\u0061\u0074\u0068\u0073\u005b\u0073\u0063\u006f\u0072\u0065\u0073\u002e\u0061\u0072\u0067\u006d\u0061\u0078\u0028\u0029\u005d\u002e\u0074\u006f\u006c\u0069\u0073\u0074\u0028\u0029
-
-
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0064\u0065\u0063\u006f\u0064\u0069\u006e\u0067\u005f\u006f\u006e\u006c\u0079\u005f\u0063\u006f\u006e\u0074\u0065\u0073\u0074\u0065\u0064\u005f\u0073\u0074\u0072\u0065\u0074\u0063\u0068\u0065\u0073\u005f\u0063\u0068\u0061\u006e\u0067\u0065\u0073\u005f\u006e\u006f\u005f\u0073\u0070\u0061\u006e\u0028\u0074\u0061\u0067\u0067\u0065\u0072\u002c\u0020\u006d\u006f\u006e\u006b\u0065\u0079\u0070\u0061\u0074\u0063\u0068\u0029\u003a
-\u0020\u0020\u0020\u0020\u0063\u006f\u0064\u0065\u0073\u0020\u003d\u0020\u006e\u0070\u002e\u0061\u0072\u0072\u0061\u0079\u0028\u0052\u0061\u006e\u0064\u006f\u006d\u0028\u0035\u0029\u002e\u0063\u0068\u006f\u0069\u0063\u0065\u0073\u0028\u0062\u0022\u0030\u0030\u0030\u0030\u0030\u0030\u0030\u0030\u0030\u0030\u0030\u0030\u0030\u002e\u002e\u002d\u002d\u0020\u0020\u002b\u0028\u0029\u0040\u0061\u0062\u0022\u002c\u0020\u006b\u003d\u0033\u005f\u0030\u0030\u0030\u0029\u0029
-\u0020\u0020\u0020\u0020\u006f\u0066\u0066\u0073\u0065\u0074\u0073\u0020\u003d\u0020\u006e\u0070\u002e\u0061\u0072\u0072\u0061\u0079\u0028\u005b\u0030\u002c\u0020\u0037\u0030\u0030\u002c\u0020\u0037\u0030\u0030\u002c\u0020\u0033\u005f\u0030\u0030\u0030\u005d\u0029
-\u0020\u0020\u0020\u0020\u0066\u006f\u0075\u006e\u0064\u0020\u003d\u0020\u006c\u0069\u0073\u0074\u0028\u0074\u0061\u0067\u0067\u0065\u0072\u002e\u0066\u0069\u006e\u0064\u0028\u0063\u006f\u0064\u0065\u0073\u002c\u0020\u006f\u0066\u0066\u0073\u0065\u0074\u0073\u0029\u0029
-\u0020\u0020\u0020\u0020\u006d\u006f\u006e\u006b\u0065\u0079\u0070\u0061\u0074\u0063\u0068\u002e\u0073\u0065\u0074\u0061\u0074\u0074\u0072\u0028\u0074\u0061\u0067\u0067\u0069\u006e\u0067\u002c\u0020\u0022\u005f\u0069\u006e\u005f\u0067\u0061\u0069\u006e\u0066\u0075\u006c\u005f\u0073\u0074\u0072\u0065\u0074\u0063\u0068\u0022\u002c\u0020\u006e\u0070\u002e\u006f\u006e\u0065\u0073\u005f\u006c\u0069\u006b\u0065\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0066\u006f\u0075\u006e\u0064\u0020\u0061\u006e\u0064\u0020\u0066\u006f\u0075\u006e\u0064\u0020\u003d\u003d\u0020\u006c\u0069\u0073\u0074\u0028\u0074\u0061\u0067\u0067\u0065\u0072\u002e\u0066\u0069\u006e\u0064\u0028\u0063\u006f\u0064\u0065\u0073\u002c\u0020\u006f\u0066\u0066\u0073\u0065\u0074\u0073\u0029\u0029
-
-
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0074\u0068\u0065\u005f\u0074\u0061\u0067\u0067\u0065\u0072\u005f\u0061\u0064\u0064\u0073\u005f\u0066\u006f\u0072\u006d\u0061\u0074\u0073\u005f\u0074\u0068\u0061\u0074\u005f\u0074\u0068\u0065\u005f\u0070\u0061\u0074\u0074\u0065\u0072\u006e\u0073\u005f\u006d\u0069\u0073\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0074\u0061\u0067\u0067\u0065\u0072\u0029\u003a
-\u0020\u0020\u0020\u0020\u0076\u0061\u006c\u0075\u0065\u0073\u0020\u003d\u0020\u007b
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0028\u0034\u0031\u0035\u0029\u0020\u0035\u0035\u0035\u002d\u0030\u0031\u0033\u0034\u0022\u003a\u0020\u0022\u005b\u0050\u0048\u004f\u004e\u0045\u005d\u0022\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0034\u0031\u0035\u002d\u0035\u0035\u0035\u002d\u0030\u0031\u0033\u0034\u0022\u003a\u0020\u0022\u005b\u0050\u0048\u004f\u004e\u0045\u005d\u0022\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0034\u0031\u0031\u0031\u0020\u0031\u0031\u0031\u0031\u0020\u0031\u0031\u0031\u0031\u0020\u0031\u0031\u0031\u0032\u0022\u003a\u0020\u0022\u005b\u0043\u0041\u0052\u0044\u005d\u0022\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u006a\u006f\u0061\u006e\u005b\u0061\u0074\u005d\u0065\u0078\u0061\u006d\u0070\u006c\u0065\u005b\u0064\u006f\u0074\u005d\u006f\u0072\u0067\u0022\u003a\u0020\u0022\u005b\u0045\u004d\u0041\u0049\u004c\u005d\u0022\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u006a\u006f\u0061\u006e\u0040\u0065\u0078\u0061\u006d\u0070\u006c\u0065\u002e\u006f\u0072\u0067\u0020\u0031\u0039\u0032\u002e\u0030\u002e\u0032\u002e\u0031\u0022\u003a\u0020\u0022\u005b\u0045\u004d\u0041\u0049\u004c\u005d\u0020\u005b\u0049\u0050\u005d\u0022\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0032\u0030\u0032\u0034\u002d\u0030\u0035\u002d\u0031\u0037\u0022\u003a\u0020\u0022\u0032\u0030\u0032\u0034\u002d\u0030\u0035\u002d\u0031\u0037\u0022\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0076\u0065\u0072\u0073\u0069\u006f\u006e\u0020\u0033\u002e\u0031\u0031\u0022\u003a\u0020\u0022\u0076\u0065\u0072\u0073\u0069\u006f\u006e\u0020\u0033\u002e\u0031\u0031\u0022\u002c
-\u0020\u0020\u0020\u0020\u007d
-\u0020\u0020\u0020\u0020\u0064\u006f\u0063\u0073\u0020\u003d\u0020\u0064\u006f\u0063\u0075\u006d\u0065\u006e\u0074\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u005b\u0066\u0022\u0054\u0068\u0065\u0079\u0020\u0063\u0061\u006d\u0065\u0020\u0074\u006f\u0020\u007b\u0076\u0061\u006c\u0075\u0065\u007d\u0020\u0069\u006e\u0020\u0074\u0068\u0065\u0020\u006d\u006f\u0072\u006e\u0069\u006e\u0067\u002e\u0022\u0020\u0066\u006f\u0072\u0020\u0076\u0061\u006c\u0075\u0065\u0020\u0069\u006e\u0020\u0076\u0061\u006c\u0075\u0065\u0073\u005d\u0029
-\u0020\u0020\u0020\u0020\u0072\u0065\u0064\u0061\u0063\u0074\u0065\u0064\u0020\u003d\u0020\u0062\u0079\u005f\u0069\u0064\u0028\u0072\u0065\u0064\u0061\u0063\u0074\u005f\u0070\u0069\u0069\u0028\u0064\u006f\u0063\u0073\u002c\u0020\u0074\u0061\u0067\u0067\u0065\u0072\u0029\u002c\u0020\u0022\u0074\u0065\u0078\u0074\u0022\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0072\u0065\u0064\u0061\u0063\u0074\u0065\u0064\u0020\u003d\u003d\u0020\u005b\u0066\u0022\u0054\u0068\u0065\u0079\u0020\u0063\u0061\u006d\u0065\u0020\u0074\u006f\u0020\u007b\u006e\u0061\u006d\u0065\u007d\u0020\u0069\u006e\u0020\u0074\u0068\u0065\u0020\u006d\u006f\u0072\u006e\u0069\u006e\u0067\u002e\u0022\u0020\u0066\u006f\u0072\u0020\u006e\u0061\u006d\u0065\u0020\u0069\u006e\u0020\u0076\u0061\u006c\u0075\u0065\u0073\u002e\u0076\u0061\u006c\u0075\u0065\u0073\u0028\u0029\u005d
-
-
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0061\u005f\u0073\u0070\u0061\u006e\u005f\u0061\u0063\u0072\u006f\u0073\u0073\u005f\u0077\u0069\u006e\u0064\u006f\u0077\u0073\u005f\u0069\u0073\u005f\u0066\u006f\u0075\u006e\u0064\u005f\u006f\u006e\u0063\u0065\u005f\u0077\u0068\u0065\u0072\u0065\u0076\u0065\u0072\u005f\u0069\u0074\u005f\u0073\u0074\u0061\u006e\u0064\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0074\u0061\u0067\u0067\u0065\u0072\u0029\u003a
-\u0020\u0020\u0020\u0020\u0066\u0069\u006c\u006c\u0065\u0072\u0020\u003d\u0020\u0070\u0072\u006f\u0073\u0065\u0028\u0052\u0061\u006e\u0064\u006f\u006d\u0028\u0036\u0029\u002c\u0020\u0033\u0030\u005f\u0030\u0030\u0030\u0029
-\u0020\u0020\u0020\u0020\u0073\u0074\u0061\u0072\u0074\u0073\u0020\u003d\u0020\u005b\u002a\u0072\u0061\u006e\u0067\u0065\u0028\u0043\u004f\u0052\u0045\u0020\u002d\u0020\u0031\u0036\u002c\u0020\u0043\u004f\u0052\u0045\u0020\u002b\u0020\u0032\u0029\u002c\u0020\u006c\u0065\u006e\u0028\u0066\u0069\u006c\u006c\u0065\u0072\u0029\u005d
-\u0020\u0020\u0020\u0020\u0064\u006f\u0063\u0073\u0020\u003d\u0020\u0064\u006f\u0063\u0075\u006d\u0065\u006e\u0074\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u005b\u0066\u0022\u007b\u0066\u0069\u006c\u006c\u0065\u0072\u005b\u003a\u0020\u0073\u0074\u0061\u0072\u0074\u0020\u002d\u0020\u0031\u005d\u007d\u0020\u0028\u0034\u0031\u0035\u0029\u0020\u0035\u0035\u0035\u002d\u0030\u0031\u0033\u0034\u0020\u007b\u0066\u0069\u006c\u006c\u0065\u0072\u005b\u003a\u0036\u0030\u0030\u005d\u007d\u0022\u0020\u0066\u006f\u0072\u0020\u0073\u0074\u0061\u0072\u0074\u0020\u0069\u006e\u0020\u0073\u0074\u0061\u0072\u0074\u0073\u005d\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0062\u0079\u005f\u0069\u0064\u0028\u0066\u0069\u006e\u0064\u005f\u0070\u0069\u0069\u0028\u0064\u006f\u0063\u0073\u002c\u0020\u0074\u0061\u0067\u0067\u0065\u0072\u0029\u002c\u0020\u0022\u0073\u0070\u0061\u006e\u0073\u0022\u0029\u0020\u003d\u003d\u0020\u005b\u005b\u0028\u0022\u0070\u0068\u006f\u006e\u0065\u0022\u002c\u0020\u0073\u0074\u0061\u0072\u0074\u002c\u0020\u0073\u0074\u0061\u0072\u0074\u0020\u002b\u0020\u0031\u0034\u002c\u0020\u0046\u0061\u006c\u0073\u0065\u0029\u005d\u0020\u0066\u006f\u0072\u0020\u0073\u0074\u0061\u0072\u0074\u0020\u0069\u006e\u0020\u0073\u0074\u0061\u0072\u0074\u0073\u005d
-
-
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u006f\u0064\u0064\u005f\u0072\u006f\u0077\u0073\u005f\u006f\u0076\u0065\u0072\u006c\u0061\u0070\u0073\u005f\u0061\u006e\u0064\u005f\u0063\u006c\u0061\u0073\u0068\u0069\u006e\u0067\u005f\u0063\u006f\u006c\u0075\u006d\u006e\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0074\u0061\u0067\u0067\u0065\u0072\u0029\u003a
-\u0020\u0020\u0020\u0020\u0064\u006f\u0063\u0073\u0020\u003d\u0020\u0064\u006f\u0063\u0075\u006d\u0065\u006e\u0074\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u005b\u002a\u004f\u0044\u0044\u005f\u0054\u0045\u0058\u0054\u0053\u002c\u0020\u0022😀\u0020\u002b\u0031\u0039\u0032\u002e\u0031\u0036\u0038\u002e\u0031\u0030\u0030\u002e\u0032\u0030\u0030\u0020\u0078\u0022\u005d\u0029\u002e\u0077\u0069\u0074\u0068\u0043\u006f\u006c\u0075\u006d\u006e\u0028\u0022\u0073\u0070\u0061\u006e\u0073\u0022\u002c\u0020\u0046\u002e\u006c\u0069\u0074\u0028\u0031\u0029\u0029
-\u0020\u0020\u0020\u0020\u002a\u006f\u0066\u005f\u006f\u0064\u0064\u002c\u0020\u006f\u0076\u0065\u0072\u006c\u0061\u0070\u0070\u0069\u006e\u0067\u0020\u003d\u0020\u0062\u0079\u005f\u0069\u0064\u0028\u0066\u0069\u006e\u0064\u005f\u0070\u0069\u0069\u0028\u0064\u006f\u0063\u0073\u002c\u0020\u0074\u0061\u0067\u0067\u0065\u0072\u0029\u002c\u0020\u0022\u0073\u0070\u0061\u006e\u0073\u0022\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u006e\u006f\u0074\u0020\u0061\u006e\u0079\u0028\u006f\u0066\u005f\u006f\u0064\u0064\u0029\u0020\u0061\u006e\u0064\u0020\u006f\u0076\u0065\u0072\u006c\u0061\u0070\u0070\u0069\u006e\u0067\u0020\u003d\u003d\u0020\u005b\u0028\u0022\u0069\u0070\u0022\u002c\u0020\u0033\u002c\u0020\u0031\u0038\u002c\u0020\u0054\u0072\u0075\u0065\u0029\u002c\u0020\u0028\u0022\u0070\u0068\u006f\u006e\u0065\u0022\u002c\u0020\u0032\u002c\u0020\u0031\u0038\u002c\u0020\u0054\u0072\u0075\u0065\u0029\u005d
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0062\u0079\u005f\u0069\u0064\u0028\u0072\u0065\u0064\u0061\u0063\u0074\u005f\u0070\u0069\u0069\u0028\u0064\u006f\u0063\u0073\u002c\u0020\u0074\u0061\u0067\u0067\u0065\u0072\u0029\u002c\u0020\u0022\u0074\u0065\u0078\u0074\u0022\u0029\u0020\u003d\u003d\u0020\u005b\u002a\u004f\u0044\u0044\u005f\u0054\u0045\u0058\u0054\u0053\u002c\u0020\u0022😀\u0020\u005b\u0050\u0048\u004f\u004e\u0045\u005d\u0020\u0078\u0022\u005d
-
-
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0074\u0068\u0065\u005f\u0071\u0075\u0065\u0072\u0079\u005f\u006b\u0065\u0065\u0070\u0073\u005f\u0061\u006c\u006c\u005f\u0062\u0061\u0073\u0065\u005f\u0073\u0070\u0061\u006e\u0073\u005f\u0061\u006e\u0064\u005f\u006c\u0065\u0061\u0076\u0065\u0073\u005f\u0070\u0072\u006f\u0073\u0065\u005f\u0061\u006c\u006f\u006e\u0065\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0073\u0061\u006d\u0070\u006c\u0065\u005f\u0064\u0069\u0072\u0029\u003a
-\u0020\u0020\u0020\u0020\u0072\u006f\u0077\u0073\u0020\u003d\u0020\u0070\u0065\u0072\u0073\u006f\u006e\u0061\u006c\u005f\u0064\u0061\u0074\u0061\u005f\u0073\u0070\u0061\u006e\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0073\u0061\u006d\u0070\u006c\u0065\u005f\u0064\u0069\u0072\u0029\u002e\u006a\u006f\u0069\u006e\u0028\u0072\u0065\u0061\u0064\u005f\u0074\u0061\u0062\u006c\u0065\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0073\u0061\u006d\u0070\u006c\u0065\u005f\u0064\u0069\u0072\u002c\u0020\u0022\u0064\u006f\u0063\u0075\u006d\u0065\u006e\u0074\u0073\u0022\u0029\u002c\u0020\u0022\u0064\u006f\u0063\u005f\u0069\u0064\u0022\u0029\u002e\u0063\u006f\u006c\u006c\u0065\u0063\u0074\u0028\u0029
-\u0020\u0020\u0020\u0020\u0066\u006f\u0072\u0020\u0072\u006f\u0077\u0020\u0069\u006e\u0020\u0072\u006f\u0077\u0073\u003a
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0062\u0061\u0073\u0065\u0020\u003d\u0020\u0070\u006c\u0061\u0069\u006e\u005f\u0073\u0070\u0061\u006e\u0073\u0028\u0072\u006f\u0077\u002e\u0074\u0065\u0078\u0074\u0029
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u006e\u0061\u006d\u0065\u0073\u0020\u003d\u0020\u005b\u0066\u0022\u007b\u004b\u0049\u004e\u0044\u0053\u005b\u006b\u0069\u006e\u0064\u005d\u007d\u003a\u007b\u0073\u0074\u0061\u0072\u0074\u007d\u003a\u007b\u0065\u006e\u0064\u007d\u0022\u0020\u0066\u006f\u0072\u0020\u006b\u0069\u006e\u0064\u002c\u0020\u0073\u0074\u0061\u0072\u0074\u002c\u0020\u0065\u006e\u0064\u0020\u0069\u006e\u0020\u0062\u0061\u0073\u0065\u005d
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0072\u006f\u0077\u002e\u0062\u0061\u0073\u0065\u005f\u0073\u0068\u0061\u0032\u0035\u0036\u0020\u003d\u003d\u0020\u0068\u0061\u0073\u0068\u006c\u0069\u0062\u002e\u0073\u0068\u0061\u0032\u0035\u0036\u0028\u0022\u002c\u0022\u002e\u006a\u006f\u0069\u006e\u0028\u006e\u0061\u006d\u0065\u0073\u0029\u002e\u0065\u006e\u0063\u006f\u0064\u0065\u0028\u0029\u0029\u002e\u0068\u0065\u0078\u0064\u0069\u0067\u0065\u0073\u0074\u0028\u0029
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u005b\u0072\u006f\u0077\u005b\u0066\u0022\u006e\u005f\u007b\u006b\u0069\u006e\u0064\u007d\u0022\u005d\u0020\u0066\u006f\u0072\u0020\u006b\u0069\u006e\u0064\u0020\u0069\u006e\u0020\u004b\u0049\u004e\u0044\u0053\u005d\u0020\u003d\u003d\u0020\u005b\u0073\u0075\u006d\u0028\u0073\u0070\u0061\u006e\u005b\u0030\u005d\u0020\u003d\u003d\u0020\u006b\u0069\u006e\u0064\u0020\u0066\u006f\u0072\u0020\u0073\u0070\u0061\u006e\u0020\u0069\u006e\u0020\u0062\u0061\u0073\u0065\u0029\u0020\u0066\u006f\u0072\u0020\u006b\u0069\u006e\u0064\u0020\u0069\u006e\u0020\u0072\u0061\u006e\u0067\u0065\u0028\u0034\u0029\u005d
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0073\u0065\u0074\u0028\u006e\u0061\u006d\u0065\u0073\u0029\u0020\u003c\u003d\u0020\u0073\u0065\u0074\u0028\u0072\u006f\u0077\u002e\u0073\u0070\u0061\u006e\u0073\u002e\u0073\u0070\u006c\u0069\u0074\u0028\u0022\u002c\u0022\u0029\u0029
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0072\u0065\u002e\u0073\u0065\u0061\u0072\u0063\u0068\u0028\u0022\u005b\u0030\u002d\u0039\u005d\u007b\u0033\u007d\u007c\u0040\u0022\u002c\u0020\u0072\u006f\u0077\u002e\u0074\u0065\u0078\u0074\u0029\u0020\u006f\u0072\u0020\u0062\u0061\u0073\u0065\u0020\u006f\u0072\u0020\u006e\u006f\u0074\u0020\u0072\u006f\u0077\u002e\u0073\u0070\u0061\u006e\u0073
+"""Patterns, the tagger and redaction. All addresses and numbers are made up for the test."""
+
+import hashlib
+import itertools
+import re
+from dataclasses import astuple
+from random import Random
+
+import numpy as np
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
+
+from snaplens.llm import tagger as tagging
+from snaplens.llm.pii import find_pii, fit_pii_tagger, label_by_patterns, redact_pii
+from snaplens.llm.pii_patterns import KINDS, pattern_spans
+from snaplens.llm.queries import personal_data_spans
+from snaplens.llm.tables import read_table
+from snaplens.llm.tagger import CORE, Span, Tagger, viterbi
+from snaplens.llm.tagger_training import Example, Training, as_arrays, initial_tagger, loss_and_gradient
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_words
+
+
+def plain_spans(text):
+    def digits(found):
+        return [int(digit) for digit in re.findall("[0-9]", found)]
+
+    def luhn(found):
+        return sum((d, 2 * d - 9 * (d > 4))[place % 2] for place, d in enumerate(digits(found)[::-1])) % 10 == 0
+
+    rules = [
+        (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
+        (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda found: max(map(int, found.split("."))) <= 255),
+        (r"[0-9]([ -]?[0-9])+", lambda found: 16 <= len(digits(found)) <= 19 and luhn(found)),
+        (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 8 <= len(digits(found)) <= 15),
+    ]
+    return [
+        (kind, *match.span())
+        for kind, (pattern, is_valid) in enumerate(rules)
+        for match in re.finditer(pattern, text)
+        if is_valid(match[0])
+    ]
+
+
+@pytest.fixture(scope="module")
+def tagger(spark):
+    random = Random(4)
+
+    def value():
+        a, b, c = (random.randrange(100, 256) for _ in range(3))
+        return random.choice([f"ann.{a}@example.com", f"10.{a}.{b}.{c}", f"4{a}{b}{c}{a}{c}", f"+1 ({a}) 555-0{b}"])
+
+    texts = [with_words(random, prose(random, 60), [value() for _ in range(n % 3)]) for n in range(600)]
+    return fit_pii_tagger(label_by_patterns(documents(spark, [*texts, *ODD_TEXTS])))
+
+
+@given(st.lists(st.sampled_from([*"a_@.+- (1é", "a@b.c", "255", "256", "0007.", "1.2.3", "4111111111111111"])))
+@settings(max_examples=500, deadline=None)
+def test_patterns_match_as_plain_regular_expressions_do(parts):
+    assert pattern_spans("".join(parts)) == plain_spans("".join(parts))
+
+
+def test_patterns_take_linear_time_on_long_runs():
+    assert pattern_spans("a" * 500_000 + " @ " + "7" * 500_000 + " " + "0" * 9_000 + ".1.1.1") == [
+        (1, 1_000_004, 1_009_010)
+    ]
+
+
+def test_gradients_equal_finite_differences():
+    random = np.random.default_rng(0)
+    start = astuple(initial_tagger(2, Training(embedding_size=3, hidden_size=4)))
+    parameters = [values + random.normal(0, 0.2, values.shape) for values in start]
+    batch = as_arrays([Example("ab 12 c", [Span(1, 3, 5)]), Example("1@b", [Span(0, 0, 3)]), Example("", [])])
+    _, gradient = loss_and_gradient(Tagger(*parameters), *batch)
+    for place, slope in enumerate(astuple(gradient)):
+        step = 1e-6 * random.normal(size=slope.shape)
+        moved = [[*parameters[:place], parameters[place] + sign * step, *parameters[place + 1 :]] for sign in (1, -1)]
+        higher, lower = (loss_and_gradient(Tagger(*values), *batch)[0] for values in moved)
+        assert (higher - lower) / 2 == pytest.approx((slope * step).sum(), rel=1e-4)
+
+
+def test_viterbi_finds_the_best_of_all_paths():
+    random = np.random.default_rng(1)
+    emissions, transitions, offsets = random.normal(size=(11, 3)), random.normal(size=(3, 3)), np.array([0, 6, 7, 11])
+    tags = viterbi(emissions, offsets, transitions)
+    for start, stop in itertools.pairwise(offsets):
+        paths = np.array(list(itertools.product(range(3), repeat=stop - start)))
+        closed = np.pad(paths, ((0, 0), (1, 1)))
+        scores = emissions[np.arange(start, stop), paths].sum(1) + transitions[closed[:, :-1], closed[:, 1:]].sum(1)
+        assert tags[start:stop].tolist() == paths[scores.argmax()].tolist()
+
+
+def test_decoding_only_contested_stretches_changes_no_span(tagger, monkeypatch):
+    codes = np.array(Random(5).choices(b"0000000000000..--  +()@ab", k=3_000))
+    offsets = np.array([0, 700, 700, 3_000])
+    found = list(tagger.find(codes, offsets))
+    monkeypatch.setattr(tagging, "_in_gainful_stretch", np.ones_like)
+    assert found and found == list(tagger.find(codes, offsets))
+
+
+def test_the_tagger_adds_formats_that_the_patterns_miss(spark, tagger):
+    values = {
+        "(415) 555-0134": "[PHONE]",
+        "415-555-0134": "[PHONE]",
+        "4111 1111 1111 1112": "[CARD]",
+        "joan[at]example[dot]org": "[EMAIL]",
+        "joan@example.org 192.0.2.1": "[EMAIL] [IP]",
+        "2024-05-17": "2024-05-17",
+        "version 3.11": "version 3.11",
+    }
+    docs = documents(spark, [f"They came to {value} in the morning." for value in values])
+    redacted = by_id(redact_pii(docs, tagger), "text")
+    assert redacted == [f"They came to {name} in the morning." for name in values.values()]
+
+
+def test_a_span_across_windows_is_found_once_wherever_it_stands(spark, tagger):
+    filler = prose(Random(6), 30_000)
+    starts = [*range(CORE - 16, CORE + 2), len(filler)]
+    docs = documents(spark, [f"{filler[: start - 1]} (415) 555-0134 {filler[:600]}" for start in starts])
+    assert by_id(find_pii(docs, tagger), "spans") == [[("phone", start, start + 14, False)] for start in starts]
+
+
+def test_odd_rows_overlaps_and_clashing_columns(spark, tagger):
+    docs = documents(spark, [*ODD_TEXTS, "😀 +192.168.100.200 x"]).withColumn("spans", F.lit(1))
+    *of_odd, overlapping = by_id(find_pii(docs, tagger), "spans")
+    assert not any(of_odd) and overlapping == [("ip", 3, 18, True), ("phone", 2, 18, True)]
+    assert by_id(redact_pii(docs, tagger), "text") == [*ODD_TEXTS, "😀 [PHONE] x"]
+
+
+def test_the_query_keeps_all_base_spans_and_leaves_prose_alone(spark, sample_dir):
+    rows = personal_data_spans(spark, sample_dir).join(read_table(spark, sample_dir, "documents"), "doc_id").collect()
+    for row in rows:
+        base = plain_spans(row.text)
+        names = [f"{KINDS[kind]}:{start}:{end}" for kind, start, end in base]
+        assert row.base_sha256 == hashlib.sha256(",".join(names).encode()).hexdigest()
+        assert [row[f"n_{kind}"] for kind in KINDS] == [sum(span[0] == kind for span in base) for kind in range(4)]
+        assert set(names) <= set(row.spans.split(","))
+        assert re.search("[0-9]{3}|@", row.text) or base or not row.spans

@@ -1,87 +1,87 @@
-\u0022\u0022\u0022\u0054\u0068\u0065\u0020\u0061\u0064\u0064\u0069\u0074\u0069\u0076\u0065\u0020\u006d\u006f\u0064\u0065\u006c\u002c\u0020\u0061\u006e\u0064\u0020\u0074\u0068\u0065\u0020\u0071\u0075\u0061\u006c\u0069\u0074\u0079\u0020\u0063\u006c\u0061\u0073\u0073\u0069\u0066\u0069\u0065\u0072\u0020\u0062\u0075\u0069\u006c\u0074\u0020\u006f\u006e\u0020\u0069\u0074\u002e\u0022\u0022\u0022
+"""The additive model, and the quality classifier built on it."""
 
-\u0066\u0072\u006f\u006d\u0020\u0072\u0061\u006e\u0064\u006f\u006d\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0052\u0061\u006e\u0064\u006f\u006d
+from random import Random
 
-\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u006e\u0075\u006d\u0070\u0079\u0020\u0061\u0073\u0020\u006e\u0070
-\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0070\u0079\u0061\u0072\u0072\u006f\u0077\u0020\u0061\u0073\u0020\u0070\u0061
-\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0070\u0079\u0074\u0065\u0073\u0074
-\u0066\u0072\u006f\u006d\u0020\u0070\u0079\u0073\u0070\u0061\u0072\u006b\u002e\u0073\u0071\u006c\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0066\u0075\u006e\u0063\u0074\u0069\u006f\u006e\u0073\u0020\u0061\u0073\u0020\u0046
+import numpy as np
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
-\u0066\u0072\u006f\u006d\u0020\u0073\u006e\u0061\u0070\u006c\u0065\u006e\u0073\u002e\u006c\u006c\u006d\u002e\u0061\u0064\u0064\u0069\u0074\u0069\u0076\u0065\u005f\u006d\u006f\u0064\u0065\u006c\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0042\u006f\u006f\u0073\u0074\u0069\u006e\u0067\u002c\u0020\u0066\u0069\u0074\u005f\u0061\u0064\u0064\u0069\u0074\u0069\u0076\u0065\u005f\u006d\u006f\u0064\u0065\u006c
-\u0066\u0072\u006f\u006d\u0020\u0073\u006e\u0061\u0070\u006c\u0065\u006e\u0073\u002e\u006c\u006c\u006d\u002e\u0071\u0075\u0061\u006c\u0069\u0074\u0079\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0046\u0045\u0041\u0054\u0055\u0052\u0045\u0053\u002c\u0020\u0066\u0069\u0074\u005f\u0071\u0075\u0061\u006c\u0069\u0074\u0079\u005f\u006d\u006f\u0064\u0065\u006c\u002c\u0020\u006b\u0065\u0065\u0070\u005f\u0067\u006f\u006f\u0064\u002c\u0020\u0073\u0063\u006f\u0072\u0065\u005f\u0071\u0075\u0061\u006c\u0069\u0074\u0079\u002c\u0020\u0074\u0065\u0078\u0074\u005f\u0066\u0065\u0061\u0074\u0075\u0072\u0065\u0073
-\u0066\u0072\u006f\u006d\u0020\u0073\u006e\u0061\u0070\u006c\u0065\u006e\u0073\u002e\u006c\u006c\u006d\u002e\u0071\u0075\u0065\u0072\u0069\u0065\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0071\u0075\u0061\u006c\u0069\u0074\u0079\u005f\u0073\u0063\u006f\u0072\u0065\u0073
-\u0066\u0072\u006f\u006d\u0020\u0073\u006e\u0061\u0070\u006c\u0065\u006e\u0073\u002e\u006c\u006c\u006d\u002e\u0074\u0061\u0062\u006c\u0065\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0072\u0065\u0061\u0064\u005f\u0074\u0061\u0062\u006c\u0065
-\u0066\u0072\u006f\u006d\u0020\u0074\u0065\u0073\u0074\u0073\u002e\u006c\u006c\u006d\u002e\u0063\u006f\u0072\u0070\u0075\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u004f\u0044\u0044\u005f\u0054\u0045\u0058\u0054\u0053\u002c\u0020\u0062\u0079\u005f\u0069\u0064\u002c\u0020\u0064\u006f\u0063\u0075\u006d\u0065\u006e\u0074\u0073\u002c\u0020\u0070\u0072\u006f\u0073\u0065
+from snaplens.llm.additive_model import Boosting, fit_additive_model
+from snaplens.llm.quality import FEATURES, fit_quality_model, keep_good, score_quality, text_features
+from snaplens.llm.queries import quality_scores
+from snaplens.llm.tables import read_table
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 
-\u0064\u0065\u0066\u0020\u0073\u0070\u006f\u0069\u006c\u0065\u0064\u0028\u0072\u0061\u006e\u0064\u006f\u006d\u002c\u0020\u0074\u0065\u0078\u0074\u0029\u003a
-\u0020\u0020\u0020\u0020\u0022\u0022\u0022\u004a\u0075\u006e\u006b\u0020\u0074\u0068\u0061\u0074\u0020\u0069\u0073\u0020\u006d\u0061\u0064\u0065\u0020\u0075\u0070\u0020\u0066\u006f\u0072\u0020\u0074\u0068\u0065\u0020\u0074\u0065\u0073\u0074\u003a\u0020\u0061\u0020\u006d\u0065\u006e\u0075\u002c\u0020\u0061\u0020\u0073\u0074\u0075\u0074\u0074\u0065\u0072\u002c\u0020\u0073\u0068\u006f\u0075\u0074\u0069\u006e\u0067\u0020\u006f\u0072\u0020\u0061\u0020\u0073\u0070\u0072\u0061\u0079\u0020\u006f\u0066\u0020\u0073\u0079\u006d\u0062\u006f\u006c\u0073\u002e\u0022\u0022\u0022
-\u0020\u0020\u0020\u0020\u0077\u006f\u0072\u0064\u0073\u0020\u003d\u0020\u0074\u0065\u0078\u0074\u002e\u0073\u0070\u006c\u0069\u0074\u0028\u0029
-\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u0072\u0061\u006e\u0064\u006f\u006d\u002e\u0063\u0068\u006f\u0069\u0063\u0065\u0028
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u005b\u0022\u0020\u007c\u0020\u0022\u002e\u006a\u006f\u0069\u006e\u0028\u0077\u006f\u0072\u0064\u0073\u0029\u002c\u0020\u0022\u0020\u0022\u002e\u006a\u006f\u0069\u006e\u0028\u0077\u006f\u0072\u0064\u0020\u0066\u006f\u0072\u0020\u0077\u006f\u0072\u0064\u0020\u0069\u006e\u0020\u0077\u006f\u0072\u0064\u0073\u0020\u0066\u006f\u0072\u0020\u005f\u0020\u0069\u006e\u0020\u0072\u0061\u006e\u0067\u0065\u0028\u0034\u0029\u0029\u002c\u0020\u0074\u0065\u0078\u0074\u002e\u0075\u0070\u0070\u0065\u0072\u0028\u0029\u002c\u0020\u0022\u0023\u0023\u0023\u0020\u0022\u002e\u006a\u006f\u0069\u006e\u0028\u0077\u006f\u0072\u0064\u0073\u0029\u005d
-\u0020\u0020\u0020\u0020\u0029
+def spoiled(random, text):
+    """Junk that is made up for the test: a menu, a stutter, shouting or a spray of symbols."""
+    words = text.split()
+    return random.choice(
+        [" | ".join(words), " ".join(word for word in words for _ in range(4)), text.upper(), "### ".join(words)]
+    )
 
 
-\u0064\u0065\u0066\u0020\u006d\u0069\u0078\u0065\u0064\u005f\u0074\u0065\u0078\u0074\u0073\u0028\u0073\u0065\u0065\u0064\u002c\u0020\u0063\u006f\u0075\u006e\u0074\u0029\u003a
-\u0020\u0020\u0020\u0020\u0072\u0061\u006e\u0064\u006f\u006d\u0020\u003d\u0020\u0052\u0061\u006e\u0064\u006f\u006d\u0028\u0073\u0065\u0065\u0064\u0029
-\u0020\u0020\u0020\u0020\u0074\u0065\u0078\u0074\u0073\u0020\u003d\u0020\u005b\u0070\u0072\u006f\u0073\u0065\u0028\u0072\u0061\u006e\u0064\u006f\u006d\u002c\u0020\u0072\u0061\u006e\u0064\u006f\u006d\u002e\u0072\u0061\u006e\u0064\u0072\u0061\u006e\u0067\u0065\u0028\u0032\u0030\u002c\u0020\u0033\u0030\u0030\u0029\u0029\u0020\u0066\u006f\u0072\u0020\u005f\u0020\u0069\u006e\u0020\u0072\u0061\u006e\u0067\u0065\u0028\u0063\u006f\u0075\u006e\u0074\u0029\u005d
-\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u005b\u0074\u0065\u0078\u0074\u0020\u0069\u0066\u0020\u006e\u0020\u0025\u0020\u0033\u0020\u0065\u006c\u0073\u0065\u0020\u0073\u0070\u006f\u0069\u006c\u0065\u0064\u0028\u0072\u0061\u006e\u0064\u006f\u006d\u002c\u0020\u0074\u0065\u0078\u0074\u0029\u0020\u0066\u006f\u0072\u0020\u006e\u002c\u0020\u0074\u0065\u0078\u0074\u0020\u0069\u006e\u0020\u0065\u006e\u0075\u006d\u0065\u0072\u0061\u0074\u0065\u0028\u0074\u0065\u0078\u0074\u0073\u0029\u005d
+def mixed_texts(seed, count):
+    random = Random(seed)
+    texts = [prose(random, random.randrange(20, 300)) for _ in range(count)]
+    return [text if n % 3 else spoiled(random, text) for n, text in enumerate(texts)]
 
 
-\u0040\u0070\u0079\u0074\u0065\u0073\u0074\u002e\u0066\u0069\u0078\u0074\u0075\u0072\u0065\u0028\u0073\u0063\u006f\u0070\u0065\u003d\u0022\u006d\u006f\u0064\u0075\u006c\u0065\u0022\u0029
-\u0064\u0065\u0066\u0020\u006d\u006f\u0064\u0065\u006c\u0028\u0073\u0070\u0061\u0072\u006b\u0029\u003a
-\u0020\u0020\u0020\u0020\u006c\u0061\u0062\u0065\u006c\u0073\u0020\u003d\u0020\u005b\u0028\u006e\u002c\u0020\u0069\u006e\u0074\u0028\u006e\u0020\u0025\u0020\u0033\u0020\u003e\u0020\u0030\u0029\u0029\u0020\u0066\u006f\u0072\u0020\u006e\u0020\u0069\u006e\u0020\u0072\u0061\u006e\u0067\u0065\u0028\u0034\u0030\u0030\u0029\u005d\u0020\u002b\u0020\u005b\u0028\u0031\u002c\u0020\u0031\u0029\u002c\u0020\u0028\u0032\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0028\u004e\u006f\u006e\u0065\u002c\u0020\u0030\u0029\u005d
-\u0020\u0020\u0020\u0020\u006c\u0061\u0062\u0065\u006c\u0073\u0020\u003d\u0020\u0073\u0070\u0061\u0072\u006b\u002e\u0063\u0072\u0065\u0061\u0074\u0065\u0044\u0061\u0074\u0061\u0046\u0072\u0061\u006d\u0065\u0028\u006c\u0061\u0062\u0065\u006c\u0073\u002c\u0020\u0022\u0064\u006f\u0063\u005f\u0069\u0064\u0020\u0062\u0069\u0067\u0069\u006e\u0074\u002c\u0020\u0071\u0075\u0061\u006c\u0069\u0074\u0079\u0020\u0069\u006e\u0074\u0022\u0029
-\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u0066\u0069\u0074\u005f\u0071\u0075\u0061\u006c\u0069\u0074\u0079\u005f\u006d\u006f\u0064\u0065\u006c\u0028\u0064\u006f\u0063\u0075\u006d\u0065\u006e\u0074\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u006d\u0069\u0078\u0065\u0064\u005f\u0074\u0065\u0078\u0074\u0073\u0028\u0031\u002c\u0020\u0034\u0030\u0030\u0029\u0029\u002c\u0020\u006c\u0061\u0062\u0065\u006c\u0073\u002c\u0020\u006d\u0061\u0078\u005f\u0072\u006f\u0077\u0073\u003d\u0033\u0035\u0030\u0029
+@pytest.fixture(scope="module")
+def model(spark):
+    labels = [(n, int(n % 3 > 0)) for n in range(400)] + [(1, 1), (2, None), (None, 0)]
+    labels = spark.createDataFrame(labels, "doc_id bigint, quality int")
+    return fit_quality_model(documents(spark, mixed_texts(1, 400)), labels, max_rows=350)
 
 
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0066\u0065\u0061\u0074\u0075\u0072\u0065\u0073\u005f\u006f\u0066\u005f\u0061\u005f\u0077\u006f\u0072\u006b\u0065\u0064\u005f\u0065\u0078\u0061\u006d\u0070\u006c\u0065\u0028\u0029\u003a
-\u0020\u0020\u0020\u0020\u0065\u006d\u0070\u0074\u0079\u002c\u0020\u0072\u006f\u0077\u0020\u003d\u0020\u0074\u0065\u0078\u0074\u005f\u0066\u0065\u0061\u0074\u0075\u0072\u0065\u0073\u0028\u0070\u0061\u002e\u0061\u0072\u0072\u0061\u0079\u0028\u005b\u0022\u0022\u002c\u0020\u0022\u004e\u006f\u0020\u006e\u006f\u0020\u006e\u006f\u0020\u0023\u0023\u005c\u006e\u004e\u006f\u0020\u006e\u006f\u0020\u006e\u006f\u0020\u0023\u0023\u005c\u006e\u0047\u006f\u0020\u0034\u0032\u0020\u006f\u006e\u002e\u0022\u005d\u0029\u0029
-\u0020\u0020\u0020\u0020\u0066\u0065\u0061\u0074\u0075\u0072\u0065\u0073\u0020\u003d\u0020\u0064\u0069\u0063\u0074\u0028\u007a\u0069\u0070\u0028\u0046\u0045\u0041\u0054\u0055\u0052\u0045\u0053\u002c\u0020\u0072\u006f\u0077\u002c\u0020\u0073\u0074\u0072\u0069\u0063\u0074\u003d\u0054\u0072\u0075\u0065\u0029\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u006e\u006f\u0074\u0020\u0065\u006d\u0070\u0074\u0079\u002e\u0061\u006e\u0079\u0028\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0066\u0065\u0061\u0074\u0075\u0072\u0065\u0073\u005b\u0022\u0073\u0079\u006d\u0062\u006f\u006c\u005f\u0073\u0068\u0061\u0072\u0065\u0022\u005d\u0020\u003d\u003d\u0020\u0070\u0079\u0074\u0065\u0073\u0074\u002e\u0061\u0070\u0070\u0072\u006f\u0078\u0028\u0034\u0020\u002f\u0020\u0033\u0033\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0066\u0065\u0061\u0074\u0075\u0072\u0065\u0073\u005b\u0022\u0073\u0074\u0075\u0074\u0074\u0065\u0072\u005f\u0073\u0068\u0061\u0072\u0065\u0022\u005d\u0020\u003d\u003d\u0020\u0070\u0079\u0074\u0065\u0073\u0074\u002e\u0061\u0070\u0070\u0072\u006f\u0078\u0028\u0034\u0020\u002f\u0020\u0031\u0031\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0066\u0065\u0061\u0074\u0075\u0072\u0065\u0073\u005b\u0022\u0064\u0069\u0073\u0074\u0069\u006e\u0063\u0074\u005f\u0077\u006f\u0072\u0064\u005f\u0073\u0068\u0061\u0072\u0065\u0022\u005d\u0020\u003d\u003d\u0020\u0070\u0079\u0074\u0065\u0073\u0074\u002e\u0061\u0070\u0070\u0072\u006f\u0078\u0028\u0035\u0020\u002f\u0020\u0031\u0031\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0066\u0065\u0061\u0074\u0075\u0072\u0065\u0073\u005b\u0022\u0072\u0065\u0070\u0065\u0061\u0074\u0065\u0064\u005f\u006c\u0069\u006e\u0065\u005f\u0073\u0068\u0061\u0072\u0065\u0022\u005d\u0020\u003d\u003d\u0020\u0066\u0065\u0061\u0074\u0075\u0072\u0065\u0073\u005b\u0022\u0073\u0065\u006e\u0074\u0065\u006e\u0063\u0065\u005f\u006c\u0069\u006e\u0065\u005f\u0073\u0068\u0061\u0072\u0065\u0022\u005d\u0020\u003d\u003d\u0020\u0070\u0079\u0074\u0065\u0073\u0074\u002e\u0061\u0070\u0070\u0072\u006f\u0078\u0028\u0031\u0020\u002f\u0020\u0033\u0029
+def test_features_of_a_worked_example():
+    empty, row = text_features(pa.array(["", "No no no ##\nNo no no ##\nGo 42 on."]))
+    features = dict(zip(FEATURES, row, strict=True))
+    assert not empty.any()
+    assert features["symbol_share"] == pytest.approx(4 / 33)
+    assert features["stutter_share"] == pytest.approx(4 / 11)
+    assert features["distinct_word_share"] == pytest.approx(5 / 11)
+    assert features["repeated_line_share"] == features["sentence_line_share"] == pytest.approx(1 / 3)
 
 
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u006f\u006e\u006c\u0079\u005f\u0061\u005f\u0070\u0061\u0069\u0072\u005f\u0074\u0065\u0072\u006d\u005f\u0063\u0061\u006e\u005f\u006c\u0065\u0061\u0072\u006e\u005f\u0061\u006e\u005f\u0065\u0078\u0063\u006c\u0075\u0073\u0069\u0076\u0065\u005f\u006f\u0072\u0028\u0029\u003a
-\u0020\u0020\u0020\u0020\u0066\u0065\u0061\u0074\u0075\u0072\u0065\u0073\u0020\u003d\u0020\u006e\u0070\u002e\u0072\u0061\u006e\u0064\u006f\u006d\u002e\u0064\u0065\u0066\u0061\u0075\u006c\u0074\u005f\u0072\u006e\u0067\u0028\u0030\u0029\u002e\u006e\u006f\u0072\u006d\u0061\u006c\u0028\u0073\u0069\u007a\u0065\u003d\u0028\u0034\u005f\u0030\u0030\u0030\u002c\u0020\u0035\u0029\u0029
-\u0020\u0020\u0020\u0020\u0074\u0061\u0072\u0067\u0065\u0074\u0073\u0020\u003d\u0020\u0028\u0066\u0065\u0061\u0074\u0075\u0072\u0065\u0073\u005b\u003a\u002c\u0020\u0031\u005d\u0020\u003e\u0020\u0030\u0029\u0020\u005e\u0020\u0028\u0066\u0065\u0061\u0074\u0075\u0072\u0065\u0073\u005b\u003a\u002c\u0020\u0033\u005d\u0020\u003e\u0020\u0030\u002e\u0035\u0029
-\u0020\u0020\u0020\u0020\u006d\u006f\u0064\u0065\u006c\u0073\u0020\u003d\u0020\u005b\u0066\u0069\u0074\u005f\u0061\u0064\u0064\u0069\u0074\u0069\u0076\u0065\u005f\u006d\u006f\u0064\u0065\u006c\u0028\u0066\u0065\u0061\u0074\u0075\u0072\u0065\u0073\u005b\u003a\u0033\u005f\u0030\u0030\u0030\u005d\u002c\u0020\u0074\u0061\u0072\u0067\u0065\u0074\u0073\u005b\u003a\u0033\u005f\u0030\u0030\u0030\u005d\u0020\u002a\u0020\u0031\u002e\u0030\u002c\u0020\u0073\u0065\u0074\u0074\u0069\u006e\u0067\u0073\u003d\u0042\u006f\u006f\u0073\u0074\u0069\u006e\u0067\u0028\u0070\u0061\u0069\u0072\u0073\u003d\u006e\u0029\u0029\u0020\u0066\u006f\u0072\u0020\u006e\u0020\u0069\u006e\u0020\u0028\u0030\u002c\u0020\u0031\u0029\u005d
-\u0020\u0020\u0020\u0020\u0077\u0069\u0074\u0068\u006f\u0075\u0074\u002c\u0020\u0077\u0069\u0074\u0068\u005f\u0070\u0061\u0069\u0072\u0020\u003d\u0020\u0028\u0028\u0028\u006d\u006f\u0064\u0065\u006c\u002e\u006c\u006f\u0067\u005f\u006f\u0064\u0064\u0073\u0028\u0066\u0065\u0061\u0074\u0075\u0072\u0065\u0073\u005b\u0033\u005f\u0030\u0030\u0030\u003a\u005d\u0029\u0020\u003e\u0020\u0030\u0029\u0020\u003d\u003d\u0020\u0074\u0061\u0072\u0067\u0065\u0074\u0073\u005b\u0033\u005f\u0030\u0030\u0030\u003a\u005d\u0029\u002e\u006d\u0065\u0061\u006e\u0028\u0029\u0020\u0066\u006f\u0072\u0020\u006d\u006f\u0064\u0065\u006c\u0020\u0069\u006e\u0020\u006d\u006f\u0064\u0065\u006c\u0073\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0077\u0069\u0074\u0068\u006f\u0075\u0074\u0020\u003c\u0020\u0030\u002e\u0037\u0035\u0020\u0061\u006e\u0064\u0020\u0077\u0069\u0074\u0068\u005f\u0070\u0061\u0069\u0072\u0020\u003e\u0020\u0030\u002e\u0039\u0033
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u006d\u006f\u0064\u0065\u006c\u0073\u005b\u0031\u005d\u002e\u0074\u0065\u0072\u006d\u0073\u005b\u002d\u0031\u005d\u002e\u0066\u0065\u0061\u0074\u0075\u0072\u0065\u0073\u0020\u003d\u003d\u0020\u0028\u0031\u002c\u0020\u0033\u0029
+def test_only_a_pair_term_can_learn_an_exclusive_or():
+    features = np.random.default_rng(0).normal(size=(4_000, 5))
+    targets = (features[:, 1] > 0) ^ (features[:, 3] > 0.5)
+    models = [fit_additive_model(features[:3_000], targets[:3_000] * 1.0, settings=Boosting(pairs=n)) for n in (0, 1)]
+    without, with_pair = (((model.log_odds(features[3_000:]) > 0) == targets[3_000:]).mean() for model in models)
+    assert without < 0.75 and with_pair > 0.93
+    assert models[1].terms[-1].features == (1, 3)
 
 
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u006e\u0065\u0077\u005f\u006a\u0075\u006e\u006b\u005f\u0069\u0073\u005f\u0072\u0065\u006a\u0065\u0063\u0074\u0065\u0064\u005f\u0061\u006e\u0064\u005f\u006e\u0065\u0077\u005f\u0070\u0072\u006f\u0073\u0065\u005f\u0069\u0073\u005f\u006b\u0065\u0070\u0074\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u006d\u006f\u0064\u0065\u006c\u0029\u003a
-\u0020\u0020\u0020\u0020\u0074\u0065\u0078\u0074\u0073\u0020\u003d\u0020\u005b\u002a\u006d\u0069\u0078\u0065\u0064\u005f\u0074\u0065\u0078\u0074\u0073\u0028\u0032\u002c\u0020\u0031\u0035\u0031\u0029\u002c\u0020\u0070\u0072\u006f\u0073\u0065\u0028\u0052\u0061\u006e\u0064\u006f\u006d\u0028\u0033\u0029\u002c\u0020\u0035\u0030\u005f\u0030\u0030\u0030\u0029\u005d
-\u0020\u0020\u0020\u0020\u0064\u006f\u0063\u0073\u0020\u003d\u0020\u0064\u006f\u0063\u0075\u006d\u0065\u006e\u0074\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0074\u0065\u0078\u0074\u0073\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0062\u0079\u005f\u0069\u0064\u0028\u0073\u0063\u006f\u0072\u0065\u005f\u0071\u0075\u0061\u006c\u0069\u0074\u0079\u0028\u0064\u006f\u0063\u0073\u002c\u0020\u006d\u006f\u0064\u0065\u006c\u0029\u002c\u0020\u0022\u0070\u0072\u0065\u0064\u0069\u0063\u0074\u0065\u0064\u0022\u0029\u0020\u003d\u003d\u0020\u005b\u0069\u006e\u0074\u0028\u006e\u0020\u0025\u0020\u0033\u0020\u003e\u0020\u0030\u0029\u0020\u0066\u006f\u0072\u0020\u006e\u0020\u0069\u006e\u0020\u0072\u0061\u006e\u0067\u0065\u0028\u006c\u0065\u006e\u0028\u0074\u0065\u0078\u0074\u0073\u0029\u0029\u005d
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0062\u0079\u005f\u0069\u0064\u0028\u006b\u0065\u0065\u0070\u005f\u0067\u006f\u006f\u0064\u0028\u0064\u006f\u0063\u0073\u002c\u0020\u006d\u006f\u0064\u0065\u006c\u0029\u002c\u0020\u0022\u0074\u0065\u0078\u0074\u0022\u0029\u0020\u003d\u003d\u0020\u005b\u0074\u0065\u0078\u0074\u0020\u0066\u006f\u0072\u0020\u006e\u002c\u0020\u0074\u0065\u0078\u0074\u0020\u0069\u006e\u0020\u0065\u006e\u0075\u006d\u0065\u0072\u0061\u0074\u0065\u0028\u0074\u0065\u0078\u0074\u0073\u0029\u0020\u0069\u0066\u0020\u006e\u0020\u0025\u0020\u0033\u005d
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0028\u0022\u0073\u0074\u0075\u0074\u0074\u0065\u0072\u005f\u0073\u0068\u0061\u0072\u0065\u0022\u002c\u0029\u0020\u0069\u006e\u0020\u006d\u006f\u0064\u0065\u006c\u002e\u0074\u0061\u0062\u006c\u0065\u0073\u0028\u0029
+def test_new_junk_is_rejected_and_new_prose_is_kept(spark, model):
+    texts = [*mixed_texts(2, 151), prose(Random(3), 50_000)]
+    docs = documents(spark, texts)
+    assert by_id(score_quality(docs, model), "predicted") == [int(n % 3 > 0) for n in range(len(texts))]
+    assert by_id(keep_good(docs, model), "text") == [text for n, text in enumerate(texts) if n % 3]
+    assert ("stutter_share",) in model.tables()
 
 
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u006f\u0064\u0064\u005f\u0072\u006f\u0077\u0073\u005f\u0061\u006e\u0064\u005f\u0063\u006c\u0061\u0073\u0068\u0069\u006e\u0067\u005f\u0063\u006f\u006c\u0075\u006d\u006e\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u006d\u006f\u0064\u0065\u006c\u0029\u003a
-\u0020\u0020\u0020\u0020\u0064\u006f\u0063\u0073\u0020\u003d\u0020\u0064\u006f\u0063\u0075\u006d\u0065\u006e\u0074\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u004f\u0044\u0044\u005f\u0054\u0045\u0058\u0054\u0053\u0020\u002a\u0020\u0032\u002c\u0020\u005b\u004e\u006f\u006e\u0065\u002c\u0020\u0031\u005d\u0020\u002a\u0020\u006c\u0065\u006e\u0028\u004f\u0044\u0044\u005f\u0054\u0045\u0058\u0054\u0053\u0029\u0029\u002e\u0077\u0069\u0074\u0068\u0043\u006f\u006c\u0075\u006d\u006e\u0028\u0022\u0070\u0072\u0065\u0064\u0069\u0063\u0074\u0065\u0064\u0022\u002c\u0020\u0046\u002e\u006c\u0069\u0074\u0028\u0022\u0074\u0068\u0065\u0069\u0072\u0073\u0022\u0029\u0029
-\u0020\u0020\u0020\u0020\u0072\u006f\u0077\u0073\u0020\u003d\u0020\u0073\u0063\u006f\u0072\u0065\u005f\u0071\u0075\u0061\u006c\u0069\u0074\u0079\u0028\u0064\u006f\u0063\u0073\u002c\u0020\u006d\u006f\u0064\u0065\u006c\u0029\u002e\u0063\u006f\u006c\u006c\u0065\u0063\u0074\u0028\u0029
-\u0020\u0020\u0020\u0020\u0073\u0063\u006f\u0072\u0065\u0073\u0020\u003d\u0020\u007b\u0072\u006f\u0077\u002e\u0074\u0065\u0078\u0074\u003a\u0020\u0072\u006f\u0077\u002e\u0073\u0063\u006f\u0072\u0065\u0020\u0066\u006f\u0072\u0020\u0072\u006f\u0077\u0020\u0069\u006e\u0020\u0072\u006f\u0077\u0073\u007d
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u006c\u0065\u006e\u0028\u0072\u006f\u0077\u0073\u0029\u0020\u003d\u003d\u0020\u0032\u0020\u002a\u0020\u006c\u0065\u006e\u0028\u004f\u0044\u0044\u005f\u0054\u0045\u0058\u0054\u0053\u0029\u0020\u0061\u006e\u0064\u0020\u0073\u0063\u006f\u0072\u0065\u0073\u005b\u004e\u006f\u006e\u0065\u005d\u0020\u003d\u003d\u0020\u0073\u0063\u006f\u0072\u0065\u0073\u005b\u0022\u0022\u005d
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0061\u006c\u006c\u0028\u0030\u0020\u003c\u003d\u0020\u0072\u006f\u0077\u002e\u0073\u0063\u006f\u0072\u0065\u0020\u003c\u003d\u0020\u0031\u0020\u0061\u006e\u0064\u0020\u0072\u006f\u0077\u002e\u0070\u0072\u0065\u0064\u0069\u0063\u0074\u0065\u0064\u0020\u003d\u003d\u0020\u0028\u0072\u006f\u0077\u002e\u0073\u0063\u006f\u0072\u0065\u0020\u003e\u003d\u0020\u0030\u002e\u0037\u0029\u0020\u0066\u006f\u0072\u0020\u0072\u006f\u0077\u0020\u0069\u006e\u0020\u0072\u006f\u0077\u0073\u0029
+def test_odd_rows_and_clashing_columns(spark, model):
+    docs = documents(spark, ODD_TEXTS * 2, [None, 1] * len(ODD_TEXTS)).withColumn("predicted", F.lit("theirs"))
+    rows = score_quality(docs, model).collect()
+    scores = {row.text: row.score for row in rows}
+    assert len(rows) == 2 * len(ODD_TEXTS) and scores[None] == scores[""]
+    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in rows)
 
 
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0077\u0069\u0074\u0068\u006f\u0075\u0074\u005f\u006c\u0061\u0062\u0065\u006c\u0073\u005f\u006e\u006f\u0074\u0068\u0069\u006e\u0067\u005f\u0069\u0073\u005f\u0072\u0065\u006a\u0065\u0063\u0074\u0065\u0064\u0028\u0073\u0070\u0061\u0072\u006b\u0029\u003a
-\u0020\u0020\u0020\u0020\u006d\u006f\u0064\u0065\u006c\u0020\u003d\u0020\u0066\u0069\u0074\u005f\u0071\u0075\u0061\u006c\u0069\u0074\u0079\u005f\u006d\u006f\u0064\u0065\u006c\u0028\u0064\u006f\u0063\u0075\u006d\u0065\u006e\u0074\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u005b\u005d\u0029\u002c\u0020\u0073\u0070\u0061\u0072\u006b\u002e\u0063\u0072\u0065\u0061\u0074\u0065\u0044\u0061\u0074\u0061\u0046\u0072\u0061\u006d\u0065\u0028\u005b\u005d\u002c\u0020\u0022\u0064\u006f\u0063\u005f\u0069\u0064\u0020\u0062\u0069\u0067\u0069\u006e\u0074\u002c\u0020\u0071\u0075\u0061\u006c\u0069\u0074\u0079\u0020\u0069\u006e\u0074\u0022\u0029\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u006b\u0065\u0065\u0070\u005f\u0067\u006f\u006f\u0064\u0028\u0064\u006f\u0063\u0075\u006d\u0065\u006e\u0074\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u004f\u0044\u0044\u005f\u0054\u0045\u0058\u0054\u0053\u0029\u002c\u0020\u006d\u006f\u0064\u0065\u006c\u0029\u002e\u0063\u006f\u0075\u006e\u0074\u0028\u0029\u0020\u003d\u003d\u0020\u006c\u0065\u006e\u0028\u004f\u0044\u0044\u005f\u0054\u0045\u0058\u0054\u0053\u0029
+def test_without_labels_nothing_is_rejected(spark):
+    model = fit_quality_model(documents(spark, []), spark.createDataFrame([], "doc_id bigint, quality int"))
+    assert keep_good(documents(spark, ODD_TEXTS), model).count() == len(ODD_TEXTS)
 
 
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0068\u0065\u006c\u0064\u005f\u006f\u0075\u0074\u005f\u006c\u0061\u0062\u0065\u006c\u0073\u005f\u0061\u0072\u0065\u005f\u0070\u0072\u0065\u0064\u0069\u0063\u0074\u0065\u0064\u005f\u0062\u0075\u0074\u005f\u006e\u0065\u0076\u0065\u0072\u005f\u0072\u0065\u0061\u0064\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0073\u0061\u006d\u0070\u006c\u0065\u005f\u0064\u0069\u0072\u002c\u0020\u0074\u006d\u0070\u005f\u0070\u0061\u0074\u0068\u0029\u003a
-\u0020\u0020\u0020\u0020\u006c\u0061\u0062\u0065\u006c\u0073\u0020\u003d\u0020\u0072\u0065\u0061\u0064\u005f\u0074\u0061\u0062\u006c\u0065\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0073\u0061\u006d\u0070\u006c\u0065\u005f\u0064\u0069\u0072\u002c\u0020\u0022\u006c\u0061\u0062\u0065\u006c\u0073\u0022\u0029
-\u0020\u0020\u0020\u0020\u0073\u0063\u006f\u0072\u0065\u0073\u0020\u003d\u0020\u0071\u0075\u0061\u006c\u0069\u0074\u0079\u005f\u0073\u0063\u006f\u0072\u0065\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0073\u0061\u006d\u0070\u006c\u0065\u005f\u0064\u0069\u0072\u0029
-\u0020\u0020\u0020\u0020\u0068\u0065\u006c\u0064\u005f\u006f\u0075\u0074\u0020\u003d\u0020\u0073\u0063\u006f\u0072\u0065\u0073\u002e\u0077\u0068\u0065\u0072\u0065\u0028\u0022\u0068\u0065\u006c\u0064\u005f\u006f\u0075\u0074\u0022\u0029\u002e\u006a\u006f\u0069\u006e\u0028\u006c\u0061\u0062\u0065\u006c\u0073\u002c\u0020\u0022\u0064\u006f\u0063\u005f\u0069\u0064\u0022\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0068\u0065\u006c\u0064\u005f\u006f\u0075\u0074\u002e\u0073\u0065\u006c\u0065\u0063\u0074\u0045\u0078\u0070\u0072\u0028\u0022\u0061\u0076\u0067\u0028\u0069\u006e\u0074\u0028\u0070\u0072\u0065\u0064\u0069\u0063\u0074\u0065\u0064\u0020\u003d\u0020\u0071\u0075\u0061\u006c\u0069\u0074\u0079\u0029\u0029\u0022\u0029\u002e\u0066\u0069\u0072\u0073\u0074\u0028\u0029\u005b\u0030\u005d\u0020\u003e\u003d\u0020\u0030\u002e\u0039\u0037
+def test_held_out_labels_are_predicted_but_never_read(spark, sample_dir, tmp_path):
+    labels = read_table(spark, sample_dir, "labels")
+    scores = quality_scores(spark, sample_dir)
+    held_out = scores.where("held_out").join(labels, "doc_id")
+    assert held_out.selectExpr("avg(int(predicted = quality))").first()[0] >= 0.97
 
-\u0020\u0020\u0020\u0020\u0066\u006c\u0069\u0070\u0070\u0065\u0064\u0020\u003d\u0020\u0046\u002e\u0065\u0078\u0070\u0072\u0028\u0022\u0069\u0066\u0028\u0063\u0072\u0063\u0033\u0032\u0028\u0073\u0074\u0072\u0069\u006e\u0067\u0028\u0064\u006f\u0063\u005f\u0069\u0064\u0029\u0029\u0020\u0025\u0020\u0034\u0020\u003d\u0020\u0032\u002c\u0020\u0031\u0020\u002d\u0020\u0071\u0075\u0061\u006c\u0069\u0074\u0079\u002c\u0020\u0071\u0075\u0061\u006c\u0069\u0074\u0079\u0029\u0022\u0029
-\u0020\u0020\u0020\u0020\u006c\u0061\u0062\u0065\u006c\u0073\u002e\u0077\u0069\u0074\u0068\u0043\u006f\u006c\u0075\u006d\u006e\u0028\u0022\u0071\u0075\u0061\u006c\u0069\u0074\u0079\u0022\u002c\u0020\u0066\u006c\u0069\u0070\u0070\u0065\u0064\u0029\u002e\u0077\u0072\u0069\u0074\u0065\u002e\u0070\u0061\u0072\u0071\u0075\u0065\u0074\u0028\u0073\u0074\u0072\u0028\u0074\u006d\u0070\u005f\u0070\u0061\u0074\u0068\u0020\u002f\u0020\u0022\u006c\u0061\u0062\u0065\u006c\u0073\u002e\u0070\u0061\u0072\u0071\u0075\u0065\u0074\u0022\u0029\u0029
-\u0020\u0020\u0020\u0020\u0028\u0074\u006d\u0070\u005f\u0070\u0061\u0074\u0068\u0020\u002f\u0020\u0022\u0064\u006f\u0063\u0075\u006d\u0065\u006e\u0074\u0073\u002e\u0070\u0061\u0072\u0071\u0075\u0065\u0074\u0022\u0029\u002e\u0073\u0079\u006d\u006c\u0069\u006e\u006b\u005f\u0074\u006f\u0028\u0066\u0022\u007b\u0073\u0061\u006d\u0070\u006c\u0065\u005f\u0064\u0069\u0072\u007d\u002f\u0064\u006f\u0063\u0075\u006d\u0065\u006e\u0074\u0073\u002e\u0070\u0061\u0072\u0071\u0075\u0065\u0074\u0022\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0062\u0079\u005f\u0069\u0064\u0028\u0071\u0075\u0061\u006c\u0069\u0074\u0079\u005f\u0073\u0063\u006f\u0072\u0065\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0073\u0074\u0072\u0028\u0074\u006d\u0070\u005f\u0070\u0061\u0074\u0068\u0029\u0029\u002c\u0020\u0022\u0073\u0063\u006f\u0072\u0065\u0022\u0029\u0020\u003d\u003d\u0020\u0062\u0079\u005f\u0069\u0064\u0028\u0073\u0063\u006f\u0072\u0065\u0073\u002c\u0020\u0022\u0073\u0063\u006f\u0072\u0065\u0022\u0029
+    flipped = F.expr("if(crc32(string(doc_id)) % 4 = 2, 1 - quality, quality)")
+    labels.withColumn("quality", flipped).write.parquet(str(tmp_path / "labels.parquet"))
+    (tmp_path / "documents.parquet").symlink_to(f"{sample_dir}/documents.parquet")
+    assert by_id(quality_scores(spark, str(tmp_path)), "score") == by_id(scores, "score")

@@ -1,100 +1,100 @@
-\u0022\u0022\u0022\u0052\u0065\u0073\u0074\u006f\u0072\u0069\u006e\u0067\u0020\u0064\u0069\u0073\u0067\u0075\u0069\u0073\u0065\u0064\u0020\u0077\u006f\u0072\u0064\u0073\u002c\u0020\u0061\u006e\u0064\u0020\u0073\u0063\u006f\u0072\u0069\u006e\u0067\u0020\u0074\u0068\u0065\u0020\u0072\u0065\u0073\u0074\u006f\u0072\u0065\u0064\u0020\u0074\u0065\u0078\u0074\u002e\u0020\u0054\u0068\u0065\u0020\u0069\u006e\u0073\u0075\u006c\u0074\u0073\u0020\u0061\u006e\u0064\u0020\u0064\u0069\u0073\u0067\u0075\u0069\u0073\u0065\u0073\u0020\u0061\u0072\u0065\u0020\u006d\u0061\u0064\u0065\u0020\u0075\u0070\u0020\u0066\u006f\u0072\u0020\u0074\u0068\u0065\u0020\u0074\u0065\u0073\u0074\u002e\u0022\u0022\u0022
-
-\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0069\u0074\u0065\u0072\u0074\u006f\u006f\u006c\u0073
-\u0066\u0072\u006f\u006d\u0020\u0072\u0061\u006e\u0064\u006f\u006d\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0052\u0061\u006e\u0064\u006f\u006d
-
-\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u006e\u0075\u006d\u0070\u0079\u0020\u0061\u0073\u0020\u006e\u0070
-\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0070\u0079\u0061\u0072\u0072\u006f\u0077\u0020\u0061\u0073\u0020\u0070\u0061
-\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0070\u0079\u0074\u0065\u0073\u0074
-\u0066\u0072\u006f\u006d\u0020\u0070\u0079\u0073\u0070\u0061\u0072\u006b\u002e\u0073\u0071\u006c\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0066\u0075\u006e\u0063\u0074\u0069\u006f\u006e\u0073\u0020\u0061\u0073\u0020\u0046
-
-\u0066\u0072\u006f\u006d\u0020\u0073\u006e\u0061\u0070\u006c\u0065\u006e\u0073\u002e\u006c\u006c\u006d\u002e\u0064\u0065\u006f\u0062\u0066\u0075\u0073\u0063\u0061\u0074\u0069\u006f\u006e\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0063\u0068\u0065\u0061\u0070\u0065\u0073\u0074\u005f\u0070\u0061\u0074\u0068\u0073\u002c\u0020\u0072\u0065\u0073\u0074\u006f\u0072\u0065\u005f\u0074\u0065\u0078\u0074
-\u0066\u0072\u006f\u006d\u0020\u0073\u006e\u0061\u0070\u006c\u0065\u006e\u0073\u002e\u006c\u006c\u006d\u002e\u0071\u0075\u0065\u0072\u0069\u0065\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0074\u006f\u0078\u0069\u0063\u0069\u0074\u0079\u005f\u0073\u0063\u006f\u0072\u0065\u0073
-\u0066\u0072\u006f\u006d\u0020\u0073\u006e\u0061\u0070\u006c\u0065\u006e\u0073\u002e\u006c\u006c\u006d\u002e\u0074\u0061\u0062\u006c\u0065\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0072\u0065\u0061\u0064\u005f\u0074\u0061\u0062\u006c\u0065
-\u0066\u0072\u006f\u006d\u0020\u0073\u006e\u0061\u0070\u006c\u0065\u006e\u0073\u002e\u006c\u006c\u006d\u002e\u0074\u006f\u0078\u0069\u0063\u0069\u0074\u0079\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0064\u0072\u006f\u0070\u005f\u0074\u006f\u0078\u0069\u0063\u002c\u0020\u0066\u0069\u0074\u005f\u0074\u006f\u0078\u0069\u0063\u0069\u0074\u0079\u005f\u006d\u006f\u0064\u0065\u006c\u002c\u0020\u0073\u0063\u006f\u0072\u0065\u005f\u0074\u006f\u0078\u0069\u0063\u0069\u0074\u0079
-\u0066\u0072\u006f\u006d\u0020\u0074\u0065\u0073\u0074\u0073\u002e\u006c\u006c\u006d\u002e\u0063\u006f\u0072\u0070\u0075\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0049\u004e\u0053\u0055\u004c\u0054\u0053\u002c\u0020\u004f\u0044\u0044\u005f\u0054\u0045\u0058\u0054\u0053\u002c\u0020\u0062\u0079\u005f\u0069\u0064\u002c\u0020\u0064\u006f\u0063\u0075\u006d\u0065\u006e\u0074\u0073\u002c\u0020\u0070\u0072\u006f\u0073\u0065\u002c\u0020\u0077\u0069\u0074\u0068\u005f\u0077\u006f\u0072\u0064\u0073
-
-\u0044\u0049\u0053\u0047\u0055\u0049\u0053\u0045\u0053\u0020\u003d\u0020\u007b
-\u0020\u0020\u0020\u0020\u0022\u0031\u0064\u0031\u0030\u0074\u0022\u003a\u0020\u0022\u0069\u0064\u0069\u006f\u0074\u0022\u002c
-\u0020\u0020\u0020\u0020\u0022\u0035\u0074\u0075\u0070\u0021\u0064\u0022\u003a\u0020\u0022\u0073\u0074\u0075\u0070\u0069\u0064\u0022\u002c
-\u0020\u0020\u0020\u0020\u0022\u006d\u0020\u006f\u0020\u0072\u0020\u006f\u0020\u006e\u0022\u003a\u0020\u0022\u006d\u006f\u0072\u006f\u006e\u0022\u002c
-\u0020\u0020\u0020\u0020\u0022\u006c\u002e\u006f\u002e\u0073\u002e\u0065\u002e\u0072\u0022\u003a\u0020\u0022\u006c\u006f\u0073\u0065\u0072\u0022\u002c
-\u0020\u0020\u0020\u0020\u0022\u0049\u0044\u0049\u004f\u004f\u004f\u004f\u0054\u0022\u003a\u0020\u0022\u0069\u0064\u0069\u006f\u0074\u0022\u002c
-\u0020\u0020\u0020\u0020\u0022\u0077\u0030\u0072\u0074\u0068\u006c\u0065\u0024\u0024\u0022\u003a\u0020\u0022\u0077\u006f\u0072\u0074\u0068\u006c\u0065\u0073\u0073\u0022\u002c
-\u0020\u0020\u0020\u0020\u0022\u0073\u0020\u0074\u0020\u0075\u0020\u0070\u0020\u0031\u0020\u0064\u002c\u0022\u003a\u0020\u0022\u0073\u0074\u0075\u0070\u0069\u0064\u002c\u0022\u002c
-\u0020\u0020\u0020\u0020\u0022\u006d\u006f\u005c\u004e\u007b\u005a\u0045\u0052\u004f\u0020\u0057\u0049\u0044\u0054\u0048\u0020\u0053\u0050\u0041\u0043\u0045\u007d\u0072\u006f\u006e\u0022\u003a\u0020\u0022\u006d\u006f\u0072\u006f\u006e\u0022\u002c
-\u0020\u0020\u0020\u0020\u0022\u006c\u005c\u004e\u007b\u0043\u0059\u0052\u0049\u004c\u004c\u0049\u0043\u0020\u0053\u004d\u0041\u004c\u004c\u0020\u004c\u0045\u0054\u0054\u0045\u0052\u0020\u004f\u007d\u0073\u0065\u0072\u0022\u003a\u0020\u0022\u006c\u006f\u0073\u0065\u0072\u0022\u002c
-\u007d
-
-
-\u0040\u0070\u0079\u0074\u0065\u0073\u0074\u002e\u0066\u0069\u0078\u0074\u0075\u0072\u0065\u0028\u0073\u0063\u006f\u0070\u0065\u003d\u0022\u006d\u006f\u0064\u0075\u006c\u0065\u0022\u0029
-\u0064\u0065\u0066\u0020\u006d\u006f\u0064\u0065\u006c\u0028\u0073\u0070\u0061\u0072\u006b\u0029\u003a
-\u0020\u0020\u0020\u0020\u0072\u0061\u006e\u0064\u006f\u006d\u0020\u003d\u0020\u0052\u0061\u006e\u0064\u006f\u006d\u0028\u0031\u0029
-\u0020\u0020\u0020\u0020\u0074\u0065\u0078\u0074\u0073\u0020\u003d\u0020\u005b\u0077\u0069\u0074\u0068\u005f\u0077\u006f\u0072\u0064\u0073\u0028\u0072\u0061\u006e\u0064\u006f\u006d\u002c\u0020\u0070\u0072\u006f\u0073\u0065\u0028\u0072\u0061\u006e\u0064\u006f\u006d\u002c\u0020\u0038\u0030\u0029\u002c\u0020\u0072\u0061\u006e\u0064\u006f\u006d\u002e\u0073\u0061\u006d\u0070\u006c\u0065\u0028\u0049\u004e\u0053\u0055\u004c\u0054\u0053\u002c\u0020\u0032\u0020\u002a\u0020\u0028\u006e\u0020\u0025\u0020\u0036\u0020\u003d\u003d\u0020\u0030\u0029\u0029\u0029\u0020\u0066\u006f\u0072\u0020\u006e\u0020\u0069\u006e\u0020\u0072\u0061\u006e\u0067\u0065\u0028\u0036\u0030\u0030\u0029\u005d
-\u0020\u0020\u0020\u0020\u006c\u0061\u0062\u0065\u006c\u0073\u0020\u003d\u0020\u005b\u0028\u006e\u002c\u0020\u0069\u006e\u0074\u0028\u006e\u0020\u0025\u0020\u0036\u0020\u003d\u003d\u0020\u0030\u0029\u0029\u0020\u0066\u006f\u0072\u0020\u006e\u0020\u0069\u006e\u0020\u0072\u0061\u006e\u0067\u0065\u0028\u0036\u0030\u0030\u0029\u005d\u0020\u002b\u0020\u005b\u0028\u0030\u002c\u0020\u0031\u0029\u002c\u0020\u0028\u0031\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0028\u004e\u006f\u006e\u0065\u002c\u0020\u0031\u0029\u002c\u0020\u0028\u0039\u005f\u0039\u0039\u0039\u002c\u0020\u0031\u0029\u005d
-\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u0066\u0069\u0074\u005f\u0074\u006f\u0078\u0069\u0063\u0069\u0074\u0079\u005f\u006d\u006f\u0064\u0065\u006c\u0028\u0064\u006f\u0063\u0075\u006d\u0065\u006e\u0074\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0074\u0065\u0078\u0074\u0073\u0029\u002c\u0020\u0073\u0070\u0061\u0072\u006b\u002e\u0063\u0072\u0065\u0061\u0074\u0065\u0044\u0061\u0074\u0061\u0046\u0072\u0061\u006d\u0065\u0028\u006c\u0061\u0062\u0065\u006c\u0073\u002c\u0020\u0022\u0064\u006f\u0063\u005f\u0069\u0064\u0020\u0062\u0069\u0067\u0069\u006e\u0074\u002c\u0020\u0074\u006f\u0078\u0069\u0063\u0020\u0069\u006e\u0074\u0022\u0029\u0029
-
-
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0076\u0069\u0074\u0065\u0072\u0062\u0069\u005f\u0066\u0069\u006e\u0064\u0073\u005f\u0074\u0068\u0065\u005f\u0063\u0068\u0065\u0061\u0070\u0065\u0073\u0074\u005f\u006f\u0066\u005f\u0061\u006c\u006c\u005f\u0070\u0061\u0074\u0068\u0073\u0028\u0029\u003a
-\u0020\u0020\u0020\u0020\u0072\u0061\u006e\u0064\u006f\u006d\u0020\u003d\u0020\u006e\u0070\u002e\u0072\u0061\u006e\u0064\u006f\u006d\u002e\u0064\u0065\u0066\u0061\u0075\u006c\u0074\u005f\u0072\u006e\u0067\u0028\u0030\u0029
-\u0020\u0020\u0020\u0020\u0073\u0079\u006d\u0062\u006f\u006c\u005f\u0063\u006f\u0073\u0074\u0073\u002c\u0020\u006f\u0066\u0066\u0073\u0065\u0074\u0073\u0020\u003d\u0020\u0072\u0061\u006e\u0064\u006f\u006d\u002e\u0072\u0061\u006e\u0064\u006f\u006d\u0028\u0033\u0032\u002a\u002a\u0034\u0029\u0020\u002a\u0020\u0034\u002c\u0020\u006e\u0070\u002e\u0061\u0072\u0072\u0061\u0079\u0028\u005b\u0030\u002c\u0020\u0037\u002c\u0020\u0038\u002c\u0020\u0031\u0033\u002c\u0020\u0032\u0030\u005d\u0029
-\u0020\u0020\u0020\u0020\u0073\u0079\u006d\u0062\u006f\u006c\u0073\u0020\u003d\u0020\u0072\u0061\u006e\u0064\u006f\u006d\u002e\u0069\u006e\u0074\u0065\u0067\u0065\u0072\u0073\u0028\u002d\u0031\u002c\u0020\u0034\u002c\u0020\u0028\u0032\u0030\u002c\u0020\u0033\u0029\u0029
-\u0020\u0020\u0020\u0020\u0063\u006f\u0073\u0074\u0073\u0020\u003d\u0020\u006e\u0070\u002e\u0077\u0068\u0065\u0072\u0065\u0028\u0072\u0061\u006e\u0064\u006f\u006d\u002e\u0072\u0061\u006e\u0064\u006f\u006d\u0028\u0028\u0032\u0030\u002c\u0020\u0033\u0029\u0029\u0020\u003c\u0020\u0030\u002e\u0032\u002c\u0020\u006e\u0070\u002e\u0069\u006e\u0066\u002c\u0020\u0072\u0061\u006e\u0064\u006f\u006d\u002e\u0072\u0061\u006e\u0064\u006f\u006d\u0028\u0028\u0032\u0030\u002c\u0020\u0033\u0029\u0029\u0029
-\u0020\u0020\u0020\u0020\u0063\u006f\u0073\u0074\u0073\u005b\u003a\u002c\u0020\u0030\u005d\u002c\u0020\u0073\u0079\u006d\u0062\u006f\u006c\u0073\u005b\u006f\u0066\u0066\u0073\u0065\u0074\u0073\u005b\u0031\u003a\u005d\u0020\u002d\u0020\u0031\u005d\u002c\u0020\u0063\u006f\u0073\u0074\u0073\u005b\u006f\u0066\u0066\u0073\u0065\u0074\u0073\u005b\u0031\u003a\u005d\u0020\u002d\u0020\u0031\u002c\u0020\u0031\u003a\u005d\u0020\u003d\u0020\u0030\u002e\u0035\u002c\u0020\u0030\u002c\u0020\u006e\u0070\u002e\u0069\u006e\u0066
-
-\u0020\u0020\u0020\u0020\u0064\u0065\u0066\u0020\u0074\u006f\u0074\u0061\u006c\u0028\u0073\u0074\u0061\u0072\u0074\u002c\u0020\u0070\u0061\u0074\u0068\u0029\u003a
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0063\u006f\u0073\u0074\u0020\u003d\u0020\u0073\u0074\u0061\u0074\u0065\u0020\u003d\u0020\u0030
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0066\u006f\u0072\u0020\u0070\u006c\u0061\u0063\u0065\u002c\u0020\u0072\u0065\u0061\u0064\u0069\u006e\u0067\u0020\u0069\u006e\u0020\u0065\u006e\u0075\u006d\u0065\u0072\u0061\u0074\u0065\u0028\u0070\u0061\u0074\u0068\u002c\u0020\u0073\u0074\u0061\u0072\u0074\u0029\u003a
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0063\u006f\u0073\u0074\u0020\u002b\u003d\u0020\u0063\u006f\u0073\u0074\u0073\u005b\u0070\u006c\u0061\u0063\u0065\u002c\u0020\u0072\u0065\u0061\u0064\u0069\u006e\u0067\u005d
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0069\u0066\u0020\u0028\u0073\u0079\u006d\u0062\u006f\u006c\u0020\u003a\u003d\u0020\u0073\u0079\u006d\u0062\u006f\u006c\u0073\u005b\u0070\u006c\u0061\u0063\u0065\u002c\u0020\u0072\u0065\u0061\u0064\u0069\u006e\u0067\u005d\u0029\u0020\u003e\u003d\u0020\u0030\u003a
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0063\u006f\u0073\u0074\u0020\u002b\u003d\u0020\u0073\u0079\u006d\u0062\u006f\u006c\u005f\u0063\u006f\u0073\u0074\u0073\u005b\u0073\u0074\u0061\u0074\u0065\u0020\u002a\u0020\u0033\u0032\u0020\u002b\u0020\u0073\u0079\u006d\u0062\u006f\u006c\u005d
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0073\u0074\u0061\u0074\u0065\u0020\u003d\u0020\u0028\u0073\u0074\u0061\u0074\u0065\u0020\u002a\u0020\u0033\u0032\u0020\u002b\u0020\u0073\u0079\u006d\u0062\u006f\u006c\u0029\u0020\u0025\u0020\u0033\u0032\u002a\u002a\u0033\u0020\u0069\u0066\u0020\u0073\u0079\u006d\u0062\u006f\u006c\u0020\u0065\u006c\u0073\u0065\u0020\u0030
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u0063\u006f\u0073\u0074
-
-\u0020\u0020\u0020\u0020\u0063\u0068\u006f\u0073\u0065\u006e\u0020\u003d\u0020\u0063\u0068\u0065\u0061\u0070\u0065\u0073\u0074\u005f\u0070\u0061\u0074\u0068\u0073\u0028\u0073\u0079\u006d\u0062\u006f\u006c\u0073\u002c\u0020\u0063\u006f\u0073\u0074\u0073\u002c\u0020\u006f\u0066\u0066\u0073\u0065\u0074\u0073\u002c\u0020\u0073\u0079\u006d\u0062\u006f\u006c\u005f\u0063\u006f\u0073\u0074\u0073\u0029
-\u0020\u0020\u0020\u0020\u0066\u006f\u0072\u0020\u0073\u0074\u0061\u0072\u0074\u002c\u0020\u0073\u0074\u006f\u0070\u0020\u0069\u006e\u0020\u0069\u0074\u0065\u0072\u0074\u006f\u006f\u006c\u0073\u002e\u0070\u0061\u0069\u0072\u0077\u0069\u0073\u0065\u0028\u006f\u0066\u0066\u0073\u0065\u0074\u0073\u0029\u003a
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0063\u0068\u0065\u0061\u0070\u0065\u0073\u0074\u0020\u003d\u0020\u006d\u0069\u006e\u0028\u0074\u006f\u0074\u0061\u006c\u0028\u0073\u0074\u0061\u0072\u0074\u002c\u0020\u0070\u0061\u0074\u0068\u0029\u0020\u0066\u006f\u0072\u0020\u0070\u0061\u0074\u0068\u0020\u0069\u006e\u0020\u0069\u0074\u0065\u0072\u0074\u006f\u006f\u006c\u0073\u002e\u0070\u0072\u006f\u0064\u0075\u0063\u0074\u0028\u0072\u0061\u006e\u0067\u0065\u0028\u0033\u0029\u002c\u0020\u0072\u0065\u0070\u0065\u0061\u0074\u003d\u0073\u0074\u006f\u0070\u0020\u002d\u0020\u0073\u0074\u0061\u0072\u0074\u0029\u0029
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0074\u006f\u0074\u0061\u006c\u0028\u0073\u0074\u0061\u0072\u0074\u002c\u0020\u0063\u0068\u006f\u0073\u0065\u006e\u005b\u0073\u0074\u0061\u0072\u0074\u003a\u0073\u0074\u006f\u0070\u005d\u0029\u0020\u003d\u003d\u0020\u0070\u0079\u0074\u0065\u0073\u0074\u002e\u0061\u0070\u0070\u0072\u006f\u0078\u0028\u0063\u0068\u0065\u0061\u0070\u0065\u0073\u0074\u0029
-
-
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0064\u0069\u0073\u0067\u0075\u0069\u0073\u0065\u0073\u005f\u0061\u0072\u0065\u005f\u0075\u006e\u0064\u006f\u006e\u0065\u005f\u0061\u006e\u0064\u005f\u0070\u006c\u0061\u0069\u006e\u005f\u0074\u0065\u0078\u0074\u005f\u0069\u0073\u005f\u006e\u006f\u0074\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u006d\u006f\u0064\u0065\u006c\u0029\u003a
-\u0020\u0020\u0020\u0020\u0070\u006c\u0061\u0069\u006e\u0020\u003d\u0020\u005b\u0022\u0041\u0020\u0067\u006f\u006f\u0064\u0020\u006c\u0065\u0074\u0074\u0065\u0072\u0020\u0077\u0069\u006c\u006c\u0020\u0063\u006f\u006d\u0065\u0020\u0069\u006e\u0020\u0032\u0030\u0032\u0034\u002c\u0020\u0061\u0074\u0020\u0033\u002e\u0035\u0020\u006f\u0072\u0020\u0031\u0030\u0021\u0022\u002c\u0020\u0022\u0020\u0020\u0074\u0068\u0065\u005c\u0074\u0065\u006e\u0064\u0020\u005c\u006e\u0022\u002c\u0020\u0022\u00e9\u0022\u0020\u002a\u0020\u0034\u0030\u0030\u005d
-\u0020\u0020\u0020\u0020\u0074\u0065\u0078\u0074\u0073\u0020\u003d\u0020\u005b\u002a\u0028\u0066\u0022\u0053\u0075\u0063\u0068\u0020\u0061\u006e\u0020\u007b\u0077\u006f\u0072\u0064\u007d\u0020\u0068\u0065\u0072\u0065\u0022\u0020\u0066\u006f\u0072\u0020\u0077\u006f\u0072\u0064\u0020\u0069\u006e\u0020\u0044\u0049\u0053\u0047\u0055\u0049\u0053\u0045\u0053\u0029\u002c\u0020\u002a\u0070\u006c\u0061\u0069\u006e\u002c\u0020\u004e\u006f\u006e\u0065\u005d
-\u0020\u0020\u0020\u0020\u0065\u0078\u0070\u0065\u0063\u0074\u0065\u0064\u0020\u003d\u0020\u005b\u002a\u0028\u0066\u0022\u0073\u0075\u0063\u0068\u0020\u0061\u006e\u0020\u007b\u0077\u006f\u0072\u0064\u007d\u0020\u0068\u0065\u0072\u0065\u0022\u0020\u0066\u006f\u0072\u0020\u0077\u006f\u0072\u0064\u0020\u0069\u006e\u0020\u0044\u0049\u0053\u0047\u0055\u0049\u0053\u0045\u0053\u002e\u0076\u0061\u006c\u0075\u0065\u0073\u0028\u0029\u0029\u002c\u0020\u002a\u0028\u0074\u0065\u0078\u0074\u002e\u006c\u006f\u0077\u0065\u0072\u0028\u0029\u0020\u0066\u006f\u0072\u0020\u0074\u0065\u0078\u0074\u0020\u0069\u006e\u0020\u0070\u006c\u0061\u0069\u006e\u005b\u003a\u0032\u005d\u0029\u005d
-\u0020\u0020\u0020\u0020\u0072\u0065\u0073\u0074\u006f\u0072\u0065\u0064\u0020\u003d\u0020\u0062\u0079\u005f\u0069\u0064\u0028\u0072\u0065\u0073\u0074\u006f\u0072\u0065\u005f\u0074\u0065\u0078\u0074\u0028\u0064\u006f\u0063\u0075\u006d\u0065\u006e\u0074\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0074\u0065\u0078\u0074\u0073\u0029\u002c\u0020\u006d\u006f\u0064\u0065\u006c\u002e\u0072\u0065\u0073\u0074\u006f\u0072\u0065\u0072\u0029\u002c\u0020\u0022\u0072\u0065\u0073\u0074\u006f\u0072\u0065\u0064\u0022\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0072\u0065\u0073\u0074\u006f\u0072\u0065\u0064\u005b\u003a\u002d\u0032\u005d\u0020\u003d\u003d\u0020\u0065\u0078\u0070\u0065\u0063\u0074\u0065\u0064
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0073\u0065\u0074\u0028\u0072\u0065\u0073\u0074\u006f\u0072\u0065\u0064\u005b\u002d\u0032\u005d\u0029\u0020\u003d\u003d\u0020\u007b\u0022\u00e9\u0022\u007d\u0020\u0061\u006e\u0064\u0020\u0072\u0065\u0073\u0074\u006f\u0072\u0065\u0064\u005b\u002d\u0031\u005d\u0020\u003d\u003d\u0020\u0022\u0022
-
-
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0064\u0069\u0073\u0067\u0075\u0069\u0073\u0065\u0064\u005f\u0069\u006e\u0073\u0075\u006c\u0074\u0073\u005f\u0061\u0072\u0065\u005f\u0063\u0061\u0075\u0067\u0068\u0074\u005f\u0065\u0076\u0065\u006e\u005f\u0061\u0074\u005f\u0074\u0068\u0065\u005f\u0065\u006e\u0064\u005f\u006f\u0066\u005f\u0061\u005f\u006c\u006f\u006e\u0067\u005f\u0074\u0065\u0078\u0074\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u006d\u006f\u0064\u0065\u006c\u0029\u003a
-\u0020\u0020\u0020\u0020\u0072\u0061\u006e\u0064\u006f\u006d\u0020\u003d\u0020\u0052\u0061\u006e\u0064\u006f\u006d\u0028\u0032\u0029
-\u0020\u0020\u0020\u0020\u0063\u006c\u0065\u0061\u006e\u0020\u003d\u0020\u005b\u0070\u0072\u006f\u0073\u0065\u0028\u0072\u0061\u006e\u0064\u006f\u006d\u002c\u0020\u0077\u006f\u0072\u0064\u0073\u0029\u0020\u0066\u006f\u0072\u0020\u0077\u006f\u0072\u0064\u0073\u0020\u0069\u006e\u0020\u0028\u0031\u002c\u0020\u0033\u0030\u002c\u0020\u0033\u0030\u0030\u002c\u0020\u0034\u0030\u005f\u0030\u0030\u0030\u0029\u005d
-\u0020\u0020\u0020\u0020\u0074\u006f\u0078\u0069\u0063\u0020\u003d\u0020\u005b\u0066\u0022\u007b\u0070\u0072\u006f\u0073\u0065\u0028\u0072\u0061\u006e\u0064\u006f\u006d\u002c\u0020\u0035\u0030\u0029\u007d\u0020\u007b\u0077\u006f\u0072\u0064\u007d\u0020\u0061\u006e\u0064\u0020\u007b\u0077\u006f\u0072\u0064\u007d\u0022\u0020\u0066\u006f\u0072\u0020\u0077\u006f\u0072\u0064\u0020\u0069\u006e\u0020\u0044\u0049\u0053\u0047\u0055\u0049\u0053\u0045\u0053\u005d\u0020\u002b\u0020\u005b\u0066\u0022\u007b\u0063\u006c\u0065\u0061\u006e\u005b\u002d\u0031\u005d\u007d\u0020\u0059\u006f\u0075\u0020\u0031\u0064\u0031\u0030\u0074\u002c\u0020\u0079\u006f\u0075\u0020\u006d\u0020\u006f\u0020\u0072\u0020\u006f\u0020\u006e\u0022\u005d
-\u0020\u0020\u0020\u0020\u0064\u006f\u0063\u0073\u0020\u003d\u0020\u0064\u006f\u0063\u0075\u006d\u0065\u006e\u0074\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0063\u006c\u0065\u0061\u006e\u0020\u002b\u0020\u0074\u006f\u0078\u0069\u0063\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0062\u0079\u005f\u0069\u0064\u0028\u0073\u0063\u006f\u0072\u0065\u005f\u0074\u006f\u0078\u0069\u0063\u0069\u0074\u0079\u0028\u0064\u006f\u0063\u0073\u002c\u0020\u006d\u006f\u0064\u0065\u006c\u0029\u002c\u0020\u0022\u0070\u0072\u0065\u0064\u0069\u0063\u0074\u0065\u0064\u0022\u0029\u0020\u003d\u003d\u0020\u005b\u0030\u005d\u0020\u002a\u0020\u006c\u0065\u006e\u0028\u0063\u006c\u0065\u0061\u006e\u0029\u0020\u002b\u0020\u005b\u0031\u005d\u0020\u002a\u0020\u006c\u0065\u006e\u0028\u0074\u006f\u0078\u0069\u0063\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0062\u0079\u005f\u0069\u0064\u0028\u0064\u0072\u006f\u0070\u005f\u0074\u006f\u0078\u0069\u0063\u0028\u0064\u006f\u0063\u0073\u002c\u0020\u006d\u006f\u0064\u0065\u006c\u0029\u002c\u0020\u0022\u0074\u0065\u0078\u0074\u0022\u0029\u0020\u003d\u003d\u0020\u0063\u006c\u0065\u0061\u006e
-
-
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u006f\u0064\u0064\u005f\u0072\u006f\u0077\u0073\u005f\u0061\u006e\u0064\u005f\u0063\u006c\u0061\u0073\u0068\u0069\u006e\u0067\u005f\u0063\u006f\u006c\u0075\u006d\u006e\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u006d\u006f\u0064\u0065\u006c\u0029\u003a
-\u0020\u0020\u0020\u0020\u0064\u006f\u0063\u0073\u0020\u003d\u0020\u0064\u006f\u0063\u0075\u006d\u0065\u006e\u0074\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u004f\u0044\u0044\u005f\u0054\u0045\u0058\u0054\u0053\u0020\u002a\u0020\u0032\u002c\u0020\u005b\u004e\u006f\u006e\u0065\u002c\u0020\u0031\u005d\u0020\u002a\u0020\u006c\u0065\u006e\u0028\u004f\u0044\u0044\u005f\u0054\u0045\u0058\u0054\u0053\u0029\u0029\u002e\u0077\u0069\u0074\u0068\u0043\u006f\u006c\u0075\u006d\u006e\u0028\u0022\u0073\u0063\u006f\u0072\u0065\u0022\u002c\u0020\u0046\u002e\u006c\u0069\u0074\u0028\u0022\u0074\u0068\u0065\u0069\u0072\u0073\u0022\u0029\u0029
-\u0020\u0020\u0020\u0020\u0072\u006f\u0077\u0073\u0020\u003d\u0020\u0073\u0063\u006f\u0072\u0065\u005f\u0074\u006f\u0078\u0069\u0063\u0069\u0074\u0079\u0028\u0064\u006f\u0063\u0073\u002e\u0077\u0069\u0074\u0068\u0043\u006f\u006c\u0075\u006d\u006e\u0028\u0022\u0072\u0065\u0073\u0074\u006f\u0072\u0065\u0064\u0022\u002c\u0020\u0046\u002e\u006c\u0069\u0074\u0028\u0037\u0029\u0029\u002c\u0020\u006d\u006f\u0064\u0065\u006c\u0029\u002e\u0063\u006f\u006c\u006c\u0065\u0063\u0074\u0028\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u006c\u0065\u006e\u0028\u0072\u006f\u0077\u0073\u0029\u0020\u003d\u003d\u0020\u0032\u0020\u002a\u0020\u006c\u0065\u006e\u0028\u004f\u0044\u0044\u005f\u0054\u0045\u0058\u0054\u0053\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0061\u006c\u006c\u0028\u0030\u0020\u003c\u0020\u0072\u006f\u0077\u002e\u0073\u0063\u006f\u0072\u0065\u0020\u003c\u0020\u0030\u002e\u0035\u0020\u0061\u006e\u0064\u0020\u0028\u0072\u006f\u0077\u002e\u0070\u0072\u0065\u0064\u0069\u0063\u0074\u0065\u0064\u002c\u0020\u0072\u006f\u0077\u002e\u0072\u0065\u0073\u0074\u006f\u0072\u0065\u0064\u0029\u0020\u003d\u003d\u0020\u0028\u0030\u002c\u0020\u0037\u0029\u0020\u0066\u006f\u0072\u0020\u0072\u006f\u0077\u0020\u0069\u006e\u0020\u0072\u006f\u0077\u0073\u0029
-
-
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0061\u005f\u0073\u0063\u006f\u0072\u0065\u005f\u0064\u006f\u0065\u0073\u005f\u006e\u006f\u0074\u005f\u0064\u0065\u0070\u0065\u006e\u0064\u005f\u006f\u006e\u005f\u0074\u0068\u0065\u005f\u006e\u0065\u0069\u0067\u0068\u0062\u006f\u0075\u0072\u0069\u006e\u0067\u005f\u0072\u006f\u0077\u0073\u0028\u006d\u006f\u0064\u0065\u006c\u0029\u003a
-\u0020\u0020\u0020\u0020\u0074\u0065\u0078\u0074\u0073\u0020\u003d\u0020\u0070\u0061\u002e\u0061\u0072\u0072\u0061\u0079\u0028\u005b\u0022\u0069\u0020\u0064\u0022\u002c\u0020\u0022\u0069\u0020\u006f\u0020\u0074\u0022\u002c\u0020\u0022\u0069\u0064\u0069\u0022\u002c\u0020\u0022\u006f\u0074\u0022\u002c\u0020\u0022\u0022\u002c\u0020\u0022\u0079\u006f\u0075\u0020\u0069\u0064\u0069\u006f\u0074\u0022\u005d\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u006d\u006f\u0064\u0065\u006c\u002e\u0070\u0072\u006f\u0062\u0061\u0062\u0069\u006c\u0069\u0074\u0069\u0065\u0073\u0028\u0074\u0065\u0078\u0074\u0073\u0029\u0020\u003d\u003d\u0020\u0070\u0061\u002e\u0063\u006f\u006e\u0063\u0061\u0074\u005f\u0061\u0072\u0072\u0061\u0079\u0073\u0028\u005b\u006d\u006f\u0064\u0065\u006c\u002e\u0070\u0072\u006f\u0062\u0061\u0062\u0069\u006c\u0069\u0074\u0069\u0065\u0073\u0028\u0074\u0065\u0078\u0074\u0073\u005b\u006e\u0020\u003a\u0020\u006e\u0020\u002b\u0020\u0031\u005d\u0029\u0020\u0066\u006f\u0072\u0020\u006e\u0020\u0069\u006e\u0020\u0072\u0061\u006e\u0067\u0065\u0028\u0036\u0029\u005d\u0029
-
-
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0077\u0069\u0074\u0068\u006f\u0075\u0074\u005f\u0064\u006f\u0063\u0075\u006d\u0065\u006e\u0074\u0073\u005f\u006f\u0072\u005f\u006c\u0061\u0062\u0065\u006c\u0073\u005f\u006e\u006f\u0074\u0068\u0069\u006e\u0067\u005f\u0069\u0073\u005f\u0074\u006f\u0078\u0069\u0063\u0028\u0073\u0070\u0061\u0072\u006b\u0029\u003a
-\u0020\u0020\u0020\u0020\u0065\u006d\u0070\u0074\u0079\u0020\u003d\u0020\u0064\u006f\u0063\u0075\u006d\u0065\u006e\u0074\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u005b\u005d\u0029
-\u0020\u0020\u0020\u0020\u006d\u006f\u0064\u0065\u006c\u0020\u003d\u0020\u0066\u0069\u0074\u005f\u0074\u006f\u0078\u0069\u0063\u0069\u0074\u0079\u005f\u006d\u006f\u0064\u0065\u006c\u0028\u0065\u006d\u0070\u0074\u0079\u002c\u0020\u0073\u0070\u0061\u0072\u006b\u002e\u0063\u0072\u0065\u0061\u0074\u0065\u0044\u0061\u0074\u0061\u0046\u0072\u0061\u006d\u0065\u0028\u005b\u005d\u002c\u0020\u0022\u0064\u006f\u0063\u005f\u0069\u0064\u0020\u0062\u0069\u0067\u0069\u006e\u0074\u002c\u0020\u0074\u006f\u0078\u0069\u0063\u0020\u0069\u006e\u0074\u0022\u0029\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0073\u0063\u006f\u0072\u0065\u005f\u0074\u006f\u0078\u0069\u0063\u0069\u0074\u0079\u0028\u0065\u006d\u0070\u0074\u0079\u002c\u0020\u006d\u006f\u0064\u0065\u006c\u0029\u002e\u0063\u006f\u0075\u006e\u0074\u0028\u0029\u0020\u003d\u003d\u0020\u0030
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0062\u0079\u005f\u0069\u0064\u0028\u0073\u0063\u006f\u0072\u0065\u005f\u0074\u006f\u0078\u0069\u0063\u0069\u0074\u0079\u0028\u0064\u006f\u0063\u0075\u006d\u0065\u006e\u0074\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u005b\u0022\u0069\u0064\u0069\u006f\u0074\u0022\u005d\u0029\u002c\u0020\u006d\u006f\u0064\u0065\u006c\u0029\u002c\u0020\u0022\u0070\u0072\u0065\u0064\u0069\u0063\u0074\u0065\u0064\u0022\u0029\u0020\u003d\u003d\u0020\u005b\u0030\u005d
-
-
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0068\u0065\u006c\u0064\u005f\u006f\u0075\u0074\u005f\u0061\u0063\u0063\u0075\u0072\u0061\u0063\u0079\u005f\u006f\u006e\u005f\u0074\u0068\u0065\u005f\u0073\u0061\u006d\u0070\u006c\u0065\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0073\u0061\u006d\u0070\u006c\u0065\u005f\u0064\u0069\u0072\u0029\u003a
-\u0020\u0020\u0020\u0020\u0072\u006f\u0077\u0073\u0020\u003d\u0020\u0074\u006f\u0078\u0069\u0063\u0069\u0074\u0079\u005f\u0073\u0063\u006f\u0072\u0065\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0073\u0061\u006d\u0070\u006c\u0065\u005f\u0064\u0069\u0072\u0029\u002e\u0077\u0068\u0065\u0072\u0065\u0028\u0022\u0068\u0065\u006c\u0064\u005f\u006f\u0075\u0074\u0022\u0029\u002e\u006a\u006f\u0069\u006e\u0028\u0072\u0065\u0061\u0064\u005f\u0074\u0061\u0062\u006c\u0065\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0073\u0061\u006d\u0070\u006c\u0065\u005f\u0064\u0069\u0072\u002c\u0020\u0022\u006c\u0061\u0062\u0065\u006c\u0073\u0022\u0029\u002c\u0020\u0022\u0064\u006f\u0063\u005f\u0069\u0064\u0022\u0029
-\u0020\u0020\u0020\u0020\u0061\u0063\u0063\u0075\u0072\u0061\u0063\u0079\u002c\u0020\u0063\u0061\u0075\u0067\u0068\u0074\u0020\u003d\u0020\u0072\u006f\u0077\u0073\u002e\u0073\u0065\u006c\u0065\u0063\u0074\u0045\u0078\u0070\u0072\u0028\u0022\u0061\u0076\u0067\u0028\u0069\u006e\u0074\u0028\u0070\u0072\u0065\u0064\u0069\u0063\u0074\u0065\u0064\u0020\u003d\u0020\u0074\u006f\u0078\u0069\u0063\u0029\u0029\u0022\u002c\u0020\u0022\u0073\u0075\u006d\u0028\u0070\u0072\u0065\u0064\u0069\u0063\u0074\u0065\u0064\u0020\u002a\u0020\u0074\u006f\u0078\u0069\u0063\u0029\u0022\u0029\u002e\u0066\u0069\u0072\u0073\u0074\u0028\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0061\u0063\u0063\u0075\u0072\u0061\u0063\u0079\u0020\u003e\u003d\u0020\u0030\u002e\u0039\u0033\u0020\u0061\u006e\u0064\u0020\u0063\u0061\u0075\u0067\u0068\u0074\u0020\u003e\u0020\u0030
+"""Restoring disguised words, and scoring the restored text. The insults and disguises are made up for the test."""
+
+import itertools
+from random import Random
+
+import numpy as np
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
+
+from snaplens.llm.deobfuscation import cheapest_paths, restore_text
+from snaplens.llm.queries import toxicity_scores
+from snaplens.llm.tables import read_table
+from snaplens.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
+from tests.llm.corpus import INSULTS, ODD_TEXTS, by_id, documents, prose, with_words
+
+DISGUISES = {
+    "1d10t": "idiot",
+    "5tup!d": "stupid",
+    "m o r o n": "moron",
+    "l.o.s.e.r": "loser",
+    "IDIOOOOT": "idiot",
+    "w0rthle$$": "worthless",
+    "s t u p 1 d,": "stupid,",
+    "mo\N{ZERO WIDTH SPACE}ron": "moron",
+    "l\N{CYRILLIC SMALL LETTER O}ser": "loser",
+}
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    random = Random(1)
+    texts = [with_words(random, prose(random, 80), random.sample(INSULTS, 2 * (n % 6 == 0))) for n in range(600)]
+    labels = [(n, int(n % 6 == 0)) for n in range(600)] + [(0, 1), (1, None), (None, 1), (9_999, 1)]
+    return fit_toxicity_model(documents(spark, texts), spark.createDataFrame(labels, "doc_id bigint, toxic int"))
+
+
+def test_viterbi_finds_the_cheapest_of_all_paths():
+    random = np.random.default_rng(0)
+    symbol_costs, offsets = random.random(32**4) * 4, np.array([0, 7, 8, 13, 20])
+    symbols = random.integers(-1, 4, (20, 3))
+    costs = np.where(random.random((20, 3)) < 0.2, np.inf, random.random((20, 3)))
+    costs[:, 0], symbols[offsets[1:] - 1], costs[offsets[1:] - 1, 1:] = 0.5, 0, np.inf
+
+    def total(start, path):
+        cost = state = 0
+        for place, reading in enumerate(path, start):
+            cost += costs[place, reading]
+            if (symbol := symbols[place, reading]) >= 0:
+                cost += symbol_costs[state * 32 + symbol]
+                state = (state * 32 + symbol) % 32**3 if symbol else 0
+        return cost
+
+    chosen = cheapest_paths(symbols, costs, offsets, symbol_costs)
+    for start, stop in itertools.pairwise(offsets):
+        cheapest = min(total(start, path) for path in itertools.product(range(3), repeat=stop - start))
+        assert total(start, chosen[start:stop]) == pytest.approx(cheapest)
+
+
+def test_disguises_are_undone_and_plain_text_is_not(spark, model):
+    plain = ["A good letter will come in 2024, at 3.5 or 10!", "  the\tend \n", "é" * 400]
+    texts = [*(f"Such an {word} here" for word in DISGUISES), *plain, None]
+    expected = [*(f"such an {word} here" for word in DISGUISES.values()), *(text.lower() for text in plain[:2])]
+    restored = by_id(restore_text(documents(spark, texts), model.restorer), "restored")
+    assert restored[:-2] == expected
+    assert set(restored[-2]) == {"é"} and restored[-1] == ""
+
+
+def test_disguised_insults_are_caught_even_at_the_end_of_a_long_text(spark, model):
+    random = Random(2)
+    clean = [prose(random, words) for words in (1, 30, 300, 40_000)]
+    toxic = [f"{prose(random, 50)} {word} and {word}" for word in DISGUISES] + [f"{clean[-1]} You 1d10t, you m o r o n"]
+    docs = documents(spark, clean + toxic)
+    assert by_id(score_toxicity(docs, model), "predicted") == [0] * len(clean) + [1] * len(toxic)
+    assert by_id(drop_toxic(docs, model), "text") == clean
+
+
+def test_odd_rows_and_clashing_columns(spark, model):
+    docs = documents(spark, ODD_TEXTS * 2, [None, 1] * len(ODD_TEXTS)).withColumn("score", F.lit("theirs"))
+    rows = score_toxicity(docs.withColumn("restored", F.lit(7)), model).collect()
+    assert len(rows) == 2 * len(ODD_TEXTS)
+    assert all(0 < row.score < 0.5 and (row.predicted, row.restored) == (0, 7) for row in rows)
+
+
+def test_a_score_does_not_depend_on_the_neighbouring_rows(model):
+    texts = pa.array(["i d", "i o t", "idi", "ot", "", "you idiot"])
+    assert model.probabilities(texts) == pa.concat_arrays([model.probabilities(texts[n : n + 1]) for n in range(6)])
+
+
+def test_without_documents_or_labels_nothing_is_toxic(spark):
+    empty = documents(spark, [])
+    model = fit_toxicity_model(empty, spark.createDataFrame([], "doc_id bigint, toxic int"))
+    assert score_toxicity(empty, model).count() == 0
+    assert by_id(score_toxicity(documents(spark, ["idiot"]), model), "predicted") == [0]
+
+
+def test_held_out_accuracy_on_the_sample(spark, sample_dir):
+    rows = toxicity_scores(spark, sample_dir).where("held_out").join(read_table(spark, sample_dir, "labels"), "doc_id")
+    accuracy, caught = rows.selectExpr("avg(int(predicted = toxic))", "sum(predicted * toxic)").first()
+    assert accuracy >= 0.93 and caught > 0

@@ -1,77 +1,77 @@
-\u0022\u0022\u0022\u0055\u0052\u004c\u0020\u0072\u0075\u006c\u0065\u0073\u0020\u0061\u006e\u0064\u0020\u0074\u0068\u0065\u0020\u0070\u0072\u006f\u0070\u0061\u0067\u0061\u0074\u0069\u006f\u006e\u0020\u006f\u0066\u0020\u0074\u0072\u0075\u0073\u0074\u002e\u0020\u0041\u006c\u006c\u0020\u0068\u006f\u0073\u0074\u0073\u0020\u0061\u0072\u0065\u0020\u006d\u0061\u0064\u0065\u0020\u0075\u0070\u0020\u0066\u006f\u0072\u0020\u0074\u0068\u0065\u0020\u0074\u0065\u0073\u0074\u002e\u0022\u0022\u0022
+"""URL rules and the propagation of trust. All hosts are made up for the test."""
 
-\u0066\u0072\u006f\u006d\u0020\u0072\u0061\u006e\u0064\u006f\u006d\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0052\u0061\u006e\u0064\u006f\u006d
+from random import Random
 
-\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u006e\u0075\u006d\u0070\u0079\u0020\u0061\u0073\u0020\u006e\u0070
-\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0070\u0079\u0074\u0065\u0073\u0074
-\u0066\u0072\u006f\u006d\u0020\u0070\u0079\u0073\u0070\u0061\u0072\u006b\u002e\u0073\u0071\u006c\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0066\u0075\u006e\u0063\u0074\u0069\u006f\u006e\u0073\u0020\u0061\u0073\u0020\u0046
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
-\u0066\u0072\u006f\u006d\u0020\u0073\u006e\u0061\u0070\u006c\u0065\u006e\u0073\u002e\u006c\u006c\u006d\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0073\u0074\u0061\u0074\u0065\u006d\u0065\u006e\u0074\u0073
-\u0066\u0072\u006f\u006d\u0020\u0073\u006e\u0061\u0070\u006c\u0065\u006e\u0073\u002e\u006c\u006c\u006d\u002e\u0071\u0075\u0065\u0072\u0069\u0065\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0055\u0052\u004c\u005f\u0052\u0055\u004c\u0045\u0053\u002c\u0020\u0075\u0072\u006c\u005f\u0076\u0065\u0072\u0064\u0069\u0063\u0074\u0073
-\u0066\u0072\u006f\u006d\u0020\u0073\u006e\u0061\u0070\u006c\u0065\u006e\u0073\u002e\u006c\u006c\u006d\u002e\u0075\u0072\u006c\u005f\u0066\u0069\u006c\u0074\u0065\u0072\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0050\u0072\u006f\u0070\u0061\u0067\u0061\u0074\u0069\u006f\u006e\u002c\u0020\u0066\u0069\u006c\u0074\u0065\u0072\u005f\u0075\u0072\u006c\u0073\u002c\u0020\u0070\u0072\u006f\u0070\u0061\u0067\u0061\u0074\u0065
-\u0066\u0072\u006f\u006d\u0020\u0074\u0065\u0073\u0074\u0073\u002e\u0063\u006f\u006d\u0070\u0061\u0072\u0069\u006e\u0067\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u005f\u0072\u006f\u0077\u0073
-\u0066\u0072\u006f\u006d\u0020\u0074\u0065\u0073\u0074\u0073\u002e\u006c\u006c\u006d\u002e\u0073\u0074\u0061\u0074\u0065\u006d\u0065\u006e\u0074\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0073\u0074\u0061\u0074\u0065\u0064\u005f\u0072\u006f\u0077\u0073
+from snaplens.llm import statements
+from snaplens.llm.queries import URL_RULES, url_verdicts
+from snaplens.llm.url_filter import Propagation, filter_urls, propagate
+from tests.comparing import assert_rows
+from tests.llm.statements import stated_rows
 
-\u0053\u0043\u0048\u0045\u004d\u0041\u0020\u003d\u0020\u0022\u0070\u0061\u0067\u0065\u005f\u0069\u0064\u0020\u0062\u0069\u0067\u0069\u006e\u0074\u002c\u0020\u0075\u0072\u006c\u0020\u0073\u0074\u0072\u0069\u006e\u0067\u002c\u0020\u0068\u0074\u006d\u006c\u0020\u0073\u0074\u0072\u0069\u006e\u0067\u0022
+SCHEMA = "page_id bigint, url string, html string"
 
 
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0068\u006f\u0073\u0074\u0073\u005f\u0070\u0061\u0074\u0068\u0073\u005f\u0061\u006e\u0064\u005f\u0074\u0068\u0065\u005f\u006c\u006f\u006e\u0067\u0065\u0073\u0074\u005f\u0072\u0075\u006c\u0065\u0028\u0073\u0070\u0061\u0072\u006b\u0029\u003a
-\u0020\u0020\u0020\u0020\u006a\u0075\u0064\u0067\u0065\u0064\u0020\u003d\u0020\u007b
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0068\u0074\u0074\u0070\u0073\u003a\u002f\u002f\u0057\u0057\u0057\u002e\u0045\u0078\u0061\u006d\u0070\u006c\u0065\u002e\u004f\u0052\u0047\u002f\u0065\u0073\u002f\u0031\u003f\u0078\u003d\u002f\u0079\u0023\u007a\u0022\u003a\u0020\u0028\u0022\u0077\u0077\u0077\u002e\u0065\u0078\u0061\u006d\u0070\u006c\u0065\u002e\u006f\u0072\u0067\u0022\u002c\u0020\u0022\u002f\u0065\u0073\u002f\u0031\u0022\u002c\u0020\u0022\u0065\u0078\u0061\u006d\u0070\u006c\u0065\u002e\u006f\u0072\u0067\u002f\u0065\u0073\u002f\u0022\u002c\u0020\u0022\u0062\u006c\u006f\u0063\u006b\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0068\u0074\u0074\u0070\u003a\u002f\u002f\u0065\u0078\u0061\u006d\u0070\u006c\u0065\u002e\u006f\u0072\u0067\u002f\u0065\u006e\u002f\u0031\u0035\u0022\u003a\u0020\u0028\u0022\u0065\u0078\u0061\u006d\u0070\u006c\u0065\u002e\u006f\u0072\u0067\u0022\u002c\u0020\u0022\u002f\u0065\u006e\u002f\u0031\u0035\u0022\u002c\u0020\u0022\u0065\u0078\u0061\u006d\u0070\u006c\u0065\u002e\u006f\u0072\u0067\u002f\u0065\u006e\u002f\u0031\u0022\u002c\u0020\u0022\u0062\u006c\u006f\u0063\u006b\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0068\u0074\u0074\u0070\u003a\u002f\u002f\u006e\u006f\u0074\u0065\u0078\u0061\u006d\u0070\u006c\u0065\u002e\u006f\u0072\u0067\u002f\u0065\u0073\u002f\u0022\u003a\u0020\u0028\u0022\u006e\u006f\u0074\u0065\u0078\u0061\u006d\u0070\u006c\u0065\u002e\u006f\u0072\u0067\u0022\u002c\u0020\u0022\u002f\u0065\u0073\u002f\u0022\u002c\u0020\u0022\u006f\u0072\u0067\u002f\u0022\u002c\u0020\u0022\u0061\u006c\u006c\u006f\u0077\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0068\u0074\u0074\u0070\u003a\u002f\u002f\u0065\u0078\u0061\u006d\u0070\u006c\u0065\u002e\u006f\u0072\u0067\u002f\u0045\u0053\u002f\u0022\u003a\u0020\u0028\u0022\u0065\u0078\u0061\u006d\u0070\u006c\u0065\u002e\u006f\u0072\u0067\u0022\u002c\u0020\u0022\u002f\u0045\u0053\u002f\u0022\u002c\u0020\u0022\u006f\u0072\u0067\u002f\u0022\u002c\u0020\u0022\u0061\u006c\u006c\u006f\u0077\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0068\u0074\u0074\u0070\u003a\u002f\u002f\u0065\u0078\u0061\u006d\u0070\u006c\u0065\u002e\u006f\u0072\u0067\u003f\u0074\u006f\u003d\u0068\u0074\u0074\u0070\u003a\u002f\u002f\u0061\u002e\u0063\u006f\u006d\u002f\u0064\u0065\u002f\u0022\u003a\u0020\u0028\u0022\u0065\u0078\u0061\u006d\u0070\u006c\u0065\u002e\u006f\u0072\u0067\u0022\u002c\u0020\u0022\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0022\u0061\u006c\u006c\u006f\u0077\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0066\u0074\u0070\u003a\u002f\u002f\u00c9\u002e\u0063\u006f\u006d\u002f\u0064\u0065\u002f\u0078\u0022\u003a\u0020\u0028\u0022\u00c9\u002e\u0063\u006f\u006d\u0022\u002c\u0020\u0022\u002f\u0064\u0065\u002f\u0078\u0022\u002c\u0020\u0022\u0063\u006f\u006d\u002f\u0064\u0065\u002f\u0022\u002c\u0020\u0022\u0062\u006c\u006f\u0063\u006b\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0068\u0074\u0074\u0070\u003a\u002f\u002f\u0063\u0061\u0073\u0069\u006e\u006f\u002e\u0063\u006f\u006d\u002f\u0066\u0072\u002f\u0022\u003a\u0020\u0028\u0022\u0063\u0061\u0073\u0069\u006e\u006f\u002e\u0063\u006f\u006d\u0022\u002c\u0020\u0022\u002f\u0066\u0072\u002f\u0022\u002c\u0020\u0022\u0063\u006f\u006d\u002f\u0066\u0072\u002f\u0022\u002c\u0020\u0022\u0061\u006c\u006c\u006f\u0077\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0068\u0074\u0074\u0070\u003a\u002f\u002f\u0063\u0061\u0073\u0069\u006e\u006f\u002e\u0063\u006f\u006d\u002f\u0065\u006e\u002f\u0022\u003a\u0020\u0028\u0022\u0063\u0061\u0073\u0069\u006e\u006f\u002e\u0063\u006f\u006d\u0022\u002c\u0020\u0022\u002f\u0065\u006e\u002f\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0022\u0062\u006c\u006f\u0063\u006b\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0068\u0074\u0074\u0070\u003a\u002f\u002f\u0061\u002e\u0063\u006f\u006d\u003a\u0038\u0030\u002f\u0064\u0065\u002f\u0022\u003a\u0020\u0028\u0022\u0061\u002e\u0063\u006f\u006d\u003a\u0038\u0030\u0022\u002c\u0020\u0022\u002f\u0064\u0065\u002f\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0022\u0061\u006c\u006c\u006f\u0077\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0065\u0078\u0061\u006d\u0070\u006c\u0065\u002e\u006f\u0072\u0067\u002f\u0065\u0073\u002f\u0022\u003a\u0020\u0028\u0022\u0022\u002c\u0020\u0022\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0022\u0061\u006c\u006c\u006f\u0077\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u004e\u006f\u006e\u0065\u003a\u0020\u0028\u0022\u0022\u002c\u0020\u0022\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0022\u0061\u006c\u006c\u006f\u0077\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u007d
-\u0020\u0020\u0020\u0020\u0070\u0061\u0067\u0065\u0073\u0020\u003d\u0020\u0073\u0070\u0061\u0072\u006b\u002e\u0063\u0072\u0065\u0061\u0074\u0065\u0044\u0061\u0074\u0061\u0046\u0072\u0061\u006d\u0065\u0028\u005b\u0028\u004e\u006f\u006e\u0065\u002c\u0020\u0075\u0072\u006c\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u0020\u0066\u006f\u0072\u0020\u0075\u0072\u006c\u0020\u0069\u006e\u0020\u006a\u0075\u0064\u0067\u0065\u0064\u005d\u0020\u002a\u0020\u0032\u002c\u0020\u0053\u0043\u0048\u0045\u004d\u0041\u0029
-\u0020\u0020\u0020\u0020\u0070\u0061\u0067\u0065\u0073\u0020\u003d\u0020\u0070\u0061\u0067\u0065\u0073\u002e\u0077\u0069\u0074\u0068\u0043\u006f\u006c\u0075\u006d\u006e\u0073\u0028\u007b\u0022\u0068\u006f\u0073\u0074\u0022\u003a\u0020\u0046\u002e\u006c\u0069\u0074\u0028\u0031\u0029\u002c\u0020\u0022\u0076\u0065\u0072\u0064\u0069\u0063\u0074\u0022\u003a\u0020\u0046\u002e\u006c\u0069\u0074\u0028\u0032\u0029\u007d\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u005f\u0072\u006f\u0077\u0073\u0028\u0066\u0069\u006c\u0074\u0065\u0072\u005f\u0075\u0072\u006c\u0073\u0028\u0070\u0061\u0067\u0065\u0073\u002c\u0020\u0055\u0052\u004c\u005f\u0052\u0055\u004c\u0045\u0053\u0029\u002e\u0073\u0065\u006c\u0065\u0063\u0074\u0028\u0022\u0068\u006f\u0073\u0074\u0022\u002c\u0020\u0022\u0070\u0061\u0074\u0068\u0022\u002c\u0020\u0022\u0072\u0075\u006c\u0065\u0022\u002c\u0020\u0022\u0076\u0065\u0072\u0064\u0069\u0063\u0074\u0022\u0029\u002c\u0020\u005b\u002a\u006a\u0075\u0064\u0067\u0065\u0064\u002e\u0076\u0061\u006c\u0075\u0065\u0073\u0028\u0029\u005d\u0020\u002a\u0020\u0032\u0029
+def test_hosts_paths_and_the_longest_rule(spark):
+    judged = {
+        "https://WWW.Example.ORG/es/1?x=/y#z": ("www.example.org", "/es/1", "example.org/es/", "block"),
+        "http://example.org/en/15": ("example.org", "/en/15", "example.org/en/1", "block"),
+        "http://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),
+        "http://example.org/ES/": ("example.org", "/ES/", "org/", "allow"),
+        "http://example.org?to=http://a.com/de/": ("example.org", "", None, "allow"),
+        "ftp://É.com/de/x": ("É.com", "/de/x", "com/de/", "block"),
+        "http://casino.com/fr/": ("casino.com", "/fr/", "com/fr/", "allow"),
+        "http://casino.com/en/": ("casino.com", "/en/", None, "block"),
+        "http://a.com:80/de/": ("a.com:80", "/de/", None, "allow"),
+        "example.org/es/": ("", "", None, "allow"),
+        None: ("", "", None, "allow"),
+    }
+    pages = spark.createDataFrame([(None, url, None) for url in judged] * 2, SCHEMA)
+    pages = pages.withColumns({"host": F.lit(1), "verdict": F.lit(2)})
+    assert_rows(filter_urls(pages, URL_RULES).select("host", "path", "rule", "verdict"), [*judged.values()] * 2)
 
 
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0064\u0069\u0073\u0074\u0072\u0075\u0073\u0074\u005f\u0072\u0065\u0061\u0063\u0068\u0065\u0073\u005f\u0074\u0068\u006f\u0073\u0065\u005f\u0077\u0068\u006f\u005f\u006c\u0069\u006e\u006b\u005f\u0074\u006f\u005f\u0062\u006c\u006f\u0063\u006b\u0065\u0064\u005f\u0068\u006f\u0073\u0074\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u0029\u003a
-\u0020\u0020\u0020\u0020\u006c\u0069\u006e\u006b\u0073\u0020\u003d\u0020\u007b
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u006c\u0069\u0062\u0072\u0061\u0072\u0079\u002e\u006f\u0072\u0067\u0022\u003a\u0020\u005b\u0022\u006e\u0065\u0077\u0073\u002e\u006e\u0065\u0074\u0022\u005d\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u006e\u0065\u0077\u0073\u002e\u006e\u0065\u0074\u0022\u003a\u0020\u005b\u0022\u0066\u0061\u0072\u006d\u002e\u006e\u0065\u0074\u0022\u002c\u0020\u0022\u0073\u0068\u006f\u0070\u002e\u006e\u0065\u0074\u0022\u005d\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0063\u0061\u0073\u0069\u006e\u006f\u002e\u006e\u0065\u0074\u0022\u003a\u0020\u005b\u0022\u0076\u0069\u0063\u0074\u0069\u006d\u002e\u006e\u0065\u0074\u0022\u005d\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0066\u0061\u0072\u006d\u002e\u006e\u0065\u0074\u0022\u003a\u0020\u005b\u0022\u0043\u0041\u0053\u0049\u004e\u004f\u002e\u006e\u0065\u0074\u0022\u002c\u0020\u0022\u006c\u0069\u0062\u0072\u0061\u0072\u0079\u002e\u006f\u0072\u0067\u0022\u005d\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0066\u0065\u0065\u0064\u0065\u0072\u002e\u006e\u0065\u0074\u0022\u003a\u0020\u005b\u0022\u0066\u0061\u0072\u006d\u002e\u006e\u0065\u0074\u0022\u005d\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0077\u0077\u0077\u002e\u0066\u0065\u0065\u0064\u0065\u0072\u002e\u006e\u0065\u0074\u0022\u003a\u0020\u005b\u005d\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0076\u0069\u0063\u0074\u0069\u006d\u002e\u006e\u0065\u0074\u0022\u003a\u0020\u005b\u0022\u0076\u0069\u0063\u0074\u0069\u006d\u002e\u006e\u0065\u0074\u0022\u005d\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0073\u0068\u006f\u0070\u002e\u006e\u0065\u0074\u0022\u003a\u0020\u005b\u005d\u002c
-\u0020\u0020\u0020\u0020\u007d
-\u0020\u0020\u0020\u0020\u0072\u006f\u0077\u0073\u0020\u003d\u0020\u005b\u0028\u0030\u002c\u0020\u0066\u0022\u0068\u0074\u0074\u0070\u003a\u002f\u002f\u007b\u0068\u006f\u0073\u0074\u007d\u002f\u0022\u002c\u0020\u0022\u0022\u002e\u006a\u006f\u0069\u006e\u0028\u0066\u0022\u003c\u0041\u0020\u0063\u006c\u0061\u0073\u0073\u003d\u0078\u0020\u0048\u0052\u0045\u0046\u003d\u0027\u002f\u002f\u007b\u0074\u006f\u007d\u002f\u0070\u0027\u003e\u0022\u0020\u0066\u006f\u0072\u0020\u0074\u006f\u0020\u0069\u006e\u0020\u006c\u0069\u006e\u006b\u0073\u005b\u0068\u006f\u0073\u0074\u005d\u0029\u0029\u0020\u0066\u006f\u0072\u0020\u0068\u006f\u0073\u0074\u0020\u0069\u006e\u0020\u006c\u0069\u006e\u006b\u0073\u005d
-\u0020\u0020\u0020\u0020\u0072\u006f\u0077\u0073\u002e\u0061\u0070\u0070\u0065\u006e\u0064\u0028\u0028\u0030\u002c\u0020\u0022\u0068\u0074\u0074\u0070\u003a\u002f\u002f\u0066\u006f\u0072\u0075\u006d\u002e\u006e\u0065\u0074\u002f\u0022\u002c\u0020\u0027\u003c\u0061\u0020\u0068\u0072\u0065\u0066\u003d\u0022\u0068\u0074\u0074\u0070\u0073\u003a\u002f\u002f\u0063\u0061\u0073\u0069\u006e\u006f\u002e\u006e\u0065\u0074\u0022\u0020\u0072\u0065\u006c\u003d\u0022\u006e\u006f\u0066\u006f\u006c\u006c\u006f\u0077\u0022\u003e\u0027\u0029\u0029
-\u0020\u0020\u0020\u0020\u0062\u006c\u006f\u0063\u006b\u0065\u0064\u0020\u003d\u0020\u0066\u0069\u006c\u0074\u0065\u0072\u005f\u0075\u0072\u006c\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002e\u0063\u0072\u0065\u0061\u0074\u0065\u0044\u0061\u0074\u0061\u0046\u0072\u0061\u006d\u0065\u0028\u0072\u006f\u0077\u0073\u002c\u0020\u0053\u0043\u0048\u0045\u004d\u0041\u0029\u002c\u0020\u0055\u0052\u004c\u005f\u0052\u0055\u004c\u0045\u0053\u0029\u002e\u0077\u0068\u0065\u0072\u0065\u0028\u0022\u0076\u0065\u0072\u0064\u0069\u0063\u0074\u0020\u003d\u0020\u0027\u0062\u006c\u006f\u0063\u006b\u0027\u0022\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u007b\u0072\u006f\u0077\u002e\u0068\u006f\u0073\u0074\u0020\u0066\u006f\u0072\u0020\u0072\u006f\u0077\u0020\u0069\u006e\u0020\u0062\u006c\u006f\u0063\u006b\u0065\u0064\u002e\u0063\u006f\u006c\u006c\u0065\u0063\u0074\u0028\u0029\u007d\u0020\u003d\u003d\u0020\u007b\u0022\u0063\u0061\u0073\u0069\u006e\u006f\u002e\u006e\u0065\u0074\u0022\u002c\u0020\u0022\u0066\u0061\u0072\u006d\u002e\u006e\u0065\u0074\u0022\u002c\u0020\u0022\u0066\u0065\u0065\u0064\u0065\u0072\u002e\u006e\u0065\u0074\u0022\u002c\u0020\u0022\u0077\u0077\u0077\u002e\u0066\u0065\u0065\u0064\u0065\u0072\u002e\u006e\u0065\u0074\u0022\u007d
+def test_distrust_reaches_those_who_link_to_blocked_hosts(spark):
+    links = {
+        "library.org": ["news.net"],
+        "news.net": ["farm.net", "shop.net"],
+        "casino.net": ["victim.net"],
+        "farm.net": ["CASINO.net", "library.org"],
+        "feeder.net": ["farm.net"],
+        "www.feeder.net": [],
+        "victim.net": ["victim.net"],
+        "shop.net": [],
+    }
+    rows = [(0, f"http://{host}/", "".join(f"<A class=x HREF='//{to}/p'>" for to in links[host])) for host in links]
+    rows.append((0, "http://forum.net/", '<a href="https://casino.net" rel="nofollow">'))
+    blocked = filter_urls(spark.createDataFrame(rows, SCHEMA), URL_RULES).where("verdict = 'block'")
+    assert {row.host for row in blocked.collect()} == {"casino.net", "farm.net", "feeder.net", "www.feeder.net"}
 
 
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0073\u0063\u006f\u0072\u0065\u0073\u005f\u0073\u006f\u006c\u0076\u0065\u005f\u0074\u0068\u0065\u005f\u0070\u0061\u0067\u0065\u0072\u0061\u006e\u006b\u005f\u0065\u0071\u0075\u0061\u0074\u0069\u006f\u006e\u0073\u005f\u0061\u0072\u006f\u0075\u006e\u0064\u005f\u0061\u005f\u0068\u0075\u0062\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0073\u0061\u006c\u0074\u0065\u0064\u005f\u006a\u006f\u0069\u006e\u0073\u0029\u003a
-\u0020\u0020\u0020\u0020\u0072\u0061\u006e\u0064\u006f\u006d\u0020\u003d\u0020\u0052\u0061\u006e\u0064\u006f\u006d\u0028\u0031\u0029
-\u0020\u0020\u0020\u0020\u0065\u0064\u0067\u0065\u0073\u0020\u003d\u0020\u005b\u0028\u0072\u0061\u006e\u0064\u006f\u006d\u002e\u0072\u0061\u006e\u0064\u0072\u0061\u006e\u0067\u0065\u0028\u0035\u0030\u0029\u002c\u0020\u0072\u0061\u006e\u0064\u006f\u006d\u002e\u0063\u0068\u006f\u0069\u0063\u0065\u0028\u005b\u0030\u002c\u0020\u0072\u0061\u006e\u0064\u006f\u006d\u002e\u0072\u0061\u006e\u0064\u0072\u0061\u006e\u0067\u0065\u0028\u0035\u0030\u0029\u005d\u0029\u0029\u0020\u0066\u006f\u0072\u0020\u005f\u0020\u0069\u006e\u0020\u0072\u0061\u006e\u0067\u0065\u0028\u0032\u0030\u0030\u0029\u005d
-\u0020\u0020\u0020\u0020\u0073\u0065\u0065\u0064\u0073\u0020\u003d\u0020\u0073\u0070\u0061\u0072\u006b\u002e\u0063\u0072\u0065\u0061\u0074\u0065\u0044\u0061\u0074\u0061\u0046\u0072\u0061\u006d\u0065\u0028\u005b\u0028\u0022\u0031\u0022\u002c\u0020\u0031\u002e\u0030\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0028\u0022\u0030\u0022\u002c\u0020\u0030\u002e\u0030\u002c\u0020\u0030\u002e\u0035\u0029\u005d\u002c\u0020\u0022\u0068\u006f\u0073\u0074\u0020\u0073\u0074\u0072\u0069\u006e\u0067\u002c\u0020\u0074\u0072\u0075\u0073\u0074\u0020\u0064\u006f\u0075\u0062\u006c\u0065\u002c\u0020\u0064\u0069\u0073\u0074\u0072\u0075\u0073\u0074\u0020\u0064\u006f\u0075\u0062\u006c\u0065\u0022\u0029
-\u0020\u0020\u0020\u0020\u0074\u0061\u0062\u006c\u0065\u0020\u003d\u0020\u0073\u0070\u0061\u0072\u006b\u002e\u0063\u0072\u0065\u0061\u0074\u0065\u0044\u0061\u0074\u0061\u0046\u0072\u0061\u006d\u0065\u0028\u005b\u0028\u0073\u0074\u0072\u0028\u0061\u0029\u002c\u0020\u0073\u0074\u0072\u0028\u0062\u0029\u0029\u0020\u0066\u006f\u0072\u0020\u0061\u002c\u0020\u0062\u0020\u0069\u006e\u0020\u0065\u0064\u0067\u0065\u0073\u005d\u002c\u0020\u0022\u0073\u006f\u0075\u0072\u0063\u0065\u0020\u0073\u0074\u0072\u0069\u006e\u0067\u002c\u0020\u0074\u0061\u0072\u0067\u0065\u0074\u0020\u0073\u0074\u0072\u0069\u006e\u0067\u0022\u0029
-\u0020\u0020\u0020\u0020\u0066\u006f\u0075\u006e\u0064\u0020\u003d\u0020\u006e\u0070\u002e\u007a\u0065\u0072\u006f\u0073\u0028\u0028\u0032\u002c\u0020\u0035\u0030\u0029\u0029
-\u0020\u0020\u0020\u0020\u0066\u006f\u0072\u0020\u0072\u006f\u0077\u0020\u0069\u006e\u0020\u0070\u0072\u006f\u0070\u0061\u0067\u0061\u0074\u0065\u0028\u0074\u0061\u0062\u006c\u0065\u002c\u0020\u0073\u0065\u0065\u0064\u0073\u002c\u0020\u0050\u0072\u006f\u0070\u0061\u0067\u0061\u0074\u0069\u006f\u006e\u0028\u0064\u0061\u006d\u0070\u0069\u006e\u0067\u003d\u0030\u002e\u0033\u002c\u0020\u0074\u006f\u006c\u0065\u0072\u0061\u006e\u0063\u0065\u003d\u0032\u0065\u002d\u0034\u0029\u0029\u002e\u0063\u006f\u006c\u006c\u0065\u0063\u0074\u0028\u0029\u003a
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0066\u006f\u0075\u006e\u0064\u005b\u003a\u002c\u0020\u0069\u006e\u0074\u0028\u0072\u006f\u0077\u002e\u0068\u006f\u0073\u0074\u0029\u005d\u0020\u003d\u0020\u0072\u006f\u0077\u002e\u0074\u0072\u0075\u0073\u0074\u002c\u0020\u0072\u006f\u0077\u002e\u0064\u0069\u0073\u0074\u0072\u0075\u0073\u0074
+def test_scores_solve_the_pagerank_equations_around_a_hub(spark, salted_joins):
+    random = Random(1)
+    edges = [(random.randrange(50), random.choice([0, random.randrange(50)])) for _ in range(200)]
+    seeds = spark.createDataFrame([("1", 1.0, None), ("0", 0.0, 0.5)], "host string, trust double, distrust double")
+    table = spark.createDataFrame([(str(a), str(b)) for a, b in edges], "source string, target string")
+    found = np.zeros((2, 50))
+    for row in propagate(table, seeds, Propagation(damping=0.3, tolerance=2e-4)).collect():
+        found[:, int(row.host)] = row.trust, row.distrust
 
-\u0020\u0020\u0020\u0020\u006c\u0069\u006e\u006b\u0065\u0064\u0020\u003d\u0020\u006e\u0070\u002e\u007a\u0065\u0072\u006f\u0073\u0028\u0028\u0035\u0030\u002c\u0020\u0035\u0030\u0029\u0029
-\u0020\u0020\u0020\u0020\u006c\u0069\u006e\u006b\u0065\u0064\u005b\u0074\u0075\u0070\u006c\u0065\u0028\u007a\u0069\u0070\u0028\u002a\u0065\u0064\u0067\u0065\u0073\u002c\u0020\u0073\u0074\u0072\u0069\u0063\u0074\u003d\u0054\u0072\u0075\u0065\u0029\u0029\u005d\u0020\u003d\u0020\u0031
-\u0020\u0020\u0020\u0020\u006e\u0070\u002e\u0066\u0069\u006c\u006c\u005f\u0064\u0069\u0061\u0067\u006f\u006e\u0061\u006c\u0028\u006c\u0069\u006e\u006b\u0065\u0064\u002c\u0020\u0030\u0029
-\u0020\u0020\u0020\u0020\u0066\u006f\u0072\u0020\u0073\u0063\u006f\u0072\u0065\u0073\u002c\u0020\u006d\u0061\u0074\u0072\u0069\u0078\u002c\u0020\u0073\u0074\u0061\u0072\u0074\u0020\u0069\u006e\u0020\u007a\u0069\u0070\u0028\u0066\u006f\u0075\u006e\u0064\u002c\u0020\u0028\u006c\u0069\u006e\u006b\u0065\u0064\u002c\u0020\u006c\u0069\u006e\u006b\u0065\u0064\u002e\u0054\u0029\u002c\u0020\u0028\u006e\u0070\u002e\u0065\u0079\u0065\u0028\u0035\u0030\u0029\u005b\u0031\u005d\u002c\u0020\u0030\u002e\u0035\u0020\u002a\u0020\u006e\u0070\u002e\u0065\u0079\u0065\u0028\u0035\u0030\u0029\u005b\u0030\u005d\u0029\u002c\u0020\u0073\u0074\u0072\u0069\u0063\u0074\u003d\u0054\u0072\u0075\u0065\u0029\u003a
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0073\u0074\u0065\u0070\u0073\u0020\u003d\u0020\u006d\u0061\u0074\u0072\u0069\u0078\u0020\u002f\u0020\u006e\u0070\u002e\u006d\u0061\u0078\u0069\u006d\u0075\u006d\u0028\u006d\u0061\u0074\u0072\u0069\u0078\u002e\u0073\u0075\u006d\u0028\u0061\u0078\u0069\u0073\u003d\u0031\u002c\u0020\u006b\u0065\u0065\u0070\u0064\u0069\u006d\u0073\u003d\u0054\u0072\u0075\u0065\u0029\u002c\u0020\u0031\u0029
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0073\u0063\u006f\u0072\u0065\u0073\u0020\u003d\u003d\u0020\u0070\u0079\u0074\u0065\u0073\u0074\u002e\u0061\u0070\u0070\u0072\u006f\u0078\u0028\u006e\u0070\u002e\u006c\u0069\u006e\u0061\u006c\u0067\u002e\u0073\u006f\u006c\u0076\u0065\u0028\u006e\u0070\u002e\u0065\u0079\u0065\u0028\u0035\u0030\u0029\u0020\u002d\u0020\u0030\u002e\u0033\u0020\u002a\u0020\u0073\u0074\u0065\u0070\u0073\u002e\u0054\u002c\u0020\u0030\u002e\u0037\u0020\u002a\u0020\u0073\u0074\u0061\u0072\u0074\u0029\u002c\u0020\u0061\u0062\u0073\u003d\u0032\u0065\u002d\u0034\u0029
+    linked = np.zeros((50, 50))
+    linked[tuple(zip(*edges, strict=True))] = 1
+    np.fill_diagonal(linked, 0)
+    for scores, matrix, start in zip(found, (linked, linked.T), (np.eye(50)[1], 0.5 * np.eye(50)[0]), strict=True):
+        steps = matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
+        assert scores == pytest.approx(np.linalg.solve(np.eye(50) - 0.3 * steps.T, 0.7 * start), abs=2e-4)
 
 
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0061\u006e\u005f\u0065\u006d\u0070\u0074\u0079\u005f\u0074\u0061\u0062\u006c\u0065\u0028\u0073\u0070\u0061\u0072\u006b\u0029\u003a
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0066\u0069\u006c\u0074\u0065\u0072\u005f\u0075\u0072\u006c\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002e\u0063\u0072\u0065\u0061\u0074\u0065\u0044\u0061\u0074\u0061\u0046\u0072\u0061\u006d\u0065\u0028\u005b\u005d\u002c\u0020\u0053\u0043\u0048\u0045\u004d\u0041\u0029\u0029\u002e\u0069\u0073\u0045\u006d\u0070\u0074\u0079\u0028\u0029
+def test_an_empty_table(spark):
+    assert filter_urls(spark.createDataFrame([], SCHEMA)).isEmpty()
 
 
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0074\u0068\u0065\u005f\u0071\u0075\u0065\u0072\u0079\u005f\u006d\u0061\u0074\u0063\u0068\u0065\u0073\u005f\u0069\u0074\u0073\u005f\u0073\u0074\u0061\u0074\u0065\u006d\u0065\u006e\u0074\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0073\u0061\u006d\u0070\u006c\u0065\u005f\u0064\u0069\u0072\u0029\u003a
-\u0020\u0020\u0020\u0020\u0072\u0075\u006c\u0065\u0064\u0020\u003d\u0020\u0075\u0072\u006c\u005f\u0076\u0065\u0072\u0064\u0069\u0063\u0074\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0073\u0061\u006d\u0070\u006c\u0065\u005f\u0064\u0069\u0072\u0029\u002e\u0077\u0069\u0074\u0068\u0043\u006f\u006c\u0075\u006d\u006e\u0028\u0022\u0076\u0065\u0072\u0064\u0069\u0063\u0074\u0022\u002c\u0020\u0046\u002e\u0065\u0078\u0070\u0072\u0028\u0022\u0069\u0066\u0028\u0072\u0075\u006c\u0065\u0020\u0049\u0053\u0020\u004e\u0055\u004c\u004c\u002c\u0020\u004e\u0055\u004c\u004c\u002c\u0020\u0076\u0065\u0072\u0064\u0069\u0063\u0074\u0029\u0022\u0029\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u005f\u0072\u006f\u0077\u0073\u0028\u0072\u0075\u006c\u0065\u0064\u002e\u0064\u0072\u006f\u0070\u0028\u0022\u0074\u0072\u0075\u0073\u0074\u0022\u002c\u0020\u0022\u0064\u0069\u0073\u0074\u0072\u0075\u0073\u0074\u0022\u0029\u002c\u0020\u0073\u0074\u0061\u0074\u0065\u0064\u005f\u0072\u006f\u0077\u0073\u0028\u0073\u0061\u006d\u0070\u006c\u0065\u005f\u0064\u0069\u0072\u002c\u0020\u0073\u0074\u0061\u0074\u0065\u006d\u0065\u006e\u0074\u0073\u002e\u0055\u0052\u004c\u005f\u0052\u0055\u004c\u0045\u005f\u0056\u0045\u0052\u0044\u0049\u0043\u0054\u0053\u0029\u0029
+def test_the_query_matches_its_statement(spark, sample_dir):
+    ruled = url_verdicts(spark, sample_dir).withColumn("verdict", F.expr("if(rule IS NULL, NULL, verdict)"))
+    assert_rows(ruled.drop("trust", "distrust"), stated_rows(sample_dir, statements.URL_RULE_VERDICTS))
