@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from snaplens.sources.file_system import FileSystem
-from snaplens.sources.scratch import LOCAL_ROWS, store
+from snaplens.sources.scratch import LOCAL_ROWS, as_table, store
 
 # A table is broadcast only if its values, measured without compression, take at most this many bytes.
 BROADCAST_BYTES = 8 << 20
@@ -32,6 +32,11 @@ class Lookup:
         table, folder = store(df, _UNCOMPRESSED)
         return cls(table, FileSystem(df.sparkSession, folder).size(folder) <= BROADCAST_BYTES)
 
+    @classmethod
+    def large(cls, df: DataFrame) -> Self:
+        """Store a DataFrame that is about as large as what it is joined to, and so never worth broadcasting."""
+        return cls(as_table(df), is_small=False)
+
     def select(self, *expressions: str) -> Self:
         """The same lookup with some of its columns, perhaps under other names."""
         return replace(self, table=self.table.selectExpr(*expressions))
