@@ -11,13 +11,16 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from snaplens import queries
-from snaplens.errors import MissingInputError, StaleInputError
+from snaplens.errors import MissingColumnError, MissingInputError, StaleInputError
 from snaplens.functions.rules import RulePack
 from snaplens.operators.years import YearWindow
+from snaplens.plans.report_phase import report_is_current
 from snaplens.plans.runs import export_results, run_all, run_analysis, run_summary
 from snaplens.plans.workspace import Workspace
+from snaplens.plans.year_phase import editions_without_year, require_year_column
 from snaplens.session import build_session
-from snaplens.sources.folders import read_csv_editions, read_raw_folders
+from snaplens.sources.folders import read_csv_catalog, read_csv_editions, read_raw_folders
+from snaplens.sources.scratch import Scratch
 
 _SHOWN_ROWS = 50
 
@@ -42,6 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     phases.add_argument("--span", type=int, default=YearWindow.span, help="how many build years count as recent")
     phases.add_argument("--rules", help="a Parquet table of label rules to use instead of the built-in ones")
     phases.add_argument("--force", action="store_true", help="rebuild even what is up to date")
+    phases.add_argument("--strict", action="store_true", help="fail if a file has no year column")
 
     parser = argparse.ArgumentParser(prog="snaplens", description="Analytics over the editions of a ranked list.")
     commands = parser.add_subparsers(required=True)
@@ -87,14 +91,20 @@ def _show_summary(workspace: Workspace) -> None:
 def _run_all(options: argparse.Namespace) -> None:
     spark, rules, workspace, window = _setup(options)
     raw_files = read_raw_folders(spark, dict(enumerate(options.raw_dirs, start=1)))
-    run_all(raw_files, rules, workspace, window, options.force, options.skip_conversion, csv_copies=not options.no_csv)
+    choices = {"skip_conversion": options.skip_conversion, "csv_copies": not options.no_csv, "strict": options.strict}
+    run_all(raw_files, rules, workspace, window, options.force, **choices)
     _show_summary(workspace)
 
 
 def _analyse(options: argparse.Namespace) -> None:
     spark, rules, workspace, window = _setup(options)
-    panel = read_csv_editions(spark, options.csv_dir, multiline=not options.single_line)
-    run_analysis(panel, rules, workspace, window, options.force)
+    catalog = read_csv_catalog(spark, options.csv_dir)
+    if options.strict:
+        require_year_column(editions_without_year(catalog))
+    if options.force or not report_is_current(catalog, rules, workspace, window):
+        with Scratch():
+            panel = read_csv_editions(spark, options.csv_dir, multiline=not options.single_line)
+            run_analysis(panel, rules, workspace, window, options.force)
     _show_summary(workspace)
 
 
@@ -133,5 +143,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     try:
         options.run(options)
-    except (MissingInputError, StaleInputError) as error:
+    except (MissingColumnError, MissingInputError, StaleInputError) as error:
         raise SystemExit(str(error)) from error

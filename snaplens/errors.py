@@ -5,5 +5,9 @@ class MissingInputError(RuntimeError):
     """A job found nothing to work on, or the phase before it has not published yet."""
 
 
+class MissingColumnError(ValueError):
+    """Files lack a column that the job was told to insist on."""
+
+
 class StaleInputError(RuntimeError):
     """The stored inputs of a job were built from different states of the data."""

@@ -34,7 +34,7 @@ def amd_gpu_column() -> Column:
     return F.coalesce(*[F.when(found(column, AMD_GPU_TEXT), column) for column in GPU_COLUMNS])
 
 
-def mentions_amd(cells: Sequence[Column | str] = (*GPU_COLUMNS, "manufacturer")) -> Column:
+def mentions_amd(cells: Sequence[Column | str] = (*GPU_COLUMNS, "processor_technology", "manufacturer")) -> Column:
     """Whether any of the cells names AMD or one of its products. No match can span the space that joins them."""
     return found(F.concat_ws(" ", *cells), AMD_TEXT)
 

@@ -59,6 +59,7 @@ OPTIONAL_ROLES = {
     "total_cores": [HeaderTest("total core"), HeaderTest("cores", exact=True)],
     "power_kw": [HeaderTest("power", without="source efficiency")],
 }
+ALL_ROLES = ROLES | OPTIONAL_ROLES
 
 # Header tokens of the columns that are searched for a mention of AMD GPUs, and for any mention of AMD.
 GPU_SEARCH_TOKENS = ("accelerator", "co processor", "processor", "processor generation", "computer", "name", "system")
@@ -74,3 +75,8 @@ def position(*tests: HeaderTest) -> Column:
     """The zero-based place of the leftmost header that passes the first test that any passes, else null."""
     places = ", ".join(test.leftmost() for test in tests)
     return F.expr(f"get(array_remove(array({places}), -1), 0)")
+
+
+def gpu_search_places() -> Column:
+    """The places of the columns that are searched for a mention of AMD GPUs."""
+    return F.array_distinct(F.array_compact(F.array(*[position(HeaderTest(tokens)) for tokens in GPU_SEARCH_TOKENS])))

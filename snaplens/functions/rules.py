@@ -18,9 +18,6 @@ logger = logging.getLogger(__name__)
 
 RULE_TARGETS = frozenset({*CELL_COLUMNS, "cpu_text"})
 
-# Rules are configuration: each becomes part of the query plan, so a pack has to stay small.
-MAX_RULES = 5_000
-
 # A pattern made only of these parts can neither match white space nor tell where a cell starts or ends.
 _PLAIN_PARTS = re.compile(r"(?:[A-Za-z0-9|()?*+{},/\[\]-]|\\[bdw])+")
 
@@ -72,11 +69,9 @@ class RulePack:
 
     @classmethod
     def from_table(cls, label_rules: DataFrame) -> "RulePack":
-        """Read a label_rules table, ordering by rule_order and then rule_id."""
-        ordered = label_rules.orderBy("rule_order", "rule_id").limit(MAX_RULES + 1)
+        """Read a label_rules table, by rule_order and then rule_id. Each rule becomes part of the query plan."""
+        ordered = label_rules.orderBy("rule_order", "rule_id")
         rows = ordered.selectExpr("rule_id", "rule_set", "target_column", "rule_regex", "rule_label").collect()
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"A rule pack may hold at most {MAX_RULES} rules")
         return cls(Rule(*row) for row in rows)
 
     @classmethod

@@ -65,14 +65,16 @@ def check_feeds(feeds: DataFrame) -> DataFrame:
     """Feeds with their defaults filled in and a `rejection`, which is null for a valid feed and else says why not."""
     defaults = {"span_years": DEFAULT_SPAN_YEARS, "forced": False}
     options = feeds.fillna(defaults).withColumn("list_type", F.lower("list_type"))
-    span_problem = F.expr("if(span_years < 1, 'span_below_one', NULL)")
+    span_problem = F.expr(
+        "CASE WHEN span_years < 1 THEN 'span_below_one' WHEN span_years > year(as_of_date) THEN 'span_too_long' END"
+    )
     rejection = F.when(F.col("list_type").isin(*LIST_TYPES), span_problem).otherwise("unknown_list_type")
     return options.withColumn("rejection", rejection)
 
 
 def calendar(feeds: DataFrame) -> DataFrame:
     """The editions that valid feeds want: those of the last span_years calendar years that were due on as_of_date."""
-    years = "sequence(greatest(year(as_of_date) - span_years + 1, 1), year(as_of_date))"
+    years = "sequence(year(as_of_date) - span_years + 1, year(as_of_date))"
     return (
         check_feeds(feeds)
         .where("rejection IS NULL")

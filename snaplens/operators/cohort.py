@@ -1,6 +1,6 @@
 """Selecting the systems that the analysis follows."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaplens.functions.detection import AMD_WORD, GPU_COLUMNS, amd_gpu_column, has_amd_generation, mentions_amd_gpu
@@ -25,6 +25,12 @@ SUMMARY_COLUMNS = (
     "source_list",
 )
 _DERIVED_COLUMNS = ("row_id", "key_kind", "server_key", "build_year", "cpu_text")
+# Listings that come straight from files also carry their file's own header and all their cells, as arrays.
+_SOURCE_COLUMNS = ("header", "cells")
+
+
+def _source_columns(panel: Panel) -> list[str]:
+    return [column for column in _SOURCE_COLUMNS if column in panel.rows.columns]
 
 
 def cohort_listings(panel: Panel, pattern: str = AMD_WORD) -> Panel:
@@ -37,7 +43,7 @@ def cohort(panel: Panel, pattern: str = AMD_WORD) -> Panel:
 
     The filter comes first, so a system that is listed once with another CPU and once with AMD's is in the cohort.
     """
-    return cohort_listings(panel, pattern).systems(*_DERIVED_COLUMNS, *CELL_COLUMNS)
+    return cohort_listings(panel, pattern).systems(*_DERIVED_COLUMNS, *CELL_COLUMNS, *_source_columns(panel))
 
 
 def cohort_and_all(panel: Panel) -> Panel:
@@ -47,9 +53,14 @@ def cohort_and_all(panel: Panel) -> Panel:
     return panel.per_population(rows, ["cohort", "all"])
 
 
+def is_gpu_listing(panel: Panel) -> Column:
+    """Whether a listing mentions an AMD GPU. Readers of files have decided that already, by each file's headers."""
+    return F.col("mentions_gpu") if "mentions_gpu" in panel.rows.columns else mentions_amd_gpu()
+
+
 def gpu_listings(panel: Panel) -> Panel:
     """The listings that mention an AMD GPU in any descriptive cell, whatever their CPU."""
-    return panel.where(mentions_amd_gpu())
+    return panel.where(is_gpu_listing(panel))
 
 
 def gpu_evidence(panel: Panel) -> DataFrame:
@@ -76,7 +87,7 @@ def with_provenance(panel: Panel) -> DataFrame:
 def summary_first(members: Panel) -> DataFrame:
     """All cells, provenance and keys of the rows, with the `SUMMARY_COLUMNS` in front."""
     columns = [*SUMMARY_COLUMNS, *CELL_COLUMNS, *members.scope, "source_csv", "list_edition", *_DERIVED_COLUMNS]
-    return with_provenance(members).selectExpr(*dict.fromkeys(columns))
+    return with_provenance(members).selectExpr(*dict.fromkeys(columns), *_source_columns(members))
 
 
 def rekey_by_position(members: Panel) -> Panel:

@@ -1,6 +1,6 @@
 """Making sense of decoded files whose columns differ. The input is always blocks, see `sources.raw_files`."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,9 +31,9 @@ def bind_roles(blocks: DataFrame, overrides: Overrides = None) -> DataFrame:
     return with_forms.withColumns({f"{role}_at": place for role, place in places.items()})
 
 
-def bound_roles() -> Column:
+def bound_roles(roles: Iterable[str] = ROLES) -> Column:
     """The names of the roles that `bind_roles` could fill."""
-    names = ", ".join(f"if({role}_at IS NULL, NULL, '{role}')" for role in ROLES)
+    names = ", ".join(f"if({role}_at IS NULL, NULL, '{role}')" for role in roles)
     return F.expr(f"array_compact(array({names}))")
 
 

@@ -1,7 +1,7 @@
 """Series of counts across editions. A system counts once per edition, by its first listing among those given."""
 
 from collections.abc import Callable, Collection, Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +20,9 @@ Selections = Mapping[str, Callable[[DataFrame], DataFrame]]
 
 
 def stack(column: str, results: Mapping[str, DataFrame]) -> DataFrame:
-    """Append results of the same shape, with the name of each in a new first column."""
-    return reduce(DataFrame.unionByName, [df.select(F.lit(name).alias(column), "*") for name, df in results.items()])
+    """Append results, with the name of each in a new first column. A column that one of them lacks is null there."""
+    named = [df.select(F.lit(name).alias(column), "*") for name, df in results.items()]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
 
 
 def as_populations(panel: Panel, populations: Mapping[str, DataFrame]) -> Panel:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snaplens.operators.lookup import Lookup
 from snaplens.panel import Panel
 
 
@@ -52,7 +53,13 @@ def years_with_data(cohort: Panel, *windows: YearWindow) -> DataFrame:
     )
 
 
+def with_years(panel: Panel, years: DataFrame) -> Panel:
+    """Give every row the `years` of its series' `years_with_data`."""
+    if not panel.scope:
+        return panel.with_columns(years=F.lit(years.first().years))
+    return panel.with_rows(Lookup.of(years.select(*panel.scope, "years")).attach(panel.rows, panel.scope))
+
+
 def built_in(panel: Panel, years: DataFrame) -> Panel:
     """Keep the rows whose build year is among their series' `years_with_data`."""
-    wanted = years.selectExpr(*panel.scope, "explode(years) AS build_year")
-    return panel.with_rows(panel.rows.join(wanted, [*panel.scope, "build_year"], "left_semi"))
+    return panel.with_rows(with_years(panel, years).rows.where("array_contains(years, build_year)").drop("years"))

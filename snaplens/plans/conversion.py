@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaplens.errors import MissingInputError
-from snaplens.functions.headers import ROLES
+from snaplens.functions.detection import mentions_amd_gpu
+from snaplens.functions.headers import ALL_ROLES, OPTIONAL_ROLES, gpu_search_places, position
 from snaplens.operators.layouts import bind_roles, bound_roles, harmonize
 from snaplens.panel import Panel
 from snaplens.plans.workspace import Workspace
+from snaplens.plans.year_phase import require_year_column
 from snaplens.session import concurrently
-from snaplens.sources.csv_files import write_whole_files
-from snaplens.sources.raw_files import READABLE_FORMATS, decode, file_heads, file_rows, source_files
+from snaplens.sources.csv_files import stored_tables, table_path, write_whole_files
+from snaplens.sources.raw_files import READABLE_FORMATS, decode, source_files
 from snaplens.sources.releases import Release
 from snaplens.sources.scratch import materialize
 from snaplens.sources.tables import CELL_COLUMNS
 
+_FILE = ["feed_id", "source_csv"]
 # A file has to be converted again when any of these changes.
 _VERSION = ["feed_id", "file_name", "file_id", "modified_at", "shares_stem"]
 
@@ -31,7 +34,8 @@ def _file_log(blocks: DataFrame, release: Release) -> DataFrame:
     files = blocks.groupBy(*_VERSION, "source_csv", "file_format", "header", "row_count").agg(
         F.expr("sum(size(array_compact(flatten(rows)))) AS filled_cells")
     )
-    return files.selectExpr(
+    copy = F.when(F.isnotnull("header") & release.facts["csv_copies"], table_path(release.path("csv"), _FILE))
+    return files.withColumn("csv_path", copy).selectExpr(
         *_VERSION,
         "source_csv",
         _OUTCOME,
@@ -40,6 +44,7 @@ def _file_log(blocks: DataFrame, release: Release) -> DataFrame:
         "array_size(header) AS column_count",
         "if(header IS NULL, NULL, filled_cells) AS filled_cells",
         f"{release.number} AS stored_in",
+        "csv_path",
     )
 
 
@@ -48,7 +53,8 @@ def convert(raw_files: DataFrame, workspace: Workspace, force: bool = False, csv
 
     The release has `files`, with every source file's outcome and the release in which it is stored; `set_aside`, the
     files that were not converted; and the decoded `blocks`, which later phases read. With `csv_copies` each file is
-    also written as CSV under csv/feed_id=.../source_csv=..., with its own headers and row order.
+    also written as CSV, with its own headers and row order, into the folder that csv_path in `files` names. A file
+    whose CSV has gone missing is converted again.
     """
     pending = materialize(source_files(raw_files).select(*_VERSION, "source_csv", "file_format"))
     if pending.isEmpty():
@@ -58,8 +64,10 @@ def convert(raw_files: DataFrame, workspace: Workspace, force: bool = False, csv
     unchanged, kept = None, []
     if previous:
         logged = previous.read("files")
-        unchanged = materialize(logged.join(pending, _VERSION, "left_semi"))
-        pending = pending.join(logged, _VERSION, "left_anti")
+        present = stored_tables(workspace.spark, previous.folders("csv"))
+        lost = logged.where("csv_path IS NOT NULL").join(present, "csv_path", "left_anti")
+        unchanged = materialize(logged.join(pending, _VERSION, "left_semi").join(lost, "file_id", "left_anti"))
+        pending = pending.join(unchanged, _VERSION, "left_anti")
         if pending.isEmpty() and unchanged.count() == logged.count():
             return previous
         kept = sorted(row.stored_in for row in unchanged.select("stored_in").distinct().collect())
@@ -75,9 +83,7 @@ def convert(raw_files: DataFrame, workspace: Workspace, force: bool = False, csv
             rejected = release.read("files").where("outcome <> 'converted'")
             release.write("set_aside", rejected.select("file_id", "feed_id", "file_name", "outcome"))
 
-        write_copies = partial(
-            write_whole_files, file_heads(readable), file_rows(readable), release.path("csv"), ["feed_id", "source_csv"]
-        )
+        write_copies = partial(write_whole_files, readable, release.add_folder("csv", keep=kept), _FILE)
         concurrently(workspace.spark, [write_log, write_copies] if csv_copies else [write_log])
     return release
 
@@ -90,20 +96,27 @@ def converted_blocks(release: Release) -> DataFrame:
     return blocks.drop("stored_in")
 
 
-def select_editions(workspace: Workspace, force: bool = False) -> Release:
+def _with_all_roles(files: DataFrame) -> DataFrame:
+    return bind_roles(files).withColumns({f"{role}_at": position(*tests) for role, tests in OPTIONAL_ROLES.items()})
+
+
+def select_editions(workspace: Workspace, force: bool = False, strict: bool = False) -> Release:
     """Publish, as feed_editions, the converted files that can be analysed (`editions`) and all others (`set_aside`).
 
-    A file without a year column cannot take part in the build-year tables, so it is no edition.
+    A file without a year column cannot take part in the build-year tables, so it is no edition. With `strict` it stops
+    the run instead.
     """
     converted = workspace["converted"].require("conversion")
-    if not force and (current := workspace["feed_editions"].built_from(converted=converted.token)):
-        return current
-    files = bind_roles(converted.read("files")).withColumns(
+    files = _with_all_roles(converted.read("files")).withColumns(
         {
-            "present_columns": bound_roles(),
+            "present_columns": bound_roles(ALL_ROLES),
             "outcome": F.expr("if(outcome = 'converted' AND year_built_at IS NULL, 'no_year_column', outcome)"),
         }
     )
+    if strict:
+        require_year_column(files.where("outcome = 'no_year_column'").select("feed_id", "file_name"))
+    if not force and (current := workspace["feed_editions"].built_from(converted=converted.token)):
+        return current
     with workspace["feed_editions"].publish(converted=converted.token) as release:
         release.write_all(
             {
@@ -116,11 +129,16 @@ def select_editions(workspace: Workspace, force: bool = False) -> Release:
     return release
 
 
-def feed_panel(workspace: Workspace, force: bool = False) -> Panel:
-    """The converted files as a panel in which each feed is a series of its own."""
-    editions = select_editions(workspace, force).read("editions")
-    cells = [column if column in ROLES else f"string(NULL) AS {column}" for column in CELL_COLUMNS]
-    listings = harmonize(converted_blocks(workspace["converted"].require("conversion"))).selectExpr(
-        "feed_id", "source_csv", "row_id", *cells, "key_kind", "server_key", "build_year", "cpu_text"
+def feed_panel(workspace: Workspace, force: bool = False, strict: bool = False) -> Panel:
+    """The converted files as a panel in which each feed is a series of its own.
+
+    Beside its cell columns, a listing keeps its file's `header` and all its `cells`, so no unknown column is lost.
+    """
+    editions = select_editions(workspace, force, strict).read("editions")
+    blocks = _with_all_roles(converted_blocks(workspace["converted"].require("conversion")))
+    listings = harmonize(blocks.withColumn("gpu_places", gpu_search_places())).select(
+        *("feed_id", "source_csv", "row_id", "key_kind", "server_key", "build_year", "cpu_text", "header", "cells"),
+        *[F.expr(f"get(cells, {column}_at) AS {column}") for column in CELL_COLUMNS],
+        mentions_amd_gpu([F.expr("transform(gpu_places, place -> cells[place])")]).alias("mentions_gpu"),
     )
     return Panel.of(editions, listings, scope=["feed_id"])

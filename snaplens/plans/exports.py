@@ -17,7 +17,7 @@ from snaplens.sources import csv_files
 from snaplens.sources.raw_files import file_heads, usable_blocks
 from snaplens.sources.releases import Release
 from snaplens.sources.scratch import materialize
-from snaplens.sources.tables import CELL_COLUMNS, literal_path
+from snaplens.sources.tables import CELL_COLUMNS
 
 HARMONIZED_COLUMNS = (
     *("feed_id", "source_csv", "row_no", "list_edition", "source_list", "server_key", "build_year"),
@@ -63,49 +63,68 @@ def _with_export_order(bound: DataFrame) -> DataFrame:
 
 
 def _in_export_order(values: str, provenance: str) -> str:
-    return f"transform(front, i -> {values}[i]) || array({provenance}) || transform(back, i -> {values}[i]) AS {values}"
+    return f"transform(front, i -> {values}[i]) || array({provenance}) || transform(back, i -> {values}[i])"
 
 
-def export_cohort_files(raw_files: DataFrame, workspace: Workspace) -> Release:
-    """Write each usable file's cohort with all its own columns, under csv/feed_id=.../amd_csv=..., and a `manifest`."""
-    blocks = materialize(usable_blocks(raw_files).withColumn("amd_csv", cohort_file_name("source_csv")))
-    file = ["file_id", "feed_id", "amd_csv"]
-    headers = _with_export_order(bind_roles(file_heads(blocks))).selectExpr(
-        *file, _in_export_order("header", "'source_file', 'source_list'")
-    )
-    listings = harmonize(_with_export_order(bind_roles(blocks))).where(has_amd_generation())
-    exported = listings.selectExpr(*file, "server_key", "row_no", _in_export_order("cells", "source_csv, source_list"))
-    members = materialize(first_rows(exported, ["file_id", "server_key"], "row_no"))
-    manifest = headers.join(members.groupBy("file_id").count(), "file_id", "left").selectExpr(
-        *file, "coalesce(count, 0) AS amd_server_count", "array_join(header, '|') AS column_order"
+def cohort_blocks(blocks: DataFrame) -> DataFrame:
+    """Each decoded file's cohort, with all its columns and the summary ones first, as the blocks of its amd_csv.
+
+    A header that repeats an earlier one gains the first of .1, .2 and so on that no other has.
+    """
+    numbered = "transform(sequence(1, size(stamped)), n -> name || '.' || n)"
+    unique = f"""aggregate(stamped, CAST(array() AS array<string>), (names, name) -> array_append(names,
+        if(array_contains(names, name), array_except({numbered}, names || stamped)[0], name)))"""
+    laid_out = (
+        _with_export_order(bind_roles(blocks))
+        .withColumn("amd_csv", cohort_file_name("source_csv"))
+        .withColumn("stamped", F.expr(_in_export_order("header", "'source_file', 'source_list'")))
+        .withColumn("stamped", F.expr(unique))
     )
+    file = ["file_id", "feed_id", "source_csv", "amd_csv", "modified_at", "stamped AS header"]
+    heads = file_heads(laid_out).selectExpr(*file, "0L AS first_row_no", "array() AS rows")
+    row = f"array({_in_export_order('cells', 'source_csv, source_list')}) AS rows"
+    listings = harmonize(laid_out).where(has_amd_generation())
+    exported = listings.selectExpr(*file, "server_key", "row_no + 1 AS first_row_no", row)
+    return heads.unionByName(first_rows(exported, ["file_id", "server_key"], "first_row_no").drop("server_key"))
+
+
+def export_cohort_files(raw_files: DataFrame, workspace: Workspace) -> Release:
+    """Write each usable file's `cohort_blocks` as CSV, and a `manifest` with its size, its columns and its csv_path."""
+    members, file = materialize(cohort_blocks(materialize(usable_blocks(raw_files)))), ["feed_id", "amd_csv"]
     with workspace["cohort_files"].publish() as release:
+        manifest = (
+            members.groupBy("file_id", *file, "header")
+            .agg(F.expr("sum(size(rows)) AS amd_server_count"))
+            .withColumn("column_order", F.array_join("header", "|"))
+            .withColumn("csv_path", csv_files.table_path(release.path("csv"), file))
+        )
         writes = [
-            partial(release.write, "manifest", manifest),
-            partial(csv_files.write_whole_files, headers, members, release.path("csv"), ["feed_id", "amd_csv"]),
+            partial(release.write, "manifest", manifest.drop("header")),
+            partial(csv_files.write_whole_files, members, release.add_folder("csv"), file),
         ]
         concurrently(workspace.spark, writes)
     return release
 
 
 def export_editions(panel: Panel, workspace: Workspace) -> Release:
-    """Write each edition as CSV with the columns that its file has, in row order, under csv/source_csv=...
+    """Write each edition as CSV with the columns that its file has, in row order.
 
-    The table `editions` gives each one's folder and header.
+    The table `editions` gives each one's header and csv_path.
     """
-    layouts = panel.editions.select(
-        "source_csv",
-        csv_files.path_name("source_csv").alias("folder"),
-        F.array_intersect("present_columns", F.lit(list(CELL_COLUMNS))).alias("header"),
+    names = F.lit(list(CELL_COLUMNS))
+    layouts = panel.editions.select("source_csv", F.array_intersect("present_columns", names).alias("header"))
+    places = F.transform("header", lambda column: F.array_position(names, column) - 1)
+    rows = (
+        panel.rows.select("source_csv", "row_id", F.array(*CELL_COLUMNS).alias("all_cells"))
+        .join(layouts.withColumn("places", places), "source_csv")
+        .selectExpr("source_csv", "header", "row_id", "transform(places, place -> all_cells[place]) AS cells")
+        .unionByName(layouts, allowMissingColumns=True)
     )
-    places = F.transform("header", lambda column: F.array_position(F.lit(list(CELL_COLUMNS)), column) - 1)
-    headers = layouts.withColumn("places", places)
-    rows = panel.rows.select("source_csv", "row_id", F.array(*CELL_COLUMNS).alias("all_cells"))
-    own_cells = "transform(places, place -> all_cells[place])"
     with workspace["editions_csv"].publish() as release:
+        located = layouts.withColumn("csv_path", csv_files.table_path(release.path("csv"), ["source_csv"]))
         writes = [
-            partial(csv_files.write_split_files, headers, rows, own_cells, release.path("csv"), "source_csv"),
-            partial(release.write, "editions", layouts.hint("rebalance")),
+            partial(csv_files.write_split_files, rows, release.add_folder("csv"), "source_csv"),
+            partial(release.write, "editions", located.hint("rebalance")),
         ]
         concurrently(workspace.spark, writes)
     return release
@@ -113,16 +132,14 @@ def export_editions(panel: Panel, workspace: Workspace) -> Release:
 
 def measure_export(release: Release) -> DataFrame:
     """Read an `export_editions` release back with Spark's CSV reader, and count each edition's rows, cells and text."""
-    fields = [f"field_{place}" for place in range(len(CELL_COLUMNS))]
-    schema = ", ".join(f"{column} string" for column in [*fields, "source_csv"])
-    reader = release.series.spark.read.schema(schema).options(**csv_files.CSV_READ_OPTIONS)
     measured = (
-        reader.csv(literal_path(release.path("csv")))
+        csv_files.read_tables(release.series.spark, release.path("csv"), "source_csv string")
         .groupBy(F.expr("source_csv AS folder"))
         .agg(
             F.expr("count(*) AS row_count"),
-            F.expr(f"{' + '.join(f'count({field})' for field in fields)} AS filled_cells"),
-            F.expr(f"sum(length(concat_ws('', {', '.join(fields)}))) AS char_count"),
+            F.expr("sum(size(array_compact(cells))) AS filled_cells"),
+            F.expr("sum(length(concat_ws('', cells))) AS char_count"),
         )
     )
-    return release.read("editions").join(measured, "folder", "left").fillna(0).drop("folder", "header")
+    editions = release.read("editions").select("source_csv", csv_files.folder_name("source_csv").alias("folder"))
+    return editions.join(measured, "folder", "left").fillna(0).drop("folder")

@@ -1,8 +1,9 @@
-"""The jobs that run before any analysis: planning downloads, and sorting out unsound listings."""
+"""The jobs that run before any analysis: planning downloads, sorting out unsound listings, and filling gaps."""
 
 from pyspark.sql import DataFrame
 
 from snaplens.operators.acquisition import check_feeds, download_plan
+from snaplens.operators.completion import complete_listings
 from snaplens.operators.quality import with_problems
 from snaplens.panel import Panel
 from snaplens.plans.workspace import Workspace
@@ -32,3 +33,10 @@ def quarantine_listings(panel: Panel, workspace: Workspace) -> Release:
     with workspace["validation"].publish() as release:
         release.write("listings", checked, partition_by=["verdict"])
     return release
+
+
+def publish_completed(panel: Panel, workspace: Workspace) -> Release:
+    """Publish all `listings` with the columns that their edition lacks filled in, and the donor of each such cell."""
+    with workspace["completed"].publish() as release:
+        release.write("listings", complete_listings(panel))
+    return release

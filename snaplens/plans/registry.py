@@ -1,6 +1,6 @@
 """One current record per system, kept up to date as editions are delivered in any order.
 
-Beside each value the registry stores the place of the edition that it came from. A late delivery of an old edition
+Beside each value the registry stores its *place*: the date and name of its edition. A late delivery of an old edition
 therefore loses against newer values, and no edition is ever read twice.
 """
 
@@ -19,21 +19,18 @@ _PLACES = ("first_place", "last_place", *[f"{column}_place" for column in REGIST
 
 def _records(deliveries: Panel) -> DataFrame:
     """Each system of each edition as a registry record of its own."""
-    return deliveries.systems(*REGISTRY_COLUMNS).rows.selectExpr(
+    place = "(list_edition, source_csv)"
+    systems = deliveries.by_edition(deliveries.systems(*REGISTRY_COLUMNS).rows, "server_key", *REGISTRY_COLUMNS)
+    return systems.selectExpr(
         "server_key",
         "1L AS edition_count",
-        "edition_seq AS first_place",
-        "edition_seq AS last_place",
+        f"{place} AS first_place",
+        f"{place} AS last_place",
         *REGISTRY_COLUMNS,
-        *[f"if({column} IS NULL, NULL, edition_seq) AS {column}_place" for column in REGISTRY_COLUMNS],
+        *[f"if({column} IS NULL, NULL, {place}) AS {column}_place" for column in REGISTRY_COLUMNS],
     )
 
 
-def _renumbered(records: DataFrame, new_places: dict[int, int]) -> DataFrame:
-    lookup = f"map({', '.join(f'{old:d}, {new:d}' for old, new in new_places.items())})::map<int, int>"
-    return records.withColumns({column: F.expr(f"try_element_at({lookup}, {column})") for column in _PLACES})
-
-
 def _combined(records: DataFrame) -> DataFrame:
     combined = records.groupBy(key_hash(["server_key"]), "server_key").agg(
         F.expr("sum(edition_count) AS edition_count"),
@@ -50,34 +47,25 @@ def merge_into_registry(deliveries: Panel, workspace: Workspace, rebuild: bool =
     An edition that was merged before is skipped. Values cannot be taken back, so after a file has been corrected,
     pass all editions with `rebuild`.
     """
-    if not deliveries.in_memory:
-        raise ValueError("A registry covers a single series whose catalog fits in memory")
     previous = None if rebuild else workspace["registry"].current()
-    known = [tuple(edition) for edition in previous.facts["editions"]] if previous else []
-    delivered = deliveries.editions.select("edition_seq", "list_edition", "source_csv").collect()
-    fresh = {row.edition_seq: row[1:] for row in delivered if row[1:] not in known}
-    if previous and not fresh:
-        return previous
-
-    editions = sorted([*known, *fresh.values()])
-    place = {edition: number for number, edition in enumerate(editions, start=1)}
-    arrivals = _records(deliveries.only(F.col("edition_seq").isin(*fresh)))
-    records = _renumbered(arrivals, {seq: place[edition] for seq, edition in fresh.items()})
+    editions, records = deliveries.editions.select("source_csv"), _records(deliveries)
     if previous:
-        shifted = {old: place[edition] for old, edition in enumerate(known, start=1)}
-        records = records.unionByName(_renumbered(previous.read("records"), shifted))
-    with workspace["registry"].publish(editions=editions) as release:
-        release.write("records", _combined(records))
+        known = previous.read("editions")
+        fresh = deliveries.restricted_to(deliveries.editions.join(known, "source_csv", "left_anti"))
+        if fresh.editions.isEmpty():
+            return previous
+        editions, records = editions.union(known).distinct(), _records(fresh).unionByName(previous.read("records"))
+    with workspace["registry"].publish() as release:
+        release.write_all({"records": _combined(records), "editions": editions})
     return release
 
 
 def read_registry(release: Release) -> DataFrame:
     """Each system's first and last edition, how many list it, and the latest known value of each registry column."""
-    names = F.lit([name for _, name in release.facts["editions"]]).cast("array<string>")
-    return release.read("records").select(
+    return release.read("records").selectExpr(
         "server_key",
-        F.element_at(names, F.col("first_place")).alias("first_csv"),
-        F.element_at(names, F.col("last_place")).alias("last_csv"),
-        F.expr("int(edition_count) AS edition_count"),
+        "first_place.source_csv AS first_csv",
+        "last_place.source_csv AS last_csv",
+        "int(edition_count) AS edition_count",
         *REGISTRY_COLUMNS,
     )

@@ -1,26 +1,30 @@
 """The report phase: the data behind the nine pages of the report, as named tables."""
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, replace
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from snaplens.errors import StaleInputError
+from snaplens.functions.detection import AMD_WORD
 from snaplens.functions.labels import MODEL_FAMILIES
 from snaplens.functions.rules import RulePack
 from snaplens.operators import accelerators, trends
-from snaplens.operators.cohort import gpu_listings
+from snaplens.operators.cohort import is_gpu_listing
 from snaplens.operators.counting import count_by
 from snaplens.operators.leaderboards import amd_leaderboards
-from snaplens.operators.years import YearWindow
+from snaplens.operators.lookup import Lookup
+from snaplens.operators.ordered import key_hash
+from snaplens.operators.years import YearWindow, with_years
 from snaplens.panel import Panel
 from snaplens.plans.cohort_phase import stored_cohort
 from snaplens.plans.workspace import Workspace
 from snaplens.session import concurrently
 from snaplens.sources.releases import Release
-from snaplens.sources.scratch import as_table, materialize
 
 Dataset = Callable[[], DataFrame]
 
@@ -43,6 +47,20 @@ REPORT_PAGES = {
     "accelerator_model_breakdown": 9,
 }
 
+# The datasets that are drawn as lines or bars over the editions, each with SQL for the name of a row's series.
+_TREND_CATEGORIES = {
+    "cohort_growth": "'all'",
+    "gpu_system_growth": "'all'",
+    "build_year_trends": "population || ':' || build_year",
+    "country_trend": "country",
+    "interconnect_trend": "interconnect_family",
+    "year_interconnect_trend": "combo_label",
+    "accelerator_share_growth": "population || ':' || accelerator_vendor",
+    "cpu_vendor_trend": "processor_technology_vendor",
+    "gpu_vendor_trend": "gpu_vendor",
+    "manufacturer_trend": "manufacturer_group",
+}
+
 _RULE_SETS = (
     "cpu_vendor",
     "accelerator_vendor",
@@ -52,28 +70,46 @@ _RULE_SETS = (
 )
 
 
-def _tallied(panel: Panel, rules: RulePack) -> Panel:
-    """All systems, counted by the cells that the market pages label."""
-    cells = sorted(rules.targets(*_RULE_SETS) | {"accelerator", "manufacturer", "has_manufacturer"})
-    systems = panel.systems(*cells)
-    return systems.with_rows(as_table(count_by(systems, *cells)))
+def _stored_tally(panel: Panel, counts: DataFrame) -> Panel:
+    """Counts of systems as a panel. If they prove small they become one partition, and nothing after it shuffles."""
+    stored = Lookup.of(counts)
+    return replace(panel, rows=stored.table.coalesce(1) if stored.is_small else stored.table, unique=True)
 
 
-def _gpu_keys(panel: Panel) -> Panel:
-    keys = gpu_listings(panel).rows.select(*panel.edition, "last_seq", "server_key", "row_id", "build_year")
-    return panel.with_rows(materialize(keys))
+def _tally_systems(panel: Panel, years: DataFrame, cells: list[str]) -> Panel:
+    """All systems from one scan, counted by the cells of their first listing, has_gpu, and the GPU's build_year.
 
+    That year is the one of the system's first GPU listing within the years of the report.
+    """
+    keys = [*panel.edition, "server_key"]
+    systems = (
+        with_years(panel, years)
+        .rows.withColumns({"first": F.struct("row_id", *cells), "has_gpu": is_gpu_listing(panel)})
+        .withColumn("gpu", F.expr("if(has_gpu AND array_contains(years, build_year), (row_id, build_year), NULL)"))
+        .groupBy(key_hash(keys), *keys)
+        .agg(F.min("first").alias("first"), F.max("has_gpu").alias("has_gpu"), F.min("gpu").alias("gpu"))
+        .select(*panel.edition, "first.*", "has_gpu", "gpu.build_year")
+    )
+    return _stored_tally(panel, count_by(panel.with_rows(systems), *cells, "has_gpu", "build_year"))
 
-def _datasets(panel: Panel, members: Panel, year_tables: Release, rules: RulePack) -> dict[str, Dataset]:
-    """How to compute each dataset, slowest first. The listings are reduced once to narrow tables that they share."""
-    window = YearWindow(**year_tables.facts["window"])
-    reductions = [partial(_tallied, panel, rules), partial(_tallied, members, rules), partial(_gpu_keys, panel)]
-    systems, cohort_systems, gpu = concurrently(panel.rows.sparkSession, reductions)
-    populations = trends.as_populations(systems, {"cohort": cohort_systems.rows, "all": systems.rows})
 
-    gpu_years = materialize(trends.year_counts_within(gpu, year_tables.read("year_window")))
-    cohort_years = panel.place(year_tables.read("edition_build_year_counts")).select(*gpu_years.columns)
-    year_counts = trends.as_populations(panel, {"cohort": cohort_years, "gpu": gpu_years})
+def _tally_cohort(members: Panel, cells: list[str]) -> Panel:
+    return _stored_tally(members, count_by(members, *cells, "build_year", "country", "interconnect_family"))
+
+
+def _datasets(panel: Panel, stored: Panel, year_tables: Release, rules: RulePack) -> dict[str, Dataset]:
+    """How to compute each dataset, slowest first. The listings and the cohort are each reduced once, to counts."""
+    window = YearWindow(**year_tables.facts["window"])
+    cells = sorted(rules.targets(*_RULE_SETS) | {"accelerator", "manufacturer", "has_manufacturer"})
+    tallies = [
+        partial(_tally_systems, panel, year_tables.read("year_window"), cells),
+        partial(_tally_cohort, stored, sorted(rules.targets("accelerator_vendor") | {"accelerator"})),
+    ]
+    systems, members = concurrently(panel.rows.sparkSession, tallies)
+    populations = trends.as_populations(systems, {"cohort": members.rows, "all": systems.rows})
+    gpu = systems.where("has_gpu")
+    by_year = {"cohort": trends.year_counts(members, window), "gpu": trends.year_counts(gpu, window)}
+    year_counts = trends.as_populations(systems, by_year)
     return {
         "interconnect_trend": partial(trends.interconnect_trend, members),
         "accelerator_model_breakdown": partial(accelerators.model_breakdown, systems, rules),
@@ -85,7 +121,7 @@ def _datasets(panel: Panel, members: Panel, year_tables: Release, rules: RulePac
         "accelerator_vendor_matrix": partial(accelerators.vendor_matrix, populations, rules),
         "build_year_trends": partial(trends.year_trend, year_counts),
         "latest_build_year_counts": partial(trends.newest_year_counts, year_counts),
-        "cohort_growth": partial(trends.growth, cohort_systems),
+        "cohort_growth": partial(trends.growth, members),
         "gpu_system_growth": partial(trends.growth, gpu, "amd_gpu_count"),
         "top_countries": partial(trends.top_countries, members, window),
         "cpu_vendor_trend": partial(trends.cpu_vendor_trend, systems, rules),
@@ -93,16 +129,30 @@ def _datasets(panel: Panel, members: Panel, year_tables: Release, rules: RulePac
     }
 
 
-def _check_same_state(panel: Panel, members: Panel) -> None:
+def _same_state(panel: Panel, members: Panel) -> bool:
     version = [*panel.edition, "last_seq", "source_csv", "modified_at", "present_columns"]
-    both = panel.editions.select(*version).union(members.editions.select(*version))
-    if not both.groupBy(*version).count().where("count <> 2").isEmpty():
-        raise StaleInputError("The editions have changed since the cohort was built; run the cohort phase first")
+    one, other = panel.editions.select(*version), members.editions.select(*version)
+    if panel.in_memory and members.in_memory:
+        return sorted(one.collect()) == sorted(other.collect())
+    return one.union(other).groupBy(*version).count().where("count <> 2").isEmpty()
+
+
+def _facts(year_tables: Release, rules: RulePack) -> dict[str, str]:
+    return {"year_tables": year_tables.token, "rules": hashlib.sha256(repr(rules.rules).encode()).hexdigest()}
+
+
+def report_is_current(catalog: Panel, rules: RulePack, workspace: Workspace, window: YearWindow) -> bool:
+    """Whether all three phases of a single list are up to date. The rows of the panel are not looked at."""
+    cohort = workspace["cohort"].built_from(scope=catalog.scope, pattern=AMD_WORD, renumber=False)
+    year_tables = cohort and workspace["year_tables"].built_from(cohort=cohort.token, window=asdict(window))
+    report = year_tables and workspace["report"].built_from(**_facts(year_tables, rules))
+    return bool(report) and _same_state(catalog, stored_cohort(cohort))
 
 
 def _write_dataset(release: Release, name: str, dataset: Dataset) -> tuple[str, int, int]:
-    release.write(name, dataset())
-    return name, REPORT_PAGES[name], release.read(name).count()
+    written = Observation()
+    release.write(name, dataset().observe(written, F.count("*").alias("rows")))
+    return name, REPORT_PAGES[name], written.get["rows"]
 
 
 def _write_index(release: Release, entries: list[tuple[str, int, int]]) -> None:
@@ -122,14 +172,26 @@ def build_report(panel: Panel, rules: RulePack, workspace: Workspace, force: boo
     if year_tables.facts["cohort"] != cohort.token:
         raise StaleInputError("The cohort has changed since the year tables were built; run the build-year phase first")
     members = stored_cohort(cohort)
-    _check_same_state(panel, members)
+    if not _same_state(panel, members):
+        raise StaleInputError("The editions have changed since the cohort was built; run the cohort phase first")
 
-    facts = {"year_tables": year_tables.token, "rules": hashlib.sha256(repr(rules.rules).encode()).hexdigest()}
+    facts = _facts(year_tables, rules)
     if not force and (current := workspace["report"].built_from(**facts)):
         return current
 
-    datasets = _datasets(panel, members, year_tables, rules)
     with workspace["report"].publish(**facts) as release:
+        datasets = _datasets(panel, members, year_tables, rules)
         writes = [partial(_write_dataset, release, name, dataset) for name, dataset in datasets.items()]
         _write_index(release, concurrently(workspace.spark, writes))
     return release
+
+
+def trend_counts(report: Release, scope: Sequence[str] = ()) -> DataFrame:
+    """The counts behind all trend panels of a report in one table: dataset, source_csv, category and server_count."""
+    panels = {
+        name: report.read(name)
+        .withColumnRenamed("amd_gpu_count", "server_count")
+        .selectExpr(*scope, "source_csv", f"{category} AS category", "server_count")
+        for name, category in _TREND_CATEGORIES.items()
+    }
+    return trends.stack("dataset", panels).select(*scope, "dataset", "source_csv", "category", "server_count")

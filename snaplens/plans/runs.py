@@ -18,17 +18,29 @@ from snaplens.plans.report_phase import build_report
 from snaplens.plans.workspace import Workspace
 from snaplens.plans.year_phase import build_year_tables
 from snaplens.sources.releases import Release
+from snaplens.sources.scratch import Scratch
 
 
 def run_analysis(
-    panel: Panel, rules: RulePack, workspace: Workspace, window: YearWindow, force: bool = False, renumber: bool = False
+    panel: Panel, rules: RulePack, workspace: Workspace, window: YearWindow, force: bool = False, strict: bool = False
 ) -> Release:
-    """Build the cohort, the year tables and the report of converted editions. Returns the report."""
-    build_cohort(panel, workspace, force=force, renumber=renumber)
-    build_year_tables(workspace, window, force)
+    """Build the cohort, the year tables and the report of converted editions. Returns the report.
+
+    With `strict`, an edition without a year column stops the run.
+    """
+    build_cohort(panel, workspace, force=force)
+    build_year_tables(workspace, window, force, strict)
     return build_report(panel, rules, workspace, force)
 
 
+def build_feed_tables(workspace: Workspace, window: YearWindow, force: bool = False, strict: bool = False) -> Panel:
+    """Build the cohort and the year tables of all feeds from their converted files, and return the feeds' listings."""
+    panel = feed_panel(workspace, force, strict)
+    build_cohort(panel, workspace, force=force, renumber=True)
+    build_year_tables(workspace, window, force)
+    return panel
+
+
 def run_all(
     raw_files: DataFrame,
     rules: RulePack,
@@ -37,11 +49,16 @@ def run_all(
     force: bool = False,
     skip_conversion: bool = False,
     csv_copies: bool = True,
+    strict: bool = False,
 ) -> Release:
-    """Convert the raw files, then `run_analysis` for all feeds at once. Every table has a feed_id column."""
-    if not skip_conversion:
-        convert(raw_files, workspace, force, csv_copies)
-    return run_analysis(feed_panel(workspace, force), rules, workspace, window, force, renumber=True)
+    """Convert the raw files, then run the other phases for all feeds at once. Every table has a feed_id column.
+
+    A file without a year column is set aside, or with `strict` stops the run.
+    """
+    with Scratch():
+        if not skip_conversion:
+            convert(raw_files, workspace, force, csv_copies)
+        return build_report(build_feed_tables(workspace, window, force, strict), rules, workspace, force)
 
 
 def run_summary(workspace: Workspace) -> DataFrame:
@@ -71,8 +88,10 @@ def export_results(workspace: Workspace) -> Release:
     """Publish the current cohort, year tables and report datasets as CSV, under results_csv, for use outside Spark."""
     tables = {"cohort": summary_first(stored_cohort(workspace["cohort"].require("cohort")))}
     for phase in (workspace["year_tables"].require("set of year tables"), workspace["report"].require("report")):
-        # The years of year_window are an array, which CSV cannot hold. They are also in every window_label.
-        tables |= {name: phase.read(name) for name in phase.tables if name != "year_window"}
+        tables |= {name: phase.read(name) for name in phase.tables}
+    # CSV cannot hold an array, such as the cells of a row in its source file, so those are written as JSON.
+    for name, table in tables.items():
+        tables[name] = table.withColumns({column: F.to_json(column) for column, kind in table.dtypes if "<" in kind})
     with workspace["results_csv"].publish() as release:
         release.write_all(tables, file_format="csv")
     return release

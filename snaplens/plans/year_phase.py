@@ -7,8 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snaplens.errors import MissingColumnError
 from snaplens.operators.churn import year_transitions
 from snaplens.operators.cohort import summary_first
+from snaplens.operators.lookup import Lookup
 from snaplens.operators.trends import year_counts
 from snaplens.operators.years import YearWindow, years_with_data
 from snaplens.panel import Panel
@@ -20,18 +22,16 @@ from snaplens.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-_NAMES_IN_MESSAGE = 50
 
+def editions_without_year(panel: Panel) -> DataFrame:
+    """The series and source_csv of the editions whose file has no year column."""
+    return panel.editions.where("NOT array_contains(present_columns, 'year_built')").select(*panel.scope, "source_csv")
 
-def _editions_without_year(members: Panel, strict: bool) -> DataFrame:
-    undated = members.editions.where("NOT array_contains(present_columns, 'year_built')")
-    lacking = undated.select(*members.scope, "source_csv")
-    if names := [row.source_csv for row in lacking.take(_NAMES_IN_MESSAGE)]:
-        message = f"Editions without a year_built column: {', '.join(names)}"
-        if strict:
-            raise ValueError(message)
-        logger.warning(message)
-    return lacking
+
+def require_year_column(lacking: DataFrame) -> None:
+    """Fail if there are any files without a year column, naming each by the columns of its row."""
+    if names := sorted("/".join(map(str, file)) for file in lacking.toLocalIterator()):
+        raise MissingColumnError(f"Editions without a year_built column: {', '.join(names)}")
 
 
 def build_year_tables(workspace: Workspace, window: YearWindow, force: bool = False, strict: bool = False) -> Release:
@@ -41,12 +41,17 @@ def build_year_tables(workspace: Workspace, window: YearWindow, force: bool = Fa
     with data. Editions that lack a year column are logged and listed in a table; with `strict` they stop the run.
     """
     source = workspace["cohort"].require("cohort")
+    members = stored_cohort(source)
+    lacking = editions_without_year(members)
+    if not lacking.isEmpty():
+        if strict:
+            require_year_column(lacking)
+        logger.warning("Some editions have no year_built column; the table editions_without_year lists them")
+
     facts = {"cohort": source.token, "window": asdict(window)}
     if not force and (current := workspace["year_tables"].built_from(**facts)):
         return current
 
-    members = stored_cohort(source)
-    lacking = _editions_without_year(members, strict)
     counts = materialize(year_counts(members, window))
     years = materialize(years_with_data(members.with_rows(counts), window))
     tables = {
@@ -66,7 +71,7 @@ def _write_latest_systems(release: Release, recent: Panel, years: DataFrame) ->
     labels = years.selectExpr(*recent.scope, "array_join(years, '_') AS window_label")
     if recent.scope:
         # Each series has its own years, so the label becomes the name of a partition folder.
-        release.write("latest_systems", systems.join(labels, list(recent.scope)))
+        release.write("latest_systems", Lookup.of(labels).attach(systems, recent.scope))
         release.write("latest_systems_by_window", release.read("latest_systems"), partition_by=["window_label"])
     else:
         label = labels.first().window_label

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snaplens.operators import layouts
 from snaplens.operators.layouts import Overrides
-from snaplens.plans import exports
+from snaplens.plans import exports, working_store
 from snaplens.plans.conversion import convert
 from snaplens.plans.workspace import Workspace
 from snaplens.sources.raw_files import catalog, scan_cells, usable_blocks
@@ -60,4 +60,16 @@ def harmonize_editions(spark: SparkSession, data_dir: str, output_dir: str | Non
 def export_cohort_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each file's AMD processor systems as CSV with the summary columns first, and return the manifest."""
     release = exports.export_cohort_files(read_table(spark, data_dir, "raw_files"), Workspace(spark, output_dir))
-    return release.read("manifest")
+    return release.read("manifest").drop("csv_path")
+
+
+def repair_working_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rewrite the converted and cohort files that are missing or stale, and measure all of them as read back.
+
+    A new store starts with the files that working_files lists.
+    """
+    blocks = working_store.output_blocks(read_table(spark, data_dir, "raw_files"))
+    workspace = Workspace(spark, output_dir)
+    if workspace["working_files"].current() is None:
+        working_store.adopt(blocks, read_table(spark, data_dir, "working_files"), workspace)
+    return working_store.measure_outputs(working_store.repair(blocks, workspace))

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from snaplens.functions import labels
 from snaplens.functions.rules import RulePack
 from snaplens.operators import rule_audit, trends
-from snaplens.operators.labelling import label_rows
+from snaplens.operators.labelling import cells_read, label_rows
 from snaplens.operators.years import YearWindow
 from snaplens.queries.inputs import ANCHOR_YEAR, load_panel, load_rules
+from snaplens.sources.scratch import materialize
 from snaplens.sources.tables import read_table
 
 
@@ -22,9 +23,11 @@ def label_accelerators(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_cpu_maker_interconnect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's CPU vendor, manufacturer group and interconnect family."""
     rules = load_rules(spark, data_dir)
-    labelled = listings = load_panel(spark, data_dir).rows
-    for label in (labels.cpu_vendor(rules), labels.manufacturer_group(rules), labels.interconnect_family()):
-        labelled = label_rows(labelled, label, vocabulary=listings)
+    wanted = labels.cpu_vendor(rules), labels.manufacturer_group(rules), labels.interconnect_family()
+    labelled = load_panel(spark, data_dir).rows
+    vocabulary = materialize(labelled.select(*cells_read(*wanted)).distinct())
+    for label in wanted:
+        labelled = label_rows(labelled, label, vocabulary=vocabulary)
     return labelled.select("row_id", "cpu_vendor", "manufacturer_group", "interconnect_family")
 
 

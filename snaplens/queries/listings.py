@@ -9,9 +9,10 @@ from snaplens.functions.numbers import number
 from snaplens.operators import quality
 from snaplens.operators.cohort import cohort_listings, gpu_evidence, with_provenance
 from snaplens.operators.counting import fill_editions
+from snaplens.operators.completion import FILLABLE_COLUMNS
 from snaplens.operators.years import YearWindow
 from snaplens.plans.exports import export_editions, measure_export
-from snaplens.plans.intake import quarantine_listings
+from snaplens.plans.intake import publish_completed, quarantine_listings
 from snaplens.plans.workspace import Workspace
 from snaplens.queries.inputs import ANCHOR_YEAR, load_panel, load_rules
 
@@ -84,3 +85,12 @@ def cohort_definition_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_editions_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export every edition as CSV with its own columns, and return what is found on reading it back."""
     return measure_export(export_editions(load_panel(spark, data_dir), Workspace(spark, output_dir)))
+
+
+def fill_lacking_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Complete the columns that an edition lacks from the system's nearest other edition, and return those cells."""
+    completed = publish_completed(load_panel(spark, data_dir), Workspace(spark, output_dir)).read("listings")
+    cell = " ".join(f"WHEN '{column}' THEN {column}" for column in FILLABLE_COLUMNS)
+    return completed.selectExpr("*", "explode(donors) AS (column_name, donor_csv)").selectExpr(
+        "row_id", "column_name", "source_csv", "donor_csv", f"CASE column_name {cell} END AS cell"
+    )

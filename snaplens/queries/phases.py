@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snaplens.functions.detection import AMD_TEXT
+from snaplens.functions.detection import AMD_TEXT, AMD_WORD
 from snaplens.operators.counting import count_by, fill_editions
+from snaplens.operators.trends import stack
 from snaplens.operators.years import YearWindow
 from snaplens.plans import cohort_phase, refresh, report_phase, runs, year_phase
+from snaplens.plans.conversion import convert
 from snaplens.plans.edition_store import stored_panel
 from snaplens.plans.workspace import Workspace
 from snaplens.queries.inputs import ANCHOR_YEAR, load_panel, load_rules
+from snaplens.sources.scratch import Scratch
 from snaplens.sources.tables import read_table
 
 
@@ -30,15 +33,17 @@ def build_year_tables(
     output_dir: str | None = None,
     anchor_year: int = ANCHOR_YEAR,
     force: bool = False,
+    strict: bool = True,
 ) -> DataFrame:
     """Write the year tables of the cohort stored in output_dir, and return the latest edition's recent systems.
 
-    Without an output_dir there is no earlier run to build on, so the cohort phase is run first.
+    Without an output_dir there is no earlier run to build on, so the cohort phase is run first. Editions without a
+    year column stop the job, unless `strict` is turned off.
     """
     workspace = Workspace(spark, output_dir)
     if output_dir is None:
         cohort_phase.build_cohort(load_panel(spark, data_dir), workspace)
-    latest = year_phase.build_year_tables(workspace, YearWindow(anchor_year), force).read("latest_systems")
+    latest = year_phase.build_year_tables(workspace, YearWindow(anchor_year), force, strict).read("latest_systems")
     cells = ("list_rank", "system_name", "site", "country", "build_year", "processor", "processor_generation", "rmax")
     return latest.select("server_key", "row_id", *cells, "source_file", "source_list", "window_label")
 
@@ -57,11 +62,16 @@ def build_report_datasets(
 
 
 def run_analysis_phases(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, anchor_year: int = 2024, force: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    anchor_year: int = 2024,
+    force: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Run the cohort, build-year and report phases for one anchor year, and return a summary per edition."""
     panel, rules, workspace = load_panel(spark, data_dir), load_rules(spark, data_dir), Workspace(spark, output_dir)
-    runs.run_analysis(panel, rules, workspace, YearWindow(anchor_year), force)
+    runs.run_analysis(panel, rules, workspace, YearWindow(anchor_year), force, strict)
     return runs.run_summary(workspace)
 
 
@@ -72,25 +82,59 @@ def run_all_from_raw_files(
     anchor_year: int = ANCHOR_YEAR,
     force: bool = False,
     skip_conversion: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Take every feed from its raw files to its cohort, year tables and report, and return the feeds' transitions."""
     raw_files, workspace = read_table(spark, data_dir, "raw_files"), Workspace(spark, output_dir)
-    runs.run_all(raw_files, load_rules(spark, data_dir), workspace, YearWindow(anchor_year), force, skip_conversion)
+    rules, window = load_rules(spark, data_dir), YearWindow(anchor_year)
+    runs.run_all(raw_files, rules, workspace, window, force, skip_conversion, strict=strict)
     return workspace["year_tables"].require("set of year tables").read("edition_transitions")
 
 
+def build_feed_system_tables(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    anchor_year: int = ANCHOR_YEAR,
+    strict: bool = False,
+) -> DataFrame:
+    """Store every feed's cohort and latest systems with all their source columns, and return the stored cells."""
+    workspace = Workspace(spark, output_dir)
+    with Scratch():
+        convert(read_table(spark, data_dir, "raw_files"), workspace, csv_copies=False)
+        runs.build_feed_tables(workspace, YearWindow(anchor_year), strict=strict)
+    tables = {
+        "cohort": cohort_phase.stored_cohort(workspace["cohort"].require("cohort")).rows,
+        "latest_systems": workspace["year_tables"].require("set of year tables").read("latest_systems"),
+    }
+    cells = stack("table_name", tables).selectExpr("*", "posexplode(cells) AS (column_no, cell)")
+    return cells.selectExpr(
+        "feed_id", "table_name", "source_csv", "row_id AS row_no", "column_no", "header[column_no] AS header", "cell"
+    )
+
+
+def build_feed_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, anchor_year: int = ANCHOR_YEAR
+) -> DataFrame:
+    """Publish every feed's report from its raw files, and return the counts behind its trend panels."""
+    raw_files, rules = read_table(spark, data_dir, "raw_files"), load_rules(spark, data_dir)
+    report = runs.run_all(raw_files, rules, Workspace(spark, output_dir), YearWindow(anchor_year), csv_copies=False)
+    return report_phase.trend_counts(report, ["feed_id"])
+
+
 def refresh_changed_editions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, force: bool = False
 ) -> DataFrame:
     """Merge re-delivered files into the stored listings and cohort, and return what became of every edition.
 
-    The editions are loaded first if nothing is stored yet, or if forced.
+    The editions are loaded first if nothing is stored yet. Then the winning version of every file is stored, whether
+    it comes from the editions or from a reissue, unless that version is there already.
     """
     loaded, workspace = load_panel(spark, data_dir), Workspace(spark, output_dir)
-    if force or workspace["listings"].current() is None:
-        refresh.load_editions(loaded, workspace, force)
+    if workspace["listings"].current() is None:
+        refresh.load_editions(loaded, workspace)
     reissues, rows = _reissues(spark, data_dir)
-    merged = stored_panel(refresh.merge_reissues(reissues, rows, workspace))
+    merged = stored_panel(refresh.load_editions(refresh.with_reissues(loaded, reissues, rows), workspace, force))
     return (
         fill_editions(merged, count_by(merged))
         .join(workspace["cohort"].require("cohort").read("manifest"), "source_csv")
@@ -121,13 +165,16 @@ def refresh_transitions_after_backfill(
 
 
 def rebuild_after_rule_change(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pattern: str = AMD_TEXT
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pattern: str = AMD_TEXT,
+    old_pattern: str = AMD_WORD,
 ) -> DataFrame:
     """Rebuild the stored cohort under another detection pattern, and return the effect on every edition.
 
-    The cohort is stored under the usual pattern beforehand if there is none yet.
+    The cohort is first brought up to date under the old pattern, so the effect is that of the rule and nothing else.
     """
     panel, workspace = load_panel(spark, data_dir), Workspace(spark, output_dir)
-    if workspace["cohort"].current() is None:
-        cohort_phase.build_cohort(panel, workspace)
+    cohort_phase.build_cohort(panel, workspace, old_pattern)
     return cohort_phase.change_rule(panel, workspace, pattern).read("effect")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -34,9 +35,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, so that small ones do not leave the cluster idle.
 
-    They stay in the caller's job group, so cancelling that cancels them.
+    They stay in the caller's job group, so cancelling that cancels them, and in its open `Scratch`.
     """
     inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheriting(action) if callable(inheriting) else action) for action in actions]
+        actions = map(inheriting, actions) if callable(inheriting) else actions
+        futures = [pool.submit(copy_context().run, action) for action in actions]
         return [future.result() for future in futures]

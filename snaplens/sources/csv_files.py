@@ -1,19 +1,20 @@
 """CSV that other tools can read and that loses nothing: a header, quoted cells, and their text exactly as it is.
 
-Spark's CSV writer gives all the files of a job the same columns. Editions each have their own, so their records are
-put together by expressions and written as lines of text, which lets one job export any number of layouts.
+Spark's CSV writer gives all the files of a job the same number of columns, while list files each have their own. So a
+header is written as an ordinary first record, and there is one job per *width*, however many files and layouts there
+are. On every kind of storage a table becomes the folder `width=N/<key>=<value>/...`, whose parts end in `.csv`.
 """
 
-import uuid
-from collections.abc import Iterator, Sequence
-from itertools import groupby
-from pathlib import Path
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snaplens.session import concurrently
 from snaplens.sources.file_system import FileSystem
+from snaplens.sources.scratch import Scratch, store
+from snaplens.sources.tables import literal_path
 
 # By default Spark escapes with backslashes, trims cells when writing, and ends a record at any line break.
 CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -21,73 +22,98 @@ _DIALECT = {**CSV_QUOTING, "header": True, "lineSep": "\n"}
 CSV_WRITE_OPTIONS = {**_DIALECT, "quoteAll": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 CSV_READ_OPTIONS = {**_DIALECT, "multiLine": True}
 
-# What cannot stand in a path as it is, and how much of the 255 bytes that file systems allow a name may take.
-_UNSAFE_CHARACTER = r"""[\p{Cntrl}"#%'*/:=?\\{\[\]^]"""
-_MAX_NAME_BYTES = 200
+# What Spark writes as %XX in the name of a folder, and how much of the 255 bytes that file systems allow it may take.
+_ESCAPED_CHARACTER = r"""[\p{Cntrl}"#%'*/:=?\\{\[\]^]"""
+_MAX_NAME_BYTES = 240
 
 
-def csv_line(cells: str) -> Column:
-    """An array of cells, given as SQL, as one CSV record. Nulls are written as empty cells."""
-    return F.expr(f"""'"' || array_join(transform({cells}, cell -> replace(cell, '"', '""')), '","', '') || '"'""")
+def _escaped(name: Column) -> Column:
+    def spell(character: Column) -> Column:
+        code = F.format_string("%%%02X", F.ascii(character))
+        return F.when(character.rlike(_ESCAPED_CHARACTER), code).otherwise(character)
 
+    spelled = F.array_join(F.transform(F.split(name, ""), spell), "")
+    return F.when(name.rlike(_ESCAPED_CHARACTER), spelled).otherwise(name)
 
-def path_name(column: str) -> Column:
-    """A CSV file's name as part of a path: itself, or a harmless version with its hash if it is unsafe or too long."""
-    harmless = F.regexp_replace(column, _UNSAFE_CHARACTER, "_")
-    is_usable = (harmless == F.col(column)) & F.octet_length(column).between(1, _MAX_NAME_BYTES)
-    substitute = F.format_string("%s~%s.csv", F.substring(harmless, 1, 45), F.md5(column))
-    return F.when(is_usable, harmless).otherwise(substitute)
 
+def folder_name(column: str) -> Column:
+    """The value under which a table is filed: its name, or the name's hash if no file system would take it."""
+    fits = F.octet_length(F.regexp_replace(column, _ESCAPED_CHARACTER, "%XX")).between(1, _MAX_NAME_BYTES)
+    return F.when(fits & ~F.col(column).contains("\0"), F.col(column)).otherwise(F.sha2(column, 256))
 
-def write_whole_files(headers: DataFrame, rows: DataFrame, path: str, file: Sequence[str]) -> None:
-    """Write one CSV file per value of the `file` columns, the last of which is its name, as path/column=value/...
 
-    `headers` has a `header` for each file, and `rows` has `cells` and a row_no. On a mounted file system each is a
-    plain file. On other storage Spark's writer makes it a folder that holds one file.
+def table_path(root: str, keys: Sequence[str]) -> Column:
+    """The folder under `root` of the table with a row's `header` and keys, the last of which is its name."""
+    values = [*map(F.col, keys[:-1]), _escaped(folder_name(keys[-1]))]
+    template = "/".join(["%s", "width=%s", *[f"{key}=%s" for key in keys]])
+    return F.format_string(template, F.lit(root), F.size("header"), *values)
+
+
+def write_whole_files(blocks: DataFrame, root: str, keys: Sequence[str]) -> None:
+    """Write each table as a single file. Its blocks have the `header`, and `rows` from first_row_no on.
+
+    Every table needs a block whose first_row_no is 0, if only an empty one. Blocks are shuffled, not rows.
     """
-    lines = headers.select(*file, F.expr("-1L AS row_no"), csv_line("header").alias("line")).union(
-        rows.select(*file, "row_no", csv_line("cells"))
-    )
     # The number of tasks is given, so that Spark does not merge them by size: the cost is per file, not per byte.
-    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    named = lines.withColumn(file[-1], path_name(file[-1]))
-    ordered = named.repartition(tasks, *file).sortWithinPartitions(*file, "row_no")
-    if mounted := FileSystem(lines.sparkSession, path).mounted_path(path):
-        place = " || '/' || ".join(f"'{column}=' || {column}" for column in file)
-        _write_plain_files(ordered.selectExpr(f"{place} AS file", "line"), mounted)
-    else:
-        ordered.drop("row_no").write.partitionBy(*file).text(path)
-
-
-def _write_plain_files(lines: DataFrame, folder: str) -> None:
-    """A file gets its name only once it is complete, so a task that is retried or runs twice does no harm."""
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (record for batch in batches for record in zip(*batch.to_pydict().values(), strict=True))
-        for file, own_records in groupby(records, key=lambda record: record[0]):
-            target = Path(folder, file)
-            target.parent.mkdir(parents=True, exist_ok=True)
-            draft = target.with_name(f".{uuid.uuid4().hex}")
-            with draft.open("w", encoding="utf-8", newline="") as stream:
-                stream.writelines(f"{line}\n" for _, line in own_records)
-            draft.replace(target)
-        return iter(())
-
-    lines.mapInArrow(write, lines.schema).write.format("noop").mode("append").save()
-
-
-def write_split_files(headers: DataFrame, rows: DataFrame, cells: str, path: str, name: str) -> None:
-    """Write large CSV tables, each as a folder of files that start with the header and, by name, keep its order.
-
-    `headers` has each table's `name` and `header`, and `rows` has that name and a row_id. `cells` is SQL over the
-    columns of both for a row's array of cells. A table without rows gets a file with only its header.
+    tasks = blocks.sparkSession.sparkContext.defaultParallelism
+
+    def records(some: DataFrame) -> DataFrame:
+        ordered = some.repartition(max(tasks, some.rdd.getNumPartitions()), *keys)
+        lines = "explode(if(first_row_no = 0, array_prepend(rows, header), rows)) AS cells"
+        return ordered.sortWithinPartitions(*keys, "first_row_no").selectExpr(*keys, lines)
+
+    _write_by_width(blocks.select(*keys, "header", "first_row_no", "rows"), root, keys, records)
+
+
+def write_split_files(rows: DataFrame, root: str, name: str) -> None:
+    """Write large tables, each as several files that start with the header and, by name, keep the order of row_id.
+
+    Rows have their table's `name` and `header`, and their `cells`. Every table needs one row without id and cells.
     """
-    tables = headers.withColumns({"folder": path_name(name), "header": csv_line("header")})
-    # A table's own row has no row_id, so it sorts first and stands for the header.
-    with_heads = rows.join(tables, name).unionByName(tables.coalesce(1), allowMissingColumns=True)
-    ordered = with_heads.repartitionByRange("folder", "row_id").sortWithinPartitions("folder", "row_id")
-    opens_task = "monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33) AS opens_task"
-    header = F.expr("if(opens_task OR row_id IS NULL, header, NULL)")
-    record = F.when(F.isnotnull("row_id"), csv_line(cells))
-    lines = ordered.selectExpr("*", opens_task).select(F.col("folder").alias(name), F.concat_ws("\n", header, record))
-    lines.write.partitionBy(name).text(path)
+
+    def records(some: DataFrame) -> DataFrame:
+        ordered = some.repartitionByRange(name, "row_id").sortWithinPartitions(name, "row_id")
+        opens_task = "monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33) AS opens_task"
+        lines = "explode(array_compact(array(if(opens_task OR row_id IS NULL, header, NULL), cells))) AS cells"
+        return ordered.selectExpr("*", opens_task).selectExpr(name, lines)
+
+    _write_by_width(rows.select(name, "header", "row_id", "cells"), root, [name], records)
+
+
+def _write_by_width(df: DataFrame, root: str, keys: Sequence[str], records: Callable[[DataFrame], DataFrame]) -> None:
+    def write(staged: DataFrame, width: int) -> None:
+        cells = [f"get(cells, {place}) AS cell_{place}" for place in range(max(width, 1))]
+        writer = records(staged.where(f"width = {width}")).selectExpr(*keys, *cells).write.partitionBy(*keys)
+        writer.options(**CSV_WRITE_OPTIONS | {"header": False}).csv(f"{root}/width={width}")
+
+    named = df.withColumns({keys[-1]: folder_name(keys[-1]), "width": F.size("header")})
+    with Scratch():
+        # Filed by width first, the rows are computed once and each job reads only its own.
+        staged, folder = store(named, {}, partition_by=["width"])
+        concurrently(df.sparkSession, [partial(write, staged, width) for width in _widths(df.sparkSession, folder)])
+
+
+def _widths(spark: SparkSession, root: str) -> list[int]:
+    names = FileSystem(spark, root).list_names(root)
+    return [int(name.removeprefix("width=")) for name in names if name.startswith("width=")]
+
+
+def stored_tables(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
+    """The `csv_path` of every table under these roots that still has a file. No file is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    found = [
+        reader.load(literal_path(root)).select(F.concat(F.lit(root), F.regexp_extract("path", ".*(/width=.*)/", 1)))
+        for root in roots
+        if _widths(spark, root)
+    ]
+    return reduce(DataFrame.union, found, spark.sql("SELECT '' AS csv_path WHERE false"))
+
+
+def read_tables(spark: SparkSession, root: str, keys: str) -> DataFrame:
+    """The keys, which are given as a schema, and the `cells` of all rows under a root, filled up with nulls."""
+    if not (widths := _widths(spark, root)):
+        return spark.createDataFrame([], f"{keys}, cells array<string>")
+    cells = [f"cell_{place}" for place in range(max(*widths, 1))]
+    schema = ", ".join([*[f"{cell} string" for cell in cells], "width int", keys])
+    rows = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(literal_path(root))
+    return rows.withColumn("cells", F.array(*cells)).drop("width", *cells)

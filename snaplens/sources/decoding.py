@@ -8,7 +8,7 @@ import io
 import posixpath
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
 from typing import IO
 from xml.etree import ElementTree
@@ -27,7 +27,7 @@ SEPARATORS = {"csv": ",", "tsv": "\t"}
 BLOCK_ROWS = 500
 BLOCK_SCHEMA = "header array<string>, row_count bigint, first_row_no bigint, rows array<array<string>>"
 _BATCH_ROWS = 5_000
-_XML_PIECE_BYTES = 1 << 16
+_FIRST_READ_BYTES = _XML_PIECE_BYTES = 1 << 16
 _SHEET_COLUMNS = 16_384
 _ROWS_TYPE = pa.list_(pa.list_(pa.string()))
 
@@ -51,6 +51,27 @@ def _delimited_rows(content: bytes, separator: str) -> Iterator[list[str]]:
     return filter(None, csv.reader(text, delimiter=separator))
 
 
+def read_header(read_start: Callable[[int], bytes], file_format: str) -> list[str] | None:
+    """The whole first record of a csv or tsv file, or None if it has none or is not UTF-8.
+
+    `read_start` gives up to so many of the file's first bytes, and is asked for more until the record has ended.
+    """
+    csv.field_size_limit(2**31 - 1)
+    size = _FIRST_READ_BYTES
+    while True:
+        start = read_start(size)
+        text = io.StringIO(start.decode("utf-8-sig", "surrogateescape"), newline="")
+        records = list(islice(filter(None, csv.reader(text, delimiter=SEPARATORS[file_format])), 2))
+        if len(records) == 2 or len(start) < size:
+            break
+        size *= 4
+    try:
+        "".join(records[0]).encode()
+    except (IndexError, UnicodeEncodeError):
+        return None
+    return records[0]
+
+
 def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     """The members that a part of a workbook refers to, both by relationship id and by kind."""
     folder, name = posixpath.split(part)
@@ -106,8 +127,9 @@ def _workbook_rows(content: bytes, header_only: bool) -> Iterator[list[str]]:
                 value = shared[int(value)]
             elif kind == "inlineStr" and (item := cell.find(inline_tag)) is not None:
                 value = text(item)
-            if (skipped := _column_no(cell.get("r", "").rstrip("0123456789")) - len(cells)) > 0:
-                cells += [""] * min(skipped, _SHEET_COLUMNS)
+            if (column_no := _column_no(cell.get("r", "").rstrip("0123456789"))) >= _SHEET_COLUMNS:
+                raise ValueError("A cell lies beyond the last column that a sheet can have")
+            cells += [""] * (column_no - len(cells))
             cells.append(value)
         yield cells
 

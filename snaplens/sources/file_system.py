@@ -8,6 +8,7 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._copy = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
         self._store = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -51,6 +52,17 @@ class FileSystem:
         finally:
             stream.close()
 
+    def matching_files(self, pattern: str) -> list[str]:
+        """The names of the files that match a glob."""
+        return [entry.getPath().getName() for entry in self._store.globStatus(self._path(pattern)) if entry.isFile()]
+
+    def copy(self, path: str, target: str) -> None:
+        """Copy a file to a new path on any storage, keeping its modification time."""
+        source, copy, settings = self._path(path), self._path(target), self._store.getConf()
+        storage = copy.getFileSystem(settings)
+        self._copy(self._store, source, storage, copy, False, False, settings)
+        storage.setTimes(copy, self._store.getFileStatus(source).getModificationTime(), -1)
+
     def remove_tree(self, folder: str) -> None:
         """Remove a folder with all that it holds."""
         self._store.delete(self._path(folder), True)

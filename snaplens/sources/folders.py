@@ -1,37 +1,49 @@
-"""Reading list files straight from folders. Spark skips names that start with a dot or an underscore."""
+"""Reading list files straight from folders. Names that start with a dot are skipped."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from snaplens.errors import MissingInputError
+from snaplens.functions.detection import mentions_amd_gpu
 from snaplens.functions.file_names import suffix
-from snaplens.functions.headers import OPTIONAL_ROLES, ROLES, header_forms, position
+from snaplens.functions.headers import ALL_ROLES, gpu_search_places, header_forms, position
 from snaplens.functions.keys import KEY_SOURCES, derived_columns
 from snaplens.operators.ordered import number_slices
 from snaplens.panel import Panel
+from snaplens.session import concurrently
 from snaplens.sources.csv_files import CSV_QUOTING
-from snaplens.sources.decoding import MISSING_MARKS, SEPARATORS, decode_file
+from snaplens.sources.decoding import MISSING_MARKS, SEPARATORS, read_header
 from snaplens.sources.file_system import FileSystem
-from snaplens.sources.raw_files import with_source_csv
-from snaplens.sources.scratch import LOCAL_ROWS, as_table, local_copy
+from snaplens.sources.raw_files import SOURCE_FORMATS, with_source_csv
+from snaplens.sources.scratch import as_table, materialize, new_folder
 from snaplens.sources.tables import SCHEMAS, literal_path
 
-_ALL_ROLES = ROLES | OPTIONAL_ROLES
-_MAX_HEADER_BYTES = 1 << 18
+# Spark's readers skip names that start with an underscore, so such a file is read from a copy with this prefix.
+_COPY_PREFIX = "snaplens-copy-of-"
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.load(literal_path(folder), "binaryFile").selectExpr(
+    storage, folders = FileSystem(spark, folder), [folder]
+    hidden = storage.matching_files(f"{literal_path(folder)}/_*")
+    if hidden := [name for name in hidden if name.rpartition(".")[2].lower() in SOURCE_FORMATS]:
+        folders.append(new_folder(spark, "copies"))
+        for name in hidden:
+            storage.copy(f"{folder}/{name}", f"{folders[-1]}/{_COPY_PREFIX}{name}")
+    return spark.read.load(list(map(literal_path, folders)), "binaryFile").selectExpr(
         "path",
-        "substring_index(path, '/', -1) AS file_name",
+        _own_name("substring_index(path, '/', -1)"),
         "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01') AS modified_at",
         "content AS file_bytes",
     )
 
 
+def _own_name(name: str) -> str:
+    return f"regexp_replace({name}, '^{_COPY_PREFIX}_', '_') AS file_name"
+
+
 def read_raw_folders(spark: SparkSession, folders: Mapping[int, str]) -> DataFrame:
     """The files in each feed's folder as a raw_files table. A folder that does not exist has none."""
     feeds = [
@@ -45,68 +57,76 @@ def read_raw_folders(spark: SparkSession, folders: Mapping[int, str]) -> DataFra
     return files.select("file_id", "feed_id", "file_name", "modified_at", "file_bytes")
 
 
+def read_csv_catalog(spark: SparkSession, folder: str, list_name: str = "perf") -> Panel:
+    """The editions of `read_csv_editions` without any rows. Only the header of each file is read."""
+    editions = _editions(_delimited_files(spark, folder), list_name)
+    return Panel.of(editions, spark.createDataFrame([], SCHEMAS["listings"]))
+
+
 def read_csv_editions(spark: SparkSession, folder: str, list_name: str = "perf", multiline: bool = True) -> Panel:
     """The CSV and TSV files in a folder as the editions of one list, for files too large to decode as a whole.
 
     Spark binds the columns of a scan by position, so there is one scan per distinct header. If no cell holds a line
-    break, turn `multiline` off, which lets many tasks share a file.
+    break, turn `multiline` off, which lets many tasks share a file. A workbook or a damaged header is an error,
+    because the editions on either side of it would otherwise pass for consecutive.
     """
-    files = _with_role_places(_delimited_files(spark, folder))
-    layouts = files.groupBy("file_format", "header").agg(
+    files = _delimited_files(spark, folder)
+    layouts = files.groupBy("file_format", "header", "gpu_places").agg(
         F.expr("collect_list(path) AS paths"), F.expr("first(places) AS places")
     )
     scanned = reduce(DataFrame.union, [_scan(spark, layout, multiline) for layout in layouts.collect()])
     listings = number_slices(as_table(scanned), ["source_csv"]).withColumn("row_id", F.expr("place - 1"))
-    editions = files.withColumn("list_name", F.lit(list_name)).selectExpr(
-        "source_csv", "list_name", "modified_at", "map_keys(places) AS present_columns"
-    )
-    return Panel.of(editions, listings.withColumns(derived_columns()).drop("place", "group_size"))
+    return Panel.of(_editions(files, list_name), listings.withColumns(derived_columns()).drop("place", "group_size"))
 
 
-def _with_role_places(files: DataFrame) -> DataFrame:
-    """Add `places`, a map from each role that a file has to the place of its column."""
-    places = F.map_from_arrays(F.lit(list(_ALL_ROLES)), F.array(*[position(*tests) for tests in _ALL_ROLES.values()]))
-    bound = F.map_filter(places, lambda _, place: place.isNotNull())
-    return files.withColumn("header_forms", header_forms("header")).withColumn("places", bound)
+def _editions(files: DataFrame, list_name: str) -> DataFrame:
+    named = files.withColumn("list_name", F.lit(list_name))
+    return named.selectExpr("source_csv", "list_name", "modified_at", "map_keys(places) AS present_columns")
 
 
 def _delimited_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's CSV and TSV files with their headers. Only the start of each is read."""
-    store = FileSystem(spark, folder)
-    if not store.exists(folder):
+    """The folder's list files with their headers, `gpu_places`, and `places`, a map from roles to their columns.
+
+    The listing is held by the application, as it is for any folder that Spark reads.
+    """
+    storage = FileSystem(spark, folder)
+    if not storage.exists(folder):
         raise MissingInputError(f"There is no folder {folder}")
     listed = with_source_csv(_files(spark, folder).drop("file_bytes")).withColumn("file_format", suffix("file_name"))
-    catalog = local_copy(listed.where(F.col("file_format").isin(*SEPARATORS)))
-    if catalog is None:
-        raise ValueError(f"{folder} holds over {LOCAL_ROWS} files; read many small files with read_raw_folders")
-    files = catalog.collect()
+    files = listed.where(F.col("file_format").isin(*SOURCE_FORMATS)).collect()
+    if workbooks := [file.file_name for file in files if file.file_format not in SEPARATORS]:
+        raise ValueError(f"{folder} holds workbooks, which need to be converted first: {', '.join(workbooks)}")
     if not files:
         raise MissingInputError(f"There is no csv or tsv file in {folder}")
     if len({file.source_csv for file in files}) < len(files):
         raise ValueError(f"Two files in {folder} differ only in their suffix")
 
-    headers = [(file.path, _header(store, file)) for file in files]
-    return catalog.join(spark.createDataFrame(headers, "path string, header array<string>"), "path")
-
+    reads = [partial(read_header, partial(storage.read_bytes, file.path), file.file_format) for file in files]
+    headers = list(zip(files, concurrently(spark, reads), strict=True))
+    if damaged := [file.file_name for file, header in headers if header is None]:
+        raise ValueError(f"Files in {folder} without a readable header: {', '.join(damaged)}")
 
-def _header(store: FileSystem, file: Row) -> list[str]:
-    start = store.read_bytes(file.path, _MAX_HEADER_BYTES).decode("utf-8", "ignore").encode()
-    header, _ = decode_file(start, file.file_format, header_only=True)
-    if header is None:
-        raise ValueError(f"{file.path} has no header")
-    return header
+    rows = [(*file, header) for file, header in headers]
+    described = spark.createDataFrame(rows, f"{listed.schema.toDDL()}, header array<string>").coalesce(1)
+    places = F.map_from_arrays(F.lit(list(ALL_ROLES)), F.array(*[position(*tests) for tests in ALL_ROLES.values()]))
+    bound = {"places": F.map_filter(places, lambda _, place: place.isNotNull()), "gpu_places": gpu_search_places()}
+    return materialize(described.withColumn("header_forms", header_forms("header")).withColumns(bound))
 
 
 def _scan(spark: SparkSession, layout: Row, multiline: bool) -> DataFrame:
-    """The role cells of the files with one header, with the split and the place in it at which each row was read."""
+    """The cells of the files with one header, with the split and the place in it at which each row was read."""
     schema = ", ".join(f"_c{place} string" for place in range(len(layout.header)))
     options = {"sep": SEPARATORS[layout.file_format], "header": True, "multiLine": multiline, **CSV_QUOTING}
     rows = spark.read.csv([literal_path(path) for path in layout.paths], schema, **options)
-    cells = {role: F.col(f"_c{layout.places[role]}") if role in layout.places else F.lit("") for role in _ALL_ROLES}
+    cells = [F.when(~F.col(column).isin(*MISSING_MARKS), F.col(column)) for column in rows.columns]
+    by_role = {role: cells[place] for role, place in layout.places.items()}
     located = rows.select(
-        *[F.when(~cell.isin(*MISSING_MARKS), cell).alias(role) for role, cell in cells.items()],
+        *[by_role.get(role, F.expr("string(NULL)")).alias(role) for role in ALL_ROLES],
+        F.lit(layout.header).alias("header"),
+        F.array(*cells).alias("cells"),
+        mentions_amd_gpu([cells[place] for place in layout.gpu_places]).alias("mentions_gpu"),
         *[F.lit(role in layout.places).alias(f"has_{role}") for role in KEY_SOURCES],
-        F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),
+        F.expr(_own_name("url_decode(replace(_metadata.file_name, '+', '%2B'))")),
         F.expr("_metadata.file_block_start AS _slice"),
         F.expr("monotonically_increasing_id() AS _serial"),
     )

@@ -99,7 +99,8 @@ def decode(
 
 def usable_blocks(raw_files: DataFrame, header_only: bool = False) -> DataFrame:
     """The blocks of the source files that can be read and have their stem, and so their source_csv, to themselves."""
-    files = source_files(raw_files).where("NOT shares_stem").select("file_id", "feed_id", "source_csv", "file_format")
+    files = source_files(raw_files).where("NOT shares_stem")
+    files = files.select("file_id", "feed_id", "source_csv", "file_format", "modified_at")
     return decode(raw_files, files, header_only=header_only).where("header IS NOT NULL")
 
 

@@ -25,6 +25,7 @@ from snaplens.errors import MissingInputError
 from snaplens.session import concurrently
 from snaplens.sources.csv_files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 from snaplens.sources.file_system import FileSystem
+from snaplens.sources.scratch import Scratch
 from snaplens.sources.tables import literal_path
 
 logger = logging.getLogger(__name__)
@@ -64,6 +65,15 @@ class Release:
         writes = [partial(self.write, name, df, file_format=file_format) for name, df in tables.items()]
         concurrently(self.series.spark, writes)
 
+    def add_folder(self, name: str, keep: Sequence[int] = ()) -> str:
+        """Record a folder of exported files, which the caller fills and checks itself, and return its path."""
+        self.tables[name] = {"parts": [*keep, self.number]}
+        return self.path(name)
+
+    def folders(self, name: str) -> list[str]:
+        """Where the `parts` of a table are."""
+        return [f"{self.series.path(number)}/{name}" for number in self.parts(name)]
+
     def parts(self, name: str) -> list[int]:
         """The releases that hold a part of a table."""
         return self.tables[name]["parts"]
@@ -84,7 +94,7 @@ class Release:
 
     def is_intact(self) -> bool:
         """Whether all its tables are still there."""
-        folders = [f"{self.series.path(number)}/{name}" for name in self.tables for number in self.parts(name)]
+        folders = [folder for name, table in self.tables.items() if "schema" in table for folder in self.folders(name)]
         return all(map(self.series.files.exists, folders))
 
 
@@ -124,9 +134,13 @@ class Releases:
 
     @contextmanager
     def publish(self, **facts: Any) -> Iterator[Release]:
-        """Start a release. It becomes the current one when the block ends, unless that is by an exception."""
+        """Start a release. It becomes the current one when the block ends, unless that is by an exception.
+
+        Scratch tables that the block makes are removed with its end.
+        """
         release = Release(self, max(self._numbers(), default=0) + 1, uuid.uuid4().hex, facts)
-        yield release
+        with Scratch():
+            yield release
         receipt = {"token": release.token, "facts": release.facts, "tables": release.tables}
         self.files.write_text(release.path(_RECEIPT), json.dumps(receipt))
         self._made_here.add(release.number)

@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Self
@@ -45,11 +45,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def store(df: DataFrame, options: dict[str, str]) -> tuple[DataFrame, str]:
+def store(df: DataFrame, options: dict[str, str], partition_by: Sequence[str] = ()) -> tuple[DataFrame, str]:
     """Write a DataFrame to a new folder with these Parquet options. Returns the stored table and its folder."""
     spark = df.sparkSession
     folder = new_folder(spark, "table")
-    df.write.options(**options).parquet(folder)
+    df.write.options(**options).partitionBy(*partition_by).parquet(folder)
     table = spark.read.schema(df.schema).parquet(literal_path(folder))
     if scratch := _open_scratch.get():
         scratch.folders[table] = folder

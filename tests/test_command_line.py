@@ -38,13 +38,19 @@ def test_run_all(folder, workspace, capsys):
     assert_rows(transitions(workspace), TRANSITIONS)
 
 
-def test_analyse(folder, workspace):
+def test_analyse(folder, workspace, monkeypatch):
     (folder / "list_202511.TSV").write_bytes(delimited(LATER, "\t"))
     main(["analyse", str(folder), "--output-dir", workspace.folder, "--anchor-year", "2026"])
     assert_rows(transitions(workspace), TRANSITIONS)
     stored = workspace["cohort"].current().read("rows").select("system_name", "power_kw")
     assert_rows(stored, [("Alba", None), ('The "big",\none', None), ("Alba", None), ("Cora", "7")])
 
+    monkeypatch.setattr("snaplens.cli.read_csv_editions", lambda *_, **__: pytest.fail("rows were parsed again"))
+    main(["analyse", str(folder), "--output-dir", workspace.folder, "--anchor-year", "2026"])
+    (folder / "undated.csv").write_text("Name")
+    with pytest.raises(SystemExit, match="year_built column: undated.csv"):
+        main(["analyse", str(folder), "--output-dir", workspace.folder, "--strict"])
+
     main(["export", workspace.folder])
     export = workspace["results_csv"].current()
     assert_rows(export.read("cohort").select("system_name", "power_kw"), stored)
@@ -64,6 +70,22 @@ def test_a_split_file_keeps_its_row_order(spark, tmp_path):
     )
 
 
+def test_a_long_header_and_a_name_with_an_underscore_are_read(spark, tmp_path):
+    content = delimited([["é" * 150_000, "Year", "Accelerator"], ["x", "2024", "MI250X"]])
+    (tmp_path / "_x.csv").write_bytes(content)
+    rows = read_csv_editions(spark, str(tmp_path)).rows.select("source_csv", "build_year", "cells", "mentions_gpu")
+    assert_rows(rows, [("_x.csv", 2024, ["x", "2024", "MI250X"], True)])
+    assert_rows(read_raw_folders(spark, {1: str(tmp_path)}).select("file_name", "file_bytes"), [("_x.csv", content)])
+
+
+@pytest.mark.parametrize(("name", "complaint"), [("b.xlsx", "converted first: b.xlsx"), ("b.csv", "header: b.csv")])
+def test_a_file_that_cannot_be_an_edition_is_reported(spark, folder, name, complaint):
+    # Bytes that are made up for the test, and are neither a workbook nor UTF-8.
+    (folder / name).write_bytes(b"Na\xffme\n1")
+    with pytest.raises(ValueError, match=complaint):
+        read_csv_editions(spark, str(folder))
+
+
 def test_unusable_folders(spark, folder, workspace):
     assert read_raw_folders(spark, {1: str(folder / "missing")}).isEmpty()
     with pytest.raises(SystemExit, match="no csv, tsv, xlsx or xls file"):

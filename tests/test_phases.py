@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from snaplens import Rule, RulePack, YearWindow
-from snaplens.errors import MissingInputError, StaleInputError
+from snaplens.errors import MissingColumnError, MissingInputError, StaleInputError
 from snaplens.operators.cohort import SUMMARY_COLUMNS
 from snaplens.plans import report_phase
 from snaplens.plans.cohort_phase import build_cohort, change_rule, stored_cohort
@@ -17,9 +17,9 @@ from snaplens.queries import phases as queries
 from snaplens.queries.sql import statements
 from snaplens.sources.releases import Release
 from snaplens.sources.tables import CELL_COLUMNS
-from tests.builders import add_part, amd, edition, intel, panel_of, read_csv_file, rows_of
+from tests.builders import add_part, amd, edition, intel, panel_of, raw_file, read_csv_file, rows_of
 from tests.comparing import assert_matches_sql, assert_rows, year_flows
-from tests.plain_files import source_files, usable_files
+from tests.plain_files import has, source_files, usable_files
 
 WINDOW = YearWindow(2026)
 STATEMENTS = statements()
@@ -90,7 +90,7 @@ def test_year_tables_follow_the_anchor_and_name_editions_without_years(spark, wo
         build_year_tables(workspace, WINDOW, strict=True)
 
     first = build_year_tables(workspace, WINDOW)
-    assert "without a year_built column: a" in caplog.text
+    assert "no year_built column" in caplog.text
     assert_rows(first.read("editions_without_year"), [("a",)])
     assert_rows(first.read("latest_systems_2024_2022"), first.read("latest_systems"))
     assert build_year_tables(workspace, WINDOW).token == first.token
@@ -129,6 +129,54 @@ def test_published_tables_hold_what_the_queries_return(spark, data_dir, workspac
     assert_rows(queries.build_report_datasets(spark, data_dir, workspace.folder), index)
 
 
+def test_stored_feed_tables_keep_every_source_cell(spark, rough_dir):
+    editions = [file for file in usable_files(rough_dir) if "year_built" in file.roles]
+    latest, expected = {file.feed_id: file for file in editions}, []
+    for file in editions:
+        for row_no, row in enumerate(file.rows):
+            if any(row is member for member in file.cohort.values()):
+                is_latest = file is latest[file.feed_id] and file.build_year(row) in range(2021, 2027)
+                for name in ["cohort", "latest_systems"][: 1 + is_latest]:
+                    cells = enumerate(zip(file.header, row, strict=True))
+                    expected += [(file.feed_id, name, file.source_csv, row_no, place, *pair) for place, pair in cells]
+    assert_rows(queries.build_feed_system_tables(spark, rough_dir), expected)
+
+
+def test_cores_power_and_a_plain_accelerator_column_reach_the_results(spark, workspace, tmp_path):
+    content = b"Name,Year,Processor Generation,Accelerator,Total Cores,Power (kW),Segment\nA,2024,AMD,MI300A,64,12,Lab"
+    add_part(tmp_path, "raw_files", [raw_file(1, "a.csv", content), raw_file(2, "b.tsv", b"Name")])
+    add_part(tmp_path, "label_rules", [])
+    counts = queries.build_feed_reports(spark, str(tmp_path), workspace.folder).where("server_count > 0")
+    assert_rows(
+        counts.select("dataset", "category"),
+        [
+            *[(name, "all") for name in ("cohort_growth", "gpu_system_growth")],
+            *[("build_year_trends", category) for category in ("cohort:2024", "gpu:2024")],
+            *[("cpu_vendor_trend", "Other"), ("manufacturer_trend", "Unknown")],
+        ],
+    )
+    stored = workspace["cohort"].current().read("rows")
+    assert_rows(stored.select("total_cores", "power_kw", "market_segment"), [("64", "12", "Lab")])
+    with pytest.raises(MissingColumnError, match="column: 1/b.tsv"):
+        queries.build_feed_system_tables(spark, str(tmp_path), workspace.folder, strict=True)
+
+
+def test_reruns_pick_up_changes_and_repeat_their_figures(spark, workspace, tmp_path):
+    def delivery(name, files, rows):
+        add_part(tmp_path / name, "editions", files)
+        add_part(tmp_path / name, "listings", [{"row_id": row_id, **row} for row_id, row in enumerate(rows)])
+        for empty in ("edition_reissues", "reissued_listings"):
+            add_part(tmp_path / name, empty, [])
+        return spark, str(tmp_path / name), workspace.folder
+
+    rows = [amd(1, source_csv="a"), amd(2, source_csv="a", processor_generation="EPYC"), amd(3, source_csv="b")]
+    queries.refresh_changed_editions(*delivery("first", [edition("a")], rows[:1]))
+    later = delivery("later", [edition("a", modified=1), edition("b")], rows)
+    assert_rows(queries.refresh_changed_editions(*later), [("a", 0, "kept", 2, 1), ("b", 0, "kept", 1, 1)])
+    for _ in range(2):
+        assert_rows(queries.rebuild_after_rule_change(*later), [("a", 0, 1, 2, 1, 0), ("b", 0, 1, 1, 0, 0)])
+
+
 def feed_transitions(editions):
     for earlier, later in pairwise(editions):
         sides = [{key: file.build_year(row) for key, row in file.cohort.items()} for file in (earlier, later)]
@@ -136,7 +184,15 @@ def feed_transitions(editions):
             yield later.feed_id, earlier.source_csv, later.source_csv, *counts
 
 
-def as_tables(editions, data_dir: str, folder: Path) -> str:
+def gpu_by_headers(file, row) -> dict:
+    """Descriptive cells that mention a GPU exactly if the row does in a column whose header qualifies it."""
+    headers = ["accelerator", "(?=.*co)(?=.*processor)", "processor", "computer", "name", "system"]
+    places = {file.find(header) for header in headers} - {None}
+    mentioned = any(has(r"\b(instinct|mi\d{2,4}\w*)\b", row[place]) for place in places)
+    return {"accelerator": "Instinct" * mentioned, "processor": None, "computer": None, "system_name": None}
+
+
+def as_tables(editions, data_dir: str, folder: Path, replaced=lambda *_: {}) -> str:
     """One feed's files as the editions and listings tables."""
     add_part(
         folder,
@@ -146,6 +202,7 @@ def as_tables(editions, data_dir: str, folder: Path) -> str:
     listings = [
         {role: file.cell(row, role) for role in file.roles}
         | {"source_csv": file.source_csv, "system_id": f"_{file.key(row, row_no).encode().hex()}"}
+        | replaced(file, row)
         for file in editions
         for row_no, row in enumerate(file.rows)
     ]
@@ -175,10 +232,11 @@ def test_every_feed_is_analysed_as_a_series_of_its_own(spark, data_dir, workspac
 
     report, longest = workspace["report"].current(), max(feeds, key=lambda files: len(files) * len(files[-1].cohort))
     alone = as_tables(longest, data_dir, tmp_path / "one_feed")
+    for_gpus = as_tables(longest, data_dir, tmp_path / "its_gpus", gpu_by_headers)
     for name in REPORT_PAGES:
-        assert_matches_sql(
-            report.read(name).where(f"feed_id = {longest[0].feed_id}").drop("feed_id"), alone, STATEMENTS[name]
-        )
+        counts_gpus = name in ("gpu_system_growth", "build_year_trends", "latest_build_year_counts")
+        of_feed = report.read(name).where(f"feed_id = {longest[0].feed_id}").drop("feed_id")
+        assert_matches_sql(of_feed, for_gpus if counts_gpus else alone, STATEMENTS[name])
 
     queries.run_all_from_raw_files(spark, data_dir, workspace.folder, skip_conversion=True)
     assert workspace["report"].current().token == report.token

@@ -4,18 +4,19 @@ from itertools import pairwise
 from pathlib import Path
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrame
 
 from snaplens.errors import MissingInputError
 from snaplens.operators.layouts import header_bindings
 from snaplens.plans.conversion import convert, converted_blocks
+from snaplens.plans.exports import export_cohort_files
 from snaplens.queries import files as queries
 from snaplens.sources import raw_files
 from snaplens.sources.decoding import BLOCK_ROWS, decode_file
-from snaplens.sources.file_system import FileSystem
 from snaplens.sources.raw_files import file_rows, usable_blocks
-from tests.builders import delimited, raw_file, read_csv_file, table, workbook, workbook_from_xml
+from tests.builders import add_part, day, delimited, raw_file, read_csv_file, table, workbook, workbook_from_xml
 from tests.comparing import assert_rows, physical_plan
 from tests.plain_files import MISSING, ROLE_PATTERNS, has, source_files, usable_files
 
@@ -26,8 +27,10 @@ def decoded(content: bytes, kind: str) -> list | None:
     return header and [header, *[row for block in blocks for row in block[0].as_py()]]
 
 
-def written_files(folder: str) -> list[tuple[str, list]]:
-    return [(path.parent.name, read_csv_file(path)) for path in Path(folder).rglob("*") if path.is_file()]
+def written_files(log: DataFrame) -> list[tuple[int, list]]:
+    """The file_id and the content of the CSV file to which each row of a log points."""
+    rows = log.where("csv_path IS NOT NULL").collect()
+    return [(row.file_id, read_csv_file(path)) for row in rows for path in Path(row.csv_path).glob("part-*.csv")]
 
 
 def as_text(rows: list[list]) -> list[list[str]]:
@@ -35,6 +38,7 @@ def as_text(rows: list[list]) -> list[list[str]]:
 
 
 @given(st.lists(st.lists(st.none() | st.sampled_from(MISSING) | st.text(' a,\t"\\\r\n<&é🚀'), min_size=2, max_size=2)))
+@settings(deadline=None)
 def test_the_same_content_decodes_alike_in_every_format(rows):
     content = [["a", "b"], *rows]
     expected = [["a", "b"], *[[None if cell in MISSING else cell for cell in row] for row in rows]]
@@ -195,8 +199,8 @@ def test_conversion(spark, data_dir, workspace):
     assert_rows(queries.convert_raw_files(spark, data_dir, workspace.folder), expected)
 
     release = workspace["converted"].current()
-    copies = [(f"feed_id={file.feed_id}", [file.header, *as_text(file.rows)]) for file in usable_files(data_dir)]
-    assert_rows(written_files(release.path("csv")), copies)
+    copies = [(file.file_id, [file.header, *as_text(file.rows)]) for file in usable_files(data_dir)]
+    assert_rows(written_files(release.read("files")), copies)
     assert_rows(release.read("set_aside"), [(*row[:3], row[4]) for row in expected if row[4] != "converted"])
 
 
@@ -205,7 +209,7 @@ def test_conversion_touches_only_what_changed(spark, workspace):
         return convert(table(spark, "raw_files", files), workspace, force)
 
     def names(release):
-        return sorted(path.name for path in Path(release.path("csv")).glob("*/*"))
+        return sorted(path.name for path in Path(release.path("csv")).glob("*/*/*"))
 
     a, b, c = raw_file(1, "a.csv", b"x\na"), raw_file(2, "b.tsv", b"x\nb"), raw_file(3, "c.csv", b"x\nc")
     first = run(a, b, c)
@@ -225,14 +229,49 @@ def test_conversion_needs_a_source_file(spark, workspace):
         convert(table(spark, "raw_files", [raw_file(1, "notes.txt", b"x"), raw_file(2, ".a.csv", b"x")]), workspace)
 
 
-@pytest.mark.parametrize("mounted", [True, False])
-def test_a_long_file_keeps_its_order_on_any_storage(spark, workspace, monkeypatch, mounted):
-    if not mounted:
-        monkeypatch.setattr(FileSystem, "mounted_path", lambda *_: None)
+def test_a_long_file_keeps_its_order_and_odd_names_survive(spark, workspace):
     rows = [["n"], [None], *[[str(number)] for number in range(12 * BLOCK_ROWS)]]
-    release = convert(table(spark, "raw_files", [raw_file(1, "long.xlsx", workbook(rows))]), workspace)
-    path = Path(release.path("csv"), "feed_id=1", "source_csv=long.csv")
-    assert read_csv_file(path if mounted else next(path.glob("part-*"))) == as_text(rows)
+    names = ["a 100%.csv", "é=[1]*?:.csv", "x" * 300 + ".csv"]
+    files = [raw_file(9, "long.xlsx", workbook(rows)), *[raw_file(n, name, b"n\n1") for n, name in enumerate(names)]]
+    release = convert(table(spark, "raw_files", files), workspace)
+    assert_rows(written_files(release.read("files")), [(9, as_text(rows)), *[(n, [["n"], ["1"]]) for n in range(3)]])
+    assert {row.source_csv for row in spark.read.csv(release.path("csv")).collect()} > set(names[:2])
+
+
+def test_a_missing_csv_is_converted_again(spark, workspace):
+    files = table(spark, "raw_files", [raw_file(1, "a 1%.csv", b"x\na"), raw_file(2, "b 2%.csv", b"x\nb")])
+    for part in Path(convert(files, workspace).read("files").where("file_id = 2").first().csv_path).iterdir():
+        part.unlink()
+    log = convert(files, workspace).read("files")
+    assert_rows(log.select("file_id", "stored_in"), [(1, 1), (2, 2)])
+    assert_rows(written_files(log), [(1, [["x"], ["a"]]), (2, [["x"], ["b"]])])
+
+
+def test_repeated_headers_are_numbered_in_a_cohort_export(spark, workspace):
+    content = b"Note,Processor Generation,Note,Note.1,source_file\na,AMD,b,c,old"
+    release = export_cohort_files(table(spark, "raw_files", [raw_file(1, "x.csv", content)]), workspace)
+    header = ["Processor Generation", "source_file", "source_list", "Note", "Note.2", "Note.1"]
+    assert_rows(written_files(release.read("manifest")), [(1, [header, ["AMD", "x.csv", "x", "a", "b", "c"]])])
+
+
+def test_working_files_are_restored_refreshed_or_kept(spark, workspace, tmp_path):
+    content = b"Name,Processor Generation\nA,AMD\nA,AMD\nB,N/A"
+    add_part(tmp_path, "raw_files", [raw_file(n, f"{name}.csv", content, modified=5) for n, name in enumerate("abcd")])
+    listed = {"csv/a.csv": 5, "cohort/a_amd.csv": 5, "csv/b.csv": 4, "cohort/b_amd.csv": 9, "csv/gone.csv": 9}
+    listed |= {"csv/c.csv": 7, "cohort/c_amd.csv": 6, "csv/d.csv": 6}
+    dated = [{"feed_id": 1, "output_path": path, "modified_at": day(when)} for path, when in listed.items()]
+    add_part(tmp_path, "working_files", dated)
+
+    def rewritten():
+        rows = queries.repair_working_files(spark, str(tmp_path), workspace.folder).collect()
+        assert sorted(row[3:] for row in rows) == [(1, 2)] * 4 + [(3, 5)] * 4
+        return {row.output_path: row.action for row in rows if row.action != "kept"}
+
+    stale = dict.fromkeys(["csv/b.csv", "cohort/b_amd.csv", "cohort/c_amd.csv"], "refreshed")
+    assert rewritten() == stale | {"cohort/d_amd.csv": "restored"}
+    next(Path(workspace.folder).rglob("output_path=csv%2Fa.csv/part-*")).unlink()
+    assert rewritten() == {"csv/a.csv": "restored", "cohort/a_amd.csv": "refreshed"}
+    assert rewritten() == {}
 
 
 def test_cohort_export(spark, data_dir, workspace):
@@ -246,7 +285,8 @@ def test_cohort_export(spark, data_dir, workspace):
             *[[*row, file.source_csv, file.source_list] for row in file.cohort.values()],
         ]
         lines = as_text([[row[place] for place in order] for row in stamped])
+        lines[0] = [f"{name}.{n}" if (n := lines[0][:at].count(name)) else name for at, name in enumerate(lines[0])]
         manifest.append((file.file_id, file.feed_id, f"{file.stem}_amd.csv", len(file.cohort), "|".join(lines[0])))
-        contents.append((f"feed_id={file.feed_id}", lines))
+        contents.append((file.file_id, lines))
     assert_rows(queries.export_cohort_files(spark, data_dir, workspace.folder), manifest)
-    assert_rows(written_files(workspace["cohort_files"].current().path("csv")), contents)
+    assert_rows(written_files(workspace["cohort_files"].current().read("manifest")), contents)

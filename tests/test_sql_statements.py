@@ -10,10 +10,12 @@ from snaplens.queries.sql import statements
 from tests.comparing import assert_matches_sql, physical_plan
 
 STATEMENTS = statements()
+# One of the rough editions has no year column, which would stop this job before it returns anything.
+OPTIONS = {"build_year_tables": {"strict": False}}
 
 
 def check(spark, data_dir, name):
-    result = named_queries()[name](spark, data_dir)
+    result = named_queries()[name](spark, data_dir, **OPTIONS.get(name, {}))
     plan = physical_plan(result)
     assert_matches_sql(result, data_dir, STATEMENTS[name])
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)

@@ -7,8 +7,9 @@ import pytest
 
 from snaplens.plans.exports import export_editions, measure_export
 from snaplens.plans.intake import quarantine_listings
+from snaplens.session import concurrently
 from snaplens.sources.releases import Releases
-from snaplens.sources.scratch import as_table
+from snaplens.sources.scratch import Scratch, as_table
 from snaplens.sources.tables import CELL_COLUMNS
 from tests.builders import amd, edition, panel_of, read_csv_file
 from tests.comparing import assert_rows
@@ -62,6 +63,13 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in as_table(spark.range(1)).inputFiles())
 
 
+def test_a_scratch_block_removes_all_its_tables_but_the_result(spark):
+    with Scratch() as scratch:
+        (step,) = concurrently(spark, [lambda: as_table(spark.range(3))])
+        folder, result = scratch.folders[step], scratch.keep(step.where("id > 0"))
+    assert not Path(folder).exists() and result.count() == 2
+
+
 def test_csv_tables_keep_every_cell(spark, workspace):
     cells = [(cell, cell) for cell in [*AWKWARD_CELLS, None, "N/A"]]
     with workspace["cells"].publish() as release:
@@ -93,7 +101,8 @@ def test_exported_editions_keep_their_columns_order_and_cells(spark, workspace):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
     def parts(name):
-        return [read_csv_file(path) for path in sorted(Path(release.path("csv"), f"source_csv={name}").glob("part-*"))]
+        folder = dict(release.read("editions").select("source_csv", "csv_path").collect())[name]
+        return [read_csv_file(path) for path in sorted(Path(folder).glob("part-*.csv"))]
 
     assert len(parts("a.csv")) > 1
     assert all(part[0] == ["site", "computer"] for part in parts("a.csv"))
