@@ -7,6 +7,7 @@ from snaplens.functions.keys import clean_id
 from snaplens.functions.text import trimmed
 from snaplens.operators.churn import consecutive
 from snaplens.operators.graph import connected_components
+from snaplens.operators.lookup import Lookup
 from snaplens.panel import Panel
 from snaplens.sources.scratch import materialize
 
@@ -40,12 +41,12 @@ def _ids(panel: Panel) -> DataFrame:
 def system_identities(panel: Panel) -> DataFrame:
     """Every system id with the smallest id that it is linked to by any chain of shared tags, and their number."""
     linked = _linked_ids(panel)
-    groups = materialize(linked.groupBy("component").agg(F.expr("min(node) AS smallest"), F.expr("count(*) AS size")))
+    groups = Lookup.of(linked.groupBy("component").agg(F.expr("min(node) AS smallest"), F.expr("count(*) AS size")))
     return (
         _ids(panel)
         .select("node")
         .distinct()
-        .join(linked.join(groups, "component"), "node", "left")
+        .join(groups.attach(linked, ["component"], load=F.col("size")), "node", "left")
         .selectExpr("node AS system_id", "coalesce(smallest, node) AS identity_id", "coalesce(size, 1) AS id_count")
     )
 
@@ -75,7 +76,8 @@ def site_aliases(panel: Panel) -> DataFrame:
     """Group site names that are connected through shared site ids, and name each group after its commonest."""
     uses = materialize(_site_names(panel).groupBy("site", clean_id("site_id").alias("id")).count())
     hubs = uses.groupBy("id").agg(F.expr("min(site) AS a"), F.expr("count(*) AS names")).where("names > 1")
-    linked = connected_components(uses.join(materialize(hubs), "id").selectExpr("a", "site AS b"))
+    spokes = Lookup.of(hubs).attach(uses, ["id"], load=F.col("names"))
+    linked = connected_components(spokes.selectExpr("a", "site AS b"))
     names = materialize(
         uses.groupBy("site")
         .agg(F.expr("sum(count) AS listing_count"))
@@ -85,7 +87,8 @@ def site_aliases(panel: Panel) -> DataFrame:
     groups = names.groupBy("component").agg(
         F.expr("min((-listing_count, site)).site AS canonical_site"), F.expr("count(*) AS alias_count")
     )
-    return names.join(materialize(groups), "component").select("site", "listing_count", "canonical_site", "alias_count")
+    grouped = Lookup.of(groups).attach(names, ["component"], load=F.col("alias_count"))
+    return grouped.select("site", "listing_count", "canonical_site", "alias_count")
 
 
 def similar_site_names(panel: Panel) -> DataFrame:

@@ -10,9 +10,9 @@ from snaplens.functions.numbers import positive_number
 from snaplens.functions.rules import RulePack
 from snaplens.functions.text import is_blank
 from snaplens.operators.counting import count_by
+from snaplens.operators.lookup import Lookup
 from snaplens.operators.ordered import key_hash
 from snaplens.panel import Panel
-from snaplens.sources.scratch import as_table
 from snaplens.sources.tables import CELL_COLUMNS
 
 # Repeats of a system conflict if they differ in any of these cells.
@@ -39,20 +39,20 @@ def _checks() -> dict[str, Column]:
         "future_year": F.expr("list_edition > 0 AND build_year > list_edition div 100"),
         "bad_rank": ~F.coalesce(F.rint(rank) == rank, is_blank("list_rank")),
         "bad_rmax": F.isnull(positive_number("rmax")) & ~is_blank("rmax"),
-        "repeated_key": F.col("is_repeat"),
+        "repeated_key": F.expr("row_id > first_row_id"),
     }
 
 
 def with_problems(panel: Panel) -> DataFrame:
     """Every listing with `problems`, the names of the checks that it fails; empty for a sound listing.
 
-    Repeats are found and joined back by row_id, which is unique, so a key with many copies is no hot spot.
+    One narrow pass finds the few keys that repeat, and the first listing of each.
     """
-    listing = [*panel.edition, "row_id"]
-    repeated = panel.rows.join(panel.systems().rows, listing, "left_anti")
-    marks = as_table(repeated.selectExpr(*listing, "true AS is_repeat"))
+    keys = [*panel.edition, "server_key"]
+    systems = panel.rows.groupBy(*keys).agg(F.expr("min(row_id) AS first_row_id"), F.expr("count(*) AS copies"))
+    marked = Lookup.of(systems.where("copies > 1")).attach(panel.rows, keys, "left", load=F.col("copies"))
     failed = F.array_remove(F.array(*[F.when(fails, name).otherwise("") for name, fails in _checks().items()]), "")
-    return panel.rows.join(marks, listing, "left").withColumn("problems", failed)
+    return marked.withColumn("problems", failed).drop("first_row_id", "copies")
 
 
 def column_profile(panel: Panel) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaplens.functions.keys import clean_id
+from snaplens.operators.lookup import Lookup
 from snaplens.operators.ordered import first_rows, key_hash
 from snaplens.panel import Panel
-from snaplens.sources.scratch import as_table, materialize
+from snaplens.sources.scratch import materialize
 
 # The columns that describe where a path ends.
 _END = ("final_key", "still_listed", "next_seq", "next_site")
@@ -21,12 +22,12 @@ _END = ("final_key", "still_listed", "next_seq", "next_site")
 def successor_chains(panel: Panel) -> DataFrame:
     """Each system's successor, the system that ends its line, the steps to it, and whether that one is still listed."""
     careers = materialize(_careers(panel))
-    heirs = as_table(_heirs(careers, panel.scope))
+    heirs = Lookup.of(_heirs(careers, panel.scope))
     # Every step lands in a later edition, which bounds the length of a line. Each pass doubles the length covered.
     longest_line = (panel.editions.agg(F.max("last_seq")).first()[0] or 1) - 1
     covered = 1
     while covered < longest_line:
-        heirs = as_table(_doubled(heirs, panel.scope))
+        heirs = Lookup.of(_doubled(heirs, panel.scope))
         covered *= 2
     return _with_onward_path(careers, heirs, panel.scope).selectExpr(
         *panel.scope,
@@ -61,26 +62,24 @@ def _heirs(careers: DataFrame, scope: tuple[str, ...]) -> DataFrame:
     debuts = careers.where("debut.site IS NOT NULL AND debut.edition_seq > 1").selectExpr(
         *scope, "debut.edition_seq AS slot_seq", "debut.site AS slot_site", "debut.row_id", "server_key", *_END
     )
-    return first_rows(debuts, [*scope, "slot_seq", "slot_site"]).selectExpr("*", "1 AS systems", "0L AS salt")
+    return first_rows(debuts, [*scope, "slot_seq", "slot_site"]).selectExpr("*", "1 AS systems")
 
 
-def _with_onward_path(paths: DataFrame, heirs: DataFrame, scope: tuple[str, ...]) -> DataFrame:
+def _with_onward_path(paths: DataFrame, heirs: Lookup, scope: tuple[str, ...]) -> DataFrame:
     """Add `onward`, the path of the heir of the slot at which each path goes on, if there is one.
 
-    Paths that cannot go on get a salt that no heir has, as they would otherwise crowd into a few tasks of the join.
+    All who leave a large site after the same edition share a slot, so this join has hot keys.
     """
-    salted = paths.withColumn("salt", F.expr("if(next_site IS NULL OR still_listed, xxhash64(server_key), 0)"))
-    slots = heirs.selectExpr(*scope, "slot_seq AS next_seq", "slot_site AS next_site", "salt", "struct(*) AS onward")
-    return salted.join(slots, [*scope, "next_seq", "next_site", "salt"], "left")
+    slots = heirs.select(*scope, "slot_seq AS next_seq", "slot_site AS next_site", "struct(*) AS onward")
+    return slots.attach(paths, [*scope, "next_seq", "next_site"], "left")
 
 
-def _doubled(heirs: DataFrame, scope: tuple[str, ...]) -> DataFrame:
-    return _with_onward_path(heirs, heirs, scope).selectExpr(
+def _doubled(heirs: Lookup, scope: tuple[str, ...]) -> DataFrame:
+    return _with_onward_path(heirs.table, heirs, scope).selectExpr(
         *scope,
         "slot_seq",
         "slot_site",
         "server_key",
         *[f"if(onward IS NULL, {column}, onward.{column}) AS {column}" for column in _END],
         "systems + coalesce(onward.systems, 0) AS systems",
-        "0L AS salt",
     )
