@@ -1,34 +1,58 @@
 """Streams over listings. Each takes a panel whose editions are static and whose rows are a streaming DataFrame."""
 
+import math
+from collections.abc import Iterator
+from dataclasses import asdict
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from snaplens.functions import labels
 from snaplens.operators.cohort import cohort_listings
 from snaplens.operators.leaderboards import best_ranked
-from snaplens.operators.ordered import first_rows
 from snaplens.operators.years import YearWindow
 from snaplens.panel import Panel
 from snaplens.sources.releases import Release, Releases
-from snaplens.sources.scratch import local_copy
 from snaplens.streaming import sink
 
 # A key's arrivals are first thinned out in this many separate shares, so that a hot key keeps no task busy alone.
 _KEY_SHARES = 1_024
 
 
-def _newly_kept(arrived: DataFrame, previous: Release | None, system: list[str]) -> DataFrame:
-    """The arrivals that are a system's first listing so far, with held_year, the build year of the one they replace."""
-    if previous is None:
-        return arrived.selectExpr("*", "int(NULL) AS held_year")
-    members = previous.read("members")
-    # Rows mostly arrive edition by edition, so naming the batch's editions spares reading most of the log.
-    if touched := local_copy(arrived.select("source_csv").distinct()):
-        members = members.where(F.col("source_csv").isin([row.source_csv for row in touched.collect()]))
-    held = first_rows(members.join(arrived, system, "left_semi"), system)
-    held = held.selectExpr(*system, "row_id AS held_id", "build_year AS held_year")
-    return arrived.join(held, system, "left").where("held_id IS NULL OR row_id < held_id")
+def _catalog_version(panel: Panel) -> int | None:
+    """A hash of the editions' order and columns. The state of a stream is keyed by both, so it holds for no other."""
+    described = F.xxhash64(*panel.edition, "source_csv", "present_columns")
+    return panel.editions.agg(F.bit_xor(described)).first()[0]
+
+
+def _year_moves(listings: DataFrame, edition: list[str], window: YearWindow) -> DataFrame:
+    """A stream of changes to the counts: one more for the year that a system enters, one less for that which it leaves.
+
+    The state store holds each system's first listing so far, so a batch costs only as much as it has rows.
+    """
+    system, outside = [*edition, "server_key"], window.first - 1
+    year = F.when(window.holds(), F.col("build_year")).otherwise(outside).alias("build_year")
+    listings = listings.select(*system, "row_id", year)
+    moves = listings.selectExpr(*edition, "build_year", "row_id AS server_count").schema.toNullable()
+
+    def thin_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # A key's arrivals shrink to one row per batch of a task before they are shuffled, however hot the key is.
+        return (batch.sort_values("row_id").drop_duplicates(system) for batch in batches)
+
+    def move(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        first = min(pair for rows in arrivals for pair in zip(rows.row_id, rows.build_year, strict=True))
+        held = state.get if state.exists else (math.inf, outside)
+        if first[0] < held[0]:
+            state.update(first)
+            if first[1] != held[1]:
+                yield pd.DataFrame([(*key[:-1], first[1], 1), (*key[:-1], held[1], -1)], columns=moves.names)
+
+    systems = listings.mapInPandas(thin_out, listings.schema).groupBy(*system)
+    changes = systems.applyInPandasWithState(move, moves, "row_id bigint, build_year int", "append", "NoTimeout")
+    return changes.where(window.holds())
 
 
 def keep_cohort_counts(
@@ -36,31 +60,17 @@ def keep_cohort_counts(
 ) -> StreamingQuery:
     """Maintain `counts`, the cohort's systems per edition and recent build year.
 
-    A listing that comes earlier in its file can arrive later and displace a system's kept one. `members` logs each
-    listing that was kept, so a batch can add one to the year that it brings and take one from the year it displaces.
+    A listing that comes earlier in its file can arrive later, and move its system to another year or out of the counts.
     """
-    system = [*panel.scope, "source_csv", "server_key"]
     edition = [*panel.scope, "source_csv", "list_edition"]
-    moves = "stack(2, build_year, 1L, held_year, -1L) AS (build_year, server_count)"
-
-    def compact(log: DataFrame) -> DataFrame:
-        return first_rows(log, system).sortWithinPartitions("source_csv")
 
     def step(batch: DataFrame, previous: Release | None, release: Release) -> None:
-        with (
-            sink.cached(first_rows(batch, system)) as arrived,
-            sink.cached(_newly_kept(arrived, previous, system)) as kept,
-        ):
-            entries = kept.select(*system, "row_id", "build_year")
-            sink.append(release, previous, "members", entries, compact)
-            changes = kept.selectExpr(*edition, moves).where(window.holds())
-            if previous:
-                changes = changes.unionByName(previous.read("counts"))
-            counts = changes.groupBy(*edition, "build_year").agg(F.expr("sum(server_count) AS server_count"))
-            release.write("counts", counts.where("server_count > 0"))
-
-    arriving = cohort_listings(panel).rows.select(*edition, "server_key", "row_id", "build_year")
-    return sink.start(arriving, target, step, interval)
+        changes = batch.unionByName(previous.read("counts")) if previous else batch
+        counts = changes.groupBy(*edition, "build_year").agg(F.expr("sum(server_count) AS server_count"))
+        release.write("counts", counts.where("server_count > 0"))
+
+    moves = _year_moves(cohort_listings(panel).rows, edition, window)
+    return sink.start(moves, target, step, interval, catalog=_catalog_version(panel), window=asdict(window))
 
 
 def _churn_from_sizes(panel: Panel, sizes: DataFrame) -> DataFrame:
@@ -103,7 +113,7 @@ def keep_edition_churn(panel: Panel, target: Releases, interval: str | None = No
         release.write("set_sizes", batch)
         release.write("churn", _churn_from_sizes(panel, release.read("set_sizes")))
 
-    return sink.start(sizes, target, step, interval, output_mode="complete")
+    return sink.start(sizes, target, step, interval, output_mode="complete", catalog=_catalog_version(panel))
 
 
 def keep_country_leaderboards(
@@ -121,7 +131,7 @@ def keep_country_leaderboards(
         contenders = batch.unionByName(previous.read("leaderboards").drop("place")) if previous else batch
         release.write("leaderboards", best_ranked(contenders, board, limit).select(*board, "place", *shown))
 
-    return sink.start(entrants, target, step, interval)
+    return sink.start(entrants, target, step, interval, catalog=_catalog_version(panel), limit=limit)
 
 
 def keep_arrival_monitor(panel: Panel, target: Releases, interval: str | None = None) -> StreamingQuery:
@@ -141,4 +151,4 @@ def keep_arrival_monitor(panel: Panel, target: Releases, interval: str | None =
     def step(batch: DataFrame, _: Release | None, release: Release) -> None:
         release.write("arrivals", batch)
 
-    return sink.start(arrivals, target, step, interval, output_mode="complete")
+    return sink.start(arrivals, target, step, interval, output_mode="complete", catalog=_catalog_version(panel))

@@ -17,13 +17,22 @@ MAX_PARTS = 32
 
 
 def start(
-    stream: DataFrame, target: Releases, step: BatchStep, interval: str | None = None, output_mode: str = "append"
+    stream: DataFrame,
+    target: Releases,
+    step: BatchStep,
+    interval: str | None = None,
+    output_mode: str = "append",
+    **premises: object,
 ) -> StreamingQuery:
     """Run `step` on each batch: every `interval`, such as '1 minute', or else until all that has arrived is done.
 
     Spark replays the last batch after a stop. Its release records the batch number, so a batch that was already
-    published is not applied again, while one that was cut short left nothing visible.
+    published is not applied again, while one that was cut short left nothing visible. It also records the `premises` on
+    which the stream's state rests, and the stream refuses to resume under any others.
     """
+    resumed = target.current()
+    if changed := [name for name, value in premises.items() if resumed and resumed.facts.get(name, value) != value]:
+        raise StaleInputError(f"{target.folder} was built with another {' and '.join(changed)}; use a new folder")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         previous = target.current()
@@ -33,7 +42,7 @@ def start(
             batch.write.format("noop").mode("append").save()
         elif published == batch_id - 1:
             target.discard_own_unused()
-            with target.publish(batch_id=batch_id) as release:
+            with target.publish(batch_id=batch_id, **premises) as release:
                 step(batch, previous, release)
         else:
             raise StaleInputError(f"The stream is at batch {batch_id}, but {target.folder} ends at batch {published}")

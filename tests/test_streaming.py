@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from snaplens import Panel, YearWindow
+from snaplens.errors import StaleInputError
 from snaplens.queries import streams
 from snaplens.queries.sql import statements
 from snaplens.sources.releases import Releases
@@ -87,6 +88,18 @@ def test_a_running_stream_corrects_its_counts_and_drops_its_old_releases(spark,
     assert len(boards.unused()) == 1
 
 
+def test_a_stream_does_not_resume_under_another_anchor_or_catalog(spark, workspace, tmp_path):
+    add_part(tmp_path, "editions", [edition("2022"), edition("2024")])
+    add_part(tmp_path, "listings", [{"row_id": 1, "source_csv": "2022", **amd(1)}])
+    for query in (streams.stream_cohort_counts, streams.stream_edition_churn):
+        query(spark, str(tmp_path), workspace.folder)
+    with pytest.raises(StaleInputError, match="another window"):
+        streams.stream_cohort_counts(spark, str(tmp_path), workspace.folder, anchor_year=2024)
+    add_part(tmp_path, "editions", [edition("2023")])
+    with pytest.raises(StaleInputError, match="another catalog"):
+        streams.stream_edition_churn(spark, str(tmp_path), workspace.folder)
+
+
 def load_states(data_dir):
     for file in source_files(data_dir):
         failure = "unsupported" if file.kind == "xls" else "damaged"
