@@ -20,9 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplens.llm.arrays import group_sums, ranges
+from snaplens.llm.arrays import group_sums, mix, ranges
 from snaplens.llm.batches import chunks, in_chunks, struct_array, whole_text, with_fields
-from snaplens.llm.hash_arrays import open_hash_arrays, write_hash_arrays
+from snaplens.llm.hash_arrays import HashArrays, open_hash_arrays, write_hash_arrays
 from snaplens.llm.packed_counts import BLOCKS, Source, Summing, as_blocks, from_blocks, key_hashes, shard_of
 from snaplens.llm.words import Words
 from snaplens.sources.file_system import FileSystem
@@ -80,8 +80,8 @@ def fit_kneser_ney(docs: DataFrame, order: int = 3, folder: str | None = None) -
 
         def top_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             for chunk in chunks(batches, _CHUNK_BYTES):
-                hashes, offsets = _token_hashes(chunk["text"])
-                _, ids = words.lookup(key_hashes(hashes[None]))
+                _, ids, offsets = _tokens(chunk["text"], words)
+                ids = ids.astype(np.min_scalar_type(ids.max()))
                 yield np.vstack([_histories(ids, offsets, order), np.ones_like(ids)])
 
         orders, size = [], tokens
@@ -90,11 +90,13 @@ def fit_kneser_ney(docs: DataFrame, order: int = 3, folder: str | None = None) -
         for length in range(order, 0, -1):
             size, *rare = (total or 0 for total in grams.agg(*map(F.sum, ["records", *_RARE_COUNTS])).first())
             orders.insert(0, Order(estimate_discounts(*rare), summing.bits))
-            _write_order(grams, length, summing.bits, folder)
+            longer, bits = grams, summing.bits
+            # The hash arrays are the largest files, so they are written when all shuffles of their order are over.
             if length > 1:
                 summing = Summing.sized(length - 1, size)
-                longer, grams = grams, _store_sums(grams, _suffixes, summing)
-                scratch.drop(longer)
+                grams = _store_sums(longer, _suffixes, summing)
+            _write_order(longer, length, bits, folder)
+            scratch.drop(longer)
 
     model = KneserNeyModel(folder, tokens, size, word_bits, orders)
     FileSystem(spark, folder).write_text(f"{folder}/{_DESCRIPTION}", json.dumps(asdict(model)))
@@ -116,6 +118,14 @@ def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes(), words.offsets[1:], _END_HASH), words.offsets + np.arange(len(words.offsets))
 
 
+def _tokens(texts: pa.Array, words: HashArrays) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The training count and the id of every token, both 0 if it is unknown, and the offsets of the texts."""
+    hashes, offsets = _token_hashes(texts)
+    distinct, inverse = np.unique(key_hashes(hashes[None]), return_inverse=True)
+    frequency, ids = words.lookup(distinct).take(inverse, axis=1)
+    return frequency, ids.view(np.uint64), offsets
+
+
 def _histories(ids: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
     """The n-gram that ends at each token, with one row per place and the token itself last."""
     before = ranges(0, np.diff(offsets))
@@ -205,24 +215,25 @@ def score_perplexity(docs: DataFrame, model: KneserNeyModel) -> DataFrame:
     ]
 
     def score(texts: pa.Array) -> pa.Array:
-        hashes, offsets = _token_hashes(texts)
-        frequency, ids = words.lookup(key_hashes(hashes[None]))
-        histories = _histories(ids, offsets, len(levels))
-        probability, seen = np.full(len(ids), 1 / (vocabulary + 1)), np.full(len(ids), tokens > 0)
-        for length, (grams, contexts, discounts) in enumerate(levels, start=1):
+        frequency, ids, offsets = _tokens(texts, words)
+        # One more position holds the n-gram of start marks alone, which is the context of every text's first token.
+        marked, before = np.append(ids, np.uint64(_START_ID)), np.arange(-1, len(ids))
+        before[offsets] = len(ids)
+        probability = np.full(len(marked), 1 / (vocabulary + 1))
+        # The distinct n-grams of the order below, whether each was seen, and which of them ends at each position.
+        distinct, seen, ending = np.zeros(1, np.uint64), np.zeros(1, bool), np.zeros(len(marked), np.int64)
+        for grams, contexts, discounts in levels:
+            seen[ending[-1]] = tokens > 0
+            context, sums = ending[before], contexts.lookup(distinct)
             # Where the context was never seen, the probability of the order below stands.
-            known = np.flatnonzero(seen)
-            history = histories[-length:].take(known, axis=1)
-            (count,), (total, *kinds) = grams.lookup(key_hashes(history)), contexts.lookup(key_hashes(history[:-1]))
-            freed = np.where(total, sum(map(np.multiply, discounts[1:], kinds)), discounts[1])
-            kept = count - discounts[np.minimum(count, 3)]
-            probability[known] = (kept + freed * probability[known]) / np.maximum(total, 1)
-            seen[known] = count > 0
-            seen = np.roll(seen, 1)
-            seen[offsets[:-1]] = tokens > 0
+            freed = np.where(sums[0], discounts[1:] @ sums[1:], np.where(seen, discounts[1], 1))
+            distinct, ending = np.unique(mix(distinct[context] + marked), return_inverse=True)
+            (count,) = grams.lookup(distinct)
+            kept, seen = count - discounts[np.minimum(count, 3)], count > 0
+            probability = (kept[ending] + freed[context] * probability) / np.maximum(sums[0], 1)[context]
 
         base = np.log10((frequency + _BASE_PRIOR) / (tokens + _BASE_PRIOR * (vocabulary + 1)))
-        log_probability = group_sums(np.log10(probability), offsets)
+        log_probability = group_sums(np.log10(probability[:-1]), offsets)
         return struct_array(
             n_tokens=np.diff(offsets),
             n_known=group_sums(frequency > 0, offsets),
