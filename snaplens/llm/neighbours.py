@@ -8,19 +8,21 @@ merged. A cell with too many vectors or queries, such as that of a hot bucket, i
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snaplens.llm.arrays import list_array, list_parts, mix, owners, ranges, run_heads
+from snaplens.llm.arrays import list_array, list_parts, mix, owners, ranges, run_heads, run_slices
 from snaplens.llm.multiprobe import HashTables
 from snaplens.operators.lookup import Lookup
 from snaplens.operators.ordered import top_rows
 from snaplens.sources.scratch import Scratch, as_table
 
 _FOUND = "query_id bigint, vec_id bigint, score double"
+_NOTHING = pa.record_batch({"query_id": np.empty(0, np.int64), "vec_id": np.empty(0, np.int64), "score": np.empty(0)})
 # Queries whose probes are worked out at once, and scores that a task holds at once.
 _QUERY_BATCH, _SCORE_BATCH = 256, 1 << 19
 # Visiting a bucket takes about as long as scoring this many vectors.
@@ -139,7 +141,7 @@ class _Index:
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 stored = pa.table(batch).append_column("bucket", pa.array(np.zeros(len(batch), np.int64)))
-                yield from rerank(asking, stored, dimensions, k).to_batches()
+                yield rerank(asking, stored, dimensions, k, _NOTHING)
 
         return _merge(self.vectors.mapInArrow(scan, _FOUND), k).hint("broadcast").join(self.vectors, "vec_id").toArrow()
 
@@ -159,8 +161,16 @@ class _Index:
                 for part in pa.table(batch).to_batches(_QUERY_BATCH):
                     yield _by_cell(part, tables.probes(_matrix(part, dimensions))[:, :probes], cells)
 
-        def search_cell(asking: pa.Table, stored: pa.Table) -> pa.Table:
-            return rerank(asking, stored, dimensions, k)
+        def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            pieces = (batch[part] for batch in batches for part in run_slices(batch["tile"].to_numpy()))
+            best = _NOTHING
+            for _, own in groupby(pieces, key=lambda piece: piece["tile"][0].as_py()):
+                rows = pa.Table.from_batches(own)
+                sides = rows.filter(rows["bucket"].is_null()), rows.filter(rows["bucket"].is_valid())
+                if len(best := rerank(*sides, dimensions, k, best)) > _SCORE_BATCH:
+                    yield best
+                    best = _NOTHING
+            yield best
 
         stored = self.vectors.mapInArrow(store, f"{self.vectors.schema.toDDL()}, cell bigint, bucket bigint")
         asking = queries.mapInArrow(route, f"{queries.schema.toDDL()}, cell bigint, buckets array<bigint>")
@@ -174,10 +184,12 @@ class _Index:
             placed = parts.attach(side, ["cell"], load=F.col(own) * task_rows)
             return placed.withColumn(own, _salt(own)).withColumn(other, F.explode(F.expr(f"sequence(0, {other} - 1)")))
 
-        tile = ("cell", "vector_parts", "query_parts")
-        tiles = in_tiles(asking, "query_parts", "vector_parts").groupBy(*tile)
-        pairs = tiles.cogroup(in_tiles(stored, "vector_parts", "query_parts").groupBy(*tile))
-        return _merge(pairs.applyInArrow(search_cell, _FOUND), k)
+        both = in_tiles(asking, "query_parts", "vector_parts").unionByName(
+            in_tiles(stored, "vector_parts", "query_parts"), allowMissingColumns=True
+        )
+        tile = F.xxhash64("cell", "vector_parts", "query_parts").alias("tile")
+        tiles = both.select(tile, "vec_id", "embedding", "bucket", "buckets").repartition("tile")
+        return _merge(tiles.sortWithinPartitions("tile").mapInArrow(search_tiles, _FOUND), k)
 
 
 def _salt(parts: str) -> Column:
@@ -205,21 +217,21 @@ def _matrix(rows: pa.Table | pa.RecordBatch, dimensions: int) -> np.ndarray:
     return matrix
 
 
-def rerank(asking: pa.Table, stored: pa.Table, dimensions: int, k: int) -> pa.Table:
+def rerank(asking: pa.Table, stored: pa.Table, dimensions: int, k: int, so_far: pa.RecordBatch) -> pa.RecordBatch:
     """The k best of the stored vectors (vec_id, embedding, bucket) that lie in the `buckets` of each asking row.
 
-    Matrix products draw up a shortlist. Its scores are then summed in one fixed order, so that a pair gets the same
-    score in every task, and equal vectors tie.
+    They compete with those found `so_far`. Matrix products draw up a shortlist, whose scores are then summed in one
+    fixed order, so that a pair gets the same score in every task, and equal vectors tie.
     """
     queries, vectors = _matrix(asking, dimensions), _matrix(stored, dimensions)
     query_ids, vec_ids = asking["vec_id"].to_numpy(), stored["vec_id"].to_numpy()
-    best = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    best = [[column.to_numpy() for column in so_far.columns]]
     for query, vector in _shortlists(asking, stored, queries, vectors, k + 1):
         for start in range(0, len(query), step := max(_SCORE_BATCH // dimensions, 1)):
             some, their = query[start : start + step], vector[start : start + step]
             best.append((query_ids[some], vec_ids[their], np.cumsum(queries[some] * vectors[their], axis=1)[:, -1] + 0))
         best = [_best_of(*map(np.concatenate, zip(*best, strict=True)), k)]
-    return pa.table(list(best[0]), ["query_id", "vec_id", "score"])
+    return pa.record_batch(list(best[0]), so_far.column_names)
 
 
 def _shortlists(
