@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaplens.llm.arrays import list_parts, mix, offsets_of, ranges
-from snaplens.llm.batches import chunks, in_chunks
+from snaplens.llm.batches import chunks
+from snaplens.llm.packed_counts import Summing
 from snaplens.llm.shingles import Threshold, shingle_sets
 from snaplens.operators.lookup import Lookup
 from snaplens.sources.scratch import as_table
@@ -28,6 +29,8 @@ _FIRST_TOP = 8
 _BAND_GROWTH = 1.5
 # Bands have a few more segments than the principle needs, so that a set can leave out those that it shares by chance.
 _SPARE_SHARE, _SPARE_SEGMENTS = 0.15, 2
+# Prose gives about one whole subset for this many bytes, at the usual thresholds.
+_BYTES_PER_SUBSET = 16
 
 
 @dataclass(frozen=True)
@@ -45,6 +48,12 @@ class Subsets:
     member: np.ndarray
     member_of: np.ndarray
 
+    def with_cuts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The signature of every subset, whole and without each of its shingles; which are whole; and their subsets."""
+        subset = np.concatenate([np.arange(len(self.owner)), self.member_of])
+        deleted = np.concatenate([np.zeros_like(self.signature), self.member])
+        return self.signature[subset] - deleted, np.arange(len(subset)) < len(self.owner), subset
+
 
 @dataclass(frozen=True)
 class Bands:
@@ -95,36 +104,39 @@ class Bands:
         return Subsets(np.repeat(owner, count), np.repeat(visiting > 0, count), segment, signature, member, member_of)
 
 
-def loners(docs: DataFrame, width: int, bands: Bands) -> DataFrame:
+def loners(docs: DataFrame, rows: int, text_bytes: int, width: int, bands: Bands) -> DataFrame:
     """The doc_id and set `size` of the documents that have an allocation at no cost, and so no partner.
 
     Such a document has, in each of its bands, enough subsets that no other has. That holds for most of a corpus and
-    takes whole subsets only, so the far more numerous cut ones need to be listed just for the rest.
+    takes whole subsets only, so the far more numerous cut ones need to be listed just for the rest. The number of
+    `rows` and their `text_bytes` only size the shuffles.
     """
+    by_subset = Summing.sized(1, text_bytes // _BYTES_PER_SUBSET)
+    by_document = Summing.sized(2, rows)
 
-    def whole_subsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def whole_subsets(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for chunk in chunks(batches):
             shingles, offsets = shingle_sets(chunk["text"], width)
             subsets = bands.subsets(shingles, offsets)
-            # These rows are the largest shuffle of the join, so a visit is marked by the sign of the size.
-            sizes = np.diff(offsets)[subsets.owner] * np.where(subsets.visiting, -1, 1)
-            columns = [subsets.signature.view(np.int64), chunk["doc_id"].take(subsets.owner), sizes]
-            yield pa.record_batch(columns, ["signature", "doc_id", "size"])
-
-    def suffice(sizes: pa.Array, at_home: pa.Array, visiting: pa.Array) -> pa.Array:
-        needed = [bands.units(sizes.to_numpy(), away) for away in (False, True)]
-        return pa.array((at_home.to_numpy() >= needed[0]) & (visiting.to_numpy() >= needed[1]))
-
-    return (
-        docs.mapInArrow(whole_subsets, "signature bigint, doc_id bigint, size bigint")
-        .groupBy("signature")
-        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"), F.min("size").alias("signed"))
-        .where("holders = 1")
-        .groupBy("doc_id", F.abs("signed").alias("size"))
-        .agg(F.expr("count_if(signed > 0) AS at_home"), F.expr("count_if(signed < 0) AS visiting"))
-        .where(in_chunks(suffice, "boolean", F.col("size"), F.col("at_home"), F.col("visiting")))
-        .select("doc_id", "size")
-    )
+            holder = [chunk["doc_id"].to_numpy()[subsets.owner], np.diff(offsets)[subsets.owner], subsets.visiting]
+            fields = [subsets.signature, np.ones_like(subsets.owner), *holder]
+            yield np.array([field.astype(np.uint64) for field in fields])
+
+    def unshared(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for records in by_subset.sums(batches):
+            # The sums over a subset with a single holder are that holder's own fields.
+            doc_id, size, visiting = records[2:, records[1] == 1]
+            if len(doc_id):
+                yield np.array([doc_id, size, 1 - visiting, visiting])
+
+    def settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in by_document.sums(batches):
+            doc_id, size, at_home, visiting = records.astype(np.int64)
+            suffice = (at_home >= bands.units(size, False)) & (visiting >= bands.units(size, True))
+            yield pa.record_batch({"doc_id": doc_id[suffice], "size": size[suffice]})
+
+    counted = by_document.shuffle(by_subset.shuffle(docs, whole_subsets), unshared)
+    return counted.mapInArrow(settled, "doc_id bigint, size bigint")
 
 
 def probed_postings(sets: DataFrame, bands: Bands) -> DataFrame:
@@ -133,12 +145,8 @@ def probed_postings(sets: DataFrame, bands: Bands) -> DataFrame:
     Returns the entries (node, signature, whole) that can meet another, and whether the node uses the entry to probe
     the whole subsets of that signature (`seeks_whole`) and the cut ones (`seeks_cut`). `wholes` counts the former.
     """
-    entries = _entries(sets, bands)
-    lengths = entries.groupBy("signature").agg(
-        F.expr("count_if(whole) AS wholes"), F.expr("count_if(NOT whole) AS cuts")
-    )
-    lists = Lookup.of(lengths.where("wholes > 0 AND wholes + cuts > 1"))
-    postings = as_table(lists.attach(entries, ["signature"], load=F.expr("wholes + cuts")))
+    lists = Lookup.large(_shared_lists(sets, bands))
+    postings = as_table(lists.attach(_entries(sets, bands), ["signature"], load=F.expr("wholes + cuts")))
     return postings.join(_allocate(postings), ["node", "segment"], "left").selectExpr(
         "node",
         "signature",
@@ -149,6 +157,27 @@ def probed_postings(sets: DataFrame, bands: Bands) -> DataFrame:
     )
 
 
+def _shared_lists(sets: DataFrame, bands: Bands) -> DataFrame:
+    """The number of `wholes` and `cuts` under each signature at which two entries can meet."""
+    shingle_count = sets.agg(F.sum(F.size("shingles"))).first()[0] or 0
+    summing = Summing.sized(1, 2 * shingle_count)
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for chunk in chunks(batches):
+            shingles, offsets = list_parts(chunk["shingles"])
+            signature, whole, _ = bands.subsets(shingles.view(np.uint64), offsets).with_cuts()
+            yield np.array([signature, whole, ~whole])
+
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in summing.sums(batches):
+            _, wholes, cuts = records = records.astype(np.int64)
+            met = [field[(wholes > 0) & (wholes + cuts > 1)] for field in records]
+            yield pa.record_batch(met, ["signature", "wholes", "cuts"])
+
+    counted = summing.shuffle(sets.select("shingles"), listed)
+    return counted.mapInArrow(shared, "signature bigint, wholes bigint, cuts bigint")
+
+
 def _entries(sets: DataFrame, bands: Bands) -> DataFrame:
     """Every subset whole, and cut by each of its shingles. `spare` is null where the set only visits."""
 
@@ -156,13 +185,12 @@ def _entries(sets: DataFrame, bands: Bands) -> DataFrame:
         for chunk in chunks(batches):
             shingles, offsets = list_parts(chunk["shingles"])
             subsets = bands.subsets(shingles.view(np.uint64), offsets)
-            subset = np.concatenate([np.arange(len(subsets.owner)), subsets.member_of])
-            deleted = np.concatenate([np.zeros_like(subsets.signature), subsets.member])
+            signature, whole, subset = subsets.with_cuts()
             owner = subsets.owner[subset]
             yield pa.record_batch(
                 {
-                    "signature": (subsets.signature[subset] - deleted).view(np.int64),
-                    "whole": np.arange(len(subset)) < len(subsets.owner),
+                    "signature": signature.view(np.int64),
+                    "whole": whole,
                     "node": chunk["node"].take(owner),
                     "segment": subsets.segment[subset],
                     "spare": pa.array(bands.spare_units(np.diff(offsets))[owner], mask=subsets.visiting[subset]),

@@ -31,7 +31,7 @@ def _neighbourhoods(postings: DataFrame) -> DataFrame:
     typical = F.avg(F.when(F.col("whole"), F.log("wholes"))).over(Window.partitionBy("node"))
     shared = F.count_if("whole").over(Window.partitionBy("node"))
     postings = as_table(postings.withColumn("standing", typical * shared))
-    lists = Lookup.of(
+    lists = Lookup.large(
         postings.groupBy("signature").agg(
             F.expr("max((standing, node)) FILTER (WHERE whole).node AS leader"),
             F.expr("any(seeks_whole) AS wholes_sought"),
@@ -57,9 +57,9 @@ def _deviations(sets: DataFrame, neighbourhoods: DataFrame, threshold: Threshold
     2 * scale times the overlap of those. No set has less excess than the pivot itself, which is `least_excess`.
     """
     pivots = sets.selectExpr("node AS pivot", "shingles AS pivot_shingles")
-    used = Lookup.of(pivots.join(neighbourhoods.select("pivot").distinct(), "pivot", "left_semi"))
+    used = Lookup.large(pivots.join(neighbourhoods.groupBy("pivot").count(), "pivot"))
     return as_table(
-        used.attach(neighbourhoods.join(sets, "node"), ["pivot"]).selectExpr(
+        used.attach(neighbourhoods.join(sets, "node"), ["pivot"], load=F.col("count")).selectExpr(
             "pivot",
             "node",
             "concat(array_except(shingles, pivot_shingles), array_except(pivot_shingles, shingles)) AS deviation",
@@ -118,7 +118,7 @@ def _rare_first(members: DataFrame) -> DataFrame:
     shingles = members.where("is_open").selectExpr(
         "pivot", "node", "excess", "least_excess", "is_close", "explode(deviation) AS shingle"
     )
-    shared = Lookup.of(shingles.groupBy("pivot", "shingle").count().where("count > 1"))
+    shared = Lookup.large(shingles.groupBy("pivot", "shingle").count().where("count > 1"))
     commonest_first = Window.partitionBy("pivot", "node").orderBy(F.desc("count"), "shingle")
     counted = shared.attach(shingles, ["pivot", "shingle"], load=F.col("count"))
     ranked = counted.withColumn("remaining", F.row_number().over(commonest_first).cast("bigint"))
