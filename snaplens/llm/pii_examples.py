@@ -54,6 +54,8 @@ _DOMAINS = ("com", "org", "net", "edu", "io", "de", "fr", "es", "co.uk")
 _CONTEXT = 24
 # Longer spans are not learnt from, which bounds the size of an excerpt.
 _LONGEST_SPAN = 128
+# A text gives excerpts around only so many of its spans, so that one address book cannot fill the sample.
+_SPANS_PER_TEXT = 16
 
 
 def sample_excerpts(labelled: DataFrame, per_pool: int) -> list[list[Example]]:
@@ -61,15 +63,18 @@ def sample_excerpts(labelled: DataFrame, per_pool: int) -> list[list[Example]]:
 
     Spans are structs of kind, start and end. Those of unknown kinds, or outside their text, are ignored.
     """
-    usable = f"span.kind IN {KINDS} AND span.start >= 0 AND span.end BETWEEN span.start + 1 AND length(text)"
-    centres = """concat(
-        transform(spans, span -> struct(0 AS pool, int(span.start) AS start, int(span.end) AS end)),
+    usable = f"span.kind IN {KINDS} AND span.start >= 0 AND span.end BETWEEN span.start + 1 AND size"
+    centres = f"""concat(
         transform(
-            array(regexp_instr(text, '[0-9]'), int(pmod(xxhash64(text), length(text) + 1))),
+            slice(spans, 1, {_SPANS_PER_TEXT}),
+            span -> struct(0 AS pool, int(span.start) AS start, int(span.end) AS end)),
+        transform(
+            array(regexp_instr(text, '[0-9]'), int(pmod(xxhash64(text), size + 1))),
             (place, index) -> struct(if(place > 0, index + 1, NULL) AS pool, place AS start, place AS end)))"""
     excerpts = (
         labelled.select(whole_text("text").alias("text"), "spans")
-        .selectExpr("text", f"filter(coalesce(spans, array()), span -> {usable}) AS spans")
+        .withColumn("size", F.length("text"))
+        .selectExpr("text", "size", f"filter(coalesce(spans, array()), span -> {usable}) AS spans")
         .selectExpr("text", "spans", f"inline({centres})")
         .where(f"pool IS NOT NULL AND end - start <= {_LONGEST_SPAN}")
         .selectExpr(
