@@ -16,25 +16,34 @@ from snaplens.llm.tables import read_table, spread
 from snaplens.llm.toxicity import drop_toxic
 from snaplens.sources.scratch import Scratch, as_table
 
+# Spark's default of 64 MB is held several times over by every task, on both sides and outside the heap.
+_ARROW_BATCH = {"key": "spark.sql.execution.arrow.maxBytesPerBatch", "value": "6m"}
+
+
+def _prepared(docs: DataFrame) -> DataFrame:
+    """The documents shared among all cores, in a session that sends them to Python in small batches."""
+    docs.sparkSession.conf.set(**_ARROW_BATCH)
+    return spread(docs)
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows whose text is good with a probability of at least 0.7. A null text is judged as an empty one."""
-    return keep_good(spread(docs), quality_model(spark, sf_dir))
+    return keep_good(_prepared(docs), quality_model(spark, sf_dir))
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows whose text is toxic with a probability of at least 0.5. A null text is judged as an empty one."""
-    return drop_toxic(spread(docs), toxicity_model(spark, sf_dir))
+    return drop_toxic(_prepared(docs), toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest doc_id of each group linked by a similarity of 0.8 on five-word shingles, in one row."""
-    return drop_near_duplicates(spread(docs), width=5, similarity=0.8)
+    return drop_near_duplicates(_prepared(docs), width=5, similarity=0.8)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by the name of its kind, and bring n_chars up to date. Null texts stay as they are."""
-    docs = spread(docs)
+    docs = _prepared(docs)
     redacted = redact_pii(docs, fit_pii_tagger(label_by_patterns(docs)))
     if "n_chars" not in docs.columns:
         return redacted
@@ -43,7 +52,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the tokens of all rows into sequences of up to 4096. Returns the pieces of documents, with their ids."""
-    return checked_pieces(docs)
+    return checked_pieces(_prepared(docs))
 
 
 STAGES = [

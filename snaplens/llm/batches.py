@@ -3,6 +3,8 @@
 A text is never cut, so the memory of a task follows the larger of the chunk size and its longest text.
 """
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -22,6 +24,13 @@ def whole_text(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(column.cast("string")), F.lit(""))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Python workers outlive their task, and would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose strings hold about `limit` bytes. A list element counts as eight."""
     for batch in batches:
@@ -33,6 +42,7 @@ def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Itera
                 sizes += pc.binary_length(column).fill_null(0).to_numpy()
         for part in run_slices(offsets_of(sizes)[:-1] // limit):
             yield batch[part]
+    release_memory()
 
 
 def in_chunks(function: Callable[..., pa.Array], returns: str, *inputs: Column, limit: int = CHUNK_BYTES) -> Column:

@@ -8,7 +8,7 @@ input is partitioned.
 
 from collections import deque
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 from operator import itemgetter
 
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaplens.llm.arrays import byte_array, offsets_of, ranges, run_slices
-from snaplens.llm.batches import whole_text
+from snaplens.llm.batches import release_memory, whole_text
 from snaplens.llm.tokenizing import WordTokenizer
 from snaplens.operators.lookup import Lookup
 from snaplens.operators.ordered import running_sum
@@ -99,12 +99,9 @@ def pack_documents(docs: DataFrame, tokenizer: WordTokenizer, settings: Packing
     tasks = max(run_count // _RUNS_PER_TASK, min(run_count, docs.sparkSession.sparkContext.defaultParallelism))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_sequence = 0
-        for (run, _), parts in groupby(_by_run(batches, _OVERFULL * settings.run_bytes), key=itemgetter(0)):
-            first_sequence = max(next_sequence, run << _SEQUENCE_BITS)
-            pieces = _pieces(pa.concat_batches([part for _, part in parts]), first_sequence, tokenizer, settings)
-            next_sequence = pieces["sequence_id"][-1].as_py() + 1
-            yield pieces
+        # The copy has its own word cache, which ends with the task.
+        yield from _pack_runs(batches, replace(tokenizer), settings)
+        release_memory()
 
     return (
         runs.attach(rows, ["block"], load=F.col("rows"))
@@ -115,6 +112,17 @@ def pack_documents(docs: DataFrame, tokenizer: WordTokenizer, settings: Packing
     )
 
 
+def _pack_runs(
+    batches: Iterator[pa.RecordBatch], tokenizer: WordTokenizer, settings: Packing
+) -> Iterator[pa.RecordBatch]:
+    next_sequence = 0
+    for (run, _), parts in groupby(_by_run(batches, _OVERFULL * settings.run_bytes), key=itemgetter(0)):
+        first_sequence = max(next_sequence, run << _SEQUENCE_BITS)
+        pieces = _pieces(pa.concat_batches([part for _, part in parts]), first_sequence, tokenizer, settings)
+        next_sequence = pieces["sequence_id"][-1].as_py() + 1
+        yield pieces
+
+
 def _by_run(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
     """Cut sorted batches by (run, stretch). A run has several stretches only if it exceeds the limit in bytes."""
     last_run, filled = None, 0
