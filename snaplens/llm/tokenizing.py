@@ -1,6 +1,7 @@
 """Token ids and sentence ends of texts, from a `tokenizers` vocabulary that drops white space."""
 
 import itertools
+import string
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -12,7 +13,7 @@ from tokenizers import AddedToken, Tokenizer
 
 from snaplens.llm.arrays import byte_array, list_array, list_parts, offsets_of
 from snaplens.llm.word_cache import WordCache
-from snaplens.llm.words import Words, is_solid
+from snaplens.llm.words import Words, is_alphanumeric, is_solid
 
 _WORDS_PER_CALL = 256
 _TRIAL_TEXT = "It's 12  o'clock.\nAll is\twell,  isn't it ?"
@@ -22,21 +23,28 @@ _TRIAL_TEXT = "It's 12  o'clock.\nAll is\twell,  isn't it ?"
 class WordTokenizer:
     """The JSON definition of a tokenizer. Each distinct word of a task is tokenized once, as in running text.
 
-    The strings of special tokens are ordinary text, so a document cannot smuggle in an end mark.
+    The strings of special tokens are ordinary text, so a document cannot smuggle in an end mark. `marks` are
+    those that the tokenizer splits off the end of a word anyway; doing so beforehand leaves fewer distinct words.
     """
 
     definition: str
+    marks: str = ""
 
     @classmethod
     def from_file(cls, path: Path | str) -> Self:
         """Read a definition on the machine that submits the job. Fails if its ids depend on white space."""
         definition = Path(path).read_text("utf-8")
-        texts = [_TRIAL_TEXT, *_TRIAL_TEXT.split()]
         tokenizer = Tokenizer.from_str(definition)
-        whole, *words = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
-        if whole != list(itertools.chain(*words)):
+
+        def ids(*parts: str) -> list[int]:
+            return [token for part in parts for token in tokenizer.encode(part, add_special_tokens=False).ids]
+
+        if ids(_TRIAL_TEXT) != ids(*_TRIAL_TEXT.split()):
             raise ValueError(f"{path} encodes white space, so it cannot tokenize a text word by word")
-        return cls(definition)
+        split = tokenizer.pre_tokenizer.pre_tokenize_str if tokenizer.pre_tokenizer else lambda text: [text]
+        ends = string.ascii_letters + string.digits
+        apart = [m for m in ".,;:!?" if all(len(split(end + m)) == 2 and ids(end + m) == ids(end, m) for end in ends)]
+        return cls(definition, "".join(apart))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -66,11 +74,17 @@ class WordTokenizer:
         A sentence ends after a word that ends in a full stop, a question mark or an exclamation mark, or a line.
         """
         words = Words(texts)
-        spelled = byte_array(offsets_of(words.lengths), words.data[is_solid(words.data)], pa.string())
-        ids, word_offsets = list_parts(self._cache.ids(spelled, self._encode_words))
+        last, before = words.data[words.ends - 1], words.data[np.maximum(words.ends - 2, words.starts)]
+        marked = np.isin(last, list(self.marks.encode())) & is_alphanumeric(before) & (before < 0x80)
+        first_parts = offsets_of(1 + marked)
+        part_lengths = np.ones(first_parts[-1], np.int64)
+        part_lengths[first_parts[:-1]] = words.lengths - marked
+        parts = byte_array(offsets_of(part_lengths), words.data[is_solid(words.data)], pa.string())
+        ids, part_offsets = list_parts(self._cache.ids(parts, self._encode_words))
+        word_offsets = part_offsets[first_parts]
         text_offsets = word_offsets[words.offsets]
 
-        closes = np.isin(words.data[words.ends - 1], list(b".?!")) | (words.data.take(words.ends, mode="clip") == 0x0A)
+        closes = np.isin(last, list(b".?!")) | (words.data.take(words.ends, mode="clip") == 0x0A)
         closing = np.flatnonzero(closes)
         text = np.searchsorted(words.offsets, closing, "right") - 1
         sentence_ends = (word_offsets[closing + 1] + text)[closing + 1 < words.offsets[text + 1]]
