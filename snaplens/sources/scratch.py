@@ -15,8 +15,11 @@ from snaplens.sources.tables import literal_path
 
 # The most rows that `local_copy` brings to the application.
 LOCAL_ROWS = 10_000
+# A table that is gathered into few files gets one for this many bytes of its block's input.
+INPUT_BYTES_PER_FILE = 16 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_COALESCING = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
 
 _open_scratch: ContextVar["Scratch | None"] = ContextVar("scratch", default=None)
 
@@ -45,13 +48,26 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def _in_few_files(df: DataFrame, input_bytes: int | None) -> DataFrame:
+    """Keep a session that does not merge small shuffle partitions from writing a tiny file for each of them.
+
+    The rows are dealt out again after they are computed, so the work itself keeps all its tasks.
+    """
+    spark = df.sparkSession
+    if input_bytes is None or all(spark.conf.get(key).lower() == "true" for key in _COALESCING):
+        return df
+    files = max(spark.sparkContext.defaultParallelism, input_bytes // INPUT_BYTES_PER_FILE)
+    return df.repartition(files) if files < int(spark.conf.get("spark.sql.shuffle.partitions")) else df
+
+
 def store(df: DataFrame, options: dict[str, str], partition_by: Sequence[str] = ()) -> tuple[DataFrame, str]:
     """Write a DataFrame to a new folder with these Parquet options. Returns the stored table and its folder."""
-    spark = df.sparkSession
+    spark, scratch = df.sparkSession, _open_scratch.get()
     folder = new_folder(spark, "table")
-    df.write.options(**options).partitionBy(*partition_by).parquet(folder)
+    rows = _in_few_files(df, scratch.input_bytes) if scratch else df
+    rows.write.options(**options).partitionBy(*partition_by).parquet(folder)
     table = spark.read.schema(df.schema).parquet(literal_path(folder))
-    if scratch := _open_scratch.get():
+    if scratch:
         scratch.folders[table] = folder
     return table, folder
 
@@ -65,11 +81,15 @@ def as_table(df: DataFrame) -> DataFrame:
 
 
 class Scratch:
-    """A block of work that removes, when it ends, the tables that were stored inside it."""
+    """A block of work that removes, when it ends, the tables that were stored inside it.
+
+    A block that knows its `input_bytes` sizes the files of its tables by them, and so do the blocks within it.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, input_bytes: int | None = None) -> None:
         self.folders: dict[DataFrame, str] = {}
         self._outer = _open_scratch.get()
+        self.input_bytes = self._outer.input_bytes if input_bytes is None and self._outer else input_bytes
 
     def __enter__(self) -> Self:
         _open_scratch.set(self)

@@ -4,12 +4,13 @@ from itertools import product
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from snaplens.plans.exports import export_editions, measure_export
 from snaplens.plans.intake import quarantine_listings
 from snaplens.session import concurrently
 from snaplens.sources.releases import Releases
-from snaplens.sources.scratch import Scratch, as_table
+from snaplens.sources.scratch import INPUT_BYTES_PER_FILE, Scratch, as_table
 from snaplens.sources.tables import CELL_COLUMNS
 from tests.builders import amd, edition, panel_of, read_csv_file
 from tests.comparing import assert_rows
@@ -70,6 +71,18 @@ def test_a_scratch_block_removes_all_its_tables_but_the_result(spark):
     assert not Path(folder).exists() and result.count() == 2
 
 
+def test_files_follow_the_input_in_a_session_that_does_not_merge_partitions(spark):
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", 3 * cores)
+    counts = session.range(200 * cores).groupBy(F.expr("id div 2 AS key")).count()
+    for input_bytes, files in [(1000, cores), (2 * cores * INPUT_BYTES_PER_FILE, 2 * cores), (1 << 50, 3 * cores)]:
+        with Scratch(input_bytes), Scratch():
+            stored = as_table(counts)
+            assert len(stored.inputFiles()) == files
+            assert_rows(stored, [(key, 2) for key in range(100 * cores)])
+
+
 def test_csv_tables_keep_every_cell(spark, workspace):
     cells = [(cell, cell) for cell in [*AWKWARD_CELLS, None, "N/A"]]
     with workspace["cells"].publish() as release:
