@@ -23,7 +23,6 @@ from snaplens.llm.batches import chunks
 from snaplens.llm.packed_counts import Summing
 from snaplens.llm.shingles import Threshold, shingle_sets
 from snaplens.operators.lookup import Lookup
-from snaplens.sources.scratch import as_table
 
 _FIRST_TOP = 8
 _BAND_GROWTH = 1.5
@@ -146,14 +145,14 @@ def probed_postings(sets: DataFrame, bands: Bands) -> DataFrame:
     the whole subsets of that signature (`seeks_whole`) and the cut ones (`seeks_cut`). `wholes` counts the former.
     """
     lists = Lookup.large(_shared_lists(sets, bands))
-    postings = as_table(lists.attach(_entries(sets, bands), ["signature"], load=F.expr("wholes + cuts")))
-    return postings.join(_allocate(postings), ["node", "segment"], "left").selectExpr(
+    postings = lists.attach(_entries(sets, bands), ["signature"], load=F.expr("wholes + cuts"))
+    return _allocate(postings).selectExpr(
         "node",
         "signature",
         "whole",
         "wholes",
-        "if(whole, units IS NOT NULL AND wholes > 1, units <=> 2) AS seeks_whole",
-        "whole AND units <=> 2 AND cuts > 0 AS seeks_cut",
+        "if(whole, units > 0 AND wholes > 1, units = 2) AS seeks_whole",
+        "whole AND units = 2 AND cuts > 0 AS seeks_cut",
     )
 
 
@@ -202,18 +201,26 @@ def _entries(sets: DataFrame, bands: Bands) -> DataFrame:
 
 
 def _allocate(postings: DataFrame) -> DataFrame:
-    """The `units` that each node spends on the segments of its home band in which it can meet another.
+    """The entries with the `units` that their node spends on their segment. It spends none where it only visits.
 
     A unit costs the entries that it makes the node read: the first reads equal subsets, and the second those at a
     distance of one. Taking the cheapest units greedily is the same as leaving out the `spare` dearest ones, where a
-    second unit never counts as cheaper than the first.
+    second unit never counts as cheaper than the first. Every step stays within one node, so one shuffle serves all.
     """
     costs = (
-        postings.where("spare IS NOT NULL")
+        postings.repartition("node")
         .groupBy("node", "spare", "segment")
-        .agg(F.expr("sum(if(whole, wholes - 1, 0)) AS first"), F.expr("sum(if(whole, cuts, wholes)) AS second"))
-        .selectExpr("node", "spare", "segment", "posexplode(array(first, greatest(first, second))) AS (unit, cost)")
+        .agg(
+            F.expr("sum(if(whole, wholes - 1, 0)) AS first"),
+            F.expr("sum(if(whole, cuts, wholes)) AS second"),
+            F.expr("collect_list(struct(signature, whole, wholes, cuts)) AS entries"),
+        )
+        .selectExpr("*", "posexplode(array(first, greatest(first, second))) AS (unit, cost)")
+    )
+    dearest_first = Window.partitionBy("node", "spare").orderBy(F.desc("cost"), F.desc("unit"), "segment")
+    return (
+        costs.withColumn("is_spent", F.row_number().over(dearest_first) > F.col("spare"))
+        .withColumn("units", F.count_if("is_spent").over(Window.partitionBy("node", "segment")))
+        .where("unit = 0")
+        .selectExpr("node", "units", "inline(entries)")
     )
-    dearest_first = Window.partitionBy("node").orderBy(F.desc("cost"), F.desc("unit"), "segment")
-    spent = costs.withColumn("place", F.row_number().over(dearest_first)).where("place > spare")
-    return spent.groupBy("node", "segment").agg(F.count("*").alias("units"))

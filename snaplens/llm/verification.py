@@ -120,6 +120,5 @@ def _rare_first(members: DataFrame) -> DataFrame:
     )
     shared = Lookup.large(shingles.groupBy("pivot", "shingle").count().where("count > 1"))
     commonest_first = Window.partitionBy("pivot", "node").orderBy(F.desc("count"), "shingle")
-    counted = shared.attach(shingles, ["pivot", "shingle"], load=F.col("count"))
-    ranked = counted.withColumn("remaining", F.row_number().over(commonest_first).cast("bigint"))
-    return as_table(ranked.join(anchors, "node").drop("count"))
+    counted = shared.attach(shingles, ["pivot", "shingle"], load=F.col("count")).join(anchors, "node")
+    return as_table(counted.withColumn("remaining", F.row_number().over(commonest_first).cast("bigint")).drop("count"))
