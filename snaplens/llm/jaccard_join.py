@@ -33,9 +33,9 @@ def similar_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     """
     bands = Bands.of(Threshold.of(similarity))
     docs = docs.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text")).where("doc_id IS NOT NULL")
-    with Scratch() as scratch, freeing_shuffles(docs.sparkSession):
-        rows, text_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-        ids = docs.groupBy("doc_id").count().join(loners(docs, rows, text_bytes or 0, width, bands), "doc_id", "left")
+    rows, text_bytes = docs.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 0)").first()
+    with Scratch(text_bytes) as scratch, freeing_shuffles(docs.sparkSession):
+        ids = docs.groupBy("doc_id").count().join(loners(docs, rows, text_bytes, width, bands), "doc_id", "left")
         screened = as_table(ids.selectExpr("doc_id", "if(count = 1, size, NULL) AS size").distinct())
         suspects = Lookup.of(screened.where("size IS NULL").select("doc_id"))
         sets, members = _distinct_sets(suspects.attach(docs, ["doc_id"], "left_semi"), width)
