@@ -1,9 +1,15 @@
 """The properties of plans on which running at scale depends."""
 
 import re
+from functools import partial
+
+import pytest
 
 from snaplens.queries import changes, feeds, labelling, markets, series
+from snaplens.session import concurrently
+from snaplens.sources.scratch import as_table, local_copy, materialize
 from tests.comparing import physical_plan
+from tests.plan_guard import inspected_actions, plan_faults
 
 
 def columns_read(result) -> set[str]:
@@ -48,3 +54,12 @@ def test_labelling_shuffles_no_listing(spark, sample_dir):
     plan = physical_plan(labelling.label_cpu_maker_interconnect(spark, sample_dir))
     assert "SortMergeJoin" not in plan
     assert all("HashAggregate" in below for below in re.findall(r"Exchange hashpartitioning.*\n(.*)", plan))
+
+
+@pytest.mark.parametrize("store", [as_table, materialize, local_copy])
+def test_storing_a_result_does_not_hide_its_plan_from_the_guard(spark, store):
+    pairs = spark.range(3).crossJoin(spark.range(3).toDF("other"))
+    numbered = spark.range(3).selectExpr("row_number() OVER (ORDER BY -id) AS place")
+    with inspected_actions(), plan_faults() as faults:
+        concurrently(spark, [partial(store, pairs), partial(store, numbered)])
+    assert faults.keys() == {"cross join", "window in one task"}

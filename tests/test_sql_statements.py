@@ -1,13 +1,13 @@
 """Every query that has a SQL statement returns what DuckDB returns for it, by a plan that scales."""
 
-import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from snaplens.cli import named_queries
 from snaplens.queries.sql import statements
-from tests.comparing import assert_matches_sql, physical_plan
+from tests.comparing import assert_matches_sql
+from tests.plan_guard import inspected_actions, plan_faults
 
 STATEMENTS = statements()
 # One of the rough editions has no year column, which would stop this job before it returns anything.
@@ -15,11 +15,10 @@ OPTIONS = {"build_year_tables": {"strict": False}}
 
 
 def check(spark, data_dir, name):
-    result = named_queries()[name](spark, data_dir, **OPTIONS.get(name, {}))
-    plan = physical_plan(result)
-    assert_matches_sql(result, data_dir, STATEMENTS[name])
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+    with plan_faults() as faults:
+        result = named_queries()[name](spark, data_dir, **OPTIONS.get(name, {}))
+        assert_matches_sql(result, data_dir, STATEMENTS[name])
+    assert not faults, "\n".join(f"{fault}: {plan}" for fault, plan in faults.items())
 
 
 @pytest.fixture(scope="module")
@@ -28,11 +27,12 @@ def checks(request, spark, sample_dir, rough_dir):
     folders = {"sample": sample_dir, "rough": rough_dir}
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
-    yield {
-        (case["tables"], case["name"]): pool.submit(check, spark, folders[case["tables"]], case["name"])
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
+    with inspected_actions():
+        yield {
+            (case["tables"], case["name"]): pool.submit(check, spark, folders[case["tables"]], case["name"])
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["sample", "rough"])
