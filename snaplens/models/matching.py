@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from snaplens.functions.keys import clean_id
 from snaplens.models.common import Scored, fit_probability
+from snaplens.operators.lookup import Lookup
 from snaplens.panel import Panel
 from snaplens.sources.scratch import as_table
 
@@ -143,16 +144,24 @@ def _with_best_match(listings: DataFrame, pairs: DataFrame, probability: Column)
             f"if(best.probability >= {MATCH_THRESHOLD}, best.candidate_id, NULL) AS matched_system_id",
         )
     )
-    return listings.join(as_table(best), "record", "left")
+    return Lookup.of(best).attach(listings, ["record"], "left")
 
 
 def _scores(panel: Panel, matched: DataFrame, listings: DataFrame, held_out: int) -> DataFrame:
     """Precision over the matches made in the held-out edition, and recall over its ids that were listed before."""
     system = [*panel.scope, "system_id"]
     known = listings.where(f"edition_seq < {held_out}").selectExpr(*system, "true AS is_known").distinct()
-    tested = matched.where(f"edition_seq = {held_out}").join(known, system, "left")
-    return tested.selectExpr(
-        "count(*) AS test_rows",
-        "try_divide(count_if(matched_system_id = system_id), count(matched_system_id)) AS precision",
-        "try_divide(count_if(matched_system_id = system_id), count(is_known)) AS recall",
+    tested = (
+        matched.where(f"edition_seq = {held_out}")
+        .groupBy(*system)
+        .agg(
+            F.expr("count(*) AS listed"),
+            F.expr("count(matched_system_id) AS made"),
+            F.expr("count_if(matched_system_id = system_id) AS correct"),
+        )
+    )
+    return tested.join(known, system, "left").selectExpr(
+        "coalesce(sum(listed), 0) AS test_rows",
+        "try_divide(sum(correct), sum(made)) AS precision",
+        "try_divide(sum(correct), sum(listed) FILTER (WHERE is_known)) AS recall",
     )

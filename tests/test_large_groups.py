@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from snaplens.cli import named_queries
+from snaplens.models.matching import match_systems
 from snaplens.operators import graph, lookup, ordered
+from snaplens.queries.inputs import load_panel
 from snaplens.queries.sql import statements
 from snaplens.sources import scratch
 from tests.comparing import assert_matches_sql, assert_rows
@@ -114,3 +116,15 @@ def test_queries_with_crowded_groups(spark, rough_dir, name):
 def test_queries_with_a_catalog_too_long_for_memory(spark, rough_dir, monkeypatch, name):
     monkeypatch.setattr(scratch, "LOCAL_ROWS", 2)
     assert_matches_sql(named_queries()[name](spark, rough_dir), rough_dir, statements()[name])
+
+
+def test_many_copies_of_a_listing_each_get_its_match_once(spark, sample_dir):
+    panel = load_panel(spark, sample_dir)
+    without_id = panel.rows.where("NOT has_system_id")
+    first = without_id.agg(F.min("row_id")).first()[0]
+    copies = without_id.where(F.col("row_id") == first).withColumn("row_id", F.expr("explode(sequence(-100L, -1L))"))
+    predictions = match_systems(panel.with_rows(panel.rows.unionByName(copies))).predictions.collect()
+    matches = {row.row_id: row.matched_system_id for row in predictions}
+    assert len(predictions) == len(matches) == without_id.count() + 100
+    assert matches[first] is not None
+    assert {matches[copy] for copy in range(-100, 0)} == {matches[first]}
