@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplens.llm.byte_bpe import ByteBpe
+from snaplens.llm.embedding_dedup import embedding_groups
+from snaplens.llm.filter_audit import audit_filters
 from snaplens.llm.jaccard_join import similar_groups
 from snaplens.llm.kneser_ney import fit_kneser_ney, score_perplexity
 from snaplens.llm.labelled import in_fold
@@ -13,10 +15,15 @@ from snaplens.llm.pii import find_pii, fit_pii_tagger, label_by_patterns
 from snaplens.llm.pii_patterns import KINDS
 from snaplens.llm.quality import QualityModel, fit_quality_model, score_quality
 from snaplens.llm.tables import read_table, spread
+from snaplens.llm.text_filters import text_faults
 from snaplens.llm.tokenizing import WordTokenizer
 from snaplens.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from snaplens.llm.url_filter import UrlRule, filter_urls
+from snaplens.llm.vectors import is_finite
+from snaplens.llm.whitening import fit_whitening, identity_error, whiten
 from snaplens.llm.word_cache import tokenizer_file
+from snaplens.operators.lookup import Lookup
+from snaplens.sources.scratch import Scratch, as_table
 
 # The documents that each model does not learn from, as the number of folds and the one that is held out.
 TOXICITY_HOLDOUT, QUALITY_HOLDOUT, LANGUAGE_HOLDOUT = (5, 0), (4, 2), (10, 0)
@@ -29,6 +36,9 @@ URL_RULES = (
     UrlRule("block", "com", "/de/"),
 )
 
+# The audited filters by their letters.
+AUDITED_FILTERS = {"A": "is_short", "B": "is_repetitive", "C": "is_shouting", "D": "has_symbols", "E": "is_copy"}
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -119,3 +129,56 @@ def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every token of every document lies in the training sequences."""
     return checked_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each finite embedding's first four whitened coordinates, after rounding its entries down to 256ths.
+
+    The whitening is fitted on each distinct rounded vector once, n in all. `deviation` is the exact squared distance
+    from their mean, times n squared; it is null if that is too large for a bigint.
+    """
+    finite = read_table(spark, data_dir, "embeddings").where(is_finite())
+    rounded = finite.selectExpr("vec_id", "transform(embedding, entry -> floor(256 * double(entry))) AS embedding")
+    with Scratch():
+        distinct = as_table(rounded.select("embedding").distinct())
+        model = fit_whitening(distinct, components=4)
+        error = identity_error(distinct, model)
+        sums = sorted(distinct.select(F.posexplode("embedding")).groupBy("pos").agg(F.try_sum("col")).collect())
+
+    n, zero = F.lit(model.count).cast("bigint"), F.lit(0).cast("bigint")
+    offsets = F.zip_with(
+        "embedding",
+        F.lit([total for _, total in sums]).cast("array<bigint>"),
+        lambda entry, total: F.try_subtract(F.try_multiply(n, F.coalesce(entry, zero)), total),
+    )
+    deviation = F.aggregate(offsets, zero, lambda total, offset: F.try_add(total, F.try_multiply(offset, offset)))
+    measured = whiten(rounded.withColumn("deviation", deviation), model)
+    return measured.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        F.expr("pos + 1 AS component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of links and its group, where two are linked from a cosine of 0.9, and whether it stays."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"), cosine=0.9)
+
+
+def filter_order_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what each of the `AUDITED_FILTERS` removes at each step of each of their possible orders."""
+    docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text", "source"))
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id")
+    with Scratch() as scratch:
+        marks = Lookup.of(labels.agg(F.expr("any(quality = 1) AS good"), F.expr("any(toxic = 1) AS toxic")))
+        audit = audit_filters(
+            marks.attach(text_faults(docs), ["doc_id"], "left"),
+            {letter: F.col(fault) for letter, fault in AUDITED_FILTERS.items()},
+            part=F.coalesce("source", F.lit("")),
+            watched={"good": F.col("good"), "toxic": F.col("toxic")},
+        )
+        return audit._replace(edges=scratch.keep(audit.edges)).steps(separator="")

@@ -48,3 +48,46 @@ SELECT page_id, urls.host, urls.path, rules.host || rules.path AS rule, verdict
 FROM urls LEFT JOIN rules ON ends_with('.' || urls.host, '.' || rules.host) AND starts_with(urls.path, rules.path)
 QUALIFY row_number() OVER (PARTITION BY line ORDER BY length(rule) DESC) = 1
 """
+
+# Every order of the five filters, applied to the documents step by step.
+FILTER_ORDER_EFFECTS = r"""
+WITH RECURSIVE
+texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+judged AS (
+    SELECT part, [
+            if(len(words) < 50, 'A', ''),
+            if(100 * len(list_distinct(words)) < 65 * len(words), 'B', ''),
+            if(100 * len(regexp_extract_all(body, '[A-Z]')) > 5 * length(body), 'C', ''),
+            if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+            if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')
+        ] AS fails,
+        doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+        doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic
+    FROM texts
+),
+letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter),
+orders(filter_order) AS (
+    SELECT '' UNION ALL SELECT filter_order || letter FROM orders JOIN letters ON NOT contains(filter_order, letter)
+),
+steps AS (
+    SELECT filter_order, letter, strpos(filter_order, letter)::INT AS step,
+           [filter_order[place] FOR place IN range(1, step)] AS earlier
+    FROM orders, letters WHERE length(filter_order) = 5
+),
+counts AS (
+    SELECT part, filter_order, step, letter,
+           count(*) FILTER (NOT gone AND NOT failing) AS kept,
+           count(*) FILTER (NOT gone AND failing) AS removed,
+           count(*) FILTER (gone AND failing) AS redundant,
+           count(*) FILTER (array_to_string(fails, '') = letter) AS unique_fails,
+           count(*) FILTER (NOT gone AND failing AND good) AS good_lost,
+           count(*) FILTER (NOT gone AND failing AND toxic) AS toxic_lost
+    FROM (SELECT *, list_has_any(fails, earlier) AS gone, list_contains(fails, letter) AS failing FROM judged, steps)
+    GROUP BY ALL
+)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley FROM counts
+"""

@@ -1,13 +1,9 @@
 """Running the SQL statements of the corpus queries."""
 
-from pathlib import Path
-
-import duckdb
+from tests.comparing import connect
 
 
 def stated_rows(data_dir: str, statement: str) -> list[tuple]:
-    """What DuckDB returns over the documents and pages of a folder."""
-    with duckdb.connect() as database:
-        for name in ("documents", "pages"):
-            database.execute(f"CREATE VIEW {name} AS FROM '{Path(data_dir, name)}.parquet'")
+    """What DuckDB returns over the tables of a folder."""
+    with connect(data_dir) as database:
         return database.sql(statement).fetchall()
