@@ -22,13 +22,14 @@ from snaplens.llm.words import code_points
 _SPANS = "array<struct<kind: string, start: int, end: int, is_base: boolean>>"
 _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "is_base": pa.bool_()}))
 
-# No value of any kind is shorter than the address 1.1.1.1, so less than this from the tagger is a fragment.
-_SHORTEST_SPAN = 7
 _CHUNK_BYTES = 600_000
 
 
 def label_by_patterns(docs: DataFrame) -> DataFrame:
-    """Add `spans` to learn from where nobody has labelled any: the base spans, and cards with a wrong check digit."""
+    """Add `spans` to learn from where nobody has labelled any: the base spans, and cards with a wrong check digit.
+
+    A column of that name is replaced. All rows stay, repeated ones too, and a null or empty text has no spans.
+    """
 
     def label(texts: pa.Array) -> pa.Array:
         return _span_array([[(span, True) for span in spans] for spans in _base_spans(texts, checksums=False)])
@@ -37,8 +38,12 @@ def label_by_patterns(docs: DataFrame) -> DataFrame:
 
 
 def fit_pii_tagger(labelled: DataFrame, max_excerpts: int = 12_000, settings: Training = Training()) -> Tagger:
-    """Train on up to `max_excerpts` short excerpts of rows with `text` and `spans`, an array of (kind, start, end)."""
-    pools = sample_excerpts(labelled, max_excerpts // 3)
+    """Train on up to `max_excerpts` short excerpts of rows with `text` and `spans`, an array of (kind, start, end).
+
+    Null and empty texts teach nothing, repeated rows count once, and other columns are ignored. From an empty table
+    the tagger learns invented values alone.
+    """
+    pools = sample_excerpts(labelled, max_excerpts)
     return train_tagger(example_stream(pools, settings.seed), len(KINDS), settings)
 
 
@@ -47,6 +52,7 @@ def find_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     Positions count code points, and the end is exclusive. Base spans of different kinds may overlap; the tagger's
     overlap nothing. Every row is read on its own, without a shuffle, and a null or empty text has no spans.
+    Repeated rows get equal spans, and an empty table stays empty.
     """
 
     def find(texts: pa.Array) -> pa.Array:
@@ -58,7 +64,7 @@ def find_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:
 def redact_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Replace every span in `text` by the name of its kind, such as [EMAIL]. Overlapping spans give one name.
 
-    A null text stays null, and all other columns stay as they are.
+    A null text stays null. All rows, repeated ones too, and all other columns stay as they are.
     """
     inputs = (whole_text("text"), docs["text"].isNull())
     return docs.withColumn("text", in_chunks(partial(_redact, tagger), "string", *inputs, limit=_CHUNK_BYTES))
@@ -83,7 +89,7 @@ def _all_spans(texts: pa.Array, tagger: Tagger) -> list[list[tuple[Span, bool]]]
         for free in re.finditer(rb"\0+", covered[origin + start : origin + end]):
             first, stop = origin + start + free.start(), origin + start + free.end()
             solid = first + np.flatnonzero(codes[first:stop] > ord(" "))
-            if len(solid) >= _SHORTEST_SPAN:
+            if any(chr(code).isalnum() for code in codes[solid]):
                 found[text].append((Span(kind, int(solid[0]) - origin, int(solid[-1]) + 1 - origin), False))
     return [sorted(spans) for spans in found]
 

@@ -4,22 +4,29 @@ A corpus shows few ways of writing each kind, and few numbers that only look per
 value in a format that the patterns miss, and some a harmless lookalike. This is how the tagger outgrows the patterns.
 """
 
+import heapq
 import re
 import string
+import zlib
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from functools import partial
+from operator import attrgetter
 from random import Random
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snaplens.llm.batches import whole_text
+from snaplens.llm.batches import chunks, whole_text
 from snaplens.llm.pii_patterns import KINDS
 from snaplens.llm.tagger import Span
 from snaplens.llm.tagger_training import Example
 from snaplens.sources.scratch import Scratch, as_table
 
 # Ways of writing each kind, and harmless things that resemble them. # is a digit; <b> is a number up to 255, <n> a
-# name, <t> a top-level domain, <h> a hex string, <k> a key in capitals and <x> any printable characters.
+# name, <t> a top-level domain, <h> a hex string, <k> a key in capitals, <x> any printable characters, <y> a year,
+# and <s>, <m> and <l> are short, medium and long runs of digits.
 FORMATS = {
     "email": (
         "<n>@<n>.<t>",
@@ -48,58 +55,84 @@ HARMLESS = (
     *("@<n>", "<n>.<t>", "www.<n>.<t>", "https://<n>.<t>/####", "<n>-<n>", "<n>.<n>", "[<n>]", "(<n>)", "at <n>"),
     *("<h>", "<h>", '"<h>"', "<n>=<h>", "<k>", "<x>", "<x>"),
 )
+# Harmless numbers that are as long as personal ones: fractions, amounts, times, versions, lists and catalogue numbers.
+LONG_HARMLESS = (
+    *("<s>.<l>", "<s>.<l>", "-<s>.<l>", "<s>.<m>e-##", "<s>.<m>, -<s>.<m>", "<s>,###,###,###", "<s> ### ### ###"),
+    *("<m>####", "<y>-##-## ##:##:##", "<y>-##-##T##:##:##+##:##", "<y> <y> <y> <y>", "<y> <y> <y> <y> <y>", "<y> <y>"),
+    *("<s>.#.<m>.<m>", "<s>.#.<m>.<s>", "<s>.<s>.<s>.<m>", "#.<s>.#-<m>", "# # # # # # # #", "<s> <s> <s> <s> <s>"),
+    *("97#-#-<s>-<m>-#", "#-<s>-<m>-#", "<y>-<m>#", "##.####/<m>.<m>", "<k>-<y>-<m>"),
+)
 _DOMAINS = ("com", "org", "net", "edu", "io", "de", "fr", "es", "co.uk")
 
 # An excerpt has up to this many characters on either side of the span or place around which it is cut.
 _CONTEXT = 24
-# Longer spans are not learnt from, which bounds the size of an excerpt.
-_LONGEST_SPAN = 128
-# A text gives excerpts around only so many of its spans, so that one address book cannot fill the sample.
-_SPANS_PER_TEXT = 16
+# In an excerpt a longer span loses its middle, so that no example is much longer than the others.
+_SPAN_ENDS = 40
+_DIGITS = re.compile("[0-9]+")
+_POOLS = 3
+_EXCERPTS = pa.schema({"pool": pa.int32(), "text": pa.string(), "spans": pa.list_(pa.list_(pa.int32()))})
 
 
-def sample_excerpts(labelled: DataFrame, per_pool: int) -> list[list[Example]]:
-    """Three pools of up to `per_pool` excerpts of (text, spans) rows: around spans, around digits, and from anywhere.
+def sample_excerpts(labelled: DataFrame, max_excerpts: int) -> list[list[Example]]:
+    """Three equal pools of distinct excerpts of (text, spans) rows: around spans, around numbers, and from anywhere.
 
-    Spans are structs of kind, start and end. Those of unknown kinds, or outside their text, are ignored.
+    Every span and number of every text is a candidate, and those with the smallest hashes are drawn. Spans are structs
+    of kind, start and end. Those of unknown kinds or outside their text are ignored, and of overlapping ones the first
+    counts. A null text is empty, and null spans are none.
     """
-    usable = f"span.kind IN {KINDS} AND span.start >= 0 AND span.end BETWEEN span.start + 1 AND size"
-    centres = f"""concat(
-        transform(
-            slice(spans, 1, {_SPANS_PER_TEXT}),
-            span -> struct(0 AS pool, int(span.start) AS start, int(span.end) AS end)),
-        transform(
-            array(regexp_instr(text, '[0-9]'), int(pmod(xxhash64(text), size + 1))),
-            (place, index) -> struct(if(place > 0, index + 1, NULL) AS pool, place AS start, place AS end)))"""
-    excerpts = (
-        labelled.select(whole_text("text").alias("text"), "spans")
-        .withColumn("size", F.length("text"))
-        .selectExpr("text", "size", f"filter(coalesce(spans, array()), span -> {usable}) AS spans")
-        .selectExpr("text", "spans", f"inline({centres})")
-        .where(f"pool IS NOT NULL AND end - start <= {_LONGEST_SPAN}")
-        .selectExpr(
-            "pool",
-            f"greatest(start - {_CONTEXT}, 0) AS origin",
-            f"substring(text, origin + 1, end + {_CONTEXT} - origin) AS excerpt",
-            f"filter(spans, span -> span.end > start - {_CONTEXT} AND span.start < end + {_CONTEXT}) AS spans",
-        )
-    )
+    per_pool = max_excerpts // _POOLS
+    rows = labelled.select(whole_text("text").alias("text"), "spans")
+    drawn = rows.mapInArrow(partial(_draw, per_pool), "pool int, text string, spans array<array<int>>")
     with Scratch():
-        stored = as_table(excerpts.groupBy("pool", "excerpt").agg(F.expr("min((origin, spans)) AS place")))
-        pools = [stored.where(f"pool = {pool}").orderBy(F.xxhash64("excerpt")).limit(per_pool) for pool in range(3)]
-        return [[_example(*row) for row in pool.select("excerpt", "place.*").collect()] for pool in pools]
-
-
-def _example(excerpt: str, origin: int, spans: list) -> Example:
-    """The excerpt without the remains of spans that its ends cut through. Of overlapping spans the first counts."""
-    first = max([span.end for span in spans if span.start < origin], default=origin)
-    stop = min([span.start for span in spans if span.end > origin + len(excerpt)], default=origin + len(excerpt))
-    kept, reached = [], first
-    for span in sorted(spans, key=lambda span: (span.start, -span.end)):
-        if reached <= span.start and span.end <= stop:
-            kept.append(Span(KINDS.index(span.kind), span.start - first, span.end - first))
-            reached = span.end
-    return Example(excerpt[first - origin : max(stop - origin, 0)], kept)
+        stored = as_table(drawn.groupBy("pool", "text").agg(F.min("spans").alias("spans")))
+        by_hash = F.crc32(F.col("text").cast("binary")), "text"
+        pools = [stored.where(f"pool = {pool}").orderBy(*by_hash).limit(per_pool).collect() for pool in range(_POOLS)]
+    return [[Example(row.text, [Span(*span) for span in row.spans]) for row in pool] for pool in pools]
+
+
+def _draw(per_pool: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's best candidates for each pool."""
+    pools: list[dict[tuple[int, str], list[Span]]] = [{} for _ in range(_POOLS)]
+    for chunk in chunks(batches):
+        for row in chunk.to_pylist():
+            for pool, (text, spans) in _excerpts(row["text"], _tidy_spans(row["spans"] or [], len(row["text"]))):
+                lot = zlib.crc32(text.encode()), text
+                pools[pool][lot] = min(spans, pools[pool].get(lot, spans))
+        pools = [dict(heapq.nsmallest(per_pool, pool.items())) for pool in pools]
+    kept = [(number, text, spans) for number, pool in enumerate(pools) for (_, text), spans in pool.items()]
+    yield pa.RecordBatch.from_struct_array(pa.array(kept, pa.struct(_EXCERPTS)))
+
+
+def _tidy_spans(labels: list[dict], length: int) -> list[Span]:
+    given = [(label["start"], label["end"], label["kind"]) for label in labels if label and label["kind"] in KINDS]
+    spans = []
+    for start, end, kind in sorted((span for span in given if None not in span), key=lambda span: (span[0], -span[1])):
+        if (spans[-1].end if spans else 0) <= start < end <= length:
+            spans.append(Span(KINDS.index(kind), start, end))
+    return spans
+
+
+def _excerpts(text: str, spans: list[Span]) -> Iterator[tuple[int, Example]]:
+    for span in spans:
+        yield 0, _excerpt(text, spans, span.start, span.end)
+    for number in _DIGITS.finditer(text) if any(digit in text for digit in string.digits) else ():
+        yield 1, _excerpt(text, spans, number.start(), number.start())
+    place = zlib.crc32(text.encode()) % (len(text) + 1)
+    yield 2, _excerpt(text, spans, place, place)
+
+
+def _excerpt(text: str, spans: list[Span], start: int, end: int) -> Example:
+    """A stretch with its context, widened so that it cuts through no span."""
+    reached, stop = max(start - _CONTEXT, 0), end + _CONTEXT
+    first, last = bisect_right(spans, reached, key=attrgetter("end")), bisect_left(spans, stop, key=attrgetter("start"))
+    excerpt, kept = "", []
+    for span in spans[first:last]:
+        value = text[span.start : span.end]
+        value = value[:_SPAN_ENDS] + value[_SPAN_ENDS:][-_SPAN_ENDS:]
+        excerpt += text[reached : span.start] + value
+        kept.append(Span(span.kind, len(excerpt) - len(value), len(excerpt)))
+        reached = span.end
+    return Example(excerpt + text[reached:stop], kept)
 
 
 def example_stream(pools: list[list[Example]], seed: int) -> Iterator[Example]:
@@ -120,8 +153,8 @@ def _with_invented_value(example: Example, random: Random) -> Example:
     text, spans = example
     gaps = [0, *(gap.end() for gap in re.finditer(r"\s", text))]
     place = random.choice([gap for gap in gaps if not any(span.start < gap < span.end for span in spans)])
-    kind = random.choice(KINDS) if random.random() < 0.55 else None
-    value = _fill(random.choice(FORMATS.get(kind, HARMLESS)), random)
+    kind = random.choice(KINDS) if random.random() < 0.45 else None
+    value = _fill(random.choice(FORMATS.get(kind) or random.choice((HARMLESS, LONG_HARMLESS))), random)
     inserted = value + random.choice((" ", " ", " ", " ", "\n", ", ", ". ", "! ", "; "))
 
     shift = len(inserted)
@@ -136,13 +169,19 @@ def _fill(template: str, random: Random) -> str:
     def drawn(alphabet: str, fewest: int, most: int) -> str:
         return "".join(random.choices(alphabet, k=random.randint(fewest, most)))
 
+    # Real numbers favour small digits, and a card number made of them must not pass for a list of years.
+    digits = random.choice((string.digits, string.digits, "00111122234"))
     makers = {
-        "#": lambda: random.choice(string.digits),
+        "#": lambda: random.choice(digits),
         "<b>": lambda: str(random.randrange(random.choice((10, 100, 256, 256)))),
         "<n>": lambda: random.choice((str.lower, str.lower, str.title))(drawn(string.ascii_lowercase, 2, 8)),
         "<t>": lambda: random.choice(_DOMAINS),
         "<h>": lambda: drawn("0123456789abcdef", 8, 40),
         "<k>": lambda: drawn(string.ascii_uppercase + string.digits, 6, 20),
         "<x>": lambda: drawn(string.printable + "é", 1, 12),
+        "<y>": lambda: str(random.randrange(1970, 2040)),
+        "<s>": lambda: drawn(string.digits, 1, 3),
+        "<m>": lambda: drawn(string.digits, 4, 6),
+        "<l>": lambda: drawn(string.digits, 7, 18),
     }
     return re.sub("#|<.>", lambda slot: makers[slot[0]](), template)

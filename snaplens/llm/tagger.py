@@ -12,7 +12,7 @@ import numpy as np
 
 from snaplens.llm.arrays import offsets_of, owners, ranges, run_heads
 
-# Inputs: an ASCII code, with "0" for any digit; then any other character; then the filling after a window's end.
+# Inputs: an ASCII code; then any other character; then the filling after a window's end.
 OTHER, PADDING = 128, 129
 FORBIDDEN = -1e4
 
@@ -31,9 +31,7 @@ class Span(NamedTuple):
 
 def input_symbols(codes: np.ndarray) -> np.ndarray:
     """What the network sees of each code point."""
-    symbols = np.minimum(codes, OTHER).astype(np.uint8)
-    symbols[(symbols >= ord("1")) & (symbols <= ord("9"))] = ord("0")
-    return symbols
+    return np.minimum(codes, OTHER).astype(np.uint8)
 
 
 def both_ways(values: np.ndarray) -> np.ndarray:

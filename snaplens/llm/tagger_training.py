@@ -23,7 +23,7 @@ class Training:
 
     embedding_size: int = 7
     hidden_size: int = 12
-    steps: int = 800
+    steps: int = 1_200
     batch_size: int = 32
     learning_rate: float = 0.03
     seed: int = 0
@@ -57,6 +57,8 @@ def initial_tagger(kinds: int, settings: Training) -> Tagger:
         transitions[:, inside] = FORBIDDEN
         transitions[inside - 1 : inside + 1, inside] = 0
     embedding = random.normal(0, 0.5, (PADDING + 1, settings.embedding_size))
+    # All digits start out alike, so the network learns the shapes of numbers before their values.
+    embedding[ord("0") : ord("9") + 1] = embedding[ord("0")]
     parameters = (embedding, gates, random.normal(0, 0.2, (2, tags, size)), np.zeros(tags), transitions)
     return Tagger(*[values.astype(np.float32) for values in parameters])
 
