@@ -1,9 +1,11 @@
 """A character-level bidirectional LSTM with a CRF on top (Huang, Xu and Yu, 2015), in numpy.
 
 Tag 0 is outside any span; kind k has tag 2k + 1 on its first character and 2k + 2 on the others. Arrays of the network
-are indexed by step, direction, feature and then *lane*, which is one of the windows that advance together.
+are indexed by step, direction, feature and then *lane*, one of the rows of windows that advance together.
+Gates and cells are clipped, as by the hard sigmoid and the hard tanh, which cost a tenth of the smooth ones.
 """
 
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -17,8 +19,10 @@ OTHER, PADDING = 128, 129
 FORBIDDEN = -1e4
 
 # A window answers for its core, and reads this much more on either side.
-CORE, MARGIN = 448, 32
-_LANES = 400
+CORE, MARGIN = 704, 32
+_LANES = 1024
+# No gate opens further than this, so a cell forgets what lies beyond the reach of a training example.
+OPEN = 0.96
 
 
 class Span(NamedTuple):
@@ -56,27 +60,29 @@ class Tagger:
     def run(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Advance both directions over (step, lane) symbols, yielding each step's input, gates, cell and hidden state.
 
-        Padding clears the cell, so the backward direction starts afresh at the true end of a window.
+        Padding clears the cell, so the backward direction starts afresh at the true end of a window. Every step
+        overwrites the arrays of the one before, which keeps them in the processor's cache.
         """
-        size = self.output.shape[2]
-        # sigmoid(x) = (1 + tanh(x / 2)) / 2, so with halved weights one tanh serves all four parts.
-        weights = self.gates * np.repeat(np.float32([0.5, 0.5, 0.5, 1]), size)[:, None]
-        cell = hidden = np.zeros((2, size, symbols.shape[1]), weights.dtype)
-        embedding = np.column_stack([self.embedding, np.ones_like(self.embedding[:, 0])])
-        for current in both_ways(symbols):
-            inputs = np.empty((2, weights.shape[2], symbols.shape[1]), weights.dtype)
-            inputs[:, :size], inputs[:, size:] = hidden, embedding.take(current, axis=0).swapaxes(1, 2)
-            gates = weights @ inputs
-            np.tanh(gates, out=gates)
-            gates[:, : 3 * size] += 1
-            gates[:, : 3 * size] *= 0.5
-            cell = gates[:, size : 2 * size] * cell
-            cell += gates[:, :size] * gates[:, 3 * size :]
-            if (padded := current == PADDING).any():
-                cell *= (~padded).astype(cell.dtype)[:, None]
-            hidden = np.tanh(cell)
-            hidden *= gates[:, 2 * size : 3 * size]
-            yield inputs, gates, cell, hidden
+        size, lanes, kind = self.output.shape[2], symbols.shape[1], self.gates.dtype.type
+        # In memory the feature comes first, so that each part is one contiguous array for both directions.
+        inputs, gates = np.ones((self.gates.shape[2], 2, lanes), kind), np.empty((4 * size, 2, lanes), kind)
+        cell, hidden = np.zeros((2, size, 2, lanes), kind)
+        (admit, keep, release, content), switches = np.split(gates, 4), gates[: 3 * size]
+        state = tuple(values.swapaxes(0, 1) for values in (inputs, gates, cell, hidden))
+        embedding, (low, high, shut, wide) = np.ascontiguousarray(self.embedding.T), map(kind, (-1, 1, 0, OPEN))
+        has_padding = both_ways((symbols == PADDING).any(axis=1)).any(axis=1)
+        for current, is_ragged in zip(both_ways(symbols), has_padding.tolist(), strict=True):
+            inputs[:size] = hidden
+            embedding.take(current, axis=1, out=inputs[size:-1], mode="clip")
+            np.matmul(self.gates, state[0], out=state[1])
+            switches.clip(shut, wide, out=switches)
+            content.clip(low, high, out=content)
+            cell *= keep
+            cell += np.multiply(admit, content, out=hidden)
+            if is_ragged:
+                cell *= (current != PADDING).astype(kind)
+            np.multiply(cell.clip(low, high, out=cell), release, out=hidden)
+            yield state
 
     def find(self, codes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, Span]]:
         """The spans in texts of any length, each with the number of its text.
@@ -86,13 +92,19 @@ class Tagger:
         """
         if not len(codes):
             return
-        scores, row, lane = self._score_windows(input_symbols(codes), offsets)
-        gains = np.vstack([self._gain_over_outside(scores[first : first + 16]) for first in range(0, len(scores), 16)])
-        contested = np.flatnonzero(_in_gainful_stretch(gains[row, lane]))
+        per_text = -(-np.diff(offsets) // CORE)
+        text = owners(offsets_of(per_text))
+        core = offsets[text] + CORE * ranges(0, per_text)
+        start, stop = np.maximum(core - MARGIN, offsets[text]), np.minimum(core + CORE + MARGIN, offsets[text + 1])
+        scores, row, lane = self._score_windows(input_symbols(codes), start, stop)
+
+        gains = np.vstack([self._gain_over_outside(scores[first : first + 8]) for first in range(0, len(scores), 8)])
+        slots = ranges(lane * len(scores) + row + core - start, np.diff(core, append=len(codes)))
+        contested = np.flatnonzero(_in_gainful_stretch(gains.T.ravel()[slots]))
         text = np.searchsorted(offsets, contested, "right") - 1
         opens = run_heads(contested - np.arange(len(contested)), text)
-        stretches = np.append(np.flatnonzero(opens), len(contested))
-        tags = viterbi(scores[row[contested], :, lane[contested]], stretches, self.transitions)
+        lane, row = np.divmod(slots[contested], len(scores))
+        tags = viterbi(scores[row, :, lane], np.append(np.flatnonzero(opens), len(contested)), self.transitions)
 
         stops = np.append(np.flatnonzero(opens | (tags == 0) | (tags % 2 == 1)), len(tags))
         for first, stop in zip(stops[:-1].tolist(), stops[1:].tolist(), strict=True):
@@ -100,31 +112,23 @@ class Tagger:
                 start = int(contested[first] - offsets[text[first]])
                 yield int(text[first]), Span(int(tags[first] - 1) // 2, start, start + stop - first)
 
-    def _score_windows(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The emissions of all windows, and the row and lane in them of every character."""
-        per_text = -(-np.diff(offsets) // CORE)
-        text = owners(offsets_of(per_text))
-        core = offsets[text] + CORE * ranges(0, per_text)
-        start = np.maximum(core - MARGIN, offsets[text])
-        length = np.minimum(core + CORE + MARGIN, offsets[text + 1]) - start
-
-        batches = np.array_split(np.argsort(length, kind="stable"), -(-len(length) // _LANES))
-        first_rows = offsets_of(np.array([length[batch[-1]] for batch in batches]))
-        lanes = len(batches[0])
-        scores = np.tile(self.output_bias[:, None], (first_rows[-1], 1, lanes))
-        row, lane = core - start, np.zeros_like(core)
-        for batch, first, stop in zip(batches, first_rows[:-1], first_rows[1:], strict=True):
-            windows = np.full((lanes, stop - first), PADDING, np.uint8)
-            for window, origin, size in zip(windows, start[batch].tolist(), length[batch].tolist(), strict=False):
-                window[:size] = symbols[origin : origin + size]
+    def _score_windows(self, symbols: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The emissions of all windows, and the first row and the lane of each in them."""
+        steps = int((stop - start).max())
+        first_step, track = _lay_out(stop - start, steps)
+        batches = -(-(track.max() + 1) // _LANES)
+        lanes = -(-(track.max() + 1) // batches)
+        laid = np.full(batches * lanes * steps, PADDING, np.uint8)
+        for at, first, end in zip((track * steps + first_step).tolist(), start.tolist(), stop.tolist(), strict=True):
+            laid[at : at + end - first] = symbols[first:end]
+
+        scores = np.tile(self.output_bias[:, None], (batches, steps, 1, lanes))
+        for windows, emissions in zip(laid.reshape(batches, lanes, steps), scores, strict=True):
             for step, (*_, hidden) in enumerate(self.run(windows.T.copy())):
                 forward, backward = self.output @ hidden
-                scores[first + step] += forward
-                scores[stop - 1 - step] += backward
-            row[batch] += first
-            lane[batch] = np.arange(len(batch))
-        core_length = np.diff(core, append=len(symbols))
-        return scores, ranges(row, core_length), np.repeat(lane, core_length)
+                emissions[step] += forward
+                emissions[-1 - step] += backward
+        return scores.reshape(batches * steps, -1, lanes), track // lanes * steps + first_step, track % lanes
 
     def _gain_over_outside(self, scores: np.ndarray) -> np.ndarray:
         """An upper bound on what a path gains at each character by giving it any tag but 0."""
@@ -133,6 +137,20 @@ class Tagger:
         return (scores[:, 1:] + bonus[1:, None]).max(axis=1) - scores[:, 0]
 
 
+def _lay_out(lengths: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first step and the lane of each window. Short ones fill up the lanes of long ones, with padding between."""
+    first_step, lane = np.zeros((2, len(lengths)), np.int64)
+    waiting, sizes, lanes = deque(np.argsort(lengths).tolist()), lengths.tolist(), 0
+    while waiting:
+        waiting.rotate()
+        filled = 0
+        while waiting and filled + sizes[waiting[0]] <= steps:
+            window = waiting.popleft()
+            first_step[window], lane[window], filled = filled, lanes, filled + sizes[window] + 1
+        lanes += 1
+    return first_step, lane
+
+
 def _in_gainful_stretch(gains: np.ndarray) -> np.ndarray:
     """Which positions lie in a stretch whose gains sum to more than 0. The best path has tag 0 at all others."""
     totals = np.concatenate([[0], np.cumsum(gains, dtype=np.float64)])

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from snaplens.llm.tagger import FORBIDDEN, PADDING, Span, Tagger, both_ways, input_symbols
+from snaplens.llm.tagger import FORBIDDEN, OPEN, PADDING, Span, Tagger, both_ways, input_symbols
 
 
 class Example(NamedTuple):
@@ -23,9 +23,9 @@ class Training:
 
     embedding_size: int = 7
     hidden_size: int = 12
-    steps: int = 1_200
-    batch_size: int = 32
-    learning_rate: float = 0.03
+    steps: int = 1_800
+    batch_size: int = 64
+    learning_rate: float = 0.015
     seed: int = 0
 
 
@@ -51,7 +51,9 @@ def initial_tagger(kinds: int, settings: Training) -> Tagger:
     random = np.random.default_rng(settings.seed)
     size, tags = settings.hidden_size, 2 * kinds + 1
     gates = random.normal(0, 0.2, (2, 4 * size, size + settings.embedding_size + 1))
-    gates[:, size : 2 * size, -1] = np.linspace(0, 3, size)
+    gates[:, : 3 * size] /= 4
+    gates[:, : 3 * size, -1] = 0.5
+    gates[:, size : 2 * size, -1] = np.linspace(0.5, 0.9, size)
     transitions = np.zeros((tags, tags))
     for inside in range(2, tags, 2):
         transitions[:, inside] = FORBIDDEN
@@ -81,7 +83,8 @@ def loss_and_gradient(tagger: Tagger, symbols: np.ndarray, tags: np.ndarray) ->
     The likelihood is taken twice, with the transitions and without. The second teaches the network to rule out plain
     text by itself, which leaves the decoder very few characters to weigh.
     """
-    inputs, gates, cells, hidden = map(np.array, zip(*tagger.run(symbols), strict=True))
+    steps = [[values.copy() for values in step] for step in tagger.run(symbols)]
+    inputs, gates, cells, hidden = map(np.array, zip(*steps, strict=True))
     parts = tagger.output @ hidden
     emissions = parts[:, 0] + parts[::-1, 1] + tagger.output_bias[:, None]
     emissions[:, 1:] += FORBIDDEN * (symbols == PADDING)[:, None]
@@ -109,23 +112,15 @@ def _through_time(
     """The derivative by what enters the gates at every step, from that by what the hidden states give the output."""
     size = cells.shape[2]
     admit, keep, release, content = np.split(gates, 4, axis=2)
-    squashed, earlier = np.tanh(cells), np.concatenate([np.zeros_like(cells[:1]), cells[:-1]])
-    is_text = (both_ways(symbols) != PADDING)[:, :, None].astype(cells.dtype)
-    hidden_by_cell = release * (1 - squashed**2)
-    by_gate = np.concatenate(
-        [
-            content * admit * (1 - admit),
-            earlier * keep * (1 - keep),
-            squashed * release * (1 - release),
-            admit * (1 - content**2),
-        ],
-        axis=2,
-    )
+    earlier, switches = np.concatenate([np.zeros_like(cells[:1]), cells[:-1]]), gates[:, :, : 3 * size]
+    is_free = ((both_ways(symbols) != PADDING)[:, :, None] & (np.abs(cells) < 1)).astype(cells.dtype)
+    by_gate = np.concatenate([content, earlier, cells, admit * (np.abs(content) < 1)], axis=2)
+    by_gate[:, :, : 3 * size] *= (switches > 0) & (switches < OPEN)
     recurrent = np.ascontiguousarray(tagger.gates[:, :, :size].swapaxes(1, 2))
     from_later_hidden = from_later_cell = 0
     for step in reversed(range(len(gates))):
         at_hidden = by_hidden[step] + from_later_hidden
-        at_cell = (at_hidden * hidden_by_cell[step] + from_later_cell) * is_text[step]
+        at_cell = (at_hidden * release[step] + from_later_cell) * is_free[step]
         by_gate[step] *= np.concatenate([at_cell, at_cell, at_hidden, at_cell], axis=1)
         from_later_hidden, from_later_cell = recurrent @ by_gate[step], at_cell * keep[step]
     return by_gate
