@@ -14,12 +14,14 @@ from snaplens import queries
 from snaplens.errors import MissingColumnError, MissingInputError, StaleInputError
 from snaplens.functions.rules import RulePack
 from snaplens.operators.years import YearWindow
+from snaplens.plans.edition_store import audit, require_sound
 from snaplens.plans.report_phase import report_is_current
+from snaplens.plans.result_files import publish_result_files
 from snaplens.plans.runs import export_results, run_all, run_analysis, run_summary
 from snaplens.plans.workspace import Workspace
 from snaplens.plans.year_phase import editions_without_year, require_year_column
 from snaplens.session import build_session
-from snaplens.sources.folders import read_csv_catalog, read_csv_editions, read_raw_folders
+from snaplens.sources.folders import list_csv_editions, read_csv_editions, read_raw_folders
 from snaplens.sources.scratch import Scratch
 
 _SHOWN_ROWS = 50
@@ -58,13 +60,16 @@ def _parser() -> argparse.ArgumentParser:
 
     command = commands.add_parser("analyse", parents=[phases], help="the same for one folder of large CSV editions")
     command.add_argument("csv_dir")
-    command.add_argument("--single-line", action="store_true", help="no cell has a line break, so files may be split")
     command.set_defaults(run=_analyse)
 
     command = commands.add_parser("export", help="write the results of run-all or analyse as CSV")
     command.add_argument("output_dir")
     command.set_defaults(run=_export)
 
+    command = commands.add_parser("audit", help="count the stored cohort against its log, and fail if rows are lost")
+    command.add_argument("output_dir")
+    command.set_defaults(run=_audit)
+
     command = commands.add_parser("query", help="run one query over a folder of input tables")
     command.add_argument("name", choices=sorted(named_queries()), metavar="name")
     command.add_argument("data_dir")
@@ -98,18 +103,27 @@ def _run_all(options: argparse.Namespace) -> None:
 
 def _analyse(options: argparse.Namespace) -> None:
     spark, rules, workspace, window = _setup(options)
-    catalog = read_csv_catalog(spark, options.csv_dir)
-    if options.strict:
-        require_year_column(editions_without_year(catalog))
-    if options.force or not report_is_current(catalog, rules, workspace, window):
+    if options.force or not report_is_current(list_csv_editions(spark, options.csv_dir), rules, workspace, window):
         with Scratch():
-            panel = read_csv_editions(spark, options.csv_dir, multiline=not options.single_line)
+            panel = read_csv_editions(spark, options.csv_dir)
+            if options.strict:
+                require_year_column(editions_without_year(panel))
             run_analysis(panel, rules, workspace, window, options.force)
+    elif options.strict:
+        require_year_column(workspace["year_tables"].require("set of year tables").read("editions_without_year"))
     _show_summary(workspace)
 
 
 def _export(options: argparse.Namespace) -> None:
-    export_results(Workspace(build_session(), options.output_dir))
+    workspace = Workspace(build_session(), options.output_dir)
+    export_results(workspace)
+    publish_result_files(workspace).read("files").orderBy("file_label").show(_SHOWN_ROWS, truncate=False)
+
+
+def _audit(options: argparse.Namespace) -> None:
+    store = Workspace(build_session(), options.output_dir)["cohort"]
+    audit(store.require("cohort")).groupBy("state").count().show()
+    require_sound(store, "cohort")
 
 
 def _query(options: argparse.Namespace) -> None:

@@ -1,5 +1,11 @@
 """Failures that a caller can act on."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A message names at most so many files, and gives the number of the others.
+_NAMED_FILES = 10_000
+
 
 class MissingInputError(RuntimeError):
     """A job found nothing to work on, or the phase before it has not published yet."""
@@ -11,3 +17,13 @@ class MissingColumnError(ValueError):
 
 class StaleInputError(RuntimeError):
     """The stored inputs of a job were built from different states of the data."""
+
+
+class DamagedStoreError(StaleInputError):
+    """A store does not hold the rows that its own log records."""
+
+
+def named(files: DataFrame) -> str:
+    """Files for a message, each named by the columns of its row. Empty if there are none."""
+    names = [name for (name,) in files.select(F.concat_ws("/", *files.columns)).orderBy(1).take(_NAMED_FILES)]
+    return ", ".join(names) + (f" ({files.count()} in all)" if len(names) == _NAMED_FILES else "")

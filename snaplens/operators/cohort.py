@@ -1,12 +1,15 @@
 """Selecting the systems that the analysis follows."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaplens.functions.detection import AMD_WORD, GPU_COLUMNS, amd_gpu_column, has_amd_generation, mentions_amd_gpu
 from snaplens.functions.file_names import cohort_file_name, list_label
 from snaplens.functions.text import found
-from snaplens.operators.counting import count_by, fill_editions
+from snaplens.operators.ordered import number_rows
 from snaplens.panel import Panel
 from snaplens.sources.scratch import as_table
 from snaplens.sources.tables import CELL_COLUMNS
@@ -27,6 +30,8 @@ SUMMARY_COLUMNS = (
 _DERIVED_COLUMNS = ("row_id", "key_kind", "server_key", "build_year", "cpu_text")
 # Listings that come straight from files also carry their file's own header and all their cells, as arrays.
 _SOURCE_COLUMNS = ("header", "cells")
+# The cohort's rows travel in ranges of 2 to this power of row ids, so a large edition is shared among many tasks.
+_RANGE_BITS = 19
 
 
 def _source_columns(panel: Panel) -> list[str]:
@@ -38,12 +43,29 @@ def cohort_listings(panel: Panel, pattern: str = AMD_WORD) -> Panel:
     return panel.where(found("processor_generation", pattern))
 
 
-def cohort(panel: Panel, pattern: str = AMD_WORD) -> Panel:
-    """The first of each system's `cohort_listings` in each edition, with all its cells.
+def cohort(panel: Panel, pattern: str = AMD_WORD, renumber: bool = False) -> Panel:
+    """The first of each system's `cohort_listings` in each edition, with all its cells, gathered by edition.
 
     The filter comes first, so a system that is listed once with another CPU and once with AMD's is in the cohort.
+    With `renumber`, systems known only by their row are keyed by their place among the members of their file, from 0.
+
+    The first listings are chosen on their keys alone. Each sends a mark to follow its row, so that the cells cross a
+    single shuffle, the one that is needed anyway to keep every task from writing a file for every edition.
     """
-    return cohort_listings(panel, pattern).systems(*_DERIVED_COLUMNS, *CELL_COLUMNS, *_source_columns(panel))
+    listings = cohort_listings(panel, pattern)
+    chosen = _rekeyed_by_position(listings) if renumber else listings.systems().rows
+    marks = chosen.selectExpr(*panel.edition, "row_id", "server_key AS _mark")
+    rows = listings.rows.select(*panel.edition, "last_seq", *_DERIVED_COLUMNS, *CELL_COLUMNS, *_source_columns(panel))
+    in_order = Window.partitionBy(*panel.edition, F.shiftright("row_id", _RANGE_BITS)).orderBy("row_id", "_mark")
+    marked = rows.unionByName(marks, allowMissingColumns=True).withColumn("server_key", F.lead("_mark").over(in_order))
+    return replace(panel, rows=marked.where("server_key IS NOT NULL").drop("_mark"), unique=True)
+
+
+def _rekeyed_by_position(listings: Panel) -> DataFrame:
+    row = [*listings.edition, "row_id"]
+    chosen = as_table(listings.with_columns(by_row=F.expr("key_kind = 'row'")).systems("by_row").rows)
+    numbered = number_rows(chosen.where("by_row").select(*row), listings.edition, ["row_id"])
+    return chosen.where("NOT by_row").select(*row, "server_key").union(numbered.selectExpr(*row, "string(place - 1)"))
 
 
 def cohort_and_all(panel: Panel) -> Panel:
@@ -90,25 +112,13 @@ def summary_first(members: Panel) -> DataFrame:
     return with_provenance(members).selectExpr(*dict.fromkeys(columns), *_source_columns(members))
 
 
-def rekey_by_position(members: Panel) -> Panel:
-    """Where systems are known only by their row, key them by their place among the members of their file, from 0.
-
-    This is for decoded raw files, each of which already had to fit in one task.
-    """
-    by_row = F.expr("key_kind = 'row'")
-    own_file = Window.partitionBy(*members.edition, F.when(~by_row, F.col("row_id"))).orderBy("row_id")
-    position = (F.row_number().over(own_file) - 1).cast("string")
-    return members.with_columns(server_key=F.when(by_row, position).otherwise(F.col("server_key")))
-
-
-def manifest(members: Panel) -> DataFrame:
-    """The size of a cohort in every edition, zeros included, and its sum over the series."""
-    sizes, scope = fill_editions(members, count_by(members)), list(members.scope)
-    if scope:
+def manifest(sizes: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """From a catalog with each edition's server_count, the size of its cohort and the sum over its series."""
+    if scope := list(scope):
         totalled = sizes.join(as_table(sizes.groupBy(*scope).agg(F.expr("sum(server_count) AS total_count"))), scope)
     else:
         # One row per edition of a single list.
         totalled = sizes.selectExpr("*", "sum(server_count) OVER (PARTITION BY last_seq) AS total_count")
     return totalled.withColumn("amd_csv", cohort_file_name("source_csv")).selectExpr(
-        *members.scope, "source_csv", "amd_csv", "server_count AS amd_server_count", "total_count"
+        *scope, "source_csv", "amd_csv", "server_count AS amd_server_count", "total_count"
     )

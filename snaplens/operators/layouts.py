@@ -7,11 +7,22 @@ from pyspark.sql import functions as F
 
 from snaplens.functions.detection import mentions_amd, mentions_amd_gpu
 from snaplens.functions.file_names import edition_key, list_label
-from snaplens.functions.headers import BROAD_SEARCH_TOKENS, GPU_SEARCH_TOKENS, ROLES, HeaderTest, header_forms, position
+from snaplens.functions.headers import (
+    ALL_ROLES,
+    BROAD_SEARCH_TOKENS,
+    GPU_SEARCH_TOKENS,
+    OPTIONAL_ROLES,
+    ROLES,
+    HeaderTest,
+    gpu_search_places,
+    header_forms,
+    position,
+)
 from snaplens.functions.keys import KEY_SOURCES, derived_columns
 from snaplens.operators.editions import EDITION_ORDER
 from snaplens.operators.ordered import number_rows
 from snaplens.sources.raw_files import file_heads, file_rows
+from snaplens.sources.tables import CELL_COLUMNS
 
 Overrides = Mapping[str, str] | None
 
@@ -67,6 +78,24 @@ def harmonize(blocks: DataFrame, overrides: Overrides = None) -> DataFrame:
     return rows.withColumns(derived_columns()).drop(*[f"has_{role}" for role in KEY_SOURCES])
 
 
+def _bind_all_roles(files: DataFrame) -> DataFrame:
+    return bind_roles(files).withColumns({f"{role}_at": position(*tests) for role, tests in OPTIONAL_ROLES.items()})
+
+
+def with_present_columns(files: DataFrame) -> DataFrame:
+    """Add the present_columns that a file with this `header` has as an edition."""
+    return _bind_all_roles(files).select(*files.columns, bound_roles(ALL_ROLES).alias("present_columns"))
+
+
+def as_listings(blocks: DataFrame, *scope: str) -> DataFrame:
+    """The rows of files as keyed listings. Each also keeps its file's `header` and all its `cells`, so none is lost."""
+    return harmonize(_bind_all_roles(blocks).withColumn("gpu_places", gpu_search_places())).select(
+        *(*scope, "source_csv", "row_id", "key_kind", "server_key", "build_year", "cpu_text", "header", "cells"),
+        *[F.expr(f"get(cells, {column}_at) AS {column}") for column in CELL_COLUMNS],
+        mentions_amd_gpu([F.expr("transform(gpu_places, place -> cells[place])")]).alias("mentions_gpu"),
+    )
+
+
 def unbound_cells() -> Column:
     """The cells of a harmonized row that fill no role, as an array of (column_no, header, cell)."""
     return F.expr("transform(unbound, i -> struct(i AS column_no, header[i] AS header, cells[i] AS cell))")

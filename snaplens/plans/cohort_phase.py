@@ -3,14 +3,16 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from snaplens.errors import MissingInputError
 from snaplens.functions.detection import AMD_WORD
-from snaplens.operators.cohort import cohort, manifest, rekey_by_position, summary_first
+from snaplens.operators.cohort import cohort, manifest, summary_first
 from snaplens.operators.comparison import cohort_differences
-from snaplens.operators.counting import fill_editions
+from snaplens.operators.counting import count_by, fill_editions
+from snaplens.operators.years import YearWindow
 from snaplens.panel import Panel
-from snaplens.plans.edition_store import partition_column, stored_panel, sync_editions
+from snaplens.plans.edition_store import audit, require_sound, stored_panel, sync_editions
 from snaplens.plans.workspace import Workspace
 from snaplens.sources.releases import Release
 
@@ -23,29 +25,44 @@ def stored_cohort(release: Release) -> Panel:
 def build_cohort(
     panel: Panel, workspace: Workspace, pattern: str = AMD_WORD, force: bool = False, renumber: bool = False
 ) -> Release:
-    """Publish the `cohort` of new and changed editions, and a CSV manifest of all. A new pattern rebuilds them all.
+    """Publish the `cohort` of new, changed and damaged editions, and a CSV manifest. A new pattern rebuilds them all.
 
-    `renumber` applies `rekey_by_position`, as is wanted for editions that come straight from raw files. A single
-    list must have an edition, whereas feeds may all have had their files set aside.
+    `renumber` is wanted for editions that come straight from raw files. A single list must have an edition, whereas
+    feeds may all have had their files set aside.
     """
     if not panel.scope and panel.editions.isEmpty():
         raise MissingInputError("There is no edition to build a cohort from")
 
     def members(changed: Panel) -> DataFrame:
-        selected = cohort(changed, pattern)
-        rows = summary_first(rekey_by_position(selected) if renumber else selected)
-        # Deduplication scatters each edition over all tasks, every one of which would write a small file for it.
-        return rows.hint("rebalance", partition_column(panel))
+        return summary_first(cohort(changed, pattern, renumber))
 
     def add_manifest(release: Release) -> None:
-        release.write("manifest", manifest(stored_cohort(release)).hint("rebalance"), file_format="csv")
+        sizes = release.read("editions").withColumnRenamed("recorded_count", "server_count")
+        release.write("manifest", manifest(sizes, panel.scope), file_format="csv")
 
     return sync_editions(panel, workspace["cohort"], members, force, add_manifest, pattern=pattern, renumber=renumber)
 
 
+def recover_cohort(panel: Panel, workspace: Workspace, window: YearWindow) -> Release:
+    """Audit the stored cohort, rebuild the editions that lost rows, and publish a `report` of both as cohort_recovery.
+
+    The report has each edition's recorded_count, found_count and state from the `audit`, and then the restored_count of
+    rows read back, of which recent_count lie in the window. Sound editions are neither read from the panel nor written.
+    """
+    before = workspace["cohort"].require("cohort")
+    after = stored_cohort(build_cohort(panel, workspace, before.facts["pattern"], renumber=before.facts["renumber"]))
+    counts = count_by(after.with_columns(recent_count=F.when(window.holds(), 1).otherwise(0)), sums=["recent_count"])
+    file = [*after.scope, "source_csv"]
+    restored = fill_editions(after, counts).selectExpr(*file, "server_count AS restored_count", "recent_count")
+    found = audit(before).select(*file, "recorded_count", "found_count", "state")
+    with workspace["cohort_recovery"].publish(audited=before.token) as release:
+        release.write("report", found.join(restored, file, "full"))
+    return release
+
+
 def change_rule(panel: Panel, workspace: Workspace, pattern: str) -> Release:
     """Rebuild the stored cohort under another pattern, and publish its `effect` on every edition as rule_change."""
-    before = stored_cohort(workspace["cohort"].require("cohort"))
+    before = stored_cohort(require_sound(workspace["cohort"], "cohort"))
     after = stored_cohort(build_cohort(panel, workspace, pattern, force=True))
     effect = fill_editions(after, cohort_differences(after.holding(before.rows), after))
     columns = [*after.scope, "source_csv", "list_edition", "old_count", "new_count", "gained", "row_swapped"]

@@ -6,18 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaplens.errors import MissingInputError
-from snaplens.functions.detection import mentions_amd_gpu
-from snaplens.functions.headers import ALL_ROLES, OPTIONAL_ROLES, gpu_search_places, position
-from snaplens.operators.layouts import bind_roles, bound_roles, harmonize
+from snaplens.operators.layouts import as_listings, with_present_columns
 from snaplens.panel import Panel
 from snaplens.plans.workspace import Workspace
 from snaplens.plans.year_phase import require_year_column
 from snaplens.session import concurrently
-from snaplens.sources.csv_files import stored_tables, table_path, write_whole_files
+from snaplens.sources.csv_files import stored_tables, table_path, with_width, write_whole_files
 from snaplens.sources.raw_files import READABLE_FORMATS, decode, source_files
 from snaplens.sources.releases import Release
 from snaplens.sources.scratch import materialize
-from snaplens.sources.tables import CELL_COLUMNS
 
 _FILE = ["feed_id", "source_csv"]
 # A file has to be converted again when any of these changes.
@@ -73,9 +70,10 @@ def convert(raw_files: DataFrame, workspace: Workspace, force: bool = False, csv
         kept = sorted(row.stored_in for row in unchanged.select("stored_in").distinct().collect())
 
     with workspace["converted"].publish(csv_copies=csv_copies) as release:
-        release.write("blocks", decode(raw_files, pending, only_if=~F.col("shares_stem")), keep=kept)
+        decoded = with_width(decode(raw_files, pending, only_if=~F.col("shares_stem")))
+        release.write("blocks", decoded, partition_by=["width"] if csv_copies else [], keep=kept)
         blocks = release.read("blocks", part_column="stored_in").where(f"stored_in = {release.number}")
-        readable = blocks.where("header IS NOT NULL")
+        readable = blocks.where("width > 0")
 
         def write_log() -> None:
             files = _file_log(blocks, release)
@@ -96,10 +94,6 @@ def converted_blocks(release: Release) -> DataFrame:
     return blocks.drop("stored_in")
 
 
-def _with_all_roles(files: DataFrame) -> DataFrame:
-    return bind_roles(files).withColumns({f"{role}_at": position(*tests) for role, tests in OPTIONAL_ROLES.items()})
-
-
 def select_editions(workspace: Workspace, force: bool = False, strict: bool = False) -> Release:
     """Publish, as feed_editions, the converted files that can be analysed (`editions`) and all others (`set_aside`).
 
@@ -107,12 +101,9 @@ def select_editions(workspace: Workspace, force: bool = False, strict: bool = Fa
     the run instead.
     """
     converted = workspace["converted"].require("conversion")
-    files = _with_all_roles(converted.read("files")).withColumns(
-        {
-            "present_columns": bound_roles(ALL_ROLES),
-            "outcome": F.expr("if(outcome = 'converted' AND year_built_at IS NULL, 'no_year_column', outcome)"),
-        }
-    )
+    lacks_year = "outcome = 'converted' AND NOT array_contains(present_columns, 'year_built')"
+    outcome = F.expr(f"if({lacks_year}, 'no_year_column', outcome)")
+    files = with_present_columns(converted.read("files")).withColumn("outcome", outcome)
     if strict:
         require_year_column(files.where("outcome = 'no_year_column'").select("feed_id", "file_name"))
     if not force and (current := workspace["feed_editions"].built_from(converted=converted.token)):
@@ -130,15 +121,7 @@ def select_editions(workspace: Workspace, force: bool = False, strict: bool = Fa
 
 
 def feed_panel(workspace: Workspace, force: bool = False, strict: bool = False) -> Panel:
-    """The converted files as a panel in which each feed is a series of its own.
-
-    Beside its cell columns, a listing keeps its file's `header` and all its `cells`, so no unknown column is lost.
-    """
+    """The converted files as a panel in which each feed is a series of its own."""
     editions = select_editions(workspace, force, strict).read("editions")
-    blocks = _with_all_roles(converted_blocks(workspace["converted"].require("conversion")))
-    listings = harmonize(blocks.withColumn("gpu_places", gpu_search_places())).select(
-        *("feed_id", "source_csv", "row_id", "key_kind", "server_key", "build_year", "cpu_text", "header", "cells"),
-        *[F.expr(f"get(cells, {column}_at) AS {column}") for column in CELL_COLUMNS],
-        mentions_amd_gpu([F.expr("transform(gpu_places, place -> cells[place])")]).alias("mentions_gpu"),
-    )
-    return Panel.of(editions, listings, scope=["feed_id"])
+    blocks = converted_blocks(workspace["converted"].require("conversion"))
+    return Panel.of(editions, as_listings(blocks, "feed_id"), scope=["feed_id"])

@@ -3,18 +3,18 @@
 A release has two tables. `rows` is partitioned by edition and holds the editions written by that run. `editions` is
 the load log: the whole catalog, with the time and columns of each file and, in stored_in, the release that has its
 rows. Rows of an edition in any other release are superseded, so an edition can also be replaced by an empty one.
+The log also has each edition's recorded_count of rows, against which the store can be audited.
 """
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snaplens.errors import DamagedStoreError, named
 from snaplens.operators.editions import POSITION_COLUMNS
 from snaplens.panel import Panel
-from snaplens.session import concurrently
 from snaplens.sources.releases import Release, Releases
 from snaplens.sources.scratch import local_copy, materialize
 
@@ -41,6 +41,33 @@ def stored_panel(release: Release) -> Panel:
     return Panel(small_log or log, rows, scope, small_log is not None).holding(rows.drop("stored_in"))
 
 
+def _with_found_count(log: DataFrame, rows: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Count the stored rows of each edition of a log. For a single list that reads only the footers of the files."""
+    copy = [*scope, "stored_in", "source_csv"]
+    found = rows.groupBy(*copy).agg(F.count("*").alias("found_count"))
+    return log.join(found, copy, "left").selectExpr(*log.columns, "coalesce(found_count, 0) AS found_count")
+
+
+def audit(release: Release) -> DataFrame:
+    """The log of a store, with the found_count of each edition's readable rows and its `state`.
+
+    That is 'sound' if the count is the recorded one, else 'lost' if there are no rows, else 'incomplete'.
+    """
+    rows = release.read("rows", part_column="stored_in", salvage=True)
+    state = "CASE found_count WHEN recorded_count THEN 'sound' WHEN 0 THEN 'lost' ELSE 'incomplete' END"
+    return _with_found_count(release.read("editions"), rows, release.facts["scope"]).withColumn("state", F.expr(state))
+
+
+def require_sound(store: Releases, what: str) -> Release:
+    """The current release of a store, which has to exist and to hold all that its log records."""
+    release = store.require(what)
+    if not release.is_intact(*release.tables.keys() - {"rows"}):
+        raise DamagedStoreError(f"The stored {what} has lost its records; build it again")
+    if damaged := named(audit(release).where("state <> 'sound'").select(*release.facts["scope"], "source_csv")):
+        raise DamagedStoreError(f"The stored {what} has lost rows; build it again to recover these editions: {damaged}")
+    return release
+
+
 def sync_editions(
     panel: Panel,
     target: Releases,
@@ -49,33 +76,34 @@ def sync_editions(
     finish: Callable[[Release], None] | None = None,
     **settings: Any,
 ) -> Release:
-    """Make the store hold `select(panel)`, running `select` on the new and changed editions only.
+    """Make the store hold `select(panel)`, running `select` only on the editions that are new, changed or damaged.
 
     All editions are written if forced, or if the `settings` differ from last time. `finish` may add tables to the
     release before it is published. If nothing changed, the current release is returned.
     """
     facts = {"scope": panel.scope, **settings}
-    previous = None if force else target.built_from(**facts)
-    log, kept = panel.editions.withColumn("stored_in", F.expr("int(NULL)")), []
-    if previous:
-        logged = previous.read("editions")
+    previous = None if force else target.current()
+    catalog, kept = panel.editions.drop("stored_in", "recorded_count"), []
+    log = catalog.selectExpr("*", "int(NULL) AS stored_in", "bigint(NULL) AS recorded_count")
+    if previous and previous.has_facts(**facts) and previous.is_intact("editions"):
         # A position changes when other editions arrive, which does not make an edition's own rows out of date.
-        version = [column for column in log.columns if column not in ("stored_in", *POSITION_COLUMNS)]
-        log = log.drop("stored_in").join(logged.select(*version, "stored_in"), version, "left")
+        version = catalog.drop(*POSITION_COLUMNS).columns
+        sound = audit(previous).where("state = 'sound'").select(*version, "stored_in", "recorded_count")
+        log = catalog.join(sound, version, "left")
         log = local_copy(log) if panel.in_memory else materialize(log)
-        editions_in = dict(log.groupBy("stored_in").count().collect())
-        if None not in editions_in and sum(editions_in.values()) == logged.count():
+        parts = log.groupBy("stored_in").agg(F.count("*").alias("editions"), F.sum("recorded_count")).collect()
+        is_same = all(part.stored_in for part in parts) and previous.is_intact()
+        if is_same and sum(part.editions for part in parts) == previous.read("editions").count():
             return previous
-        kept = sorted(number for number in editions_in if number is not None)
+        kept = sorted(number for number, _, rows in parts if rows)
         panel = panel.restricted_to(log.where("stored_in IS NULL"))
 
     with target.publish(**facts) as release:
-        log = log.fillna(release.number, ["stored_in"])
-        writes = [
-            partial(release.write, "rows", select(panel), [partition_column(panel)], keep=kept),
-            partial(release.write, "editions", log.coalesce(1) if panel.in_memory else log),
-        ]
-        concurrently(target.spark, writes)
+        release.write("rows", select(panel), [partition_column(panel)], keep=kept)
+        written = release.read("rows", part_column="stored_in").where(f"stored_in = {release.number}")
+        log = _with_found_count(log.fillna(release.number, ["stored_in"]), written, panel.scope)
+        log = log.withColumn("recorded_count", F.coalesce("recorded_count", "found_count")).drop("found_count")
+        release.write("editions", log.coalesce(1) if panel.in_memory else log)
         if finish:
             finish(release)
     return release

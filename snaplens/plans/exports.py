@@ -90,7 +90,8 @@ def cohort_blocks(blocks: DataFrame) -> DataFrame:
 
 def export_cohort_files(raw_files: DataFrame, workspace: Workspace) -> Release:
     """Write each usable file's `cohort_blocks` as CSV, and a `manifest` with its size, its columns and its csv_path."""
-    members, file = materialize(cohort_blocks(materialize(usable_blocks(raw_files)))), ["feed_id", "amd_csv"]
+    members = csv_files.store_by_width(cohort_blocks(materialize(usable_blocks(raw_files))))
+    file = ["feed_id", "amd_csv"]
     with workspace["cohort_files"].publish() as release:
         manifest = (
             members.groupBy("file_id", *file, "header")
@@ -111,19 +112,13 @@ def export_editions(panel: Panel, workspace: Workspace) -> Release:
 
     The table `editions` gives each one's header and csv_path.
     """
-    names = F.lit(list(CELL_COLUMNS))
+    names, file = F.lit(list(CELL_COLUMNS)), ["source_csv"]
     layouts = panel.editions.select("source_csv", F.array_intersect("present_columns", names).alias("header"))
-    places = F.transform("header", lambda column: F.array_position(names, column) - 1)
-    rows = (
-        panel.rows.select("source_csv", "row_id", F.array(*CELL_COLUMNS).alias("all_cells"))
-        .join(layouts.withColumn("places", places), "source_csv")
-        .selectExpr("source_csv", "header", "row_id", "transform(places, place -> all_cells[place]) AS cells")
-        .unionByName(layouts, allowMissingColumns=True)
-    )
+    rows = csv_files.laid_out(panel.rows, CELL_COLUMNS, layouts, file)
     with workspace["editions_csv"].publish() as release:
-        located = layouts.withColumn("csv_path", csv_files.table_path(release.path("csv"), ["source_csv"]))
+        located = layouts.withColumn("csv_path", csv_files.table_path(release.path("csv"), file))
         writes = [
-            partial(csv_files.write_split_files, rows, release.add_folder("csv"), "source_csv"),
+            partial(csv_files.write_row_files, layouts, rows, release.add_folder("csv"), file, ["row_id"], split=True),
             partial(release.write, "editions", located.hint("rebalance")),
         ]
         concurrently(workspace.spark, writes)

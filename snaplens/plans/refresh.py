@@ -10,7 +10,7 @@ from snaplens.operators.ordered import top_rows
 from snaplens.operators.years import YearWindow
 from snaplens.panel import Panel
 from snaplens.plans.cohort_phase import build_cohort, stored_cohort
-from snaplens.plans.edition_store import stored_panel, sync_editions
+from snaplens.plans.edition_store import require_sound, stored_panel, sync_editions
 from snaplens.plans.workspace import Workspace
 from snaplens.session import concurrently
 from snaplens.sources.releases import Release
@@ -57,7 +57,7 @@ def merge_reissues(
     reissues: DataFrame, reissued_listings: DataFrame, workspace: Workspace, force: bool = False
 ) -> Release:
     """Merge reissues into what `load_editions` stored. Merging them again changes nothing; `force` rewrites all."""
-    loaded = stored_panel(workspace["listings"].require("set of listings"))
+    loaded = stored_panel(require_sound(workspace["listings"], "set of listings"))
     return load_editions(with_reissues(loaded, reissues, reissued_listings), workspace, force)
 
 
@@ -101,7 +101,7 @@ def refresh_transitions(workspace: Workspace, window: YearWindow) -> Release:
 
     row_state tells how each row compares with the release before. Pairs split by a back-filled edition vanish.
     """
-    cohort, target = workspace["cohort"].require("cohort"), workspace["transitions"]
+    cohort, target = require_sound(workspace["cohort"], "cohort"), workspace["transitions"]
     facts = {"cohort": cohort.token, "window": asdict(window)}
     if current := target.built_from(**facts):
         return current

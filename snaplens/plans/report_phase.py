@@ -22,7 +22,9 @@ from snaplens.operators.ordered import key_hash
 from snaplens.operators.years import YearWindow, with_years
 from snaplens.panel import Panel
 from snaplens.plans.cohort_phase import stored_cohort
+from snaplens.plans.edition_store import audit
 from snaplens.plans.workspace import Workspace
+from snaplens.plans.year_phase import cohort_and_year_tables
 from snaplens.session import concurrently
 from snaplens.sources.releases import Release
 
@@ -61,6 +63,7 @@ _TREND_CATEGORIES = {
     "manufacturer_trend": "manufacturer_group",
 }
 
+_FILE_STATE = ("source_csv", "modified_at", "state")
 _RULE_SETS = (
     "cpu_vendor",
     "accelerator_vendor",
@@ -129,24 +132,27 @@ def _datasets(panel: Panel, stored: Panel, year_tables: Release, rules: RulePack
     }
 
 
+def _same_rows(one: DataFrame, other: DataFrame, columns: Sequence[str]) -> bool:
+    return one.select(*columns).union(other.select(*columns)).groupBy(*columns).count().where("count <> 2").isEmpty()
+
+
 def _same_state(panel: Panel, members: Panel) -> bool:
     version = [*panel.edition, "last_seq", "source_csv", "modified_at", "present_columns"]
-    one, other = panel.editions.select(*version), members.editions.select(*version)
     if panel.in_memory and members.in_memory:
-        return sorted(one.collect()) == sorted(other.collect())
-    return one.union(other).groupBy(*version).count().where("count <> 2").isEmpty()
+        return sorted(panel.editions.select(*version).collect()) == sorted(members.editions.select(*version).collect())
+    return _same_rows(panel.editions, members.editions, version)
 
 
 def _facts(year_tables: Release, rules: RulePack) -> dict[str, str]:
     return {"year_tables": year_tables.token, "rules": hashlib.sha256(repr(rules.rules).encode()).hexdigest()}
 
 
-def report_is_current(catalog: Panel, rules: RulePack, workspace: Workspace, window: YearWindow) -> bool:
-    """Whether all three phases of a single list are up to date. The rows of the panel are not looked at."""
-    cohort = workspace["cohort"].built_from(scope=catalog.scope, pattern=AMD_WORD, renumber=False)
+def report_is_current(files: DataFrame, rules: RulePack, workspace: Workspace, window: YearWindow) -> bool:
+    """Whether all three phases of a single list are up to date with its files, by source_csv and modified_at."""
+    cohort = workspace["cohort"].built_from(scope=(), pattern=AMD_WORD, renumber=False)
     year_tables = cohort and workspace["year_tables"].built_from(cohort=cohort.token, window=asdict(window))
     report = year_tables and workspace["report"].built_from(**_facts(year_tables, rules))
-    return bool(report) and _same_state(catalog, stored_cohort(cohort))
+    return bool(report) and _same_rows(files.selectExpr("*", "'sound' AS state"), audit(cohort), _FILE_STATE)
 
 
 def _write_dataset(release: Release, name: str, dataset: Dataset) -> tuple[str, int, int]:
@@ -167,10 +173,7 @@ def build_report(panel: Panel, rules: RulePack, workspace: Workspace, force: boo
     The year window is that of the stored year tables. Listings, cohort and year tables must stem from the same
     editions, so that no report mixes two states of the data.
     """
-    cohort = workspace["cohort"].require("cohort")
-    year_tables = workspace["year_tables"].require("set of year tables")
-    if year_tables.facts["cohort"] != cohort.token:
-        raise StaleInputError("The cohort has changed since the year tables were built; run the build-year phase first")
+    cohort, year_tables = cohort_and_year_tables(workspace)
     members = stored_cohort(cohort)
     if not _same_state(panel, members):
         raise StaleInputError("The editions have changed since the cohort was built; run the cohort phase first")

@@ -16,7 +16,7 @@ from snaplens.plans.cohort_phase import build_cohort, stored_cohort
 from snaplens.plans.conversion import convert, feed_panel
 from snaplens.plans.report_phase import build_report
 from snaplens.plans.workspace import Workspace
-from snaplens.plans.year_phase import build_year_tables
+from snaplens.plans.year_phase import build_year_tables, cohort_and_year_tables
 from snaplens.sources.releases import Release
 from snaplens.sources.scratch import Scratch
 
@@ -86,8 +86,9 @@ def run_summary(workspace: Workspace) -> DataFrame:
 
 def export_results(workspace: Workspace) -> Release:
     """Publish the current cohort, year tables and report datasets as CSV, under results_csv, for use outside Spark."""
-    tables = {"cohort": summary_first(stored_cohort(workspace["cohort"].require("cohort")))}
-    for phase in (workspace["year_tables"].require("set of year tables"), workspace["report"].require("report")):
+    cohort, year_tables = cohort_and_year_tables(workspace)
+    tables = {"cohort": summary_first(stored_cohort(cohort))}
+    for phase in (year_tables, workspace["report"].require("report")):
         tables |= {name: phase.read(name) for name in phase.tables}
     # CSV cannot hold an array, such as the cells of a row in its source file, so those are written as JSON.
     for name, table in tables.items():

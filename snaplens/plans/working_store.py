@@ -2,6 +2,8 @@
 
 A release holds the files that it wrote, and `outputs`, the log of all current ones. The log finds each by feed_id and
 output_path, and gives its csv_path, the time of the input that it reflects, and the release that stores it.
+`damaged` lists the source files that would not decode. A repair is planned from these two, the names and times of the
+source files, and a listing of the store. It then decodes only the files that it needs, and none if the store is sound.
 """
 
 from functools import reduce
@@ -13,47 +15,44 @@ from snaplens.functions.file_names import cohort_file_name
 from snaplens.plans.exports import cohort_blocks
 from snaplens.plans.workspace import Workspace
 from snaplens.sources import csv_files
-from snaplens.sources.raw_files import usable_blocks
+from snaplens.sources.decoding import BLOCK_SCHEMA
+from snaplens.sources.raw_files import READABLE_FORMATS, decode, source_files
 from snaplens.sources.releases import Release
-from snaplens.sources.scratch import materialize
+from snaplens.sources.scratch import as_table, materialize
 
 _OUTPUT = ["feed_id", "output_path"]
 _PROVENANCE_CELLS = 2
 
 
-def output_blocks(raw_files: DataFrame) -> DataFrame:
-    """The content that both outputs of every usable file should have."""
-    blocks = materialize(usable_blocks(raw_files))
-    shared = ["feed_id", "source_csv", "modified_at AS input_at", "header", "first_row_no", "rows"]
-    converted = blocks.selectExpr("'csv/' || source_csv AS output_path", "false AS is_cohort", *shared)
-    cohorts = cohort_blocks(blocks).selectExpr("'cohort/' || amd_csv AS output_path", "true", *shared)
-    return converted.union(materialize(cohorts))
-
-
-def _wanted(blocks: DataFrame) -> DataFrame:
-    outputs = blocks.groupBy(*_OUTPUT, "is_cohort", "source_csv", "input_at", "header")
-    return outputs.agg(F.expr("sum(size(rows)) AS row_count"))
+def _wanted(raw_files: DataFrame) -> DataFrame:
+    """Both outputs of every file that is usable, as far as its name tells."""
+    outputs = "stack(2, 'csv/' || source_csv, false, 'cohort/' || amd_csv, true) AS (output_path, is_cohort)"
+    return (
+        source_files(raw_files)
+        .where(f"NOT shares_stem AND file_format IN {READABLE_FORMATS}")
+        .withColumn("amd_csv", cohort_file_name("source_csv"))
+        .selectExpr("file_id", "feed_id", "source_csv", "amd_csv", "file_format", "modified_at AS input_at", outputs)
+    )
 
 
-def adopt(blocks: DataFrame, working_files: DataFrame, workspace: Workspace) -> Release:
+def adopt(raw_files: DataFrame, working_files: DataFrame, workspace: Workspace) -> Release:
     """Start a store with just the outputs that a working_files table lists, dated as it says."""
     listed = working_files.groupBy(*_OUTPUT).agg(F.max("modified_at").alias("modified_at"))
-    adopted = _wanted(blocks).join(listed, _OUTPUT)
-    plan = adopted.selectExpr("*", "'adopted' AS action", "string(NULL) AS csv_path", "int(NULL) AS stored_in")
-    return _publish(blocks, materialize(plan), workspace)
+    unknown = "string(NULL) AS csv_path", "int(NULL) AS stored_in", "0L AS row_count", "bigint(NULL) AS decoded_id"
+    plan = materialize(_wanted(raw_files).join(listed, _OUTPUT).selectExpr("*", "'adopted' AS action", *unknown))
+    return _publish(raw_files, plan, plan.select("file_id").limit(0), workspace)
 
 
-def repair(blocks: DataFrame, workspace: Workspace) -> Release:
+def repair(raw_files: DataFrame, workspace: Workspace) -> Release:
     """Write the outputs that are missing (`action` restored) or stale (refreshed), and leave the others as they are.
 
     An output is stale if its input is newer or was just written. That of a cohort is the converted file.
     """
     previous = workspace["working_files"].require("store of working files")
-    present = csv_files.stored_tables(workspace.spark, previous.folders("csv"))
-    held = previous.read("outputs").join(present, "csv_path", "left_semi")
+    present, damaged = csv_files.stored_tables(workspace.spark, previous.folders("csv")), previous.read("damaged")
+    held = previous.read("outputs").join(present, "csv_path", "left_semi").drop("is_cohort", "action")
     converted = "FILTER (WHERE NOT is_cohort)"
-    state = _wanted(blocks).join(held.select(*_OUTPUT, "modified_at", "csv_path", "stored_in"), _OUTPUT, "left")
-    state = materialize(state)
+    state = materialize(_wanted(raw_files).join(damaged, "file_id", "left_anti").join(held, _OUTPUT, "left"))
     inputs = state.groupBy("feed_id", "source_csv").agg(
         F.expr(f"any(modified_at IS NULL OR modified_at < input_at) {converted} AS is_converted_anew"),
         F.expr(f"max(greatest(modified_at, input_at)) {converted} AS converted_at"),
@@ -65,23 +64,45 @@ def repair(blocks: DataFrame, workspace: Workspace) -> Release:
     plan = state.join(inputs, ["feed_id", "source_csv"]).withColumns(
         {"action": F.expr(action), "modified_at": F.greatest("modified_at", "converted_at")}
     )
-    return _publish(blocks, materialize(plan), workspace)
+    return _publish(raw_files, materialize(plan), damaged, workspace)
+
+
+def _decoded(raw_files: DataFrame, plan: DataFrame) -> DataFrame:
+    """The blocks of the files that have an output to write, or that are not yet known to be undamaged."""
+    needed = plan.where("action <> 'kept' OR decoded_id <> file_id")
+    files = needed.selectExpr("file_id", "feed_id", "source_csv", "file_format", "input_at AS modified_at").distinct()
+    if needed.isEmpty():
+        return plan.sparkSession.createDataFrame([], f"{files.schema.toDDL()}, {BLOCK_SCHEMA}").limit(0)
+    return as_table(decode(raw_files, files))
+
+
+def _output_blocks(blocks: DataFrame) -> DataFrame:
+    shared = ["feed_id", "header", "first_row_no", "rows"]
+    converted = blocks.selectExpr("'csv/' || source_csv AS output_path", *shared)
+    return converted.union(cohort_blocks(blocks).selectExpr("'cohort/' || amd_csv", *shared))
 
 
-def _publish(blocks: DataFrame, plan: DataFrame, workspace: Workspace) -> Release:
+def _publish(raw_files: DataFrame, plan: DataFrame, damaged: DataFrame, workspace: Workspace) -> Release:
     is_kept = F.col("action") == "kept"
     kept = sorted(row.stored_in for row in plan.where(is_kept).select("stored_in").distinct().collect())
     with workspace["working_files"].publish() as release:
-        root = release.add_folder("csv", keep=kept)
-        csv_files.write_whole_files(blocks.join(plan.where(~is_kept), _OUTPUT, "left_semi"), root, _OUTPUT)
-        log = plan.select(
-            *(*_OUTPUT, "is_cohort", "action", "modified_at"),
-            F.when(is_kept, F.col("csv_path")).otherwise(csv_files.table_path(root, _OUTPUT)).alias("csv_path"),
-            F.when(is_kept, F.col("stored_in")).otherwise(release.number).alias("stored_in"),
+        root, decoded = release.add_folder("csv", keep=kept), _decoded(raw_files, plan)
+        damaged = damaged.union(decoded.where("header IS NULL").select("file_id"))
+        blocks = _output_blocks(decoded.where("header IS NOT NULL")).join(plan.where(~is_kept), _OUTPUT, "left_semi")
+        blocks = csv_files.store_by_width(blocks)
+        csv_files.write_whole_files(blocks, root, _OUTPUT)
+
+        sizes = blocks.groupBy(*_OUTPUT, "header").agg(F.expr("sum(size(rows)) AS size"))
+        new = {"csv_path": csv_files.table_path(root, _OUTPUT), "stored_in": release.number, "row_count": F.col("size")}
+        current = as_table(
+            plan.join(damaged, "file_id", "left_anti")
+            .join(sizes, _OUTPUT, "left")
+            .withColumns({column: F.when(is_kept, F.col(column)).otherwise(value) for column, value in new.items()})
         )
-        cohorts = plan.where("is_cohort").withColumn("amd_csv", cohort_file_name("source_csv"))
+        log = current.selectExpr(*_OUTPUT, "is_cohort", "action", "modified_at", *new, "file_id AS decoded_id")
+        cohorts = current.where("is_cohort")
         manifest = cohorts.selectExpr("feed_id", "source_csv", "amd_csv", "row_count AS amd_server_count")
-        release.write_all({"outputs": log, "manifest": manifest})
+        release.write_all({"outputs": log, "manifest": manifest, "damaged": damaged})
     return release
 
 

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snaplens.errors import MissingColumnError
+from snaplens.errors import DamagedStoreError, MissingColumnError, StaleInputError, named
 from snaplens.operators.churn import year_transitions
 from snaplens.operators.cohort import summary_first
 from snaplens.operators.lookup import Lookup
@@ -15,6 +15,7 @@ from snaplens.operators.trends import year_counts
 from snaplens.operators.years import YearWindow, years_with_data
 from snaplens.panel import Panel
 from snaplens.plans.cohort_phase import stored_cohort
+from snaplens.plans.edition_store import require_sound
 from snaplens.plans.workspace import Workspace
 from snaplens.session import concurrently
 from snaplens.sources.releases import Release
@@ -30,8 +31,19 @@ def editions_without_year(panel: Panel) -> DataFrame:
 
 def require_year_column(lacking: DataFrame) -> None:
     """Fail if there are any files without a year column, naming each by the columns of its row."""
-    if names := sorted("/".join(map(str, file)) for file in lacking.toLocalIterator()):
-        raise MissingColumnError(f"Editions without a year_built column: {', '.join(names)}")
+    if names := named(lacking):
+        raise MissingColumnError(f"Editions without a year_built column: {names}")
+
+
+def cohort_and_year_tables(workspace: Workspace) -> tuple[Release, Release]:
+    """The current releases of both phases, which have to be whole and to stem from the same state of the data."""
+    cohort = require_sound(workspace["cohort"], "cohort")
+    year_tables = workspace["year_tables"].require("set of year tables")
+    if year_tables.facts["cohort"] != cohort.token:
+        raise StaleInputError("The cohort has changed since the year tables were built; run the build-year phase first")
+    if not year_tables.is_intact():
+        raise DamagedStoreError("The year tables have lost files; run the build-year phase again")
+    return cohort, year_tables
 
 
 def build_year_tables(workspace: Workspace, window: YearWindow, force: bool = False, strict: bool = False) -> Release:
@@ -39,8 +51,9 @@ def build_year_tables(workspace: Workspace, window: YearWindow, force: bool = Fa
 
     The latest edition's recent systems are written as latest_systems, and again under a name that holds the years
     with data. Editions that lack a year column are logged and listed in a table; with `strict` they stop the run.
+    A stored cohort that has lost rows always does.
     """
-    source = workspace["cohort"].require("cohort")
+    source = require_sound(workspace["cohort"], "cohort")
     members = stored_cohort(source)
     lacking = editions_without_year(members)
     if not lacking.isEmpty():

@@ -68,8 +68,7 @@ def repair_working_files(spark: SparkSession, data_dir: str, output_dir: str | N
 
     A new store starts with the files that working_files lists.
     """
-    blocks = working_store.output_blocks(read_table(spark, data_dir, "raw_files"))
-    workspace = Workspace(spark, output_dir)
+    raw_files, workspace = read_table(spark, data_dir, "raw_files"), Workspace(spark, output_dir)
     if workspace["working_files"].current() is None:
-        working_store.adopt(blocks, read_table(spark, data_dir, "working_files"), workspace)
-    return working_store.measure_outputs(working_store.repair(blocks, workspace))
+        working_store.adopt(raw_files, read_table(spark, data_dir, "working_files"), workspace)
+    return working_store.measure_outputs(working_store.repair(raw_files, workspace))

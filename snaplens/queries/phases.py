@@ -6,7 +6,7 @@ from snaplens.functions.detection import AMD_TEXT, AMD_WORD
 from snaplens.operators.counting import count_by, fill_editions
 from snaplens.operators.trends import stack
 from snaplens.operators.years import YearWindow
-from snaplens.plans import cohort_phase, refresh, report_phase, runs, year_phase
+from snaplens.plans import cohort_phase, refresh, report_phase, result_files, runs, year_phase
 from snaplens.plans.conversion import convert
 from snaplens.plans.edition_store import stored_panel
 from snaplens.plans.workspace import Workspace
@@ -48,6 +48,25 @@ def build_year_tables(
     return latest.select("server_key", "row_id", *cells, "source_file", "source_list", "window_label")
 
 
+def publish_result_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, anchor_year: int = ANCHOR_YEAR
+) -> DataFrame:
+    """Write the cohort and the build-year results as one CSV file each, and return their records as read back."""
+    workspace = Workspace(spark, output_dir)
+    cohort_phase.build_cohort(load_panel(spark, data_dir), workspace)
+    year_phase.build_year_tables(workspace, YearWindow(anchor_year))
+    records = result_files.read_result_files(result_files.publish_result_files(workspace))
+    return records.selectExpr("file_label", "record_no", "array_join(cells, '|', '') AS record_text")
+
+
+def recover_lost_editions(
+    spark: SparkSession, data_dir: str, output_dir: str, anchor_year: int = ANCHOR_YEAR
+) -> DataFrame:
+    """Audit the cohort stored in output_dir, rebuild the editions that lost rows, and return what was found."""
+    panel, workspace = load_panel(spark, data_dir), Workspace(spark, output_dir)
+    return cohort_phase.recover_cohort(panel, workspace, YearWindow(anchor_year)).read("report")
+
+
 def build_report_datasets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, force: bool = False
 ) -> DataFrame:

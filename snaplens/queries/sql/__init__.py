@@ -7,12 +7,12 @@ tests can check each against the other. `_terms.sql` defines the relations that
 from importlib.resources import files
 
 
+def with_terms(query: str) -> str:
+    """A complete statement from a query that uses the shared relations."""
+    return f"{files(__name__).joinpath('_terms.sql').read_text('utf-8')}SELECT * FROM (\n{query})"
+
+
 def statements() -> dict[str, str]:
     """The complete statement of each query that has one. The input tables are expected as views under their names."""
-    texts = {
-        file.name.removesuffix(".sql"): file.read_text("utf-8")
-        for file in files(__name__).iterdir()
-        if file.name.endswith(".sql")
-    }
-    terms = texts.pop("_terms")
-    return {name: f"{terms}SELECT * FROM (\n{texts[name]})" for name in sorted(texts)}
+    queries = {file.name.removesuffix(".sql"): file for file in files(__name__).iterdir() if file.name.endswith(".sql")}
+    return {name: with_terms(queries[name].read_text("utf-8")) for name in sorted(queries.keys() - {"_terms"})}

@@ -3,6 +3,9 @@
 Spark's CSV writer gives all the files of a job the same number of columns, while list files each have their own. So a
 header is written as an ordinary first record, and there is one job per *width*, however many files and layouts there
 are. On every kind of storage a table becomes the folder `width=N/<key>=<value>/...`, whose parts end in `.csv`.
+
+Every line carries its own sort key up to the writer. Spark does not see an order through `explode`, and would sort
+once more by the folder alone, which shuffles the lines of a file as soon as that sort spills.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,18 +16,23 @@ from pyspark.sql import functions as F
 
 from snaplens.session import concurrently
 from snaplens.sources.file_system import FileSystem
-from snaplens.sources.scratch import Scratch, store
+from snaplens.sources.raw_files import with_records
+from snaplens.sources.scratch import store
+from snaplens.sources.splitting import FILE_ID
 from snaplens.sources.tables import literal_path
 
 # By default Spark escapes with backslashes, trims cells when writing, and ends a record at any line break.
-CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-_DIALECT = {**CSV_QUOTING, "header": True, "lineSep": "\n"}
+_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "header": True, "lineSep": "\n"}
 CSV_WRITE_OPTIONS = {**_DIALECT, "quoteAll": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 CSV_READ_OPTIONS = {**_DIALECT, "multiLine": True}
+# On a mounted disk Hadoop puts a checksum file beside each file, and then refuses to read one that a user has edited.
+_NO_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 
 # What Spark writes as %XX in the name of a folder, and how much of the 255 bytes that file systems allow it may take.
 _ESCAPED_CHARACTER = r"""[\p{Cntrl}"#%'*/:=?\\{\[\]^]"""
 _MAX_NAME_BYTES = 240
+# Each task starts monotonically_increasing_id at a multiple of this.
+_ROWS_PER_TASK = 1 << 33
 
 
 def _escaped(name: Column) -> Column:
@@ -49,48 +57,78 @@ def table_path(root: str, keys: Sequence[str]) -> Column:
     return F.format_string(template, F.lit(root), F.size("header"), *values)
 
 
+def with_width(df: DataFrame) -> DataFrame:
+    """Add the `width` of each row's header; 0 if it has none."""
+    return df.withColumn("width", F.expr("coalesce(array_size(header), 0)"))
+
+
+def store_by_width(blocks: DataFrame) -> DataFrame:
+    """Like `as_table`, in the layout from which each job of `write_whole_files` reads only its own blocks."""
+    return store(with_width(blocks), {}, partition_by=["width"])[0]
+
+
 def write_whole_files(blocks: DataFrame, root: str, keys: Sequence[str]) -> None:
-    """Write each table as a single file. Its blocks have the `header`, and `rows` from first_row_no on.
+    """Write each table as a single file, from stored blocks with the `header`, its `width`, and some `rows`.
 
     Every table needs a block whose first_row_no is 0, if only an empty one. Blocks are shuffled, not rows.
     """
-    # The number of tasks is given, so that Spark does not merge them by size: the cost is per file, not per byte.
-    tasks = blocks.sparkSession.sparkContext.defaultParallelism
 
-    def records(some: DataFrame) -> DataFrame:
-        ordered = some.repartition(max(tasks, some.rdd.getNumPartitions()), *keys)
-        lines = "explode(if(first_row_no = 0, array_prepend(rows, header), rows)) AS cells"
-        return ordered.sortWithinPartitions(*keys, "first_row_no").selectExpr(*keys, lines)
+    def lines(some: DataFrame) -> DataFrame:
+        return with_records(_file_by_file(some, keys)).sortWithinPartitions(*keys, "record_no")
 
-    _write_by_width(blocks.select(*keys, "header", "first_row_no", "rows"), root, keys, records)
+    _write_by_width(blocks, blocks, root, keys, lines)
 
 
-def write_split_files(rows: DataFrame, root: str, name: str) -> None:
-    """Write large tables, each as several files that start with the header and, by name, keep the order of row_id.
+def laid_out(rows: DataFrame, columns: Sequence[str], layouts: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The row_id and the layout of each row, and as `cells` those of its columns that the layout's `header` names."""
+    places = F.transform("header", lambda column: F.array_position(F.lit(list(columns)), column) - 1)
+    joined = rows.select(*on, "row_id", F.array(*columns).alias("cells")).join(layouts.withColumn("places", places), on)
+    return joined.withColumn("cells", F.expr("transform(places, place -> cells[place])")).drop("places")
 
-    Rows have their table's `name` and `header`, and their `cells`. Every table needs one row without id and cells.
+
+def write_row_files(
+    heads: DataFrame, rows: DataFrame, root: str, keys: Sequence[str], order: Sequence[str], split: bool = False
+) -> None:
+    """Write the tables whose keys and `header` are in `heads`, from rows with these, their `cells` and their order.
+
+    Each table is a single file. With `split`, a large one becomes several instead, which many tasks write. Each of them
+    starts with the header, and by name they keep the order.
     """
+    place = [*keys, F.isnotnull("cells"), *order]
+
+    def whole(some: DataFrame) -> DataFrame:
+        return _file_by_file(some, keys).sortWithinPartitions(*place).withColumn("cells", F.coalesce("cells", "header"))
 
-    def records(some: DataFrame) -> DataFrame:
-        ordered = some.repartitionByRange(name, "row_id").sortWithinPartitions(name, "row_id")
-        opens_task = "monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33) AS opens_task"
-        lines = "explode(array_compact(array(if(opens_task OR row_id IS NULL, header, NULL), cells))) AS cells"
-        return ordered.selectExpr("*", opens_task).selectExpr(name, lines)
+    def in_parts(some: DataFrame) -> DataFrame:
+        ordered = some.repartitionByRange(*place).sortWithinPartitions(*place)
+        opens_file = f"cells IS NULL OR serial % {_ROWS_PER_TASK} = 0"
+        return (
+            ordered.withColumn("serial", F.monotonically_increasing_id())
+            .selectExpr(*keys, "serial", f"posexplode(array_compact(array(if({opens_file}, header, NULL), cells)))")
+            .sortWithinPartitions(*keys, "serial", "pos")
+            .withColumnRenamed("col", "cells")
+        )
 
-    _write_by_width(rows.select(name, "header", "row_id", "cells"), root, [name], records)
+    tables = with_width(rows.unionByName(heads, allowMissingColumns=True))
+    _write_by_width(with_width(heads), tables, root, keys, in_parts if split else whole)
+
+
+def _file_by_file(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # The number of tasks is given, so that Spark does not merge them by size: the cost is per file, not per byte.
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
-def _write_by_width(df: DataFrame, root: str, keys: Sequence[str], records: Callable[[DataFrame], DataFrame]) -> None:
-    def write(staged: DataFrame, width: int) -> None:
+def _write_by_width(
+    heads: DataFrame, df: DataFrame, root: str, keys: Sequence[str], sorted_lines: Callable[[DataFrame], DataFrame]
+) -> None:
+    def write(width: int) -> None:
+        lines = sorted_lines(df.where(f"width = {width}").withColumn(keys[-1], folder_name(keys[-1])))
         cells = [f"get(cells, {place}) AS cell_{place}" for place in range(max(width, 1))]
-        writer = records(staged.where(f"width = {width}")).selectExpr(*keys, *cells).write.partitionBy(*keys)
-        writer.options(**CSV_WRITE_OPTIONS | {"header": False}).csv(f"{root}/width={width}")
+        writer = lines.selectExpr(*keys, *cells).write.partitionBy(*keys)
+        writer.options(**CSV_WRITE_OPTIONS | _NO_SIDE_FILES | {"header": False}).csv(f"{root}/width={width}")
 
-    named = df.withColumns({keys[-1]: folder_name(keys[-1]), "width": F.size("header")})
-    with Scratch():
-        # Filed by width first, the rows are computed once and each job reads only its own.
-        staged, folder = store(named, {}, partition_by=["width"])
-        concurrently(df.sparkSession, [partial(write, staged, width) for width in _widths(df.sparkSession, folder)])
+    commonest_first = sorted(heads.groupBy("width").count().collect(), key=lambda row: -row["count"])
+    concurrently(df.sparkSession, [partial(write, row.width) for row in commonest_first])
 
 
 def _widths(spark: SparkSession, root: str) -> list[int]:
@@ -99,14 +137,15 @@ def _widths(spark: SparkSession, root: str) -> list[int]:
 
 
 def stored_tables(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
-    """The `csv_path` of every table under these roots that still has a file. No file is opened."""
+    """The file_id of every file under these roots, with the `csv_path` of its table. No file is opened."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    folder = F.regexp_extract("path", ".*(/width=.*)/", 1)
     found = [
-        reader.load(literal_path(root)).select(F.concat(F.lit(root), F.regexp_extract("path", ".*(/width=.*)/", 1)))
+        reader.load(literal_path(root)).select(F.expr(FILE_ID), F.concat(F.lit(root), folder))
         for root in roots
         if _widths(spark, root)
     ]
-    return reduce(DataFrame.union, found, spark.sql("SELECT '' AS csv_path WHERE false"))
+    return reduce(DataFrame.union, found, spark.sql("SELECT 0L AS file_id, '' AS csv_path WHERE false"))
 
 
 def read_tables(spark: SparkSession, root: str, keys: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Turning the bytes of one list file into rows of text. This is the only Python that runs per row.
+"""Turning the bytes of one list file into rows of text.
 
 The module depends on nothing else in the package, so Spark can ship it to the executors together with the job.
 """
@@ -6,14 +6,18 @@ The module depends on nothing else in the package, so Spark can ship it to the e
 import csv
 import io
 import posixpath
+import sys
 import zipfile
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import islice
 from typing import IO
 from xml.etree import ElementTree
 
 import pyarrow as pa
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Cell texts that stand for a missing value in spreadsheets and data-frame exports.
 MISSING_MARKS = frozenset(
@@ -27,9 +31,10 @@ SEPARATORS = {"csv": ",", "tsv": "\t"}
 BLOCK_ROWS = 500
 BLOCK_SCHEMA = "header array<string>, row_count bigint, first_row_no bigint, rows array<array<string>>"
 _BATCH_ROWS = 5_000
-_FIRST_READ_BYTES = _XML_PIECE_BYTES = 1 << 16
+_XML_PIECE_BYTES = 1 << 16
 _SHEET_COLUMNS = 16_384
 _ROWS_TYPE = pa.list_(pa.list_(pa.string()))
+_NO_ROWS = pa.array([[]], _ROWS_TYPE)
 
 # What the standard library raises for bytes that are not the text, archive or XML that their name promises.
 _DAMAGE = (
@@ -51,27 +56,6 @@ def _delimited_rows(content: bytes, separator: str) -> Iterator[list[str]]:
     return filter(None, csv.reader(text, delimiter=separator))
 
 
-def read_header(read_start: Callable[[int], bytes], file_format: str) -> list[str] | None:
-    """The whole first record of a csv or tsv file, or None if it has none or is not UTF-8.
-
-    `read_start` gives up to so many of the file's first bytes, and is asked for more until the record has ended.
-    """
-    csv.field_size_limit(2**31 - 1)
-    size = _FIRST_READ_BYTES
-    while True:
-        start = read_start(size)
-        text = io.StringIO(start.decode("utf-8-sig", "surrogateescape"), newline="")
-        records = list(islice(filter(None, csv.reader(text, delimiter=SEPARATORS[file_format])), 2))
-        if len(records) == 2 or len(start) < size:
-            break
-        size *= 4
-    try:
-        "".join(records[0]).encode()
-    except (IndexError, UnicodeEncodeError):
-        return None
-    return records[0]
-
-
 def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     """The members that a part of a workbook refers to, both by relationship id and by kind."""
     folder, name = posixpath.split(part)
@@ -90,17 +74,17 @@ def _column_no(letters: str) -> int:
     return number - 1
 
 
-def _row_elements(sheet: IO[bytes], ns: str) -> Iterator[ElementTree.Element]:
-    """The rows of a sheet, parsed piece by piece so that its whole tree is never in memory."""
+def _children(xml: IO[bytes], parent: str) -> Iterator[ElementTree.Element]:
+    """The elements below a path, parsed piece by piece so that the whole tree is never in memory."""
     builder = ElementTree.TreeBuilder()
     document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
-    while piece := sheet.read(_XML_PIECE_BYTES):
+    while piece := xml.read(_XML_PIECE_BYTES):
         parser.feed(piece)
-        for data in document.iterfind(f"*/{ns}sheetData"):
+        for data in document.iterfind(parent):
             yield from data[:-1]
             del data[:-1]
     parser.close()
-    yield from document.iterfind(f"*/{ns}sheetData/*")
+    yield from document.iterfind(f"{parent}/*")
 
 
 def _workbook_rows(content: bytes, header_only: bool) -> Iterator[list[str]]:
@@ -116,8 +100,8 @@ def _workbook_rows(content: bytes, header_only: bool) -> Iterator[list[str]]:
 
     first_sheet = {name.rpartition("}")[2]: value for name, value in workbook.findall(f"*/{ns}sheet")[0].items()}
     strings = parts.get("sharedStrings", "xl/sharedStrings.xml")
-    shared = list(map(text, ElementTree.fromstring(archive.read(strings)))) if strings in members else []
-    for row_no, row in enumerate(_row_elements(archive.open(parts[first_sheet["id"]]), ns)):
+    shared = list(map(text, _children(archive.open(strings), "*"))) if strings in members else []
+    for row_no, row in enumerate(_children(archive.open(parts[first_sheet["id"]]), f"*/{ns}sheetData")):
         if header_only and row_no:
             continue
         cells = []
@@ -134,42 +118,71 @@ def _workbook_rows(content: bytes, header_only: bool) -> Iterator[list[str]]:
         yield cells
 
 
-def decode_file(content: bytes, file_format: str, header_only: bool = False) -> tuple[list[str] | None, list[pa.Array]]:
-    """The header of a csv, tsv or xlsx file and its rows in blocks, or no header and no blocks if it is damaged.
+def _read_file(
+    content: bytes, file_format: str, header_only: bool, missing: frozenset[str]
+) -> tuple[list[str], Iterator[pa.Array]]:
+    """The header of a file, and its blocks as they are decoded. Either may raise any of `_DAMAGE`."""
+    if file_format == "xlsx":
+        lines = _workbook_rows(content, header_only)
+    else:
+        lines = _delimited_rows(content, SEPARATORS[file_format])
+    if not (header := next(lines, None)):
+        raise ValueError("The file has no header")
+
+    def cells(line: list[str]) -> list[str | None]:
+        return [None if cell in missing else cell for cell in line[: len(header)]] + [None] * (len(header) - len(line))
+
+    def blocks() -> Iterator[pa.Array]:
+        while block := list(islice(lines, BLOCK_ROWS)):
+            if not header_only:
+                yield pa.array([list(map(cells, block))], _ROWS_TYPE)
+
+    return header, blocks()
+
 
-    Rows are cut or padded to the width of the header, and missing values become null. With `header_only` the rest
+def decode_file(
+    content: bytes, file_format: str, header_only: bool = False, missing: frozenset[str] = MISSING_MARKS
+) -> tuple[list[str] | None, list[pa.Array]]:
+    """The header of a small csv, tsv or xlsx file and its rows in blocks, or neither if it is damaged.
+
+    Rows are cut or padded to the width of the header, and the `missing` texts become null. With `header_only` the rest
     of the file is only checked for damage.
     """
-    blocks = []
     try:
-        if file_format == "xlsx":
-            lines = _workbook_rows(content, header_only)
-        else:
-            lines = _delimited_rows(content, SEPARATORS[file_format])
-        header = next(lines, None)
-        if not header:
-            return None, []
-        while block := list(islice(lines, BLOCK_ROWS)):
-            if not header_only:
-                blocks.append(pa.array([[_cells(line, len(header)) for line in block]], _ROWS_TYPE))
+        header, blocks = _read_file(content, file_format, header_only, missing)
+        return header, list(blocks)
     except _DAMAGE:
         return None, []
-    return header, blocks
-
 
-def _cells(line: list[str], width: int) -> list[str | None]:
-    return [None if cell in MISSING_MARKS else cell for cell in line[:width]] + [None] * (width - len(line))
 
+def stream_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Like `decode_batches`, but each block is passed on at once, before its file is known to be sound.
 
-def decode_batches(batches: Iterator[pa.RecordBatch], header_only: bool) -> Iterator[pa.RecordBatch]:
+    So only a file's *closing row*, which has no first_row_no, has the row_count. After damage it has no header.
+    """
+    for batch in batches:
+        files = batch.drop_columns("file_bytes")
+        for index, (content, file_format) in enumerate(zip(batch["file_bytes"], batch["file_format"], strict=True)):
+            try:
+                (header, blocks), row_count = _read_file(content.as_py(), file_format.as_py(), False, MISSING_MARKS), 0
+                for block in blocks:
+                    yield _as_batch(files, [(index, header, None, row_count, block)])
+                    row_count += len(block.values)
+            except _DAMAGE:
+                header = row_count = None
+            yield _as_batch(files, [(index, header, row_count, None, _NO_ROWS)])
+
+
+def decode_batches(
+    batches: Iterator[pa.RecordBatch], header_only: bool = False, missing: frozenset[str] = MISSING_MARKS
+) -> Iterator[pa.RecordBatch]:
     """Replace the file_bytes of each file by the columns of `BLOCK_SCHEMA`. Every file gives at least one block."""
-    no_rows = [pa.array([[]], _ROWS_TYPE)]
     for batch in batches:
         files, pending, pending_rows = batch.drop_columns("file_bytes"), [], 0
         for index, (content, file_format) in enumerate(zip(batch["file_bytes"], batch["file_format"], strict=True)):
-            header, blocks = decode_file(content.as_py() or b"", file_format.as_py(), header_only)
+            header, blocks = decode_file(content.as_py() or b"", file_format.as_py(), header_only, missing)
             row_count = None if header is None or header_only else sum(len(block.values) for block in blocks)
-            for block_no, block in enumerate(blocks or no_rows):
+            for block_no, block in enumerate(blocks or [_NO_ROWS]):
                 pending.append((index, header, row_count, block_no * BLOCK_ROWS, block))
                 pending_rows += len(block.values)
                 if pending_rows >= _BATCH_ROWS:

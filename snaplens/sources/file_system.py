@@ -1,14 +1,24 @@
 """The few file operations that Spark's readers and writers lack, on whatever storage the cluster is set up for."""
 
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class ListedFile(NamedTuple):
+    """A file's name, its `full_path`, that path as a URI, and when it was modified."""
+
+    name: str
+    path: str
+    address: str
+    millis: int
+
+
 class FileSystem:
     """The Hadoop file system that holds a folder."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._copy = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
         self._store = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -19,6 +29,10 @@ class FileSystem:
         """The path as a URI, with the scheme of its storage."""
         return self._store.makeQualified(self._path(path)).toUri().toString()
 
+    def full_path(self, path: str) -> str | None:
+        """The path as Spark's scans report it, or None if there is nothing at it."""
+        return self._store.makeQualified(self._path(path)).toString().rstrip("/") if self.exists(path) else None
+
     def mounted_path(self, path: str) -> str | None:
         """The path as the operating system knows it, or None if it is on other storage, such as an object store."""
         address = self._store.makeQualified(self._path(path)).toUri()
@@ -34,13 +48,13 @@ class FileSystem:
             return []
         return [entry.getPath().getName() for entry in self._store.listStatus(self._path(folder))]
 
-    def read_bytes(self, path: str, limit: int = 2**31 - 1) -> bytes:
-        """The content of a small file, or the start of a large one. Empty if the file does not exist."""
+    def read_bytes(self, path: str) -> bytes:
+        """The content of a small file. Empty if the file does not exist."""
         if not self.exists(path):
             return b""
         stream = self._store.open(self._path(path))
         try:
-            return stream.readNBytes(limit)
+            return stream.readAllBytes()
         finally:
             stream.close()
 
@@ -52,16 +66,11 @@ class FileSystem:
         finally:
             stream.close()
 
-    def matching_files(self, pattern: str) -> list[str]:
-        """The names of the files that match a glob."""
-        return [entry.getPath().getName() for entry in self._store.globStatus(self._path(pattern)) if entry.isFile()]
-
-    def copy(self, path: str, target: str) -> None:
-        """Copy a file to a new path on any storage, keeping its modification time."""
-        source, copy, settings = self._path(path), self._path(target), self._store.getConf()
-        storage = copy.getFileSystem(settings)
-        self._copy(self._store, source, storage, copy, False, False, settings)
-        storage.setTimes(copy, self._store.getFileStatus(source).getModificationTime(), -1)
+    def matching_files(self, pattern: str) -> list[ListedFile]:
+        """The files that match a glob."""
+        files = [entry for entry in self._store.globStatus(self._path(pattern)) if entry.isFile()]
+        dated = [(file.getPath(), file.getModificationTime()) for file in files]
+        return [ListedFile(path.getName(), path.toString(), path.toUri().toASCIIString(), time) for path, time in dated]
 
     def remove_tree(self, folder: str) -> None:
         """Remove a folder with all that it holds."""

@@ -1,133 +1,107 @@
-"""Reading list files straight from folders. Names that start with a dot are skipped."""
+"""Reading list files straight from folders. Only tasks open them. Names that start with a dot are skipped.
 
-from collections.abc import Mapping
-from functools import partial, reduce
+Spark's readers also skip names that start with an underscore, so tasks open those through Arrow's file systems.
+"""
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import io
+import sys
+from collections.abc import Iterable, Mapping
+from functools import partial
+from typing import IO
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplens.errors import MissingInputError
-from snaplens.functions.detection import mentions_amd_gpu
+from snaplens.errors import MissingInputError, named
 from snaplens.functions.file_names import suffix
-from snaplens.functions.headers import ALL_ROLES, gpu_search_places, header_forms, position
-from snaplens.functions.keys import KEY_SOURCES, derived_columns
-from snaplens.operators.ordered import number_slices
+from snaplens.operators.layouts import as_listings, with_present_columns
+from snaplens.operators.lookup import Lookup
 from snaplens.panel import Panel
 from snaplens.session import concurrently
-from snaplens.sources.csv_files import CSV_QUOTING
-from snaplens.sources.decoding import MISSING_MARKS, SEPARATORS, read_header
+from snaplens.sources.decoding import SEPARATORS
 from snaplens.sources.file_system import FileSystem
-from snaplens.sources.raw_files import SOURCE_FORMATS, with_source_csv
-from snaplens.sources.scratch import as_table, materialize, new_folder
+from snaplens.sources.raw_files import SOURCE_FORMATS, file_heads, with_source_csv
+from snaplens.sources.scratch import Scratch, materialize
+from snaplens.sources.splitting import FILE_ID, cut_folder, cut_streams, decode_pieces
 from snaplens.sources.tables import SCHEMAS, literal_path
 
-# Spark's readers skip names that start with an underscore, so such a file is read from a copy with this prefix.
-_COPY_PREFIX = "snaplens-copy-of-"
-
-
-def _files(spark: SparkSession, folder: str) -> DataFrame:
-    storage, folders = FileSystem(spark, folder), [folder]
-    hidden = storage.matching_files(f"{literal_path(folder)}/_*")
-    if hidden := [name for name in hidden if name.rpartition(".")[2].lower() in SOURCE_FORMATS]:
-        folders.append(new_folder(spark, "copies"))
-        for name in hidden:
-            storage.copy(f"{folder}/{name}", f"{folders[-1]}/{_COPY_PREFIX}{name}")
-    return spark.read.load(list(map(literal_path, folders)), "binaryFile").selectExpr(
-        "path",
-        _own_name("substring_index(path, '/', -1)"),
-        "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01') AS modified_at",
-        "content AS file_bytes",
-    )
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _own_name(name: str) -> str:
-    return f"regexp_replace({name}, '^{_COPY_PREFIX}_', '_') AS file_name"
+def _open(address: str) -> IO[bytes]:
+    storage, path = fs.FileSystem.from_uri(address)
+    return io.BufferedReader(storage.open_input_stream(path, compression=None))
 
 
-def read_raw_folders(spark: SparkSession, folders: Mapping[int, str]) -> DataFrame:
-    """The files in each feed's folder as a raw_files table. A folder that does not exist has none."""
-    feeds = [
-        _files(spark, folder).withColumn("feed_id", F.lit(feed_id).cast("bigint"))
-        for feed_id, folder in folders.items()
-        if FileSystem(spark, folder).exists(folder)
-    ]
-    if not feeds:
-        return spark.createDataFrame([], SCHEMAS["raw_files"])
-    files = reduce(DataFrame.union, feeds).withColumn("file_id", F.xxhash64("feed_id", "file_name", "modified_at"))
-    return files.select("file_id", "feed_id", "file_name", "modified_at", "file_bytes")
+def _contents(addresses: pa.Array) -> pa.Array:
+    def content(address: str) -> bytes:
+        with _open(address) as stream:
+            return stream.read()
 
+    return pa.array(map(content, addresses.to_pylist()), pa.binary())
 
-def read_csv_catalog(spark: SparkSession, folder: str, list_name: str = "perf") -> Panel:
-    """The editions of `read_csv_editions` without any rows. Only the header of each file is read."""
-    editions = _editions(_delimited_files(spark, folder), list_name)
-    return Panel.of(editions, spark.createDataFrame([], SCHEMAS["listings"]))
 
+def _files(spark: SparkSession, folders: Iterable[str]) -> DataFrame:
+    """The list files of all the folders, from one scan. Those that Spark's readers skip have an `address`."""
+    patterns = list(map(literal_path, folders))
+    files = spark.read.load(patterns, "binaryFile").selectExpr(
+        "path", "string(NULL) AS address", "unix_millis(modificationTime) AS millis", FILE_ID, "content AS file_bytes"
+    )
+    searches = [partial(FileSystem(spark, pattern).matching_files, f"{pattern}/_*") for pattern in patterns]
+    # A name with an equals sign is not skipped, as Spark takes it for a partition.
+    if skipped := [file for found in concurrently(spark, searches) for file in found if "=" not in file.name]:
+        listed = spark.createDataFrame(skipped, "name string, path string, address string, millis bigint").drop("name")
+        files = files.union(listed.select("*", F.xxhash64("address"), F.arrow_udf(_contents, "binary")("address")))
+    described = files.selectExpr(
+        "* EXCEPT (path, millis)",
+        "substring_index(path, '/', -1) AS file_name",
+        "left(path, length(path) - length(file_name) - 1) AS folder",
+        "timestampadd(MILLISECOND, millis, TIMESTAMP_NTZ '1970-01-01') AS modified_at",
+    )
+    return described.withColumn("file_format", suffix("file_name")).where(F.col("file_format").isin(*SOURCE_FORMATS))
 
-def read_csv_editions(spark: SparkSession, folder: str, list_name: str = "perf", multiline: bool = True) -> Panel:
-    """The CSV and TSV files in a folder as the editions of one list, for files too large to decode as a whole.
 
-    Spark binds the columns of a scan by position, so there is one scan per distinct header. If no cell holds a line
-    break, turn `multiline` off, which lets many tasks share a file. A workbook or a damaged header is an error,
-    because the editions on either side of it would otherwise pass for consecutive.
-    """
-    files = _delimited_files(spark, folder)
-    layouts = files.groupBy("file_format", "header", "gpu_places").agg(
-        F.expr("collect_list(path) AS paths"), F.expr("first(places) AS places")
-    )
-    scanned = reduce(DataFrame.union, [_scan(spark, layout, multiline) for layout in layouts.collect()])
-    listings = number_slices(as_table(scanned), ["source_csv"]).withColumn("row_id", F.expr("place - 1"))
-    return Panel.of(_editions(files, list_name), listings.withColumns(derived_columns()).drop("place", "group_size"))
+def read_raw_folders(spark: SparkSession, folders: Mapping[int, str]) -> DataFrame:
+    """The list files in each feed's folder as a raw_files table. A folder that does not exist has none."""
+    paths = concurrently(spark, [partial(FileSystem(spark, path).full_path, path) for path in folders.values()])
+    if not (feeds := {feed_id: path for feed_id, path in zip(folders, paths, strict=True) if path}):
+        return spark.createDataFrame([], SCHEMAS["raw_files"])
+    # The caller holds this list in memory already.
+    owners = F.broadcast(spark.createDataFrame(pa.table({"feed_id": feeds.keys(), "folder": feeds.values()})))
+    files = _files(spark, set(feeds.values())).join(owners, "folder")
+    version = "feed_id", "file_name", "modified_at"
+    return files.select(F.xxhash64(*version).alias("file_id"), *version, "file_bytes")
 
 
-def _editions(files: DataFrame, list_name: str) -> DataFrame:
-    named = files.withColumn("list_name", F.lit(list_name))
-    return named.selectExpr("source_csv", "list_name", "modified_at", "map_keys(places) AS present_columns")
+def list_csv_editions(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that `read_csv_editions` would read, with their source_csv and modified_at. None is opened."""
+    if not FileSystem(spark, folder).exists(folder):
+        raise MissingInputError(f"There is no folder {folder}")
+    files = materialize(with_source_csv(_files(spark, [folder]).drop("file_bytes")))
+    if workbooks := named(files.where(~F.col("file_format").isin(*SEPARATORS)).select("file_name")):
+        raise ValueError(f"{folder} holds workbooks, which need to be converted first: {workbooks}")
+    if files.isEmpty():
+        raise MissingInputError(f"There is no csv or tsv file in {folder}")
+    if twins := named(files.groupBy("stem").count().where("count > 1").select("stem")):
+        raise ValueError(f"Files in {folder} differ only in their suffix: {twins}")
+    return files
 
 
-def _delimited_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's list files with their headers, `gpu_places`, and `places`, a map from roles to their columns.
+def read_csv_editions(spark: SparkSession, folder: str, list_name: str = "perf") -> Panel:
+    """The CSV and TSV files in a folder as the editions of one list. Many tasks share each file, whatever its size.
 
-    The listing is held by the application, as it is for any folder that Spark reads.
+    A workbook or a damaged file is an error, because the editions on either side would otherwise pass for consecutive.
     """
-    storage = FileSystem(spark, folder)
-    if not storage.exists(folder):
-        raise MissingInputError(f"There is no folder {folder}")
-    listed = with_source_csv(_files(spark, folder).drop("file_bytes")).withColumn("file_format", suffix("file_name"))
-    files = listed.where(F.col("file_format").isin(*SOURCE_FORMATS)).collect()
-    if workbooks := [file.file_name for file in files if file.file_format not in SEPARATORS]:
-        raise ValueError(f"{folder} holds workbooks, which need to be converted first: {', '.join(workbooks)}")
-    if not files:
-        raise MissingInputError(f"There is no csv or tsv file in {folder}")
-    if len({file.source_csv for file in files}) < len(files):
-        raise ValueError(f"Two files in {folder} differ only in their suffix")
-
-    reads = [partial(read_header, partial(storage.read_bytes, file.path), file.file_format) for file in files]
-    headers = list(zip(files, concurrently(spark, reads), strict=True))
-    if damaged := [file.file_name for file, header in headers if header is None]:
-        raise ValueError(f"Files in {folder} without a readable header: {', '.join(damaged)}")
-
-    rows = [(*file, header) for file, header in headers]
-    described = spark.createDataFrame(rows, f"{listed.schema.toDDL()}, header array<string>").coalesce(1)
-    places = F.map_from_arrays(F.lit(list(ALL_ROLES)), F.array(*[position(*tests) for tests in ALL_ROLES.values()]))
-    bound = {"places": F.map_filter(places, lambda _, place: place.isNotNull()), "gpu_places": gpu_search_places()}
-    return materialize(described.withColumn("header_forms", header_forms("header")).withColumns(bound))
-
-
-def _scan(spark: SparkSession, layout: Row, multiline: bool) -> DataFrame:
-    """The cells of the files with one header, with the split and the place in it at which each row was read."""
-    schema = ", ".join(f"_c{place} string" for place in range(len(layout.header)))
-    options = {"sep": SEPARATORS[layout.file_format], "header": True, "multiLine": multiline, **CSV_QUOTING}
-    rows = spark.read.csv([literal_path(path) for path in layout.paths], schema, **options)
-    cells = [F.when(~F.col(column).isin(*MISSING_MARKS), F.col(column)) for column in rows.columns]
-    by_role = {role: cells[place] for role, place in layout.places.items()}
-    located = rows.select(
-        *[by_role.get(role, F.expr("string(NULL)")).alias(role) for role in ALL_ROLES],
-        F.lit(layout.header).alias("header"),
-        F.array(*cells).alias("cells"),
-        mentions_amd_gpu([cells[place] for place in layout.gpu_places]).alias("mentions_gpu"),
-        *[F.lit(role in layout.places).alias(f"has_{role}") for role in KEY_SOURCES],
-        F.expr(_own_name("url_decode(replace(_metadata.file_name, '+', '%2B'))")),
-        F.expr("_metadata.file_block_start AS _slice"),
-        F.expr("monotonically_increasing_id() AS _serial"),
-    )
-    return with_source_csv(located).drop("file_name", "stem")
+    files = list_csv_editions(spark, folder)
+    with Scratch() as scratch:
+        pieces = cut_folder(spark, folder).union(cut_streams(files.where("address IS NOT NULL"), "address", _open))
+        names = Lookup.of(files.select("file_id", "source_csv"))
+        blocks = scratch.keep(names.attach(decode_pieces(pieces), ["file_id"]))
+    heads = files.join(file_heads(blocks).select("file_id", "header"), "file_id", "left")
+    if damaged := named(heads.where("header IS NULL").select("file_name")):
+        raise ValueError(f"Files in {folder} that are not UTF-8 or have no header: {damaged}")
+    editions = with_present_columns(heads).withColumn("list_name", F.lit(list_name))
+    return Panel.of(editions.select("source_csv", "list_name", "modified_at", "present_columns"), as_listings(blocks))

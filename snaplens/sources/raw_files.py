@@ -6,23 +6,24 @@ to the rows, and no join is needed to bring the two together. A file that cannot
 and row_count.
 """
 
-from pyspark import cloudpickle
+import io
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from snaplens.functions.file_names import edition_key, list_label, stem, suffix
+from snaplens.operators.lookup import Lookup
 from snaplens.operators.ordered import number_rows
-from snaplens.sources import decoding
-from snaplens.sources.decoding import BLOCK_SCHEMA, decode_batches
-from snaplens.sources.scratch import as_table
-
-cloudpickle.register_pickle_by_value(decoding)
+from snaplens.sources.decoding import BLOCK_SCHEMA, decode_batches, stream_batches
+from snaplens.sources.scratch import Scratch, as_table
+from snaplens.sources.splitting import cut_streams, decode_pieces
 
 READABLE_FORMATS = ("csv", "tsv", "xlsx")
 # Legacy workbooks are recognised as list files, so that they can be reported, but they are not read.
 SOURCE_FORMATS = (*READABLE_FORMATS, "xls")
 
+# A task holds all the decoded rows of a file only up to this size of the file.
+WHOLE_FILE_BYTES = 4 << 20
 # With more splits than this, the scan by itself keeps the cluster evenly busy.
 _SPLITS_PER_CORE = 2
 
@@ -87,14 +88,41 @@ def decode(
     """Decode the chosen `files`, which need a file_id and a file_format, into blocks.
 
     Files in an unreadable format, and those that fail `only_if`, are not opened and get a null header. With
-    `header_only` each file gives one block, without rows and with a null row_count.
+    `header_only` each file gives one block, without rows and with a null row_count. Large files give the same rows as
+    small ones, but a delimited one is shared among many tasks and a workbook's rows pass through its task in a stream.
     """
     opened = F.expr(f"file_format IN {READABLE_FORMATS}")
     if only_if is not None:
         opened &= only_if
     wanted = _with_contents(files, raw_files).withColumn("file_bytes", F.when(opened, F.col("file_bytes")))
-    schema = StructType([*wanted.drop("file_bytes").schema, *StructType.fromDDL(BLOCK_SCHEMA)])
-    return wanted.mapInArrow(lambda batches: decode_batches(batches, header_only), schema)
+    is_large = F.expr(f"(length(file_bytes) > {WHOLE_FILE_BYTES}) IS TRUE")
+
+    def decode_whole(small: DataFrame) -> DataFrame:
+        schema = f"{small.drop('file_bytes').schema.toDDL()}, {BLOCK_SCHEMA}"
+        return small.mapInArrow(lambda batches: decode_batches(batches, header_only), schema)
+
+    if not raw_files.where(is_large).count():
+        return decode_whole(wanted)
+    with Scratch() as scratch:
+        blocks = Lookup.of(files).attach(_decode_large(wanted.where(is_large)), ["file_id"])
+        if header_only:
+            emptied = {"row_count": F.expr("bigint(NULL)"), "rows": F.slice("rows", 1, 0)}
+            blocks = blocks.where("first_row_no = 0").withColumns(emptied)
+        return decode_whole(wanted.where(~is_large)).unionByName(scratch.keep(blocks))
+
+
+def _decode_large(files: DataFrame) -> DataFrame:
+    """The file_id and blocks of large files. A workbook's blocks count only if its closing row finds it sound."""
+    workbooks = files.where("file_format = 'xlsx'").select("file_id", "file_format", "file_bytes")
+    streamed = as_table(workbooks.mapInArrow(stream_batches, f"file_id bigint, file_format string, {BLOCK_SCHEMA}"))
+    closing = streamed.where("first_row_no IS NULL")
+    sound = Lookup.of(closing.where("row_count > 0").select("file_id", "row_count"))
+    return (
+        sound.attach(streamed.where("first_row_no IS NOT NULL").drop("row_count"), ["file_id"])
+        .unionByName(closing.where("(row_count > 0) IS NOT TRUE").fillna(0, ["first_row_no"]))
+        .drop("file_format")
+        .unionByName(decode_pieces(cut_streams(files.where("file_format <> 'xlsx'"), "file_bytes", io.BytesIO)))
+    )
 
 
 def usable_blocks(raw_files: DataFrame, header_only: bool = False) -> DataFrame:
@@ -115,6 +143,13 @@ def file_rows(blocks: DataFrame) -> DataFrame:
     return rows.selectExpr("* EXCEPT (rows, first_row_no, _offset)", "first_row_no + _offset AS row_no")
 
 
+def with_records(blocks: DataFrame) -> DataFrame:
+    """One row per record, with its `cells` and its record_no: 0 for the header, and from 1 for the data rows."""
+    records = blocks.selectExpr("*", "posexplode(array_prepend(rows, header)) AS (_offset, cells)")
+    numbered = records.withColumn("record_no", F.expr("first_row_no + _offset"))
+    return numbered.where("first_row_no = 0 OR _offset > 0").drop("header", "rows", "first_row_no", "_offset")
+
+
 def scan_cells(raw_files: DataFrame, *formats: str) -> DataFrame:
     """Every cell of the newest version of every undamaged file in the given formats, with its place and header."""
     wanted = raw_files.where(suffix("file_name").isin(*formats))

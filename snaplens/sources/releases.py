@@ -58,7 +58,8 @@ class Release:
         """Write a table. `keep` names earlier releases whose part of the same table still belongs to it."""
         writer = df.write.format(file_format).options(**(CSV_WRITE_OPTIONS if file_format == "csv" else {}))
         writer.partitionBy(*partition_by).save(self.path(name))
-        self.tables[name] = {"format": file_format, "schema": df.schema.jsonValue(), "parts": [*keep, self.number]}
+        layout = {"format": file_format, "schema": df.schema.jsonValue()}
+        self.tables[name] = {**layout, "parts": [*keep, self.number], "bytes": self.series.files.size(self.path(name))}
 
     def write_all(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> None:
         """Write several independent tables at the same time."""
@@ -78,24 +79,35 @@ class Release:
         """The releases that hold a part of a table."""
         return self.tables[name]["parts"]
 
-    def read(self, name: str, part_column: str | None = None) -> DataFrame:
-        """Read a table, optionally with a column that gives the release in which each row is stored."""
+    def read(self, name: str, part_column: str | None = None, salvage: bool = False) -> DataFrame:
+        """Read a table, optionally with a column that gives the release in which each row is stored.
+
+        With `salvage`, folders that are gone and files that do not open give no rows instead of an error.
+        """
         table = self.tables[name]
         schema = StructType.fromJson(table["schema"])
-        reader = self.series.spark.read.format(table["format"]).schema(schema)
+        reader = self.series.spark.read.format(table["format"]).schema(schema).option("ignoreCorruptFiles", salvage)
         reader = reader.options(**(CSV_READ_OPTIONS if table["format"] == "csv" else {}))
         columns = [f"`{column}`" for column in schema.names]
 
         def read_part(number: int) -> DataFrame:
-            part = reader.load(literal_path(f"{self.series.path(number)}/{name}"))
+            folder = f"{self.series.path(number)}/{name}"
+            part = reader.load([] if salvage and not self.series.files.exists(folder) else literal_path(folder))
             return part.selectExpr(*columns, *([f"{number} AS {part_column}"] if part_column else []))
 
         return reduce(DataFrame.union, map(read_part, table["parts"]))
 
-    def is_intact(self) -> bool:
-        """Whether all its tables are still there."""
-        folders = [folder for name, table in self.tables.items() if "schema" in table for folder in self.folders(name)]
-        return all(map(self.series.files.exists, folders))
+    def is_intact(self, *names: str) -> bool:
+        """Whether these tables, by default all, still have their folders, and this release's part its size."""
+        files, names = self.series.files, names or [name for name, table in self.tables.items() if "schema" in table]
+        return all(
+            all(map(files.exists, self.folders(name))) and files.size(self.path(name)) == self.tables[name].get("bytes")
+            for name in names
+        )
+
+    def has_facts(self, **facts: Any) -> bool:
+        """Whether it recorded exactly these facts."""
+        return self.facts == json.loads(json.dumps(facts))
 
 
 class Releases:
@@ -130,7 +142,7 @@ class Releases:
     def built_from(self, **facts: Any) -> Release | None:
         """The `current` release if it is intact and recorded exactly these facts, so that it need not be rebuilt."""
         release = self.current()
-        return release if release and release.facts == json.loads(json.dumps(facts)) and release.is_intact() else None
+        return release if release and release.has_facts(**facts) and release.is_intact() else None
 
     @contextmanager
     def publish(self, **facts: Any) -> Iterator[Release]:

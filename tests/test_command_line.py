@@ -1,5 +1,7 @@
 """From folders of files to published results, as a user would run it."""
 
+from pathlib import Path
+
 import pytest
 
 from snaplens.cli import main
@@ -37,6 +39,10 @@ def test_run_all(folder, workspace, capsys):
     assert "list_202511.csv" in capsys.readouterr().out
     assert_rows(transitions(workspace), TRANSITIONS)
 
+    main(["export", workspace.folder])
+    (manifest,) = Path(workspace.folder).rglob("feed_id=1/file_label=manifest/*.csv")
+    assert [row[2] for row in read_csv_file(manifest)] == ["amd_server_count", "2", "2"]
+
 
 def test_analyse(folder, workspace, monkeypatch):
     (folder / "list_202511.TSV").write_bytes(delimited(LATER, "\t"))
@@ -55,13 +61,14 @@ def test_analyse(folder, workspace, monkeypatch):
     export = workspace["results_csv"].current()
     assert_rows(export.read("cohort").select("system_name", "power_kw"), stored)
     assert_rows(export.read("cohort_growth"), workspace["report"].current().read("cohort_growth"))
+    assert workspace["result_files"].current().read("files").count() == 6
 
 
 def test_a_split_file_keeps_its_row_order(spark, tmp_path):
     (tmp_path / "long.csv").write_bytes(delimited([["Rank"], *[[number] for number in range(3_000)]]))
     spark.conf.set("spark.sql.files.maxPartitionBytes", 1_000)
     try:
-        rows = read_csv_editions(spark, str(tmp_path), multiline=False).rows
+        rows = read_csv_editions(spark, str(tmp_path)).rows
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert_rows(
