@@ -21,7 +21,7 @@ from snaplens.plans.runs import export_results, run_all, run_analysis, run_summa
 from snaplens.plans.workspace import Workspace
 from snaplens.plans.year_phase import editions_without_year, require_year_column
 from snaplens.session import build_session
-from snaplens.sources.folders import list_csv_editions, read_csv_editions, read_raw_folders
+from snaplens.sources.folders import list_csv_editions, read_csv_catalog, read_csv_editions, read_raw_folders
 from snaplens.sources.scratch import Scratch
 
 _SHOWN_ROWS = 50
@@ -105,10 +105,9 @@ def _analyse(options: argparse.Namespace) -> None:
     spark, rules, workspace, window = _setup(options)
     if options.force or not report_is_current(list_csv_editions(spark, options.csv_dir), rules, workspace, window):
         with Scratch():
-            panel = read_csv_editions(spark, options.csv_dir)
             if options.strict:
-                require_year_column(editions_without_year(panel))
-            run_analysis(panel, rules, workspace, window, options.force)
+                require_year_column(editions_without_year(read_csv_catalog(spark, options.csv_dir)))
+            run_analysis(read_csv_editions(spark, options.csv_dir), rules, workspace, window, options.force)
     elif options.strict:
         require_year_column(workspace["year_tables"].require("set of year tables").read("editions_without_year"))
     _show_summary(workspace)

@@ -114,7 +114,7 @@ def measure_outputs(release: Release) -> DataFrame:
         .agg(F.count("*").alias("row_count"), F.expr("sum(size(array_compact(cells))) AS cells"))
         for number, root in zip(release.parts("csv"), release.folders("csv"), strict=True)
     ]
-    outputs = release.read("outputs").withColumn("folder", csv_files.folder_name("output_path"))
+    outputs = release.read("outputs").drop("row_count").withColumn("folder", csv_files.folder_name("output_path"))
     measured = outputs.join(reduce(DataFrame.union, read), ["feed_id", "folder", "stored_in"], "left").fillna(0)
     own_cells = f"cells - if(is_cohort, {_PROVENANCE_CELLS} * row_count, 0) AS filled_cells"
     return measured.selectExpr(*_OUTPUT, "action", "row_count", own_cells)

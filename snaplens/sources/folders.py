@@ -90,16 +90,25 @@ def list_csv_editions(spark: SparkSession, folder: str) -> DataFrame:
     return files
 
 
+def read_csv_catalog(spark: SparkSession, folder: str, list_name: str = "perf") -> Panel:
+    """The editions of `read_csv_editions` without any rows. Tasks go through the files, but decode only the headers."""
+    return _read_editions(spark, folder, list_name, header_only=True)
+
+
 def read_csv_editions(spark: SparkSession, folder: str, list_name: str = "perf") -> Panel:
     """The CSV and TSV files in a folder as the editions of one list. Many tasks share each file, whatever its size.
 
     A workbook or a damaged file is an error, because the editions on either side would otherwise pass for consecutive.
     """
+    return _read_editions(spark, folder, list_name, header_only=False)
+
+
+def _read_editions(spark: SparkSession, folder: str, list_name: str, header_only: bool) -> Panel:
     files = list_csv_editions(spark, folder)
     with Scratch() as scratch:
         pieces = cut_folder(spark, folder).union(cut_streams(files.where("address IS NOT NULL"), "address", _open))
         names = Lookup.of(files.select("file_id", "source_csv"))
-        blocks = scratch.keep(names.attach(decode_pieces(pieces), ["file_id"]))
+        blocks = scratch.keep(names.attach(decode_pieces(pieces, header_only), ["file_id"]))
     heads = files.join(file_heads(blocks).select("file_id", "header"), "file_id", "left")
     if damaged := named(heads.where("header IS NULL").select("file_name")):
         raise ValueError(f"Files in {folder} that are not UTF-8 or have no header: {damaged}")

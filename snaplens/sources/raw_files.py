@@ -104,15 +104,16 @@ def decode(
     if not raw_files.where(is_large).count():
         return decode_whole(wanted)
     with Scratch() as scratch:
-        blocks = Lookup.of(files).attach(_decode_large(wanted.where(is_large)), ["file_id"])
+        blocks = Lookup.of(files).attach(_decode_large(wanted.where(is_large), header_only), ["file_id"])
         if header_only:
             emptied = {"row_count": F.expr("bigint(NULL)"), "rows": F.slice("rows", 1, 0)}
             blocks = blocks.where("first_row_no = 0").withColumns(emptied)
         return decode_whole(wanted.where(~is_large)).unionByName(scratch.keep(blocks))
 
 
-def _decode_large(files: DataFrame) -> DataFrame:
+def _decode_large(files: DataFrame, header_only: bool) -> DataFrame:
     """The file_id and blocks of large files. A workbook's blocks count only if its closing row finds it sound."""
+    pieces = cut_streams(files.where("file_format <> 'xlsx'"), "file_bytes", io.BytesIO)
     workbooks = files.where("file_format = 'xlsx'").select("file_id", "file_format", "file_bytes")
     streamed = as_table(workbooks.mapInArrow(stream_batches, f"file_id bigint, file_format string, {BLOCK_SCHEMA}"))
     closing = streamed.where("first_row_no IS NULL")
@@ -121,7 +122,7 @@ def _decode_large(files: DataFrame) -> DataFrame:
         sound.attach(streamed.where("first_row_no IS NOT NULL").drop("row_count"), ["file_id"])
         .unionByName(closing.where("(row_count > 0) IS NOT TRUE").fillna(0, ["first_row_no"]))
         .drop("file_format")
-        .unionByName(decode_pieces(cut_streams(files.where("file_format <> 'xlsx'"), "file_bytes", io.BytesIO)))
+        .unionByName(decode_pieces(pieces, header_only))
     )
 
 

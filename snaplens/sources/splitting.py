@@ -31,6 +31,9 @@ PIECE_BYTES = 2 << 20
 # The file_id of a file in any of Spark's scans.
 FILE_ID = "xxhash64(_metadata.file_path) AS file_id"
 
+# Pieces have lost their byte order mark. A new one keeps the decoder from dropping a second, which is the header's.
+_MARK = "X'EFBBBF'"
+_FILE = ["file_id", "file_format", "file_rows"]
 _PIECE = ["file_id", "split", "serial"]
 _SURVEY = pa.struct({"first_end": pa.int64(), "records": pa.int64(), "ends_inside": pa.bool_()})
 _PIECES = pa.schema(
@@ -117,6 +120,7 @@ def _scan_states(surveys: DataFrame) -> DataFrame:
         .selectExpr("*", f"sum(records) {so_far} AS next_record")
         .selectExpr(
             *_PIECE,
+            "file_format",
             "if(starts_inside, int(inside.first_end), 0) AS lead",
             "next_record - records AS first_record",
             "next_record",
@@ -127,35 +131,40 @@ def _scan_states(surveys: DataFrame) -> DataFrame:
     )
 
 
-def decode_pieces(pieces: DataFrame, missing: frozenset[str] = MISSING_MARKS) -> DataFrame:
-    """The file_id and `BLOCK_SCHEMA` of files that were cut. One that is not UTF-8 or has no header gets a null one."""
+def decode_pieces(pieces: DataFrame, header_only: bool = False, missing: frozenset[str] = MISSING_MARKS) -> DataFrame:
+    """The file_id and `BLOCK_SCHEMA` of files that were cut. One that is not UTF-8 or has no header gets a null one.
+
+    With `header_only` each file gives one block, without rows.
+    """
     # With a row group to each piece, those that one task has cut are read back by many.
     layout = {"parquet.block.size": str(PIECE_BYTES), "parquet.page.size.row.check.min": "1"}
     stored, _ = store(pieces, layout | {"parquet.enable.dictionary": "false"})
-    plan, contents = as_table(_scan_states(stored)), stored.select(*_PIECE, "file_format", "content")
-    is_sound = F.expr("is_text AND file_rows >= 0")
+    plan, is_sound = as_table(_scan_states(stored)), F.expr("is_text AND file_rows >= 0")
+    small_files = _as_small_files(stored.select(*_PIECE, "content"), plan.where(is_sound), header_only)
+    schema = f"{small_files.drop('file_bytes').schema.toDDL()}, {BLOCK_SCHEMA}"
+    blocks = (
+        small_files.mapInArrow(lambda batches: decode_batches(batches, missing=missing), schema)
+        .where(F.expr("row_count > 0 OR file_rows = 0") | header_only)
+        .selectExpr("file_id", "header", "file_rows AS row_count", "rows_before + first_row_no AS first_row_no", "rows")
+    )
+    damaged = plan.where(~is_sound).select("file_id").distinct()
+    return blocks.union(damaged.selectExpr("file_id", "NULL", "NULL", "0L", "array()"))
 
+
+def _as_small_files(contents: DataFrame, plan: DataFrame, header_only: bool) -> DataFrame:
+    """The file_bytes of the header and of the whole records that begin in a piece, with the number of rows_before."""
     continued = Lookup.of(plan.where("lead > 0").selectExpr(*_PIECE, "lead", "first_record AS next_record"))
     tail = F.expr("listagg(substring(content, 1, lead)) WITHIN GROUP (ORDER BY split, serial) AS tail")
     tails = as_table(continued.attach(contents, _PIECE).groupBy("file_id", "next_record").agg(tail))
     headers = (
-        plan.where(is_sound & F.isnotnull("header_start"))
+        plan.where("header_start IS NOT NULL")
         .join(tails.where("next_record = 1"), "file_id", "left")
-        .selectExpr("file_id", "file_rows", "header_start || coalesce(tail, X'') AS header_bytes")
+        .selectExpr(*_FILE, f"{_MARK} || header_start || coalesce(tail, X'') AS file_bytes")
     )
+    if header_only:
+        return headers.selectExpr("*", "0L AS rows_before")
     owners = plan.where("next_record > first_record").join(tails, ["file_id", "next_record"], "left")
     owned = Lookup.of(owners.select(*_PIECE, "lead", "first_record", "tail")).attach(contents, _PIECE)
-
-    # The mark in front keeps the decoder from taking a second one, which would belong to the header, for its own.
-    header = "X'EFBBBF' || if(first_record = 0, X'', header_bytes)"
-    whole = f"{header} || substring(content, lead + 1) || coalesce(tail, X'')"
-    kept = "file_id", "file_format", "file_rows", "greatest(first_record - 1, 0) AS rows_before"
-    small_files = Lookup.of(headers).attach(owned, ["file_id"]).selectExpr(*kept, f"{whole} AS file_bytes")
-    schema = f"{small_files.drop('file_bytes').schema.toDDL()}, {BLOCK_SCHEMA}"
-    blocks = (
-        small_files.mapInArrow(lambda batches: decode_batches(batches, missing=missing), schema)
-        .where("row_count > 0 OR file_rows = 0")
-        .selectExpr("file_id", "header", "file_rows AS row_count", "rows_before + first_row_no AS first_row_no", "rows")
-    )
-    damaged = plan.where(~is_sound).select("file_id").distinct()
-    return blocks.union(damaged.selectExpr("file_id", "NULL", "NULL", "0L", "array()"))
+    whole = f"if(first_record = 0, {_MARK}, file_bytes) || substring(content, lead + 1) || coalesce(tail, X'')"
+    headed = Lookup.of(headers).attach(owned, ["file_id"])
+    return headed.selectExpr(*_FILE, f"{whole} AS file_bytes", "greatest(first_record - 1, 0) AS rows_before")

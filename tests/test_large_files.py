@@ -48,7 +48,7 @@ def test_byte_ranges_find_their_state_whatever_the_quotes(spark, tmp_path):
     session.conf.set("spark.sql.files.maxPartitionNum", 8)
     pieces = cut_folder(session, str(tmp_path)).checkpoint()
     session.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert pieces.count() > 10 * len(contents)
+    assert pieces.count() > 1_000
     names = session.read.load(str(tmp_path), "binaryFile").selectExpr(FILE_ID, "_metadata.file_name")
     assert_as_read_whole(decode_pieces(pieces).join(names, "file_id"), contents)
 
