@@ -24,8 +24,8 @@ def _by_vendor(panel: Panel, rules: RulePack) -> DataFrame:
     return count_systems(panel.having("accelerator"), labels.accelerator_vendor(rules))
 
 
-def _vendor_columns(panel: Panel, rules: RulePack) -> DataFrame:
-    accelerated = _by_vendor(panel, rules).where(F.col("accelerator_vendor").isin(*STACKED_VENDORS))
+def _vendor_columns(panel: Panel) -> DataFrame:
+    accelerated = panel.rows.where(F.col("accelerator_vendor").isin(*STACKED_VENDORS))
     sums = [
         F.expr(f"sum(if(accelerator_vendor = '{vendor}', server_count, 0)) AS {column}")
         for vendor, column in STACKED_VENDORS.items()
@@ -40,13 +40,23 @@ def vendor_counts(panel: Panel, rules: RulePack) -> DataFrame:
 
 def vendor_matrix(panel: Panel, rules: RulePack) -> DataFrame:
     """One row per edition, with a column of accelerated systems for each vendor and one for their sum."""
-    return fill_editions(panel, _vendor_columns(panel, rules)).select(
+    return matrix_of_counts(panel.with_rows(_by_vendor(panel, rules)))
+
+
+def matrix_of_counts(panel: Panel) -> DataFrame:
+    """The `vendor_matrix` of a panel of server_counts by accelerator_vendor."""
+    return fill_editions(panel, _vendor_columns(panel)).select(
         *panel.scope, "source_csv", "list_edition", *STACKED_VENDORS.values(), "accelerated_count"
     )
 
 
 def share_growth(panel: Panel, rules: RulePack) -> DataFrame:
     """Each vendor's segment of an edition's stacked bar: its size, where it starts, its share and its growth."""
+    return shares_of_counts(panel.with_rows(_by_vendor(panel, rules)))
+
+
+def shares_of_counts(panel: Panel) -> DataFrame:
+    """The `share_growth` of a panel of server_counts by accelerator_vendor."""
     columns = list(STACKED_VENDORS.values())
     segments = [
         F.struct(
@@ -58,7 +68,7 @@ def share_growth(panel: Panel, rules: RulePack) -> DataFrame:
         )
         for below, (vendor, column) in enumerate(STACKED_VENDORS.items())
     ]
-    bars = with_previous(panel, _vendor_columns(panel, rules))
+    bars = with_previous(panel, _vendor_columns(panel))
     return bars.select(*panel.scope, "source_csv", "list_edition", F.inline(F.array(*segments)))
 
 

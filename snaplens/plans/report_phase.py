@@ -1,24 +1,26 @@
 """The report phase: the data behind the nine pages of the report, as named tables."""
 
 import hashlib
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, replace
 from functools import partial
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from snaplens.errors import StaleInputError
+from snaplens.functions import labels
 from snaplens.functions.detection import AMD_WORD
-from snaplens.functions.labels import MODEL_FAMILIES
 from snaplens.functions.rules import RulePack
 from snaplens.operators import accelerators, trends
 from snaplens.operators.cohort import is_gpu_listing
-from snaplens.operators.counting import count_by
+from snaplens.operators.labelling import cells_read
 from snaplens.operators.leaderboards import amd_leaderboards
 from snaplens.operators.lookup import Lookup
 from snaplens.operators.ordered import key_hash
+from snaplens.operators.trend_panels import Trend, count_trends, trend_lines
 from snaplens.operators.years import YearWindow, with_years
 from snaplens.panel import Panel
 from snaplens.plans.cohort_phase import stored_cohort
@@ -27,8 +29,7 @@ from snaplens.plans.workspace import Workspace
 from snaplens.plans.year_phase import cohort_and_year_tables
 from snaplens.session import concurrently
 from snaplens.sources.releases import Release
-
-Dataset = Callable[[], DataFrame]
+from snaplens.sources.scratch import as_table
 
 # Each dataset with the page that shows it.
 REPORT_PAGES = {
@@ -64,74 +65,118 @@ _TREND_CATEGORIES = {
 }
 
 _FILE_STATE = ("source_csv", "modified_at", "state")
-_RULE_SETS = (
-    "cpu_vendor",
-    "accelerator_vendor",
-    "manufacturer_group",
-    "nvidia_detail",
-    *[rule_set for rule_set, _ in MODEL_FAMILIES.values()],
-)
 
 
-def _stored_tally(panel: Panel, counts: DataFrame) -> Panel:
-    """Counts of systems as a panel. If they prove small they become one partition, and nothing after it shuffles."""
-    stored = Lookup.of(counts)
-    return replace(panel, rows=stored.table.coalesce(1) if stored.is_small else stored.table, unique=True)
+def _cohort_trends(rules: RulePack, window: YearWindow) -> dict[str, Trend]:
+    year = f"if(build_year BETWEEN {window.first:d} AND {window.anchor:d}, build_year, NULL)"
+    family, network = labels.interconnect_family(), {"needs": "interconnect_family", "axis": "counted"}
+    country, combination = f"nvl2({year}, country, NULL)", f"{year} || ' | ' || interconnect_family"
+    return {
+        "cohort_size": Trend("'all'"),
+        "cohort_years": Trend(year, ["build_year"], series="any", axis="counted"),
+        "cohort_accelerators": Trend("accelerator_vendor", [labels.accelerator_vendor(rules)], needs="accelerator"),
+        "countries": Trend(country, ["build_year", labels.country()], needs="country", series=10, axis="shown"),
+        "networks": Trend("interconnect_family", [family], series="latest", **network),
+        "year_networks": Trend(combination, ["build_year", family], series=20, **network),
+    }
+
+
+def _market_trends(rules: RulePack) -> dict[str, Trend]:
+    vendors = [labels.accelerator_vendor(rules), labels.gpu_vendor()]
+    maker = f"if(has_manufacturer, manufacturer_group, '{labels.UNKNOWN}')"
+    return {
+        "gpu_size": Trend("if(has_gpu, 'all', NULL)", ["has_gpu", "gpu_year"]),
+        "gpu_years": Trend("gpu_year", ["has_gpu", "gpu_year"], series="any", axis="counted"),
+        "all_accelerators": Trend("accelerator_vendor", vendors, needs="accelerator"),
+        "gpu_vendors": Trend("gpu_vendor", vendors, needs="accelerator", series=labels.GPU_VENDORS),
+        "cpu_vendors": Trend("cpu_vendor", [labels.cpu_vendor(rules)], series=labels.CPU_VENDORS),
+        "makers": Trend(maker, ["has_manufacturer", labels.manufacturer_group(rules)], series=10),
+    }
 
 
-def _tally_systems(panel: Panel, years: DataFrame, cells: list[str]) -> Panel:
-    """All systems from one scan, counted by the cells of their first listing, has_gpu, and the GPU's build_year.
+def _all_systems(panel: Panel, years: DataFrame, cells: set[str]) -> Panel:
+    """All systems from one scan, with the cells of their first listing, has_gpu and gpu_year.
 
     That year is the one of the system's first GPU listing within the years of the report.
     """
     keys = [*panel.edition, "server_key"]
-    systems = (
+    first = F.struct("row_id", *sorted(cells - {"has_gpu", "gpu_year"}))
+    return panel.with_rows(
         with_years(panel, years)
-        .rows.withColumns({"first": F.struct("row_id", *cells), "has_gpu": is_gpu_listing(panel)})
+        .rows.withColumns({"first": first, "has_gpu": is_gpu_listing(panel)})
         .withColumn("gpu", F.expr("if(has_gpu AND array_contains(years, build_year), (row_id, build_year), NULL)"))
         .groupBy(key_hash(keys), *keys)
         .agg(F.min("first").alias("first"), F.max("has_gpu").alias("has_gpu"), F.min("gpu").alias("gpu"))
-        .select(*panel.edition, "first.*", "has_gpu", "gpu.build_year")
+        .selectExpr(*panel.edition, "first.*", "has_gpu", "gpu.build_year AS gpu_year")
     )
-    return _stored_tally(panel, count_by(panel.with_rows(systems), *cells, "has_gpu", "build_year"))
 
 
-def _tally_cohort(members: Panel, cells: list[str]) -> Panel:
-    return _stored_tally(members, count_by(members, *cells, "build_year", "country", "interconnect_family"))
+def _bar_datasets(counts: Panel) -> dict[str, DataFrame]:
+    """The datasets that follow from the `count_trends` alone."""
 
+    def of(trend: str, category: str = "category") -> DataFrame:
+        return counts.rows.where(F.col("trend") == trend).selectExpr(*counts.edition, category, "server_count")
 
-def _datasets(panel: Panel, stored: Panel, year_tables: Release, rules: RulePack) -> dict[str, Dataset]:
-    """How to compute each dataset, slowest first. The listings and the cohort are each reduced once, to counts."""
-    window = YearWindow(**year_tables.facts["window"])
-    cells = sorted(rules.targets(*_RULE_SETS) | {"accelerator", "manufacturer", "has_manufacturer"})
-    tallies = [
-        partial(_tally_systems, panel, year_tables.read("year_window"), cells),
-        partial(_tally_cohort, stored, sorted(rules.targets("accelerator_vendor") | {"accelerator"})),
-    ]
-    systems, members = concurrently(panel.rows.sparkSession, tallies)
-    populations = trends.as_populations(systems, {"cohort": members.rows, "all": systems.rows})
-    gpu = systems.where("has_gpu")
-    by_year = {"cohort": trends.year_counts(members, window), "gpu": trends.year_counts(gpu, window)}
-    year_counts = trends.as_populations(systems, by_year)
+    vendor, year = "category AS accelerator_vendor", "try_cast(category AS int) AS build_year"
+    vendors = trends.as_populations(counts, {name: of(f"{name}_accelerators", vendor) for name in ("cohort", "all")})
+    years = trends.as_populations(counts, {name: of(f"{name}_years", year) for name in ("cohort", "gpu")})
     return {
-        "interconnect_trend": partial(trends.interconnect_trend, members),
-        "accelerator_model_breakdown": partial(accelerators.model_breakdown, systems, rules),
-        "country_trend": partial(trends.country_trend, members, window),
-        "year_interconnect_trend": partial(trends.year_interconnect_trend, members, window),
-        "manufacturer_trend": partial(trends.manufacturer_trend, systems, rules),
-        "latest_leaderboards": partial(amd_leaderboards, panel, rules),
-        "accelerator_share_growth": partial(accelerators.share_growth, populations, rules),
-        "accelerator_vendor_matrix": partial(accelerators.vendor_matrix, populations, rules),
-        "build_year_trends": partial(trends.year_trend, year_counts),
-        "latest_build_year_counts": partial(trends.newest_year_counts, year_counts),
-        "cohort_growth": partial(trends.growth, members),
-        "gpu_system_growth": partial(trends.growth, gpu, "amd_gpu_count"),
-        "top_countries": partial(trends.top_countries, members, window),
-        "cpu_vendor_trend": partial(trends.cpu_vendor_trend, systems, rules),
-        "gpu_vendor_trend": partial(trends.gpu_vendor_trend, systems, rules),
+        "accelerator_share_growth": accelerators.shares_of_counts(vendors),
+        "accelerator_vendor_matrix": accelerators.matrix_of_counts(vendors),
+        "latest_build_year_counts": trends.newest_year_counts(years),
+        "cohort_growth": trends.growth(counts.with_rows(of("cohort_size"))),
+        "gpu_system_growth": trends.growth(counts.with_rows(of("gpu_size")), "amd_gpu_count"),
     }
 
 
+def _line_datasets(panel: Panel, points: DataFrame) -> dict[str, DataFrame]:
+    """The datasets that are selections from the `trend_lines`."""
+
+    def of(trend: str, *columns: str) -> DataFrame:
+        own = points.where(F.col("trend") == trend)
+        return own.selectExpr(*panel.scope, "source_csv", "list_edition", *columns, "server_count")
+
+    year = "try_cast(substring_index(category, ' | ', 1) AS int) AS build_year"
+    family = "substring(category, instr(category, ' | ') + 3) AS interconnect_family"
+    years = {name: of(f"{name}_years", year) for name in ("cohort", "gpu")}
+    countries = of("countries", "category AS country", "place")
+    leaders = countries.join(panel.editions.where("edition_seq = last_seq"), [*panel.scope, "source_csv"], "left_semi")
+    return {
+        "top_countries": leaders.select(*panel.scope, "place", "country", "server_count", "source_csv"),
+        "country_trend": countries,
+        "build_year_trends": trends.stack("population", years),
+        "interconnect_trend": of("networks", "category AS interconnect_family", "place"),
+        "year_interconnect_trend": of("year_networks", "category AS combo_label", year, family, "place"),
+        "cpu_vendor_trend": of("cpu_vendors", "category AS processor_technology_vendor"),
+        "gpu_vendor_trend": of("gpu_vendors", "category AS gpu_vendor"),
+        "manufacturer_trend": of("makers", "category AS manufacturer_group", "place"),
+    }
+
+
+def _latest_datasets(panel: Panel, rules: RulePack) -> dict[str, DataFrame]:
+    """The datasets that read only the latest edition."""
+    return {
+        "accelerator_model_breakdown": accelerators.model_breakdown(panel, rules),
+        "latest_leaderboards": amd_leaderboards(panel, rules),
+    }
+
+
+def _write_trends(release: Release, panel: Panel, members: Panel, year_tables: Release, rules: RulePack) -> list[tuple]:
+    """Write the datasets of all trend panels. The listings and the cohort are each read once."""
+    of_cohort, of_market = _cohort_trends(rules, YearWindow(**year_tables.facts["window"])), _market_trends(rules)
+    cells = {cell for trend in of_market.values() for cell in cells_read(*trend.dimensions)}
+    systems = _all_systems(panel, year_tables.read("year_window"), cells)
+    stored = Lookup.of(count_trends(members, of_cohort).union(count_trends(systems, of_market)))
+    # Counts that prove small become one partition, and then nothing that reads them needs a shuffle.
+    counts = replace(panel, rows=stored.table.coalesce(1) if stored.is_small else stored.table, unique=True)
+    points = trend_lines(counts, of_cohort | of_market, stored.is_small)
+    steps = [
+        lambda: _write_datasets(release, _line_datasets(panel, as_table(points))),
+        lambda: _write_datasets(release, _bar_datasets(counts)),
+    ]
+    return list(chain.from_iterable(concurrently(release.series.spark, steps)))
+
+
 def _same_rows(one: DataFrame, other: DataFrame, columns: Sequence[str]) -> bool:
     return one.select(*columns).union(other.select(*columns)).groupBy(*columns).count().where("count <> 2").isEmpty()
 
@@ -155,10 +200,15 @@ def report_is_current(files: DataFrame, rules: RulePack, workspace: Workspace, w
     return bool(report) and _same_rows(files.selectExpr("*", "'sound' AS state"), audit(cohort), _FILE_STATE)
 
 
-def _write_dataset(release: Release, name: str, dataset: Dataset) -> tuple[str, int, int]:
-    written = Observation()
-    release.write(name, dataset().observe(written, F.count("*").alias("rows")))
-    return name, REPORT_PAGES[name], written.get["rows"]
+def _write_datasets(release: Release, datasets: dict[str, DataFrame]) -> list[tuple[str, int, int]]:
+    """Write datasets side by side, and return their entries for the index."""
+
+    def write(name: str) -> tuple[str, int, int]:
+        written = Observation()
+        release.write(name, datasets[name].observe(written, F.count("*").alias("rows")))
+        return name, REPORT_PAGES[name], written.get["rows"]
+
+    return concurrently(release.series.spark, [partial(write, name) for name in datasets])
 
 
 def _write_index(release: Release, entries: list[tuple[str, int, int]]) -> None:
@@ -167,13 +217,15 @@ def _write_index(release: Release, entries: list[tuple[str, int, int]]) -> None:
     release.write("index", index.coalesce(1))
 
 
-def build_report(panel: Panel, rules: RulePack, workspace: Workspace, force: bool = False) -> Release:
+def build_report(
+    panel: Panel, rules: RulePack, workspace: Workspace, force: bool = False, audited: bool = False
+) -> Release:
     """Publish the datasets of `REPORT_PAGES` and their `index`, unless inputs and rules are the same as last time.
 
     The year window is that of the stored year tables. Listings, cohort and year tables must stem from the same
-    editions, so that no report mixes two states of the data.
+    editions, so that no report mixes two states of the data. `audited` is as for the build-year phase.
     """
-    cohort, year_tables = cohort_and_year_tables(workspace)
+    cohort, year_tables = cohort_and_year_tables(workspace, audited)
     members = stored_cohort(cohort)
     if not _same_state(panel, members):
         raise StaleInputError("The editions have changed since the cohort was built; run the cohort phase first")
@@ -183,9 +235,11 @@ def build_report(panel: Panel, rules: RulePack, workspace: Workspace, force: boo
         return current
 
     with workspace["report"].publish(**facts) as release:
-        datasets = _datasets(panel, members, year_tables, rules)
-        writes = [partial(_write_dataset, release, name, dataset) for name, dataset in datasets.items()]
-        _write_index(release, concurrently(workspace.spark, writes))
+        steps = [
+            partial(_write_trends, release, panel, members, year_tables, rules),
+            lambda: _write_datasets(release, _latest_datasets(panel, rules)),
+        ]
+        _write_index(release, list(chain.from_iterable(concurrently(workspace.spark, steps))))
     return release
 
 

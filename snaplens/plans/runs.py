@@ -29,15 +29,15 @@ def run_analysis(
     With `strict`, an edition without a year column stops the run.
     """
     build_cohort(panel, workspace, force=force)
-    build_year_tables(workspace, window, force, strict)
-    return build_report(panel, rules, workspace, force)
+    build_year_tables(workspace, window, force, strict, audited=True)
+    return build_report(panel, rules, workspace, force, audited=True)
 
 
 def build_feed_tables(workspace: Workspace, window: YearWindow, force: bool = False, strict: bool = False) -> Panel:
     """Build the cohort and the year tables of all feeds from their converted files, and return the feeds' listings."""
     panel = feed_panel(workspace, force, strict)
     build_cohort(panel, workspace, force=force, renumber=True)
-    build_year_tables(workspace, window, force)
+    build_year_tables(workspace, window, force, audited=True)
     return panel
 
 
@@ -58,7 +58,7 @@ def run_all(
     with Scratch():
         if not skip_conversion:
             convert(raw_files, workspace, force, csv_copies)
-        return build_report(build_feed_tables(workspace, window, force, strict), rules, workspace, force)
+        return build_report(build_feed_tables(workspace, window, force, strict), rules, workspace, force, audited=True)
 
 
 def run_summary(workspace: Workspace) -> DataFrame:

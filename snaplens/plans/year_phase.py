@@ -35,9 +35,13 @@ def require_year_column(lacking: DataFrame) -> None:
         raise MissingColumnError(f"Editions without a year_built column: {names}")
 
 
-def cohort_and_year_tables(workspace: Workspace) -> tuple[Release, Release]:
+def _sound_cohort(workspace: Workspace, audited: bool) -> Release:
+    return workspace["cohort"].require("cohort") if audited else require_sound(workspace["cohort"], "cohort")
+
+
+def cohort_and_year_tables(workspace: Workspace, audited: bool = False) -> tuple[Release, Release]:
     """The current releases of both phases, which have to be whole and to stem from the same state of the data."""
-    cohort = require_sound(workspace["cohort"], "cohort")
+    cohort = _sound_cohort(workspace, audited)
     year_tables = workspace["year_tables"].require("set of year tables")
     if year_tables.facts["cohort"] != cohort.token:
         raise StaleInputError("The cohort has changed since the year tables were built; run the build-year phase first")
@@ -46,14 +50,16 @@ def cohort_and_year_tables(workspace: Workspace) -> tuple[Release, Release]:
     return cohort, year_tables
 
 
-def build_year_tables(workspace: Workspace, window: YearWindow, force: bool = False, strict: bool = False) -> Release:
+def build_year_tables(
+    workspace: Workspace, window: YearWindow, force: bool = False, strict: bool = False, audited: bool = False
+) -> Release:
     """Publish the year tables, unless they were already built from the current cohort with this window.
 
     The latest edition's recent systems are written as latest_systems, and again under a name that holds the years
     with data. Editions that lack a year column are logged and listed in a table; with `strict` they stop the run.
-    A stored cohort that has lost rows always does.
+    A cohort that has lost rows always does. It is counted for that, unless the cohort phase has just `audited` it.
     """
-    source = require_sound(workspace["cohort"], "cohort")
+    source = _sound_cohort(workspace, audited)
     members = stored_cohort(source)
     lacking = editions_without_year(members)
     if not lacking.isEmpty():

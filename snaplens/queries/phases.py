@@ -54,7 +54,7 @@ def publish_result_files(
     """Write the cohort and the build-year results as one CSV file each, and return their records as read back."""
     workspace = Workspace(spark, output_dir)
     cohort_phase.build_cohort(load_panel(spark, data_dir), workspace)
-    year_phase.build_year_tables(workspace, YearWindow(anchor_year))
+    year_phase.build_year_tables(workspace, YearWindow(anchor_year), audited=True)
     records = result_files.read_result_files(result_files.publish_result_files(workspace))
     return records.selectExpr("file_label", "record_no", "array_join(cells, '|', '') AS record_text")
 
