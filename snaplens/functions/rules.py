@@ -17,6 +17,7 @@ from snaplens.sources.tables import CELL_COLUMNS
 logger = logging.getLogger(__name__)
 
 RULE_TARGETS = frozenset({*CELL_COLUMNS, "cpu_text"})
+MAX_PACK_RULES = 10_000
 
 # A pattern made only of these parts can neither match white space nor tell where a cell starts or ends.
 _PLAIN_PARTS = re.compile(r"(?:[A-Za-z0-9|()?*+{},/\[\]-]|\\[bdw])+")
@@ -70,16 +71,12 @@ class RulePack:
     @classmethod
     def from_table(cls, label_rules: DataFrame) -> "RulePack":
         """Read a label_rules table, by rule_order and then rule_id. Each rule becomes part of the query plan."""
-        ordered = label_rules.orderBy("rule_order", "rule_id")
-        rows = ordered.selectExpr("rule_id", "rule_set", "target_column", "rule_regex", "rule_label").collect()
+        columns = "rule_id", "rule_set", "target_column", "rule_regex", "rule_label"
+        rows = label_rules.orderBy("rule_order", "rule_id").select(*columns).take(MAX_PACK_RULES + 1)
+        if len(rows) > MAX_PACK_RULES:
+            raise ValueError(f"Over {MAX_PACK_RULES} rules are too many for one plan; match them as a RuleTable")
         return cls(Rule(*row) for row in rows)
 
-    @classmethod
-    def from_filters(cls, cohort_filters: DataFrame) -> "RulePack":
-        """Read a cohort_filters table as one rule set per cohort, labelled with the cohort's name."""
-        as_rules = ("filter_id AS rule_id", "0 AS rule_order", "cohort_name AS rule_set", "cohort_name AS rule_label")
-        return cls.from_table(cohort_filters.selectExpr("target_column", "rule_regex", *as_rules))
-
     @property
     def set_names(self) -> list[str]:
         """The names of the rule sets."""

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from snaplens.functions.numbers import is_bare_count
 from snaplens.functions.rules import RulePack
 from snaplens.functions.text import trimmed
+from snaplens.operators.counting import count_systems, fill_series
 from snaplens.operators.ordered import top_rows
+from snaplens.operators.rule_table import WINNERS, RuleTable
 from snaplens.panel import Panel
+from snaplens.sources.scratch import as_table
 
 # The text that each vendor rule set is meant to recognise.
 VENDOR_TEXTS = {"cpu_vendor": "cpu_text", "accelerator_vendor": "accelerator", "manufacturer_group": "manufacturer"}
 
-_HIT = "struct<rule_id: bigint, text: string>"
-
 
 def _distinct_cells(
     rows: DataFrame, by: Sequence[str], reads: Mapping[str, frozenset[str]]
@@ -36,52 +37,33 @@ def _distinct_cells(
     return counts, {rule_set: shape == shapes[cells] for rule_set, cells in reads.items()}
 
 
-def _rule_table(rules: RulePack) -> Column:
-    """The pack as an array of (rule_id, rule_set, rule_label)."""
-    entries = [F.struct(F.lit(rule.rule_id), F.lit(rule.rule_set), F.lit(rule.label)) for rule in rules.rules]
-    return F.array(*entries).cast("array<struct<rule_id: bigint, rule_set: string, rule_label: string>>")
-
-
-def label_counts(panel: Panel, rules: RulePack) -> DataFrame:
+def label_counts(panel: Panel, rules: RuleTable) -> DataFrame:
     """Systems per edition and label of every rule set, zeros included. Unlabelled systems are not counted."""
-    reads = {name: rules.targets(name) for name in rules.set_names}
-    cells, belongs = _distinct_cells(panel.systems(*sorted(rules.targets(*reads))).rows, panel.edition, reads)
-    verdicts = [part for name in reads for part in (F.lit(name), F.when(belongs[name], rules.label(name)))]
-    by_set = F.explode_outer(F.create_map(*verdicts).cast("map<string, string>")).alias("rule_set", "rule_label")
-    labelled = cells.select(*panel.edition, by_set, "listings").where("rule_label IS NOT NULL")
-    zeros = panel.editions.select(*panel.edition, F.inline(_rule_table(rules)), F.expr("0L AS listings"))
-    counts = (
-        labelled.unionByName(zeros.drop("rule_id"))
-        .groupBy(*panel.edition, "rule_set", "rule_label")
-        .agg(F.expr("sum(listings) AS server_count"))
-    )
-    return panel.by_edition(counts, "rule_set", "rule_label", "server_count")
-
-
-def _hits(rules: RulePack, rule_set: str) -> Column:
-    """The matching rules of a set in order, as an array of (rule_id, the text that it matched)."""
-    hits = [
-        F.when(rule.matches(), F.struct(F.lit(rule.rule_id), trimmed(rule.target)).cast(_HIT))
-        for rule in rules.usable(rule_set)
-    ]
-    return F.array_compact(F.array(*hits))
+    label = ["rule_set", "rule_label"]
+    labelled = rules.with_hits(as_table(count_systems(panel, *rules.targets))).selectExpr("*", f"inline({WINNERS})")
+    counts = labelled.groupBy(*panel.edition, *label).agg(F.sum("server_count").alias("server_count"))
+    series = rules.rules.select(*label).distinct()
+    if panel.scope:
+        # Every series has a row for every label, so this product is no larger than the result.
+        series = series.crossJoin(panel.editions.select(*panel.scope).distinct())
+    return panel.by_edition(fill_series(panel, counts, series, axis=panel.editions), *label, "server_count")
 
 
-def coverage(panel: Panel, rules: RulePack) -> DataFrame:
+def coverage(panel: Panel, rules: RuleTable) -> DataFrame:
     """For every rule, the listings it matches, those for which it is the first match, and the texts it matches."""
-    cells, belongs = _distinct_cells(panel.rows, [], {name: rules.targets(name) for name in rules.set_names})
-    per_set = F.array(*[F.when(belongs[name], _hits(rules, name)) for name in rules.set_names])
+    cells = as_table(panel.rows.groupBy(*rules.targets).count())
+    matches = rules.matches(cells)
     usage = (
-        cells.select("listings", F.explode_outer(per_set.cast(f"array<array<{_HIT}>>")).alias("hits"))
-        .selectExpr("listings", "posexplode(hits) AS (place, hit)")
-        .groupBy("hit.rule_id")
-        .agg(
-            F.expr("sum(listings) AS match_count"),
-            F.expr("sum(if(place = 0, listings, 0)) AS win_count"),
-            F.expr("count(DISTINCT hit.text) AS text_count"),
-        )
+        rules.with_hits(cells, matches)
+        .selectExpr("count", f"{WINNERS}.rule_id AS winners", "explode(hits.rule_id) AS rule_id")
+        .withColumn("wins", F.expr("if(array_contains(winners, rule_id), count, 0)"))
+        .groupBy("rule_id")
+        .agg(F.sum("count").alias("match_count"), F.sum("wins").alias("win_count"))
     )
-    return cells.sparkSession.tvf.inline(_rule_table(rules)).join(usage, "rule_id", "left").fillna(0)
+    texts = matches.table.select(trimmed("cell").alias("text"), F.explode("hits.rule_id").alias("rule_id"))
+    variety = texts.groupBy("rule_id").agg(F.count_distinct("text").alias("text_count"))
+    listed = rules.rules.select("rule_id", "rule_set", "rule_label")
+    return listed.join(usage, "rule_id", "left").join(variety, "rule_id", "left").fillna(0)
 
 
 def unmatched_values(panel: Panel, rules: RulePack, limit: int = 20) -> DataFrame:

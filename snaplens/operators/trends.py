@@ -1,6 +1,7 @@
 """Series of counts across editions. A system counts once per edition, by its first listing among those given."""
 
 from collections.abc import Callable, Collection, Mapping
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from snaplens.functions.percent import growth_label
 from snaplens.functions.rules import RulePack
 from snaplens.operators.counting import count_by, count_systems, fill_categories, fill_series, with_previous
 from snaplens.operators.ordered import number_rows, top_rows
+from snaplens.operators.rule_table import RuleTable
 from snaplens.operators.years import YearWindow, built_in
 from snaplens.panel import Panel
 from snaplens.sources.scratch import materialize
@@ -168,17 +170,18 @@ def manufacturer_trend(panel: Panel, rules: RulePack, limit: int = 10) -> DataFr
     return panel.by_edition(dense, "manufacturer_group", "place", "server_count")
 
 
-def custom_cohort_counts(panel: Panel, cohorts: RulePack | Selections, window: YearWindow) -> DataFrame:
+def custom_cohort_counts(panel: Panel, cohorts: RuleTable | Selections, window: YearWindow) -> DataFrame:
     """Systems per cohort, edition and recent build year.
 
-    Cohorts are either filters (see `RulePack.from_filters`), which share one scan, or named functions that select
+    Cohorts are either filters (see `RuleTable.of_filters`), in any number, or named functions that select
     rows. Such a function sees the listings of all editions at once.
     """
-    if isinstance(cohorts, RulePack):
-        names = F.array(*[cohorts.label(name) for name in cohorts.set_names]).cast("array<string>")
-        matching = panel.rows.withColumn("population", F.explode_outer(names)).where("population IS NOT NULL")
-        members = panel.per_population(matching, cohorts.set_names)
+    if isinstance(cohorts, RuleTable):
+        matched = cohorts.with_hits(panel.rows.where(window.holds()))
+        rows = matched.selectExpr("*", "explode(array_distinct(hits.rule_set)) AS cohort_name")
     else:
-        members = as_populations(panel, {name: select(panel.rows) for name, select in cohorts.items()})
-    counts = count_systems(members.where(window.holds()), "build_year")
-    return members.by_edition(counts, "build_year", "server_count").withColumnRenamed("population", "cohort_name")
+        selected = {name: select(panel.rows) for name, select in cohorts.items()}
+        rows = stack("cohort_name", selected).where(window.holds())
+    counts = count_systems(replace(panel, rows=rows, scope=("cohort_name", *panel.scope)), "build_year")
+    named = panel.by_edition(counts, "cohort_name", "build_year", "server_count")
+    return named.selectExpr("cohort_name", "* EXCEPT (cohort_name)")

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from snaplens.functions.rules import RulePack
+from snaplens.operators.rule_table import RuleTable
 from snaplens.panel import Panel
 from snaplens.sources.tables import read_table
 
@@ -23,5 +24,11 @@ def load_panel(spark: SparkSession, data_dir: str, list_name: str | None = None)
 
 
 def load_rules(spark: SparkSession, data_dir: str) -> RulePack:
-    """The rule pack in the label_rules table."""
-    return RulePack.from_table(read_table(spark, data_dir, "label_rules"))
+    """The rules in the label_rules table that make the built-in vendor, maker and model labels."""
+    built_in = F.col("rule_set").isin(RulePack.default().set_names)
+    return RulePack.from_table(read_table(spark, data_dir, "label_rules").where(built_in))
+
+
+def load_rule_table(spark: SparkSession, data_dir: str) -> RuleTable:
+    """All rules in the label_rules table, users' own sets included, however many there are."""
+    return RuleTable.of(read_table(spark, data_dir, "label_rules"))

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from snaplens.functions import labels
-from snaplens.functions.rules import RulePack
 from snaplens.operators import rule_audit, trends
 from snaplens.operators.labelling import cells_read, label_rows
+from snaplens.operators.rule_table import RuleTable
 from snaplens.operators.years import YearWindow
-from snaplens.queries.inputs import ANCHOR_YEAR, load_panel, load_rules
+from snaplens.queries.inputs import ANCHOR_YEAR, load_panel, load_rule_table, load_rules
 from snaplens.sources.scratch import materialize
 from snaplens.sources.tables import read_table
 
@@ -38,18 +38,18 @@ def custom_cohort_counts(
 
     `selections` takes the place of that table: it maps each cohort's name to a function that picks its listings.
     """
-    cohorts = selections or RulePack.from_filters(read_table(spark, data_dir, "cohort_filters"))
+    cohorts = selections or RuleTable.of_filters(read_table(spark, data_dir, "cohort_filters"))
     return trends.custom_cohort_counts(load_panel(spark, data_dir), cohorts, YearWindow(anchor_year))
 
 
 def custom_classifier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Systems per edition and label for every rule set, built in or user-made, zeros included."""
-    return rule_audit.label_counts(load_panel(spark, data_dir), load_rules(spark, data_dir))
+    return rule_audit.label_counts(load_panel(spark, data_dir), load_rule_table(spark, data_dir))
 
 
 def rule_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each rule matches and how often it wins, which shows dead and shadowed rules."""
-    return rule_audit.coverage(load_panel(spark, data_dir), load_rules(spark, data_dir))
+    return rule_audit.coverage(load_panel(spark, data_dir), load_rule_table(spark, data_dir))
 
 
 def unmatched_values(spark: SparkSession, data_dir: str) -> DataFrame:
