@@ -26,11 +26,12 @@ def stream_raw_file_loads(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def stream_cohort_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, anchor_year: int = ANCHOR_YEAR
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, anchor_year: int = ANCHOR_YEAR, buckets: int = 32
 ) -> DataFrame:
     """The cohort's systems per edition and recent build year, kept current while listings arrive out of order."""
     target = Workspace(spark, output_dir)["cohort_counts"]
-    listings.keep_cohort_counts(_arriving(spark, data_dir), target, YearWindow(anchor_year)).awaitTermination()
+    stream = listings.keep_cohort_counts(_arriving(spark, data_dir), target, YearWindow(anchor_year), buckets=buckets)
+    stream.awaitTermination()
     return target.require("batch").read("counts")
 
 

@@ -1,10 +1,11 @@
 """Streams over listings. Each takes a panel whose editions are static and whose rows are a streaming DataFrame."""
 
-import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import asdict
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,10 +29,11 @@ def _catalog_version(panel: Panel) -> int | None:
     return panel.editions.agg(F.bit_xor(described)).first()[0]
 
 
-def _year_moves(listings: DataFrame, edition: list[str], window: YearWindow) -> DataFrame:
-    """A stream of changes to the counts: one more for the year that a system enters, one less for that which it leaves.
+def _year_moves(listings: DataFrame, edition: list[str], window: YearWindow, buckets: int) -> DataFrame:
+    """A stream of changes to the counts: more for the years that systems enter, less for those that they leave.
 
-    The state store holds each system's first listing so far, so a batch costs only as much as it has rows.
+    The state store holds each system's first listing so far, as one table per bucket of an edition's keys. So Python is
+    called once for each bucket that a batch touches, not once for each system.
     """
     system, outside = [*edition, "server_key"], window.first - 1
     year = F.when(window.holds(), F.col("build_year")).otherwise(outside).alias("build_year")
@@ -43,24 +45,26 @@ def _year_moves(listings: DataFrame, edition: list[str], window: YearWindow) ->
         return (batch.sort_values("row_id").drop_duplicates(system) for batch in batches)
 
     def move(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        first = min(pair for rows in arrivals for pair in zip(rows.row_id, rows.build_year, strict=True))
-        held = state.get if state.exists else (math.inf, outside)
-        if first[0] < held[0]:
-            state.update(first)
-            if first[1] != held[1]:
-                yield pd.DataFrame([(*key[:-1], first[1], 1), (*key[:-1], held[1], -1)], columns=moves.names)
+        held = [pa.ipc.deserialize_pandas(state.get[0], use_threads=False)] if state.exists else []
+        seen = pd.concat([*held, *[rows[["server_key", "row_id", "build_year"]] for rows in arrivals]])
+        firsts = seen.sort_values("row_id").drop_duplicates("server_key")
+        state.update((pa.ipc.serialize_pandas(firsts, nthreads=1, preserve_index=False).to_pybytes(),))
+        changes = Counter(firsts.build_year)
+        changes.subtract(held[0].build_year if held else ())
+        yield pd.DataFrame([(*key[:-1], *change) for change in changes.items()], columns=moves.names)
 
-    systems = listings.mapInPandas(thin_out, listings.schema).groupBy(*system)
-    changes = systems.applyInPandasWithState(move, moves, "row_id bigint, build_year int", "append", "NoTimeout")
-    return changes.where(window.holds())
+    bucket = F.pmod(F.xxhash64("server_key"), F.lit(buckets))
+    systems = listings.mapInPandas(thin_out, listings.schema).withColumn("bucket", bucket).groupBy(*edition, "bucket")
+    return systems.applyInPandasWithState(move, moves, "firsts binary", "append", "NoTimeout").where(window.holds())
 
 
 def keep_cohort_counts(
-    panel: Panel, target: Releases, window: YearWindow, interval: str | None = None
+    panel: Panel, target: Releases, window: YearWindow, interval: str | None = None, buckets: int = 32
 ) -> StreamingQuery:
     """Maintain `counts`, the cohort's systems per edition and recent build year.
 
     A listing that comes earlier in its file can arrive later, and move its system to another year or out of the counts.
+    Choose the `buckets` per edition before the first run, so that each holds no more than some 100,000 systems.
     """
     edition = [*panel.scope, "source_csv", "list_edition"]
 
@@ -69,8 +73,9 @@ def keep_cohort_counts(
         counts = changes.groupBy(*edition, "build_year").agg(F.expr("sum(server_count) AS server_count"))
         release.write("counts", counts.where("server_count > 0"))
 
-    moves = _year_moves(cohort_listings(panel).rows, edition, window)
-    return sink.start(moves, target, step, interval, catalog=_catalog_version(panel), window=asdict(window))
+    moves = _year_moves(cohort_listings(panel).rows, edition, window, buckets)
+    premises = {"catalog": _catalog_version(panel), "window": asdict(window), "buckets": buckets}
+    return sink.start(moves, target, step, interval, **premises)
 
 
 def _churn_from_sizes(panel: Panel, sizes: DataFrame) -> DataFrame:
