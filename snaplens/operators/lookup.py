@@ -66,6 +66,8 @@ class Lookup:
             return df.select("*", key).join(parts, "_key", "left").withColumn("_salt", salt).drop("_key", "_parts")
 
         count = F.expr("coalesce(_parts, 1)")
-        content = F.xxhash64(*[f"`{field.name}`" for field in rows.schema if isinstance(field.dataType, AtomicType)])
+        # With the number of the task, even equal rows are split. A retried task gives each row the same salt again.
+        cells = [f"`{field.name}`" for field in rows.schema if isinstance(field.dataType, AtomicType)]
+        content = F.xxhash64(F.spark_partition_id(), *cells)
         copies = salted(self.table, F.explode(F.sequence(F.lit(0), count - 1)))
         return salted(rows, F.pmod(content, count)).join(copies, [*keys, "_salt"], how).drop("_salt")
