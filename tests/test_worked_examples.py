@@ -1,4 +1,4 @@
-"""Queries on two short histories, against results that were worked out by hand. All systems are made up."""
+"""Queries on three short histories, against results that were worked out by hand. All systems are made up."""
 
 import pytest
 
@@ -187,6 +187,95 @@ SITE_EXPECTED = {
 }
 
 
+def wired(family: str | None, **cells: str) -> dict:
+    return {"interconnect_family": family, **cells}
+
+
+# System 1 is listed twice in A, first with another CPU. B has no accelerator, network or technology column.
+HARDWARE_HISTORY = {
+    A: [
+        intel(1, 2022, **wired("Infiniband", accelerator="Lumex", list_rank="10", rmax="30", power_kw="10")),
+        amd(1, 2022, **wired("Gigabit Ethernet", accelerator="mi300a", list_rank="9", rmax="99", power_kw="1")),
+        amd(2, 2022, **wired(" ethernet", accelerator="1,024", processor_technology="AMD", rmax="10", power_kw="2")),
+    ],
+    B: [amd(1, 2022, **wired("Ethernet", computer="Instinct rack"))],
+    C: [
+        amd(1, 2022, **wired("Ethernet", accelerator=" Lumex")),
+        amd(3, 2024, **wired(None, accelerator="MI300A")),
+        amd(4, 2024, **wired(" ")),
+        amd(5, 2021, **wired("Slingshot")),
+        amd(6, 2020, **wired("Slingshot")),
+    ],
+}
+HARDWARE_EXPECTED = {
+    "edition_year_interconnect_counts": (
+        "true",
+        "source_csv, combo_label, server_count",
+        [(A, "2022 | Ethernet", 2), (C, "2022 | Ethernet", 1), (C, "2024 | Unknown", 2), (C, "2021 | Slingshot", 1)],
+    ),
+    "year_interconnect_trend": (
+        "true",
+        "source_csv, place, build_year, interconnect_family, server_count",
+        [
+            *[(A, 1, 2024, "Unknown", 0), (A, 2, 2021, "Slingshot", 0), (A, 3, 2022, "Ethernet", 2)],
+            *[(C, 1, 2024, "Unknown", 2), (C, 2, 2021, "Slingshot", 1), (C, 3, 2022, "Ethernet", 1)],
+        ],
+    ),
+    "accelerator_vendor_matrix": (
+        "nvidia_count = 0 AND intel_count = 0 AND startswith(source_csv, 'PERF')",
+        "population, source_csv, amd_count, other_count, accelerated_count",
+        [
+            *[("all", A, 0, 1, 1), ("all", B, 0, 0, 0), ("all", C, 1, 1, 2)],
+            *[("cohort", A, 1, 0, 1), ("cohort", B, 0, 0, 0), ("cohort", C, 1, 1, 2)],
+        ],
+    ),
+    "custom_classifier_counts": (
+        f"source_csv = '{A}'",
+        "rule_set, rule_label, server_count",
+        [("cpu_vendor", "AMD", 1), ("cpu_vendor", "Intel", 1), ("accelerator_vendor", "AMD", 0)],
+    ),
+    "rule_coverage_audit": ("true", "rule_id, match_count, text_count", [(0, 8, 1), (1, 1, 1), (2, 2, 2)]),
+    "unmatched_values": ("true", "place, cell_text, listing_count, edition_count", [(1, "Lumex", 2, 2)]),
+    "column_fill_profile": (
+        "column_name = 'interconnect_family' AND row_count > 0",
+        "source_csv, is_present, row_count, null_count, blank_count, distinct_count, max_length",
+        [(A, True, 3, 0, 0, 3, 16), (B, False, 1, 0, 0, 1, 8), (C, True, 5, 1, 1, 3, 9)],
+    ),
+    "dedupe_systems": (
+        f"source_csv = '{A}'",
+        "server_key, row_id, processor_generation, copies, conflicting",
+        [("1", 0, "Xeon Orrel", 2, True), ("2", 2, "AMD Korvin", 1, False)],
+    ),
+    "cohort_definition_overlap": (
+        f"source_csv <> '{C}' AND listing_count = 1",
+        "source_csv, by_generation, by_technology, by_accelerator",
+        [(A, False, False, False), (A, True, False, True), (A, True, True, False), (B, True, True, False)],
+    ),
+    "filter_amd_gpu_listings": (
+        "true",
+        "row_id, matched_column, matched_cell",
+        [(1, "accelerator", "mi300a"), (3, "computer", "Instinct rack"), (5, "accelerator", "MI300A")],
+    ),
+    "vendor_performance_share": (
+        f"source_csv <> '{C}'",
+        "source_csv, cpu_vendor, total_rmax, count_share, rmax_share",
+        [(A, "Intel", 30.0, 0.5, 0.75), (A, "AMD", 10.0, 0.5, 0.25), (B, "AMD", 0.0, 1.0, None)],
+    ),
+    "top_systems_per_edition": (f"source_csv = '{A}'", "place, list_rank", [(1, "9"), (2, "10"), (3, None)]),
+    "efficiency_ranking": ("true", "server_key, gflops_per_watt, efficiency_rank", [("2", 5.0, 1), ("1", 3.0, 2)]),
+    "transitions_within_list": (
+        "build_year = 2022",
+        "list_name, previous_source_csv, current_source_csv, previous_count, added, dropped",
+        [("perf", A, B, 2, 0, 1), ("perf", B, C, 1, 0, 0)],
+    ),
+    "approx_common_configurations": (
+        "listing_count > 1",
+        "processor_generation, accelerator, interconnect_family, listing_count",
+        [("AMD Korvin", "", "Slingshot", 2)],
+    ),
+}
+
+
 def write_history(folder, history, editions):
     rows = [{"source_csv": name, **row} for name, own_rows in history.items() for row in own_rows]
     columns = ("rule_id", "rule_order", "rule_set", "target_column", "rule_regex", "rule_label")
@@ -215,6 +304,13 @@ def site_history_dir(tmp_path_factory):
     return write_history(folder, SITE_HISTORY, [edition(X), edition(Y), edition(Z), edition(ECO, list_name="eco")])
 
 
+@pytest.fixture(scope="module")
+def hardware_history_dir(tmp_path_factory):
+    bare = edition(B, lacks=["accelerator", "interconnect_family", "processor_technology"])
+    editions = [edition(A), edition("eco_top_202306.csv", list_name="eco"), bare, edition(C)]
+    return write_history(tmp_path_factory.mktemp("hardware_history"), HARDWARE_HISTORY, editions)
+
+
 def assert_example(result, condition, columns, rows):
     assert_rows(result.where(condition).select(columns.split(", ")), rows)
 
@@ -227,3 +323,8 @@ def test_a_worked_example(spark, history_dir, name):
 @pytest.mark.parametrize("name", SITE_EXPECTED)
 def test_a_worked_example_with_sites_and_files(spark, site_history_dir, name):
     assert_example(named_queries()[name](spark, site_history_dir), *SITE_EXPECTED[name])
+
+
+@pytest.mark.parametrize("name", HARDWARE_EXPECTED)
+def test_a_worked_example_with_networks_and_accelerators(spark, hardware_history_dir, name):
+    assert_example(named_queries()[name](spark, hardware_history_dir), *HARDWARE_EXPECTED[name])
