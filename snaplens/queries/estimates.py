@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from snaplens.functions import labels
+from snaplens.models.column_roles import suggest_roles
 from snaplens.models.common import Scored
 from snaplens.models.exit_risk import predict_exits
 from snaplens.models.forecast import forecast_performance
@@ -18,7 +19,9 @@ from snaplens.operators.cohort import cohort_listings
 from snaplens.operators.years import YearWindow
 from snaplens.plans.workspace import Workspace
 from snaplens.queries.inputs import ANCHOR_YEAR, SPEED_LIST, load_panel, load_rules
+from snaplens.sources.raw_files import usable_blocks
 from snaplens.sources.releases import Releases
+from snaplens.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
@@ -69,6 +72,12 @@ def suggest_cpu_vendor(spark: SparkSession, data_dir: str, output_dir: str | Non
     return _reported(scored, Workspace(spark, output_dir)["vendor_model"])
 
 
+def suggest_column_roles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """What each column of each raw file holds, judged by its cells alone. Publishes the agreement with the headers."""
+    scored = suggest_roles(load_panel(spark, data_dir), usable_blocks(read_table(spark, data_dir, "raw_files")))
+    return _reported(scored, Workspace(spark, output_dir)["column_model"])
+
+
 def cluster_system_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One of eight classes of size, speed and power for every system. Publishes each class's centre and size."""
     return _reported(cluster_profiles(load_panel(spark, data_dir)), Workspace(spark, output_dir)["profile_clusters"])
