@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snaplens.errors import MissingInputError
+from snaplens.errors import DamagedStoreError, MissingInputError, named
 from snaplens.operators.layouts import as_listings, with_present_columns
 from snaplens.panel import Panel
 from snaplens.plans.workspace import Workspace
@@ -29,7 +29,7 @@ _OUTCOME = f"""CASE
 
 def _file_log(blocks: DataFrame, release: Release) -> DataFrame:
     files = blocks.groupBy(*_VERSION, "source_csv", "file_format", "header", "row_count").agg(
-        F.expr("sum(size(array_compact(flatten(rows)))) AS filled_cells")
+        F.expr("sum(size(array_compact(flatten(rows)))) AS filled_cells"), F.expr("count(*) AS block_count")
     )
     copy = F.when(F.isnotnull("header") & release.facts["csv_copies"], table_path(release.path("csv"), _FILE))
     return files.withColumn("csv_path", copy).selectExpr(
@@ -41,31 +41,49 @@ def _file_log(blocks: DataFrame, release: Release) -> DataFrame:
         "array_size(header) AS column_count",
         "if(header IS NULL, NULL, filled_cells) AS filled_cells",
         f"{release.number} AS stored_in",
+        "block_count",
         "csv_path",
     )
 
 
+def _with_lost_blocks(release: Release) -> DataFrame:
+    """The rows of `files` whose decoded blocks are no longer all there."""
+    blocks = release.read("blocks", part_column="stored_in", salvage=True)
+    found = blocks.groupBy("file_id", "stored_in").agg(F.count("*").alias("block_count"))
+    return release.read("files").join(found, found.columns, "left_anti")
+
+
+def require_whole_conversion(workspace: Workspace) -> None:
+    """Fail unless an earlier run has converted the files, and all their rows are still stored."""
+    release = workspace["converted"].require("conversion")
+    if not release.is_intact("files"):
+        raise DamagedStoreError("The conversion has lost its log; convert the files again")
+    if damaged := named(_with_lost_blocks(release).select("feed_id", "file_name")):
+        raise DamagedStoreError(f"Converted files have lost rows; convert them again: {damaged}")
+
+
 def convert(raw_files: DataFrame, workspace: Workspace, force: bool = False, csv_copies: bool = True) -> Release:
     """Convert the source files that are new or changed.
 
     The release has `files`, with every source file's outcome and the release in which it is stored; `set_aside`, the
     files that were not converted; and the decoded `blocks`, which later phases read. With `csv_copies` each file is
     also written as CSV, with its own headers and row order, into the folder that csv_path in `files` names. A file
-    whose CSV has gone missing is converted again.
+    whose CSV or blocks have gone missing is converted again.
     """
     pending = materialize(source_files(raw_files).select(*_VERSION, "source_csv", "file_format"))
     if pending.isEmpty():
         raise MissingInputError("There is no csv, tsv, xlsx or xls file to convert")
 
-    previous = None if force else workspace["converted"].built_from(csv_copies=csv_copies)
+    previous = None if force else workspace["converted"].current()
     unchanged, kept = None, []
-    if previous:
+    if previous and previous.has_facts(csv_copies=csv_copies) and previous.is_intact("files"):
         logged = previous.read("files")
         present = stored_tables(workspace.spark, previous.folders("csv"))
         lost = logged.where("csv_path IS NOT NULL").join(present, "csv_path", "left_anti")
+        lost = lost.unionByName(_with_lost_blocks(previous))
         unchanged = materialize(logged.join(pending, _VERSION, "left_semi").join(lost, "file_id", "left_anti"))
         pending = pending.join(unchanged, _VERSION, "left_anti")
-        if pending.isEmpty() and unchanged.count() == logged.count():
+        if pending.isEmpty() and unchanged.count() == logged.count() and previous.is_intact():
             return previous
         kept = sorted(row.stored_in for row in unchanged.select("stored_in").distinct().collect())
 

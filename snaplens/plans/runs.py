@@ -13,7 +13,7 @@ from snaplens.operators.cohort import summary_first
 from snaplens.operators.years import YearWindow
 from snaplens.panel import Panel
 from snaplens.plans.cohort_phase import build_cohort, stored_cohort
-from snaplens.plans.conversion import convert, feed_panel
+from snaplens.plans.conversion import convert, feed_panel, require_whole_conversion
 from snaplens.plans.report_phase import build_report
 from snaplens.plans.workspace import Workspace
 from snaplens.plans.year_phase import build_year_tables, cohort_and_year_tables
@@ -56,7 +56,9 @@ def run_all(
     A file without a year column is set aside, or with `strict` stops the run.
     """
     with Scratch():
-        if not skip_conversion:
+        if skip_conversion:
+            require_whole_conversion(workspace)
+        else:
             convert(raw_files, workspace, force, csv_copies)
         return build_report(build_feed_tables(workspace, window, force, strict), rules, workspace, force, audited=True)
 

@@ -31,6 +31,7 @@ _NO_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs
 # What Spark writes as %XX in the name of a folder, and how much of the 255 bytes that file systems allow it may take.
 _ESCAPED_CHARACTER = r"""[\p{Cntrl}"#%'*/:=?\\{\[\]^]"""
 _MAX_NAME_BYTES = 240
+_BLOCKS_PER_TASK = 1_000
 # Each task starts monotonically_increasing_id at a multiple of this.
 _ROWS_PER_TASK = 1 << 33
 
@@ -73,8 +74,8 @@ def write_whole_files(blocks: DataFrame, root: str, keys: Sequence[str]) -> None
     Every table needs a block whose first_row_no is 0, if only an empty one. Blocks are shuffled, not rows.
     """
 
-    def lines(some: DataFrame) -> DataFrame:
-        return with_records(_file_by_file(some, keys)).sortWithinPartitions(*keys, "record_no")
+    def lines(some: DataFrame, tasks: int) -> DataFrame:
+        return with_records(some.repartition(tasks, *keys)).sortWithinPartitions(*keys, "record_no")
 
     _write_by_width(blocks, blocks, root, keys, lines)
 
@@ -96,10 +97,11 @@ def write_row_files(
     """
     place = [*keys, F.isnotnull("cells"), *order]
 
-    def whole(some: DataFrame) -> DataFrame:
-        return _file_by_file(some, keys).sortWithinPartitions(*place).withColumn("cells", F.coalesce("cells", "header"))
+    def whole(some: DataFrame, tasks: int) -> DataFrame:
+        ordered = some.repartition(tasks, *keys).sortWithinPartitions(*place)
+        return ordered.withColumn("cells", F.coalesce("cells", "header"))
 
-    def in_parts(some: DataFrame) -> DataFrame:
+    def in_parts(some: DataFrame, _: int) -> DataFrame:
         ordered = some.repartitionByRange(*place).sortWithinPartitions(*place)
         opens_file = f"cells IS NULL OR serial % {_ROWS_PER_TASK} = 0"
         return (
@@ -113,22 +115,19 @@ def write_row_files(
     _write_by_width(with_width(heads), tables, root, keys, in_parts if split else whole)
 
 
-def _file_by_file(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # The number of tasks is given, so that Spark does not merge them by size: the cost is per file, not per byte.
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
-
-
 def _write_by_width(
-    heads: DataFrame, df: DataFrame, root: str, keys: Sequence[str], sorted_lines: Callable[[DataFrame], DataFrame]
+    heads: DataFrame, df: DataFrame, root: str, keys: Sequence[str], sorted_lines: Callable[[DataFrame, int], DataFrame]
 ) -> None:
-    def write(width: int) -> None:
-        lines = sorted_lines(df.where(f"width = {width}").withColumn(keys[-1], folder_name(keys[-1])))
+    def write(width: int, count: int) -> None:
+        # The number of tasks is given, so that Spark does not merge them by size: the cost is mostly per file.
+        tasks = max(df.sparkSession.sparkContext.defaultParallelism, count // _BLOCKS_PER_TASK)
+        lines = sorted_lines(df.where(f"width = {width}").withColumn(keys[-1], folder_name(keys[-1])), tasks)
         cells = [f"get(cells, {place}) AS cell_{place}" for place in range(max(width, 1))]
         writer = lines.selectExpr(*keys, *cells).write.partitionBy(*keys)
         writer.options(**CSV_WRITE_OPTIONS | _NO_SIDE_FILES | {"header": False}).csv(f"{root}/width={width}")
 
     commonest_first = sorted(heads.groupBy("width").count().collect(), key=lambda row: -row["count"])
-    concurrently(df.sparkSession, [partial(write, row.width) for row in commonest_first])
+    concurrently(df.sparkSession, [partial(write, *row) for row in commonest_first])
 
 
 def _widths(spark: SparkSession, root: str) -> list[int]:

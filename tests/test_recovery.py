@@ -11,6 +11,7 @@ from snaplens.cli import main
 from snaplens.errors import DamagedStoreError
 from snaplens.plans import cohort_phase, working_store
 from snaplens.plans.cohort_phase import build_cohort, recover_cohort, stored_cohort
+from snaplens.plans.conversion import convert, converted_blocks, require_whole_conversion
 from snaplens.plans.year_phase import build_year_tables
 from tests.builders import amd, day, intel, panel_of, raw_file, table
 from tests.comparing import assert_rows
@@ -79,6 +80,17 @@ def test_a_table_that_is_gone_or_emptied_is_refused_and_rebuilt(spark, workspace
     assert_rows(rebuilt.read("manifest").select("amd_server_count"), [(1,), (0,)])
 
 
+def test_only_files_that_lost_their_blocks_are_converted_again(spark, workspace):
+    files = table(spark, "raw_files", [raw_file(1, "a.csv", b"x\n1"), raw_file(2, "b.csv", b"x,y\n2,3")])
+    lose(Path(convert(files, workspace).path("blocks"), "width=2"))
+    with pytest.raises(DamagedStoreError, match="again: 1/b.csv$"):
+        require_whole_conversion(workspace)
+    release = convert(files, workspace)
+    require_whole_conversion(workspace)
+    assert_rows(release.read("files").select("file_id", "stored_in"), [(1, 1), (2, 2)])
+    assert_rows(converted_blocks(release).select("rows"), [([["1"]],), ([["2", "3"]],)])
+
+
 def test_a_repair_decodes_only_the_files_that_it_rewrites(spark, workspace, monkeypatch):
     def watched(raw_files, chosen):
         decoded.append(sorted(row.file_id for row in chosen.collect()))
