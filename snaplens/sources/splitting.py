@@ -14,7 +14,9 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, count, groupby
 from typing import IO, Any
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,19 +85,16 @@ def cut_streams(files: DataFrame, column: str, open_file: Callable[[Any], IO[byt
 def cut_folder(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
     """The pieces of a folder's csv and tsv files, by `FILE_ID`. Each task reads one byte range of a file."""
 
-    def joined(lines: Iterable[tuple]) -> Iterator[bytes]:
-        piece = bytearray()
-        for line in lines:
-            if len(piece) >= PIECE_BYTES:
-                yield bytes(piece)
-                piece.clear()
-            piece += line[-1]
-        yield bytes(piece)
+    def joined(batch: pa.RecordBatch) -> Iterator[tuple]:
+        file_id, _, split, lines = batch.columns
+        marks = np.array([file_id, split, np.cumsum(pc.binary_length(lines), dtype=np.int64) // PIECE_BYTES])
+        starts = np.flatnonzero(np.append(True, np.diff(marks).any(axis=0)))
+        pieces = pc.binary_join(pa.ListArray.from_arrays([*starts, len(lines)], lines), pa.scalar(b"", lines.type))
+        return zip(*batch.select([0, 1, 2]).take(starts).to_pydict().values(), pieces.to_pylist(), strict=True)
 
     def join_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lines = chain.from_iterable(zip(*batch.to_pydict().values(), strict=True) for batch in batches)
-        for byte_range, own_lines in groupby(lines, key=lambda line: line[:-1]):
-            yield from _surveyed(*byte_range, joined(own_lines))
+        for byte_range, rows in groupby(chain.from_iterable(map(joined, batches)), key=lambda row: row[:-1]):
+            yield from _surveyed(*byte_range, (row[-1] for row in rows))
 
     options = {"lineSep": "\n", "pathGlobFilter": "*.[cCtT][sS][vV]", "recursiveFileLookup": recursive}
     lines = spark.read.text(literal_path(folder), **options).selectExpr(
