@@ -62,7 +62,10 @@ def _addresses() -> dict[str, Column]:
 
 
 def check_feeds(feeds: DataFrame) -> DataFrame:
-    """Feeds with their defaults filled in and a `rejection`, which is null for a valid feed and else says why not."""
+    """Feeds with their defaults filled in and a `rejection`, which is null for a valid feed and else says why not.
+
+    A span is too long if it would reach back before the year 1, for which no date or file name can be written.
+    """
     defaults = {"span_years": DEFAULT_SPAN_YEARS, "forced": False}
     options = feeds.fillna(defaults).withColumn("list_type", F.lower("list_type"))
     span_problem = F.expr(

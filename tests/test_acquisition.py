@@ -5,7 +5,7 @@ from datetime import date
 from urllib.parse import urljoin
 
 from snaplens.functions.urls import resolve_url
-from snaplens.operators.acquisition import calendar
+from snaplens.operators.acquisition import calendar, check_feeds
 from snaplens.queries import feeds as queries
 from tests.builders import rows_of, table
 from tests.comparing import assert_rows
@@ -39,6 +39,13 @@ RFC_EXAMPLES = {
 }
 
 
+def test_a_span_may_reach_back_to_the_year_one_and_no_further(spark):
+    options = {"feed_id": 1, "site_base": "", "list_type": "perf", "as_of_date": date(2026, 12, 1)}
+    feeds = table(spark, "feeds", [options | {"span_years": span} for span in (0, 2026, 2027)])
+    assert_rows(check_feeds(feeds).select("rejection"), [("span_below_one",), (None,), ("span_too_long",)])
+    assert calendar(feeds).count() == 2 * 2026
+
+
 def absolute(page: str, link: str) -> str:
     """Like urljoin, which however changes the case of a scheme and leaves dot segments that follow a host."""
     origin, path = re.fullmatch(r"((?:\w+:)?//[^/]*)?(.*)", link).groups()
