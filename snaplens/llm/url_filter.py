@@ -5,6 +5,7 @@ Distrust flows from blocked hosts against the links, to those who point at them
 gains nothing by linking to good ones, and loses nothing when bad ones link to it. Everything runs in Spark SQL.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -19,6 +20,8 @@ from snaplens.sources.scratch import Scratch, as_table
 # Words that mark a host as gambling, drug, adult, advertising or spam site when they stand on their own in its name.
 ABUSE_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
 
+# The most labels that a domain name can have.
+_MAX_LABELS = 127
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _LINK = r"""(?i)<a\s(?![^<>]*\bnofollow\b)[^<>]*?\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -36,13 +39,14 @@ class UrlRule(NamedTuple):
 class Propagation:
     """How scores spread, and when they block.
 
-    A host passes on `damping` of what it receives. A seed starts with its weight whatever the size of the graph, so
-    a score means the same in any crawl. Spreading ends when no host receives more than `tolerance`, or after `rounds`.
+    A host passes on `damping` of what it receives. A seed starts with its weight once for each of its links, so a score
+    means the same in any crawl, and a link farm cannot dilute its distrust by growing. Spreading ends when no host
+    receives more than `tolerance`, or sooner if `rounds` limits it.
     A host is blocked if its distrust exceeds `trust_weight` times its trust by more than `margin`.
     """
 
     damping: float = 0.85
-    rounds: int = 30
+    rounds: float = math.inf
     tolerance: float = 1e-5
     trust_weight: float = 1.0
     margin: float = 1e-3
@@ -60,7 +64,7 @@ def filter_urls(
     `seeds` gives hosts their starting `trust` and `distrust`, by default those of `default_seeds`.
 
     A null url, or one without ://, has an empty host and path and is allowed. Null html has no links. Repeated rows
-    are all returned, and add no weight to their links. Other columns are ignored.
+    are all returned, and add no weight to their links. Other columns are ignored, and an empty table gives no rows.
     """
     located = pages.select("page_id", *host_and_path("url"), "html")
     with Scratch() as scratch:
@@ -103,22 +107,26 @@ def host_links(located: DataFrame) -> DataFrame:
 
 
 def _links_to_parents(hosts: DataFrame) -> DataFrame:
-    """Each subdomain counts as linking to the domain above it, so that it inherits that domain's distrust."""
+    """Each subdomain counts as linking to the domain above it, so that it inherits that domain's distrust.
+
+    A host with more labels than any domain can have links to the longest domain above it.
+    """
     named = hosts.where("NOT host RLIKE '^[0-9.:]+$'").select(F.split("host", r"\.").alias("labels"))
+    deepest = f"least(size(labels), {_MAX_LABELS})"
     return (
-        named.where("size(labels) BETWEEN 3 AND 127")
-        .selectExpr("labels", "explode(sequence(3, size(labels))) AS depth")
+        named.where("size(labels) >= 3")
+        .selectExpr("labels", f"explode(array_union(sequence(3, {deepest}), array(size(labels)))) AS depth")
         .selectExpr(
             "array_join(slice(labels, -depth, depth), '.') AS source",
-            "array_join(slice(labels, 1 - depth, depth), '.') AS target",
+            f"array_join(slice(labels, -least(depth - 1, {_MAX_LABELS}), depth), '.') AS target",
         )
     )
 
 
 def default_seeds(hosts: DataFrame, rules: Sequence[UrlRule], abuse_words: Sequence[str] = ABUSE_WORDS) -> DataFrame:
-    """Trust the hosts that a rule allows as a whole. Distrust those that one blocks, or that have an abusive name."""
+    """Distrust the hosts that have an abusive name or that a rule blocks as a whole. Trust others that one allows."""
     abusive = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(abuse_words)).cast("array<string>"))
-    verdict = F.coalesce(_longest_rule(rules)["verdict"], F.when(abusive, "block"))
+    verdict = F.when(abusive, "block").otherwise(_longest_rule(rules)["verdict"])
     judged = hosts.withColumn("path", F.lit("/")).withColumn("verdict", verdict).where("verdict IS NOT NULL")
     return judged.selectExpr("host", "double(verdict = 'allow') AS trust", "double(verdict = 'block') AS distrust")
 
@@ -138,8 +146,9 @@ def propagate(edges: DataFrame, seeds: DataFrame, settings: Propagation = Propag
         )
         degrees = as_table(arcs.groupBy("is_trust", "host").agg(F.count("*").alias("degree")))
         weights = seeds.selectExpr("host", "explode(map(true, trust, false, distrust)) AS (is_trust, weight)")
-        start = (F.max("weight") * (1 - settings.damping)).alias("score")
-        waves = [as_table(weights.where("weight > 0").groupBy("is_trust", "host").agg(start))]
+        seeded = weights.where("weight > 0").join(degrees, ["is_trust", "host"], "left").fillna(1, ["degree"])
+        start = (F.expr("max(weight * degree)") * (1 - settings.damping)).alias("score")
+        waves = [as_table(seeded.groupBy("is_trust", "host").agg(start))]
 
         while len(waves) <= settings.rounds and not waves[-1].where(F.col("score") > settings.tolerance).isEmpty():
             senders = Lookup.of(waves[-1].join(degrees, ["is_trust", "host"]))

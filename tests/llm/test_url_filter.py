@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from snaplens.llm import statements
 from snaplens.llm.queries import URL_RULES, url_verdicts
-from snaplens.llm.url_filter import Propagation, filter_urls, propagate
+from snaplens.llm.url_filter import Propagation, UrlRule, filter_urls, propagate
 from tests.comparing import assert_rows
 from tests.llm.statements import stated_rows
 
@@ -64,8 +64,26 @@ def test_scores_solve_the_pagerank_equations_around_a_hub(spark, salted_joins):
     linked[tuple(zip(*edges, strict=True))] = 1
     np.fill_diagonal(linked, 0)
     for scores, matrix, start in zip(found, (linked, linked.T), (np.eye(50)[1], 0.5 * np.eye(50)[0]), strict=True):
-        steps = matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
-        assert scores == pytest.approx(np.linalg.solve(np.eye(50) - 0.3 * steps.T, 0.7 * start), abs=2e-4)
+        degrees = np.maximum(matrix.sum(axis=1), 1)
+        steps = matrix / degrees[:, None]
+        assert scores == pytest.approx(np.linalg.solve(np.eye(50) - 0.3 * steps.T, 0.7 * start * degrees), abs=2e-4)
+
+
+def test_the_query_blocks_a_link_farm_and_only_through_propagation(spark, tmp_path):
+    farm = [(number, f"http://site{number}.net/", '<a href="http://casino.org/">') for number in range(200)]
+    pages = spark.createDataFrame([*farm, (200, "http://casino.org/", ""), (201, "http://other.net/", "")], SCHEMA)
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    assert_rows(url_verdicts(spark, str(tmp_path)).where("verdict = 'block'").select("page_id"), zip(range(200)))
+    assert filter_urls(pages, URL_RULES, settings=Propagation(rounds=0)).where("verdict = 'block'").isEmpty()
+
+
+def test_tied_rules_and_very_long_rows(spark):
+    rules = [UrlRule("allow", "a.net", "/"), UrlRule("block", "net", "/x/"), UrlRule("block", "bad.net")]
+    parent, link = "b." * 126 + "net", "<a " * 100_000 + '<a href="//bad.net">'
+    urls = {"a.net/x/" + "y" * 500_000: "", "bad.net/": "", parent: link, "c." * 50_000 + parent: ""}
+    pages = spark.createDataFrame([(0, f"http://{url}", html) for url, html in urls.items()], SCHEMA)
+    expected = [("net/x/", "block"), ("bad.net/", "block"), (None, "block"), (None, "block")]
+    assert_rows(filter_urls(pages, rules).select("rule", "verdict"), expected)
 
 
 def test_an_empty_table(spark):
