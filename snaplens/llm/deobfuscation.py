@@ -53,8 +53,9 @@ _BITS, _ORDER = 5, 4
 _SYMBOLS, _STATES = 1 << _BITS, 1 << _BITS * (_ORDER - 1)
 _LAST_CODE = 0xFFFF
 
-# A stretch without white space is decoded in parts of this many bytes, which bounds the steps of the search.
-_LONGEST_SEGMENT = 256
+# A long lattice is searched in overlapping windows, all in step. Each decides the readings of its core, and looks this
+# far beyond either end, which is many times the memory of the language model.
+_CORE, _MARGIN = 256, 64
 
 
 def _symbol_table() -> np.ndarray:
@@ -121,7 +122,7 @@ class Restorer:
 
         readings, costs = self._lattice(codes, offsets, stand_ins)
         symbols = np.where(readings == _NOTHING, _NOTHING, _SYMBOL_OF.take(readings, mode="clip"))
-        chosen = readings[np.arange(len(codes)), cheapest_paths(symbols, costs, offsets, self.symbol_costs)]
+        chosen = readings[np.arange(len(codes)), _paths_by_window(symbols, costs, offsets, self.symbol_costs)]
         chosen[offsets[1:] - 1] = _NOTHING
         text = chosen[chosen != _NOTHING].astype("<i4").tobytes().decode("utf-32-le")
         bounds = offsets_of(group_sums(chosen != _NOTHING, offsets)).tolist()
@@ -165,25 +166,31 @@ def _segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[starts[~joins_previous]] = is_cut[words.bounds] = True
     cuts = np.flatnonzero(is_cut)
-    further = (np.diff(cuts) - 1) // _LONGEST_SEGMENT
-    if further.any():
-        inner = np.repeat(cuts[:-1], further) + _LONGEST_SEGMENT * ranges(1, further)
-        while (inside_character := data[inner] >> 6 == 0b10).any():
-            inner -= inside_character
-        cuts = np.union1d(cuts, inner)
     return byte_array(cuts, data, pa.string()), np.searchsorted(cuts, words.bounds)
 
 
 def _has_other_readings(codes: np.ndarray, offsets: np.ndarray, stand_ins: np.ndarray) -> np.ndarray:
-    """Which segments have a letter, and also a lookalike, a doubled letter or a gap inside them."""
+    """Which segments have a letter or an @, and also a lookalike, a doubled letter or a gap inside them."""
     symbols = _SYMBOL_OF.take(codes, mode="clip")
     after_gap = np.roll(symbols == _GAP, 1)
     after_gap[offsets[:-1]] = False
     doubtful = (symbols != _GAP) & (after_gap | ~run_heads(codes)) | (stand_ins[:, 0].take(codes, mode="clip") > 0)
-    is_letter = (symbols != _GAP) & (symbols != _DIGIT)
+    is_letter = (symbols != _GAP) & (symbols != _DIGIT) | (codes == ord("@"))
     return np.logical_or.reduceat(doubtful, offsets[:-1]) & np.logical_or.reduceat(is_letter, offsets[:-1])
 
 
+def _paths_by_window(symbols: np.ndarray, costs: np.ndarray, offsets: np.ndarray, model: np.ndarray) -> np.ndarray:
+    """`cheapest_paths` in a bounded number of steps. Every window is closed by the gap that ends its lattice."""
+    windows = -(-np.diff(offsets) // _CORE)
+    first, end = np.repeat(offsets[:-1], windows), np.repeat(offsets[1:], windows)
+    core = first + _CORE * ranges(0, windows)
+    start, stop = np.maximum(core - _MARGIN, first), np.minimum(core + _CORE + _MARGIN, end)
+    places, bounds = ranges(start, stop - start), offsets_of(stop - start)
+    places[bounds[1:] - 1] = end - 1
+    chosen = cheapest_paths(symbols[places], costs[places], bounds, model)
+    return chosen[ranges(bounds[:-1] + core - start, np.diff(core, append=len(symbols)))]
+
+
 def cheapest_paths(symbols: np.ndarray, costs: np.ndarray, offsets: np.ndarray, symbol_costs: np.ndarray) -> np.ndarray:
     """The reading of each character on the cheapest path through its lattice: exact Viterbi, all lattices in step.
 

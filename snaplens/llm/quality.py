@@ -107,6 +107,7 @@ def fit_quality_model(
     """Learn from up to `max_rows` labelled documents; label 1 is good.
 
     Tasks reduce each text to its features, and only those reach the application. Copies of a text count once.
+    A null text is empty. Without documents or labels the model rejects nothing.
     """
 
     def feature_lists(texts: pa.Array) -> pa.Array:
@@ -129,7 +130,7 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7)
     """Add `score`, the probability that the whole text is good, and `predicted`, which is 1 from the threshold up.
 
     Every row is scored on its own, without a shuffle, and a null text as an empty one. Other columns are kept, unless
-    they have one of these two names.
+    they have one of these two names. Repeated rows get equal scores, and an empty table stays empty.
     """
     return with_verdict(docs, in_chunks(model.probabilities, "double", whole_text("text")), threshold)
 

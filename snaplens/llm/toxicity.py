@@ -73,7 +73,8 @@ def fit_toxicity_model(
     """Count the character model over all documents, and learn the cues from up to `max_rows` labelled ones.
 
     A cue is a candidate if the log likelihood ratio of its texts being more toxic than others reaches `min_evidence`.
-    The `max_cues` strongest are weighed against each other. Copies of a text count once.
+    The `max_cues` strongest are weighed against each other. Copies of a text count once, and a null text is empty.
+    Without documents or labels the model finds nothing toxic.
     """
     restorer = fit_restorer(docs)
     with Scratch():
@@ -157,7 +158,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     """Add `score`, the probability that the whole text is toxic, and `predicted`, which is 1 from the threshold up.
 
     Every row is scored on its own, without a shuffle. A null or empty text has no cues and gets the lowest score.
-    Other columns are kept, unless they have one of these two names.
+    Other columns are kept, unless they have one of these two names. An empty table stays empty.
     """
     return with_verdict(docs, in_chunks(model.probabilities, "double", whole_text("text")), threshold)
 

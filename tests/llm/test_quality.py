@@ -1,5 +1,7 @@
 """The additive model, and the quality classifier built on it."""
 
+import math
+from bisect import bisect_left
 from random import Random
 
 import numpy as np
@@ -62,6 +64,17 @@ def test_new_junk_is_rejected_and_new_prose_is_kept(spark, model):
     assert ("stutter_share",) in model.tables()
 
 
+def test_scores_equal_looking_up_each_table_row_by_row(spark, model):
+    def plain_score(text):
+        bins = list(map(bisect_left, model.additive.edges, text_features(pa.array([text or ""]))[0]))
+        cells = [term.table[tuple(bins[at] // term.step for at in term.features)] for term in model.additive.terms]
+        return 1 / (1 + math.exp(-model.additive.intercept - sum(cells)))
+
+    texts = [*mixed_texts(4, 30), *ODD_TEXTS]
+    assert by_id(score_quality(documents(spark, texts), model), "score") == pytest.approx(list(map(plain_score, texts)))
+    assert score_quality(documents(spark, []), model).isEmpty()
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     docs = documents(spark, ODD_TEXTS * 2, [None, 1] * len(ODD_TEXTS)).withColumn("predicted", F.lit("theirs"))
     rows = score_quality(docs, model).collect()

@@ -1,6 +1,10 @@
 """Restoring disguised words, and scoring the restored text. The insults and disguises are made up for the test."""
 
 import itertools
+import math
+import re
+from collections import Counter
+from dataclasses import replace
 from random import Random
 
 import numpy as np
@@ -8,10 +12,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from snaplens.llm import deobfuscation
 from snaplens.llm.deobfuscation import cheapest_paths, restore_text
 from snaplens.llm.queries import toxicity_scores
 from snaplens.llm.tables import read_table
-from snaplens.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
+from snaplens.llm.toxicity import drop_toxic, find_cues, fit_toxicity_model, score_toxicity
 from tests.llm.corpus import INSULTS, ODD_TEXTS, by_id, documents, prose, with_words
 
 DISGUISES = {
@@ -66,6 +71,29 @@ def test_disguises_are_undone_and_plain_text_is_not(spark, model):
     assert set(restored[-2]) == {"é"} and restored[-1] == ""
 
 
+def test_windows_restore_long_stretches_as_one_search_does(model, monkeypatch):
+    random = Random(3)
+    spaced = ["7 " * count + "s t u p i d" for count in range(118, 132)]
+    run_on = [with_words(random, prose(random, 300), list(DISGUISES) * 5).replace(" ", "_") for _ in range(3)]
+    restored = model.restorer.restore(pa.array(spaced + run_on))
+    assert all(text.endswith("stupid") for text in restored.to_pylist()[: len(spaced)])
+    monkeypatch.setattr(deobfuscation, "_CORE", 10**6)
+    assert restored == model.restorer.restore(pa.array(spaced + run_on))
+
+
+def test_a_word_without_any_letter_is_restored_but_a_number_is_not(model):
+    assert model.restorer.restore(pa.array(["@11 @5 $100 2024"])).to_pylist() == ["all as $100 2024"]
+
+
+def test_a_score_is_the_plain_sum_over_the_cues_of_the_restored_words(model):
+    text = with_words(Random(4), prose(Random(5), 60), [*DISGUISES, "idiots"])
+    words = re.findall(r"[^\W_]+", model.restorer.restore(pa.array([text]))[0].as_py())
+    counts = Counter(cue for word in words for cue in find_cues(pa.array([word]))[1])
+    log_odds = sum(weight * math.log2(1 + counts[cue]) for cue, weight in zip(model.cues, model.weights, strict=True))
+    mild = replace(model, intercept=1 - log_odds)
+    assert log_odds > 5 and mild.probabilities(pa.array([text]))[0].as_py() == pytest.approx(1 / (1 + math.exp(-1)))
+
+
 def test_disguised_insults_are_caught_even_at_the_end_of_a_long_text(spark, model):
     random = Random(2)
     clean = [prose(random, words) for words in (1, 30, 300, 40_000)]
@@ -98,3 +126,10 @@ def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     rows = toxicity_scores(spark, sample_dir).where("held_out").join(read_table(spark, sample_dir, "labels"), "doc_id")
     accuracy, caught = rows.selectExpr("avg(int(predicted = toxic))", "sum(predicted * toxic)").first()
     assert accuracy >= 0.93 and caught > 0
+
+
+def test_held_out_labels_are_never_read(spark, sample_dir, tmp_path):
+    flipped = F.expr("if(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic)")
+    read_table(spark, sample_dir, "labels").withColumn("toxic", flipped).write.parquet(str(tmp_path / "labels.parquet"))
+    (tmp_path / "documents.parquet").symlink_to(f"{sample_dir}/documents.parquet")
+    assert by_id(toxicity_scores(spark, str(tmp_path)), "score") == by_id(toxicity_scores(spark, sample_dir), "score")
