@@ -15,7 +15,7 @@ import numpy as np
 
 # The width of a slot, for points on the unit sphere.
 SLOT_WIDTH = 3.0
-# How many buckets of each table, the query's own included, compete for its probes.
+# How many buckets of each table, the query's own included, compete for its probes unless told otherwise.
 PERTURBATIONS = 256
 
 
@@ -54,13 +54,15 @@ class HashTables:
     perturbations: np.ndarray
 
     @classmethod
-    def draw(cls, dimensions: int, radius: float, tables: int, projections: int, seed: int) -> Self:
+    def draw(
+        cls, dimensions: int, radius: float, tables: int, projections: int, seed: int, reach: int = PERTURBATIONS
+    ) -> Self:
         """New tables. Without projections a table has a single bucket, and the search is exact."""
         random = np.random.default_rng(seed)
         directions = random.standard_normal((dimensions + 1, tables, projections))
         shifts = random.random((tables, projections))
         strides, salts = random.integers(2**63, size=(tables, projections)), random.integers(2**63, size=tables)
-        return cls(radius, directions, shifts, strides, salts, perturbation_sets(projections, PERTURBATIONS))
+        return cls(radius, directions, shifts, strides, salts, perturbation_sets(projections, reach))
 
     def _positions(self, lifted: np.ndarray) -> np.ndarray:
         return np.tensordot(lifted, self.directions, 1) / SLOT_WIDTH + self.shifts

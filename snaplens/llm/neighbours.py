@@ -5,6 +5,7 @@ query to the cells of the buckets that it probes. Cells score their candidates e
 merged. A cell with too many vectors or queries, such as that of a hot bucket, is split among several tasks.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,11 +17,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaplens.llm.arrays import list_array, list_parts, mix, owners, ranges, run_heads, run_slices
-from snaplens.llm.multiprobe import HashTables
+from snaplens.llm.multiprobe import PERTURBATIONS, HashTables
 from snaplens.operators.lookup import Lookup
 from snaplens.operators.ordered import top_rows
 from snaplens.sources.scratch import Scratch, as_table
 
+logger = logging.getLogger(__name__)
+
 _FOUND = "query_id bigint, vec_id bigint, score double"
 _NOTHING = pa.record_batch({"query_id": np.empty(0, np.int64), "vec_id": np.empty(0, np.int64), "score": np.empty(0)})
 # Queries whose probes are worked out at once, and scores that a task holds at once.
@@ -36,7 +39,8 @@ class SearchSettings:
 
     The projections per table and the probes per query are the cheapest that reach `recall` for `tuning_queries`
     queries, whose true neighbours are found among all rows. `tuning_vectors` rows show how full the buckets get.
-    A task holds about `task_bytes` of vectors, and as many of queries.
+    A task holds about `task_bytes` of vectors, and as many of queries. A query may probe up to `buckets_per_table`.
+    If no index within these limits reaches the recall, a warning is logged and the search is exact, in blocks.
     """
 
     tables: int = 12
@@ -45,6 +49,7 @@ class SearchSettings:
     tuning_vectors: int = 4_000
     task_bytes: int = 8 << 20
     seed: int = 0
+    buckets_per_table: int = PERTURBATIONS
 
 
 def nearest_neighbours(
@@ -73,6 +78,8 @@ def nearest_neighbours(
         index = _Index(vectors, count, max(longest, longest_query), radius, k, settings)
         projections, probes = index.tune(queries)
         while True:
+            if not projections:
+                logger.warning("No index serves %d queries, which now meet all %d vectors", queries.count(), count)
             found = as_table(index.search(queries, projections, probes))
             if not projections:
                 return scratch.keep(ranked.union(found))
@@ -107,7 +114,8 @@ class _Index:
 
     def tables(self, projections: int) -> HashTables:
         tables = self.settings.tables if projections else 1
-        return HashTables.draw(self.dimensions, self.radius, tables, projections, self.settings.seed)
+        seed, reach = self.settings.seed, self.settings.buckets_per_table
+        return HashTables.draw(self.dimensions, self.radius, tables, projections, seed, reach)
 
     def tune(self, queries: DataFrame) -> tuple[int, int]:
         """The projections and probes that reach the wanted recall, measured against brute force, at the least cost."""

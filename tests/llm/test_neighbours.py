@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from snaplens.llm import neighbours
 from snaplens.llm.multiprobe import HashTables, perturbation_sets
 from snaplens.llm.neighbours import SearchSettings, nearest_neighbours
 from snaplens.llm.queries import embedding_neighbours
@@ -52,18 +53,36 @@ def test_recall_with_uneven_norms_and_a_hot_bucket_split_among_tasks(spark):
     assert recall(nearest_neighbours(table, table.where("vec_id % 20 = 0"), 10, settings), vectors, 10) >= 0.9
 
 
+def test_on_clustered_vectors_a_query_meets_few_of_them(spark, monkeypatch, caplog):
+    def measured(index, queries):
+        projections, probes = tune(index, queries)
+        tables = index.tables(projections)
+        buckets = tables.buckets(vectors)
+        met.extend(np.isin(buckets, order[:probes]).any(axis=1).mean() for order in tables.probes(vectors[::20]))
+        return projections, probes
+
+    met, tune, random = [], neighbours._Index.tune, np.random.default_rng(2)
+    monkeypatch.setattr(neighbours._Index, "tune", measured)
+    vectors = random.normal(np.repeat(random.normal(size=(120, 24)), 25, axis=0), 0.1).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
+    assert recall(nearest_neighbours(table, table.where("vec_id % 20 = 0"), 10), vectors, 10) >= 0.9
+    assert np.mean(met) < 0.2 and "No index" not in caplog.text
+
+
 def test_recall_of_the_query_on_the_sample(spark, sample_dir):
     vectors = np.array([row.embedding for row in sorted(read_table(spark, sample_dir, "embeddings").collect())])
     assert recall(embedding_neighbours(spark, sample_dir), vectors, 20) >= 0.9
 
 
-def test_few_rows_are_all_returned_and_odd_ones_take_no_part(spark):
+def test_few_rows_are_all_returned_and_odd_ones_take_no_part(spark, caplog):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     usable = [(0, [1.0, 2.0]), (7, [3.0, 0.0]), (5, [1.0, 1.0]), (5, [1.0, 1.0]), (2, [-1.0, -2.0]), (3, [0.5])]
     table = spark.createDataFrame([*usable, (None, [9.0, 9.0]), *enumerate(unusable, start=20)], SCHEMA)
     table = table.withColumns({"score": F.lit("x"), "cell": F.lit("y")})
     found = nearest_neighbours(table, table.where("vec_id = 0 OR vec_id >= 20"))
     assert_rows(found, [(0, 1, 5, 3.0), (0, 2, 7, 3.0), (0, 3, 3, 0.5), (0, 4, 2, -5.0)])
+    assert "No index serves 1 queries" in caplog.text
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
