@@ -3,6 +3,9 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input tables. The two
 classifiers learn from that folder's documents and labels. All stages but the last return the columns that they were
 given, and the cheap filters come first, so that the dear stages see fewer rows.
+
+In every stage an empty table stays empty, a text is read whole however long it is, and further columns have no effect
+whatever their names. Repeated rows are treated alike, until the third stage leaves one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +24,10 @@ _ARROW_BATCH = {"key": "spark.sql.execution.arrow.maxBytesPerBatch", "value": "6
 
 
 def _prepared(docs: DataFrame) -> DataFrame:
-    """The documents shared among all cores, in a session that sends them to Python in small batches."""
+    """The documents shared among all cores, in a session that sends them to Python in small batches.
+
+    A stage's result is computed only after it returns, so the setting has to stay. `run` puts the old one back.
+    """
     docs.sparkSession.conf.set(**_ARROW_BATCH)
     return spread(docs)
 
@@ -37,7 +43,10 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest doc_id of each group linked by a similarity of 0.8 on five-word shingles, in one row."""
+    """Keep the smallest doc_id of each group linked by a similarity of 0.8 on five-word shingles, in one row.
+
+    Null and blank texts are linked with nothing, and rows without a doc_id all stay.
+    """
     return drop_near_duplicates(_prepared(docs), width=5, similarity=0.8)
 
 
@@ -51,7 +60,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the tokens of all rows into sequences of up to 4096. Returns the pieces of documents, with their ids."""
+    """Cut the tokens of all rows into sequences of up to 4096. Returns the pieces of documents, with their ids.
+
+    A null text is empty, and so has only its closing token.
+    """
     return checked_pieces(_prepared(docs))
 
 
@@ -67,8 +79,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is stored as Parquet until the next one is."""
     docs = read_table(spark, sf_dir, "documents")
-    with Scratch() as scratch:
-        for _, stage in STAGES[:-1]:
-            docs = as_table(stage(spark, docs, sf_dir))
-            scratch.drop(*[table for table in scratch.folders if table is not docs])
-        return scratch.keep(STAGES[-1][1](spark, docs, sf_dir))
+    batch_bytes = spark.conf.get(_ARROW_BATCH["key"])
+    try:
+        with Scratch() as scratch:
+            for _, stage in STAGES[:-1]:
+                docs = as_table(stage(spark, docs, sf_dir))
+                scratch.drop(*[table for table in scratch.folders if table is not docs])
+            return scratch.keep(STAGES[-1][1](spark, docs, sf_dir))
+    finally:
+        spark.conf.set(_ARROW_BATCH["key"], batch_bytes)
