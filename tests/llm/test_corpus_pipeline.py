@@ -8,6 +8,7 @@ import corpus_pipeline
 from tests.llm.corpus import INSULTS, prose, with_words
 
 SCHEMA = "doc_id bigint, text string, lang string, score string, n_chars bigint"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 JUNK, TOXIC, COPY, NEAR_COPY, PRIVATE, LONG, REPEATED = range(1_000, 1_007)
 
 
@@ -61,5 +62,7 @@ def test_each_stage_acts_on_its_cases_and_on_nothing_else(spark, planted, tmp_pa
 
 @pytest.mark.parametrize("texts", [[], [(1, None), (2, ""), (None, None)]])
 def test_a_run_on_next_to_nothing(spark, tmp_path, tokenizer_dir, texts):
+    spark.conf.set(BATCH_BYTES, "9m")
     pieces = corpus_pipeline.run(spark, write_tables(spark, tmp_path, texts, []))
     assert [row.length for row in pieces.collect()] == [1] * len(texts)
+    assert spark.conf.get(BATCH_BYTES) == "9m"
