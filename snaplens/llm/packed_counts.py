@@ -67,6 +67,13 @@ def from_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
             yield np.stack(np.split(planes, item_bytes), axis=1).view(f"<u{item_bytes}").reshape(fields, records)
 
 
+def _taken_from(parts: list[np.ndarray]) -> np.ndarray:
+    """The parts as one record set. The list is emptied, so that a task does not hold its records twice."""
+    records = parts[0] if len(parts) == 1 else np.concatenate(parts, axis=1)
+    parts.clear()
+    return records
+
+
 @dataclass(frozen=True)
 class Summing:
     """How many of a record's fields are keys, and the number of shards as a power of two."""
@@ -80,13 +87,14 @@ class Summing:
         return cls(keys, max(math.ceil(records / SHARD_RECORDS) - 1, 0).bit_length())
 
     def combine(self, parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted hashes of the distinct keys, and one record for each with the sums of the other fields."""
-        records = np.concatenate(parts, axis=1)
+        """The sorted hashes of the distinct keys, and for each the sums of the other fields. Empties the list."""
+        records = _taken_from(parts)
         hashes = key_hashes(records[: self.keys])
         order = np.argsort(hashes)
         heads = np.flatnonzero(run_heads(hashes := hashes[order]))
         fields = [field[order[heads]] for field in records[: self.keys]]
         fields += [np.add.reduceat(field[order], heads, dtype=np.uint64) for field in records[self.keys :]]
+        del records, order
         return hashes[heads], np.array(fields, np.min_scalar_type(max(field.max(initial=0) for field in fields)))
 
     def gather(self, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -99,7 +107,7 @@ class Summing:
                 count = held[0].shape[1]
                 limit = max(limit, 2 * count)
         if held:
-            yield np.concatenate(held, axis=1)
+            yield _taken_from(held)
 
     def shuffle(self, df: DataFrame, source: Source) -> DataFrame:
         """Blocks of the records that `source` makes of `df`, with everything of shard s in partition s."""
@@ -122,5 +130,5 @@ class Summing:
 
     def sums(self, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         """The final records of a partition of `shuffle`, in the order of their hashes."""
-        for records in self.gather(batches):
-            yield self.combine([records])[1]
+        if parts := list(self.gather(batches)):
+            yield self.combine(parts)[1]

@@ -30,11 +30,13 @@ def label_by_patterns(docs: DataFrame) -> DataFrame:
 
     A column of that name is replaced. All rows stay, repeated ones too, and a null or empty text has no spans.
     """
+    return docs.withColumn("spans", in_chunks(_pattern_labels, _SPANS, whole_text("text")))
 
-    def label(texts: pa.Array) -> pa.Array:
-        return _span_array([[(span, True) for span in spans] for spans in _base_spans(texts, checksums=False)])
 
-    return docs.withColumn("spans", in_chunks(label, _SPANS, whole_text("text")))
+def fit_tagger_to_patterns(docs: DataFrame, max_excerpts: int = 12_000, settings: Training = Training()) -> Tagger:
+    """`fit_pii_tagger` on `label_by_patterns`, in one step, so that a task needs one Python worker and not two."""
+    pools = sample_excerpts(docs, max_excerpts, _pattern_labels)
+    return train_tagger(example_stream(pools, settings.seed), len(KINDS), settings)
 
 
 def fit_pii_tagger(labelled: DataFrame, max_excerpts: int = 12_000, settings: Training = Training()) -> Tagger:
@@ -75,6 +77,10 @@ def _base_spans(texts: pa.Array, checksums: bool = True) -> list[list[Span]]:
     return [pattern_spans(text.as_py(), checksums) if may_match else [] for text, may_match in possible]
 
 
+def _pattern_labels(texts: pa.Array) -> pa.Array:
+    return _span_array([[(span, True) for span in spans] for spans in _base_spans(texts, checksums=False)])
+
+
 def _all_spans(texts: pa.Array, tagger: Tagger) -> list[list[tuple[Span, bool]]]:
     """The spans of each text, and whether each is a base span. The tagger adds only what no base span covers."""
     codes, offsets = code_points(texts)

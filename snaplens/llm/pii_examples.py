@@ -9,7 +9,7 @@ import re
 import string
 import zlib
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from operator import attrgetter
 from random import Random
@@ -24,6 +24,8 @@ from snaplens.llm.tagger import Span
 from snaplens.llm.tagger_training import Example
 from snaplens.sources.scratch import Scratch, as_table
 
+Labeller = Callable[[pa.Array], pa.Array]
+
 # Ways of writing each kind, and harmless things that resemble them. # is a digit; <b> is a number up to 255, <n> a
 # name, <t> a top-level domain, <h> a hex string, <k> a key in capitals, <x> any printable characters, <y> a year,
 # and <s>, <m> and <l> are short, medium and long runs of digits.
@@ -73,16 +75,16 @@ _POOLS = 3
 _EXCERPTS = pa.schema({"pool": pa.int32(), "text": pa.string(), "spans": pa.list_(pa.list_(pa.int32()))})
 
 
-def sample_excerpts(labelled: DataFrame, max_excerpts: int) -> list[list[Example]]:
+def sample_excerpts(docs: DataFrame, max_excerpts: int, label: Labeller | None = None) -> list[list[Example]]:
     """Three equal pools of distinct excerpts of (text, spans) rows: around spans, around numbers, and from anywhere.
 
     Every span and number of every text is a candidate, and those with the smallest hashes are drawn. Spans are structs
     of kind, start and end. Those of unknown kinds or outside their text are ignored, and of overlapping ones the first
-    counts. A null text is empty, and null spans are none.
+    counts. A null text is empty, and null spans are none. With `label`, that function gives the spans of the texts.
     """
     per_pool = max_excerpts // _POOLS
-    rows = labelled.select(whole_text("text").alias("text"), "spans")
-    drawn = rows.mapInArrow(partial(_draw, per_pool), "pool int, text string, spans array<array<int>>")
+    rows = docs.select(whole_text("text").alias("text"), *([] if label else ["spans"]))
+    drawn = rows.mapInArrow(partial(_draw, per_pool, label), "pool int, text string, spans array<array<int>>")
     with Scratch():
         stored = as_table(drawn.groupBy("pool", "text").agg(F.min("spans").alias("spans")))
         by_hash = F.crc32(F.col("text").cast("binary")), "text"
@@ -90,11 +92,11 @@ def sample_excerpts(labelled: DataFrame, max_excerpts: int) -> list[list[Example
     return [[Example(row.text, [Span(*span) for span in row.spans]) for row in pool] for pool in pools]
 
 
-def _draw(per_pool: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _draw(per_pool: int, label: Labeller | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's best candidates for each pool."""
     pools: list[dict[tuple[int, str], list[Span]]] = [{} for _ in range(_POOLS)]
     for chunk in chunks(batches):
-        for row in chunk.to_pylist():
+        for row in (chunk.append_column("spans", label(chunk["text"])) if label else chunk).to_pylist():
             for pool, (text, spans) in _excerpts(row["text"], _tidy_spans(row["spans"] or [], len(row["text"]))):
                 lot = zlib.crc32(text.encode()), text
                 pools[pool][lot] = min(spans, pools[pool].get(lot, spans))

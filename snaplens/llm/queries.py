@@ -11,7 +11,7 @@ from snaplens.llm.kneser_ney import fit_kneser_ney, score_perplexity
 from snaplens.llm.labelled import in_fold
 from snaplens.llm.neighbours import nearest_neighbours
 from snaplens.llm.packing import pack_documents
-from snaplens.llm.pii import find_pii, fit_pii_tagger, label_by_patterns
+from snaplens.llm.pii import find_pii, fit_tagger_to_patterns
 from snaplens.llm.pii_patterns import KINDS
 from snaplens.llm.quality import QualityModel, fit_quality_model, score_quality
 from snaplens.llm.tables import read_table, spread
@@ -86,7 +86,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     docs = _documents(spark, data_dir)
-    return find_pii(docs, fit_pii_tagger(label_by_patterns(docs))).select(
+    return find_pii(docs, fit_tagger_to_patterns(docs)).select(
         "doc_id",
         *[F.expr(f"bigint(size(filter(spans, s -> s.is_base AND s.kind = '{kind}'))) AS n_{kind}") for kind in KINDS],
         F.sha2(listed(F.filter("spans", lambda span: span.is_base)), 256).alias("base_sha256"),
