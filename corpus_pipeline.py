@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplens.llm.jaccard_join import drop_near_duplicates
-from snaplens.llm.pii import fit_pii_tagger, label_by_patterns, redact_pii
+from snaplens.llm.pii import fit_tagger_to_patterns, redact_pii
 from snaplens.llm.quality import keep_good
 from snaplens.llm.queries import checked_pieces, quality_model, toxicity_model
 from snaplens.llm.tables import read_table, spread
@@ -53,7 +53,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by the name of its kind, and bring n_chars up to date. Null texts stay as they are."""
     docs = _prepared(docs)
-    redacted = redact_pii(docs, fit_pii_tagger(label_by_patterns(docs)))
+    redacted = redact_pii(docs, fit_tagger_to_patterns(docs))
     if "n_chars" not in docs.columns:
         return redacted
     return redacted.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
