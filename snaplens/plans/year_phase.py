@@ -94,5 +94,5 @@ def _write_latest_systems(release: Release, recent: Panel, years: DataFrame) ->
         release.write("latest_systems_by_window", release.read("latest_systems"), partition_by=["window_label"])
     else:
         label = labels.first().window_label
-        labelled = systems.withColumn("window_label", F.lit(label))
-        release.write_all({"latest_systems": labelled, f"latest_systems_{label}": labelled})
+        release.write("latest_systems", systems.withColumn("window_label", F.lit(label)))
+        release.write(f"latest_systems_{label}", release.read("latest_systems"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from snaplens.session import concurrently
 from snaplens.sources.file_system import FileSystem
 from snaplens.sources.raw_files import with_records
-from snaplens.sources.scratch import store
+from snaplens.sources.scratch import local_copy, materialize, store
 from snaplens.sources.splitting import FILE_ID
 from snaplens.sources.tables import literal_path
 
@@ -83,7 +83,11 @@ def write_whole_files(blocks: DataFrame, root: str, keys: Sequence[str]) -> None
 def laid_out(rows: DataFrame, columns: Sequence[str], layouts: DataFrame, on: Sequence[str]) -> DataFrame:
     """The row_id and the layout of each row, and as `cells` those of its columns that the layout's `header` names."""
     places = F.transform("header", lambda column: F.array_position(F.lit(list(columns)), column) - 1)
-    joined = rows.select(*on, "row_id", F.array(*columns).alias("cells")).join(layouts.withColumn("places", places), on)
+    # Computed once beforehand. Over an in-memory table Spark runs a lambda while it plans, and jobs that are planned at
+    # the same time would overwrite each other's value of its variable.
+    placed = layouts.withColumn("places", places)
+    placed = local_copy(placed) or materialize(placed)
+    joined = rows.select(*on, "row_id", F.array(*columns).alias("cells")).join(placed, on)
     return joined.withColumn("cells", F.expr("transform(places, place -> cells[place])")).drop("places")
 
 

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from snaplens import YearWindow
 from snaplens.errors import StaleInputError
@@ -11,6 +12,9 @@ from snaplens.plans.conversion import convert
 from snaplens.plans.exports import export_cohort_files, export_editions
 from snaplens.plans.result_files import publish_result_files, read_result_files
 from snaplens.plans.year_phase import build_year_tables
+from snaplens.session import concurrently
+from snaplens.sources.csv_files import laid_out
+from snaplens.sources.scratch import as_table, local_copy
 from snaplens.sources.tables import CELL_COLUMNS
 from tests.builders import amd, delimited, edition, intel, panel_of, raw_file, read_csv_file, table
 from tests.comparing import assert_rows
@@ -60,6 +64,14 @@ def test_exported_editions_keep_their_order(spark, workspace, spilling):
         assert [record[0] for part in parts for record in part[1:]] == NAMES
 
 
+def test_jobs_that_are_planned_side_by_side_pick_the_right_cells(spark):
+    columns = list(CELL_COLUMNS)
+    rows = spark.range(4_000).selectExpr("id", "id AS row_id", *[f"'{name}' AS {name}" for name in columns])
+    layouts = local_copy(spark.range(4_000).withColumn("header", F.lit(columns[::-1])))
+    table_rows = laid_out(as_table(rows), columns, layouts, ["id"])
+    assert concurrently(spark, [table_rows.where("cells <> header").count for _ in range(16)]) == [0] * 16
+
+
 def test_result_files_keep_their_order(spark, workspace, spilling):
     files = result_files(panel_of(spark, {"a": [amd(name, list_rank=name) for name in NAMES]}), workspace)
     for label in ("cohort/a", "latest_systems"):
