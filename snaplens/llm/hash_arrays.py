@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,18 @@ from pyspark.sql import DataFrame, SparkSession
 from snaplens.llm.packed_counts import shard_slices
 from snaplens.sources.file_system import FileSystem
 
-# Each mapping holds a file descriptor, so a table keeps only this many shards mapped between lookups.
-_KEPT_MAPPINGS = 128
+
+class StoredArrays(NamedTuple):
+    """Where a table is stored, its number of shards as a power of two, and its number of values per hash."""
+
+    folder: str
+    bits: int
+    fields: int
+
+    def shard_folder(self, spark: SparkSession) -> str:
+        """The folder that holds a folder `shard=N` for each shard that is not empty."""
+        (name,) = FileSystem(spark, self.folder).list_names(self.folder)
+        return f"{self.folder}/{name}"
 
 
 def write_hash_arrays(
@@ -46,48 +57,56 @@ def write_hash_arrays(
     files.write.partitionBy("shard").text(f"{folder}/arrays-{uuid.uuid4().hex}", compression="none")
 
 
+class Shard:
+    """The mapped file of one of a table's 2^bits shards."""
+
+    def __init__(self, mapping: mmap.mmap, bits: int) -> None:
+        self._keys, self._values, self._span = _next_array(mapping), _next_array(mapping), 2.0 ** (64 - bits)
+
+    def lookup(self, hashes: np.ndarray) -> np.ndarray:
+        """The values of hashes that belong to this shard, one row per field; zeros for those that it lacks."""
+        place = _interpolation_search(self._keys, hashes, self._span)
+        return self._values.take(place, axis=1) * (self._keys[place] == hashes)
+
+
+def map_shard(folder: str, shard: int, bits: int) -> Shard | None:
+    """A shard of a table, or None if it is empty. A relative folder is one that Spark fetched."""
+    root = Path(SparkFiles.getRootDirectory(), folder)
+    if not root.is_dir():
+        raise FileNotFoundError(f"This executor cannot see {root}")
+    for path in (root / f"shard={shard}").glob("part-*"):
+        with path.open("rb") as file:
+            return Shard(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ), bits)
+    return None
+
+
 @dataclass
 class HashArrays:
-    """A task's view of a stored table with this many values per hash. A relative folder is one that Spark fetched."""
+    """A task's view of a whole table with this many values per hash. A shard stays mapped from its first use."""
 
     folder: str
     bits: int
     fields: int
-    _mapped: dict[int, tuple[np.ndarray, np.ndarray] | None] = field(default_factory=dict)
+    _mapped: dict[int, Shard | None] = field(default_factory=dict)
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
         """The values of sorted hashes, one row per field; zeros for a hash that is not in the table."""
         found = np.zeros((self.fields, len(hashes)), np.int64)
-        for shard, part in shard_slices(hashes, self.bits):
-            if arrays := self._shard(shard):
-                keys, values = arrays
-                place = _interpolation_search(keys, hashes[part], 2.0 ** (64 - self.bits))
-                found[:, part] = values.take(place, axis=1) * (keys[place] == hashes[part])
+        for number, part in shard_slices(hashes, self.bits):
+            if number not in self._mapped:
+                self._mapped[number] = map_shard(self.folder, number, self.bits)
+            if shard := self._mapped[number]:
+                found[:, part] = shard.lookup(hashes[part])
         return found
 
-    def _shard(self, shard: int) -> tuple[np.ndarray, np.ndarray] | None:
-        if shard in self._mapped:
-            return self._mapped[shard]
-        arrays, folder = None, Path(SparkFiles.getRootDirectory(), self.folder)
-        if not folder.is_dir():
-            raise FileNotFoundError(f"This executor cannot see {folder}")
-        for path in folder.glob(f"shard={shard}/part-*"):
-            with path.open("rb") as file:
-                mapping = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
-            arrays = _next_array(mapping), _next_array(mapping)
-        if len(self._mapped) < _KEPT_MAPPINGS:
-            self._mapped[shard] = arrays
-        return arrays
-
-
-def open_hash_arrays(spark: SparkSession, folder: str, bits: int, fields: int) -> HashArrays:
-    """Make a stored table available to tasks: in place on a mounted file system, else copied to each executor once."""
-    storage = FileSystem(spark, folder)
-    (name,) = storage.list_names(folder)
-    if mounted := storage.mounted_path(f"{folder}/{name}"):
-        return HashArrays(mounted, bits, fields)
-    spark.sparkContext.addFile(storage.full_address(f"{folder}/{name}"), recursive=True)
-    return HashArrays(name, bits, fields)
+
+def open_hash_arrays(spark: SparkSession, table: StoredArrays) -> HashArrays:
+    """Make a whole table available to tasks: in place on a mounted file system, else copied to each executor once."""
+    storage, folder = FileSystem(spark, table.folder), table.shard_folder(spark)
+    if mounted := storage.mounted_path(folder):
+        return HashArrays(mounted, table.bits, table.fields)
+    spark.sparkContext.addFile(storage.full_address(folder), recursive=True)
+    return HashArrays(folder.rpartition("/")[2], table.bits, table.fields)
 
 
 def _interpolation_search(keys: np.ndarray, wanted: np.ndarray, span: float) -> np.ndarray:

@@ -7,12 +7,16 @@ first words. Every n-gram is counted and none is pruned. A model is a folder of
 - `grams-n`: for the highest order the count of each n-gram, and for the others the number of words seen before it.
 - `contexts-n`: the sum of those over a context, and how many of them are 1, 2, and 3 or more. Most contexts have a sum
   of 1. They are left out, because the table of the order below already tells that they were seen.
+
+Executors map whole tables only if these are measured to be small. Beyond that, hashes go to the owners of their shards
+by `routed_lookup`, which gives the same results and needs no machine to hold the model or its vocabulary.
 """
 
 import json
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from typing import Self
+from functools import partial
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +26,9 @@ from pyspark.sql import functions as F
 
 from snaplens.llm.arrays import group_sums, mix, ranges
 from snaplens.llm.batches import chunks, in_chunks, struct_array, whole_text, with_fields
-from snaplens.llm.hash_arrays import HashArrays, open_hash_arrays, write_hash_arrays
+from snaplens.llm.hash_arrays import StoredArrays, open_hash_arrays, write_hash_arrays
 from snaplens.llm.packed_counts import BLOCKS, Source, Summing, as_blocks, from_blocks, key_hashes, shard_of
+from snaplens.llm.routed_lookup import ChunkedTexts, Search, fit_every_executor
 from snaplens.llm.words import Words
 from snaplens.sources.file_system import FileSystem
 from snaplens.sources.scratch import Scratch, as_table, freeing_shuffles, new_folder
@@ -39,6 +44,9 @@ _BYTES_PER_NEW_WORD = 32
 _CHUNK_BYTES = 4 << 20
 _DESCRIPTION = "model.json"
 _RARE_COUNTS = ("once", "twice", "thrice", "four_times")
+# The number of the table of words. That of contexts-n is 2n - 1, and that of grams-n is 2n.
+_WORDS = 0
+_SCORES = "n_tokens bigint, n_known bigint, base_score double, score double, perplexity double"
 
 
 @dataclass(frozen=True)
@@ -65,6 +73,15 @@ class KneserNeyModel:
         stored = json.loads(FileSystem(spark, folder).read_bytes(f"{folder}/{_DESCRIPTION}"))
         return cls(**{**stored, "folder": folder, "orders": [Order(**order) for order in stored["orders"]]})
 
+    @property
+    def tables(self) -> list[StoredArrays]:
+        """The words, and then the contexts and the n-grams of each order."""
+        return [StoredArrays(f"{self.folder}/words", self.word_bits, 2)] + [
+            StoredArrays(f"{self.folder}/{name}-{length}", order.bits, fields)
+            for length, order in enumerate(self.orders, start=1)
+            for name, fields in (("contexts", 4), ("grams", 1))
+        ]
+
 
 def fit_kneser_ney(docs: DataFrame, order: int = 3, folder: str | None = None) -> KneserNeyModel:
     """Count a model over all texts, into a new folder; by default one under spark.checkpoint.dir.
@@ -76,17 +93,9 @@ def fit_kneser_ney(docs: DataFrame, order: int = 3, folder: str | None = None) -
     texts = docs.select(whole_text("text").alias("text"))
     with Scratch() as scratch, freeing_shuffles(spark):
         word_bits, tokens = _count_words(texts, f"{folder}/words")
-        words = open_hash_arrays(spark, f"{folder}/words", word_bits, 2)
-
-        def top_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-            for chunk in chunks(batches, _CHUNK_BYTES):
-                _, ids, offsets = _tokens(chunk["text"], words)
-                ids = ids.astype(np.min_scalar_type(ids.max()))
-                yield np.vstack([_histories(ids, offsets, order), np.ones_like(ids)])
-
         orders, size = [], tokens
         summing = Summing.sized(order, size)
-        grams = _store_sums(texts, top_grams, summing)
+        grams = _count_longest(texts, StoredArrays(f"{folder}/words", word_bits, 2), summing)
         for length in range(order, 0, -1):
             size, *rare = (total or 0 for total in grams.agg(*map(F.sum, ["records", *_RARE_COUNTS])).first())
             orders.insert(0, Order(estimate_discounts(*rare), summing.bits))
@@ -94,7 +103,7 @@ def fit_kneser_ney(docs: DataFrame, order: int = 3, folder: str | None = None) -
             # The hash arrays are the largest files, so they are written when all shuffles of their order are over.
             if length > 1:
                 summing = Summing.sized(length - 1, size)
-                grams = _store_sums(longer, _suffixes, summing)
+                grams = as_table(_sums(longer, _suffixes, summing))
             _write_order(longer, length, bits, folder)
             scratch.drop(longer)
 
@@ -118,21 +127,49 @@ def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes(), words.offsets[1:], _END_HASH), words.offsets + np.arange(len(words.offsets))
 
 
-def _tokens(texts: pa.Array, words: HashArrays) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _whole_tables(spark: SparkSession, tables: list[StoredArrays]) -> Search:
+    opened = [open_hash_arrays(spark, table) for table in tables]
+    return lambda number, hashes: opened[number].lookup(hashes)
+
+
+def _wanted_words(texts: pa.Array, _: Search) -> list[np.ndarray]:
+    return [np.unique(key_hashes(_token_hashes(texts)[0][None]))]
+
+
+def _tokens(texts: pa.Array, search: Search) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The training count and the id of every token, both 0 if it is unknown, and the offsets of the texts."""
     hashes, offsets = _token_hashes(texts)
     distinct, inverse = np.unique(key_hashes(hashes[None]), return_inverse=True)
-    frequency, ids = words.lookup(distinct).take(inverse, axis=1)
+    frequency, ids = search(_WORDS, distinct).take(inverse, axis=1)
     return frequency, ids.view(np.uint64), offsets
 
 
+def _count_longest(texts: DataFrame, words: StoredArrays, summing: Summing) -> DataFrame:
+    """The stored sums of the n-grams of the highest order."""
+
+    def occurrences(chunk: pa.RecordBatch, search: Search) -> np.ndarray:
+        _, ids, offsets = _tokens(chunk["text"], search)
+        ids = ids.astype(np.min_scalar_type(ids.max()))
+        return np.vstack([_histories(ids, offsets, summing.keys), np.ones_like(ids)])
+
+    def block(chunk: pa.RecordBatch, search: Search) -> pa.Table:
+        return pa.table(as_blocks([(0, occurrences(chunk, search))]))
+
+    if fit_every_executor(texts.sparkSession, [words]):
+        found = partial(occurrences, search=_whole_tables(texts.sparkSession, [words]))
+        return as_table(_sums(texts, lambda batches: map(found, chunks(batches, _CHUNK_BYTES)), summing))
+    with Scratch() as scratch:
+        chunked = ChunkedTexts.of(texts, _CHUNK_BYTES).asked({_WORDS: words}, _wanted_words)
+        return scratch.keep(_sums(chunked.apply(block, BLOCKS), from_blocks, summing))
+
+
 def _histories(ids: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
     """The n-gram that ends at each token, with one row per place and the token itself last."""
     before = ranges(0, np.diff(offsets))
     return np.array([np.where(before >= back, np.roll(ids, back), _START_ID) for back in reversed(range(order))])
 
 
-def _store_sums(df: DataFrame, source: Source, summing: Summing) -> DataFrame:
+def _sums(df: DataFrame, source: Source, summing: Summing) -> DataFrame:
     """Sum counts by key into a table with one block per shard, beside its `total` and how often counts 1 to 4 occur."""
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +180,7 @@ def _store_sums(df: DataFrame, source: Source, summing: Summing) -> DataFrame:
             yield row
 
     schema = ", ".join([BLOCKS, *[f"{name} bigint" for name in ("total", *_RARE_COUNTS)]])
-    return as_table(summing.shuffle(df, source).mapInArrow(finish, schema))
+    return summing.shuffle(df, source).mapInArrow(finish, schema)
 
 
 def _count_words(texts: DataFrame, folder: str) -> tuple[int, int]:
@@ -163,7 +200,7 @@ def _count_words(texts: DataFrame, folder: str) -> tuple[int, int]:
             ids = _FIRST_WORD_ID + (ranks << summing.bits) + shard_of(hashes, summing.bits)
             yield hashes, np.array([counts, ids])
 
-    counted = _store_sums(texts, occurrences, summing)
+    counted = as_table(_sums(texts, occurrences, summing))
     write_hash_arrays(counted, with_ids, summing.bits, folder)
     return summing.bits, counted.agg(F.sum("total")).first()[0] or 0
 
@@ -200,47 +237,72 @@ def score_perplexity(docs: DataFrame, model: KneserNeyModel) -> DataFrame:
 
     Also adds `n_tokens`, `n_known` (those seen in training) and `base_score`, the log10 probability under smoothed
     word frequencies alone. A null text is an empty one, which has just the end mark. Every row is scored on its own,
-    without a shuffle. Other columns are kept, unless they have one of these names.
+    repeated or not, and an empty table stays empty. Other columns are kept, unless they have one of these names.
+
+    A model that fits every executor needs no shuffle. With a larger one, the documents and their scores are stored.
     """
-    spark, folder = docs.sparkSession, model.folder
-    tokens, vocabulary = model.tokens, model.vocabulary
-    words = open_hash_arrays(spark, f"{folder}/words", model.word_bits, 2)
-    levels = [
-        (
-            open_hash_arrays(spark, f"{folder}/grams-{length}", order.bits, 1),
-            open_hash_arrays(spark, f"{folder}/contexts-{length}", order.bits, 4),
-            np.array([0, *order.discounts]),
-        )
-        for length, order in enumerate(model.orders, start=1)
-    ]
-
-    def score(texts: pa.Array) -> pa.Array:
-        frequency, ids, offsets = _tokens(texts, words)
-        # One more position holds the n-gram of start marks alone, which is the context of every text's first token.
-        marked, before = np.append(ids, np.uint64(_START_ID)), np.arange(-1, len(ids))
-        before[offsets] = len(ids)
-        probability = np.full(len(marked), 1 / (vocabulary + 1))
-        # The distinct n-grams of the order below, whether each was seen, and which of them ends at each position.
-        distinct, seen, ending = np.zeros(1, np.uint64), np.zeros(1, bool), np.zeros(len(marked), np.int64)
-        for grams, contexts, discounts in levels:
-            seen[ending[-1]] = tokens > 0
-            context, sums = ending[before], contexts.lookup(distinct)
-            # Where the context was never seen, the probability of the order below stands.
-            freed = np.where(sums[0], discounts[1:] @ sums[1:], np.where(seen, discounts[1], 1))
-            distinct, ending = np.unique(mix(distinct[context] + marked), return_inverse=True)
-            (count,) = grams.lookup(distinct)
-            kept, seen = count - discounts[np.minimum(count, 3)], count > 0
-            probability = (kept[ending] + freed[context] * probability) / np.maximum(sums[0], 1)[context]
-
-        base = np.log10((frequency + _BASE_PRIOR) / (tokens + _BASE_PRIOR * (vocabulary + 1)))
-        log_probability = group_sums(np.log10(probability[:-1]), offsets)
-        return struct_array(
-            n_tokens=np.diff(offsets),
-            n_known=group_sums(frequency > 0, offsets),
-            base_score=group_sums(base, offsets),
-            score=log_probability,
-            perplexity=10 ** (-log_probability / np.diff(offsets)),
-        )
-
-    returns = "n_tokens bigint, n_known bigint, base_score double, score double, perplexity double"
-    return with_fields(docs, in_chunks(score, returns, whole_text("text"), limit=_CHUNK_BYTES))
+    spark, tables = docs.sparkSession, model.tables
+    if fit_every_executor(spark, tables):
+        score = partial(_scores, model, search=_whole_tables(spark, tables))
+        return with_fields(docs, in_chunks(score, _SCORES, whole_text("text"), limit=_CHUNK_BYTES))
+
+    def wanted_grams(texts: pa.Array, search: Search) -> Iterator[np.ndarray]:
+        for level in _levels(*_tokens(texts, search)[1:], len(model.orders)):
+            yield from (level.contexts, level.grams)
+
+    def score_chunk(chunk: pa.RecordBatch, search: Search) -> pa.Table:
+        return pa.table({"serial": chunk["serial"], "scores": _scores(model, chunk["text"], search)})
+
+    chunked = ChunkedTexts.of(docs, _CHUNK_BYTES)
+    with Scratch() as scratch, freeing_shuffles(spark):
+        answered = chunked.asked({_WORDS: tables[_WORDS]}, _wanted_words)
+        answered = answered.asked(dict(enumerate(tables[1:], start=1)), wanted_grams)
+        scores = scratch.keep(answered.apply(score_chunk, f"serial bigint, scores struct<{_SCORES}>"))
+    row = F.col("row")
+    for name in scores.schema["scores"].dataType.names:
+        row = row.withField(name, F.col("scores")[name])
+    return chunked.rows.join(scores, "serial").select(row.alias("row")).select("row.*")
+
+
+class _Level(NamedTuple):
+    """The sorted distinct hashes of one order's `contexts` and `grams`, and the place among them of each token's."""
+
+    contexts: np.ndarray
+    grams: np.ndarray
+    context: np.ndarray
+    gram: np.ndarray
+
+
+def _levels(ids: np.ndarray, offsets: np.ndarray, order: int) -> Iterator[_Level]:
+    # One more position holds the n-gram of start marks alone, which is the context of every text's first token.
+    marked, before = np.append(ids, np.uint64(_START_ID)), np.arange(-1, len(ids))
+    before[offsets] = len(ids)
+    grams, gram = np.zeros(1, np.uint64), np.zeros(len(marked), np.int64)
+    for _ in range(order):
+        contexts, context = grams, gram[before]
+        grams, gram = np.unique(mix(contexts[context] + marked), return_inverse=True)
+        yield _Level(contexts, grams, context, gram)
+
+
+def _scores(model: KneserNeyModel, texts: pa.Array, search: Search) -> pa.Array:
+    frequency, ids, offsets = _tokens(texts, search)
+    # The contexts of an order are the n-grams of the order below, which tells whether each was seen.
+    probability, seen = np.full(len(ids) + 1, 1 / (model.vocabulary + 1)), np.zeros(1, bool)
+    for length, (contexts, grams, context, gram) in enumerate(_levels(ids, offsets, len(model.orders)), start=1):
+        discounts, sums = np.array([0, *model.orders[length - 1].discounts]), search(2 * length - 1, contexts)
+        seen[context[-1]] = model.tokens > 0
+        # Where the context was never seen, the probability of the order below stands.
+        freed = np.where(sums[0], discounts[1:] @ sums[1:], np.where(seen, discounts[1], 1))
+        (count,) = search(2 * length, grams)
+        kept, seen = count - discounts[np.minimum(count, 3)], count > 0
+        probability = (kept[gram] + freed[context] * probability) / np.maximum(sums[0], 1)[context]
+
+    base = np.log10((frequency + _BASE_PRIOR) / (model.tokens + _BASE_PRIOR * (model.vocabulary + 1)))
+    log_probability = group_sums(np.log10(probability[:-1]), offsets)
+    return struct_array(
+        n_tokens=np.diff(offsets),
+        n_known=group_sums(frequency > 0, offsets),
+        base_score=group_sums(base, offsets),
+        score=log_probability,
+        perplexity=10 ** (-log_probability / np.diff(offsets)),
+    )

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from snaplens.llm import packed_counts
+from snaplens.llm import kneser_ney, packed_counts, routed_lookup
 from snaplens.llm.kneser_ney import KneserNeyModel, estimate_discounts, fit_kneser_ney, score_perplexity
 from snaplens.llm.queries import language_model_scores
 from snaplens.llm.tables import read_table
@@ -86,6 +86,41 @@ def test_many_shards_reached_in_hops_and_fetched_from_remote_storage(spark, monk
     assert by_id(scored, "score") == pytest.approx(list(map(PlainModel(training, 2).score, texts)))
 
 
+@pytest.fixture
+def routed(monkeypatch):
+    """Make every table too large for an executor, and refuse to open a whole one."""
+    monkeypatch.setattr(routed_lookup, "MAPPED_BYTES", -1)
+    monkeypatch.setattr(kneser_ney, "open_hash_arrays", None)
+
+
+@pytest.mark.parametrize("is_remote", [False, True])
+def test_a_model_that_no_executor_holds_gives_the_same_scores(spark, monkeypatch, routed, is_remote):
+    monkeypatch.setattr(packed_counts, "SHARD_RECORDS", 600)
+    monkeypatch.setattr(kneser_ney, "_CHUNK_BYTES", 500)
+    monkeypatch.setattr(routed_lookup, "CHUNKS_PER_OWNER", 4)
+    if is_remote:
+        monkeypatch.setattr(FileSystem, "mounted_path", lambda *_: None)
+    training = corpus(4, 100)
+    texts = [*corpus(5, 60), *training[:40], prose(Random(3), 5_000)]
+    docs = documents(spark, texts).withColumns({name: F.lit("theirs") for name in ("score", "row", "chunk", "serial")})
+    scored = score_perplexity(docs.union(docs), fit_kneser_ney(documents(spark, training), 3))
+    assert scored.columns == [*docs.columns, "n_tokens", "n_known", "base_score", "perplexity"]
+    plain, rows = PlainModel(training, 3), sorted(scored.collect(), key=lambda row: row.doc_id)
+    assert [row.score for row in rows] == pytest.approx([plain.score(text) for text in texts for _ in range(2)])
+    assert {(row.row, row.chunk, row.serial) for row in rows} == {("theirs",) * 3}
+
+
+def test_routing_with_an_empty_remote_model_and_an_empty_table(spark, monkeypatch, routed):
+    monkeypatch.setattr(FileSystem, "mounted_path", lambda *_: None)
+    model = fit_kneser_ney(documents(spark, []), 1)
+    assert by_id(score_perplexity(documents(spark, ["a b", None]), model), "score") == [0, 0]
+    assert score_perplexity(documents(spark, []), model).collect() == []
+
+
+def test_scoring_an_empty_table(spark):
+    assert score_perplexity(documents(spark, []), fit_kneser_ney(documents(spark, ["a b"]), 1)).collect() == []
+
+
 @pytest.mark.parametrize("training", [[], [None]])
 def test_models_of_next_to_nothing(spark, training):
     scored = score_perplexity(documents(spark, ["a b", None]), fit_kneser_ney(documents(spark, training), 2))
