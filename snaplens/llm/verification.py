@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaplens.llm.shingles import Threshold
+from snaplens.llm.tiled_join import tiled_join
 from snaplens.operators.lookup import Lookup
 from snaplens.sources.scratch import as_table
 
@@ -86,10 +87,10 @@ def _links_past_pivot(members: DataFrame, threshold: Threshold) -> DataFrame:
     anchors = outsiders.groupBy("pivot", "shingle", "outsider_anchor").agg(
         F.expr(f"max({unit} * outsider.remaining - outsider.excess) AS room")
     )
+    met = tiled_join(partners, as_table(anchors), ["pivot", "shingle"])
+    promising = as_table(met.where("anchor <> outsider_anchor AND excess <= room"))
     candidates = (
-        partners.join(as_table(anchors), ["pivot", "shingle"])
-        .where("anchor <> outsider_anchor AND excess <= room")
-        .join(outsiders, ["pivot", "shingle", "outsider_anchor"])
+        tiled_join(promising, outsiders, ["pivot", "shingle", "outsider_anchor"])
         .where(f"excess + outsider.excess <= {unit} * least(remaining, outsider.remaining)")
         .groupBy(F.least("node", "outsider.node").alias("a"), F.greatest("node", "outsider.node").alias("b"))
         .agg(F.min("pivot").alias("pivot"))

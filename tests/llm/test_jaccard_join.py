@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from snaplens.llm import statements
+from snaplens.llm import statements, tiled_join
 from snaplens.llm.jaccard_join import drop_near_duplicates, similar_groups
 from snaplens.llm.partition_index import Bands, probed_postings
 from snaplens.llm.queries import near_duplicate_groups
@@ -78,7 +78,29 @@ def test_groups_equal_those_of_all_pairs(spark, width, similarity):
     assert_rows(similar_groups(documents(spark, texts), width, similarity), plain_groups(texts, width, similarity))
 
 
-def test_groups_are_the_same_when_nothing_can_be_broadcast(spark, salted_joins):
+def test_the_pairs_of_a_crowded_key_are_shared_among_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tiled_join, "BAND_ROWS", 20)
+    left = spark.range(600).selectExpr("if(id < 300, 0, id) AS key", "id AS one")
+    right = spark.range(100, 500).selectExpr("if(id < 300, 0, id) AS key", "id AS other")
+    pairs = tiled_join.tiled_join(left, right, ["key"]).withColumn("task", F.spark_partition_id()).toPandas()
+    expected = [*itertools.product(range(300), range(100, 300)), *((n, n) for n in range(300, 500))]
+    assert sorted(zip(pairs.one, pairs.other, strict=True)) == expected
+    assert pairs.task.value_counts().max() < len(pairs) / 4
+
+
+def test_a_very_long_near_copy(spark):
+    random = Random(9)
+    texts = [base := prose(random, 40_000), edited(random, base, 200), edited(random, base, 4_000)]
+    assert [group for _, _, group, _ in plain_groups(texts, 5, 0.8)] == [0, 0, 2]
+    assert_rows(similar_groups(documents(spark, texts)), plain_groups(texts, 5, 0.8))
+
+
+def test_an_empty_table_has_no_groups(spark):
+    assert similar_groups(documents(spark, [])).collect() == []
+
+
+def test_groups_are_the_same_when_nothing_can_be_broadcast(spark, salted_joins, monkeypatch):
+    monkeypatch.setattr(tiled_join, "BAND_ROWS", 3)
     texts = families(5)
     assert_rows(similar_groups(documents(spark, texts)), plain_groups(texts, 5, 0.8))
 
