@@ -62,6 +62,32 @@ def run_slices(values: np.ndarray) -> list[slice]:
     return list(map(slice, starts, [*starts[1:], len(values)]))
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned 64-bit hashes in order, and where each stood.
+
+    Sorting values is several times faster than sorting places by them, so each place rides in the low bits of its
+    hash. The few hashes that differ only in those bits are put right afterwards.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    packed = hashes & ~low
+    packed |= np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    packed &= low
+    ordered = hashes.take(places := packed.view(np.int64))
+    if (ordered[1:] >= ordered[:-1]).all():
+        return ordered, places
+    mended = np.argsort(ordered, kind="stable")
+    return ordered[mended], places[mended]
+
+
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct hashes, and the place of each given one among them."""
+    ordered, places = sort_hashes(hashes)
+    heads, inverse = run_heads(ordered), np.empty_like(places)
+    inverse[places] = np.cumsum(heads) - 1
+    return ordered.compress(heads), inverse
+
+
 def distinct_per_group(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct values of each group, and their offsets."""
     values = values.copy()

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplens.llm.arrays import group_sums, mix, ranges
+from snaplens.llm.arrays import distinct_hashes, group_sums, mix, ranges
 from snaplens.llm.batches import chunks, in_chunks, struct_array, whole_text, with_fields
 from snaplens.llm.hash_arrays import StoredArrays, open_hash_arrays, write_hash_arrays
 from snaplens.llm.packed_counts import BLOCKS, Source, Summing, as_blocks, from_blocks, key_hashes, shard_of
@@ -133,13 +133,13 @@ def _whole_tables(spark: SparkSession, tables: list[StoredArrays]) -> Search:
 
 
 def _wanted_words(texts: pa.Array, _: Search) -> list[np.ndarray]:
-    return [np.unique(key_hashes(_token_hashes(texts)[0][None]))]
+    return [distinct_hashes(key_hashes(_token_hashes(texts)[0][None]))[0]]
 
 
 def _tokens(texts: pa.Array, search: Search) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The training count and the id of every token, both 0 if it is unknown, and the offsets of the texts."""
     hashes, offsets = _token_hashes(texts)
-    distinct, inverse = np.unique(key_hashes(hashes[None]), return_inverse=True)
+    distinct, inverse = distinct_hashes(key_hashes(hashes[None]))
     frequency, ids = search(_WORDS, distinct).take(inverse, axis=1)
     return frequency, ids.view(np.uint64), offsets
 
@@ -280,7 +280,7 @@ def _levels(ids: np.ndarray, offsets: np.ndarray, order: int) -> Iterator[_Level
     grams, gram = np.zeros(1, np.uint64), np.zeros(len(marked), np.int64)
     for _ in range(order):
         contexts, context = grams, gram[before]
-        grams, gram = np.unique(mix(contexts[context] + marked), return_inverse=True)
+        grams, gram = distinct_hashes(mix(contexts[context] + marked))
         yield _Level(contexts, grams, context, gram)
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from snaplens.llm.arrays import mix, run_heads, run_slices
+from snaplens.llm.arrays import mix, run_heads, run_slices, sort_hashes
 
 Source = Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]]
 
@@ -89,13 +89,14 @@ class Summing:
     def combine(self, parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """The sorted hashes of the distinct keys, and for each the sums of the other fields. Empties the list."""
         records = _taken_from(parts)
-        hashes = key_hashes(records[: self.keys])
-        order = np.argsort(hashes)
-        heads = np.flatnonzero(run_heads(hashes := hashes[order]))
-        fields = [field[order[heads]] for field in records[: self.keys]]
-        fields += [np.add.reduceat(field[order], heads, dtype=np.uint64) for field in records[self.keys :]]
+        hashes, order = sort_hashes(key_hashes(records[: self.keys]))
+        lasts = np.flatnonzero(np.roll(run_heads(hashes), -1))
+        fields = list(records[: self.keys].take(order[lasts], axis=1))
+        # Most keys have one record, and then differences of running sums are much faster than a sum for each.
+        for field in records[self.keys :]:
+            fields.append(np.diff(np.cumsum(field.take(order), dtype=np.uint64)[lasts], prepend=np.uint64(0)))
         del records, order
-        return hashes[heads], np.array(fields, np.min_scalar_type(max(field.max(initial=0) for field in fields)))
+        return hashes[lasts], np.array(fields, np.min_scalar_type(max(field.max(initial=0) for field in fields)))
 
     def gather(self, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         """The records of all blocks as one set. It is summed whenever it has doubled, which bounds its size."""
