@@ -1,9 +1,9 @@
 """Packing documents into training sequences without changing their order.
 
 The documents form one stream of tokens, which dynamic programming cuts into windows. A window costs its padding, plus
-a penalty if it ends inside a document: a small one at the end of a sentence, a large one anywhere else. The stream is
-divided into *runs* of a few megabytes, each of which one task solves exactly, so the result does not depend on how the
-input is partitioned.
+a penalty if it ends inside a document: a small one at the end of a sentence, a large one anywhere else. A window whose
+length is a power of two is not padded. The stream is divided into *runs* of a few megabytes, each of which one task
+solves exactly, so the result does not depend on how the input is partitioned.
 """
 
 from collections import deque
@@ -42,8 +42,9 @@ _OVERFULL = 2
 class Packing:
     """The length of a sequence, the id that ends each document, and the penalties for cuts, in tokens of padding.
 
-    Inside a sentence, a cut is possible every `forced_step` tokens. A run has about `run_bytes` of text; its last
-    window may be part empty, which adds 0.1% of padding at the defaults.
+    Inside a sentence, a cut is possible every `forced_step` tokens. A window that needs no padding because it is a
+    smaller power of two costs at most `short_penalty`, which keeps the stream from crumbling into tiny sequences. A run
+    has about `run_bytes` of text, and no window spans two runs.
     """
 
     capacity: int = 4096
@@ -52,21 +53,41 @@ class Packing:
     forced_penalty: int = 160
     forced_step: int = 64
     run_bytes: int = 6 << 20
+    short_penalty: int = 512
 
 
-def choose_cuts(positions: list[int], penalties: list[int], capacity: int) -> list[int]:
-    """The cheapest cuts from the first position to the last, at most `capacity` apart, in linear time.
+def _unpadded_windows(positions: list[int], capacity: int) -> list[tuple[int, int]]:
+    """The (last, first) indices of all positions that lie a power of two apart, below the capacity. Latest first."""
+    places, windows = np.array(positions), []
+    for exponent in range((capacity - 1).bit_length()):
+        first = np.searchsorted(places, places - 2**exponent)
+        last = np.flatnonzero(places - places[first] == 2**exponent)
+        windows += zip(last.tolist(), first[last].tolist(), strict=True)
+    return sorted(windows, reverse=True)
+
+
+def choose_cuts(
+    positions: list[int], penalties: list[int], capacity: int, short_penalty: int = Packing.short_penalty
+) -> list[int]:
+    """The cheapest cuts from the first position to the last, at most `capacity` apart.
 
     Ending a window at j after one that ended at i costs `capacity - (positions[j] - positions[i]) + penalties[j]`. So
-    the best i in reach is that with the least cost plus position, which a monotone queue keeps at its front.
+    the best i in reach is that with the least cost plus position, which a monotone queue keeps at its front. The few i
+    that lie a power of two before j are tried as well, with `short_penalty` in place of the padding.
     """
-    previous = [0] * len(positions)
-    queue = deque([(positions[0], 0)])
+    previous, costs = [0] * len(positions), [0] * len(positions)
+    queue, unpadded = deque([(positions[0], 0)]), _unpadded_windows(positions, capacity)
     for cut in range(1, len(positions)):
         while positions[queue[0][1]] < positions[cut] - capacity:
             queue.popleft()
         best, previous[cut] = queue[0]
-        cost_plus_position = best + capacity + penalties[cut]
+        cost = best + capacity - positions[cut]
+        while unpadded and unpadded[-1][0] == cut:
+            _, first = unpadded.pop()
+            if costs[first] + short_penalty < cost:
+                cost, previous[cut] = costs[first] + short_penalty, first
+        costs[cut] = cost + penalties[cut]
+        cost_plus_position = costs[cut] + positions[cut]
         while queue and queue[-1][0] >= cost_plus_position:
             queue.pop()
         queue.append((cost_plus_position, cut))
@@ -85,7 +106,8 @@ def pack_documents(docs: DataFrame, tokenizer: WordTokenizer, settings: Packing
     ids ascend with the doc_id, with gaps.
 
     Every row is packed, repeated or not; rows that share an id are ordered by their text, and a row without one takes
-    the hash of its text as its place. A null or empty text has just the end id. Other columns are ignored.
+    the hash of its text as its place. A null or empty text has just the end id, and a very long one fills as many
+    sequences as it needs. An empty table gives no pieces. Other columns are ignored, whatever their names.
     """
     rows = (
         docs.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text"))
@@ -149,7 +171,8 @@ def possible_cuts(documents: np.ndarray, sentences: np.ndarray, settings: Packin
 
 def _pieces(rows: pa.RecordBatch, first_sequence: int, tokenizer: WordTokenizer, settings: Packing) -> pa.RecordBatch:
     ids, documents, sentences = tokenizer.encode(rows["text"], settings.end_id)
-    cuts = np.array(choose_cuts(*possible_cuts(documents, sentences, settings), settings.capacity))
+    positions, penalties = possible_cuts(documents, sentences, settings)
+    cuts = np.array(choose_cuts(positions, penalties, settings.capacity, settings.short_penalty))
     edges = np.union1d(documents, cuts)
     document, window = (np.searchsorted(bounds, edges[:-1], "right") - 1 for bounds in (documents, cuts))
     return pa.record_batch(
