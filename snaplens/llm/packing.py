@@ -6,6 +6,7 @@ length is a power of two is not padded. The stream is divided into *runs* of a f
 solves exactly, so the result does not depend on how the input is partitioned.
 """
 
+from bisect import bisect_left
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -56,14 +57,12 @@ class Packing:
     short_penalty: int = 512
 
 
-def _unpadded_windows(positions: list[int], capacity: int) -> list[tuple[int, int]]:
-    """The (last, first) indices of all positions that lie a power of two apart, below the capacity. Latest first."""
-    places, windows = np.array(positions), []
+def _unpadded_lengths(positions: list[int], capacity: int) -> list[int]:
+    """For each position, the sum of the powers of two below the capacity at which another lies before it."""
+    places, lengths = np.array(positions), np.zeros(len(positions), np.int64)
     for exponent in range((capacity - 1).bit_length()):
-        first = np.searchsorted(places, places - 2**exponent)
-        last = np.flatnonzero(places - places[first] == 2**exponent)
-        windows += zip(last.tolist(), first[last].tolist(), strict=True)
-    return sorted(windows, reverse=True)
+        lengths[np.isin(places - 2**exponent, places, kind="table")] += 2**exponent
+    return lengths.tolist()
 
 
 def choose_cuts(
@@ -76,14 +75,16 @@ def choose_cuts(
     that lie a power of two before j are tried as well, with `short_penalty` in place of the padding.
     """
     previous, costs = [0] * len(positions), [0] * len(positions)
-    queue, unpadded = deque([(positions[0], 0)]), _unpadded_windows(positions, capacity)
+    queue, unpadded = deque([(positions[0], 0)]), _unpadded_lengths(positions, capacity)
     for cut in range(1, len(positions)):
         while positions[queue[0][1]] < positions[cut] - capacity:
             queue.popleft()
         best, previous[cut] = queue[0]
-        cost = best + capacity - positions[cut]
-        while unpadded and unpadded[-1][0] == cut:
-            _, first = unpadded.pop()
+        cost, lengths = best + capacity - positions[cut], unpadded[cut]
+        while lengths:
+            longest = 2 ** (lengths.bit_length() - 1)
+            lengths -= longest
+            first = bisect_left(positions, positions[cut] - longest, max(cut - longest, 0), cut)
             if costs[first] + short_penalty < cost:
                 cost, previous[cut] = costs[first] + short_penalty, first
         costs[cut] = cost + penalties[cut]
