@@ -105,7 +105,10 @@ def fingerprint_texts(docs: DataFrame, **versions: Column | str) -> DataFrame:
 
     A comparison holds the other's `fingerprint`, the `common_prefix` and `common_suffix`, between which any edits lie,
     and `likeness`: the share of the longer text that these two cover, 1 for equal texts. Equal texts have equal
-    digests. Columns that have the names of the new ones are replaced.
+    digests. Likeness locates one edited stretch: texts that differ at both ends have none, whatever lies between.
+
+    Every row stays, repeated or not, and an empty table stays empty. A null text is empty and a long one is read whole.
+    Columns that have the names of the new ones are replaced.
     """
     powers, names = Powers(), list(versions)
 

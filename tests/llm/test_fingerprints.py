@@ -23,6 +23,13 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents
 TEXT = st.text("ab\x00😀", max_size=12)
 
 
+def plain_likeness(one, two):
+    """The share of the longer text that goes when the common start, and then the common end, are stripped."""
+    start = len(commonprefix([one, two]))
+    end = len(commonprefix([one[start:][::-1], two[start:][::-1]]))
+    return (start + end) / max(len(one), len(two)) if one or two else 1.0
+
+
 @given(st.lists(st.tuples(TEXT, TEXT, TEXT, TEXT), min_size=1, max_size=5))
 @settings(deadline=None)
 def test_extensions_equal_the_common_prefix_and_suffix(parts):
@@ -31,6 +38,7 @@ def test_extensions_equal_the_common_prefix_and_suffix(parts):
     for (one, two), found, digest in zip(pairs, left.compared_with(right).to_pylist(), left.digests(), strict=True):
         assert found["common_prefix"] == len(commonprefix([one, two]))
         assert found["common_suffix"] == len(commonprefix([one[::-1], two[::-1]]))
+        assert found["likeness"] == plain_likeness(one, two)
         assert (found["likeness"] == 1) == (found["fingerprint"] == digest.as_py()) == (one == two)
 
 
@@ -64,3 +72,9 @@ def test_odd_rows_long_texts_and_clashing_columns(spark):
     assert set(by_id(compared, "same.likeness")) == {1.0}
     assert by_id(compared, "changed")[-1][1:] == (1_500_000, 499_999, 1 - 1 / 2_000_000)
     assert fingerprint_texts(documents(spark, [])).isEmpty()
+
+
+def test_repeated_rows_all_stay_with_the_same_likeness(spark):
+    pairs = [("same start", "same stop"), ("same start", "same stop"), ("xmiddlex", "ymiddley"), (None, None)]
+    rows = fingerprint_texts(spark.createDataFrame(pairs, "text string, other string"), near="other").collect()
+    assert [row.near.likeness for row in rows] == [0.7, 0.7, 0.0, 1.0]
