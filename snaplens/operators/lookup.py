@@ -41,19 +41,27 @@ class Lookup:
         """The same lookup with some of its columns, perhaps under other names."""
         return replace(self, table=self.table.selectExpr(*expressions))
 
-    def attach(self, rows: DataFrame, keys: Sequence[str], how: str = "inner", load: Column | None = None) -> DataFrame:
+    def attach(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        how: str = "inner",
+        load: Column | None = None,
+        counted: DataFrame | None = None,
+    ) -> DataFrame:
         """Join `rows` to the table (inner, left, left_semi or left_anti) without sending a hot key to one task.
 
         A small table is broadcast. Otherwise the rows of crowded keys are salted, and the table's rows for those keys
         are repeated once per salt. Finding these keys costs a pass over `rows`, unless the table itself can tell, as
-        `load`, how many rows each key has.
+        `load`, how many rows each key has. The pass reads `counted` instead, if that has the same keys for less work.
         """
         keys = list(keys)
         if self.is_small:
             return rows.join(F.broadcast(self.table), keys, how)
 
         key = F.xxhash64(*keys).alias("_key")
-        loads = rows.groupBy(key).count() if load is None else self.table.select(key, load.alias("count"))
+        counted = rows if counted is None else counted
+        loads = counted.groupBy(key).count() if load is None else self.table.select(key, load.alias("count"))
         # A key that misses this list holds less than one part in LOCAL_ROWS of the rows, and is joined unsalted.
         crowded = loads.where(f"count > {ROWS_PER_PART}").orderBy(F.desc("count")).limit(LOCAL_ROWS).collect()
         if not crowded:

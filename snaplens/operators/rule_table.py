@@ -1,24 +1,31 @@
-"""Matching a table of rules of any size. The rules stay on the cluster, and the plan does not grow with them.
+"""Matching a table of rules of any size. The table stays on the cluster, and the size of the plan is bounded.
 
 Rules meet the *distinct* cells of their target column, and only those that could match. A rule is filed under a rare
 trigram of each text that its pattern requires, a cell is looked up by its own trigrams, and the pattern runs on what
 that join leaves. A pattern that requires no three letters in a row is tried on every distinct cell of its column.
+
+The hits return to the rows column by column. Rows are shuffled only for a column that has both too many matching
+cells to broadcast and too many rules to try where the rows are.
 """
 
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaplens.functions.literals import folded, required_texts_of
 from snaplens.functions.rules import RULE_TARGETS
-from snaplens.functions.text import SEARCH_FLAGS, trimmed
+from snaplens.functions.text import SEARCH_FLAGS, trimmed, trimmed_or_null
 from snaplens.operators.lookup import Lookup
 from snaplens.operators.ordered import top_rows
 
 _HIT = "(rule_set, rule_order, rule_id, rule_label)"
 _HITS = "array<struct<rule_set: string, rule_order: int, rule_id: bigint, rule_label: string>>"
+_NO_HITS = f"CAST(array() AS {_HITS})"
+
+# The most rules of one column that are ever tried on each row.
+RULES_PER_ROW = 32
 
 # Of a row's `hits`, the first of each rule set.
 WINNERS = "filter(hits, (hit, place) -> NOT hit.rule_set <=> get(hits, place - 1).rule_set)"
@@ -77,10 +84,27 @@ class RuleTable:
 
     def with_hits(self, rows: DataFrame, matches: Lookup | None = None) -> DataFrame:
         """Add `hits`, the rules that match a row, as sorted (rule_set, rule_order, rule_id, rule_label)."""
-        matches, parts = matches or self.matches(rows), [F.expr(f"CAST(array() AS {_HITS})")]
-        joined = rows
+        matches, parts, lookups = matches or self.matches(rows), [F.expr(_NO_HITS)], {}
         for target in self.targets:
-            own = replace(matches, table=matches.table.where(F.col("target_column") == target))
-            joined = own.select(f"cell AS {target}", f"hits AS _{target}").attach(joined, [target], "left")
-            parts.append(F.coalesce(f"_{target}", parts[0]))
+            own = matches.table.where(F.col("target_column") == target)
+            own = own.selectExpr(f"cell AS {target}", f"hits AS _{target}")
+            cells = replace(matches, table=own) if matches.is_small else Lookup.of(own)
+            if not cells.is_small and (tried := self._tried_in_place(target)):
+                parts += tried
+            else:
+                lookups[target] = cells
+                parts.append(F.coalesce(f"_{target}", parts[0]))
+        joined = rows
+        # Shuffles come first, so that they do not carry the hits that are broadcast.
+        for target in sorted(lookups, key=lambda target: lookups[target].is_small):
+            joined = lookups[target].attach(joined, [target], "left", counted=rows)
         return joined.select(*rows.columns, F.sort_array(F.concat(*parts)).alias("hits"))
+
+    def _tried_in_place(self, target: str) -> list[Column]:
+        """For each rule of a column, an array with its hit if it matches the row. Empty beyond `RULES_PER_ROW`."""
+        own = self.index.table.where(F.col("target_column") == target).select("pattern", "hit").distinct()
+        if len(rules := own.take(RULES_PER_ROW + 1)) > RULES_PER_ROW:
+            return []
+        text = trimmed_or_null(target)
+        hits = [(F.lit(pattern), F.array(F.struct(*map(F.lit, hit))).cast(_HITS)) for pattern, hit in rules]
+        return [F.when(F.rlike(text, pattern), hit).otherwise(F.expr(_NO_HITS)) for pattern, hit in hits]
