@@ -3,11 +3,9 @@
 A release holds the files that it wrote, and `outputs`, the log of all current ones. The log finds each by feed_id and
 output_path, and gives its csv_path, the time of the input that it reflects, and the release that stores it.
 `damaged` lists the source files that would not decode. A repair is planned from these two, the names and times of the
-source files, and a listing of the store. It then decodes only the files that it needs, and none if the store is sound.
+source files, and a look at the store. It then decodes only the files that it needs, and none if the store is sound.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,8 +47,9 @@ def repair(raw_files: DataFrame, workspace: Workspace) -> Release:
     An output is stale if its input is newer or was just written. That of a cohort is the converted file.
     """
     previous = workspace["working_files"].require("store of working files")
-    present, damaged = csv_files.stored_tables(workspace.spark, previous.folders("csv")), previous.read("damaged")
-    held = previous.read("outputs").join(present, "csv_path", "left_semi").drop("is_cohort", "action")
+    logged, damaged = previous.read("outputs"), previous.read("damaged")
+    present = csv_files.present_tables(logged, previous.folders("csv"))
+    held = logged.join(present, "csv_path", "left_semi").drop("is_cohort", "action")
     converted = "FILTER (WHERE NOT is_cohort)"
     state = materialize(_wanted(raw_files).join(damaged, "file_id", "left_anti").join(held, _OUTPUT, "left"))
     inputs = state.groupBy("feed_id", "source_csv").agg(
@@ -108,13 +107,8 @@ def _publish(raw_files: DataFrame, plan: DataFrame, damaged: DataFrame, workspac
 
 def measure_outputs(release: Release) -> DataFrame:
     """Read every current output back, and count its rows and the filled cells of the source's own columns."""
-    read = [
-        csv_files.read_tables(release.series.spark, root, "feed_id bigint, output_path string")
-        .groupBy("feed_id", F.col("output_path").alias("folder"), F.lit(number).alias("stored_in"))
-        .agg(F.count("*").alias("row_count"), F.expr("sum(size(array_compact(cells))) AS cells"))
-        for number, root in zip(release.parts("csv"), release.folders("csv"), strict=True)
-    ]
-    outputs = release.read("outputs").drop("row_count").withColumn("folder", csv_files.folder_name("output_path"))
-    measured = outputs.join(reduce(DataFrame.union, read), ["feed_id", "folder", "stored_in"], "left").fillna(0)
-    own_cells = f"cells - if(is_cohort, {_PROVENANCE_CELLS} * row_count, 0) AS filled_cells"
+    outputs = release.read("outputs").drop("row_count")
+    sizes = csv_files.measure_tables(outputs, release.folders("csv"), "feed_id bigint, output_path string")
+    measured = outputs.join(sizes, "csv_path", "left").fillna(0)
+    own_cells = f"filled_cells - if(is_cohort, {_PROVENANCE_CELLS} * row_count, 0) AS filled_cells"
     return measured.selectExpr(*_OUTPUT, "action", "row_count", own_cells)

@@ -6,6 +6,10 @@ are. On every kind of storage a table becomes the folder `width=N/<key>=<value>/
 
 Every line carries its own sort key up to the writer. Spark does not see an order through `explode`, and would sort
 once more by the folder alone, which shuffles the lines of a file as soon as that sort spills.
+
+On a mounted disk Hadoop may start a process for each file and folder that it makes, and the application moves them into
+place and lists them one by one. Tables that come by the thousand are therefore written, looked for and read back there
+by the tasks themselves, with the same layout and the same bytes.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplens.session import concurrently
+from snaplens.sources import mounted_files
 from snaplens.sources.file_system import FileSystem
 from snaplens.sources.raw_files import with_records
 from snaplens.sources.scratch import local_copy, materialize, store
@@ -32,9 +37,16 @@ _NO_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs
 _ESCAPED_CHARACTER = r"""[\p{Cntrl}"#%'*/:=?\\{\[\]^]"""
 _MAX_NAME_BYTES = 240
 _BLOCKS_PER_TASK = 1_000
+_FILES_PER_TASK = 5_000
 # Each task starts monotonically_increasing_id at a multiple of this.
 _ROWS_PER_TASK = 1 << 33
 
+# The lines of a block as `CSV_WRITE_OPTIONS` has them written, after the header if the block opens its file.
+_BLOCK_TEXT = r"""array_join(transform(
+    if(first_row_no = 0, array_prepend(rows, header), rows),
+    cells -> '"' || array_join(transform(cells, cell -> replace(cell, '"', '""')), '","', '') || '"\n'
+), '')"""
+
 
 def _escaped(name: Column) -> Column:
     def spell(character: Column) -> Column:
@@ -77,7 +89,22 @@ def write_whole_files(blocks: DataFrame, root: str, keys: Sequence[str]) -> None
     def lines(some: DataFrame, tasks: int) -> DataFrame:
         return with_records(some.repartition(tasks, *keys)).sortWithinPartitions(*keys, "record_no")
 
-    _write_by_width(blocks, blocks, root, keys, lines)
+    if mounted := FileSystem(blocks.sparkSession, root).mounted_path(root):
+        _write_from_tasks(blocks, mounted, keys)
+    else:
+        _write_by_width(blocks, blocks, root, keys, lines)
+
+
+def _tasks_for(files: DataFrame) -> int:
+    return max(files.sparkSession.sparkContext.defaultParallelism, files.count() // _FILES_PER_TASK)
+
+
+def _write_from_tasks(blocks: DataFrame, root: str, keys: Sequence[str]) -> None:
+    text = F.expr(_BLOCK_TEXT).cast("binary")
+    pieces = blocks.select(table_path(root, keys).alias("folder"), "first_row_no", text.alias("text"))
+    tasks = max(_tasks_for(blocks.where("first_row_no = 0")), pieces.rdd.getNumPartitions())
+    ordered = pieces.repartition(tasks, "folder").sortWithinPartitions("folder", "first_row_no")
+    ordered.mapInArrow(partial(mounted_files.write_batches, root=root), "files bigint").collect()
 
 
 def laid_out(rows: DataFrame, columns: Sequence[str], layouts: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -151,6 +178,46 @@ def stored_tables(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
     return reduce(DataFrame.union, found, spark.sql("SELECT 0L AS file_id, '' AS csv_path WHERE false"))
 
 
+def _with_mounted_folders(tables: DataFrame, roots: Sequence[str]) -> DataFrame | None:
+    """Each csv_path once, dealt out to tasks, with its `folder` on the disk. None if a root is on other storage."""
+    mounted = {root: FileSystem(tables.sparkSession, root).mounted_path(root) for root in roots}
+    if not all(mounted.values()):
+        return None
+    path = F.col("csv_path")
+    folders = [
+        F.when(path.startswith(f"{root}/"), F.concat(F.lit(folder), F.substr(path, F.lit(len(root) + 1))))
+        for root, folder in mounted.items()
+    ]
+    paths = tables.select(path).repartition(_tasks_for(tables), path).distinct()
+    return paths.withColumn("folder", F.coalesce(*folders))
+
+
+def present_tables(tables: DataFrame, roots: Sequence[str]) -> DataFrame:
+    """A list that has the csv_path of one of these tables if, and only if, it is still stored under the roots."""
+    if (located := _with_mounted_folders(tables, roots)) is None:
+        return stored_tables(tables.sparkSession, roots).select("csv_path")
+    return located.mapInArrow(mounted_files.find_batches, "csv_path string")
+
+
+def measure_tables(tables: DataFrame, roots: Sequence[str], keys: str) -> DataFrame:
+    """Read tables back, and give each csv_path its row_count and filled_cells. One without rows may be left out.
+
+    `tables` has the csv_path and the keys of each, which are given as a schema.
+    """
+    if (located := _with_mounted_folders(tables, roots)) is not None:
+        schema = "csv_path string, row_count bigint, filled_cells bigint"
+        return located.mapInArrow(mounted_files.measure_batches, schema)
+
+    def measure(root: str) -> DataFrame:
+        rows = read_tables(tables.sparkSession, root, keys)
+        names = rows.drop("cells").columns
+        counts = F.expr("count(*) AS row_count"), F.expr("sum(size(array_compact(cells))) AS filled_cells")
+        own = tables.where(F.col("csv_path").startswith(f"{root}/")).withColumn(names[-1], folder_name(names[-1]))
+        return own.select("csv_path", *names).distinct().join(rows.groupBy(*names).agg(*counts), names).drop(*names)
+
+    return reduce(DataFrame.union, map(measure, roots))
+
+
 def read_tables(spark: SparkSession, root: str, keys: str) -> DataFrame:
     """The keys, which are given as a schema, and the `cells` of all rows under a root, filled up with nulls."""
     if not (widths := _widths(spark, root)):

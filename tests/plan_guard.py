@@ -8,6 +8,7 @@ from contextvars import ContextVar
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
+from snaplens.sources import csv_files
 from tests.comparing import physical_plan
 
 _FAULTS = {
@@ -48,3 +49,12 @@ def plan_faults() -> Iterator[dict[str, str]]:
         yield found
     finally:
         _found.reset(token)
+
+
+@contextmanager
+def no_file_by_file_steps() -> Iterator[None]:
+    """Fail on the steps in which the application itself commits or lists every CSV file."""
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("_write_by_width", "stored_tables", "read_tables"):
+            patch.setattr(csv_files, name, lambda *_: pytest.fail("The application handles the files one by one"))
+        yield
