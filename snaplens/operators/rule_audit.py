@@ -10,6 +10,7 @@ from snaplens.functions.rules import RulePack
 from snaplens.functions.text import trimmed
 from snaplens.operators.counting import count_systems, fill_series
 from snaplens.operators.ordered import top_rows
+from snaplens.operators.repeats import first_listings
 from snaplens.operators.rule_table import WINNERS, RuleTable
 from snaplens.panel import Panel
 from snaplens.sources.scratch import as_table
@@ -40,8 +41,9 @@ def _distinct_cells(
 def label_counts(panel: Panel, rules: RuleTable) -> DataFrame:
     """Systems per edition and label of every rule set, zeros included. Unlabelled systems are not counted."""
     label = ["rule_set", "rule_label"]
-    labelled = rules.with_hits(as_table(count_systems(panel, *rules.targets))).selectExpr("*", f"inline({WINNERS})")
-    counts = labelled.groupBy(*panel.edition, *label).agg(F.sum("server_count").alias("server_count"))
+    systems = first_listings(panel, *rules.targets)
+    labelled = rules.with_hits(systems.rows).selectExpr("*", f"inline({WINNERS})")
+    counts = count_systems(systems.with_rows(labelled), *label)
     series = rules.rules.select(*label).distinct()
     if panel.scope:
         # Every series has a row for every label, so this product is no larger than the result.
