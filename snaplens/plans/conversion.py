@@ -11,7 +11,7 @@ from snaplens.panel import Panel
 from snaplens.plans.workspace import Workspace
 from snaplens.plans.year_phase import require_year_column
 from snaplens.session import concurrently
-from snaplens.sources.csv_files import stored_tables, table_path, with_width, write_whole_files
+from snaplens.sources.csv_files import present_tables, table_path, with_width, write_whole_files
 from snaplens.sources.raw_files import READABLE_FORMATS, decode, source_files
 from snaplens.sources.releases import Release
 from snaplens.sources.scratch import materialize
@@ -78,7 +78,7 @@ def convert(raw_files: DataFrame, workspace: Workspace, force: bool = False, csv
     unchanged, kept = None, []
     if previous and previous.has_facts(csv_copies=csv_copies) and previous.is_intact("files"):
         logged = previous.read("files")
-        present = stored_tables(workspace.spark, previous.folders("csv"))
+        present = present_tables(logged, previous.folders("csv"))
         lost = logged.where("csv_path IS NOT NULL").join(present, "csv_path", "left_anti")
         lost = lost.unionByName(_with_lost_blocks(previous))
         unchanged = materialize(logged.join(pending, _VERSION, "left_semi").join(lost, "file_id", "left_anti"))

@@ -15,6 +15,7 @@ from snaplens.plans.conversion import convert, converted_blocks, require_whole_c
 from snaplens.plans.year_phase import build_year_tables
 from tests.builders import amd, day, intel, panel_of, raw_file, table
 from tests.comparing import assert_rows
+from tests.plan_guard import no_file_by_file_steps
 
 WINDOW = YearWindow(2026)
 
@@ -109,3 +110,12 @@ def test_a_repair_decodes_only_the_files_that_it_rewrites(spark, workspace, monk
     assert decoded == [[1], [2, 3]]
     assert_rows(again.read("outputs").select("action"), [("kept",)] * 4)
     assert_rows(again.read("manifest"), [(1, "a.csv", "a_amd.csv", 1), (1, "b.csv", "b_amd.csv", 1)])
+
+
+def test_tasks_write_converted_files_and_notice_a_lost_one(spark, workspace):
+    files = table(spark, "raw_files", [raw_file(1, "a.csv", b"x\n1"), raw_file(2, "b.csv", b"x,y\n2,")])
+    with no_file_by_file_steps():
+        lose(Path(convert(files, workspace).path("csv"), "width=2"))
+        log = convert(files, workspace).read("files").collect()
+    stored = [(row.stored_in, path.read_text()) for row in log for path in Path(row.csv_path).iterdir()]
+    assert_rows(stored, [(1, '"x"\n"1"\n'), (2, '"x","y"\n"2",""\n')])
