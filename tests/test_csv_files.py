@@ -18,6 +18,7 @@ from snaplens.sources.scratch import as_table, local_copy
 from snaplens.sources.tables import CELL_COLUMNS
 from tests.builders import amd, delimited, edition, intel, panel_of, raw_file, read_csv_file, table
 from tests.comparing import assert_rows
+from tests.plan_guard import no_file_by_file_steps
 
 NAMES = [f"n{number * 7919 % 1500}" for number in range(1500)]
 
@@ -115,3 +116,15 @@ def test_result_files_have_each_editions_columns_and_are_replaced_as_a_whole(spa
     files = result_files(later, workspace, anchor_year=2040)
     sizes = {"latest_systems": 1, "edition_build_year_counts": 1, "edition_transitions": 1}
     assert {label: len(content) for label, content in files.items()} == {f"cohort/{old}": 2, "manifest": 2, **sizes}
+
+
+def test_tasks_write_each_cohort_file_whole_from_many_batches(spark, workspace):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    header, rows = ["Name", "Processor Generation"], [[name, "AMD"] for name in NAMES[:50]]
+    files = [raw_file(1, "a.csv", delimited([header, *rows])), raw_file(2, "b.csv", delimited([header, ["n", "Xeon"]]))]
+    with no_file_by_file_steps():
+        manifest = export_cohort_files(table(session, "raw_files", files), workspace).read("manifest").collect()
+    header += ["source_file", "source_list"]
+    expected = {"a_amd.csv": [header, *[[*row, "a.csv", "a"] for row in rows]], "b_amd.csv": [header]}
+    assert {row.amd_csv: only_file(row.csv_path) for row in manifest} == expected
