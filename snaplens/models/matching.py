@@ -31,10 +31,12 @@ SIGNATURES = (
     FIELDS,
 )
 MATCH_THRESHOLD = 0.5
+# A signature with a larger share of all sightings is condensed by many tasks before it goes to one.
+_CROWDED_SHARE = 0.001
 
 # A field that is missing on either side neither agrees nor differs.
 _EVIDENCE = {
-    f"{field}_{verdict}": f"({field} {test} other.{field}) IS TRUE"
+    f"{field}_{verdict}": f"({field} {test} if(is_alike, {field}, other_{field})) IS TRUE"
     for field in FIELDS
     for verdict, test in (("agrees", "="), ("differs", "<>"))
 }
@@ -46,8 +48,8 @@ def match_systems(panel: Panel) -> Scored:
     resolved_key is the id if the probability reaches `MATCH_THRESHOLD`, else the listing's own key. The newest
     edition with ids is kept out of training, and the report says how well its ids are recovered.
     """
-    listings = as_table(_described(panel))
-    pairs = as_table(_compared(panel, listings))
+    described = as_table(_described(panel))
+    listings, pairs = described.withColumn("record", _record(panel)), as_table(_compared(panel, described))
     held_out = panel.having("system_id").editions.agg(F.max("edition_seq")).first()[0] or 0
     training = pairs.where(f"system_id IS NOT NULL AND newer_seq < {held_out}")
     probability = fit_probability(training, list(_EVIDENCE), outcome="system_id = candidate_id")
@@ -73,7 +75,7 @@ def with_resolved_keys(panel: Panel, matches: DataFrame) -> Panel:
 
 
 def _described(panel: Panel) -> DataFrame:
-    """The listings that take part, with each field as a hash or null, and numbers for the `listing` and its record."""
+    """The listings that take part, with each field as a hash or null."""
     cleaned = panel.rows.where("NOT has_system_id OR system_id IS NOT NULL").withColumns(
         {
             **{text: F.lower(F.trim(text)) for text in _TEXTS},
@@ -84,50 +86,86 @@ def _described(panel: Panel) -> DataFrame:
     )
     # Hashing a null leaves just the hash of the field's name.
     hashes = [f"nullif(xxhash64('{field}', {field}), xxhash64('{field}')) AS {field}" for field in FIELDS]
-    hashed = cleaned.selectExpr(*panel.edition, "row_id", "server_key", "system_id", *hashes)
-    return hashed.withColumns(
-        {"listing": F.xxhash64(*panel.edition, "row_id"), "record": F.xxhash64(*panel.edition, "system_id", *FIELDS)}
-    )
+    return cleaned.selectExpr(*panel.edition, "row_id", "server_key", "system_id", *hashes)
 
 
-def _proposals(panel: Panel, listings: DataFrame) -> DataFrame:
-    """Pairs of a listing and a `candidate`: for each signature, the nearest identified listing before and after it."""
+def _record(panel: Panel) -> Column:
+    """The number of a listing's record. It is worked out where it is needed, since hashes do not compress."""
+    return F.xxhash64(*panel.edition, "system_id", *FIELDS)
+
+
+def _singled_out(panel: Panel, listings: DataFrame) -> DataFrame:
+    """The first row_id of each signature in each edition where just one system has it, partitioned by signature.
+
+    `is_whole` marks the signatures of the whole description.
+    """
     signatures = ", ".join(f"xxhash64({number}, {', '.join(fields)})" for number, fields in enumerate(SIGNATURES))
-    system = "if(system_id IS NULL, record, xxhash64(system_id)) AS system"
-    singled_out = (
-        listings.selectExpr("*", system)
-        .selectExpr("*", f"explode(array({signatures})) AS signature")
-        .groupBy("signature", *panel.edition)
-        .agg(
-            F.expr("min_by(listing, row_id) AS listing"),
-            F.expr("any(system_id IS NOT NULL) AS is_identified"),
-            F.expr("min(system) = max(system) AS is_single"),
-        )
-        .where("is_single")
+    system = F.when(F.isnull("system_id"), _record(panel)).otherwise(F.xxhash64("system_id"))
+    sightings = (
+        listings.withColumns({"system": system, "is_identified": F.isnotnull("system_id")})
+        .selectExpr("*", f"posexplode(array({signatures})) AS (number, signature)")
+        .withColumn("is_whole", F.col("number") == SIGNATURES.index(FIELDS))
     )
+
+    def condensed(some: DataFrame) -> DataFrame:
+        return some.groupBy("signature", "is_whole", *panel.edition).agg(
+            F.expr("min(row_id) AS row_id"),
+            F.expr("any(is_identified) AS is_identified"),
+            F.expr("if(every(system IS NOT NULL) AND min(system) = max(system), min(system), NULL) AS system"),
+        )
+
+    crowded = ", ".join(f"{signature}L" for signature in sightings.freqItems(["signature"], _CROWDED_SHARE).first()[0])
+    is_crowded = F.expr(f"signature IN ({crowded})" if crowded else "false")
+    thinned = condensed(sightings.where(is_crowded))
+    spread = thinned.union(sightings.where(~is_crowded).select(*thinned.columns)).repartition("signature", *panel.scope)
+    return condensed(spread).where("system IS NOT NULL AND row_id IS NOT NULL")
+
+
+def _proposals(panel: Panel, listings: DataFrame) -> DataFrame:
+    """Pairs of a listing and a candidate: for each signature, the nearest identified listing before and after it.
+
+    other_seq and other_row_id name the candidate, by which the pairs are partitioned. `is_alike` says that the whole
+    description proposed it.
+    """
     sightings = Window.partitionBy("signature", *panel.scope).orderBy("edition_seq")
-    before = F.expr("lag(if(is_identified, listing, NULL)) IGNORE NULLS").over(sightings)
-    after = F.expr("lead(if(is_identified, listing, NULL)) IGNORE NULLS").over(sightings)
+    candidate = "if(is_identified, struct(edition_seq AS other_seq, row_id AS other_row_id), NULL)"
+    nearest = [F.expr(f"{step}({candidate}) IGNORE NULLS").over(sightings) for step in ("lag", "lead")]
     return (
-        singled_out.withColumn("nearest", F.array(before, after))
-        .selectExpr("listing", "explode(nearest) AS candidate")
-        .where("candidate IS NOT NULL")
-        .distinct()
+        _singled_out(panel, listings)
+        .withColumn("nearest", F.array(*nearest))
+        .selectExpr(*panel.edition, "row_id", "is_whole", "inline(nearest)")
+        .where("other_row_id IS NOT NULL")
+        .repartition(*panel.scope, "other_seq", "other_row_id")
+        .groupBy(*panel.edition, "row_id", "other_seq", "other_row_id")
+        .agg(F.expr("any(is_whole) AS is_alike"))
     )
 
 
 def _compared(panel: Panel, listings: DataFrame) -> DataFrame:
-    """The `_proposals` with both ids, the place of the newer edition, and the `_EVIDENCE`."""
-    other = f"struct(edition_seq, system_id, {', '.join(FIELDS)}) AS other"
+    """The `_proposals` with both ids, the place of the newer edition, and the `_EVIDENCE`.
+
+    Both joins take the same columns of the listings by the same keys, so one shuffle of them serves both. The fields
+    of a candidate travel on only if they may differ from those of the listing.
+    """
+    listing = [*panel.edition, "row_id"]
+    described = listings.select(*listing, "system_id", *FIELDS)
+    places = zip([*panel.scope, "other_seq", "other_row_id"], listing, strict=True)
     return (
         _proposals(panel, listings)
-        .join(listings.selectExpr("listing AS candidate", other), "candidate")
-        .join(listings, "listing")
+        .alias("pair")
+        .join(described.alias("other"), [F.expr(f"pair.{named} = other.{key}") for named, key in places])
+        .selectExpr(
+            *[f"pair.{column}" for column in (*listing, "other_seq", "is_alike")],
+            "system_id AS candidate_id",
+            *[f"if(is_alike, NULL, {field}) AS other_{field}" for field in FIELDS],
+        )
+        .join(described, listing)
+        .withColumn("record", _record(panel))
         .selectExpr(
             "record",
             "system_id",
-            "other.system_id AS candidate_id",
-            "greatest(edition_seq, other.edition_seq) AS newer_seq",
+            "candidate_id",
+            "greatest(edition_seq, other_seq) AS newer_seq",
             *[f"{test} AS {name}" for name, test in _EVIDENCE.items()],
         )
     )
