@@ -6,8 +6,9 @@ from operator import itemgetter
 import pytest
 
 from snaplens.models import matching
+from snaplens.queries import estimates
 from snaplens.sources.scratch import as_table
-from tests.builders import amd, edition, panel_of
+from tests.builders import add_part, amd, edition, panel_of
 from tests.comparing import assert_rows, physical_plan
 
 
@@ -31,3 +32,18 @@ def test_pairs_and_their_evidence_come_from_one_shuffle_of_the_listings(spark, m
     unidentified = [(None, "1", 2, True, False), (None, "2", 2, False, True), (None, "2", 3, False, False)]
     assert_rows(map(shown, pairs.collect()), [*unidentified, *[("2", "2", 3, False, False)] * 2])
     assert re.search(r"ReusedExchange .*manufacturer", physical_plan(pairs))
+
+
+def test_transitions_after_matching_shuffle_the_signatures_once(spark, tmp_path, monkeypatch):
+    def watched(df):
+        plans.append(physical_plan(df))
+        return as_table(df)
+
+    plans = []
+    monkeypatch.setattr(matching, "as_table", watched)
+    add_part(tmp_path, "editions", [edition("a", lacks=["system_id"]), *map(edition, "bcd")])
+    add_part(tmp_path, "listings", [system(1, "ash", row_id=row, source_csv=name) for row, name in enumerate("abcd")])
+    transitions = estimates.transitions_after_matching(spark, str(tmp_path))
+    assert_rows(transitions, [(*pair, 2024, 1, 1, 0, 0, 0) for pair in ("ab", "bc", "cd")])
+    (below_window,) = re.findall(r"Sort \[signature.*\n(.*)", "\n".join(plans))
+    assert "Exchange" not in below_window
