@@ -12,7 +12,9 @@ from snaplens.functions.text import is_blank
 from snaplens.operators.counting import count_by
 from snaplens.operators.lookup import Lookup
 from snaplens.operators.ordered import key_hash
+from snaplens.operators.repeats import repeated_systems, split_off
 from snaplens.panel import Panel
+from snaplens.sources.scratch import as_table
 from snaplens.sources.tables import CELL_COLUMNS
 
 # Repeats of a system conflict if they differ in any of these cells.
@@ -46,11 +48,16 @@ def _checks() -> dict[str, Column]:
 def with_problems(panel: Panel) -> DataFrame:
     """Every listing with `problems`, the names of the checks that it fails; empty for a sound listing.
 
-    One narrow pass finds the few keys that repeat, and the first listing of each.
+    One narrow pass finds the keys that repeat, and the first listing of each. If they are too many to broadcast, only
+    the listings that may have such a key are shuffled to meet them.
     """
-    keys = [*panel.edition, "server_key"]
-    systems = panel.rows.groupBy(*keys).agg(F.expr("min(row_id) AS first_row_id"), F.expr("count(*) AS copies"))
-    marked = Lookup.of(systems.where("copies > 1")).attach(panel.rows, keys, "left", load=F.col("copies"))
+    keys, repeated = [*panel.edition, "server_key"], Lookup.of(repeated_systems(panel))
+    if repeated.is_small:
+        marked = repeated.attach(panel.rows, keys, "left")
+    else:
+        single, suspects = split_off(panel, repeated.table)
+        marked = as_table(repeated.attach(suspects, keys, "left", load=F.col("copies")))
+        marked = marked.unionByName(single, allowMissingColumns=True)
     failed = F.array_remove(F.array(*[F.when(fails, name).otherwise("") for name, fails in _checks().items()]), "")
     return marked.withColumn("problems", failed).drop("first_row_id", "copies")
 

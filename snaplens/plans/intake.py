@@ -1,6 +1,7 @@
 """The jobs that run before any analysis: planning downloads, sorting out unsound listings, and filling gaps."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from snaplens.operators.acquisition import check_feeds, download_plan
 from snaplens.operators.completion import complete_listings
@@ -26,12 +27,14 @@ def publish_download_plan(
 def quarantine_listings(panel: Panel, workspace: Workspace) -> Release:
     """Publish all `listings` under verdict=sound or, with their problems, under verdict=quarantine.
 
-    A single write fills both folders, so every listing lands in exactly one.
+    One condition and its opposite fill the folders, so every listing lands in exactly one. Each has its own write, as
+    a single one would sort all listings by their verdict.
     """
-    verdict = "if(size(problems) = 0, 'sound', 'quarantine') AS verdict"
-    checked = with_problems(panel).selectExpr(*panel.scope, "row_id", "source_csv", *CELL_COLUMNS, "problems", verdict)
+    checked = with_problems(panel).select(*panel.scope, "row_id", "source_csv", *CELL_COLUMNS, "problems")
+    is_sound = F.size("problems") == 0
+    sound = checked.where(is_sound).withColumn("problems", F.array().cast("array<string>"))
     with workspace["validation"].publish() as release:
-        release.write("listings", checked, partition_by=["verdict"])
+        release.write_parts("listings", "verdict", {"sound": sound, "quarantine": checked.where(~is_sound)})
     return release
 
 

@@ -19,7 +19,7 @@ from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from snaplens.errors import MissingInputError
 from snaplens.session import concurrently
@@ -58,7 +58,17 @@ class Release:
         """Write a table. `keep` names earlier releases whose part of the same table still belongs to it."""
         writer = df.write.format(file_format).options(**(CSV_WRITE_OPTIONS if file_format == "csv" else {}))
         writer.partitionBy(*partition_by).save(self.path(name))
-        layout = {"format": file_format, "schema": df.schema.jsonValue()}
+        self._record(name, file_format, df.schema, keep)
+
+    def write_parts(self, name: str, column: str, parts: Mapping[str, DataFrame]) -> None:
+        """Write a table that is partitioned by a new column, from the rows of each value. Values are plain words."""
+        writes = [partial(df.write.parquet, f"{self.path(name)}/{column}={value}") for value, df in parts.items()]
+        concurrently(self.series.spark, writes)
+        shared = next(iter(parts.values())).schema
+        self._record(name, "parquet", StructType([*shared, StructField(column, StringType())]))
+
+    def _record(self, name: str, file_format: str, schema: StructType, keep: Sequence[int] = ()) -> None:
+        layout = {"format": file_format, "schema": schema.jsonValue()}
         self.tables[name] = {**layout, "parts": [*keep, self.number], "bytes": self.series.files.size(self.path(name))}
 
     def write_all(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> None:
