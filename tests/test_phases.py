@@ -20,6 +20,7 @@ from snaplens.sources.tables import CELL_COLUMNS
 from tests.builders import add_part, amd, edition, intel, panel_of, raw_file, read_csv_file, rows_of
 from tests.comparing import assert_matches_sql, assert_rows, year_flows
 from tests.plain_files import has, source_files, usable_files
+from tests.plan_guard import no_file_by_file_steps
 
 WINDOW = YearWindow(2026)
 STATEMENTS = statements()
@@ -240,3 +241,14 @@ def test_every_feed_is_analysed_as_a_series_of_its_own(spark, data_dir, workspac
 
     queries.run_all_from_raw_files(spark, data_dir, workspace.folder, skip_conversion=True)
     assert workspace["report"].current().token == report.token
+
+
+def test_a_whole_run_and_its_rerun_leave_the_single_files_to_the_tasks(spark, workspace, tmp_path):
+    content = b"System ID,Year,Processor Generation\n%d,2024,AMD"
+    add_part(tmp_path, "raw_files", [raw_file(number, f"{number}.csv", content % number) for number in (1, 2)])
+    add_part(tmp_path, "label_rules", [])
+    with no_file_by_file_steps():
+        for _ in range(2):
+            result = queries.run_all_from_raw_files(spark, str(tmp_path), workspace.folder)
+            assert_rows(result, [(1, "1.csv", "2.csv", 2024, 1, 1, 1, 1, 0)])
+    assert workspace["converted"].current().number == 1
