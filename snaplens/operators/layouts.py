@@ -1,5 +1,6 @@
 """Making sense of decoded files whose columns differ. The input is always blocks, see `sources.raw_files`."""
 
+import hashlib
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,10 @@ from snaplens.sources.tables import CELL_COLUMNS
 
 Overrides = Mapping[str, str] | None
 
+# What `with_places` adds, and a digest of the header tests behind it, by which stored places are known to be current.
+PLACE_COLUMNS = (*[f"{role}_at" for role in ALL_ROLES], "gpu_places")
+PLACES_VERSION = hashlib.sha256(repr((ALL_ROLES, GPU_SEARCH_TOKENS)).encode()).hexdigest()
+
 
 def bind_roles(blocks: DataFrame, overrides: Overrides = None) -> DataFrame:
     """Add `<role>_at` for each of the `ROLES`: the place of the column that fills it, or null.
@@ -61,8 +66,12 @@ def harmonize(blocks: DataFrame, overrides: Overrides = None) -> DataFrame:
 
     `header`, `cells` and the `<role>_at` columns stay available; `unbound` lists the places of the other columns.
     """
+    return _rows_by_role(bind_roles(blocks, overrides))
+
+
+def _rows_by_role(placed: DataFrame) -> DataFrame:
     bound = ", ".join(f"{role}_at" for role in ROLES if role != "key_name")
-    layout = bind_roles(blocks, overrides).withColumns(
+    layout = placed.withColumns(
         {
             "list_edition": edition_key("source_csv"),
             "source_list": list_label("source_csv"),
@@ -78,18 +87,25 @@ def harmonize(blocks: DataFrame, overrides: Overrides = None) -> DataFrame:
     return rows.withColumns(derived_columns()).drop(*[f"has_{role}" for role in KEY_SOURCES])
 
 
-def _bind_all_roles(files: DataFrame) -> DataFrame:
-    return bind_roles(files).withColumns({f"{role}_at": position(*tests) for role, tests in OPTIONAL_ROLES.items()})
+def with_places(files: DataFrame) -> DataFrame:
+    """Add the `PLACE_COLUMNS` of each `header`, unless the rows were stored with them.
+
+    Searching a header costs more than reading a short file, so blocks that are read often should be stored that way.
+    """
+    if set(PLACE_COLUMNS) <= set(files.columns):
+        return files
+    others = {f"{role}_at": position(*tests) for role, tests in OPTIONAL_ROLES.items()}
+    return bind_roles(files).withColumns(others | {"gpu_places": gpu_search_places()}).drop("header_forms")
 
 
 def with_present_columns(files: DataFrame) -> DataFrame:
     """Add the present_columns that a file with this `header` has as an edition."""
-    return _bind_all_roles(files).select(*files.columns, bound_roles(ALL_ROLES).alias("present_columns"))
+    return with_places(files).select(*files.columns, bound_roles(ALL_ROLES).alias("present_columns"))
 
 
 def as_listings(blocks: DataFrame, *scope: str) -> DataFrame:
     """The rows of files as keyed listings. Each also keeps its file's `header` and all its `cells`, so none is lost."""
-    return harmonize(_bind_all_roles(blocks).withColumn("gpu_places", gpu_search_places())).select(
+    return _rows_by_role(with_places(blocks)).select(
         *(*scope, "source_csv", "row_id", "key_kind", "server_key", "build_year", "cpu_text", "header", "cells"),
         *[F.expr(f"get(cells, {column}_at) AS {column}") for column in CELL_COLUMNS],
         mentions_amd_gpu([F.expr("transform(gpu_places, place -> cells[place])")]).alias("mentions_gpu"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaplens.errors import DamagedStoreError, MissingInputError, named
-from snaplens.operators.layouts import as_listings, with_present_columns
+from snaplens.operators.layouts import PLACE_COLUMNS, PLACES_VERSION, as_listings, with_places, with_present_columns
 from snaplens.panel import Panel
 from snaplens.plans.workspace import Workspace
 from snaplens.plans.year_phase import require_year_column
@@ -28,11 +28,11 @@ _OUTCOME = f"""CASE
 
 
 def _file_log(blocks: DataFrame, release: Release) -> DataFrame:
-    files = blocks.groupBy(*_VERSION, "source_csv", "file_format", "header", "row_count").agg(
+    files = blocks.groupBy(*_VERSION, "source_csv", "file_format", "header", "row_count", *PLACE_COLUMNS).agg(
         F.expr("sum(size(array_compact(flatten(rows)))) AS filled_cells"), F.expr("count(*) AS block_count")
     )
     copy = F.when(F.isnotnull("header") & release.facts["csv_copies"], table_path(release.path("csv"), _FILE))
-    return files.withColumn("csv_path", copy).selectExpr(
+    return with_present_columns(files.withColumn("csv_path", copy)).selectExpr(
         *_VERSION,
         "source_csv",
         _OUTCOME,
@@ -43,9 +43,14 @@ def _file_log(blocks: DataFrame, release: Release) -> DataFrame:
         f"{release.number} AS stored_in",
         "block_count",
         "csv_path",
+        "present_columns",
     )
 
 
+def _has_current_places(release: Release) -> bool:
+    return release.facts.get("places") == PLACES_VERSION
+
+
 def _with_lost_blocks(release: Release) -> DataFrame:
     """The rows of `files` whose decoded blocks are no longer all there."""
     blocks = release.read("blocks", part_column="stored_in", salvage=True)
@@ -69,14 +74,17 @@ def convert(raw_files: DataFrame, workspace: Workspace, force: bool = False, csv
     files that were not converted; and the decoded `blocks`, which later phases read. With `csv_copies` each file is
     also written as CSV, with its own headers and row order, into the folder that csv_path in `files` names. A file
     whose CSV or blocks have gone missing is converted again.
+
+    Headers are searched for their roles here, once, and the places are stored with the blocks. So all files are
+    converted again if the header tests have changed.
     """
     pending = materialize(source_files(raw_files).select(*_VERSION, "source_csv", "file_format"))
     if pending.isEmpty():
         raise MissingInputError("There is no csv, tsv, xlsx or xls file to convert")
 
     previous = None if force else workspace["converted"].current()
-    unchanged, kept = None, []
-    if previous and previous.has_facts(csv_copies=csv_copies) and previous.is_intact("files"):
+    unchanged, kept, facts = None, [], {"csv_copies": csv_copies, "places": PLACES_VERSION}
+    if previous and previous.has_facts(**facts) and previous.is_intact("files"):
         logged = previous.read("files")
         present = present_tables(logged, previous.folders("csv"))
         lost = logged.where("csv_path IS NOT NULL").join(present, "csv_path", "left_anti")
@@ -87,8 +95,8 @@ def convert(raw_files: DataFrame, workspace: Workspace, force: bool = False, csv
             return previous
         kept = sorted(row.stored_in for row in unchanged.select("stored_in").distinct().collect())
 
-    with workspace["converted"].publish(csv_copies=csv_copies) as release:
-        decoded = with_width(decode(raw_files, pending, only_if=~F.col("shares_stem")))
+    with workspace["converted"].publish(**facts) as release:
+        decoded = with_width(with_places(decode(raw_files, pending, only_if=~F.col("shares_stem"))))
         release.write("blocks", decoded, partition_by=["width"] if csv_copies else [], keep=kept)
         blocks = release.read("blocks", part_column="stored_in").where(f"stored_in = {release.number}")
         readable = blocks.where("width > 0")
@@ -109,7 +117,7 @@ def converted_blocks(release: Release) -> DataFrame:
     blocks = release.read("blocks", part_column="stored_in").where("header IS NOT NULL")
     if len(release.parts("blocks")) > 1:
         blocks = blocks.join(release.read("files"), ["file_id", "stored_in"], "left_semi")
-    return blocks.drop("stored_in")
+    return blocks.drop("stored_in", *([] if _has_current_places(release) else PLACE_COLUMNS))
 
 
 def select_editions(workspace: Workspace, force: bool = False, strict: bool = False) -> Release:
@@ -121,7 +129,10 @@ def select_editions(workspace: Workspace, force: bool = False, strict: bool = Fa
     converted = workspace["converted"].require("conversion")
     lacks_year = "outcome = 'converted' AND NOT array_contains(present_columns, 'year_built')"
     outcome = F.expr(f"if({lacks_year}, 'no_year_column', outcome)")
-    files = with_present_columns(converted.read("files")).withColumn("outcome", outcome)
+    files = converted.read("files")
+    if not _has_current_places(converted):
+        files = materialize(with_present_columns(files.drop("present_columns")))
+    files = files.withColumn("outcome", outcome)
     if strict:
         require_year_column(files.where("outcome = 'no_year_column'").select("feed_id", "file_name"))
     if not force and (current := workspace["feed_editions"].built_from(converted=converted.token)):

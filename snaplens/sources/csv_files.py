@@ -44,7 +44,9 @@ _ROWS_PER_TASK = 1 << 33
 # The lines of a block as `CSV_WRITE_OPTIONS` has them written, after the header if the block opens its file.
 _BLOCK_TEXT = r"""array_join(transform(
     if(first_row_no = 0, array_prepend(rows, header), rows),
-    cells -> '"' || array_join(transform(cells, cell -> replace(cell, '"', '""')), '","', '') || '"\n'
+    cells -> concat('"', array_join(
+        if(contains(array_join(cells, ''), '"'), transform(cells, cell -> replace(cell, '"', '""')), cells), '","', ''
+    ), '"\n')
 ), '')"""
 
 
