@@ -18,9 +18,9 @@ _GPU_HINT = r"[nNmM][cCiIıİ][tT\p{Nd}]"
 GPU_COLUMNS = ("accelerator", "processor", "processor_generation", "computer", "system_name", "system_id")
 
 
-def has_amd_generation() -> Column:
+def has_amd_generation(generation: Column | str = "processor_generation") -> Column:
     """The test for the cohort: the processor generation has the word AMD."""
-    return found("processor_generation", AMD_WORD)
+    return found(generation, AMD_WORD)
 
 
 def has_amd_technology() -> Column:

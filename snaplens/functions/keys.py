@@ -23,12 +23,6 @@ _KEY_KIND = """CASE
     WHEN has_key_name THEN 'name'
     ELSE 'row' END"""
 
-_SYSTEM_KEY = f"""CASE
-    WHEN has_system_id THEN coalesce({_clean_id("system_id")}, 'nan')
-    WHEN has_key_name AND has_site_id THEN coalesce(key_name, 'nan') || '::' || coalesce({_clean_id("site_id")}, 'nan')
-    WHEN has_key_name THEN coalesce(key_name, 'nan')
-    ELSE string(row_id) END"""
-
 _CPU_TEXT = """CASE
     WHEN has_processor_technology THEN processor_technology
     WHEN has_processor_generation THEN processor_generation
@@ -40,11 +34,22 @@ def clean_id(column: str) -> Column:
     return F.expr(_clean_id(column))
 
 
+def system_key(cell: str = "{}", flag: str = "has_{}", row_id: str = "row_id") -> str:
+    """SQL for a listing's server_key. `cell` and `flag` make a column's name into SQL for its cell and its flag."""
+    has, name = flag.format, f"coalesce({cell.format('key_name')}, 'nan')"
+    system, site = (f"coalesce({_clean_id(cell.format(column))}, 'nan')" for column in ("system_id", "site_id"))
+    return f"""CASE
+        WHEN {has("system_id")} THEN {system}
+        WHEN {has("key_name")} AND {has("site_id")} THEN {name} || '::' || {site}
+        WHEN {has("key_name")} THEN {name}
+        ELSE string({row_id}) END"""
+
+
 def derived_columns() -> dict[str, Column]:
     """key_kind, server_key, build_year and cpu_text of a listing that carries the flags of `KEY_SOURCES`."""
     return {
         "key_kind": F.expr(_KEY_KIND),
-        "server_key": F.expr(_SYSTEM_KEY),
+        "server_key": F.expr(system_key()),
         "build_year": whole_number("year_built"),
         "cpu_text": F.expr(_CPU_TEXT),
     }

@@ -2,21 +2,23 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaplens.functions.detection import has_amd_generation
-from snaplens.functions.file_names import cohort_file_name, edition_key
+from snaplens.functions.file_names import cohort_file_name, edition_key, list_label
 from snaplens.functions.headers import ROLES, HeaderTest, position
+from snaplens.functions.keys import system_key
 from snaplens.operators.layouts import Overrides, bind_roles, bound_roles, harmonize, unbound_cells
-from snaplens.operators.ordered import first_rows
+from snaplens.operators.lookup import Lookup
+from snaplens.operators.ordered import key_hash
 from snaplens.panel import Panel
 from snaplens.plans.workspace import Workspace
 from snaplens.session import concurrently
 from snaplens.sources import csv_files
 from snaplens.sources.raw_files import file_heads, usable_blocks
 from snaplens.sources.releases import Release
-from snaplens.sources.scratch import materialize
+from snaplens.sources.scratch import as_table, materialize
 from snaplens.sources.tables import CELL_COLUMNS
 
 HARMONIZED_COLUMNS = (
@@ -66,33 +68,65 @@ def _in_export_order(values: str, provenance: str) -> str:
     return f"transform(front, i -> {values}[i]) || array({provenance}) || transform(back, i -> {values}[i])"
 
 
+def _member_blocks(blocks: DataFrame) -> DataFrame:
+    """Each block cut down to its cohort listings, repeats included, in export order and with their system `keys`."""
+    numbered = "transform(sequence(1, size(stamped)), n -> name || '.' || n)"
+    renamed = f"""aggregate(stamped, CAST(array() AS array<string>), (names, name) -> array_append(names,
+        if(array_contains(names, name), array_except({numbered}, names || stamped)[0], name)))"""
+    key = system_key("get(member.cells, {}_at)", "{}_at IS NOT NULL", "first_row_no + member.place")
+
+    def as_member(cells: Column, place: Column) -> Column:
+        is_member = has_amd_generation(F.get(cells, "processor_generation_at"))
+        return F.when(is_member, F.struct(cells.alias("cells"), place.alias("place")))
+
+    return (
+        _with_export_order(bind_roles(blocks))
+        .withColumns(
+            {
+                "amd_csv": cohort_file_name("source_csv"),
+                "source_list": list_label("source_csv"),
+                "stamped": F.expr(_in_export_order("header", "'source_file', 'source_list'")),
+                "members": F.array_compact(F.transform("rows", as_member)),
+            }
+        )
+        .selectExpr(
+            *("file_id", "feed_id", "source_csv", "amd_csv", "modified_at"),
+            f"if(size(array_distinct(stamped)) = size(stamped), stamped, {renamed}) AS header",
+            "first_row_no",
+            f"transform(members, member -> {_in_export_order('member.cells', 'source_csv, source_list')}) AS rows",
+            f"transform(members, member -> {key}) AS keys",
+        )
+    )
+
+
+def _repeats(members: DataFrame) -> DataFrame:
+    """For each block_id that has any, the places of the rows whose system came earlier in the file, as `repeats`."""
+    system, spot = ["file_id", "server_key"], F.struct("first_row_no", "block_id", "place")
+    listed = members.selectExpr("file_id", "first_row_no", "block_id", "posexplode(keys) AS (place, server_key)")
+    systems = listed.groupBy(key_hash(system), *system).agg(F.min(spot).alias("first"), F.count("*").alias("copies"))
+    copies = Lookup.of(systems.where("copies > 1").drop("_key_hash")).attach(listed, system, load=F.col("copies"))
+    return copies.where(spot != F.col("first")).groupBy("block_id").agg(F.collect_list("place").alias("repeats"))
+
+
 def cohort_blocks(blocks: DataFrame) -> DataFrame:
     """Each decoded file's cohort, with all its columns and the summary ones first, as the blocks of its amd_csv.
 
     A header that repeats an earlier one gains the first of .1, .2 and so on that no other has.
+
+    The blocks are read once, and the result is stored. Rows stay in their blocks: only their keys are shuffled, to
+    find the systems that a file lists again.
     """
-    numbered = "transform(sequence(1, size(stamped)), n -> name || '.' || n)"
-    unique = f"""aggregate(stamped, CAST(array() AS array<string>), (names, name) -> array_append(names,
-        if(array_contains(names, name), array_except({numbered}, names || stamped)[0], name)))"""
-    laid_out = (
-        _with_export_order(bind_roles(blocks))
-        .withColumn("amd_csv", cohort_file_name("source_csv"))
-        .withColumn("stamped", F.expr(_in_export_order("header", "'source_file', 'source_list'")))
-        .withColumn("stamped", F.expr(unique))
-    )
-    file = ["file_id", "feed_id", "source_csv", "amd_csv", "modified_at", "stamped AS header"]
-    heads = file_heads(laid_out).selectExpr(*file, "0L AS first_row_no", "array() AS rows")
-    row = f"array({_in_export_order('cells', 'source_csv, source_list')}) AS rows"
-    listings = harmonize(laid_out).where(has_amd_generation())
-    exported = listings.selectExpr(*file, "server_key", "row_no + 1 AS first_row_no", row)
-    return heads.unionByName(first_rows(exported, ["file_id", "server_key"], "first_row_no").drop("server_key"))
+    members = as_table(_member_blocks(blocks).withColumn("block_id", F.monotonically_increasing_id()))
+    marked = Lookup.of(_repeats(members)).attach(members, ["block_id"], "left", load=F.lit(1))
+    firsts = "if(repeats IS NULL, rows, filter(rows, (cells, place) -> NOT array_contains(repeats, place)))"
+    return marked.withColumn("rows", F.expr(firsts)).drop("block_id", "keys", "repeats")
 
 
 def export_cohort_files(raw_files: DataFrame, workspace: Workspace) -> Release:
     """Write each usable file's `cohort_blocks` as CSV, and a `manifest` with its size, its columns and its csv_path."""
-    members = csv_files.store_by_width(cohort_blocks(materialize(usable_blocks(raw_files))))
     file = ["feed_id", "amd_csv"]
     with workspace["cohort_files"].publish() as release:
+        members = cohort_blocks(usable_blocks(raw_files))
         manifest = (
             members.groupBy("file_id", *file, "header")
             .agg(F.expr("sum(size(rows)) AS amd_server_count"))

@@ -83,9 +83,10 @@ def store_by_width(blocks: DataFrame) -> DataFrame:
 
 
 def write_whole_files(blocks: DataFrame, root: str, keys: Sequence[str]) -> None:
-    """Write each table as a single file, from stored blocks with the `header`, its `width`, and some `rows`.
+    """Write each table as a single file, from stored blocks with the `header` and some `rows`.
 
-    Every table needs a block whose first_row_no is 0, if only an empty one. Blocks are shuffled, not rows.
+    Every table needs a block whose first_row_no is 0, if only an empty one. Blocks are shuffled, not rows. Where there
+    is a job per width, blocks that have no `width` yet are first stored by it.
     """
 
     def lines(some: DataFrame, tasks: int) -> DataFrame:
@@ -94,7 +95,8 @@ def write_whole_files(blocks: DataFrame, root: str, keys: Sequence[str]) -> None
     if mounted := FileSystem(blocks.sparkSession, root).mounted_path(root):
         _write_from_tasks(blocks, mounted, keys)
     else:
-        _write_by_width(blocks, blocks, root, keys, lines)
+        stored = blocks if "width" in blocks.columns else store_by_width(blocks)
+        _write_by_width(stored, stored, root, keys, lines)
 
 
 def _tasks_for(files: DataFrame) -> int:
