@@ -33,10 +33,19 @@ SIGNATURES = (
 MATCH_THRESHOLD = 0.5
 # A signature with a larger share of all sightings is condensed by many tasks before it goes to one.
 _CROWDED_SHARE = 0.001
+# The shuffles get a task for so many listings, so that what a task sorts and groups does not grow with the input.
+LISTINGS_PER_TASK = 100_000
+_ROUTES_PER_TASK = 256
+
+# Whether a pair is known to be equal in a field. `shared` has a bit for each of the signatures that proposed it.
+_IS_SHARED = {
+    field: f"(shared & {sum(1 << number for number, fields in enumerate(SIGNATURES) if field in fields)}) <> 0"
+    for field in FIELDS
+}
 
 # A field that is missing on either side neither agrees nor differs.
 _EVIDENCE = {
-    f"{field}_{verdict}": f"({field} {test} if(is_alike, {field}, other_{field})) IS TRUE"
+    f"{field}_{verdict}": f"({field} {test} if({_IS_SHARED[field]}, {field}, other_{field})) IS TRUE"
     for field in FIELDS
     for verdict, test in (("agrees", "="), ("differs", "<>"))
 }
@@ -49,12 +58,15 @@ def match_systems(panel: Panel) -> Scored:
     edition with ids is kept out of training, and the report says how well its ids are recovered.
     """
     described = as_table(_described(panel))
-    listings, pairs = described.withColumn("record", _record(panel)), as_table(_compared(panel, described))
     held_out = panel.having("system_id").editions.agg(F.max("edition_seq")).first()[0] or 0
-    training = pairs.where(f"system_id IS NOT NULL AND newer_seq < {held_out}")
-    probability = fit_probability(training, list(_EVIDENCE), outcome="system_id = candidate_id")
-
-    matched = _with_best_match(listings, pairs.where(f"system_id IS NULL OR newer_seq = {held_out}"), probability)
+    # The pairs that are not scored are learnt from, for which their evidence and outcome are enough.
+    is_scored = f"system_id IS NULL OR newer_seq = {held_out}"
+    names = [f"if({is_scored}, {column}, NULL) AS {column}" for column in ("record", "candidate_id")]
+    pairs = as_table(_compared(panel, described).selectExpr(*names, "system_id = candidate_id AS is_right", *_EVIDENCE))
+    probability = fit_probability(pairs.where("record IS NULL"), list(_EVIDENCE), outcome="is_right")
+
+    scored = described.where(f"system_id IS NULL OR edition_seq = {held_out}").withColumn("record", _record(panel))
+    matched = _with_best_match(scored, pairs.where("record IS NOT NULL"), probability)
     predictions = panel.by_edition(
         matched.where("system_id IS NULL"),
         "row_id",
@@ -63,7 +75,7 @@ def match_systems(panel: Panel) -> Scored:
         "match_probability",
         "coalesce(matched_system_id, server_key) AS resolved_key",
     )
-    return Scored(predictions.drop("list_edition"), _scores(panel, matched, listings, held_out))
+    return Scored(predictions.drop("list_edition"), _scores(panel, matched, described, held_out))
 
 
 def with_resolved_keys(panel: Panel, matches: DataFrame) -> Panel:
@@ -75,13 +87,14 @@ def with_resolved_keys(panel: Panel, matches: DataFrame) -> Panel:
 
 
 def _described(panel: Panel) -> DataFrame:
-    """The listings that take part, with each field as a hash or null."""
+    """The listings that take part, with each field as a hash or null. Only those without an id keep their key."""
     cleaned = panel.rows.where("NOT has_system_id OR system_id IS NOT NULL").withColumns(
         {
             **{text: F.lower(F.trim(text)) for text in _TEXTS},
             **{figure: F.trim(figure) for figure in _FIGURES},
             "site_id": clean_id("site_id"),
             "system_id": F.when(F.col("has_system_id"), clean_id("system_id")),
+            "server_key": F.when(~F.col("has_system_id"), F.col("server_key")),
         }
     )
     # Hashing a null leaves just the hash of the field's name.
@@ -94,71 +107,103 @@ def _record(panel: Panel) -> Column:
     return F.xxhash64(*panel.edition, "system_id", *FIELDS)
 
 
-def _singled_out(panel: Panel, listings: DataFrame) -> DataFrame:
-    """The first row_id of each signature in each edition where just one system has it, partitioned by signature.
+def _usual_tasks(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
-    `is_whole` marks the signatures of the whole description.
+def _dealt(df: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """Partition by keys. Unless more tasks than usual are needed, Spark stays free to merge small ones."""
+    return df.repartition(tasks, *keys) if tasks > _usual_tasks(df) else df.repartition(*keys)
+
+
+def _sightings(panel: Panel, listings: DataFrame, tasks: int) -> DataFrame:
+    """Each signature in each edition: its `number`, its first row_id, and that listing's signature as a `whole`.
+
+    `system` is null unless just one has the signature. The rows are partitioned by `route`. Signatures that hold the
+    same name take the same route unless the name is crowded, so what those of one listing share is compressed away.
     """
-    signatures = ", ".join(f"xxhash64({number}, {', '.join(fields)})" for number, fields in enumerate(SIGNATURES))
+    signatures = [f"xxhash64({number}, {', '.join(fields)})" for number, fields in enumerate(SIGNATURES)]
     system = F.when(F.isnull("system_id"), _record(panel)).otherwise(F.xxhash64("system_id"))
     sightings = (
         listings.withColumns({"system": system, "is_identified": F.isnotnull("system_id")})
-        .selectExpr("*", f"posexplode(array({signatures})) AS (number, signature)")
-        .withColumn("is_whole", F.col("number") == SIGNATURES.index(FIELDS))
+        .selectExpr("*", f"{signatures[SIGNATURES.index(FIELDS)]} AS whole")
+        .selectExpr("*", f"posexplode(array({', '.join(signatures)})) AS (number, signature)")
     )
+    frequent = sightings.freqItems(["signature", "system_name"], _CROWDED_SHARE).first()
+
+    def is_crowded(column: str) -> Column:
+        values = ", ".join(f"{value}L" for value in frequent[f"{column}_freqItems"] if value is not None)
+        return F.expr(f"{column} IN ({values})" if values else "false")
 
     def condensed(some: DataFrame) -> DataFrame:
-        return some.groupBy("signature", "is_whole", *panel.edition).agg(
+        return some.groupBy("signature", "number", "route", *panel.edition).agg(
             F.expr("min(row_id) AS row_id"),
+            F.expr("min_by(whole, row_id) AS whole"),
             F.expr("any(is_identified) AS is_identified"),
             F.expr("if(every(system IS NOT NULL) AND min(system) = max(system), min(system), NULL) AS system"),
         )
 
-    crowded = ", ".join(f"{signature}L" for signature in sightings.freqItems(["signature"], _CROWDED_SHARE).first()[0])
-    is_crowded = F.expr(f"signature IN ({crowded})" if crowded else "false")
-    thinned = condensed(sightings.where(is_crowded))
-    spread = thinned.union(sightings.where(~is_crowded).select(*thinned.columns)).repartition("signature", *panel.scope)
-    return condensed(spread).where("system IS NOT NULL AND row_id IS NOT NULL")
+    holds_name = F.col("number").isin([number for number, fields in enumerate(SIGNATURES) if "system_name" in fields])
+    name = F.when(holds_name & ~is_crowded("system_name"), F.col("system_name"))
+    routed = sightings.withColumn("route", F.pmod(F.coalesce(name, "signature"), F.lit(tasks * _ROUTES_PER_TASK)))
+    thinned = condensed(routed.where(is_crowded("signature")))
+    spread = thinned.union(routed.where(~is_crowded("signature")).select(*thinned.columns))
+    return condensed(_dealt(spread, tasks, "route", *panel.scope))
 
 
-def _proposals(panel: Panel, listings: DataFrame) -> DataFrame:
+def _proposals(panel: Panel, listings: DataFrame, tasks: int) -> DataFrame:
     """Pairs of a listing and a candidate: for each signature, the nearest identified listing before and after it.
 
-    other_seq and other_row_id name the candidate, by which the pairs are partitioned. `is_alike` says that the whole
-    description proposed it.
+    Only editions in which just one system has the signature take part. other_seq and other_row_id name the candidate.
+    A signature leaves out a pair of equal descriptions if it occurs in no edition with ids between them. The whole
+    description then cannot occur there either, and so proposes that very pair.
     """
-    sightings = Window.partitionBy("signature", *panel.scope).orderBy("edition_seq")
-    candidate = "if(is_identified, struct(edition_seq AS other_seq, row_id AS other_row_id), NULL)"
-    nearest = [F.expr(f"{step}({candidate}) IGNORE NULLS").over(sightings) for step in ("lag", "lead")]
+    in_order = Window.partitionBy("signature", "route", *panel.scope).orderBy("edition_seq")
+    is_single = "system IS NOT NULL AND row_id IS NOT NULL"
+    other = "edition_seq AS other_seq, row_id AS other_row_id, whole AS other_whole"
+    is_implied = "signature <> whole AND whole = other_whole AND array_contains(neighbours, other_seq)"
+
+    def nearest(condition: str, value: str) -> Column:
+        steps = [F.expr(f"{step}(if({condition}, {value}, NULL)) IGNORE NULLS") for step in ("lag", "lead")]
+        return F.array(*[step.over(in_order) for step in steps])
+
+    around = {
+        "candidates": nearest(f"is_identified AND {is_single}", f"struct({other})"),
+        "neighbours": nearest("is_identified", "edition_seq"),
+    }
     return (
-        _singled_out(panel, listings)
-        .withColumn("nearest", F.array(*nearest))
-        .selectExpr(*panel.edition, "row_id", "is_whole", "inline(nearest)")
-        .where("other_row_id IS NOT NULL")
-        .repartition(*panel.scope, "other_seq", "other_row_id")
-        .groupBy(*panel.edition, "row_id", "other_seq", "other_row_id")
-        .agg(F.expr("any(is_whole) AS is_alike"))
+        _sightings(panel, listings, tasks)
+        .withColumns(around)
+        .where(is_single)
+        .selectExpr("*", "inline_outer(candidates)")
+        .where(f"other_row_id IS NOT NULL AND ({is_implied}) IS NOT TRUE")
+        .selectExpr(*panel.edition, "row_id", "other_seq", "other_row_id", "shiftleft(1, number) AS shared")
     )
 
 
 def _compared(panel: Panel, listings: DataFrame) -> DataFrame:
-    """The `_proposals` with both ids, the place of the newer edition, and the `_EVIDENCE`.
+    """The distinct `_proposals` with both ids, the place of the newer edition, and the `_EVIDENCE`.
 
-    Both joins take the same columns of the listings by the same keys, so one shuffle of them serves both. The fields
-    of a candidate travel on only if they may differ from those of the listing.
+    Both joins take the same columns of the listings by the same keys, so one shuffle of them serves both. A field of
+    a candidate travels on only if it may differ from that of the listing.
     """
-    listing = [*panel.edition, "row_id"]
-    described = listings.select(*listing, "system_id", *FIELDS)
-    places = zip([*panel.scope, "other_seq", "other_row_id"], listing, strict=True)
+    tasks = max(_usual_tasks(listings), -(-listings.count() // LISTINGS_PER_TASK))
+    listing, candidate = [*panel.edition, "row_id"], [*panel.scope, "other_seq", "other_row_id"]
+    described = _dealt(listings.select(*listing, "system_id", *FIELDS), tasks, *listing)
+    is_candidate = [F.expr(f"pair.{named} = other.{key}") for named, key in zip(candidate, listing, strict=True)]
     return (
-        _proposals(panel, listings)
+        _proposals(panel, listings, tasks)
+        .transform(_dealt, tasks, *candidate)
+        .groupBy(*listing, "other_seq", "other_row_id")
+        .agg(F.expr("bit_or(shared) AS shared"))
         .alias("pair")
-        .join(described.alias("other"), [F.expr(f"pair.{named} = other.{key}") for named, key in places])
+        .join(described.alias("other"), is_candidate)
         .selectExpr(
-            *[f"pair.{column}" for column in (*listing, "other_seq", "is_alike")],
+            *[f"pair.{column}" for column in (*listing, "other_seq", "shared")],
             "system_id AS candidate_id",
-            *[f"if(is_alike, NULL, {field}) AS other_{field}" for field in FIELDS],
+            *[f"if({_IS_SHARED[field]}, NULL, {field}) AS other_{field}" for field in FIELDS],
         )
+        .transform(_dealt, tasks, *listing)
         .join(described, listing)
         .withColumn("record", _record(panel))
         .selectExpr(

@@ -47,3 +47,26 @@ def test_transitions_after_matching_shuffle_the_signatures_once(spark, tmp_path,
     assert_rows(transitions, [(*pair, 2024, 1, 1, 0, 0, 0) for pair in ("ab", "bc", "cd")])
     (below_window,) = re.findall(r"Sort \[signature.*\n(.*)", "\n".join(plans))
     assert "Exchange" not in below_window
+
+
+def test_the_shuffles_of_matching_get_more_tasks_as_the_listings_grow(spark, monkeypatch):
+    monkeypatch.setattr(matching, "LISTINGS_PER_TASK", 2)
+    session, systems = spark.newSession(), int(spark.conf.get("spark.sql.shuffle.partitions")) + 9
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    panel = panel_of(session, dict.fromkeys("ab", [system(number, f"ash {number}") for number in range(systems)]))
+    plan = physical_plan(matching._compared(panel, as_table(matching._described(panel))))
+    assert set(re.findall(r"Exchange hashpartitioning\((?:route|.*row_id)#\w+, (\d+)\)", plan)) == {str(systems)}
+
+
+def test_an_unchanged_system_is_proposed_once_and_not_by_every_signature(spark):
+    panel = panel_of(spark, dict.fromkeys("abc", [system(1, "ash")]))
+    proposals = matching._proposals(panel, as_table(matching._described(panel)), tasks=2)
+    assert_rows(proposals.select("row_id", "other_row_id"), [(0, 1), (1, 0), (1, 2), (2, 1)])
+
+
+def test_equal_descriptions_still_meet_across_an_edition_in_which_their_name_is_shared(spark):
+    ash = system(1, "ash", rmax="5")
+    panel = panel_of(spark, {"a": [ash], "b": [ash, system(2, "ash", rmax="6")], "c": [ash]})
+    pairs = matching._compared(panel, as_table(matching._described(panel)))
+    expected = [("1", "1", 2, True)] * 2 + [("1", "1", 3, True)] * 4
+    assert_rows(pairs.select("system_id", "candidate_id", "newer_seq", "rmax_agrees"), expected)
