@@ -1,6 +1,8 @@
 """Filling the columns that an edition lacks from the same system's other editions."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaplens.functions.keys import clean_id
@@ -18,35 +20,64 @@ def complete_listings(panel: Panel) -> DataFrame:
 
     The donor is the closest earlier edition that has the column and lists the system id, or else the closest later
     one. Its first listing gives the cell, even a null one. Without a donor or an id, cell and donor are null.
+
+    Only listings with an id and a lacking column are joined to their fills, and donors offer only the columns that such
+    listings lack. All other cells go to the result without a shuffle.
     """
+    rows = _with_gaps(panel)
+    can_receive = F.expr("id IS NOT NULL AND size(lacking) > 0")
+    no_fills = F.lit(None).cast("map<string, struct<donor string, cell string>>")
+    completed = _filled(rows.where(~can_receive).withColumn("fills", no_fills), panel.scope)
+
+    receivers = panel.only(F.array_contains("present_columns", "system_id") & (F.size(_lacking()) > 0))
+    wanted = sorted(name for (name,) in receivers.editions.select(F.explode(_lacking())).distinct().collect())
+    if not wanted:
+        return completed
+    fills, keys = Lookup.of(_fills(rows, panel, wanted)), [*panel.edition, "id"]
+    received = fills.attach(_with_gaps(receivers).where(can_receive), keys, "left", load=F.col("listing_count"))
+    return completed.union(_filled(received, panel.scope))
+
+
+def _lacking() -> Column:
+    """The `FILLABLE_COLUMNS` that the file of a catalog row does not have."""
     fillable = F.lit(list(FILLABLE_COLUMNS))
-    lacking = F.coalesce(F.array_except(fillable, "present_columns"), fillable).alias("lacking")
-    rows = panel.rows.join(panel.editions.select(*panel.edition, lacking), panel.edition).withColumn(
-        "id", F.when(F.col("has_system_id") & ~is_blank("system_id"), clean_id("system_id"))
-    )
-    filled = Lookup.of(_fills(rows, panel)).attach(rows, [*panel.edition, "id"], "left")
+    return F.coalesce(F.array_except(fillable, "present_columns"), fillable)
+
+
+def _with_gaps(panel: Panel) -> DataFrame:
+    """The listings with the columns that their edition is `lacking`, and their clean `id` if they have one."""
+    rows = panel.rows.join(panel.editions.select(*panel.edition, _lacking().alias("lacking")), panel.edition)
+    return rows.withColumn("id", F.when(F.col("has_system_id") & ~is_blank("system_id"), clean_id("system_id")))
+
+
+def _filled(rows: DataFrame, scope: Sequence[str]) -> DataFrame:
     cells = [f"if(array_contains(lacking, '{name}'), fills['{name}'].cell, {name}) AS {name}" for name in CELL_COLUMNS]
     donors = "map_from_arrays(lacking, transform(lacking, name -> fills[name].donor)) AS donors"
-    return filled.selectExpr(*panel.scope, "row_id", "source_csv", *cells, donors)
+    return rows.selectExpr(*scope, "row_id", "source_csv", *cells, donors)
+
 
+def _fills(rows: DataFrame, panel: Panel, wanted: Sequence[str]) -> DataFrame:
+    """Per edition and id, its listing_count and a map from each lacking column to its donor and cell.
 
-def _fills(rows: DataFrame, panel: Panel) -> DataFrame:
-    """Per edition and id, a map from each lacking column to its donor and cell. A history has one entry per edition."""
-    first = f"min(struct(row_id, source_csv, lacking, array({', '.join(FILLABLE_COLUMNS)}) AS cells)) AS first"
+    `wanted` has every column that a listing with an id lacks. A history has one entry per edition.
+    """
+    first = f"min(struct(row_id, source_csv, lacking, array({', '.join(wanted)}) AS cells)) AS first"
+    names = ", ".join(f"'{name}'" for name in wanted)
     closest = f"""array_min(transform(
-        filter(history, other -> NOT array_contains(other.first.lacking, name)),
+        filter(history, other -> NOT array_contains(other.lacking, name)),
         other -> struct(
             other.edition_seq > edition_seq AS is_later,
             abs(other.edition_seq - edition_seq) AS distance,
-            other.first.source_csv AS donor,
-            element_at(other.first.cells, int(array_position(array{FILLABLE_COLUMNS}, name))) AS cell)))"""
+            other.source_csv AS donor,
+            element_at(other.cells, int(array_position(array({names}), name))) AS cell)))"""
+    entry = "(edition_seq, listing_count, first.source_csv, first.lacking, first.cells)"
     return (
         rows.where("id IS NOT NULL")
         .groupBy(*panel.edition, "id")
-        .agg(F.expr(first))
+        .agg(F.expr(first), F.expr("count(*) AS listing_count"))
         .groupBy(*panel.scope, "id")
-        .agg(F.expr("collect_list((edition_seq, first)) AS history"))
-        .selectExpr("*", "inline(filter(history, own -> size(own.first.lacking) > 0))")
-        .selectExpr(*panel.edition, "id", "first.lacking", f"transform(first.lacking, name -> {closest}) AS found")
-        .selectExpr(*panel.edition, "id", "map_from_arrays(lacking, found) AS fills")
+        .agg(F.expr(f"collect_list({entry}) AS history"))
+        .selectExpr("*", "inline(filter(history, own -> size(own.lacking) > 0))")
+        .withColumn("fills", F.expr(f"map_from_arrays(lacking, transform(lacking, name -> {closest}))"))
+        .select(*panel.edition, "id", "listing_count", "fills")
     )

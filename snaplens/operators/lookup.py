@@ -27,9 +27,9 @@ class Lookup:
     is_small: bool
 
     @classmethod
-    def of(cls, df: DataFrame) -> Self:
-        """Store and measure a DataFrame."""
-        table, folder = store(df, _UNCOMPRESSED)
+    def of(cls, df: DataFrame, partition_by: Sequence[str] = ()) -> Self:
+        """Store and measure a DataFrame. `partition_by` is as for `as_table`."""
+        table, folder = store(df, _UNCOMPRESSED, partition_by)
         return cls(table, FileSystem(df.sparkSession, folder).size(folder) <= BROADCAST_BYTES)
 
     @classmethod

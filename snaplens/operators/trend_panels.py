@@ -85,7 +85,9 @@ def trend_lines(counts: Panel, trends: Mapping[str, Trend], is_small: bool = Fal
     def among(**wanted: object) -> Column:
         return trend.isin([name for name, spec in trends.items() if wanted.items() <= vars(spec).items()])
 
-    lines = counts.per_population(counts.rows.withColumnRenamed("trend", "population"), trends)
+    drawn = [name for name, spec in trends.items() if spec.series]
+    rows = counts.rows.where(F.col("trend").isin(drawn))
+    lines = counts.per_population(rows.withColumnRenamed("trend", "population"), drawn)
     trend, line = F.col("population"), [*lines.scope, "category"]
     limits = [F.when(trend == name, spec.series) for name, spec in trends.items() if isinstance(spec.series, int)]
     listed = [F.when(trend == name, F.lit(list(spec.series))) for name, spec in trends.items() if spec.is_fixed]

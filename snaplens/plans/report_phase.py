@@ -162,16 +162,19 @@ def _latest_datasets(panel: Panel, rules: RulePack) -> dict[str, DataFrame]:
 
 
 def _write_trends(release: Release, panel: Panel, members: Panel, year_tables: Release, rules: RulePack) -> list[tuple]:
-    """Write the datasets of all trend panels. The listings and the cohort are each read once."""
+    """Write the datasets of all trend panels. The listings and the cohort are each read once.
+
+    Counts and points are stored by trend, because each of their many readers wants only one trend or a few.
+    """
     of_cohort, of_market = _cohort_trends(rules, YearWindow(**year_tables.facts["window"])), _market_trends(rules)
     cells = {cell for trend in of_market.values() for cell in cells_read(*trend.dimensions)}
     systems = _all_systems(panel, year_tables.read("year_window"), cells)
-    stored = Lookup.of(count_trends(members, of_cohort).union(count_trends(systems, of_market)))
+    stored = Lookup.of(count_trends(members, of_cohort).union(count_trends(systems, of_market)), ["trend"])
     # Counts that prove small become one partition, and then nothing that reads them needs a shuffle.
     counts = replace(panel, rows=stored.table.coalesce(1) if stored.is_small else stored.table, unique=True)
     points = trend_lines(counts, of_cohort | of_market, stored.is_small)
     steps = [
-        lambda: _write_datasets(release, _line_datasets(panel, as_table(points))),
+        lambda: _write_datasets(release, _line_datasets(panel, as_table(points, ["trend"]))),
         lambda: _write_datasets(release, _bar_datasets(counts)),
     ]
     return list(chain.from_iterable(concurrently(release.series.spark, steps)))

@@ -72,12 +72,13 @@ def store(df: DataFrame, options: dict[str, str], partition_by: Sequence[str] =
     return table, folder
 
 
-def as_table(df: DataFrame) -> DataFrame:
+def as_table(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like `materialize`, but as Parquet, so that readers skip columns and join planning sees the true size.
 
+    Readers that filter on the columns of `partition_by`, which become the last ones, skip the other rows too.
     The table lasts until the innermost open `Scratch` ends. Without one it stays, as a lazy result may still need it.
     """
-    return store(df, {})[0]
+    return store(df, {}, partition_by)[0]
 
 
 class Scratch:
