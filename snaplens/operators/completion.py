@@ -61,7 +61,6 @@ def _fills(rows: DataFrame, panel: Panel, wanted: Sequence[str]) -> DataFrame:
 
     `wanted` has every column that a listing with an id lacks. A history has one entry per edition.
     """
-    first = f"min(struct(row_id, source_csv, lacking, array({', '.join(wanted)}) AS cells)) AS first"
     names = ", ".join(f"'{name}'" for name in wanted)
     closest = f"""array_min(transform(
         filter(history, other -> NOT array_contains(other.lacking, name)),
@@ -70,11 +69,18 @@ def _fills(rows: DataFrame, panel: Panel, wanted: Sequence[str]) -> DataFrame:
             abs(other.edition_seq - edition_seq) AS distance,
             other.source_csv AS donor,
             element_at(other.cells, int(array_position(array({names}), name))) AS cell)))"""
-    entry = "(edition_seq, listing_count, first.source_csv, first.lacking, first.cells)"
-    return (
+    entry = f"(edition_seq, listing_count, source_csv, lacking, array({', '.join(wanted)}) AS cells)"
+    firsts = (
         rows.where("id IS NOT NULL")
         .groupBy(*panel.edition, "id")
-        .agg(F.expr(first), F.expr("count(*) AS listing_count"))
+        .agg(F.min(F.struct("row_id", *wanted)).alias("first"), F.expr("count(*) AS listing_count"))
+        .select(*panel.edition, "id", "listing_count", *[f"first.{name}" for name in wanted])
+    )
+    if panel.in_memory:
+        # A small catalog is joined without moving rows, so its names and layouts can stay out of this shuffle too.
+        firsts = firsts.repartition(*panel.scope, "id")
+    return (
+        firsts.join(panel.editions.select(*panel.edition, "source_csv", _lacking().alias("lacking")), panel.edition)
         .groupBy(*panel.scope, "id")
         .agg(F.expr(f"collect_list({entry}) AS history"))
         .selectExpr("*", "inline(filter(history, own -> size(own.lacking) > 0))")

@@ -58,3 +58,11 @@ def test_donors_offer_only_the_columns_that_are_wanted(spark, monkeypatch):
     complete_listings(panel_of(spark, LISTINGS, *LAYOUTS))
     assert "country#" in plans[0]
     assert "power_kw#" not in plans[0]
+
+
+def test_histories_are_shuffled_without_the_names_and_layouts_of_editions(spark, monkeypatch):
+    shuffles, store = [], lookup.Lookup.of
+    monkeypatch.setattr(completion.Lookup, "of", lambda df: shuffles.extend(shuffled_columns(df)) or store(df))
+    complete_listings(panel_of(spark, LISTINGS, *LAYOUTS))
+    assert len(shuffles) == 2
+    assert {"edition_seq", "id", "listing_count", "country"} in shuffles
